@@ -1,0 +1,238 @@
+"""String similarity for one Arrow batch or tile at a time.
+
+Spark has no Jaro similarity, and spelling it out with higher-order functions is interpreted and
+slow. Here each text is encoded once, as bit masks of the positions of its symbols, and numpy then
+advances all pairs together, one position at a time. Pairs are given as two arrays of indices.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
+
+import numpy as np
+
+# Winkler's bonus: 0.1 for each of up to four shared leading characters, if Jaro exceeds 0.7.
+PREFIX_SCALE = 0.1
+MAX_PREFIX = 4
+BONUS_ABOVE = 0.7
+
+_MASK_BITS = 64
+_ONE = np.uint64(1)
+_OWN_FEATURES, _SHARED_FEATURES = 72, 24
+_FLOAT32_SLACK = 1e-4
+
+
+class Sequences:
+    """A batch of texts seen as sequences of symbols, either code points or words."""
+
+    def __init__(self, values: Sequence[Sequence[str]], codes: np.ndarray):
+        self._values = values
+        self._lengths = np.fromiter(map(len, values), np.int64, len(values))
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._owners = np.repeat(np.arange(len(values)), self._lengths)
+        ranks = np.cumsum(np.bincount(codes, minlength=1) > 0)
+        self._alphabet = max(int(ranks[-1]), 1)
+        self._symbols = ranks[codes] - 1
+        positions = np.arange(len(codes)) - self._starts[self._owners]
+        self._bits = np.where(positions < _MASK_BITS, _ONE << positions.astype(np.uint64), 0)
+
+    @classmethod
+    def of_characters(cls, texts: Sequence[str]) -> "Sequences":
+        return cls(texts, np.frombuffer("".join(texts).encode("utf-32-le"), np.int32))
+
+    @classmethod
+    def of_words(cls, texts: Sequence[str]) -> "Sequences":
+        split, vocabulary = [text.split() for text in texts], {}
+        codes = [vocabulary.setdefault(word, len(vocabulary)) for text in split for word in text]
+        return cls(split, np.array(codes, np.int64))
+
+    def jaro(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self._measure(a, b, self._jaro_by_masks, _jaro_of_long_pair)
+
+    def jaro_winkler(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        similarity = self.jaro(a, b)
+        close = np.flatnonzero(similarity > BONUS_ABOVE)
+        heads = self._heads[a[close]]
+        shared = np.cumprod((heads == self._heads[b[close]]) & (heads >= 0), axis=1).sum(axis=1)
+        similarity[close] += shared * PREFIX_SCALE * (1 - similarity[close])
+        return similarity
+
+    def jaccard(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self._measure(a, b, self._jaccard_by_masks, _jaccard_of_long_pair)
+
+    def may_reach_jaro_winkler(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+        """A matrix that is true at least wherever Jaro-Winkler reaches the cut-off.
+
+        Two texts cannot match more symbols than they have in common, and only those that start
+        alike get a bonus. One matrix product bounds the common symbols of all the pairs.
+        """
+        bonus = MAX_PREFIX * PREFIX_SCALE
+        with_bonus = min(cutoff, max(BONUS_ABOVE, (cutoff - bonus) / (1 - bonus)))
+        lengths = np.maximum(self._lengths, 1).astype(np.float32)
+        bound = self._bag_features[rows] @ self._bag_features[columns].T
+        np.minimum(bound, lengths[rows, None], out=bound)
+        np.minimum(bound, lengths[columns], out=bound)
+        bound *= 1 / lengths[rows, None] + 1 / lengths[columns]
+        initials = np.ascontiguousarray(self._heads[:, 0])
+        reached = initials[rows, None] == initials[columns]
+        reached &= bound >= 3 * with_bonus - 1 - _FLOAT32_SLACK
+        reached |= bound >= 3 * cutoff - 1 - _FLOAT32_SLACK
+        return reached
+
+    def may_reach_jaccard(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+        """A matrix that is true at least wherever the Jaccard similarity reaches the cut-off."""
+        needed = (self._set_sizes * (cutoff / (1 + cutoff) - _FLOAT32_SLACK)).astype(np.float32)
+        common = self._set_features[rows] @ self._set_features[columns].T
+        common -= needed[columns]
+        return common >= needed[rows, None]
+
+    def _measure(self, a, b, by_masks: Callable, of_long_pair: Callable) -> np.ndarray:
+        """Measure by masks where both texts fit one, and pair by pair where they don't."""
+        swap = self._lengths[a] > self._lengths[b]
+        shorter, longer = np.where(swap, b, a), np.where(swap, a, b)
+        steps, fits = self._lengths[shorter], self._lengths[longer] <= _MASK_BITS
+        result = np.zeros(len(a))
+        masked = np.flatnonzero(fits & (steps > 0))
+        if len(masked):
+            masked = masked[np.argsort(-steps[masked].astype(np.int8), kind="stable")]
+            result[masked] = by_masks(shorter[masked], longer[masked])
+        for pair in np.flatnonzero(~fits):
+            result[pair] = of_long_pair(self._values[shorter[pair]], self._values[longer[pair]])
+        return result
+
+    def _occurrences(self, a, b) -> Iterator[np.ndarray]:
+        """For each position of ``a``, the mask of where its symbol occurs in ``b``.
+
+        The pairs come longest ``a`` first, so those still running are always a leading slice.
+        """
+        lengths, starts = self._lengths[a], self._starts[a]
+        radix, digits = self._position_masks
+        rows = b * radix
+        for position, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
+            found = None
+            for digit, masks in digits:
+                mask = masks.take(rows[:running] + digit[position:].take(starts[:running]))
+                found = mask if found is None else found & mask
+            yield found
+
+    def _jaro_by_masks(self, a, b) -> np.ndarray:
+        reach = np.maximum(self._lengths[b] // 2 - 1, 0)
+        windows = (_ONE << (reach + 1).astype(np.uint64)) - _ONE
+        free = np.full(len(a), ~np.uint64(0))
+        steps = []
+        for position, found in enumerate(self._occurrences(a, b)):
+            running = len(found)
+            window = windows[:running]
+            taken = found & window
+            taken &= free[:running]
+            taken &= -taken
+            free[:running] ^= taken
+            steps.append((found, taken != 0))
+            window += window
+            window |= reach[:running] > position
+        # The k-th match of a is in order if the k-th taken position of b holds the same symbol.
+        pending, in_order = ~free, np.zeros(len(a), np.uint64)
+        matches = np.bitwise_count(pending).astype(np.int64)
+        for found, matched in steps:
+            waiting = pending[: len(found)]
+            first = waiting & -waiting
+            first *= matched
+            waiting ^= first
+            first &= found
+            in_order[: len(found)] |= first
+        out_of_order = matches - np.bitwise_count(in_order)
+        return _jaro_formula(matches, out_of_order, self._lengths[a], self._lengths[b])
+
+    def _jaccard_by_masks(self, a, b) -> np.ndarray:
+        shared = np.zeros(len(a), np.uint64)
+        for found in self._occurrences(a, b):
+            shared[: len(found)] |= found
+        common = np.bitwise_count(shared & self._first_positions[b]).astype(np.int64)
+        return common / (self._set_sizes[a] + self._set_sizes[b] - common)
+
+    @cached_property
+    def _position_masks(self) -> tuple[int, list[tuple[np.ndarray, np.ndarray]]]:
+        """Position masks per text and symbol. Large alphabets are indexed digit by digit."""
+        places = max(-(-(self._alphabet - 1).bit_length() // 7), 1)
+        radix = int(self._alphabet ** (1 / places)) + 1
+        digits = []
+        for place in range(places):
+            digit = self._symbols // radix**place % radix
+            masks = np.zeros(len(self._lengths) * radix, np.uint64)
+            np.add.at(masks, self._owners * radix + digit, self._bits)
+            digits.append((digit, masks))
+        return radix, digits
+
+    @cached_property
+    def _heads(self) -> np.ndarray:
+        offsets = np.arange(MAX_PREFIX)
+        inside = offsets < self._lengths[:, None]
+        heads = np.full(inside.shape, -1, np.int32)
+        heads[inside] = self._symbols[(self._starts[:, None] + offsets)[inside]]
+        return heads
+
+    @cached_property
+    def _repeats(self) -> np.ndarray:
+        """For each symbol of each text, how often it has occurred earlier in that text."""
+        keys = self._owners * self._alphabet + self._symbols
+        order = np.argsort(keys, kind="stable")
+        index = np.arange(len(keys))
+        run_starts = np.maximum.accumulate(index * (np.diff(keys[order], prepend=-1) != 0))
+        repeats = np.empty_like(index)
+        repeats[order] = index - run_starts
+        return repeats
+
+    @cached_property
+    def _first_positions(self) -> np.ndarray:
+        masks = np.zeros(len(self._lengths), np.uint64)
+        np.add.at(masks, self._owners, self._bits * (self._repeats == 0))
+        return masks
+
+    @cached_property
+    def _set_sizes(self) -> np.ndarray:
+        return np.bincount(self._owners[self._repeats == 0], minlength=len(self._lengths))
+
+    @cached_property
+    def _bag_features(self) -> np.ndarray:
+        repeats = np.minimum(self._repeats, _MASK_BITS)
+        return self._features(self._owners, repeats * self._alphabet + self._symbols)
+
+    @cached_property
+    def _set_features(self) -> np.ndarray:
+        first = self._repeats == 0
+        return self._features(self._owners[first], self._symbols[first])
+
+    def _features(self, owners: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Token counts per text. Rare tokens share columns, which can only raise a product."""
+        width = _OWN_FEATURES + _SHARED_FEATURES
+        counts = np.bincount(tokens)
+        present = np.flatnonzero(counts)
+        rank = np.arange(len(present))
+        column = np.zeros(len(counts), np.int64)
+        column[present[np.argsort(-counts[present])]] = np.where(
+            rank < _OWN_FEATURES, rank, _OWN_FEATURES + rank % _SHARED_FEATURES
+        )
+        cells = np.bincount(owners * width + column[tokens], minlength=len(self._lengths) * width)
+        return cells.reshape(-1, width).astype(np.float32)
+
+
+def _jaro_formula(matches, out_of_order, length_a, length_b):
+    in_order = (matches - out_of_order // 2) / (matches + (matches == 0))
+    return (matches / length_a + matches / length_b + in_order) / 3
+
+
+def _jaro_of_long_pair(shorter: str, longer: str) -> float:
+    reach = len(longer) // 2 - 1
+    resume_at, taken = {}, []
+    for position, character in enumerate(shorter):
+        start = max(position - reach, resume_at.get(character, 0))
+        found = longer.find(character, start, position + reach + 1)
+        if found >= 0:
+            resume_at[character] = found + 1
+            taken.append(found)
+    out_of_order = sum(longer[x] != longer[y] for x, y in zip(taken, sorted(taken)))
+    return _jaro_formula(len(taken), out_of_order, len(shorter), len(longer)) if taken else 0.0
+
+
+def _jaccard_of_long_pair(shorter: Sequence[str], longer: Sequence[str]) -> float:
+    a, b = set(shorter), set(longer)
+    return len(a & b) / len(a | b)

@@ -1,0 +1,140 @@
+"""Connected components: from matched pairs to clusters.
+
+The graph is shrunk until what is left is small. First each task replaces the edges it holds with
+one star per connected group. Then, while more edges remain than one task may hold, every node
+merges into the neighbour that ranks first in a random order (Lacki et al., "Connected components
+at scale via local contractions", 2018). That removes a constant share of the nodes each time, so
+even the longest chain needs only logarithmically many steps, and clusters that have become a
+single node drop out. Each step is a partial aggregate and two salted joins, so hubs are no hot
+spot, and each is stored, so neither a lost executor nor a stopped run loses finished steps.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmfold.columns import CLUSTER, ID, ID_L, ID_R
+from firmfold.functions.local_graphs import dense_ranks, unite
+from firmfold.limits import TASK_EDGES
+from firmfold.operators.skew import join_both_ends, join_lookup
+from firmfold.sources.scratch import materialize, scratch_scope
+from firmfold.sources.stores import StageStore
+
+
+class NotSettledError(RuntimeError):
+    """An iterative step hit its safety limit. No partial result is ever returned."""
+
+
+def connected_components(
+    edges: DataFrame,
+    by: Sequence[str] = (),
+    max_steps: int = 200,
+    progress: StageStore | None = None,
+) -> DataFrame:
+    """Every ``unique_id`` that occurs in an edge, with the smallest id connected to it.
+
+    edges: ``unique_id_l`` and ``unique_id_r`` of any ordered type. Direction and repeats don't
+        matter; an edge from an id to itself only makes the id appear; null ends are ignored.
+    by: non-null columns that separate independent graphs, all solved in the same pass.
+    progress: where to keep the steps so that a stopped run resumes; one store per graph.
+    """
+    spark = edges.sparkSession
+    limit = TASK_EDGES.of(spark)
+    edges = edges.select(*by, ID_L, ID_R).where(F.col(ID_L).isNotNull() & F.col(ID_R).isNotNull())
+
+    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return progress.stage(f"{name}-{limit}", build) if progress else materialize(build())
+
+    with scratch_scope(spark) as keep:
+        graph = stored("graph-0", lambda: _to_stars(edges, by, limit, with_centres=False))
+        merges = []
+        while graph.count() > limit:
+            step = len(merges) + 1
+            if step > max_steps:
+                raise NotSettledError(f"The clusters have not settled after {max_steps} steps")
+            merges.append(stored(f"merges-{step}", lambda: _choose_merges(graph, by, step)))
+            graph = stored(f"graph-{step}", lambda: _contract(graph, merges[-1], by))
+
+        remainder = _to_stars(graph.coalesce(1), by, limit, with_centres=True)
+        labels = remainder.select(*by, F.col(ID_R).alias(ID), F.col(ID_L).alias(CLUSTER))
+        if not merges:
+            return stored("labels", lambda: labels) if progress else keep(labels)
+        labels = stored("labels", lambda: labels)
+        for step, merged in reversed(list(enumerate(merges))):
+            labels = stored(f"labels-{step}", lambda: _undo_merges(merged, labels, by))
+        return keep(_name_by_smallest(labels, by))
+
+
+def assign_clusters(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``cluster_id`` to rows with distinct ids. A row outside all components stands alone."""
+    assigned = rows.join(components, ID, "left")
+    return assigned.select(*rows.columns, F.coalesce(CLUSTER, ID).alias(CLUSTER))
+
+
+def _to_stars(edges: DataFrame, by: Sequence[str], limit: int, with_centres: bool) -> DataFrame:
+    """Replace each run of about ``limit`` edges with edges from smallest node to member.
+
+    A centre gets an edge to itself if ``with_centres`` is set or if it has no other.
+    """
+
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.concat_batches(held)
+        graphs = {name: pa.concat_arrays([table[name]] * 2) for name in by}
+        ends = pa.concat_arrays([table[ID_L], table[ID_R]])
+        nodes = dense_ranks([*graphs.values(), ends])
+        roots = np.arange(nodes.max() + 1)
+        unite(roots, *np.split(nodes, 2))
+        row_of = np.empty_like(roots)
+        row_of[nodes] = np.arange(len(nodes))
+        kept = with_centres | (np.bincount(roots, minlength=len(roots)) <= 1)
+        members, centres = row_of[kept], row_of[roots[kept]]
+        columns = {name: values.take(members) for name, values in graphs.items()}
+        return pa.record_batch({**columns, ID_L: ends.take(centres), ID_R: ends.take(members)})
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size > limit:
+                yield stars(held)
+                held, size = [], 0
+        if size:
+            yield stars(held)
+
+    return edges.mapInArrow(shrink, edges.schema.toNullable())
+
+
+def _choose_merges(graph: DataFrame, by: Sequence[str], step: int) -> DataFrame:
+    """For each node, the ``target`` that ranks first among itself and its neighbours."""
+    ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias(ID)) for end in (ID_L, ID_R)]
+    return (
+        graph.select(*by, F.least(*ranked).alias("first"), F.explode(F.array(ID_L, ID_R)).alias(ID))
+        .groupBy(*by, ID)
+        .agg(F.min("first")[ID].alias("target"))
+    )
+
+
+def _contract(graph: DataFrame, merges: DataFrame, by: Sequence[str]) -> DataFrame:
+    ends = ("target_l", "target_r")
+    return (
+        join_both_ends(graph, merges, by=by)
+        .where("target_l <> target_r")
+        .select(*by, F.least(*ends).alias(ID_L), F.greatest(*ends).alias(ID_R))
+        .distinct()
+    )
+
+
+def _undo_merges(merges: DataFrame, labels: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Hand each node the label of its target; a target that dropped out is its own label."""
+    inherited = join_lookup(merges, labels.withColumnRenamed(ID, "target"), [*by, "target"], "left")
+    return inherited.select(*by, ID, F.coalesce(CLUSTER, "target").alias(CLUSTER))
+
+
+def _name_by_smallest(labels: DataFrame, by: Sequence[str]) -> DataFrame:
+    smallest = labels.groupBy(*by, CLUSTER).agg(F.min(ID).alias("smallest"))
+    named = join_lookup(labels, smallest, [*by, CLUSTER])
+    return named.select(*by, ID, F.col("smallest").alias(CLUSTER))

@@ -1,0 +1,198 @@
+"""Shortest paths and bridges inside clusters of any size and any depth.
+
+A cluster whose edges fit one task is walked there. A larger one is cut into connected parts that
+do fit. Each part is walked in full before the parts exchange what they found, so the number of
+Spark steps follows how many parts a path crosses rather than how many edges it has.
+"""
+
+import math
+from collections.abc import Callable
+from functools import reduce
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmfold.columns import CLUSTER, ID, ID_L, ID_R
+from firmfold.functions.arithmetic import uniform_draw
+from firmfold.functions.local_graphs import relax
+from firmfold.limits import TASK_EDGES
+from firmfold.operators.components import assign_clusters, connected_components
+from firmfold.operators.pair_tables import PAIR
+from firmfold.operators.skew import join_both_ends, join_lookup
+from firmfold.sources.scratch import materialize, scratch_scope
+
+_EDGES_WORTH_A_TASK = 5_000
+_CUT_RATE_GROWTH = 8
+
+
+def hops_to_root(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """The least number of ``hops`` from each node to its cluster's root; roots give no row.
+
+    edges: distinct id pairs with their ``cluster_id``.
+    roots: one ``root`` id per ``cluster_id``.
+    """
+    with scratch_scope(edges.sparkSession) as keep:
+        small, large, edge_count = _by_cluster_size(edges, roots)
+        found = _in_packs(small, edge_count, _improved_nodes, "hops int")
+        if large is not None:
+            found = found.unionByName(_tree_of_large_clusters(large).where("hops > 0"))
+        return keep(found.select(ID, "hops"))
+
+
+def bridges(edges: DataFrame) -> DataFrame:
+    """The edges that lie on no cycle, with the number of nodes behind them.
+
+    edges: distinct id pairs, smaller id first, with their ``cluster_id``, the smallest id of all.
+
+    Returns the pair, the ``far_end`` as seen from that smallest id, and the ``far_side`` count.
+
+    Every edge gets a 64-bit mark. Over the nodes of a subtree the marks of inner edges cancel in
+    an exclusive or, which leaves those of the edges that lead out. The tree edge above is a bridge
+    if only its own mark is left (Pritchard and Thurimella, "Fast computation of small cuts via
+    cycle space sampling", 2011). No bridge is missed; another edge passes with chance 2^-64.
+    """
+    roots = edges.select(CLUSTER, F.col(CLUSTER).alias("root")).distinct()
+    with scratch_scope(edges.sparkSession) as keep:
+        small, large, edge_count = _by_cluster_size(edges, roots)
+        marked = small.withColumn("mark", F.xxhash64(*PAIR))
+        subtrees = _in_packs(marked, edge_count, _local_subtrees, "size long, mark long")
+        if large is not None:
+            subtrees = subtrees.unionByName(_subtrees_by_doubling(large))
+        above = {ID_L: F.least(ID, "parent"), ID_R: F.greatest(ID, "parent")}
+        alone = subtrees.withColumns(above).where(F.col("mark") == F.xxhash64(*PAIR))
+        return keep(alone.selectExpr(*PAIR, f"{ID} AS far_end", "size AS far_side"))
+
+
+def _by_cluster_size(edges: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
+    """The edges of clusters that fit a task, ready to walk; those of any others; the edge count."""
+    limit = TASK_EDGES.of(edges.sparkSession)
+    sizes = edges.groupBy(CLUSTER).agg(F.count("*").alias("edges"))
+    clusters = materialize(sizes.join(roots.select(CLUSTER, "root"), CLUSTER))
+    edge_count, largest = clusters.agg(F.sum("edges"), F.max("edges")).first()
+    rooted = join_lookup(edges.select(*PAIR, CLUSTER), clusters, [CLUSTER])
+    small = rooted.where(F.col("edges") <= limit).selectExpr(
+        *PAIR,
+        f"{CLUSTER} AS part",
+        f"if({ID_L} = root, 0, NULL) AS hops_l",
+        f"if({ID_R} = root, 0, NULL) AS hops_r",
+    )
+    large = materialize(rooted.where(F.col("edges") > limit)) if (largest or 0) > limit else None
+    return small, large, edge_count or 0
+
+
+def _in_packs(edges: DataFrame, edge_count: int, walk: Callable, more_columns: str) -> DataFrame:
+    """Run ``walk`` on packs of whole parts. It returns nodes with their parent and more columns."""
+    spark = edges.sparkSession
+    slots = min(spark.sparkContext.defaultParallelism, edge_count // _EDGES_WORTH_A_TASK + 1)
+    packs = max(slots, math.ceil(edge_count / TASK_EDGES.of(spark)))
+    tasks = max(slots, math.ceil(edge_count / TASK_EDGES.default))
+    id_type = edges.schema[ID_L].dataType.simpleString()
+    return (
+        edges.withColumn("part", F.pmod(F.xxhash64("part"), F.lit(4 * packs)))
+        .repartition(tasks, "part")
+        .groupBy("part")
+        .applyInArrow(walk, f"{ID} {id_type}, parent {id_type}, {more_columns}")
+    )
+
+
+def _walk(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Spread the known hops: the node ids, the node at each edge end, the hops and the parents."""
+    ends = pa.concat_arrays([*edges[ID_L].chunks, *edges[ID_R].chunks]).dictionary_encode()
+    nodes = ends.indices.to_numpy()
+    known = np.concatenate([edges[side].to_numpy() for side in ("hops_l", "hops_r")])
+    hops = np.full(len(ends.dictionary), np.inf)
+    np.fmin.at(hops, nodes, known)
+    return ends.dictionary, nodes, hops, relax(hops, *np.split(nodes, 2))
+
+
+def _improved_nodes(edges: pa.Table) -> pa.Table:
+    ids, _, hops, parents = _walk(edges)
+    found = np.flatnonzero(parents >= 0)
+    return pa.table(
+        {ID: ids.take(found), "parent": ids.take(parents[found]), "hops": np.int32(hops[found])}
+    )
+
+
+def _local_subtrees(edges: pa.Table) -> pa.Table:
+    ids, nodes, hops, parents = _walk(edges)
+    sizes, marks = np.ones(len(ids), np.int64), np.zeros(len(ids), np.int64)
+    np.bitwise_xor.at(marks, nodes, np.tile(edges["mark"].to_numpy(), 2))
+    below = np.flatnonzero(parents >= 0)
+    below = below[np.argsort(-hops[below])]
+    for level in np.split(below, np.flatnonzero(np.diff(hops[below])) + 1):
+        np.add.at(sizes, parents[level], sizes[level])
+        np.bitwise_xor.at(marks, parents[level], marks[level])
+    tree = {ID: ids.take(below), "parent": ids.take(parents[below])}
+    return pa.table({**tree, "size": sizes[below], "mark": marks[below]})
+
+
+def _tree_of_large_clusters(edges: DataFrame) -> DataFrame:
+    """Every node with its ``hops`` from the root and its ``parent`` on a shortest path."""
+    parts = _connected_parts(edges.select(*PAIR))
+    edge_count = parts.count()
+    tree = edges.selectExpr(f"root AS {ID}", "nullif(root, root) AS parent", "0 AS hops").distinct()
+    while True:
+        known = join_both_ends(parts, tree.select(ID, "hops"), "left")
+        improved = materialize(_in_packs(known, edge_count, _improved_nodes, "hops int"))
+        if improved.isEmpty():
+            return tree
+        shortest = F.min(F.struct("hops", "parent")).alias("best")
+        tree = tree.unionByName(improved).groupBy(ID).agg(shortest).select(ID, "best.*")
+        tree = materialize(tree)
+
+
+def _connected_parts(edges: DataFrame) -> DataFrame:
+    """Give each edge a ``part`` such that parts are connected and each fits one task.
+
+    Nodes are cut at random, the likelier the more edges they have, so hubs go first and long
+    chains stay mostly whole. Parts that are still too large are cut again at a higher rate, until
+    at the latest every edge is a part of its own.
+    """
+    limit = TASK_EDGES.of(edges.sparkSession)
+    finished = []
+    for attempt in count(1):
+        cut_chance = F.col("count") * (_CUT_RATE_GROWTH**attempt / limit)
+        degrees = edges.select(F.explode(F.array(*PAIR)).alias(ID)).groupBy(ID).count()
+        uncut = materialize(degrees.where(uniform_draw(attempt, ID) >= cut_chance).select(ID))
+        pieces = connected_components(join_both_ends(edges, uncut, "left_semi"))
+        piece = F.coalesce(f"{CLUSTER}_l", f"{CLUSTER}_r")
+        part = F.when(piece.isNull(), F.xxhash64(*PAIR)).otherwise(F.xxhash64(piece))
+        placed = join_both_ends(edges, materialize(assign_clusters(uncut, pieces)), "left")
+        placed = materialize(placed.select(*PAIR, part.alias("part")))
+        too_large = placed.groupBy("part").count().where(F.col("count") > limit).select("part")
+        too_large = materialize(too_large)
+        if too_large.isEmpty():
+            return reduce(DataFrame.unionByName, finished, placed)
+        finished.append(materialize(join_lookup(placed, too_large, ["part"], "left_anti")))
+        edges = materialize(join_lookup(placed, too_large, ["part"], "left_semi").select(*PAIR))
+
+
+def _subtrees_by_doubling(edges: DataFrame) -> DataFrame:
+    """Size and combined marks of each node's subtree, in logarithmically many steps.
+
+    After step k a node has summed its descendants less than 2^k levels down, and knows the
+    ancestor 2^k levels up to which it passes that sum next.
+    """
+    ends = edges.select(F.explode(F.array(*PAIR)).alias(ID), F.xxhash64(*PAIR).alias("mark"))
+    own = ends.groupBy(ID).agg(F.lit(1).cast("long").alias("size"), F.bit_xor("mark").alias("mark"))
+    tree = _tree_of_large_clusters(edges)
+    sums = materialize(tree.selectExpr(ID, "parent", "parent AS ancestor").join(own, ID))
+    for _ in range(tree.agg(F.max("hops")).first()[0].bit_length()):
+        passed_up = sums.groupBy(F.col("ancestor").alias(ID)).agg(
+            F.sum("size").alias("lower_size"), F.bit_xor("mark").alias("lower_mark")
+        )
+        onward = sums.selectExpr(f"{ID} AS ancestor", "ancestor AS further")
+        jumped = join_lookup(sums, onward, ["ancestor"], "left").join(passed_up, ID, "left")
+        sums = materialize(
+            jumped.selectExpr(
+                ID,
+                "parent",
+                "further AS ancestor",
+                "size + coalesce(lower_size, 0) AS size",
+                "mark ^ coalesce(lower_mark, 0) AS mark",
+            )
+        )
+    return sums.where("parent IS NOT NULL").drop("ancestor")

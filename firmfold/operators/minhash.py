@@ -1,0 +1,65 @@
+"""Find most pairs of very similar names of a country without looking at all of its pairs."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmfold.columns import COUNTRY, COUNTRY_L, ID, NAME, NAME_L, NAME_R
+from firmfold.functions.similarity import jaro_winkler
+from firmfold.limits import TILE_ROWS
+from firmfold.operators.matching import graded_pairs
+from firmfold.operators.skew import join_lookup
+from firmfold.settings import BlockingRule, Comparison, Level
+from firmfold.sources.scratch import materialize
+
+# Jaccard similarity of the bags of characters: about what unrelated names of one script have, and
+# about the least that names with a Jaro-Winkler similarity of 0.9 have.
+_UNRELATED_OVERLAP = 0.45
+_WANTED_OVERLAP = 0.75
+
+
+def similar_names(
+    names: DataFrame,
+    cutoff: float = 0.9,
+    condition: Column | None = None,
+    overlap: float = _WANTED_OVERLAP,
+    recall: float = 0.9,
+) -> DataFrame:
+    """Pairs of names of one country with a Jaro-Winkler similarity of ``cutoff``; few are missed.
+
+    names: distinct combinations of cleaned name and country.
+    condition: a further filter on ``name_l`` and ``name_r``.
+    overlap, recall: a pair whose bags of characters have this Jaccard similarity is found with
+        this probability, and a more similar pair with a higher one.
+
+    Names meet in buckets of equal MinHash bands (Indyk and Motwani, 1998; Broder, 1997). A larger
+    country gets longer bands, which keeps its buckets near the size of one tile, and more of them,
+    which keeps its recall. Every pair that meets is measured exactly.
+    """
+    surplus = F.count("*") / TILE_ROWS.of(names.sparkSession)
+    hashes = F.greatest(F.ceil(F.log(1 / _UNRELATED_OVERLAP, surplus)), F.lit(0)).cast("int")
+    bands = F.ceil(F.log(F.lit(1 - recall)) / F.log1p(-F.pow(overlap, "hashes"))).cast("int")
+    layout = names.groupBy(COUNTRY).agg(hashes.alias("hashes"))
+    layout = layout.withColumn("bands", F.when(F.col("hashes") > 0, bands).otherwise(1))
+
+    numbered_characters = "transform(sorted, (c, i) -> xxhash64(c, i - array_position(sorted, c)))"
+    smallest = "array_min(transform(bag, item -> xxhash64(item, band, n)))"
+    signature = f"xxhash64(band, transform(array_repeat(0, hashes), (zero, n) -> {smallest}))"
+    buckets = materialize(
+        join_lookup(names, layout, [COUNTRY])
+        .withColumn("sorted", F.sort_array(F.split(NAME, "")))
+        .withColumn("bag", F.expr(f"if(hashes > 0, {numbered_characters}, NULL)"))
+        .selectExpr(
+            f"xxhash64({NAME}) AS {ID}",
+            NAME,
+            COUNTRY,
+            f"explode(transform(sequence(1, bands), band -> {signature})) AS bucket",
+        )
+    )
+    close = Comparison("name", NAME, (Level("Close", "jaro_winkler", cutoff), Level("Distant")))
+    found = graded_pairs(buckets, [BlockingRule((COUNTRY, "bucket"))], [close], [(1,)]).select(
+        F.col(COUNTRY_L).alias(COUNTRY),
+        F.least(NAME_L, NAME_R).alias("name_l"),
+        F.greatest(NAME_L, NAME_R).alias("name_r"),
+    )
+    wanted = found if condition is None else found.where(condition)
+    return wanted.distinct().withColumn("jaro_winkler", jaro_winkler("name_l", "name_r"))

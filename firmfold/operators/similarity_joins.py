@@ -1,0 +1,104 @@
+"""Find all pairs of similar names by joining on signatures that similar names must share."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from firmfold.columns import COUNTRY, NAME
+from firmfold.functions.similarity import jaccard, within_edits
+from firmfold.functions.text import words
+from firmfold.operators.skew import join_lookup
+from firmfold.operators.tiles import cut_into_tiles, join_tiles
+from firmfold.sources.scratch import materialize
+
+_SIGNATURE = "_signature"
+
+
+def edit_distance_pairs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    max_edits: int,
+    others: DataFrame | None = None,
+    self_pairs: bool = False,
+) -> DataFrame:
+    """Each pair that agrees in ``keys`` with names within ``max_edits``, as structs ``l``, ``r``.
+
+    A name cut into ``max_edits + 1`` segments keeps at least one of them whole under that many
+    edits, at nearly the same place (Li et al., "Pass-Join", 2011). Only names that meet on such a
+    segment are compared, and none is missed.
+    """
+    length_gaps = range(0 if others is None else -max_edits, max_edits + 1)
+    segments = range(max_edits + 1)
+    wherever_it_may_lie = [
+        (gap, segment, shift)
+        for gap in length_gaps
+        for segment in segments
+        for shift in range(-segment, segment + 1)
+        if abs(gap - shift) <= max_edits - segment
+    ]
+    in_place = [(0, segment, 0) for segment in segments]
+    probes = rows.withColumn(_SIGNATURE, _segment_signatures(wherever_it_may_lie, len(segments)))
+    index = (rows if others is None else others).withColumn(
+        _SIGNATURE, _segment_signatures(in_place, len(segments))
+    )
+
+    wanted = within_edits(f"l.{NAME}", f"r.{NAME}", max_edits)
+    if others is None:
+        ordered = "l <= r" if self_pairs else "l < r"
+        wanted = F.expr(f"{ordered} OR length(l.{NAME}) > length(r.{NAME})") & wanted
+    pairs = join_tiles(cut_into_tiles(probes, [*keys, _SIGNATURE], index), wanted)
+    sides = [F.col(side).dropFields(_SIGNATURE).alias(side) for side in "lr"]
+    return pairs.select(*sides).distinct()
+
+
+def _segment_signatures(places: Sequence[tuple[int, int, int]], segments: int) -> Column:
+    """Hash the text where a name ``gap`` shorter would have a segment, moved by ``shift``."""
+    listed = ", ".join(f"named_struct('gap', {g}, 'n', {n}, 'shift', {s})" for g, n, s in places)
+    length = f"(length({NAME}) - p.gap)"
+    start, end = (f"int({n} * {length} div {segments})" for n in ("p.n", "(p.n + 1)"))
+    fits = f"{length} >= 0 AND {start} + p.shift >= 0 AND {end} + p.shift <= length({NAME})"
+    signature = f"xxhash64({length}, p.n, substr({NAME}, {start} + p.shift + 1, {end} - {start}))"
+    return F.explode(
+        F.array_distinct(F.expr(f"transform(filter(array({listed}), p -> {fits}), p -> {signature})"))
+    )
+
+
+def shared_word_pairs(names: DataFrame, cutoff: float) -> DataFrame:
+    """All pairs of names of one country whose word sets have a Jaccard similarity of ``cutoff``.
+
+    names: distinct combinations of cleaned name and country.
+
+    With words ordered from rare to common, two such names must share one of their first few words
+    (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). So names meet
+    on their rare words, and hardly ever on a legal form.
+    """
+    occurrences = names.select(COUNTRY, NAME, F.explode(words(NAME)).alias("word"))
+    usage = materialize(occurrences.groupBy(COUNTRY, "word").agg(F.count("*").alias("uses")))
+    rare_first = F.array_sort(F.collect_list(F.struct("uses", "word")))
+    ranked = materialize(
+        join_lookup(occurrences, usage, [COUNTRY, "word"])
+        .groupBy(NAME, COUNTRY)
+        .agg(rare_first["word"].alias("words"), F.count_if(F.col("uses") == 1).alias("unshared"))
+    )
+
+    def leading_words(shared_part: float) -> DataFrame:
+        must_share = F.ceil(F.size("words") * shared_part - 1e-9)
+        usable = F.greatest(F.size("words") - must_share + 1 - F.col("unshared"), F.lit(0))
+        leading = F.slice("words", (F.col("unshared") + 1).cast("int"), usable.cast("int"))
+        return ranked.select(NAME, COUNTRY, "words", F.explode(leading).alias(_SIGNATURE))
+
+    as_larger, as_smaller = leading_words(cutoff), leading_words(2 * cutoff / (1 + cutoff))
+    larger_first = F.expr(f"(size(l.words), l.{NAME}) > (size(r.words), r.{NAME})")
+    similarity = jaccard("l.words", "r.words")
+    tiles = cut_into_tiles(as_larger, [COUNTRY, _SIGNATURE], as_smaller)
+    return (
+        join_tiles(tiles, larger_first & (similarity >= cutoff))
+        .select(
+            F.col(f"l.{COUNTRY}"),
+            F.least(f"l.{NAME}", f"r.{NAME}").alias("name_l"),
+            F.greatest(f"l.{NAME}", f"r.{NAME}").alias("name_r"),
+            similarity.alias("jaccard_tokens"),
+        )
+        .distinct()
+    )

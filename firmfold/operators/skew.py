@@ -1,0 +1,92 @@
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
+rules out the common case here: joining rows back to an aggregate of themselves.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmfold.columns import ID, ID_L, ID_R
+from firmfold.limits import KEY_ROWS
+
+# Any key outside the heaviest 1,000 holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1_000
+_MAX_SALTS = 2_048
+_SAMPLED_ROWS_PER_HOT_KEY = 100
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    keys_like: DataFrame | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has at most one row per key.
+
+    If either side is within Spark's broadcast limit this is a plain join. Otherwise a sample finds
+    the hot keys; their rows are spread over salts and their lookup rows repeated for each salt.
+
+    how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    keys_like: a frame that is cheaper to sample than ``rows`` and has the same hot keys.
+    nulls_match: whether a null in a key equals a null.
+    """
+    on = list(keys)
+    if not (_is_small(lookup) or _is_small(rows)):
+        hot, salts = _hot_keys(rows if keys_like is None else keys_like, keys)
+        if hot:
+            is_hot = F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({', '.join(map(str, hot))})")
+            own_salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).otherwise(0)
+            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+            rows = rows.withColumn("_salt", own_salt.cast("int"))
+            same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+            lookup = lookup.withColumns(same_types).withColumn("_salt", F.explode(every_salt))
+            on.append("_salt")
+    if not nulls_match:
+        return rows.join(lookup, on, how).drop("_salt")
+    theirs = {key: f"_lookup_{key}" for key in on}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return rows.join(lookup.withColumnsRenamed(theirs), equal, how).drop("_salt", *theirs.values())
+
+
+def join_both_ends(
+    pairs: DataFrame, lookup: DataFrame, how: str = "inner", by: Sequence[str] = ()
+) -> DataFrame:
+    """Look up both ids of each pair; the lookup's columns get the suffixes ``_l`` and ``_r``.
+
+    by: further key columns that pairs and lookup share.
+    """
+    joined = pairs
+    for end, suffix in ((ID_L, "_l"), (ID_R, "_r")):
+        names = {name: name + suffix for name in lookup.columns if name not in by} | {ID: end}
+        side = lookup.withColumnsRenamed(names)
+        joined = join_lookup(joined, side, [*by, end], how, keys_like=pairs)
+    return joined.select(*pairs.columns, *(c for c in joined.columns if c not in pairs.columns))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """The hashes of the keys with too many rows for one task, and the salts the heaviest needs."""
+    limit = KEY_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    heaviest = (
+        rows.sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys).alias("key"))
+        .agg((F.count("*") / fraction).alias("size"))
+        .where(F.col("size") > limit)
+        .orderBy(F.desc("size"))
+        .take(_MAX_HOT_KEYS)
+    )
+    salts = math.ceil(heaviest[0].size / limit) if heaviest else 1
+    return [row.key for row in heaviest], min(4 * salts, _MAX_SALTS)

@@ -1,0 +1,129 @@
+"""Spread the pairs of each block evenly over the cluster.
+
+The work of a block grows with the square of its size, so one large block would keep a single task
+busy long after the others are done, while looking harmless by its size in bytes. A large block is
+therefore cut into chunks, and each combination of two chunks becomes a tile. Every pair of the
+block lies in exactly one tile, and no tile holds more than two chunks.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmfold.functions.arithmetic import total
+from firmfold.limits import TILE_ROWS
+from firmfold.operators.skew import join_lookup
+from firmfold.sources.scratch import materialize
+
+SIDE = "_side"
+LEFT, BOTH, RIGHT = -1, 0, 1
+
+# Work is measured in pairs; moving one row costs about as much as screening this many.
+_PAIRS_PER_ROW = 50
+_MIN_TASK_WORK, _MAX_TASK_WORK = 250_000, 250_000_000
+_MAX_TASKS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Tiles:
+    """Rows assigned to tiles.
+
+    rows: the input ``columns``, the ``tile`` columns that identify a tile, and ``_side``. Within a
+        tile, ``LEFT`` rows pair with ``RIGHT`` rows, and ``BOTH`` rows pair with each other.
+    one_table: whether the rows pair among themselves rather than with those of a second table.
+    row_count: the number of rows before those of large blocks were repeated.
+    tasks: how many partitions the work is worth.
+    """
+
+    rows: DataFrame
+    columns: list[str]
+    tile: list[str]
+    one_table: bool
+    row_count: int
+    tasks: int
+
+
+def cut_into_tiles(rows: DataFrame, keys: Sequence[str], others: DataFrame | None = None) -> Tiles:
+    """Tile the pairs of ``rows`` among themselves, or with ``others``, that agree in the keys.
+
+    keys: SQL expressions over one row. Rows with a null key pair with nothing.
+    others: rows with the same columns.
+    """
+    spark = rows.sparkSession
+    limit = TILE_ROWS.of(spark)
+    block = {f"_key{index}": F.expr(key) for index, key in enumerate(keys)}
+    sided = rows.withColumn(SIDE, F.lit(BOTH if others is None else LEFT))
+    if others is not None:
+        sided = sided.unionByName(others.withColumn(SIDE, F.lit(RIGHT)))
+    keyed = sided.withColumns(block).where(" AND ".join(f"{key} IS NOT NULL" for key in block))
+
+    sizes = keyed.groupBy(*block).agg(
+        F.expr(f"count_if({SIDE} <> {RIGHT}) AS _left"),
+        F.expr(f"count_if({SIDE} <> {LEFT}) AS _right"),
+    )
+    longer_side = F.greatest("_left", "_right")
+    row_count, pairs, largest = sizes.agg(
+        total(F.expr("_left + _right")), total(F.expr("double(_left) * _right")), F.max(longer_side)
+    ).first()
+    if others is None:
+        row_count, pairs = row_count // 2, pairs / 2
+
+    if (largest or 0) > limit:
+        large = materialize(sizes.where(longer_side > limit))
+        tiled = _repeat_across_tiles(join_lookup(keyed, large, block, "left"), rows.columns, limit)
+    else:
+        tiled = keyed.withColumn("_tile", F.lit(0).cast("long"))
+    tasks = _task_count(spark, pairs + _PAIRS_PER_ROW * row_count)
+    return Tiles(tiled, rows.columns, [*block, "_tile"], others is None, row_count, tasks)
+
+
+def join_tiles(
+    tiles: Tiles, condition: Column | None = None, self_pairs: bool = False
+) -> DataFrame:
+    """The pairs of all tiles, as the two struct columns ``l`` and ``r``.
+
+    condition: a filter on ``l`` and ``r`` that the join applies as it goes.
+    self_pairs: among rows of one table, also pair each row with itself.
+    """
+
+    def side(name: str, without: int) -> DataFrame:
+        return (
+            tiles.rows.where(F.col(SIDE) != without)
+            .select(*tiles.tile, F.struct(*tiles.columns).alias(name), SIDE)
+            .repartition(tiles.tasks, *tiles.tile)
+        )
+
+    once = F.expr(f"{SIDE} = {LEFT} OR l {'<=' if self_pairs else '<'} r")
+    pairs = side("l", RIGHT).join(side("r", LEFT).drop(SIDE).hint("merge"), tiles.tile)
+    return pairs.where(once if condition is None else once & condition).select("l", "r")
+
+
+def _repeat_across_tiles(sized: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
+    """Give each row of a large block a chunk, and a copy for each chunk of the opposite side.
+
+    Tiles of large blocks are numbered from 1; a block that was not cut is the single tile 0.
+    """
+
+    def chunks(if_right: str, otherwise: str) -> str:
+        return f"coalesce(ceil(if({SIDE} = {RIGHT}, {if_right}, {otherwise}) / {limit}), 1)"
+
+    own, opposite = chunks("_right", "_left"), chunks("_left", "_right")
+    position = f"if({SIDE} = {RIGHT}, shiftleft(_facing, 32) + _own, shiftleft(_own, 32) + _facing)"
+    return (
+        sized.where(f"{opposite} > 0")
+        .withColumn("_own", F.pmod(F.xxhash64(*columns), F.expr(own)))
+        .withColumn("_facing", F.expr(f"explode(sequence(0, {opposite} - 1))"))
+        .withColumn(SIDE, F.expr(f"if({SIDE} = {BOTH}, int(signum(_own - _facing)), {SIDE})"))
+        .withColumn("_tile", F.expr(f"if(_left IS NULL, 0, 1 + {position})"))
+        .drop("_left", "_right", "_own", "_facing")
+    )
+
+
+def _task_count(spark: SparkSession, work: float) -> int:
+    """Partitions by the number of pairs, which adaptive execution cannot see from the bytes."""
+    slots = spark.sparkContext.defaultParallelism
+    to_fill_cluster = min(math.ceil(work / _MIN_TASK_WORK), 4 * slots)
+    return min(max(to_fill_cluster, math.ceil(work / _MAX_TASK_WORK), 1), _MAX_TASKS)

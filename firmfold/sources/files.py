@@ -1,0 +1,45 @@
+"""Small file operations on any file system that the session can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 document, such as settings or a model."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"No such file: {path}")
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 document. An existing file is never replaced."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} already exists")
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()

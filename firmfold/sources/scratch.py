@@ -1,0 +1,71 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+Writing a table there cuts the lineage of iterative jobs, lets several readers share one
+computation and survives the loss of any executor. Parquet also gives Spark true sizes for its join
+choices and lets later steps read only the columns they need.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="firmfold-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/firmfold-{application}/{label}-{uuid.uuid4().hex}"
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return a scan of it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and return them without their lineage."""
+    return _materialize(rows, _made_in_scope.get())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving the block, remove the tables that ``materialize`` made inside it.
+
+    Yields a function that materializes a result so that it outlives the block.
+    """
+    enclosing, made = _made_in_scope.get(), []
+    token = _made_in_scope.set(made)
+    try:
+        yield lambda rows: _materialize(rows, enclosing)
+    finally:
+        _made_in_scope.reset(token)
+        for table in made:
+            location = spark._jvm.org.apache.hadoop.fs.Path(table)
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
+def _materialize(rows: DataFrame, scope: list[str] | None) -> DataFrame:
+    table = new_folder(rows.sparkSession, "table")
+    if scope is not None:
+        scope.append(table)
+    return write_and_read(rows, table)
