@@ -5,11 +5,13 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.plans.dedupe import OUTPUT_FORMATS, dedupe_csv
 from firmfold.settings import DEFAULT_SETTINGS, DEFAULT_THRESHOLD, DEFAULT_TRAINING_SAMPLE
 from firmfold.sources.documents import load_model, load_settings
+from firmfold.sources.scratch import scratch_scope
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -65,6 +67,7 @@ def main() -> None:
     logging.getLogger("firmfold").setLevel(logging.INFO)
     with SparkSession.builder.appName("firmfold").getOrCreate() as spark:
         try:
-            run(spark, options)
-        except (ValueError, FileExistsError, FileNotFoundError) as problem:
+            with scratch_scope(spark):
+                run(spark, options)
+        except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as problem:
             sys.exit(f"firmfold: {problem}")

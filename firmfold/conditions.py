@@ -1,19 +1,22 @@
 """Handle the SQL conditions that users write over the two sides of a pair.
 
 Spark parses and runs the conditions. This module only renames their columns and spots the few
-shapes that have a faster route: equalities that can be join keys, edit limits and cut-offs.
+shapes that have a faster route: equalities and overlaps that can be join keys, edit limits and
+cut-offs. Whatever it does not recognise stays a condition and gives the same result more slowly.
 """
 
 import re
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
+from itertools import accumulate
 
 from firmfold.columns import NAME
-from firmfold.functions.similarity import SQL_FUNCTIONS
+from firmfold.functions.similarity import SQL_SIMILARITIES
 from firmfold.settings import EXACT, BlockingRule, Comparison, Level
 
 _LITERAL = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _IDENTIFIER = r"\b[A-Za-z_]\w*\b(?!\s*\()"
 _EDIT_LIMIT = re.compile(rf"levenshtein\({NAME}_([lr]),{NAME}_(?!\1)[lr]\)<=(\d+)", re.IGNORECASE)
+_OVERLAP = re.compile(r"arrays_overlap\s*\((.*)\)", re.IGNORECASE | re.DOTALL)
 
 
 def on_side(expression: str, columns: Collection[str], suffix: str) -> str:
@@ -30,7 +33,7 @@ def names_mentioned(rules: Iterable[BlockingRule], comparisons: Iterable[Compari
     """Every name in the rules and comparisons that could be a record column."""
     names, conditions = set(), []
     for rule in rules:
-        names.update(*map(_identifiers, rule.keys))
+        names.update(*map(_identifiers, rule.join_keys))
         names.update([NAME] if rule.max_edits is not None else [])
         conditions.append(rule.condition)
     for comparison in comparisons:
@@ -47,40 +50,45 @@ def columns_used(
     return [name for name in available if name in mentioned]
 
 
-def rule_from_sql(condition: str) -> BlockingRule:
-    """A blocking rule from SQL such as ``l.name[:2] = r.name[:2] AND city_l <> city_r``."""
-    keys, rest, max_edits = [], [], None
-    condition = _in_spark_notation(condition)
-    has_alternatives = len(_split(condition, r"\bOR\b")) > 1
-    for term in [condition] if has_alternatives else _split(condition, r"\bAND\b"):
-        edit_limit = _EDIT_LIMIT.fullmatch(_squeezed(term))
-        if key := _shared_key(term):
-            keys.append(key)
-        elif edit_limit and max_edits is None:
-            max_edits = int(edit_limit[2])
-        else:
-            rest.append(term)
-    return BlockingRule(tuple(keys), max_edits, " AND ".join(rest) or None)
+def rules_from_sql(condition: str) -> list[BlockingRule]:
+    """Blocking rules from SQL such as ``l.name[:2] = r.name[:2] AND city_l <> city_r``.
+
+    Each alternative of an OR becomes a rule of its own, since each needs its own join.
+    """
+    return [_rule(alternative) for alternative in _terms(_in_spark_notation(condition), "OR")]
 
 
 def level_from_sql(condition: str, column: str, label: str, m: float | None = None) -> Level:
     """A level of the comparison on ``column`` from SQL, or from the word ``ELSE``."""
-    condition = _in_spark_notation(condition)
+    condition = _unwrapped(_in_spark_notation(condition))
     text, name = _squeezed(condition), re.escape(column)
     if text.upper() == "ELSE":
         return Level(label, m=m)
     if _shared_key(condition) == column:
         return Level(label, EXACT, m=m)
     call = re.fullmatch(rf"(\w+)\({name}_([lr]),{name}_(?!\2)[lr]\)>=(\d*\.?\d+)", text)
-    if call and call[1].lower() in SQL_FUNCTIONS:
-        return Level(label, SQL_FUNCTIONS[call[1].lower()], float(call[3]), m=m)
+    if call and call[1].lower() in SQL_SIMILARITIES:
+        return Level(label, SQL_SIMILARITIES[call[1].lower()], float(call[3]), m=m)
     return Level(label, condition=condition, m=m)
 
 
+def _rule(conjunction: str) -> BlockingRule:
+    keys, rest, max_edits, overlap = [], [], None, None
+    for term in _terms(conjunction, "AND"):
+        edit_limit, arrays = _EDIT_LIMIT.fullmatch(_squeezed(term)), _OVERLAP.fullmatch(term)
+        if key := _shared_key(term):
+            keys.append(key)
+        elif edit_limit and max_edits is None:
+            max_edits = int(edit_limit[2])
+        elif arrays and not overlap and (shared := _same_on_both_sides(_split(arrays[1], ","))):
+            overlap = shared
+        else:
+            rest.append(f"({term})")
+    return BlockingRule(tuple(keys), max_edits, " AND ".join(rest) or None, overlap)
+
+
 def _outside_literals(pattern: str, replace: Callable[[re.Match], str], sql: str) -> str:
-    return re.sub(
-        f"{_LITERAL}|{pattern}", lambda m: m[0] if m[0][0] in "'\"" else replace(m), sql
-    )
+    return re.sub(f"{_LITERAL}|{pattern}", lambda m: m[0] if m[0][0] in "'\"" else replace(m), sql)
 
 
 def _in_spark_notation(condition: str) -> str:
@@ -111,20 +119,44 @@ def _squeezed(sql: str) -> str:
 
 
 def _split(sql: str, separator: str) -> list[str]:
-    """Split at the separators that lie outside literals, brackets and CASE expressions."""
+    """Split at the separators that lie outside literals, brackets, CASE and BETWEEN."""
     marks = rf"{_LITERAL}|(?P<opens>\(|\bCASE\b)|(?P<closes>\)|\bEND\b)|(?P<cut>{separator})"
-    parts, start, depth = [], 0, 0
-    for mark in re.finditer(marks, sql, re.IGNORECASE):
+    parts, start, depth, awaits_and = [], 0, 0, False
+    for mark in re.finditer(rf"{marks}|(?P<between>\bBETWEEN\b)", sql, re.IGNORECASE):
         depth += (mark.lastgroup == "opens") - (mark.lastgroup == "closes")
-        if mark.lastgroup == "cut" and depth == 0:
+        if depth == 0 and (mark.lastgroup == "between" or awaits_and and mark[0].upper() == "AND"):
+            awaits_and = not awaits_and
+        elif depth == 0 and mark.lastgroup == "cut":
             parts.append(sql[start : mark.start()].strip())
             start = mark.end()
     return [*parts, sql[start:].strip()]
 
 
+def _unwrapped(sql: str) -> str:
+    """The SQL without the brackets that enclose all of it."""
+    brackets = [mark for mark in re.findall(rf"{_LITERAL}|[()]", sql) if mark in "()"]
+    depths = accumulate(1 if bracket == "(" else -1 for bracket in brackets[:-1])
+    is_wrapped = sql.startswith("(") and sql.endswith(")") and all(depths)
+    return _unwrapped(sql[1:-1].strip()) if is_wrapped else sql
+
+
+def _terms(sql: str, connective: str) -> list[str]:
+    """The conditions that AND or OR joins, however they are bracketed. AND binds tighter."""
+    sql = _unwrapped(sql)
+    parts = _split(sql, rf"\b{connective}\b")
+    if len(parts) == 1 or connective == "AND" and len(_split(sql, r"\bOR\b")) > 1:
+        return [sql]
+    return [term for part in parts for term in _terms(part, connective)]
+
+
 def _shared_key(term: str) -> str | None:
-    """``f(record)`` if the term says ``f(left) = f(right)``."""
-    sides = _split(term, r"(?<![<>!=])==?(?![>=])")
+    """``f(record)`` if the term says ``f(left) = f(right)`` and nothing else."""
+    if len(_split(term, r"\b(?:AND|OR|NOT)\b")) > 1:
+        return None
+    return _same_on_both_sides(_split(term, r"(?<![<>!=])==?(?![>=])"))
+
+
+def _same_on_both_sides(sides: Sequence[str]) -> str | None:
     if len(sides) != 2 or _squeezed(_mirrored(sides[0])) != _squeezed(sides[1]):
         return None
     suffixes = {name[-2:] for name in _identifiers(sides[0])} & {"_l", "_r"}

@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def dense_ranks(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
+def dense_ranks(columns: Sequence[pa.Array]) -> np.ndarray:
     """Number the distinct rows of non-null columns 0, 1, 2 and so on, in ascending order."""
     combined = None
     for column in columns:
-        ranks = pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64) - 1
-        if combined is not None:
+        encoded = column.dictionary_encode()
+        ranks = pc.rank(encoded.dictionary).take(encoded.indices).to_numpy().astype(np.int64) - 1
+        if combined is not None and combined.any():
             ranks = np.unique(combined * len(ranks) + ranks, return_inverse=True)[1]
         combined = ranks
     return combined

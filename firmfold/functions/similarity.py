@@ -9,27 +9,40 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from firmfold.functions.text import characters, prefix, words
-from firmfold.functions.vectorised import BONUS_ABOVE, MAX_PREFIX, PREFIX_SCALE, Sequences
-
-
-def _arrow_function(encode: Callable, measure: Callable):
-    """An Arrow function that encodes each distinct text of a batch once and measures the pairs."""
-
-    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        texts = pa.concat_arrays([left.cast(pa.large_string()), right.cast(pa.large_string())])
-        distinct = texts.fill_null("").dictionary_encode()
-        a, b = np.split(distinct.indices.to_numpy().astype(np.int64), 2)
-        values = measure(encode(distinct.dictionary.to_numpy(zero_copy_only=False)), a, b)
-        return pc.if_else(pc.and_(left.is_valid(), right.is_valid()), values, None)
+from firmfold.functions.measures import (
+    BONUS_ABOVE,
+    MAX_PREFIX,
+    PREFIX_SCALE,
+    Jaccard,
+    Jaro,
+    JaroWinkler,
+)
+from firmfold.functions.minhash import minhash_buckets
+from firmfold.functions.text import prefix, words
+
+# The measures that a comparison level may name, as they are computed inside a task.
+BATCH_MEASURES = {
+    "jaro_winkler": JaroWinkler,
+    "jaccard_chars": Jaccard.of_characters,
+    "jaccard_tokens": Jaccard.of_words,
+}
 
-    similarity.__name__ = measure.__name__
-    return F.arrow_udf(similarity, DoubleType())
+# The similarities that SQL conditions in settings may call, with the measure each stands for.
+SQL_SIMILARITIES = {
+    "jaro_winkler_sim": "jaro_winkler",
+    "jaccard_similarity": "jaccard_chars",
+    "jaccard_tokens": "jaccard_tokens",
+}
 
 
 def jaro(left: Column | str, right: Column | str) -> Column:
     """Jaro similarity; 0 if no characters match, as with an empty text."""
-    return _arrow_function(Sequences.of_characters, Sequences.jaro)(left, right)
+    return _arrow_function("jaro", Jaro)(left, right)
+
+
+def jaro_winkler(left: Column | str, right: Column | str) -> Column:
+    """Jaro similarity with Winkler's bonus for a common prefix."""
+    return _arrow_function("jaro_winkler", JaroWinkler)(left, right)
 
 
 def add_prefix_bonus(similarity: Column, left: Column | str, right: Column | str) -> Column:
@@ -42,30 +55,19 @@ def add_prefix_bonus(similarity: Column, left: Column | str, right: Column | str
     return F.when(similarity > BONUS_ABOVE, raised).otherwise(similarity)
 
 
-def jaro_winkler(left: Column | str, right: Column | str) -> Column:
-    """Jaro similarity with Winkler's bonus for a common prefix."""
-    return _arrow_function(Sequences.of_characters, Sequences.jaro_winkler)(left, right)
-
-
-def jaccard(left: Column | str, right: Column | str) -> Column:
-    """Intersection over union of two arrays; 0 if both are empty."""
-    either = F.array_size(F.array_union(left, right))
-    return F.array_size(F.array_intersect(left, right)) / F.greatest(either, F.lit(1))
-
-
 def jaccard_chars(left: Column | str, right: Column | str) -> Column:
-    """Jaccard similarity of the sets of code points."""
-    return jaccard(characters(left), characters(right))
-
+    """Jaccard similarity of the sets of code points; 0 if both are empty.
 
-def jaccard_tokens(left: Column | str, right: Column | str) -> Column:
-    """Jaccard similarity of the sets of words."""
-    return jaccard(words(left), words(right))
+    An Arrow function, because splitting texts into arrays of characters is several times slower.
+    """
+    return _arrow_function("jaccard_chars", Jaccard.of_characters)(left, right)
 
 
-def within_edits(left: Column | str, right: Column | str, max_edits: int) -> Column:
-    """Whether the edit distance is at most ``max_edits``; gives up early on distant texts."""
-    return F.levenshtein(left, right, max_edits) >= 0
+def jaccard_tokens(left: Column | str, right: Column | str) -> Column:
+    """Jaccard similarity of the sets of words; 0 if both are empty."""
+    sets = words(left), words(right)
+    either = F.array_size(F.array_union(*sets))
+    return F.array_size(F.array_intersect(*sets)) / F.greatest(either, F.lit(1))
 
 
 SIMILARITIES = {
@@ -74,28 +76,25 @@ SIMILARITIES = {
     "jaccard_tokens": jaccard_tokens,
 }
 
-# The functions that SQL conditions in settings may call, with the measure each stands for.
-SQL_FUNCTIONS = {
-    "jaro_winkler_sim": "jaro_winkler",
-    "jaccard_similarity": "jaccard_chars",
-    "jaccard_tokens": "jaccard_tokens",
-}
 
-# For each measure: how a batch is encoded, how pairs are screened, and how they are measured.
-VECTORISED = {
-    "jaro_winkler": (
-        Sequences.of_characters,
-        Sequences.may_reach_jaro_winkler,
-        Sequences.jaro_winkler,
-    ),
-    "jaccard_chars": (Sequences.of_characters, Sequences.may_reach_jaccard, Sequences.jaccard),
-    "jaccard_tokens": (Sequences.of_words, Sequences.may_reach_jaccard, Sequences.jaccard),
-}
+def register_sql_functions(spark: SparkSession, *statements: str | None) -> None:
+    """Make the functions of this package that the SQL statements name callable in the session."""
+    named = " ".join(filter(None, statements)).lower()
+    for sql_name, measure in SQL_SIMILARITIES.items():
+        if sql_name in named:
+            spark.udf.register(sql_name, _arrow_function(sql_name, BATCH_MEASURES[measure]))
+    if minhash_buckets.__name__ in named:
+        spark.udf.register(minhash_buckets.__name__, F.arrow_udf(minhash_buckets, "array<long>"))
+
 
+def _arrow_function(name: str, measure_on: Callable) -> Callable[..., Column]:
+    """A function of two texts that prepares each distinct text of an Arrow batch only once."""
 
-def register_sql_functions(spark: SparkSession) -> None:
-    """Make the similarities callable from SQL, unless the session already has such functions."""
-    for sql_name, measure in SQL_FUNCTIONS.items():
-        if not spark.catalog.functionExists(sql_name):
-            encode, _, compute = VECTORISED[measure]
-            spark.udf.register(sql_name, _arrow_function(encode, compute))
+    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
+        texts = pa.concat_arrays([left.cast(pa.large_string()), right.cast(pa.large_string())])
+        distinct = texts.fill_null("").dictionary_encode()
+        values = measure_on(distinct.dictionary).between(*np.split(distinct.indices.to_numpy(), 2))
+        return pc.if_else(pc.and_(left.is_valid(), right.is_valid()), values, None)
+
+    similarity.__name__ = name
+    return F.arrow_udf(similarity, DoubleType())

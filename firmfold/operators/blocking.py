@@ -6,31 +6,66 @@ The rows may be records or spellings. A spelling stands for as many equal record
 
 from collections.abc import Collection, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.columns import ID, NAME_L, NAME_R, RECORDS
+from firmfold.columns import ID_L, ID_R
 from firmfold.conditions import either_way, on_side
-from firmfold.functions.similarity import register_sql_functions, within_edits
-from firmfold.operators.similarity_joins import edit_distance_pairs
+from firmfold.functions.similarity import register_sql_functions
+from firmfold.operators.edit_join import pairs_within_edits, within_edits
 from firmfold.operators.skew import join_lookup
-from firmfold.operators.tiles import cut_into_tiles, join_tiles
+from firmfold.operators.tiles import Tiling, all_pairs
 from firmfold.settings import BlockingRule
 
 
+def candidate_pairs(rows: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
+    """Each pair that any rule admits, once, with the first such rule's number as ``match_key``."""
+    by_rule = {rule: pairs_of_rule(rows, rule) for rule in covering_rules(rules)}
+    return union_without_repeats(by_rule, rows.columns).select("*", match_key(rules, rows.columns))
+
+
+def pairs_of_rule(
+    rows: DataFrame, rule: BlockingRule, others: DataFrame | None = None
+) -> DataFrame:
+    """The pairs that one rule admits, with every column as ``_l`` and ``_r``.
+
+    Without ``others``, each unordered pair comes once, with the smaller id on the left. With them,
+    ``rows`` are on the left and ``others``, which have the same columns, on the right.
+    """
+    register_sql_functions(rows.sparkSession, rule.overlap, rule.condition)
+    if rule.max_edits is None:
+        pairs = all_pairs(Tiling(rows, rule.join_keys, others))
+    else:
+        pairs = pairs_within_edits(rows, rule.join_keys, rule.max_edits, others)
+    if rule.condition:
+        pairs = pairs.where(either_way(rule.condition))
+
+    in_order = f"{ID_L} <= {ID_R}" if others is None else "true"
+    pairs = pairs.selectExpr(
+        *(
+            f"if({in_order}, `{name}_{side}`, `{name}_{other}`) AS `{name}_{side}`"
+            for name in rows.columns
+            for side, other in ("lr", "rl")
+        )
+    )
+    return pairs.distinct() if rule.overlap else pairs
+
+
 def admits(rule: BlockingRule, columns: Collection[str]) -> Column:
     """Whether the rule admits a pair that has the record ``columns`` as ``_l`` and ``_r``."""
-    terms = [
-        F.expr(f"({on_side(key, columns, '_l')}) = ({on_side(key, columns, '_r')})")
-        for key in rule.keys
-    ]
+
+    def sides(expression: str) -> list[str]:
+        return [f"({on_side(expression, columns, suffix)})" for suffix in ("_l", "_r")]
+
+    terms = [" = ".join(sides(key)) for key in rule.keys]
+    if rule.overlap:
+        terms.append(f"arrays_overlap({', '.join(sides(rule.overlap))})")
     if rule.max_edits is not None:
-        terms.append(within_edits(NAME_L, NAME_R, rule.max_edits))
+        terms.append(within_edits(rule.max_edits))
     if rule.condition:
-        terms.append(F.expr(either_way(rule.condition)))
-    return F.coalesce(reduce(and_, terms), F.lit(False))
+        terms.append(either_way(rule.condition))
+    return F.expr(f"coalesce({' AND '.join(terms)}, false)")
 
 
 def match_key(rules: Sequence[BlockingRule], columns: Collection[str]) -> Column:
@@ -80,41 +115,3 @@ def with_block_size(records: DataFrame, rule: BlockingRule) -> DataFrame:
     keyed = records.withColumns(block)
     sizes = keyed.groupBy(*block).agg(F.count("*").alias("block_size"))
     return join_lookup(keyed, sizes, block, "left").drop(*block).fillna(1, ["block_size"])
-
-
-def pairs_of_rule(
-    rows: DataFrame, rule: BlockingRule, others: DataFrame | None = None
-) -> DataFrame:
-    """The pairs that one rule admits, with every column as ``_l`` and ``_r``.
-
-    Without ``others``, each unordered pair comes once, with the smaller id on the left. With them,
-    ``rows`` are on the left and ``others`` on the right.
-    """
-    columns = [ID, *(name for name in rows.columns if name != ID)]
-    rows = rows.select(*columns)
-    self_pairs = others is None and RECORDS in columns
-    if rule.max_edits is None:
-        pairs = join_tiles(cut_into_tiles(rows, rule.keys, others), self_pairs=self_pairs)
-    else:
-        pairs = edit_distance_pairs(rows, rule.keys, rule.max_edits, others, self_pairs)
-    if self_pairs:
-        pairs = pairs.where(f"l.{ID} <> r.{ID} OR l.{RECORDS} > 1")
-
-    in_order = f"l.{ID} <= r.{ID}" if others is None else "true"
-    pairs = pairs.selectExpr(
-        *(
-            f"if({in_order}, {side}.`{name}`, {other}.`{name}`) AS `{name}_{side}`"
-            for name in columns
-            for side, other in ("lr", "rl")
-        )
-    )
-    if rule.condition:
-        register_sql_functions(rows.sparkSession)
-        pairs = pairs.where(either_way(rule.condition))
-    return pairs
-
-
-def candidate_pairs(rows: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
-    """Each pair that any rule admits, once, with the first such rule's number as ``match_key``."""
-    by_rule = {rule: pairs_of_rule(rows, rule) for rule in covering_rules(rules)}
-    return union_without_repeats(by_rule, rows.columns).select("*", match_key(rules, rows.columns))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.columns import CLUSTER, ID, ID_L, ID_R, PROBABILITY, RECORDS
+from firmfold.model import Model
 from firmfold.operators.components import assign_clusters, connected_components
+from firmfold.operators.matching import match_links
 from firmfold.operators.pair_tables import PAIR, between, match_edges, matching_rows
 from firmfold.operators.representatives import as_result, with_representatives
 from firmfold.operators.skew import join_both_ends, join_lookup
-from firmfold.settings import DEFAULT_THRESHOLD
+from firmfold.settings import DEFAULT_THRESHOLD, Settings
 from firmfold.sources.scratch import materialize
 from firmfold.sources.stores import StageStore, fingerprint
 
@@ -43,12 +45,22 @@ def with_cluster_size(members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return join_lookup(members, sizes, [*by, CLUSTER]).select(*members.columns, "cluster_size")
 
 
-def cluster_spellings(spellings: DataFrame, links: DataFrame) -> DataFrame:
-    """The spellings that take part in a link, with their ``cluster_id``.
+def cluster_spellings(spellings: DataFrame, matches: DataFrame) -> DataFrame:
+    """The spellings that take part in a match, with their ``cluster_id``.
 
     All records of such a spelling belong to its cluster. The records of any other stand alone.
     """
-    return materialize(spellings.drop(RECORDS).join(connected_components(links), ID))
+    return materialize(spellings.drop(RECORDS).join(connected_components(matches), ID))
+
+
+def match_and_cluster_spellings(
+    spellings: DataFrame, model: Model, settings: Settings, threshold: float
+) -> DataFrame:
+    """``cluster_spellings`` for the matches under a model, without ever listing those matches."""
+    passing = model.passing(settings.comparisons, threshold)
+    links = match_links(spellings, settings.blocking_rules, settings.comparisons, passing)
+    components = connected_components(links, already_stars=True)
+    return materialize(spellings.drop(RECORDS).join(components, ID))
 
 
 def spread_over_records(
@@ -109,7 +121,7 @@ def split_oversized_clusters(
     if max_size < 1:
         raise ValueError(f"The size limit must be at least 1, not {max_size}")
     thresholds = sorted(map(float, thresholds))
-    edges = edges_by_threshold(between(match_edges(scores, thresholds[0]), records), thresholds)
+    edges = edges_by_threshold(between(matching_rows(scores, thresholds[0]), records), thresholds)
     layers = with_cluster_size(connected_components(edges, by=["threshold"]), by=["threshold"])
 
     # Clusters only shrink as the threshold rises, so the oversized layers come first.
@@ -135,8 +147,8 @@ def cluster_with_verdicts(
     """
     verdicts = materialize(verdicts.select(*PAIR, "verdict"))
     confirmed, rejected = (verdicts.where(c).select(*PAIR) for c in ("verdict", "NOT verdict"))
-    upheld = match_edges(scores, threshold).select(*PAIR).join(rejected, PAIR, "left_anti")
-    components = connected_components(between(upheld, records).unionByName(confirmed))
+    upheld = match_edges(scores, threshold, among=records).join(rejected, PAIR, "left_anti")
+    components = connected_components(upheld.select(*PAIR).unionByName(confirmed))
     in_conflict = (
         join_both_ends(rejected, components)
         .where(f"{CLUSTER}_l = {CLUSTER}_r")

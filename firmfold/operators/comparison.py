@@ -19,12 +19,11 @@ def grade(
     stays in the result as ``<measure>_<column>``.
     """
     levels = [(c.column, level) for c in comparisons for level in c.levels]
-    if any(level.condition for _, level in levels):
-        register_sql_functions(pairs.sparkSession)
-    measured = {(level.measure, column) for column, level in levels if level.measure in SIMILARITIES}
+    register_sql_functions(pairs.sparkSession, *(level.condition for _, level in levels))
     similarities = {
         f"{measure}_{column}": SIMILARITIES[measure](f"{column}_l", f"{column}_r")
-        for measure, column in sorted(measured)
+        for measure, column in dict.fromkeys((level.measure, column) for column, level in levels)
+        if measure in SIMILARITIES
     }
     gammas = {comparison.gamma_column: _gamma(comparison) for comparison in comparisons}
     graded = pairs.withColumns(similarities).withColumns(gammas)

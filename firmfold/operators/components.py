@@ -31,6 +31,8 @@ class NotSettledError(RuntimeError):
 def connected_components(
     edges: DataFrame,
     by: Sequence[str] = (),
+    *,
+    already_stars: bool = False,
     max_steps: int = 200,
     progress: StageStore | None = None,
 ) -> DataFrame:
@@ -39,33 +41,34 @@ def connected_components(
     edges: ``unique_id_l`` and ``unique_id_r`` of any ordered type. Direction and repeats don't
         matter; an edge from an id to itself only makes the id appear; null ends are ignored.
     by: non-null columns that separate independent graphs, all solved in the same pass.
+    already_stars: skip the first reduction, because the tasks that made the edges have done it.
     progress: where to keep the steps so that a stopped run resumes; one store per graph.
     """
     spark = edges.sparkSession
     limit = TASK_EDGES.of(spark)
-    edges = edges.select(*by, ID_L, ID_R).where(F.col(ID_L).isNotNull() & F.col(ID_R).isNotNull())
+    edges = edges.select(*by, ID_L, ID_R).where(f"{ID_L} IS NOT NULL AND {ID_R} IS NOT NULL")
 
-    def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return progress.stage(f"{name}-{limit}", build) if progress else materialize(build())
+    def stored(name: str, build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        if progress is None:
+            return materialize(build(*arguments))
+        return progress.stage(f"{name}-{limit}", lambda: build(*arguments))
 
     with scratch_scope(spark) as keep:
-        graph = stored("graph-0", lambda: _to_stars(edges, by, limit, with_centres=False))
+        graph = stored("graph-0", lambda: edges if already_stars else _to_stars(edges, by, limit))
         merges = []
-        while graph.count() > limit:
+        while _largest_graph(graph, by) > limit:
             step = len(merges) + 1
             if step > max_steps:
                 raise NotSettledError(f"The clusters have not settled after {max_steps} steps")
-            merges.append(stored(f"merges-{step}", lambda: _choose_merges(graph, by, step)))
-            graph = stored(f"graph-{step}", lambda: _contract(graph, merges[-1], by))
-
-        remainder = _to_stars(graph.coalesce(1), by, limit, with_centres=True)
-        labels = remainder.select(*by, F.col(ID_R).alias(ID), F.col(ID_L).alias(CLUSTER))
-        if not merges:
-            return stored("labels", lambda: labels) if progress else keep(labels)
-        labels = stored("labels", lambda: labels)
+            merges.append(stored(f"merges-{step}", _choose_merges, graph, by, step))
+            graph = stored(f"graph-{step}", _contract, graph, merges[-1], by, limit)
+
+        if not merges and progress is None:
+            return keep(_label_remainder(graph, by))
+        labels = stored("labels", _label_remainder, graph, by)
         for step, merged in reversed(list(enumerate(merges))):
-            labels = stored(f"labels-{step}", lambda: _undo_merges(merged, labels, by))
-        return keep(_name_by_smallest(labels, by))
+            labels = stored(f"labels-{step}", _undo_merges, merged, labels, by)
+        return keep(_name_by_smallest(labels, by)) if merges else labels
 
 
 def assign_clusters(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -74,40 +77,64 @@ def assign_clusters(rows: DataFrame, components: DataFrame) -> DataFrame:
     return assigned.select(*rows.columns, F.coalesce(CLUSTER, ID).alias(CLUSTER))
 
 
-def _to_stars(edges: DataFrame, by: Sequence[str], limit: int, with_centres: bool) -> DataFrame:
-    """Replace each run of about ``limit`` edges with edges from smallest node to member.
+def _largest_graph(graph: DataFrame, by: Sequence[str]) -> int:
+    if not by:
+        return graph.count()
+    return graph.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
 
-    A centre gets an edge to itself if ``with_centres`` is set or if it has no other.
-    """
 
-    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.concat_batches(held)
-        graphs = {name: pa.concat_arrays([table[name]] * 2) for name in by}
-        ends = pa.concat_arrays([table[ID_L], table[ID_R]])
-        nodes = dense_ranks([*graphs.values(), ends])
-        roots = np.arange(nodes.max() + 1)
-        unite(roots, *np.split(nodes, 2))
-        row_of = np.empty_like(roots)
-        row_of[nodes] = np.arange(len(nodes))
-        kept = with_centres | (np.bincount(roots, minlength=len(roots)) <= 1)
-        members, centres = row_of[kept], row_of[roots[kept]]
-        columns = {name: values.take(members) for name, values in graphs.items()}
-        return pa.record_batch({**columns, ID_L: ends.take(centres), ID_R: ends.take(members)})
+def _to_stars(edges: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
+    """Replace each run of about ``limit`` edges of a task with one star per connected group."""
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += len(batch)
-            if size > limit:
-                yield stars(held)
+            if size >= limit:
+                yield _stars(held, by, with_centres=False)
                 held, size = [], 0
         if size:
-            yield stars(held)
+            yield _stars(held, by, with_centres=False)
 
     return edges.mapInArrow(shrink, edges.schema.toNullable())
 
 
+def _label_remainder(graph: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Label the nodes of graphs that have been checked to fit one task each."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := [batch for batch in batches if len(batch)]:
+            yield _stars(held, by, with_centres=True)
+
+    schema = graph.schema.toNullable()
+    if by:
+        spread = graph.repartition(graph.sparkSession.sparkContext.defaultParallelism, *by)
+        stars = spread.groupBy(*by).applyInArrow(label, schema)
+    else:
+        stars = graph.coalesce(1).mapInArrow(label, schema)
+    return stars.selectExpr(*by, f"{ID_R} AS {ID}", f"{ID_L} AS {CLUSTER}")
+
+
+def _stars(held: list[pa.RecordBatch], by: Sequence[str], with_centres: bool) -> pa.RecordBatch:
+    """Edges from the smallest node of each connected group to its other nodes.
+
+    A centre gets an edge to itself if ``with_centres`` is set or if it has no other.
+    """
+    edges = pa.concat_batches(held)
+    graphs = {name: pa.concat_arrays([edges[name]] * 2) for name in by}
+    ends = pa.concat_arrays([edges[ID_L], edges[ID_R]])
+    nodes = dense_ranks([*graphs.values(), ends])
+    roots = np.arange(nodes.max() + 1)
+    unite(roots, *np.split(nodes, 2))
+    row_of = np.empty_like(roots)
+    row_of[nodes] = np.arange(len(nodes))
+    kept = with_centres | (np.bincount(roots, minlength=len(roots)) <= 1)
+    members, centres = row_of[kept], row_of[roots[kept]]
+    columns = {name: values.take(members) for name, values in graphs.items()}
+    return pa.record_batch({**columns, ID_L: ends.take(centres), ID_R: ends.take(members)})
+
+
 def _choose_merges(graph: DataFrame, by: Sequence[str], step: int) -> DataFrame:
     """For each node, the ``target`` that ranks first among itself and its neighbours."""
     ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias(ID)) for end in (ID_L, ID_R)]
@@ -118,14 +145,14 @@ def _choose_merges(graph: DataFrame, by: Sequence[str], step: int) -> DataFrame:
     )
 
 
-def _contract(graph: DataFrame, merges: DataFrame, by: Sequence[str]) -> DataFrame:
+def _contract(graph: DataFrame, merges: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
     ends = ("target_l", "target_r")
-    return (
+    between_targets = (
         join_both_ends(graph, merges, by=by)
         .where("target_l <> target_r")
         .select(*by, F.least(*ends).alias(ID_L), F.greatest(*ends).alias(ID_R))
-        .distinct()
     )
+    return _to_stars(between_targets, by, limit).distinct()
 
 
 def _undo_merges(merges: DataFrame, labels: DataFrame, by: Sequence[str]) -> DataFrame:

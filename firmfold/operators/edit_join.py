@@ -1,0 +1,164 @@
+"""All pairs of rows whose names are within a few edits; none is missed.
+
+While blocks are modest, screening their tiles by shared characters is by far the cheapest way.
+Beyond that, names meet by signature. A name cut into ``max_edits + 1`` segments keeps at least one
+of them whole under that many edits, at nearly the same place (Li et al., "Pass-Join", 2011). So one
+side, the index, is filed under its segments, the other side probes with the pieces that could be
+such a segment, and only names that meet are compared.
+
+A segment such as "ng ltd" is shared by a fixed share of all names, which would still make the work
+quadratic. But what is left of two names without their shared segment is within the same number of
+edits, so a crowded block is cut again by the segments of that rest, for as long as it pays.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmfold.columns import NAME, NAME_L, NAME_R
+from firmfold.limits import TILE_ROWS
+from firmfold.operators.skew import join_lookup
+from firmfold.operators.tile_grading import tile_edit_candidates
+from firmfold.operators.tiles import Tiling, join_blocks, once_per_pair
+from firmfold.sources.scratch import materialize
+
+_BLOCK = "_block"
+
+# The signatures of a name cost about as much as screening it against this many tiles' rows.
+_SIGNATURE_COST_IN_TILES = 12
+
+# A block is crowded from this share of a tile's rows. Cutting it pays if that leaves less than this
+# share of its pairs.
+_CROWDED_SHARE = 1 / 4
+_WORTHWHILE_SHARE = 1 / 4
+
+
+def within_edits(max_edits: int) -> str:
+    """SQL for whether a pair's names are that close. It gives up early on distant ones."""
+    return f"levenshtein({NAME_L}, {NAME_R}, {max_edits}) >= 0"
+
+
+def pairs_within_edits(
+    rows: DataFrame, keys: Sequence[str], max_edits: int, others: DataFrame | None = None
+) -> DataFrame:
+    """Those of ``all_pairs`` with equal keys whose names are at most ``max_edits`` apart."""
+    tiling = Tiling(rows, keys, others)
+    affordable = _SIGNATURE_COST_IN_TILES * TILE_ROWS.of(rows.sparkSession) * tiling.row_count
+    if tiling.pair_count <= affordable:
+        return tile_edit_candidates(tiling, max_edits).where(within_edits(max_edits))
+    return pairs_by_signature(rows, keys, max_edits, others)
+
+
+def pairs_by_signature(
+    rows: DataFrame, keys: Sequence[str], max_edits: int, others: DataFrame | None = None
+) -> DataFrame:
+    """Find the pairs among the distinct names first, and only then among the rows holding them."""
+    key_names = [f"_rule_key{number}" for number in range(len(keys))]
+
+    def as_side(table: DataFrame, side: str) -> DataFrame:
+        values = (f"`{name}` AS `{name}_{side}`" for name in table.columns)
+        return table.selectExpr(*(f"{k} AS {name}" for k, name in zip(keys, key_names)), *values)
+
+    def distinct_names(side: DataFrame, name: str) -> DataFrame:
+        return materialize(side.select(*key_names, F.col(name).alias(NAME)).distinct())
+
+    left, right = as_side(rows, "l"), as_side(rows if others is None else others, "r")
+    names = distinct_names(left, NAME_L)
+    other_names = None if others is None else distinct_names(right, NAME_R)
+    near = materialize(_near_names(names, key_names, max_edits, other_names))
+    equal = names.selectExpr(*key_names, f"{NAME} AS {NAME_L}", f"{NAME} AS {NAME_R}")
+    with_partner_name = join_lookup(left, near.unionByName(equal), [*key_names, NAME_L])
+    pairs = join_blocks(with_partner_name, right, [*key_names, NAME_R]).drop(*key_names)
+    if others is None:
+        return pairs.where(f"{NAME_L} <> {NAME_R} OR {once_per_pair(rows.columns)}")
+    return pairs
+
+
+def _near_names(
+    names: DataFrame, keys: Sequence[str], max_edits: int, others: DataFrame | None
+) -> DataFrame:
+    """The keys and both names of each pair of different names that are close enough."""
+    gaps = range(0 if others is None else -max_edits, max_edits + 1)
+    probes = _by_length(names, keys, gaps)
+    index = _by_length(names if others is None else others, keys, [0])
+    all_probes, all_index = [], []
+    while True:
+        probes = _by_segment(probes, max_edits, may_have_moved=True)
+        index = _by_segment(index, max_edits, may_have_moved=False)
+        if (crowded := _blocks_worth_cutting(index, max_edits)) is None:
+            break
+        all_probes.append(join_lookup(probes, crowded, [_BLOCK], "left_anti"))
+        all_index.append(join_lookup(index, crowded, [_BLOCK], "left_anti"))
+        probes = materialize(join_lookup(probes, crowded, [_BLOCK], "left_semi"))
+        index = materialize(join_lookup(index, crowded, [_BLOCK], "left_semi"))
+
+    left, right = (
+        reduce(DataFrame.unionByName, parts).select(*keys, _BLOCK, F.col(NAME).alias(name))
+        for parts, name in (([*all_probes, probes], NAME_L), ([*all_index, index], NAME_R))
+    )
+    once = f"length({NAME_L}) > length({NAME_R}) OR {NAME_L} < {NAME_R}"
+    return (
+        join_blocks(left, right, [*keys, _BLOCK])
+        .where(once if others is None else f"{NAME_L} <> {NAME_R}")
+        .where(within_edits(max_edits))
+        .select(*keys, NAME_L, NAME_R)
+        .distinct()
+    )
+
+
+def _by_length(names: DataFrame, keys: Sequence[str], gaps: Sequence[int]) -> DataFrame:
+    """Each name once for each gap, in the block of the names that are so much shorter."""
+    gap = f"explode(array({', '.join(map(str, gaps))})) AS _gap"
+    return (
+        names.selectExpr(*keys, NAME, f"{NAME} AS _rest", gap)
+        .withColumn("_length", F.expr("length(_rest) - _gap"))
+        .where("_length >= 0")
+        .withColumn(_BLOCK, F.xxhash64(*keys, "_length"))
+    )
+
+
+def _by_segment(rows: DataFrame, max_edits: int, may_have_moved: bool) -> DataFrame:
+    """Split each block by the segments of a text of ``_length``, and take them out of ``_rest``.
+
+    Some whole segment has exactly as many edits before it as segments, which bounds its shift.
+    """
+    segments = max_edits + 1
+    places = ", ".join(
+        f"({segment}, {shift})"
+        for segment in range(segments)
+        for shift in (range(-segment, segment + 1) if may_have_moved else [0])
+    )
+    start, end = (f"int({n} * _length div {segments}) + _shift" for n in ("_n", "(_n + 1)"))
+    narrowed = {
+        _BLOCK: f"xxhash64({_BLOCK}, _n, substr(_rest, _start + 1, _end - _start))",
+        "_rest": "concat(substr(_rest, 1, _start), substr(_rest, _end + 1))",
+        "_length": "_length - (_end - _start)",
+    }
+    return (
+        rows.selectExpr("*", f"inline(array({places})) AS (_n, _shift)")
+        .selectExpr("*", f"{start} AS _start", f"{end} AS _end")
+        .where(f"abs(_gap - _shift) <= {max_edits} - _n AND _start >= 0 AND _end <= _length + _gap")
+        .selectExpr(*(f"{narrowed.get(name, name)} AS {name}" for name in rows.columns))
+    )
+
+
+def _blocks_worth_cutting(index: DataFrame, max_edits: int) -> DataFrame | None:
+    """The crowded blocks that would fall apart, unlike those whose names really are all alike."""
+    limit = _CROWDED_SHARE * TILE_ROWS.of(index.sparkSession)
+    sizes = index.where(f"_length > {max_edits}").groupBy(_BLOCK).count()
+    crowded = materialize(sizes.where(F.col("count") > limit).withColumnRenamed("count", "_size"))
+    if crowded.isEmpty():
+        return None
+    members = join_lookup(index, crowded, [_BLOCK]).withColumn("_parent", F.col(_BLOCK))
+    worthwhile = materialize(
+        _by_segment(members, max_edits, may_have_moved=False)
+        .groupBy("_parent", "_size", _BLOCK)
+        .count()
+        .groupBy(F.col("_parent").alias(_BLOCK))
+        .agg(F.expr("sum(count / _size * (count - 1) / _size) AS pairs_left"))
+        .where(F.col("pairs_left") < _WORTHWHILE_SHARE)
+        .select(_BLOCK)
+    )
+    return None if worthwhile.isEmpty() else worthwhile

@@ -1,7 +1,7 @@
 """Block and grade in one step, returning only as much of the pairs as the caller needs.
 
-Rules made of keys alone are graded inside their tiles. Edit limits and free SQL conditions go
-through a join that yields the pairs as rows. Both routes give the same answers.
+Rules made of keys and overlaps are graded inside their tiles. Edit limits and free SQL conditions
+go through a join that yields the pairs as rows. Both routes give the same answers.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -12,16 +12,11 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import ID_L, ID_R, PROBABILITY, RECORDS
 from firmfold.functions.arithmetic import pair_count
+from firmfold.functions.similarity import register_sql_functions
 from firmfold.operators.blocking import covering_rules, pairs_of_rule, union_without_repeats
 from firmfold.operators.comparison import grade, pattern_number
-from firmfold.operators.tile_grading import (
-    can_grade_in_tiles,
-    tile_best_partners,
-    tile_counts,
-    tile_links,
-    tile_pairs,
-)
-from firmfold.operators.tiles import cut_into_tiles
+from firmfold.operators.tile_grading import tile_best_partners, tile_counts, tile_links, tile_pairs
+from firmfold.operators.tiles import Tiling
 from firmfold.settings import EXACT, BlockingRule, Comparison, Level, Pattern, all_patterns
 
 
@@ -33,12 +28,14 @@ def graded_pairs(
     others: DataFrame | None = None,
 ) -> DataFrame:
     """Each candidate pair with one of the patterns, once: ``_l`` and ``_r`` columns and gammas."""
-    by_rule = {
-        rule: tile_pairs(cut_into_tiles(rows, rule.keys, others), comparisons, patterns)
-        if _fits_tiles(rule, comparisons)
-        else _graded_rows(rows, rule, comparisons, patterns, others)
-        for rule in covering_rules(rules)
-    }
+
+    def of_rule(rule: BlockingRule) -> DataFrame:
+        if not _fits_tiles(rule, comparisons):
+            return _graded_rows(rows, rule, comparisons, patterns, others)
+        pairs = tile_pairs(_tiling(rows, rule, others), comparisons, patterns)
+        return pairs.distinct() if rule.overlap else pairs
+
+    by_rule = {rule: of_rule(rule) for rule in covering_rules(rules)}
     return union_without_repeats(by_rule, rows.columns)
 
 
@@ -53,7 +50,7 @@ def match_links(
     A spelling whose only matches are its own copies is linked to itself.
     """
     links = [
-        tile_links(cut_into_tiles(spellings, rule.keys), comparisons, patterns)
+        tile_links(_tiling(spellings, rule), comparisons, patterns)
         if _fits_tiles(rule, comparisons)
         else _graded_rows(spellings, rule, comparisons, patterns).select(ID_L, ID_R)
         for rule in covering_rules(rules)
@@ -76,8 +73,7 @@ def best_partners(
 
     def contenders(rule: BlockingRule) -> DataFrame:
         if _fits_tiles(rule, comparisons):
-            tiles = cut_into_tiles(rows, rule.keys, others)
-            return tile_best_partners(tiles, comparisons, probabilities)
+            return tile_best_partners(_tiling(rows, rule, others), comparisons, probabilities)
         pairs = _graded_rows(rows, rule, comparisons, probabilities, others)
         if others is not None:
             return pairs.select(ID_L, ID_R, *gammas)
@@ -100,8 +96,8 @@ def count_patterns(
     spellings: DataFrame, rule: BlockingRule, comparisons: Sequence[Comparison]
 ) -> DataFrame:
     """How many record ``pairs`` that the rule admits have each combination of gammas."""
-    if _fits_tiles(rule, comparisons):
-        counts = tile_counts(cut_into_tiles(spellings, rule.keys), comparisons)
+    if _fits_tiles(rule, comparisons) and not rule.overlap:
+        counts = tile_counts(_tiling(spellings, rule), comparisons)
     else:
         left, right = F.col(f"{RECORDS}_l"), F.col(f"{RECORDS}_r")
         among_copies = pair_count(left).cast("long")
@@ -147,7 +143,13 @@ def count_patterns_by_rule(
 
 
 def _fits_tiles(rule: BlockingRule, comparisons: Sequence[Comparison]) -> bool:
-    return rule.keys_only and can_grade_in_tiles(comparisons)
+    levels = (level for comparison in comparisons for level in comparison.levels)
+    return rule.max_edits is None and not any(part.condition for part in (rule, *levels))
+
+
+def _tiling(rows: DataFrame, rule: BlockingRule, others: DataFrame | None = None) -> Tiling:
+    register_sql_functions(rows.sparkSession, rule.overlap)
+    return Tiling(rows, rule.join_keys, others)
 
 
 def _graded_rows(

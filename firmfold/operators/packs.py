@@ -1,0 +1,177 @@
+"""What one task does with a pack of tiles: screen their pairs, and grade those that are left."""
+
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from firmfold.columns import RECORDS
+from firmfold.functions.local_graphs import dense_ranks
+from firmfold.functions.measures import Equality, Measure
+from firmfold.functions.similarity import BATCH_MEASURES
+from firmfold.operators.tiles import BOTH, LEFT, RIGHT, SIDE
+from firmfold.settings import EXACT, Comparison, Pattern, all_patterns
+
+# Pairs are screened in slabs that fit a processor's cache, and graded in batches that are large
+# enough to hide the cost of a numpy call.
+_SLAB_ROWS, _SLAB_COLUMNS = 128, 1_024
+_BATCH_PAIRS = 20_000
+
+
+class Slab(NamedTuple):
+    """Two ranges of a pack's rows, with a matrix that tells which of them form a pair."""
+
+    rows: slice
+    columns: slice
+    paired: np.ndarray
+
+    def row_numbers(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The left and the right row of each of these cells of the flattened matrix."""
+        down = cells // self.paired.shape[1]
+        across = cells - down * self.paired.shape[1]
+        return down + self.rows.start, across + self.columns.start
+
+
+class Pack:
+    """The rows of some whole tiles, sorted so that each row's partners are one range of rows."""
+
+    def __init__(self, rows: pa.RecordBatch, tile_columns: Sequence[str]):
+        tile, side = dense_ranks([rows[name] for name in tile_columns]), rows[SIDE].to_numpy()
+        order = np.lexsort((side, tile))
+        self.rows, tile, side = rows.take(order), tile[order], side[order]
+
+        end = np.searchsorted(tile, tile, side="right")
+        right_rows = np.bincount(tile[side == RIGHT], minlength=len(tile))[tile]
+        has_copies = self.rows[RECORDS].to_numpy() > 1 if RECORDS in rows.schema.names else False
+        following = np.arange(len(rows)) + 1 - has_copies
+        first = np.select([side == BOTH, side == LEFT], [following, end - right_rows], end)
+        self._first_partner, self._end_of_partners = first.astype(np.int32), end.astype(np.int32)
+
+    def slabs(self) -> Iterator[Slab]:
+        """Slabs that together hold each pair of each tile once."""
+        for start in range(0, len(self.rows), _SLAB_ROWS):
+            rows = slice(start, min(start + _SLAB_ROWS, len(self.rows)))
+            first, end = self._first_partner[rows, None], self._end_of_partners[rows, None]
+            if not (active := first < end).any():
+                continue
+            last = end[active].max()
+            for offset in range(first[active].min(), last, _SLAB_COLUMNS):
+                columns = slice(offset, min(offset + _SLAB_COLUMNS, last))
+                partners = np.arange(columns.start, columns.stop, dtype=np.int32)
+                yield Slab(rows, columns, (partners >= first) & (partners < end))
+
+
+class GradedPairs(NamedTuple):
+    """The two row numbers of each pair, and the position of its pattern among all patterns."""
+
+    left: np.ndarray
+    right: np.ndarray
+    patterns: np.ndarray
+
+
+class _TestedLevel(NamedTuple):
+    comparison: int
+    gamma: int
+    cutoff: float
+
+
+@dataclass
+class _Test:
+    """One measure on one column, which is computed once for all the levels that use it."""
+
+    measure: Measure
+    levels: list[_TestedLevel] = field(default_factory=list)
+
+    def may_pass(self, slab: Slab) -> np.ndarray:
+        lowest = min(level.cutoff for level in self.levels)
+        return self.measure.may_reach(lowest, slab.rows, slab.columns)
+
+    def serves(self, comparison: int) -> bool:
+        return any(level.comparison == comparison for level in self.levels)
+
+
+class Grader:
+    """Finds the pairs of a pack that have one of the wanted patterns.
+
+    Levels below the lowest wanted one of their comparison are not tested. Their pairs end at level
+    0, which is not wanted either.
+    """
+
+    def __init__(self, comparisons: Sequence[Comparison], wanted: Collection[Pattern]):
+        self._comparisons = comparisons
+        self._is_wanted = np.array([pattern in wanted for pattern in all_patterns(comparisons)])
+        self._lowest_gammas = [min(gammas) for gammas in zip(*wanted)]
+
+    def graded_pairs(
+        self, pack: Pack, needed: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+    ) -> Iterator[GradedPairs]:
+        """The wanted pairs, batch by batch.
+
+        needed: says, just before a batch is graded, which of its pairs still matter to the caller.
+        """
+        if not self._is_wanted.any():
+            return
+        tests = self._tests_on(pack)
+        for left, right, *hopefuls in _in_batches(self._screened_pairs(pack, tests)):
+            if needed is not None:
+                kept = needed(left, right)
+                left, right, hopefuls = left[kept], right[kept], [h[kept] for h in hopefuls]
+            patterns = self._patterns(left, right, tests, hopefuls)
+            kept = slice(None) if self._is_wanted.all() else self._is_wanted[patterns]
+            yield GradedPairs(left[kept], right[kept], patterns[kept])
+
+    def _tests_on(self, pack: Pack) -> list[_Test]:
+        measures = {EXACT: Equality, **BATCH_MEASURES}
+        tests: dict[tuple[str, str], _Test] = {}
+        for number, comparison in enumerate(self._comparisons):
+            for gamma, level in comparison.numbered_levels:
+                if gamma >= self._lowest_gammas[number]:
+                    if (key := (comparison.column, level.measure)) not in tests:
+                        tests[key] = _Test(measures[level.measure](pack.rows[comparison.column]))
+                    tests[key].levels.append(_TestedLevel(number, gamma, level.cutoff))
+        return list(tests.values())
+
+    def _screened_pairs(self, pack: Pack, tests: Sequence[_Test]) -> Iterator[list[np.ndarray]]:
+        """Left rows, right rows and, for each test, whether the pair may pass it."""
+        must_agree = [number for number, lowest in enumerate(self._lowest_gammas) if lowest > 0]
+        for slab in pack.slabs():
+            hopefuls, kept = [test.may_pass(slab) for test in tests], slab.paired
+            for number in must_agree:
+                serving = (hopeful for hopeful, test in zip(hopefuls, tests) if test.serves(number))
+                kept &= reduce(np.logical_or, serving)
+            cells = np.flatnonzero(kept)
+            yield [*slab.row_numbers(cells), *(hopeful.take(cells) for hopeful in hopefuls)]
+
+    def _patterns(
+        self,
+        left: np.ndarray,
+        right: np.ndarray,
+        tests: Sequence[_Test],
+        hopefuls: Sequence[np.ndarray],
+    ) -> np.ndarray:
+        gammas = np.zeros((len(self._comparisons), len(left)), np.int32)
+        for test, hopeful in zip(tests, hopefuls):
+            measured = np.flatnonzero(hopeful)
+            similarity = test.measure.between(left[measured], right[measured])
+            for comparison, gamma, cutoff in test.levels:
+                reached = measured[similarity >= cutoff]
+                gammas[comparison][reached] = gammas[comparison][reached].clip(min=gamma)
+        patterns = gammas[0]
+        for comparison, following in zip(self._comparisons[1:], gammas[1:]):
+            patterns = patterns * len(comparison.levels) + following
+        return patterns
+
+
+def _in_batches(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= _BATCH_PAIRS:
+            yield part if len(held) == 1 else [np.concatenate(arrays) for arrays in zip(*held)]
+            held, size = [], 0
+    if size:
+        yield [np.concatenate(arrays) for arrays in zip(*held)]

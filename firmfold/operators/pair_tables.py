@@ -1,4 +1,8 @@
-"""Tidy tables of pairs that come from outside: an outside matcher's scores and clerks' reviews."""
+"""Tidy tables of pairs that come from outside: an outside matcher's scores and clerks' reviews.
+
+Repeated rows are merged before any record is looked up, and hot ids are found on the table as it
+was delivered, where sampling needs no shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,34 +17,40 @@ PAIR = [ID_L, ID_R]
 def unordered(pairs: DataFrame) -> DataFrame:
     """The rows with two different, non-null ids, with the smaller id on the left."""
     ends = {ID_L: F.least(*PAIR), ID_R: F.greatest(*PAIR)}
-    return pairs.where(F.col(ID_L) != F.col(ID_R)).withColumns(ends)
+    return pairs.where(f"{ID_L} <> {ID_R}").withColumns(ends)
 
 
-def between(pairs: DataFrame, records: DataFrame) -> DataFrame:
+def between(pairs: DataFrame, records: DataFrame, ids_like: DataFrame | None = None) -> DataFrame:
     """The pairs whose ids both belong to the records."""
-    return join_both_ends(pairs, records.select(ID), "left_semi")
+    return join_both_ends(pairs, records.select(ID), "left_semi", ids_like=ids_like)
 
 
 def listed_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """Each listed pair of different records once, with the columns of both records."""
-    return join_both_ends(unordered(pairs).select(*PAIR).distinct(), records)
+    return join_both_ends(unordered(pairs).select(*PAIR).distinct(), records, ids_like=pairs)
 
 
 def matching_rows(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The score rows from the threshold up to 1, repeats included. Null and NaN never pass."""
     require_threshold(threshold)
-    return unordered(scores.where(F.col(PROBABILITY).between(threshold, 1.0)))
+    return unordered(scores.where(f"{PROBABILITY} BETWEEN {float(threshold)}D AND 1"))
+
 
+def match_edges(
+    scores: DataFrame, threshold: float = DEFAULT_THRESHOLD, among: DataFrame | None = None
+) -> DataFrame:
+    """Each unordered pair whose highest probability reaches the threshold, with that score.
 
-def match_edges(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Each unordered pair whose highest probability reaches the threshold, with that score."""
-    highest = F.max(PROBABILITY).alias(PROBABILITY)
-    return matching_rows(scores, threshold).groupBy(*PAIR).agg(highest)
+    among: if given, only pairs of these records count.
+    """
+    rows = matching_rows(scores, threshold)
+    edges = rows.groupBy(*PAIR).agg(F.max(PROBABILITY).alias(PROBABILITY))
+    return edges if among is None else between(edges, among, ids_like=rows)
 
 
-def scored_pairs(scores: DataFrame) -> DataFrame:
+def scored_pairs(scores: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Each unordered pair that has a usable probability, with the highest one."""
-    return match_edges(scores, threshold=0.0)
+    return match_edges(scores, 0.0, among)
 
 
 def review_verdicts(reviews: DataFrame, records: DataFrame) -> DataFrame:
@@ -51,17 +61,17 @@ def review_verdicts(reviews: DataFrame, records: DataFrame) -> DataFrame:
         F.count_distinct("reviewer").alias("reviewers"),
         (F.min("is_match") != F.max("is_match")).alias("disputed"),
     )
-    return between(verdicts, records)
+    return between(verdicts, records, ids_like=reviews)
 
 
 def labelled_pairs(reviews: DataFrame, records: DataFrame) -> DataFrame:
     """The reviewed pairs with ``verdict``, ``decided_at`` and the columns of both records."""
-    return join_both_ends(settled_verdicts(reviews), records)
+    return join_both_ends(settled_verdicts(reviews), records, ids_like=reviews)
 
 
 def settled_verdicts(reviews: DataFrame, *figures: Column) -> DataFrame:
     """Each reviewed pair, decided by its latest review that was not unsure, with any aggregates."""
-    decided = unordered(reviews.where(F.col("is_match").isNotNull()))
+    decided = unordered(reviews.where("is_match IS NOT NULL"))
     latest = F.max(F.struct("reviewed_at", "review_id", "is_match"))
     return decided.groupBy(*PAIR).agg(
         latest["is_match"].alias("verdict"), latest["reviewed_at"].alias("decided_at"), *figures

@@ -12,31 +12,42 @@ from firmfold.sources.scratch import materialize
 
 DEFAULT_SEED = 42
 
+# How far off a rough row count may be before the rows have to be read a second time.
+_COUNT_TOLERANCE = 1.1
+
 
 def exact_sample(
     rows: DataFrame,
     size: int | None,
     keys: Sequence[str] = (ID,),
     seed: int = DEFAULT_SEED,
-    population: int | None = None,
+    rough_count: int | None = None,
 ) -> DataFrame:
     """Exactly ``size`` rows without replacement; all rows if there are no more or size is 0.
 
-    The sample is the rows with the smallest hash of ``keys``, so it does not depend on row order
-    or partitioning. A filter on that hash first cuts the table down to slightly more than ``size``
-    rows, and only those are ranked. Pass the row count as ``population`` if it is known.
+    The sample is the rows with the smallest hash of ``keys``, which must identify a row, so it does
+    not depend on row order or partitioning. A filter on that hash, which Spark pushes below any
+    shuffle, leaves slightly too many rows, and only the surplus is ranked and taken away.
+
+    rough_count: about how many rows there are, to save counting them. It never changes the sample.
     """
     if size is not None and size < 0:
         raise ValueError(f"The sample size must not be negative, not {size}")
     if not size:
         return rows
-    population = rows.count() if population is None else population
-    if population <= size:
-        return rows
     draw = uniform_draw(seed, *keys)
-    fraction = (size + 6 * math.sqrt(size) + 10) / population
+    fraction = ample_fraction(size, rows.count() if rough_count is None else rough_count)
     while True:
         shortlist = materialize(rows.where(draw < fraction))
-        if fraction >= 1 or shortlist.count() >= size:
-            return shortlist.orderBy(draw, *keys).limit(size)
-        fraction *= 2
+        listed = shortlist.count()
+        if listed > size:
+            surplus = shortlist.orderBy(draw.desc(), *map(F.desc, keys)).limit(listed - size)
+            return shortlist.join(surplus, list(keys), "left_anti").select(rows.columns)
+        if listed == size or fraction >= 1:
+            return shortlist
+        fraction *= ample_fraction(size, listed)
+
+
+def ample_fraction(size: int, population: int) -> float:
+    """The share of a population that is all but certain to hold at least ``size`` rows."""
+    return _COUNT_TOLERANCE * (size + 6 * math.sqrt(size) + 10) / max(population, 1)

@@ -32,10 +32,10 @@ def matching_columns(records: DataFrame, settings: Settings) -> list[str]:
 
     levels = [level for comparison in comparisons for level in comparison.levels]
     conditions = [item.condition for item in (*rules, *levels) if item.condition]
+    register_sql_functions(records.sparkSession, *conditions, *(rule.overlap for rule in rules))
     try:
-        records.select(*columns).selectExpr(*(key for rule in rules for key in rule.keys))
+        records.select(*columns).selectExpr(*(key for rule in rules for key in rule.join_keys))
         if conditions:
-            register_sql_functions(records.sparkSession)
             sides = (F.col(name).alias(f"{name}_{side}") for name in columns for side in "lr")
             records.select(*sides).where(" AND ".join(f"({text})" for text in conditions))
     except AnalysisException as error:

@@ -6,6 +6,7 @@ rules out the common case here: joining rows back to an aggregate of themselves.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from firmfold.limits import KEY_ROWS
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 2_048
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALT = "_salt"
+
+
+@dataclass(frozen=True)
+class _HotKeys:
+    """The hashes of the keys with too many rows for one task, and the salts the heaviest needs."""
+
+    hashes: Sequence[int] = ()
+    salts: int = 1
 
 
 def join_lookup(
@@ -28,7 +38,7 @@ def join_lookup(
     keys_like: DataFrame | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key.
+    """Join ``rows`` to a ``lookup`` that has one row, or a few, per key.
 
     If either side is within Spark's broadcast limit this is a plain join. Otherwise a sample finds
     the hot keys; their rows are spread over salts and their lookup rows repeated for each salt.
@@ -37,36 +47,33 @@ def join_lookup(
     keys_like: a frame that is cheaper to sample than ``rows`` and has the same hot keys.
     nulls_match: whether a null in a key equals a null.
     """
-    on = list(keys)
+    hot = _HotKeys()
     if not (_is_small(lookup) or _is_small(rows)):
-        hot, salts = _hot_keys(rows if keys_like is None else keys_like, keys)
-        if hot:
-            is_hot = F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({', '.join(map(str, hot))})")
-            own_salt = F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).otherwise(0)
-            every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-            rows = rows.withColumn("_salt", own_salt.cast("int"))
-            same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-            lookup = lookup.withColumns(same_types).withColumn("_salt", F.explode(every_salt))
-            on.append("_salt")
-    if not nulls_match:
-        return rows.join(lookup, on, how).drop("_salt")
-    theirs = {key: f"_lookup_{key}" for key in on}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
-    return rows.join(lookup.withColumnsRenamed(theirs), equal, how).drop("_salt", *theirs.values())
+        hot = _find_hot_keys(rows if keys_like is None else keys_like, keys)
+    return _salted_join(rows, lookup, list(keys), how, hot, nulls_match)
 
 
 def join_both_ends(
-    pairs: DataFrame, lookup: DataFrame, how: str = "inner", by: Sequence[str] = ()
+    pairs: DataFrame,
+    lookup: DataFrame,
+    how: str = "inner",
+    *,
+    by: Sequence[str] = (),
+    ids_like: DataFrame | None = None,
 ) -> DataFrame:
     """Look up both ids of each pair; the lookup's columns get the suffixes ``_l`` and ``_r``.
 
     by: further key columns that pairs and lookup share.
+    ids_like: pairs that are cheaper to sample and have the same hot ids, at either end.
     """
+    hot = _HotKeys()
+    if not (_is_small(lookup) or _is_small(pairs)):
+        ends = F.explode(F.array(ID_L, ID_R)).alias(ID)
+        hot = _find_hot_keys((pairs if ids_like is None else ids_like).select(*by, ends), [*by, ID])
     joined = pairs
-    for end, suffix in ((ID_L, "_l"), (ID_R, "_r")):
-        names = {name: name + suffix for name in lookup.columns if name not in by} | {ID: end}
-        side = lookup.withColumnsRenamed(names)
-        joined = join_lookup(joined, side, [*by, end], how, keys_like=pairs)
+    for suffix in ("_l", "_r"):
+        side = lookup.toDF(*(name if name in by else name + suffix for name in lookup.columns))
+        joined = _salted_join(joined, side, [*by, ID + suffix], how, hot, nulls_match=False)
     return joined.select(*pairs.columns, *(c for c in joined.columns if c not in pairs.columns))
 
 
@@ -76,8 +83,7 @@ def _is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
-    """The hashes of the keys with too many rows for one task, and the salts the heaviest needs."""
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys:
     limit = KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     heaviest = (
@@ -88,5 +94,26 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
         .orderBy(F.desc("size"))
         .take(_MAX_HOT_KEYS)
     )
-    salts = math.ceil(heaviest[0].size / limit) if heaviest else 1
-    return [row.key for row in heaviest], min(4 * salts, _MAX_SALTS)
+    if not heaviest:
+        return _HotKeys()
+    salts = min(4 * math.ceil(heaviest[0].size / limit), _MAX_SALTS)
+    return _HotKeys([row.key for row in heaviest], salts)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: _HotKeys, nulls_match: bool
+) -> DataFrame:
+    if hot.hashes:
+        is_hot = F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({', '.join(map(str, hot.hashes))})")
+        # The partition number also spreads rows that are copies of each other.
+        spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.salts))
+        every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
+        same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+        rows = rows.withColumn(_SALT, F.when(is_hot, spread.cast("int")).otherwise(0))
+        lookup = lookup.withColumns(same_types).withColumn(_SALT, F.explode(every_salt))
+        keys = [*keys, _SALT]
+    if not nulls_match:
+        return rows.join(lookup, keys, how).drop(_SALT)
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
+    return rows.join(lookup.withColumnsRenamed(theirs), equal, how).drop(_SALT, *theirs.values())

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -77,6 +78,6 @@ def fit_pair_matcher(labelled: DataFrame) -> PairMatcher:
             return PairMatcher(0.0, {})
         vectors = examples.withColumn("features", array_to_vector(F.col("features")))
         fitted = LogisticRegression(regParam=_REGULARISATION).fit(vectors)
-    coefficients = (round(float(value), _COEFFICIENT_DIGITS) for value in fitted.coefficients.toArray())
-    intercept = round(fitted.intercept, _COEFFICIENT_DIGITS)
+    values = np.append(fitted.intercept, fitted.coefficients.toArray())
+    intercept, *coefficients = np.around(values, _COEFFICIENT_DIGITS).tolist()
     return PairMatcher(intercept, dict(zip(features, coefficients)))

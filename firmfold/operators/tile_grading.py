@@ -7,140 +7,163 @@ left, and hands back only what the caller needs: matches, counts, links or best
 
 import math
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
-from firmfold.columns import ID, ID_L, ID_R, RECORDS
+from firmfold.columns import ID, NAME, RECORDS
 from firmfold.functions.local_graphs import dense_ranks, unite
-from firmfold.functions.similarity import VECTORISED
+from firmfold.functions.measures import Sequences
 from firmfold.limits import TILE_ROWS
-from firmfold.operators.tiles import BOTH, LEFT, RIGHT, SIDE, Tiles
-from firmfold.settings import EXACT, Comparison, Pattern, all_patterns
+from firmfold.operators.packs import Grader, Pack
+from firmfold.operators.tiles import IS_CUT, TILE, Tiling
+from firmfold.settings import Comparison, Pattern, all_patterns
 
-_SLAB_ROWS = 256
 _PATTERN = "_pattern"
-
-
-@dataclass(frozen=True)
-class _Slab:
-    """Some rows of a task's table against their partners, as matrices."""
-
-    rows: slice
-    columns: slice
-    patterns: np.ndarray
-    kept: np.ndarray
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The two row numbers and the pattern number of each kept pair."""
-        cells = np.flatnonzero(self.kept)
-        i, j = np.divmod(cells, self.kept.shape[1])
-        return i + self.rows.start, j + self.columns.start, self.patterns.take(cells)
-
-
-_Reducer = Callable[[pa.RecordBatch, Iterator[_Slab]], Iterator[dict]]
-
-
-def can_grade_in_tiles(comparisons: Sequence[Comparison]) -> bool:
-    """Free SQL conditions need the pairs as rows; all other levels can be graded in tiles."""
-    return not any(level.condition for comparison in comparisons for level in comparison.levels)
+_MIN_PACKS_PER_TASK = 3
 
 
 def tile_pairs(
-    tiles: Tiles, comparisons: Sequence[Comparison], patterns: Collection[Pattern]
+    tiling: Tiling, comparisons: Sequence[Comparison], patterns: Collection[Pattern]
 ) -> DataFrame:
     """The pairs with one of the patterns, with every column as ``_l`` and ``_r``, and gammas."""
-    columns, one_table = tiles.columns, tiles.one_table
+    grader = Grader(comparisons, patterns)
+    columns, one_table = tiling.rows.columns, tiling.others is None
 
-    def list_pairs(table, slabs):
-        id_order = dense_ranks([table[ID]])
-        for slab in slabs:
-            i, j, numbers = slab.pairs()
-            swap = (id_order[i] > id_order[j]) & one_table
-            sides = {"l": np.where(swap, j, i), "r": np.where(swap, i, j)}
-            values = {f"{c}_{s}": table[c].take(rows) for c in columns for s, rows in sides.items()}
-            yield {**values, _PATTERN: numbers}
+    def list_pairs(pack: Pack) -> Iterator[dict]:
+        id_order = dense_ranks([pack.rows[ID]])
+        for left, right, numbers in grader.graded_pairs(pack):
+            swap = (id_order[left] > id_order[right]) & one_table
+            ends = np.where(swap, right, left), np.where(swap, left, right)
+            yield {**_pair_values(pack, columns, *ends), _PATTERN: numbers}
 
-    schema = _pair_schema(tiles, columns).add(_PATTERN, "integer")
-    return _with_gammas(_reduce(tiles, comparisons, patterns, list_pairs, schema), comparisons)
+    schema = _pair_schema(tiling, columns).add(_PATTERN, "integer")
+    return _with_gammas(_by_pack(tiling, list_pairs, schema), comparisons)
 
 
-def tile_counts(tiles: Tiles, comparisons: Sequence[Comparison]) -> DataFrame:
+def tile_counts(tiling: Tiling, comparisons: Sequence[Comparison]) -> DataFrame:
     """Partial counts of record pairs by pattern, for tiles of spellings: gammas and ``pairs``."""
-    patterns = all_patterns(comparisons)
-
-    def count_pairs(table, slabs):
-        copies, counts = table[RECORDS].to_numpy(), np.zeros(len(patterns), np.int64)
-        for slab in slabs:
-            pairs = np.outer(copies[slab.rows], copies[slab.columns])
-            own = np.arange(slab.columns.start, min(slab.rows.stop, slab.columns.stop))
-            among_copies = copies[own] * (copies[own] - 1) // 2
-            pairs[own - slab.rows.start, own - slab.columns.start] = among_copies
-            pairs *= slab.kept
-            np.add.at(counts, slab.patterns.ravel(), pairs.ravel())
+    patterns = set(all_patterns(comparisons))
+    grader = Grader(comparisons, patterns)
+
+    def count_pairs(pack: Pack) -> Iterator[dict]:
+        copies, counts = pack.rows[RECORDS].to_numpy(), np.zeros(len(patterns), np.int64)
+        for left, right, numbers in grader.graded_pairs(pack):
+            record_pairs = copies[left] * copies[right]
+            own = np.flatnonzero(left == right)
+            record_pairs[own] = (record_pairs[own] - copies[left[own]]) // 2
+            np.add.at(counts, numbers, record_pairs)
         seen = np.flatnonzero(counts)
         yield {_PATTERN: seen.astype(np.int32), "pairs": counts[seen]}
 
     schema = StructType().add(_PATTERN, "integer").add("pairs", "long")
-    return _with_gammas(_reduce(tiles, comparisons, patterns, count_pairs, schema), comparisons)
+    return _with_gammas(_by_pack(tiling, count_pairs, schema), comparisons)
 
 
 def tile_links(
-    tiles: Tiles, comparisons: Sequence[Comparison], patterns: Collection[Pattern]
+    tiling: Tiling, comparisons: Sequence[Comparison], patterns: Collection[Pattern]
 ) -> DataFrame:
     """Id pairs that connect the same rows as the pairs with those patterns, one per matched row.
 
-    However dense the matches of a tile are, it returns no more links than it has rows.
+    Rows that are already connected are not measured, so however dense the matches of a tile are,
+    it costs little and returns no more links than it has rows.
     """
+    grader = Grader(comparisons, patterns)
+
+    def link_to_roots(pack: Pack) -> Iterator[dict]:
+        roots, matched = np.arange(len(pack.rows)), np.zeros(len(pack.rows), bool)
+
+        def could_add_something(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            return (roots[left] != roots[right]) | ~matched[left]
 
-    def link_to_roots(table, slabs):
-        roots, matched = np.arange(len(table)), np.zeros(len(table), bool)
-        for slab in slabs:
-            i, j, _ = slab.pairs()
-            matched[i] = matched[j] = True
-            unite(roots, i, j)
-        yield {ID_L: table[ID].take(roots[matched]), ID_R: table[ID].filter(matched)}
+        for left, right, _ in grader.graded_pairs(pack, could_add_something):
+            matched[left] = matched[right] = True
+            unite(roots, left, right)
+        yield _pair_values(pack, [ID], roots[matched], np.flatnonzero(matched))
 
-    return _reduce(tiles, comparisons, patterns, link_to_roots, _pair_schema(tiles, [ID]))
+    return _by_pack(tiling, link_to_roots, _pair_schema(tiling, [ID]))
 
 
 def tile_best_partners(
-    tiles: Tiles, comparisons: Sequence[Comparison], merits: Mapping[Pattern, float]
+    tiling: Tiling, comparisons: Sequence[Comparison], merits: Mapping[Pattern, float]
 ) -> DataFrame:
-    """A few partners (``_r``) per row (``_l``) that include its best: highest merit, lowest id."""
+    """For each row (``_l``) and tile, its best partner (``_r``): highest merit, then lowest id."""
+    grader, one_table = Grader(comparisons, merits), tiling.others is None
     by_pattern = [merits.get(pattern, -math.inf) for pattern in all_patterns(comparisons)]
-    standing = np.unique(by_pattern, return_inverse=True)[1] + 1
-    one_table = tiles.one_table
-
-    def choose_partners(table, slabs):
-        id_order = dense_ranks([table[ID]])
-        for slab in slabs:
-            views = [(slab.rows, slab.columns, slab.patterns, slab.kept)]
-            if one_table:
-                views.append((slab.columns, slab.rows, slab.patterns.T, slab.kept.T))
-            for own, partners, numbers, kept in views:
-                preference = (standing[numbers] * len(table) - id_order[partners]) * kept
-                i = np.flatnonzero(kept.any(axis=1))
-                j = preference.argmax(axis=1)[i]
-                yield {
-                    ID_L: table[ID].take(i + own.start),
-                    ID_R: table[ID].take(j + partners.start),
-                    _PATTERN: numbers[i, j],
-                }
-
-    schema = _pair_schema(tiles, [ID]).add(_PATTERN, "integer")
-    return _with_gammas(_reduce(tiles, comparisons, merits, choose_partners, schema), comparisons)
-
-
-def _pair_schema(tiles: Tiles, columns: Sequence[str]) -> StructType:
+    standings = np.unique(by_pattern, return_inverse=True)[1]
+
+    def choose_partners(pack: Pack) -> Iterator[dict]:
+        highest_id_first = np.argsort(-dense_ranks([pack.rows[ID]]))
+        id_standings = np.argsort(highest_id_first)
+
+        # One number orders the offers to a row, and tells the partner and pattern of the best.
+        digits = (len(standings), len(pack.rows), len(standings))
+        best = np.full(len(pack.rows), -1)
+        for left, right, numbers in grader.graded_pairs(pack):
+            for own, partner in [(left, right), (right, left)] if one_table else [(left, right)]:
+                offers = standings[numbers], id_standings[partner], numbers
+                np.maximum.at(best, own, np.ravel_multi_index(offers, digits))
+        served = np.flatnonzero(best >= 0)
+        _, partners, numbers = np.unravel_index(best[served], digits)
+        ids = _pair_values(pack, [ID], served, highest_id_first[partners])
+        yield {**ids, _PATTERN: numbers.astype(np.int32)}
+
+    schema = _pair_schema(tiling, [ID]).add(_PATTERN, "integer")
+    return _with_gammas(_by_pack(tiling, choose_partners, schema), comparisons)
+
+
+def tile_edit_candidates(tiling: Tiling, max_edits: int) -> DataFrame:
+    """The pairs whose names share enough characters to be within ``max_edits`` of each other."""
+    columns = tiling.rows.columns
+
+    def list_candidates(pack: Pack) -> Iterator[dict]:
+        names = Sequences.of_characters(pack.rows[NAME])
+        untouched = np.float32(names.lengths - max_edits)
+        for slab in pack.slabs():
+            needed = np.maximum.outer(untouched[slab.rows], untouched[slab.columns])
+            hopeful = slab.paired & (names.most_shared(slab.rows, slab.columns) >= needed)
+            if hopeful.any():
+                yield _pair_values(pack, columns, *slab.row_numbers(np.flatnonzero(hopeful)))
+
+    return _by_pack(tiling, list_candidates, _pair_schema(tiling, columns))
+
+
+def _by_pack(
+    tiling: Tiling, summarise: Callable[[Pack], Iterator[dict]], schema: StructType
+) -> DataFrame:
+    """Run ``summarise`` on all tiles. Small ones are packed together to share a call's cost."""
+    identity = tiling.identity
+
+    def summarise_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(pa.record_batch, summarise(Pack(pa.concat_batches(list(batches)), identity)))
+
+    placed = reduce(DataFrame.unionByName, tiling.placed())
+    nested = [name for name in identity if not isinstance(placed.schema[name].dataType, AtomicType)]
+    full_packs = math.ceil(tiling.row_count / TILE_ROWS.of(placed.sparkSession))
+    packs = max(full_packs, _MIN_PACKS_PER_TASK * tiling.tasks)
+    pack = F.expr(f"if({IS_CUT}, {TILE}, pmod({TILE}, {packs}))")
+    return (
+        placed.withColumns({"_pack": pack, **{name: F.to_json(name) for name in nested}})
+        .repartition(tiling.tasks, "_pack")
+        .groupBy("_pack")
+        .applyInArrow(summarise_pack, schema)
+    )
+
+
+def _pair_values(pack: Pack, columns: Sequence[str], left: np.ndarray, right: np.ndarray) -> dict:
+    sides = {"l": left, "r": right}
+    return {f"{name}_{s}": pack.rows[name].take(sides[s]) for name in columns for s in sides}
+
+
+def _pair_schema(tiling: Tiling, columns: Sequence[str]) -> StructType:
     schema = StructType()
     for name in columns:
         for side in "lr":
-            schema.add(f"{name}_{side}", tiles.rows.schema[name].dataType)
+            schema.add(f"{name}_{side}", tiling.rows.schema[name].dataType)
     return schema
 
 
@@ -151,97 +174,3 @@ def _with_gammas(numbered: DataFrame, comparisons: Sequence[Comparison]) -> Data
         for n, c in enumerate(comparisons)
     }
     return numbered.withColumns(gammas).drop(_PATTERN)
-
-
-def _reduce(
-    tiles: Tiles,
-    comparisons: Sequence[Comparison],
-    patterns: Collection[Pattern],
-    reducer: _Reducer,
-    schema: StructType,
-) -> DataFrame:
-    """Run a reducer over all tiles. Small tiles are packed together to share the cost of a call."""
-    chosen = set(patterns)
-    wanted = np.array([pattern in chosen for pattern in all_patterns(comparisons)])
-    lowest = [min((pattern[n] for pattern in chosen), default=0) for n in range(len(comparisons))]
-    tile_columns = tiles.tile
-
-    def grade_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, first, end = _arrange(pa.concat_batches(list(batches)), tile_columns)
-        graders = [_Grader(table[c.column], c, floor) for c, floor in zip(comparisons, lowest)]
-        for columns in reducer(table, _slabs(first, end, graders, wanted)):
-            yield pa.record_batch(columns)
-
-    pack_rows = TILE_ROWS.of(tiles.rows.sparkSession)
-    packs = tiles.tasks * math.ceil(max(tiles.row_count, 1) / (tiles.tasks * pack_rows))
-    tile_hash = F.xxhash64(*tile_columns)
-    pack = F.when(F.col("_tile") == 0, F.pmod(tile_hash, F.lit(packs))).otherwise(tile_hash)
-    as_text = {name: F.col(name).cast("string") for name in tile_columns if name != "_tile"}
-    packed = tiles.rows.withColumn("_pack", pack).withColumns(as_text)
-    grouped = packed.repartition(tiles.tasks, "_pack").groupBy("_pack")
-    return grouped.applyInArrow(grade_tiles, schema)
-
-
-def _arrange(
-    table: pa.RecordBatch, tile_columns: Sequence[str]
-) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """Sort by tile and side, so that the partners of row i are the rows first[i] to end[i] - 1."""
-    tile, side = dense_ranks([table[name] for name in tile_columns]), table[SIDE].to_numpy()
-    order = np.lexsort((side, tile))
-    table, tile, side = table.take(order), tile[order], side[order]
-    end = np.searchsorted(tile, tile, side="right")
-    right_rows = np.bincount(tile[side == RIGHT], minlength=len(tile))[tile]
-    pairs_with_itself = table[RECORDS].to_numpy() > 1 if RECORDS in table.schema.names else False
-    following = np.arange(len(table)) + 1 - pairs_with_itself
-    return table, np.select([side == BOTH, side == LEFT], [following, end - right_rows], end), end
-
-
-def _slabs(
-    first: np.ndarray, end: np.ndarray, graders: Sequence["_Grader"], wanted: np.ndarray
-) -> Iterator[_Slab]:
-    first, end = first.astype(np.int32), end.astype(np.int32)
-    for start in range(0, len(first), _SLAB_ROWS):
-        rows = slice(start, min(start + _SLAB_ROWS, len(first)))
-        has_partners = first[rows] < end[rows]
-        if not has_partners.any():
-            continue
-        columns = slice(first[rows][has_partners].min(), end[rows][has_partners].max())
-        partners = np.arange(columns.start, columns.stop, dtype=np.int32)
-        kept = (partners >= first[rows, None]) & (partners < end[rows, None])
-        patterns = np.zeros(kept.shape, np.int32)
-        for grader in graders:
-            patterns *= grader.level_count
-            patterns += grader.gammas(rows, columns, kept)
-        yield _Slab(rows, columns, patterns, kept if wanted.all() else kept & wanted.take(patterns))
-
-
-class _Grader:
-    """One comparison over the rows of a task's table. Levels below ``lowest`` are given as 0."""
-
-    def __init__(self, values: pa.Array, comparison: Comparison, lowest: int):
-        self.level_count = len(comparison.levels)
-        self._cutoffs: dict[str, list[tuple[float, int]]] = {}
-        for gamma, level in comparison.numbered_levels:
-            if gamma >= lowest:
-                self._cutoffs.setdefault(level.measure, []).append((level.cutoff, gamma))
-        self._exact_gamma = np.int16(max((g for _, g in self._cutoffs.pop(EXACT, [])), default=0))
-        codes = values.dictionary_encode().indices
-        self._left_codes, self._right_codes = (codes.fill_null(n).to_numpy() for n in (-1, -2))
-        self._encoded = {
-            encode: encode(values.cast(pa.string()).fill_null("").to_numpy(zero_copy_only=False))
-            for encode in {VECTORISED[measure][0] for measure in self._cutoffs}
-        }
-
-    def gammas(self, rows: slice, columns: slice, paired: np.ndarray) -> np.ndarray:
-        gammas = (self._left_codes[rows, None] == self._right_codes[columns]) * self._exact_gamma
-        flat = gammas.ravel()
-        for measure, cutoffs in self._cutoffs.items():
-            encode, may_reach, compute = VECTORISED[measure]
-            texts = self._encoded[encode]
-            cells = np.flatnonzero(paired & may_reach(texts, min(cutoffs)[0], rows, columns))
-            i, j = np.divmod(cells, gammas.shape[1])
-            similarity = compute(texts, i + rows.start, j + columns.start)
-            for cutoff, gamma in cutoffs:
-                reached = cells[similarity >= cutoff]
-                flat[reached] = np.maximum(flat[reached], gamma)
-        return gammas

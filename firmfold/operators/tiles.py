@@ -4,126 +4,176 @@ The work of a block grows with the square of its size, so one large block would
 busy long after the others are done, while looking harmless by its size in bytes. A large block is
 therefore cut into chunks, and each combination of two chunks becomes a tile. Every pair of the
 block lies in exactly one tile, and no tile holds more than two chunks.
+
+Block sizes are estimated from a sample. They decide only how the work is split, not its result.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.functions.arithmetic import total
+from firmfold.columns import ID_L, ID_R, RECORDS
 from firmfold.limits import TILE_ROWS
 from firmfold.operators.skew import join_lookup
 from firmfold.sources.scratch import materialize
 
-SIDE = "_side"
+TILE, SIDE, IS_CUT = "_tile", "_side", "_is_cut"
+
+# Within a tile, LEFT rows pair with RIGHT rows, and BOTH rows pair with each other.
 LEFT, BOTH, RIGHT = -1, 0, 1
 
+_SAMPLED_ROWS_PER_CHUNK = 128
+
+# Each row is copied once per chunk of the opposite side. So once a block has this many chunks,
+# which is enough to spread it, the chunks grow, up to this multiple of their usual size.
+_CHUNKS_BEFORE_GROWTH = 12
+_MAX_CHUNK_GROWTH = 8
+
 # Work is measured in pairs; moving one row costs about as much as screening this many.
-_PAIRS_PER_ROW = 50
-_MIN_TASK_WORK, _MAX_TASK_WORK = 250_000, 250_000_000
+_PAIRS_PER_ROW = 100
+_MIN_TASK_WORK, _MAX_TASK_WORK = 400_000, 400_000_000
+_TASKS_PER_CORE = 3
 _MAX_TASKS = 1_000_000
 
 
-@dataclass(frozen=True)
-class Tiles:
-    """Rows assigned to tiles.
+class Tiling:
+    """The tiles for the pairs of ``rows`` among themselves, or with ``others``, with equal keys.
+
+    keys: SQL expressions over one row. Rows with a null key pair with nothing.
 
-    rows: the input ``columns``, the ``tile`` columns that identify a tile, and ``_side``. Within a
-        tile, ``LEFT`` rows pair with ``RIGHT`` rows, and ``BOTH`` rows pair with each other.
-    one_table: whether the rows pair among themselves rather than with those of a second table.
-    row_count: the number of rows before those of large blocks were repeated.
-    tasks: how many partitions the work is worth.
+    Attributes:
+        identity: the columns that together identify a tile.
+        row_count, pair_count: about how many rows and how many pairs there are.
+        tasks: how many partitions the work is worth.
     """
 
-    rows: DataFrame
-    columns: list[str]
-    tile: list[str]
-    one_table: bool
-    row_count: int
-    tasks: int
+    def __init__(self, rows: DataFrame, keys: Sequence[str], others: DataFrame | None = None):
+        self.rows, self.others = rows, others
+        self._keys = {f"_key{number}": key for number, key in enumerate(keys or ["0"])}
+        self._chunk_rows = TILE_ROWS.of(rows.sparkSession)
+        self.identity = [TILE, *self._keys]
+
+        blocks = self._estimate_blocks()
+        is_large = f"greatest(lefts, rights) > {self._chunk_rows}"
+        totals = blocks.selectExpr("sum(rows)", "sum(pairs)", f"any({is_large})")
+        self.row_count, self.pair_count, has_large_blocks = (v or 0 for v in totals.first())
+        work = self.pair_count + _PAIRS_PER_ROW * self.row_count
+        self.tasks = _task_count(rows.sparkSession, work)
+        self._large_blocks = None
+        if has_large_blocks:
+            chunks = (f"{self._chunks_for(side)} AS _{side}" for side in ("lefts", "rights"))
+            self._large_blocks = materialize(blocks.where(is_large).selectExpr(TILE, *chunks))
+
+    def placed(self) -> list[DataFrame]:
+        """The rows, and the others if given, once for each tile that they take part in."""
+        return [self._place(rows, side) for rows, side in self._sides()]
+
+    def _sides(self) -> list[tuple[DataFrame, int]]:
+        if self.others is None:
+            return [(self.rows, BOTH)]
+        return [(self.rows, LEFT), (self.others, RIGHT)]
+
+    def _keyed(self, rows: DataFrame, side: int) -> DataFrame:
+        """The rows with each block as a single tile."""
+        return (
+            rows.selectExpr("*", *(f"{key} AS {name}" for name, key in self._keys.items()))
+            .where(" AND ".join(f"{name} IS NOT NULL" for name in self._keys))
+            .selectExpr("*", f"xxhash64({', '.join(self._keys)}) AS {TILE}", f"{side} AS {SIDE}")
+        )
 
+    def _estimate_blocks(self) -> DataFrame:
+        fraction = min(1.0, _SAMPLED_ROWS_PER_CHUNK / self._chunk_rows)
+        first, *second = (
+            self._keyed(rows.sample(fraction, seed=side), side).select(TILE, SIDE)
+            for rows, side in self._sides()
+        )
+        lefts, rights = f"count_if({SIDE} <> {RIGHT})", f"count_if({SIDE} <> {LEFT})"
+        partners = rights if second else f"({rights} - 1) / 2"
+        return (first.union(*second) if second else first).groupBy(TILE).agg(
+            F.expr(f"count(*) / {fraction}D AS rows"),
+            F.expr(f"{lefts} / {fraction}D AS lefts"),
+            F.expr(f"{rights} / {fraction}D AS rights"),
+            F.expr(f"{lefts} / {fraction**2}D * {partners} AS pairs"),
+        )
 
-def cut_into_tiles(rows: DataFrame, keys: Sequence[str], others: DataFrame | None = None) -> Tiles:
-    """Tile the pairs of ``rows`` among themselves, or with ``others``, that agree in the keys.
+    def _chunks_for(self, size: str) -> str:
+        usual = f"{size} / {self._chunk_rows}"
+        grown = f"{usual} / {_MAX_CHUNK_GROWTH}"
+        return f"ceil(greatest(least({usual}, {_CHUNKS_BEFORE_GROWTH}), {grown}, 1))"
+
+    def _place(self, rows: DataFrame, side: int) -> DataFrame:
+        """Give each row of a large block a chunk, and a copy for each chunk that it faces."""
+        keyed = self._keyed(rows, side)
+        if self._large_blocks is None:
+            return keyed.withColumn(IS_CUT, F.lit(False))
+        own, facing = ("right", "left") if side == RIGHT else ("left", "right")
+        tile = {
+            TILE: F.expr(f"{TILE} ^ (shiftleft(_left, 32) + _right)"),
+            IS_CUT: F.expr("_lefts IS NOT NULL"),
+        }
+        if side == BOTH:
+            position = "shiftleft(least(_left, _right), 32) + greatest(_left, _right)"
+            tile[TILE] = F.expr(f"{TILE} ^ ({position})")
+            tile[SIDE] = F.expr("int(signum(_left - _right))")
+        own_chunk = F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce(_{own}s, 1)"))
+        return (
+            join_lookup(keyed, self._large_blocks, [TILE], "left")
+            .withColumn(f"_{own}", own_chunk)
+            .withColumn(f"_{facing}", F.expr(f"explode(sequence(0, coalesce(_{facing}s, 1) - 1))"))
+            .withColumns(tile)
+            .drop("_left", "_right", "_lefts", "_rights")
+        )
 
-    keys: SQL expressions over one row. Rows with a null key pair with nothing.
-    others: rows with the same columns.
-    """
-    spark = rows.sparkSession
-    limit = TILE_ROWS.of(spark)
-    block = {f"_key{index}": F.expr(key) for index, key in enumerate(keys)}
-    sided = rows.withColumn(SIDE, F.lit(BOTH if others is None else LEFT))
-    if others is not None:
-        sided = sided.unionByName(others.withColumn(SIDE, F.lit(RIGHT)))
-    keyed = sided.withColumns(block).where(" AND ".join(f"{key} IS NOT NULL" for key in block))
-
-    sizes = keyed.groupBy(*block).agg(
-        F.expr(f"count_if({SIDE} <> {RIGHT}) AS _left"),
-        F.expr(f"count_if({SIDE} <> {LEFT}) AS _right"),
-    )
-    longer_side = F.greatest("_left", "_right")
-    row_count, pairs, largest = sizes.agg(
-        total(F.expr("_left + _right")), total(F.expr("double(_left) * _right")), F.max(longer_side)
-    ).first()
-    if others is None:
-        row_count, pairs = row_count // 2, pairs / 2
-
-    if (largest or 0) > limit:
-        large = materialize(sizes.where(longer_side > limit))
-        tiled = _repeat_across_tiles(join_lookup(keyed, large, block, "left"), rows.columns, limit)
-    else:
-        tiled = keyed.withColumn("_tile", F.lit(0).cast("long"))
-    tasks = _task_count(spark, pairs + _PAIRS_PER_ROW * row_count)
-    return Tiles(tiled, rows.columns, [*block, "_tile"], others is None, row_count, tasks)
-
-
-def join_tiles(
-    tiles: Tiles, condition: Column | None = None, self_pairs: bool = False
-) -> DataFrame:
-    """The pairs of all tiles, as the two struct columns ``l`` and ``r``.
 
-    condition: a filter on ``l`` and ``r`` that the join applies as it goes.
-    self_pairs: among rows of one table, also pair each row with itself.
+def join_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join on the key columns that stays balanced however many rows share a key.
+
+    The other columns of the two sides must have different names.
     """
+    tiling = Tiling(left, keys, right)
+    placed_left, placed_right = tiling.placed()
+    from_right = [name for name in right.columns if name not in keys]
+    return _join_tiles(tiling, placed_left, left.columns, placed_right, from_right)
 
-    def side(name: str, without: int) -> DataFrame:
-        return (
-            tiles.rows.where(F.col(SIDE) != without)
-            .select(*tiles.tile, F.struct(*tiles.columns).alias(name), SIDE)
-            .repartition(tiles.tasks, *tiles.tile)
-        )
 
-    once = F.expr(f"{SIDE} = {LEFT} OR l {'<=' if self_pairs else '<'} r")
-    pairs = side("l", RIGHT).join(side("r", LEFT).drop(SIDE).hint("merge"), tiles.tile)
-    return pairs.where(once if condition is None else once & condition).select("l", "r")
+def all_pairs(tiling: Tiling) -> DataFrame:
+    """The pairs of all tiles as rows, with every column as ``_l`` and ``_r``.
 
+    Within one table each unordered pair comes once, either way. A spelling that stands for several
+    records also pairs with itself.
+    """
+    columns, placed = tiling.rows.columns, tiling.placed()
+    as_left, as_right = ([F.col(name).alias(f"{name}_{s}") for name in columns] for s in "lr")
+    left, right = placed[0].where(f"{SIDE} <> {RIGHT}"), placed[-1].where(f"{SIDE} <> {LEFT}")
+    pairs = _join_tiles(tiling, left, [*as_left, SIDE], right, as_right)
+    return pairs.where(f"{SIDE} = {LEFT} OR {once_per_pair(columns)}").drop(SIDE)
 
-def _repeat_across_tiles(sized: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
-    """Give each row of a large block a chunk, and a copy for each chunk of the opposite side.
 
-    Tiles of large blocks are numbered from 1; a block that was not cut is the single tile 0.
-    """
+def once_per_pair(columns: Sequence[str]) -> str:
+    """The condition that keeps one of the two ways in which a self-join pairs two rows."""
+    with_own_copies = f" OR {ID_L} = {ID_R} AND {RECORDS}_l > 1" if RECORDS in columns else ""
+    return f"{ID_L} < {ID_R}{with_own_copies}"
 
-    def chunks(if_right: str, otherwise: str) -> str:
-        return f"coalesce(ceil(if({SIDE} = {RIGHT}, {if_right}, {otherwise}) / {limit}), 1)"
-
-    own, opposite = chunks("_right", "_left"), chunks("_left", "_right")
-    position = f"if({SIDE} = {RIGHT}, shiftleft(_facing, 32) + _own, shiftleft(_own, 32) + _facing)"
-    return (
-        sized.where(f"{opposite} > 0")
-        .withColumn("_own", F.pmod(F.xxhash64(*columns), F.expr(own)))
-        .withColumn("_facing", F.expr(f"explode(sequence(0, {opposite} - 1))"))
-        .withColumn(SIDE, F.expr(f"if({SIDE} = {BOTH}, int(signum(_own - _facing)), {SIDE})"))
-        .withColumn("_tile", F.expr(f"if(_left IS NULL, 0, 1 + {position})"))
-        .drop("_left", "_right", "_own", "_facing")
+
+def _join_tiles(
+    tiling: Tiling,
+    left: DataFrame,
+    left_columns: Sequence[Column | str],
+    right: DataFrame,
+    right_columns: Sequence[Column | str],
+) -> DataFrame:
+    """A merge join, since a broadcast would leave the work on the few tasks that read the rows."""
+    left, right = (
+        rows.select(*tiling.identity, *columns).repartition(tiling.tasks, *tiling.identity)
+        for rows, columns in ((left, left_columns), (right, right_columns))
     )
+    return left.join(right.hint("merge"), tiling.identity).drop(*tiling.identity)
 
 
 def _task_count(spark: SparkSession, work: float) -> int:
     """Partitions by the number of pairs, which adaptive execution cannot see from the bytes."""
-    slots = spark.sparkContext.defaultParallelism
-    to_fill_cluster = min(math.ceil(work / _MIN_TASK_WORK), 4 * slots)
+    slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    to_fill_cluster = min(math.ceil(work / _MIN_TASK_WORK), slots)
     return min(max(to_fill_cluster, math.ceil(work / _MAX_TASK_WORK), 1), _MAX_TASKS)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import ID, RECORDS
 from firmfold.conditions import columns_used
-from firmfold.functions.arithmetic import uniform_draw
+from firmfold.functions.arithmetic import pair_count, total, uniform_draw
 from firmfold.model import Model
 from firmfold.operators.cleaning import distinct_spellings
 from firmfold.operators.matching import count_patterns
-from firmfold.operators.sampling import DEFAULT_SEED, exact_sample
+from firmfold.operators.sampling import DEFAULT_SEED, ample_fraction, exact_sample
 from firmfold.operators.scoring import matching_columns
 from firmfold.settings import (
     COUNTRY_RULE,
@@ -35,9 +35,10 @@ log = logging.getLogger(__name__)
 
 DEFAULT_RANDOM_PAIRS = 1_000_000
 
-# Random pairs are formed among at most this many records, which bounds the one task that deals
-# them into groups.
-_RANDOM_PAIR_RECORDS = 32_000
+# Random pairs are formed among about this many records at most, which bounds the one task that
+# deals them into groups.
+_RANDOM_PAIR_RECORDS = 50_000
+_GROUP = "_group"
 
 PatternCounts = Mapping[Pattern, int]
 
@@ -77,10 +78,24 @@ def level_shares(counts: PatternCounts, comparisons: Sequence[Comparison]) -> di
 
 
 def blocked_pair_counts(
-    records: DataFrame, rule: BlockingRule, comparisons: Sequence[Comparison]
+    records: DataFrame,
+    rule: BlockingRule,
+    comparisons: Sequence[Comparison],
+    max_pairs: int | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> PatternCounts:
-    """The patterns of all pairs of cleaned records that the rule admits."""
+    """The patterns of all pairs of cleaned records that the rule admits.
+
+    max_pairs: if the rule's blocks hold more, records are dealt into random groups and paired only
+        within them, which leaves about this many pairs, each of them equally likely.
+    """
     with scratch_scope(records.sparkSession):
+        if max_pairs is not None:
+            records = materialize(records)
+            blocks = records.groupBy(*map(F.expr, rule.keys)).agg(F.count("*").alias("_size"))
+            groups = math.ceil(blocks.agg(total(pair_count("_size"))).first()[0] / max_pairs)
+            records = records.withColumn(_GROUP, F.floor(uniform_draw(seed + 2, ID) * groups))
+            rule = replace(rule, keys=(*rule.keys, _GROUP))
         columns = columns_used([rule], comparisons, records.columns)
         spellings = materialize(distinct_spellings(records, columns))
         return collect_counts(count_patterns(spellings, rule, comparisons), comparisons)
@@ -97,28 +112,42 @@ def random_pair_counts(
 
     Random records are dealt into equal groups and paired within them. Every pair is equally likely,
     and since many records take part, a few copies of one name cannot sway the estimate.
+
+    population: the number of records, if it is known.
     """
-    if max_pairs < 1:
-        raise ValueError(f"At least one random pair is needed, not {max_pairs}")
     population = records.count() if population is None else population
-    size = min(population, _RANDOM_PAIR_RECORDS, max(max_pairs // 16, math.isqrt(2 * max_pairs) + 1))
+    size, group_size = random_pair_layout(population, max_pairs)
     if size < 2:
         return {}
-    group_size = max(
-        n
-        for n in range(1, size + 1)
-        if size // n * math.comb(n, 2) + math.comb(size % n, 2) <= max_pairs
-    )
+    draw = uniform_draw(seed + 1, ID)
+    position = F.row_number().over(Window.orderBy(draw, ID)) - 1
     with scratch_scope(records.sparkSession):
-        compared = records.select(ID, *columns_used([], comparisons, records.columns))
-        drawn = exact_sample(compared, size, seed=seed + 1, population=population)
-        position = F.row_number().over(Window.orderBy(uniform_draw(seed + 2, ID), ID)) - 1
-        groups = {"_group": F.floor(position / group_size), RECORDS: F.lit(1).cast("long")}
-        dealt = materialize(drawn.withColumns(groups))
-        counts = count_patterns(dealt, BlockingRule(("_group",)), comparisons)
+        dealt = materialize(
+            records.select(ID, *columns_used([], comparisons, records.columns))
+            .where(draw < ample_fraction(size, population))
+            .orderBy(draw, ID)
+            .limit(size)
+            .withColumns({_GROUP: F.floor(position / group_size), RECORDS: F.expr("1L")})
+        )
+        counts = count_patterns(dealt, BlockingRule((_GROUP,)), comparisons)
         return collect_counts(counts, comparisons)
 
 
+def random_pair_layout(population: int, max_pairs: int) -> tuple[int, int]:
+    """How many records to draw, and the largest group size that keeps within ``max_pairs``."""
+    if max_pairs < 1:
+        raise ValueError(f"At least one random pair is needed, not {max_pairs}")
+    for_one_group = math.isqrt(2 * max_pairs) + 1
+    size = min(population, max(min(max_pairs // 32, _RANDOM_PAIR_RECORDS), for_one_group))
+
+    def pairs_with(group_size: int) -> int:
+        groups, rest = divmod(size, group_size)
+        return groups * math.comb(group_size, 2) + math.comb(rest, 2)
+
+    fitting = (n for n in range(1, min(size, for_one_group) + 1) if pairs_with(n) <= max_pairs)
+    return size, max(fitting, default=1)
+
+
 def expectation_maximisation(
     counts: PatternCounts,
     comparisons: Sequence[Comparison],
@@ -164,27 +193,51 @@ def train(
     """Learn a model from cleaned records.
 
     sample_size: how many records m is learned from; 0 or None means all.
-    sessions: one blocking rule per training session. A session learns the comparisons whose column
-        its rule does not use, since its pairs agree on the others by construction. Comparisons
-        that no session can learn keep their starting m.
+    sessions: the blocking rule of each ``learn_m`` session. With none, m keeps its starting values.
     """
-    comparisons = settings.comparisons
     records = records.select(ID, *matching_columns(records, settings))
     population = records.count()
-    random_pairs = random_pair_counts(records, comparisons, max_random_pairs, seed, population)
-    model = Model(
-        m={comparison.name: comparison.starting_m for comparison in comparisons},
-        u=level_shares(random_pairs, comparisons),
-        prior=settings.prior,
-    )
+    model = learn_u(records, settings, max_random_pairs, seed, population)
     with scratch_scope(records.sparkSession):
-        sample = exact_sample(records, sample_size, seed=seed, population=population)
+        if sample_size and sample_size < population:
+            records = exact_sample(records, sample_size, seed=seed, rough_count=population)
         for rule in sessions:
-            fixed = columns_used([rule], [], records.columns)
-            learnable = [c for c in comparisons if c.column not in fixed]
-            counts = blocked_pair_counts(sample, rule, learnable) if learnable else {}
-            for last in expectation_maximisation(counts, learnable, model, settings)[-1:]:
-                outcome = "converged" if last.converged else "stopped without converging"
-                log.info("Training of %s %s after %d iterations", [*last.m], outcome, last.number)
-                model = replace(model, m={**model.m, **last.m})
+            model = learn_m(records, model, settings, rule, seed)
     return model
+
+
+def learn_u(
+    records: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    max_pairs: int = DEFAULT_RANDOM_PAIRS,
+    seed: int = DEFAULT_SEED,
+    population: int | None = None,
+) -> Model:
+    """A model with u from random pairs, and with the starting m and the prior of the settings."""
+    comparisons = settings.comparisons
+    random_pairs = random_pair_counts(records, comparisons, max_pairs, seed, population)
+    m = {comparison.name: comparison.starting_m for comparison in comparisons}
+    return Model(m, level_shares(random_pairs, comparisons), settings.prior)
+
+
+def learn_m(
+    records: DataFrame,
+    model: Model,
+    settings: Settings = DEFAULT_SETTINGS,
+    rule: BlockingRule = COUNTRY_RULE,
+    seed: int = DEFAULT_SEED,
+) -> Model:
+    """The model after one session of expectation-maximisation on the pairs that the rule admits.
+
+    Those pairs agree on the rule's columns by construction, so comparisons on them keep their m.
+    """
+    fixed = columns_used([rule], [], records.columns)
+    if not (learnable := [c for c in settings.comparisons if c.column not in fixed]):
+        return model
+    counts = blocked_pair_counts(records, rule, learnable, settings.max_training_pairs, seed)
+    if not (iterations := expectation_maximisation(counts, learnable, model, settings)):
+        return model
+    last = iterations[-1]
+    outcome = "converged" if last.converged else "stopped without converging"
+    log.info("Training of %s %s after %d iterations", ", ".join(last.m), outcome, last.number)
+    return replace(model, m={**model.m, **last.m})

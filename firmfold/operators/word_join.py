@@ -1,0 +1,69 @@
+"""All pairs of names that share most of their words, without comparing all pairs.
+
+With words ordered from rare to common, two such names must share one of their first few words (Xiao
+et al., "Efficient similarity joins for near duplicate detection", 2008). So names meet on their
+rare words, and hardly ever on a legal form.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmfold.columns import COUNTRY, NAME
+from firmfold.functions.text import words
+from firmfold.operators.skew import join_lookup
+from firmfold.operators.tiles import join_blocks
+from firmfold.sources.scratch import materialize
+
+
+def shared_word_pairs(names: DataFrame, cutoff: float) -> DataFrame:
+    """The pairs of names of one country whose word sets have a Jaccard similarity of ``cutoff``.
+
+    names: distinct combinations of cleaned name and country.
+    """
+    if not 0 < cutoff <= 1:
+        raise ValueError(f"The cut-off must be above 0 and at most 1, not {cutoff}")
+    ranked = materialize(_with_shared_words(names).where(f"size(words) >= {_needed(cutoff)}"))
+
+    # The smaller name of a pair must share more of its words, so fewer of them need to be tried.
+    as_larger = _by_leading_word(ranked, cutoff, "l")
+    as_smaller = _by_leading_word(ranked, 2 * cutoff / (1 + cutoff), "r")
+    in_both = "size(array_intersect(words_l, words_r))"
+    return (
+        join_blocks(as_larger, as_smaller, [COUNTRY, "word"])
+        .where("word_count_l > word_count_r OR word_count_l = word_count_r AND name_l < name_r")
+        .selectExpr(
+            COUNTRY,
+            "least(name_l, name_r) AS name_l",
+            "greatest(name_l, name_r) AS name_r",
+            f"{in_both} / (word_count_l + word_count_r - {in_both}) AS jaccard_tokens",
+        )
+        .where(F.col("jaccard_tokens") >= cutoff)
+        .distinct()
+    )
+
+
+def _with_shared_words(names: DataFrame) -> DataFrame:
+    """Each name's ``word_count``, and those ``words`` that another name uses too, rarest first."""
+    occurrences = names.select(COUNTRY, NAME, words(NAME).alias("words")).selectExpr(
+        COUNTRY, NAME, "size(words) AS word_count", "explode(words) AS word"
+    )
+    usage = occurrences.groupBy(COUNTRY, "word").agg(F.count("*").alias("uses")).where("uses > 1")
+    return (
+        join_lookup(occurrences, materialize(usage), [COUNTRY, "word"])
+        .groupBy(NAME, COUNTRY, "word_count")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "word")))["word"].alias("words"))
+    )
+
+
+def _by_leading_word(ranked: DataFrame, shared_part: float, side: str) -> DataFrame:
+    return ranked.selectExpr(
+        COUNTRY,
+        f"{NAME} AS name_{side}",
+        f"word_count AS word_count_{side}",
+        f"words AS words_{side}",
+        f"explode(slice(words, 1, greatest(size(words) - {_needed(shared_part)} + 1, 0))) AS word",
+    )
+
+
+def _needed(shared_part: float) -> str:
+    return f"int(ceil(word_count * {shared_part}D - 1e-9))"

@@ -1,5 +1,7 @@
 """Keep a stored company table in step with a log of inserts, updates and deletes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +31,12 @@ def never_changed(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "timestamp(NULL) AS changed_at", "bigint(NULL) AS last_change_id")
 
 
-def effective_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+def effective_changes(changes: DataFrame, stored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The latest change of each record, if it is newer than the version in ``stored``.
 
     This comparison is what makes redeliveries, late changes and repeated batches harmless.
+
+    keep: columns of ``stored`` to add to the changes; they are null for a new record.
     """
     fields = ["changed_at", "change_id", "is_deleted", NAME, COUNTRY]
     require_columns(changes, [ID, *fields])
@@ -42,7 +46,8 @@ def effective_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
         .select(ID, "latest.*")
         .withColumnRenamed("change_id", "last_change_id")
     )
-    applied = stored.join(latest, ID, "left_semi").select(ID, F.struct(*VERSION).alias("applied"))
+    version = F.struct(*VERSION).alias("applied")
+    applied = stored.join(latest, ID, "left_semi").select(ID, version, *keep)
     is_newer = F.col("applied").isNull() | (F.struct(*VERSION) > F.col("applied"))
     return latest.join(applied, ID, "left").where(is_newer).drop("applied")
 
@@ -70,4 +75,5 @@ class CompanyTable:
 
     def read(self) -> DataFrame:
         """The current records, with the id of the change that last decided each."""
-        return self._table.read().where("NOT is_deleted").select(ID, NAME, COUNTRY, "last_change_id")
+        present = self._table.read().where("NOT is_deleted")
+        return present.select(ID, NAME, COUNTRY, "last_change_id")

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmfold.columns import ID, REQUIRED_COLUMNS
+from firmfold.columns import ID
 from firmfold.model import Model
 from firmfold.operators.cleaning import (
     clean_records,
@@ -13,12 +13,11 @@ from firmfold.operators.cleaning import (
     require_unique_ids,
 )
 from firmfold.operators.clustering import (
-    cluster_spellings,
     label_records,
+    match_and_cluster_spellings,
     merge_shared_ids,
     spread_over_records,
 )
-from firmfold.operators.matching import match_links
 from firmfold.operators.representatives import attach_representatives
 from firmfold.operators.scoring import matching_columns
 from firmfold.operators.training import train
@@ -34,7 +33,7 @@ from firmfold.sources import files
 from firmfold.sources.csv_delivery import OWN_ID, load_delivery
 from firmfold.sources.csv_lines import FILE, read_csv_lines
 from firmfold.sources.results import write_result_csv
-from firmfold.sources.scratch import materialize, scratch_scope
+from firmfold.sources.scratch import Keep, materialize, scratch_scope, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -58,18 +57,15 @@ def deduplicate(
     """
     require_threshold(threshold)
     columns = matching_columns(records, settings)
-    with scratch_scope(records.sparkSession) as keep:
-        records = materialize(records.select(*dict.fromkeys([ID, *columns, own_id or ID])))
-        model = model or train(records, settings, training_sample)
-        spellings = materialize(distinct_spellings(records, columns))
-        passing = model.passing(settings.comparisons, threshold)
-        links = match_links(spellings, settings.blocking_rules, settings.comparisons, passing)
-        clustered = cluster_spellings(spellings, links)
-        if own_id is None:
-            return keep(spread_over_records(records, clustered))
-        members = merge_shared_ids(materialize(label_records(records, clustered)), own_id)
-        members = materialize(members.withColumnRenamed(ID, "number").withColumnRenamed(own_id, ID))
-        return keep(attach_representatives(members, tie_breakers=["number"]))
+    records = materialize(records.select(*dict.fromkeys([ID, *columns, own_id or ID])))
+    model = model or train(records, settings, training_sample)
+    spellings = materialize(distinct_spellings(records, columns))
+    clustered = match_and_cluster_spellings(spellings, model, settings, threshold)
+    if own_id is None:
+        return spread_over_records(records, clustered)
+    members = merge_shared_ids(materialize(label_records(records, clustered)), own_id)
+    members = materialize(members.withColumnRenamed(ID, "number").withColumnRenamed(own_id, ID))
+    return attach_representatives(members, tie_breakers=["number"])
 
 
 def dedupe_table(
@@ -92,8 +88,9 @@ def dedupe_table(
     records = clean_records(raw, keep=matching_columns(raw, settings))
     if validate_ids:
         require_unique_ids(records)
-    result = deduplicate(records, settings, threshold, model, training_sample)
-    return _publish(result, output, output_format, threshold)
+    with scratch_scope(raw.sparkSession) as keep:
+        result = deduplicate(records, settings, threshold, model, training_sample)
+        return _publish(result, output, output_format, threshold, keep)
 
 
 def dedupe_csv(
@@ -120,10 +117,11 @@ def dedupe_csv(
     require_threshold(threshold)
     _require_new_output(spark, output, output_format)
     rejects = rejects or f"{output.rstrip('/')}_rejects"
-    records = load_csv(spark, input_path, rejects, id_column, settings, record_end, strict)
     own_id = OWN_ID if id_column else None
-    result = deduplicate(records, settings, threshold, model, training_sample, own_id)
-    return _publish(result, output, output_format, threshold)
+    with scratch_scope(spark) as keep:
+        records = load_csv(spark, input_path, rejects, id_column, settings, record_end, strict)
+        result = deduplicate(records, settings, threshold, model, training_sample, own_id)
+        return _publish(result, output, output_format, threshold, keep)
 
 
 def load_csv(
@@ -166,11 +164,15 @@ def _require_new_output(spark: SparkSession, output: str, output_format: str) ->
         raise FileExistsError(f"The output folder {output} already exists")
 
 
-def _publish(result: DataFrame, output: str, output_format: str, threshold: float) -> DataFrame:
+def _publish(
+    result: DataFrame, output: str, output_format: str, threshold: float, keep: Keep
+) -> DataFrame:
+    """Write and report the result, and return it in a form that outlives the job's scratch."""
     if output_format == "csv":
+        result = keep(result)
         write_result_csv(result, output)
     else:
-        result.write.parquet(output)
+        result = write_and_read(result, output)
     log.info(
         "Wrote %d records in %d clusters (average size %.2f) at threshold %s to %s",
         *summarise(result, threshold).first(),

@@ -74,20 +74,16 @@ class IncrementalClusters:
         """Apply one batch of changes, clustering again only the clusters that it touches."""
         members = self._members.read()
         with scratch_scope(self._spark):
-            changed = materialize(effective_changes(changes, members))
+            changed = materialize(effective_changes(changes, members, keep=[CLUSTER]))
             if changed.isEmpty():
                 return
             arrived = clean_records(changed.where("NOT is_deleted"), keep=VERSION)
             gone = changed.where(F.col("is_deleted") | ~is_usable()).select(ID, *VERSION)
-            present = members.where(F.col(CLUSTER).isNotNull())
+            present = members.where(f"{CLUSTER} IS NOT NULL")
 
-            new_links = self._link_arrivals(arrived, present)
-            joined = join_lookup(
-                present, new_links.select(_RIGHT).toDF(NAME, COUNTRY).distinct(), [NAME, COUNTRY]
-            )
-            left = present.join(changed, ID, "left_semi")
-            touched = materialize(joined.select(CLUSTER).union(left.select(CLUSTER)).distinct())
-            staying = join_lookup(present, touched, [CLUSTER]).join(changed, ID, "left_anti")
+            touched = self._link_arrivals(arrived, present).union(changed.select(CLUSTER))
+            affected = join_lookup(present, touched.distinct(), [CLUSTER], "left_semi")
+            staying = affected.join(changed, ID, "left_anti")
 
             reclustered = self._recluster(materialize(staying.select(_RECORD).unionByName(arrived)))
             self._members.upsert(reclustered.unionByName(gone, allowMissingColumns=True))
@@ -101,13 +97,14 @@ class IncrementalClusters:
         return graded_pairs(spellings, rules, comparisons, self._passing, others)
 
     def _link_arrivals(self, arrived: DataFrame, present: DataFrame) -> DataFrame:
-        """Score the arriving spellings against all others and each other, and store the links."""
-        nearby = sharing_a_block(present.select(_RECORD), arrived, self._settings.blocking_rules)
-        others = materialize(distinct_spellings(nearby.unionByName(arrived)))
-        matches = self._matches(distinct_spellings(arrived), others)
-        links = materialize(matches.select(*_LEFT, *_RIGHT))
-        self._links.upsert(links)
-        return links
+        """Store the links of the arriving spellings, and return the clusters that they reach."""
+        arrivals = distinct_spellings(arrived).select(ID, NAME, COUNTRY)
+        under_cluster_id = present.select(F.col(CLUSTER).alias(ID), NAME, COUNTRY)
+        nearby = sharing_a_block(under_cluster_id, arrived, self._settings.blocking_rules)
+        others = materialize(nearby.distinct().unionByName(arrivals))
+        matches = materialize(self._matches(arrivals, others).select(*_LEFT, *_RIGHT, ID_R))
+        self._links.upsert(matches.drop(ID_R).distinct())
+        return matches.select(F.col(ID_R).alias(CLUSTER))
 
     def _recluster(self, records: DataFrame) -> DataFrame:
         """Cluster whole clusters' worth of records by the stored links between their spellings."""

@@ -3,31 +3,32 @@
 A full run for every combination would be far too costly. But whether a reviewed pair is linked
 depends only on its levels and on the rules that admit it, so one count of those ranks all the
 combinations at once. That ranking cannot see chains, through which one false match spoils a whole
-cluster. So the best combination of each blocking is then really run and judged by its clusters.
+cluster. So the best combinations of each blocking are then really run and judged by their clusters.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from itertools import product
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmfold.columns import CLUSTER, ID, RECORDS, REQUIRED_COLUMNS
+from firmfold.columns import CLUSTER, COUNTRY, ID, NAME, RECORDS, REQUIRED_COLUMNS
+from firmfold.functions.arithmetic import uniform_draw
 from firmfold.model import HAND_SET_MODEL, Model
 from firmfold.operators.blocking import admits
 from firmfold.operators.cleaning import distinct_spellings
-from firmfold.operators.clustering import cluster_spellings, label_records
 from firmfold.operators.comparison import grade
+from firmfold.operators.components import connected_components
 from firmfold.operators.matching import match_links
 from firmfold.operators.pair_tables import PAIR
-from firmfold.operators.skew import join_both_ends
-from firmfold.operators.training import level_shares, random_pair_counts
-from firmfold.functions.arithmetic import ratio, total, uniform_draw
 from firmfold.operators.sampling import DEFAULT_SEED
+from firmfold.operators.skew import join_both_ends, join_lookup
+from firmfold.operators.training import level_shares, random_pair_counts
 from firmfold.settings import (
     COUNTRY_COMPARISON,
     DEFAULT_RULES,
@@ -37,6 +38,7 @@ from firmfold.settings import (
     SUGGESTED_THRESHOLDS,
     BlockingRule,
     Comparison,
+    Pattern,
     Settings,
     name_comparison,
     prefix_rule,
@@ -55,6 +57,10 @@ CUTOFFS = {
     "by_words": name_comparison((0.92, 0.88, 0.84), (0.9, 0.7, 0.6), "jaccard_tokens"),
 }
 
+# How much a missed match counts against a false one when finalists are picked: the same, and far
+# less, since a false match does more harm once it chains.
+_WEIGHTS_OF_RECALL = (1.0, 0.1)
+
 _REPORT_SCHEMA = (
     "run int, blocking string, cutoffs string, m_source string, threshold double, "
     "match_rate double, largest_cluster bigint, tuning_f1 double, held_out_precision double, "
@@ -62,6 +68,15 @@ _REPORT_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class SearchSpace:
+    """The named alternatives to combine. m is tried both hand-set and measured on the verdicts."""
+
+    blockings: Mapping[str, Sequence[BlockingRule]] = field(default_factory=BLOCKINGS.copy)
+    cutoffs: Mapping[str, Comparison] = field(default_factory=CUTOFFS.copy)
+    thresholds: Sequence[float] = (*SUGGESTED_THRESHOLDS, 0.99, 0.999)
+
+
 @dataclass(frozen=True)
 class Trial:
     """One combination, by the names of its parts and ready to run."""
@@ -73,6 +88,10 @@ class Trial:
     settings: Settings
     model: Model
 
+    @property
+    def passing(self) -> Mapping[Pattern, float]:
+        return self.model.passing(self.settings.comparisons, self.threshold)
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -82,16 +101,34 @@ class Tuning:
     report: DataFrame
 
 
-CURRENT = Trial("default", "default", "hand_set", DEFAULT_THRESHOLD, DEFAULT_SETTINGS, HAND_SET_MODEL)
+class _Accuracy(NamedTuple):
+    precision: float
+    recall: float
+
+    @classmethod
+    def of(cls, outcomes: Iterable[tuple[bool, bool, int]]) -> "_Accuracy":
+        """From (predicted, verdict, number of pairs); a ratio without a divisor is 0."""
+        pairs = Counter()
+        for predicted, verdict, count in outcomes:
+            pairs[bool(predicted), verdict] += count
+        hits = pairs[True, True]
+        return cls(*(hits / max(hits + pairs[miss], 1) for miss in ((True, False), (False, True))))
+
+    def f_score(self, weight_of_recall: float = 1.0) -> float:
+        divisor = weight_of_recall * self.precision + self.recall
+        return (1 + weight_of_recall) * self.precision * self.recall / divisor if divisor else 0.0
+
+
+CURRENT = Trial(
+    "default", "default", "hand_set", DEFAULT_THRESHOLD, DEFAULT_SETTINGS, HAND_SET_MODEL
+)
 
 
 def tune(
     records: DataFrame,
     labelled: DataFrame,
     current: Trial = CURRENT,
-    blockings: Mapping[str, Sequence[BlockingRule]] = BLOCKINGS,
-    cutoffs: Mapping[str, Comparison] = CUTOFFS,
-    thresholds: Sequence[float] = SUGGESTED_THRESHOLDS,
+    space: SearchSpace | None = None,
     held_out_share: float = 0.3,
 ) -> Tuning:
     """Search for better settings on cleaned records and their ``labelled_pairs``.
@@ -101,97 +138,114 @@ def tune(
     spark = records.sparkSession
     with scratch_scope(spark):
         records = materialize(records)
-        spellings = materialize(distinct_spellings(records))
         is_held_out = uniform_draw(DEFAULT_SEED, *PAIR) < held_out_share
         labelled = materialize(labelled.withColumn("held_out", is_held_out))
-
-        ranked = list(_rank(records, labelled.where("NOT held_out"), blockings, cutoffs, thresholds))
-        finalists = [
-            max((entry for entry in ranked if entry[1].blocking == name), key=lambda e: e[0])[1]
-            for name in blockings
-        ]
+        finalists = _finalists(records, labelled.where("NOT held_out"), space or SearchSpace())
         trials = [current, *finalists]
-        outcomes = [_run(trial, records, spellings, labelled) for trial in trials]
 
-    best = max(range(len(trials)), key=lambda run: outcomes[run]["tuning_f1"])
-    rows = [
-        (run, t.blocking, t.cutoffs, t.m_source, t.threshold, *outcome.values(), run == best)
-        for run, (t, outcome) in enumerate(zip(trials, outcomes))
-    ]
+        spellings = materialize(distinct_spellings(records))
+        clusters = _cluster_all(trials, spellings)
+        figures = _cluster_figures(clusters, spellings)
+        judged = _judge(clusters, spellings, labelled, len(trials))
+
+    def accuracy(run: int, held_out: bool) -> _Accuracy:
+        chosen = (row for row in judged if (row.run, row.held_out) == (run, held_out))
+        return _Accuracy.of((row.together, row.verdict, row.pairs) for row in chosen)
+
+    best = max(range(len(trials)), key=lambda run: accuracy(run, held_out=False).f_score())
+    rows = []
+    for run, trial in enumerate(trials):
+        choice = trial.blocking, trial.cutoffs, trial.m_source, trial.threshold
+        seen, unseen = accuracy(run, held_out=False), accuracy(run, held_out=True)
+        scores = seen.f_score(), *unseen, unseen.f_score()
+        rows.append((run, *choice, *figures.get(run, (0.0, 0)), *scores, run == best))
     return Tuning(trials[best], small_table(spark, rows, _REPORT_SCHEMA))
 
 
-def _rank(
-    records: DataFrame,
-    labelled: DataFrame,
-    blockings: Mapping[str, Sequence[BlockingRule]],
-    cutoffs: Mapping[str, Comparison],
-    thresholds: Sequence[float],
-) -> Iterator[tuple[float, Trial]]:
-    """Every combination with the F1 score of its direct links, the strictest thresholds first."""
-    variants = {name: replace(c, name=f"name_{name}") for name, c in cutoffs.items()}
-    graded_on = [*variants.values(), COUNTRY_COMPARISON]
-    gammas = [comparison.gamma_column for comparison in graded_on]
+def _finalists(records: DataFrame, labelled: DataFrame, space: SearchSpace) -> list[Trial]:
+    """For each blocking, the combinations whose direct links agree best with the verdicts."""
+    variants = {name: replace(c, name=f"name_{name}") for name, c in space.cutoffs.items()}
+    comparisons = [*variants.values(), COUNTRY_COMPARISON]
+    gammas = [comparison.gamma_column for comparison in comparisons]
     admitted = [
         reduce(or_, (admits(rule, REQUIRED_COLUMNS) for rule in rules)).alias(f"in_{name}")
-        for name, rules in blockings.items()
+        for name, rules in space.blockings.items()
     ]
-    counts = grade(labelled, graded_on).groupBy(*gammas, *admitted, "verdict").count().collect()
+    counts = grade(labelled, comparisons).groupBy(*gammas, *admitted, "verdict").count().collect()
 
     confirmed = Counter()
     for row in counts:
-        confirmed[tuple(row[: len(gammas)])] += row["count"] * row.verdict
-    u = level_shares(random_pair_counts(records, graded_on), graded_on)
+        confirmed[tuple(row[gamma] for gamma in gammas)] += row["count"] * row.verdict
+    u = level_shares(random_pair_counts(records, comparisons), comparisons)
     m_sources = {
-        "hand_set": {comparison.name: comparison.starting_m for comparison in graded_on},
-        "reviews": level_shares(confirmed, graded_on),
+        "hand_set": {comparison.name: comparison.starting_m for comparison in comparisons},
+        "reviews": level_shares(confirmed, comparisons),
     }
-    for blocking, cutoff, m_source, threshold in product(
-        blockings, cutoffs, m_sources, sorted(thresholds, reverse=True)
-    ):
-        used = (variants[cutoff], COUNTRY_COMPARISON)
-        settings = Settings(tuple(blockings[blocking]), (cutoffs[cutoff], COUNTRY_COMPARISON))
-        names = {final.name: own.name for final, own in zip(settings.comparisons, used)}
+
+    def trial_of(blocking: str, cutoffs: str, m_source: str, threshold: float) -> Trial:
+        chosen = (space.cutoffs[cutoffs], COUNTRY_COMPARISON)
+        sources = dict(zip((c.name for c in chosen), (variants[cutoffs].name, chosen[1].name)))
         model = Model(
-            m={name: m_sources[m_source][own] for name, own in names.items()},
-            u={name: u[own] for name, own in names.items()},
+            m={name: m_sources[m_source][source] for name, source in sources.items()},
+            u={name: u[source] for name, source in sources.items()},
         )
-        passing = model.passing(settings.comparisons, threshold)
-        outcomes = Counter()
-        for row in counts:
-            linked = row[f"in_{blocking}"] and tuple(row[c.gamma_column] for c in used) in passing
-            outcomes[linked, row.verdict] += row["count"]
-        yield _accuracy(outcomes)[2], Trial(blocking, cutoff, m_source, threshold, settings, model)
-
-
-def _run(trial: Trial, records: DataFrame, spellings: DataFrame, labelled: DataFrame) -> dict:
-    """Cluster all records with one combination and judge the clusters."""
-    rules, comparisons = trial.settings.blocking_rules, trial.settings.comparisons
-    with scratch_scope(records.sparkSession):
-        passing = trial.model.passing(comparisons, trial.threshold)
-        clustered = cluster_spellings(spellings, match_links(spellings, rules, comparisons, passing))
-        members = materialize(label_records(records, clustered).select(ID, CLUSTER))
-        sizes = members.groupBy(CLUSTER).agg(F.count("*").alias(RECORDS))
-        matched = total(F.when(F.col(RECORDS) > 1, F.col(RECORDS)))
-        match_rate, largest = sizes.agg(ratio(matched, total(RECORDS), 0.0), F.max(RECORDS)).first()
-        together = F.expr(f"{CLUSTER}_l = {CLUSTER}_r").alias("together")
-        judged = join_both_ends(labelled, members).groupBy("held_out", together, "verdict").count()
-        counts: list[Row] = judged.collect()
-
-    tuning, held_out = (
-        _accuracy(Counter({(r.together, r.verdict): r["count"] for r in counts if r.held_out == part}))
-        for part in (False, True)
+        settings = Settings(tuple(space.blockings[blocking]), chosen)
+        return Trial(blocking, cutoffs, m_source, threshold, settings, model)
+
+    def accuracy_of_links(trial: Trial) -> _Accuracy:
+        own_gammas = variants[trial.cutoffs].gamma_column, COUNTRY_COMPARISON.gamma_column
+        passing, admitted_column = trial.passing, f"in_{trial.blocking}"
+        linked = (r[admitted_column] and tuple(r[g] for g in own_gammas) in passing for r in counts)
+        return _Accuracy.of((link, r.verdict, r["count"]) for link, r in zip(linked, counts))
+
+    finalists = []
+    for blocking in space.blockings:
+        choices = product(space.cutoffs, m_sources, sorted(space.thresholds, reverse=True))
+        trials = [trial_of(blocking, *choice) for choice in choices]
+        accuracies = [accuracy_of_links(trial) for trial in trials]
+        for weight in _WEIGHTS_OF_RECALL:
+            scores = [accuracy.f_score(weight) for accuracy in accuracies]
+            if (winner := trials[scores.index(max(scores))]) not in finalists:
+                finalists.append(winner)
+    return finalists
+
+
+def _cluster_all(trials: Sequence[Trial], spellings: DataFrame) -> DataFrame:
+    """For each ``run``, the cluster of each matched spelling. All runs share one pass."""
+    links = [
+        match_links(
+            spellings, trial.settings.blocking_rules, trial.settings.comparisons, trial.passing
+        ).withColumn("run", F.lit(run))
+        for run, trial in enumerate(trials)
+    ]
+    return connected_components(reduce(DataFrame.unionByName, links), ["run"], already_stars=True)
+
+
+def _cluster_figures(clusters: DataFrame, spellings: DataFrame) -> dict[int, tuple[float, int]]:
+    """For each run, the share of records that have a match and the size of the largest cluster."""
+    all_records = spellings.agg(F.sum(RECORDS)).scalar()
+    by_run = (
+        clusters.join(spellings, ID)
+        .groupBy("run", CLUSTER)
+        .agg(F.sum(RECORDS).alias("size"))
+        .groupBy("run")
+        .agg(F.sum("size").alias("matched"), F.max("size").alias("largest"))
+        .select("run", F.col("matched") / all_records, "largest")
+    )
+    return {run: (match_rate, largest) for run, match_rate, largest in by_run.collect()}
+
+
+def _judge(clusters: DataFrame, spellings: DataFrame, labelled: DataFrame, runs: int) -> list[Row]:
+    """Reviewed ``pairs`` by ``run``, ``held_out``, ``verdict`` and being ``together``."""
+    of_spellings = labelled.drop(*PAIR)
+    for side in "lr":
+        known = spellings.select(*(F.col(c).alias(f"{c}_{side}") for c in (ID, NAME, COUNTRY)))
+        of_spellings = join_lookup(of_spellings, known, known.columns[1:], keys_like=labelled)
+    stored = materialize(of_spellings.select(*PAIR, "held_out", "verdict"))
+    in_each_run = stored.withColumn("run", F.explode(F.lit(list(range(runs)))))
+    return (
+        join_both_ends(in_each_run, clusters, "left", by=["run"])
+        .groupBy("run", "held_out", "verdict", F.expr(f"{CLUSTER}_l = {CLUSTER}_r AS together"))
+        .agg(F.count("*").alias("pairs"))
+        .collect()
     )
-    return {
-        "match_rate": match_rate,
-        "largest_cluster": largest or 0,
-        "tuning_f1": tuning[2],
-        **dict(zip(("held_out_precision", "held_out_recall", "held_out_f1"), held_out)),
-    }
-
-
-def _accuracy(outcomes: Counter) -> tuple[float, float, float]:
-    """Precision, recall and F1 from counts by (predicted, verdict); 0 where undefined."""
-    hits = outcomes[True, True]
-    predicted, confirmed = hits + outcomes[True, False], hits + outcomes[False, True]
-    return hits / max(predicted, 1), hits / max(confirmed, 1), 2 * hits / max(predicted + confirmed, 1)

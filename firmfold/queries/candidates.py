@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.columns import COUNTRY, COUNTRY_L, COUNTRY_R, NAME, NAME_L, NAME_R, RECORDS
-from firmfold.operators import similarity_joins
-from firmfold.operators.blocking import admits, candidate_pairs
+from firmfold.columns import COUNTRY, COUNTRY_L, COUNTRY_R, NAME_L, NAME_R, RECORDS
+from firmfold.operators import word_join
+from firmfold.operators.blocking import admits, candidate_pairs, pairs_of_rule
+from firmfold.operators.cleaning import distinct_spellings
 from firmfold.operators.pair_tables import PAIR
 from firmfold.reports import blocking
 from firmfold.settings import COUNTRY_RULE, DEFAULT_RULES, edit_rule, prefix_rule
 from firmfold.sources.documents import bundled_settings
 from firmfold.sources.scratch import materialize
 from firmfold.sources.tables import (
+    MENTION_ID,
+    cleaned_mention_rows,
     cleaned_mentions,
     cleaned_records,
     mentioned_names,
@@ -36,30 +39,31 @@ def candidate_pairs_template(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_spelling_pairs(spark: SparkSession, data_dir: str, max_edits: int = 3) -> DataFrame:
     """All pairs of different names of one country that are at most three edits apart."""
-    spellings = materialize(cleaned_records(spark, data_dir).groupBy(NAME, COUNTRY).count())
-    names = f"l.{NAME}", f"r.{NAME}"
-    return similarity_joins.edit_distance_pairs(spellings, [COUNTRY], max_edits).select(
-        f"l.{COUNTRY}",
-        F.least(*names).alias("name_l"),
-        F.greatest(*names).alias("name_r"),
-        F.levenshtein(*names, max_edits).alias("edit_distance"),
-        F.expr("l.count * r.count").alias("record_pairs"),
+    spellings = materialize(distinct_spellings(cleaned_records(spark, data_dir)))
+    pairs = pairs_of_rule(spellings, edit_rule(max_edits)).where(f"{NAME_L} <> {NAME_R}")
+    return pairs.select(
+        F.col(COUNTRY_L).alias(COUNTRY),
+        F.least(NAME_L, NAME_R).alias("name_l"),
+        F.greatest(NAME_L, NAME_R).alias("name_r"),
+        F.levenshtein(NAME_L, NAME_R, max_edits).alias("edit_distance"),
+        F.expr("records_l * records_r").alias("record_pairs"),
     )
 
 
 def shared_word_pairs(spark: SparkSession, data_dir: str, cutoff: float = 0.7) -> DataFrame:
     """All pairs of mentioned names of one country that use mostly the same words, in any order."""
-    return similarity_joins.shared_word_pairs(materialize(mentioned_names(spark, data_dir)), cutoff)
+    return word_join.shared_word_pairs(materialize(mentioned_names(spark, data_dir)), cutoff)
 
 
 def blocking_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many comparisons each default rule would cause among the mentions."""
-    return blocking.rule_costs(cleaned_mentions(spark, data_dir), DEFAULT_RULES)
+    return blocking.rule_costs(cleaned_mention_rows(spark, data_dir), DEFAULT_RULES, MENTION_ID)
 
 
 def largest_blocks(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The blocks of mentions that cause the most comparisons under each default rule."""
-    report = blocking.largest_blocks(cleaned_mentions(spark, data_dir), (2, 3, 0), top)
+    rows = cleaned_mention_rows(spark, data_dir)
+    report = blocking.largest_blocks(rows, prefix_lengths=(2, 3, 0), top=top, once_per=MENTION_ID)
     return report.withColumnRenamed(RECORDS, "mentions")
 
 

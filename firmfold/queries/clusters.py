@@ -7,7 +7,7 @@ from firmfold.columns import CLUSTER, ID, NAME
 from firmfold.operators import clustering, representatives
 from firmfold.operators.cleaning import clean_records
 from firmfold.operators.components import assign_clusters, connected_components
-from firmfold.operators.pair_tables import between, match_edges, matching_rows, scored_pairs
+from firmfold.operators.pair_tables import between, match_edges, matching_rows
 from firmfold.reports import clusters, structure
 from firmfold.reports.scores import clustering_accuracy
 from firmfold.settings import DEFAULT_THRESHOLD, SUGGESTED_THRESHOLDS
@@ -83,7 +83,7 @@ def cluster_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly each cluster hangs together; a loose one has probably been chained."""
     scores = _scores(spark, data_dir)
     edges = between(matching_rows(scores), cleaned_records(spark, data_dir))
-    return structure.cohesion(connected_components(edges), scored_pairs(scores))
+    return structure.cohesion(connected_components(edges), scores)
 
 
 def hub_records(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
@@ -98,7 +98,7 @@ def cluster_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many matches lie between each record and its representative; distant ones are doubtful."""
+    """How many matches lie between each record and its representative; many are doubtful."""
     edges = _edges(spark, data_dir)
     members = assign_clusters(cleaned_records(spark, data_dir), connected_components(edges))
     return structure.chain_depth(materialize(members), edges)
@@ -112,7 +112,7 @@ def weak_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the new clusters and of the legacy grouping on the reviewed pairs."""
     groupings = {"current": _members(spark, data_dir), "legacy": _legacy(spark, data_dir)}
-    return clustering_accuracy(groupings, verdicts(spark, data_dir))
+    return clustering_accuracy(groupings, materialize(verdicts(spark, data_dir)))
 
 
 def cluster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,8 +138,8 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges = match_edges(_scores(spark, data_dir))
-    return materialize(between(edges, cleaned_records(spark, data_dir)))
+    records = cleaned_records(spark, data_dir)
+    return materialize(match_edges(_scores(spark, data_dir), among=records))
 
 
 def _members(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -112,7 +112,8 @@ COMPANY_ALIAS_DIRECTORY = statement(
             count(*) AS clusters, sum(n)::BIGINT AS records
         FROM shares GROUP BY 1, 2)""",
     f"""leaders AS (
-        SELECT cluster_id, first(name {_LEADING}) AS representative_name FROM members GROUP BY 1)""",
+        SELECT cluster_id, first(name {_LEADING}) AS representative_name
+        FROM members GROUP BY 1)""",
     "uses AS (SELECT name, country, count(*) AS n FROM mentions GROUP BY ALL)",
     """SELECT name AS tv_name_regulatized, country AS tv_country_code, cluster_id,
         representative_name, clusters, records, coalesce(n, 0) AS mentions
@@ -164,7 +165,8 @@ CLUSTER_BRIDGES = statement(
 CHAIN_DEPTH = statement(
     *_CLUSTERED,
     f"""roots AS (
-        SELECT cluster_id, first(id {_LEADING}) AS root, count(*) AS size FROM members GROUP BY 1)""",
+        SELECT cluster_id, first(id {_LEADING}) AS root, count(*) AS size
+        FROM members GROUP BY 1)""",
     """walks(cluster_id, root, size, node, hops) AS (
         SELECT cluster_id, root, size, root, 0 FROM roots
         UNION

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.columns import ID
 from firmfold.functions.text import prefix
-from firmfold.operators.minhash import similar_names
-from firmfold.operators.pair_tables import scored_pairs
+from firmfold.operators.similar_names import similar_names
 from firmfold.reports import estimates
 from firmfold.sources.scratch import materialize
 from firmfold.sources.tables import (
@@ -38,8 +37,8 @@ def approx_similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the delivered scores per country, to see if one threshold suits them all."""
-    scored = scored_pairs(read_table(spark, data_dir, "pair_scores"))
-    return estimates.score_quantiles(scored, cleaned_records(spark, data_dir), REPORTED_PERCENTS)
+    scores = read_table(spark, data_dir, "pair_scores")
+    return estimates.score_quantiles(scores, cleaned_records(spark, data_dir), REPORTED_PERCENTS)
 
 
 def approx_level_volume(spark: SparkSession, data_dir: str) -> DataFrame:

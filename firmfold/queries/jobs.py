@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from firmfold.columns import ID, REQUIRED_COLUMNS
 from firmfold.model import HAND_SET_MODEL, Model
 from firmfold.operators.cleaning import require_columns
+from firmfold.operators.similar_names import DEFAULT_BANDING
+from firmfold.plans import discovery
 from firmfold.plans.changes import CompanyTable, in_batches
 from firmfold.plans.dedupe import dedupe_table, deduplicate
 from firmfold.plans.incremental import IncrementalClusters
@@ -15,7 +17,13 @@ from firmfold.reports.clusters import summarise
 from firmfold.settings import DEFAULT_THRESHOLD, STRICT_SETTINGS, Settings, prefix_rule
 from firmfold.sources.documents import bundled_settings, load_settings
 from firmfold.sources.scratch import new_folder
-from firmfold.sources.tables import MENTION_ID, cleaned_records, read_table, reviewed_pairs
+from firmfold.sources.tables import (
+    MENTION_ID,
+    cleaned_mentions,
+    cleaned_records,
+    read_table,
+    reviewed_pairs,
+)
 
 CHANGE_BATCHES = 3
 
@@ -27,15 +35,15 @@ def dedupe_given_model(
     model: Model = HAND_SET_MODEL,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """Deduplicate the company records with the default rules and a given model, without training."""
+    """Deduplicate the company records with the default rules and a model that is given."""
     return dedupe_table(_records(spark, data_dir), _or_new(spark, output), threshold, model=model)
 
 
 def dedupe_from_settings_file(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings_path: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, document: str | None = None
 ) -> DataFrame:
     """Train and deduplicate as a JSON settings document says, by default the bundled template."""
-    settings = load_settings(spark, settings_path) if settings_path else bundled_settings("template")
+    settings = load_settings(spark, document) if document else bundled_settings("template")
     return dedupe_table(_records(spark, data_dir), _or_new(spark, output), settings=settings)
 
 
@@ -60,6 +68,20 @@ def dedupe_across_countries(
     )
 
 
+def dedupe_by_buckets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deduplicate with MinHash buckets in place of the country rule, for very large countries.
+
+    Nearly the same clusters as with the default rules, without work that grows with the square.
+    """
+    rules = prefix_rule(4), DEFAULT_BANDING.rule_for(cleaned_records(spark, data_dir))
+    return dedupe_table(
+        _records(spark, data_dir),
+        _or_new(spark, output),
+        settings=Settings(rules),
+        model=HAND_SET_MODEL,
+    )
+
+
 def dedupe_mentions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster the heavily repeated mentions, with the strict blocking that suits large inputs."""
     mentions = read_table(spark, data_dir, "company_mentions")
@@ -73,6 +95,13 @@ def dedupe_mentions(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def unknown_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that are mentioned but match no company record, with how often they are."""
+    mentions = cleaned_mentions(spark, data_dir).withColumnRenamed(MENTION_ID, ID)
+    records = cleaned_records(spark, data_dir)
+    return discovery.unknown_companies(mentions, records, HAND_SET_MODEL, STRICT_SETTINGS)
+
+
 def dedupe_strict_restartable(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:

@@ -50,6 +50,25 @@ DEDUPE_MENTIONS = statement(
     _ALL_ROWS,
 )
 
+UNKNOWN_COMPANIES = statement(
+    MENTIONS,
+    cleaned("known", "company_records"),
+    "records AS (SELECT name, country, min(id) AS id, count(*) AS n FROM mentions GROUP BY ALL)",
+    f"""pairs AS (
+        SELECT {BOTH_SIDES}, false AS with_known FROM records l JOIN records r ON {SAME_THREE}
+        UNION ALL SELECT {BOTH_SIDES}, true FROM records l JOIN known r ON {SAME_THREE})""",
+    WEIGHED,
+    "matches AS (SELECT * FROM weighed WHERE match_probability >= 0.5)",
+    "edges(a, b) AS (SELECT unique_id_l, unique_id_r FROM matches WHERE NOT with_known)",
+    MEMBERS,
+    """SELECT cluster_id AS first_mention_id,
+        first(name ORDER BY length(name) DESC, id) AS representative_name,
+        first(country ORDER BY length(name) DESC, id) AS representative_country,
+        sum(n)::BIGINT AS mentions, count(*) AS spellings
+    FROM members GROUP BY 1
+    HAVING NOT bool_or(id IN (SELECT unique_id_l FROM matches WHERE with_known))""",
+)
+
 RUN_SUMMARY = statement(
     RECORDS,
     *_deduplicated(SAME_COUNTRY, 0.5),
@@ -61,7 +80,8 @@ RUN_SUMMARY = statement(
 
 _CURRENT_RECORDS = """deciding AS (
     SELECT * FROM company_changes
-    QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY changed_at DESC, change_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY unique_id ORDER BY changed_at DESC, change_id DESC) = 1),
 current_records AS (
     SELECT unique_id, tv_name_regulatized, tv_country_code, change_id AS last_change_id
     FROM deciding WHERE NOT is_deleted
@@ -72,5 +92,8 @@ current_records AS (
 UPSERT_COMPANY_CHANGES = statement(_CURRENT_RECORDS, "SELECT * FROM current_records")
 
 DEDUPE_INCREMENTAL = statement(
-    _CURRENT_RECORDS, cleaned("records", "current_records"), *_deduplicated(SAME_TWO, 0.5), _ALL_ROWS
+    _CURRENT_RECORDS,
+    cleaned("records", "current_records"),
+    *_deduplicated(SAME_TWO, 0.5),
+    _ALL_ROWS,
 )

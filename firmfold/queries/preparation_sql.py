@@ -10,7 +10,8 @@ from firmfold.queries.shared_sql import (
 )
 
 CLEAN_RECORDS = statement(
-    RECORDS, "SELECT unique_id, name AS tv_name_regulatized, country AS tv_country_code FROM records"
+    RECORDS,
+    "SELECT unique_id, name AS tv_name_regulatized, country AS tv_country_code FROM records",
 )
 
 _FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n][^,\r\n]*|)'

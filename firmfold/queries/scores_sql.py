@@ -6,6 +6,7 @@ from firmfold.queries.shared_sql import (
     EDGES,
     LISTED_PAIRS,
     RECORDS,
+    REVIEWED_PAIRS,
     SAME_COUNTRY,
     SAME_TWO,
     SCORED,
@@ -70,6 +71,29 @@ THRESHOLD_PRECISION_RECALL = statement(
     f"SELECT threshold, {CONFUSION} FROM judged GROUP BY 1",
 )
 
+SCORE_CALIBRATION = statement(
+    RECORDS,
+    SCORED,
+    VERDICTS,
+    """SELECT least(floor(score * 10), 9)::INT AS bin, count(*) AS reviewed_pairs,
+        avg(score) AS mean_score, count(*) FILTER (verdict) / count(*) AS confirmed_share
+    FROM scored JOIN verdicts USING (a, b) GROUP BY 1""",
+)
+
+MODEL_ERRORS = statement(
+    RECORDS,
+    VERDICTS,
+    REVIEWED_PAIRS,
+    WEIGHED,
+    """judged AS (
+        SELECT *, country_l = country_r AND name_l[:3] = name_r[:3] AS candidate FROM weighed)""",
+    f"""SELECT unique_id_l, unique_id_r, {SHOWN_SIDES}, gamma_name, gamma_country,
+        match_probability,
+        CASE WHEN NOT verdict THEN 'false_match' WHEN candidate THEN 'below_threshold'
+            ELSE 'not_a_candidate' END AS cause
+    FROM judged WHERE verdict <> (candidate AND match_probability >= 0.5)""",
+)
+
 REVIEW_QUEUE = statement(
     RECORDS,
     SCORED,

@@ -27,7 +27,7 @@ def cleaned_country(raw: str = "tv_country_code") -> str:
 
 
 def cleaned(table: str, source: str, id_column: str = "unique_id") -> str:
-    """The usable rows of ``source``, with ``id``, ``name`` and ``country`` beside the raw values."""
+    """The usable rows of ``source``, with ``id``, ``name`` and ``country`` added."""
     return f"""{table} AS MATERIALIZED (
         SELECT *, {id_column} AS id, {cleaned_name()} AS name, {cleaned_country()} AS country
         FROM {source} WHERE name <> '' AND country <> '')"""
@@ -47,7 +47,8 @@ SAME_THREE = f"{SAME_COUNTRY} AND substr(l.name, 1, 3) = substr(r.name, 1, 3)"
 
 
 def pairs_where(condition: str) -> str:
-    return f"pairs AS (SELECT {BOTH_SIDES} FROM records l, records r WHERE l.id < r.id AND ({condition}))"
+    return f"""pairs AS (
+        SELECT {BOTH_SIDES} FROM records l, records r WHERE l.id < r.id AND ({condition}))"""
 
 
 SCORED = """scored AS (
@@ -157,7 +158,8 @@ def components(edges: str = "(SELECT 0 AS layer, a, b FROM edges)") -> str:
 
 
 MEMBERS = f"""{components()},
-members AS (SELECT records.*, coalesce(label, id) AS cluster_id FROM records LEFT JOIN labels USING (id))"""
+members AS (
+    SELECT records.*, coalesce(label, id) AS cluster_id FROM records LEFT JOIN labels USING (id))"""
 
 RESULT = """result AS (
     SELECT cluster_id, id AS unique_id, name AS tv_name_regulatized, country AS tv_country_code,

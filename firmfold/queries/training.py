@@ -35,6 +35,7 @@ from firmfold.sources.tables import (
     cleaned_mentions,
     cleaned_records,
     listed_pairs,
+    read_table,
     reviewed_pairs,
 )
 
@@ -53,7 +54,14 @@ def training_sample(
     spark: SparkSession, data_dir: str, size: int = DEFAULT_TRAINING_SAMPLE
 ) -> DataFrame:
     """A repeatable random sample of exactly 100,000 cleaned mentions."""
-    return exact_sample(cleaned_mentions(spark, data_dir), size, keys=[MENTION_ID])
+    raw_rows = read_table(spark, data_dir, "company_mentions").count()
+    mentions = cleaned_mentions(spark, data_dir)
+    return exact_sample(mentions, size, keys=[MENTION_ID], rough_count=raw_rows)
+
+
+def training_sample_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parameters learned from the default sample, from half and from a quarter of it."""
+    return levels.sample_size_effect(cleaned_records(spark, data_dir), DEFAULT_TRAINING_SAMPLE)
 
 
 def estimate_u_random_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,13 @@
-"""What blocking rules cost and what they lose. Pairs are counted from block sizes, never formed."""
+"""What blocking rules cost and what they lose. Pairs are counted from block sizes, never formed.
 
-from collections.abc import Mapping, Sequence
+Where a report takes ``once_per``, rows with the same value in that column are one record, as
+redeliveries are. Only that value and the block are shuffled to find them.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +24,9 @@ from firmfold.sources.scratch import materialize
 EFFECTIVE_SHARE = 0.01
 
 
-def rule_costs(records: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
+def rule_costs(
+    records: DataFrame, rules: Sequence[BlockingRule], once_per: str | None = None
+) -> DataFrame:
     """For each rule of keys, its blocks, its pairs, and the pairs that no earlier rule admits.
 
     The pairs that several rules all admit are those that agree in all of their keys, so the new
@@ -37,7 +44,7 @@ def rule_costs(records: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
     ]
     key_sets = list(dict.fromkeys([frozenset(), *(keys for term in terms for _, keys in term)]))
 
-    def figure(name: str, keys: Sequence[str]) -> Column:
+    def figure(name: str, keys: Collection[str]) -> Column:
         return F.col(f"{name}{key_sets.index(frozenset(keys))}")
 
     report = as_rows(
@@ -50,7 +57,7 @@ def rule_costs(records: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
         }
         for number, (rule, term) in enumerate(zip(rules, terms))
     )
-    costs = _agreement_totals(records, key_sets).select(report)
+    costs = _agreement_totals(records, key_sets, once_per).select(report)
     return costs.withColumn("under_one_percent", F.col("share") < EFFECTIVE_SHARE)
 
 
@@ -64,24 +71,37 @@ def agreement_rates(records: DataFrame) -> DataFrame:
         (False, False): every - name - country + both,
     }
     report = as_rows(
-        {"same_name": n, "same_country": c, "pairs": pairs.cast("long"), "share": ratio(pairs, every)}
-        for (n, c), pairs in combined.items()
+        {
+            "same_name": same_name,
+            "same_country": same_country,
+            "pairs": pairs.cast("long"),
+            "share": ratio(pairs, every),
+        }
+        for (same_name, same_country), pairs in combined.items()
     )
     return _agreement_totals(records, [(), (NAME,), (COUNTRY,), (NAME, COUNTRY)]).select(report)
 
 
-def _agreement_totals(records: DataFrame, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+def _agreement_totals(
+    records: DataFrame, key_sets: Sequence[Collection[str]], once_per: str | None = None
+) -> DataFrame:
     """One row with ``blocks<n>`` and ``pairs<n>`` for the n-th set of keys, from a single scan."""
     names = {key: f"key{number}" for number, key in enumerate(sorted(set().union(*key_sets)))}
-    blocks = as_rows(
-        {"key_set": number, "block": F.array(*(F.col(names[k]).cast("string") for k in sorted(keys)))}
-        for number, keys in enumerate(key_sets)
-    )
+
+    def block(number: int, keys: Collection[str]) -> dict:
+        columns = sorted(names[key] for key in keys)
+        return {
+            "key_set": number,
+            "block": F.array(*(F.expr(f"string({column})") for column in columns)),
+            "is_complete": reduce(and_, map(F.isnotnull, columns), F.lit(True)),
+        }
+
+    blocks = as_rows(block(number, keys) for number, keys in enumerate(key_sets))
     sizes = (
         records.groupBy(*(F.expr(key).alias(name) for key, name in names.items()))
-        .count()
+        .agg(_record_count(once_per))
         .select(blocks, "count")
-        .where("NOT exists(block, value -> value IS NULL)")
+        .where("is_complete")
         .groupBy("key_set", "block")
         .agg(pair_count(F.sum("count")).alias("pairs"))
     )
@@ -93,9 +113,11 @@ def _agreement_totals(records: DataFrame, key_sets: Sequence[Sequence[str]]) ->
     return sizes.agg(*figures)
 
 
-def largest_blocks(records: DataFrame, prefix_lengths: Sequence[int], top: int) -> DataFrame:
+def largest_blocks(
+    records: DataFrame, prefix_lengths: Sequence[int], top: int, once_per: str | None = None
+) -> DataFrame:
     """The ``top`` blocks of country and name prefix for each length, numbered as ``match_key``."""
-    sizes = materialize(_prefix_blocks(records, prefix_lengths))
+    sizes = materialize(_prefix_blocks(records, prefix_lengths, once_per))
     largest_first = [F.desc(RECORDS), COUNTRY, "prefix"]
 
     def leaders(match_key: int, length: int) -> DataFrame:
@@ -136,17 +158,24 @@ def prefix_length_advice(records: DataFrame, max_length: int = 5) -> DataFrame:
     return by_length.withColumn("advised", F.col("prefix_length").eqNullSafe(shortest))
 
 
-def _prefix_blocks(records: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _prefix_blocks(
+    records: DataFrame, lengths: Sequence[int], once_per: str | None = None
+) -> DataFrame:
     """Records per country, ``prefix_length`` and ``prefix``, rolled up from the longest prefix."""
     return (
         records.groupBy(COUNTRY, prefix(NAME, max(lengths)).alias("longest"))
-        .count()
+        .agg(_record_count(once_per))
         .withColumn("prefix_length", F.explode(F.lit(sorted(set(lengths)))))
-        .groupBy(COUNTRY, "prefix_length", prefix("longest", F.col("prefix_length")).alias("prefix"))
+        .withColumn("prefix", prefix("longest", F.col("prefix_length")))
+        .groupBy(COUNTRY, "prefix_length", "prefix")
         .agg(F.sum("count").alias(RECORDS))
     )
 
 
+def _record_count(once_per: str | None) -> Column:
+    return (F.count_distinct(once_per) if once_per else F.count("*")).alias("count")
+
+
 def rule_recall(labelled: DataFrame, rules: Mapping[str, BlockingRule]) -> DataFrame:
     """How many confirmed matches and non-matches each named rule would admit on its own."""
     matched, rows = F.col("verdict"), []

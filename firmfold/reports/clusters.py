@@ -13,7 +13,7 @@ from firmfold.columns import CLUSTER, COUNTRY, ID, NAME, RECORDS
 from firmfold.functions.arithmetic import ratio, total
 from firmfold.operators.clustering import edges_by_threshold
 from firmfold.operators.components import connected_components
-from firmfold.operators.pair_tables import between, match_edges
+from firmfold.operators.pair_tables import match_edges
 from firmfold.operators.representatives import representative
 from firmfold.operators.skew import join_lookup
 from firmfold.sources.scratch import materialize
@@ -47,9 +47,11 @@ def result_statistics(result: DataFrame) -> DataFrame:
     )
 
 
-def threshold_sweep(records: DataFrame, scores: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+def threshold_sweep(
+    records: DataFrame, scores: DataFrame, thresholds: Sequence[float]
+) -> DataFrame:
     """Edges and cluster figures at each threshold. All thresholds are clustered in one pass."""
-    edges = materialize(between(match_edges(scores, min(thresholds)), records))
+    edges = materialize(match_edges(scores, min(thresholds), among=records))
     layered = edges_by_threshold(edges, thresholds)
     linked = (
         connected_components(layered, by=["threshold"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, COUNTRY_L, COUNTRY_R, ID, NAME, PROBABILITY, RECORDS
 from firmfold.functions.arithmetic import pair_count, total, uniform_draw
+from firmfold.operators.pair_tables import scored_pairs
 from firmfold.operators.sampling import DEFAULT_SEED
 from firmfold.operators.skew import join_both_ends
 from firmfold.operators.training import blocked_pair_counts
@@ -46,15 +47,15 @@ def frequent_names(records: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def score_quantiles(scored: DataFrame, records: DataFrame, percents: Sequence[int]) -> DataFrame:
+def score_quantiles(scores: DataFrame, records: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Percentiles of the scores of the pairs within each country."""
     fractions = [percent / 100 for percent in percents]
-    scores = F.percentile_approx(PROBABILITY, fractions, _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(PROBABILITY, fractions, _QUANTILE_ACCURACY)
     return (
-        join_both_ends(scored, records.select(ID, COUNTRY))
+        join_both_ends(scored_pairs(scores), records.select(ID, COUNTRY), ids_like=scores)
         .where(F.col(COUNTRY_L) == F.col(COUNTRY_R))
         .groupBy(F.col(COUNTRY_L).alias(COUNTRY))
-        .agg(F.count("*").alias("pairs"), scores.alias("score"))
+        .agg(F.count("*").alias("pairs"), quantiles.alias("score"))
         .withColumn("percent", F.lit(list(percents)))
         .select(COUNTRY, "pairs", F.inline(F.arrays_zip("percent", "score")))
         .select(COUNTRY, "percent", "pairs", "score")

@@ -1,6 +1,7 @@
 """How pairs spread over the comparison levels, and what training makes of that."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,9 +12,18 @@ from firmfold.functions.similarity import SIMILARITIES
 from firmfold.operators.cleaning import distinct_spellings
 from firmfold.operators.comparison import grade
 from firmfold.operators.matching import count_patterns_by_rule
-from firmfold.operators.training import Iteration, PatternCounts, level_shares, level_totals
-from firmfold.settings import BlockingRule, Comparison
-from firmfold.sources.scratch import materialize
+from firmfold.operators.sampling import exact_sample
+from firmfold.operators.scoring import parameter_table
+from firmfold.operators.training import (
+    Iteration,
+    PatternCounts,
+    learn_m,
+    learn_u,
+    level_shares,
+    level_totals,
+)
+from firmfold.settings import DEFAULT_SETTINGS, BlockingRule, Comparison, Settings
+from firmfold.sources.scratch import materialize, scratch_scope
 from firmfold.sources.tables import small_table
 
 
@@ -97,3 +107,24 @@ def training_history(spark: SparkSession, iterations: Sequence[Iteration]) -> Da
         "converged boolean"
     )
     return small_table(spark, rows, schema)
+
+
+def sample_size_effect(
+    records: DataFrame, largest: int, halvings: int = 2, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The parameters learned from the ``largest`` sample, from half of it, and so on.
+
+    Weights that still move from one ``sample_size`` to the next call for a larger sample.
+    """
+    spark, tables = records.sparkSession, []
+    with scratch_scope(spark):
+        sample = materialize(records)
+        sampled = sample.count()
+        untrained = learn_u(sample, settings, population=sampled)
+        sizes = {min(largest, sampled) >> halving for halving in range(halvings + 1)} - {0}
+        for size in sorted(sizes, reverse=True):
+            sample, sampled = exact_sample(sample, size, rough_count=sampled), size
+            parameters = parameter_table(spark, learn_m(sample, untrained, settings), settings)
+            tables.append(parameters.selectExpr(f"{size}L AS sample_size", "*"))
+    nothing = parameter_table(spark, untrained, settings).selectExpr("0L AS sample_size", "*")
+    return reduce(DataFrame.unionByName, tables, nothing.limit(0))

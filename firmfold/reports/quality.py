@@ -31,7 +31,8 @@ def quality_profile(raw: DataFrame) -> DataFrame:
     Values repeat heavily, so they are counted first and each distinct one is cleaned once.
     """
     values = as_rows({"column_name": name, "raw": F.col(name)} for name in (NAME, COUNTRY))
-    cleaned = F.when(F.col("column_name") == NAME, clean_name("raw")).otherwise(clean_country("raw"))
+    is_name = F.col("column_name") == NAME
+    cleaned = F.when(is_name, clean_name("raw")).otherwise(clean_country("raw"))
     by_cleaned_value = (
         raw.select(or_empty(SOURCE).alias(SOURCE), values)
         .groupBy(SOURCE, "column_name", "raw")

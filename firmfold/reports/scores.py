@@ -1,33 +1,30 @@
 """How pair scores are spread, and how scores and clusters fare against clerks' verdicts."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmfold.columns import (
-    CLUSTER,
-    COUNTRY_L,
-    COUNTRY_R,
-    ID,
-    NAME_L,
-    NAME_R,
-    PROBABILITY,
-)
+from firmfold.columns import CLUSTER, COUNTRY_L, COUNTRY_R, ID, NAME_L, NAME_R, PROBABILITY
 from firmfold.functions.arithmetic import as_rows, ratio
-from firmfold.operators.pair_tables import PAIR, between
+from firmfold.model import Model
+from firmfold.operators.blocking import admits
+from firmfold.operators.comparison import grade
+from firmfold.operators.pair_tables import PAIR, scored_pairs
+from firmfold.operators.scoring import score
 from firmfold.operators.skew import join_both_ends
-from firmfold.settings import DEFAULT_THRESHOLD
+from firmfold.settings import DEFAULT_THRESHOLD, Settings
 from firmfold.sources.scratch import materialize
 
 
 def score_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:
     """Pairs per equal-width bin of the score, and how many a threshold at each bin would keep."""
-    bin_of_score = F.least(F.floor(F.col(PROBABILITY) * bins), F.lit(bins - 1))
     every_bin = scored.sparkSession.range(bins, numPartitions=1).select("id", F.lit(0))
     from_the_top = Window.orderBy(F.desc("bin"))
     return (
-        scored.select(bin_of_score.alias("bin"), F.lit(1).alias("pairs"))
+        scored.select(_bin_of_score(bins), F.lit(1).alias("pairs"))
         .union(every_bin)
         .groupBy(F.col("bin").cast("int").alias("bin"))
         .agg(F.sum("pairs").alias("pairs"))
@@ -40,6 +37,51 @@ def score_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, verdicts: DataFrame, bins: int = 10) -> DataFrame:
+    """For each bin of the score, the mean score and the share of its pairs that clerks confirmed.
+
+    Where the two differ, a threshold does not mean the probability that it names.
+    """
+    return (
+        scored.join(verdicts, PAIR)
+        .groupBy(_bin_of_score(bins))
+        .agg(
+            F.count("*").alias("reviewed_pairs"),
+            F.avg(PROBABILITY).alias("mean_score"),
+            F.avg(F.col("verdict").cast("int")).alias("confirmed_share"),
+        )
+    )
+
+
+def _bin_of_score(bins: int) -> Column:
+    return F.expr(f"int(least(floor({PROBABILITY} * {bins}), {bins - 1})) AS bin")
+
+
+def model_errors(
+    labelled: DataFrame, model: Model, settings: Settings, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The reviewed pairs that the model would get wrong, with the ``cause``.
+
+    ``not_a_candidate`` calls for looser blocking, ``below_threshold`` for lower cut-offs or a lower
+    threshold, and ``false_match`` for the opposite.
+    """
+    columns = [name.removesuffix("_l") for name in labelled.columns if name.endswith("_l")]
+    is_candidate = reduce(or_, (admits(rule, columns) for rule in settings.blocking_rules))
+    passes, verdict = F.col(PROBABILITY) >= threshold, F.col("verdict")
+    cause = (
+        F.when(verdict & ~is_candidate, "not_a_candidate")
+        .when(verdict & ~passes, "below_threshold")
+        .when(~verdict & is_candidate & passes, "false_match")
+    )
+    gammas = [comparison.gamma_column for comparison in settings.comparisons]
+    return (
+        score(materialize(grade(labelled, settings.comparisons)), model, settings)
+        .withColumn("cause", cause)
+        .where("cause IS NOT NULL")
+        .select(*PAIR, NAME_L, NAME_R, COUNTRY_L, COUNTRY_R, *gammas, PROBABILITY, "cause")
+    )
+
+
 def threshold_accuracy(
     scored: DataFrame, verdicts: DataFrame, thresholds: Sequence[float]
 ) -> DataFrame:
@@ -83,7 +125,7 @@ def _confusion(judged: DataFrame, label: str, predictions: Mapping[object, Colum
 
 
 def review_queue(
-    scored: DataFrame,
+    scores: DataFrame,
     verdicts: DataFrame,
     records: DataFrame,
     size: int,
@@ -91,9 +133,11 @@ def review_queue(
 ) -> DataFrame:
     """The ``size`` undecided pairs closest to the threshold. Names are fetched for those only."""
     closest_first = [F.abs(F.col(PROBABILITY) - threshold), *PAIR]
-    undecided = between(scored.join(verdicts, PAIR, "left_anti"), records)
+    undecided = scored_pairs(scores, among=records).join(verdicts, PAIR, "left_anti")
     rank = F.row_number().over(Window.orderBy(*closest_first))
-    queue = undecided.orderBy(*closest_first).limit(size).withColumn("queue_rank", rank)
-    return join_both_ends(queue, records).select(
+    closest = undecided.orderBy(*closest_first).limit(size)
+    queue = materialize(closest.withColumn("queue_rank", rank))
+    queued_ids = queue.select(F.explode(F.array(*PAIR)).alias(ID))
+    return join_both_ends(queue, records.join(queued_ids, ID, "left_semi")).select(
         "queue_rank", *PAIR, NAME_L, NAME_R, COUNTRY_L, COUNTRY_R, PROBABILITY
     )

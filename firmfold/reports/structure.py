@@ -23,7 +23,7 @@ from firmfold.columns import (
 from firmfold.functions.arithmetic import as_rows, pair_count, ratio
 from firmfold.operators import graph_walks
 from firmfold.operators.comparison import grade
-from firmfold.operators.pair_tables import PAIR
+from firmfold.operators.pair_tables import PAIR, scored_pairs
 from firmfold.operators.representatives import representative
 from firmfold.operators.skew import join_both_ends, join_lookup
 from firmfold.settings import DEFAULT_COMPARISONS, DEFAULT_THRESHOLD
@@ -34,12 +34,12 @@ _RESEMBLING_LEVEL = 4
 
 
 def cohesion(
-    members: DataFrame, scored: DataFrame, threshold: float = DEFAULT_THRESHOLD
+    members: DataFrame, scores: DataFrame, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """For each cluster of several records, how many of its pairs match and how well."""
     edge_score = F.when(F.col(PROBABILITY) >= threshold, F.col(PROBABILITY))
     inside = (
-        join_both_ends(scored, members.select(ID, CLUSTER))
+        join_both_ends(scored_pairs(scores), members.select(ID, CLUSTER), ids_like=scores)
         .where(f"{CLUSTER}_l = {CLUSTER}_r")
         .groupBy(F.col(f"{CLUSTER}_l").alias(CLUSTER))
         .agg(

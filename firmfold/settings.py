@@ -1,5 +1,6 @@
 """What to compare and how: blocking rules, comparison levels and training limits."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -17,35 +18,55 @@ EXACT = "exact"
 # One level number (gamma) for each comparison, in the order of the comparisons.
 Pattern = tuple[int, ...]
 
+_PREFIX_KEY = re.compile(r"substr\((\w+), ?1, ?(\d+)\)")
+
 
 @dataclass(frozen=True)
 class BlockingRule:
-    """Which pairs of records are worth comparing.
+    """Which pairs of records are worth comparing. A pair must meet all the parts that are given.
 
     keys: SQL expressions over one record; both records must give equal, non-null values.
-    max_edits: if set, the names may also differ by at most this many edits.
-    condition: further SQL over the ``_l`` and ``_r`` columns, which may hold either way.
+    max_edits: the names differ by at most this many edits.
+    condition: SQL over the ``_l`` and ``_r`` columns, which may hold either way.
+    overlap: an SQL expression over one record that gives an array; the two share an element.
     """
 
     keys: tuple[str, ...] = ()
     max_edits: int | None = None
     condition: str | None = None
+    overlap: str | None = None
 
     def __post_init__(self):
-        if not self.keys and self.max_edits is None:
+        if self.max_edits is not None and self.max_edits < 0:
+            raise ValueError(f"The edit limit must not be negative, not {self.max_edits}")
+        if not self.join_keys and self.max_edits is None:
             raise ValueError(
-                "A blocking rule needs an equality between its two sides or an edit limit, or it "
-                f"would compare all records with each other: {self.condition!r}. "
-                "Write alternatives as separate rules."
+                "A blocking rule needs an equality between its two sides, an overlap or an edit "
+                f"limit, or it would compare all records with each other: {self.condition!r}"
             )
 
+    @property
+    def join_keys(self) -> tuple[str, ...]:
+        """The keys, and for an overlap one more that repeats the record for each element."""
+        elements = (f"explode(array_distinct({self.overlap}))",) if self.overlap else ()
+        return self.keys + elements
+
     @property
     def keys_only(self) -> bool:
-        return self.max_edits is None and self.condition is None
+        return self.max_edits is None and not self.condition and not self.overlap
 
     def covers(self, other: "BlockingRule") -> bool:
         """Whether this rule is certain to admit every pair that ``other`` admits."""
-        return self == other or (self.keys_only and set(self.keys) <= set(other.keys))
+        implied = (any(_follows_from(key, theirs) for theirs in other.keys) for key in self.keys)
+        return self == other or (self.keys_only and all(implied))
+
+
+def _follows_from(key: str, other: str) -> bool:
+    """Whether records that agree in ``other`` agree in ``key``, as with a shorter prefix."""
+    own, theirs = _PREFIX_KEY.fullmatch(key), _PREFIX_KEY.fullmatch(other)
+    if own and theirs:
+        return own[1] == theirs[1] and int(own[2]) <= int(theirs[2])
+    return key == other
 
 
 def prefix_rule(length: int, same_country: bool = True) -> BlockingRule:
@@ -59,6 +80,11 @@ def edit_rule(max_edits: int) -> BlockingRule:
     return BlockingRule((COUNTRY,), max_edits=max_edits)
 
 
+def minhash_rule(hashes: int | str, bands: int | str) -> BlockingRule:
+    """Pairs of one country whose names share one of their ``minhash_buckets``."""
+    return BlockingRule((COUNTRY,), overlap=f"minhash_buckets({NAME}, {hashes}, {bands})")
+
+
 COUNTRY_RULE = BlockingRule((COUNTRY,))
 
 
@@ -172,6 +198,8 @@ class Settings:
     prior: the chance that two random records are the same company.
     em_convergence, max_iterations: training stops once no value moves by this much, or after
         this many iterations.
+    max_training_pairs: if the training sample has more pairs, m is learned from about this many,
+        drawn at random. Worth setting when levels are free SQL, which costs far more per pair.
     retain_matching_columns: scored pairs carry the compared values of both sides.
     retain_bayes_factors: scored pairs carry m/u of each comparison as ``bf_<comparison>``.
     """
@@ -181,6 +209,7 @@ class Settings:
     prior: float = 0.01
     em_convergence: float = 0.0001
     max_iterations: int = 50
+    max_training_pairs: int | None = None
     retain_matching_columns: bool = True
     retain_bayes_factors: bool = False
 
@@ -192,6 +221,8 @@ class Settings:
             raise ValueError(f"Comparison names must differ: {names}")
         if not 0 < self.prior < 1:
             raise ValueError(f"The prior must lie strictly between 0 and 1, not {self.prior}")
+        if self.max_training_pairs is not None and self.max_training_pairs < 1:
+            raise ValueError(f"max_training_pairs must be positive, not {self.max_training_pairs}")
 
 
 DEFAULT_SETTINGS = Settings()

@@ -21,7 +21,7 @@ RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 _ENDS_INSIDE_QUOTES = rf"\A(?:{FIELD},)*+{_OPEN_FIELD}\z"
 _ONE_FIELD = rf"\A{FIELD}\z"
 
-DEFAULT_MAX_RECORD_LINES = 20
+DEFAULT_MAX_RECORD_LINES = 50
 
 
 def read_csv_lines(
@@ -66,34 +66,45 @@ def _with_line_numbers(read: DataFrame) -> DataFrame:
 
 
 def _join_continued_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
+    """Replace each span of lines that forms one record with that record."""
     following = F.explode(F.sequence(F.col(LINE), F.col(LINE) + max_record_lines - 1))
     opened = lines.where(F.col(TEXT).rlike(_ENDS_INSIDE_QUOTES))
     ahead = materialize(opened.select(FILE, F.col(LINE).alias("first"), following.alias(LINE)))
     if ahead.isEmpty():
         return lines
 
+    def continuations(spans: DataFrame) -> DataFrame:
+        return spans.selectExpr(FILE, f"explode(sequence({LINE} + 1, last)) AS {LINE}")
+
+    # A line inside a record can look like the opening of another one.
+    candidates = materialize(_shortest_spans(lines.join(ahead, [FILE, LINE])))
+    spans = candidates.join(continuations(candidates), [FILE, LINE], "left_anti")
+    return (
+        lines.join(continuations(spans), [FILE, LINE], "left_anti")
+        .join(spans, [FILE, LINE], "left")
+        .select(FILE, LINE, F.coalesce("joined", TEXT).alias(TEXT))
+    )
+
+
+def _shortest_spans(after_openings: DataFrame) -> DataFrame:
+    """For each opening line, the ``last`` line of its record and the ``joined`` text."""
+
     def first_lines(count: Column) -> Column:
         return _without_carriage_return(F.array_join(F.slice("parts", 1, count), "\n"))
 
-    counts = F.sequence(F.lit(1), F.size("parts"))
-    # A line such as '",US' looks like an opening, but is the end of a field if nothing else fits.
+    def completes_a_record(count: Column) -> Column:
+        return F.element_at("parts", count).contains('"') & first_lines(count).rlike(RECORD)
+
+    # A line such as '",US' is the end of a field if, as an opening, it gives only a lone field.
     could_be_an_end = F.concat(F.lit('"'), first_lines(F.lit(1))).rlike(RECORD)
-    spans = materialize(
-        lines.join(ahead, [FILE, LINE])
-        .groupBy(FILE, "first")
-        .agg(F.array_sort(F.collect_list(F.struct(LINE, TEXT)))[TEXT].alias("parts"))
-        .withColumn("count", F.get(F.filter(counts, lambda n: first_lines(n).rlike(RECORD)), 0))
-        .where("count IS NOT NULL")
-        .withColumn(TEXT, first_lines(F.col("count")))
-        .where(~(could_be_an_end & F.col(TEXT).rlike(_ONE_FIELD)))
-        .select(FILE, "first", "count", TEXT)
-    )
-    continued = spans.selectExpr(FILE, f"explode(sequence(first + 1, first + count - 1)) AS {LINE}")
-    joined = spans.selectExpr(FILE, f"first AS {LINE}", f"{TEXT} AS joined")
+    counts = F.sequence(F.lit(1), F.size("parts"))
     return (
-        lines.join(continued, [FILE, LINE], "left_anti")
-        .join(joined, [FILE, LINE], "left")
-        .select(FILE, LINE, F.coalesce("joined", TEXT).alias(TEXT))
+        after_openings.groupBy(FILE, "first")
+        .agg(F.sort_array(F.collect_list(F.struct(LINE, TEXT)))[TEXT].alias("parts"))
+        .withColumn("count", F.explode(F.slice(F.filter(counts, completes_a_record), 1, 1)))
+        .withColumn("joined", first_lines(F.col("count")))
+        .where(~(could_be_an_end & F.col("joined").rlike(_ONE_FIELD)))
+        .selectExpr(FILE, f"first AS {LINE}", "first + count - 1 AS last", "joined")
     )
 
 

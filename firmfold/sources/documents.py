@@ -4,11 +4,12 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict
 from importlib.resources import files as package_files
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
 from firmfold.columns import COUNTRY, ID, NAME
-from firmfold.conditions import level_from_sql, rule_from_sql
+from firmfold.conditions import level_from_sql, rules_from_sql
 from firmfold.model import Model
 from firmfold.settings import BlockingRule, Comparison, Level, Settings
 from firmfold.sources import files
@@ -18,6 +19,7 @@ _PLAIN_KEYS = {
     "probability_two_random_records_match": "prior",
     "em_convergence": "em_convergence",
     "max_iterations": "max_iterations",
+    "max_training_pairs": "max_training_pairs",
     "retain_matching_columns": "retain_matching_columns",
     "retain_intermediate_calculation_columns": "retain_bayes_factors",
 }
@@ -38,7 +40,7 @@ def settings_from_document(document: Mapping) -> Settings:
 
     values = {field: document[key] for key, field in _PLAIN_KEYS.items() if key in document}
     if "blocking_rules" in document:
-        values["blocking_rules"] = tuple(map(_rule, document["blocking_rules"]))
+        values["blocking_rules"] = tuple(chain(*map(_rules, document["blocking_rules"])))
     if "comparisons" in document:
         values["comparisons"] = tuple(map(_comparison, document["comparisons"]))
     return Settings(**values)
@@ -66,17 +68,18 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return Model(m, u, document["prior"])
 
 
-def _rule(entry: str | Mapping) -> BlockingRule:
-    """A rule is SQL over both sides, or an object with ``keys``, ``max_edits``, ``condition``."""
+def _rules(entry: str | Mapping) -> list[BlockingRule]:
+    """An entry is SQL over both sides, or an object with the fields of a ``BlockingRule``."""
     if isinstance(entry, str):
-        return rule_from_sql(entry)
-    _require_known(entry, {"keys", "max_edits", "condition"})
-    return BlockingRule(**{**entry, "keys": tuple(entry.get("keys", ()))})
+        return rules_from_sql(entry)
+    _require_known(entry, {"keys", "max_edits", "condition", "overlap"})
+    return [BlockingRule(**{**entry, "keys": tuple(entry.get("keys", ()))})]
 
 
 def _level(entry: Mapping, column: str) -> Level:
     """A level has an ``sql_condition``, or a ``measure`` and ``cutoff``, or neither."""
-    _require_known(entry, {"sql_condition", "measure", "cutoff", "label_for_charts", "m_probability"})
+    known = {"sql_condition", "measure", "cutoff", "label_for_charts", "m_probability"}
+    _require_known(entry, known)
     label, m = entry.get("label_for_charts"), entry.get("m_probability")
     if "sql_condition" in entry:
         return level_from_sql(entry["sql_condition"], column, label or entry["sql_condition"], m)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -48,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_scope(spark: SparkSession) -> Iterator[Keep]:
     """On leaving the block, remove the tables that ``materialize`` made inside it.
 
     Yields a function that materializes a result so that it outlives the block.

@@ -7,24 +7,24 @@ moment leaves the last committed state readable. Each folder expects one writer
 import hashlib
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmfold.sources import files
 from firmfold.sources.scratch import write_and_read
 
 
-def fingerprint(rows: DataFrame, *parameters: object) -> str:
-    """A digest of the rows, in whatever order, and of the parameters applied to them."""
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of the rows, in whatever order they come."""
     values = [F.col(name) for name in rows.columns]
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(28,0)")
-    content = tuple(rows.agg(F.count("*"), F.sum(row_hash)).first())
-    return digest(rows.dtypes, content, *parameters)
+    row_hash = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(28,0)")
+    return digest(rows.dtypes, tuple(rows.agg(F.count("*"), F.sum(row_hash)).first()))
 
 
 def digest(*parameters: object) -> str:
+    """A short name that changes whenever one of the parameters does."""
     return hashlib.sha256(repr(parameters).encode()).hexdigest()[:24]
 
 
@@ -38,67 +38,74 @@ class StageStore:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder.rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self._stages: dict[str, DataFrame] = {}
 
-    def names(self) -> list[str]:
-        return sorted(self._attempts())
-
-    def read(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            attempt = self._attempts()[name]
-            self._opened[name] = self._spark.read.parquet(f"{self._folder}/{attempt}")
-        return self._opened[name]
-
-    def read_all(self) -> DataFrame:
-        """The rows of all tables together, for a store used as an append-only output."""
-        paths = [f"{self._folder}/{attempt}" for attempt in self._attempts().values()]
-        if not paths:
-            raise FileNotFoundError(f"Nothing has been committed to {self._folder}")
-        return self._spark.read.parquet(*paths)
+    def paths(self) -> dict[str, str]:
+        """The folder of each committed table, in order of their names."""
+        markers = files.children(self._spark, f"{self._folder}/_committed")
+        return {marker.rpartition(".")[0]: f"{self._folder}/{marker}" for marker in markers}
 
     def commit(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the rows. If a name is committed twice, only one of its tables counts."""
         attempt = f"{name}.{uuid.uuid4().hex}"
         stored = write_and_read(rows, f"{self._folder}/{attempt}")
         files.write_text(self._spark, f"{self._folder}/_committed/{attempt}", "")
-        self._opened[name] = stored
         return stored
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table of that name; ``build`` runs only if there is none."""
-        return self.read(name) if name in self._attempts() else self.commit(name, build())
+        if name not in self._stages:
+            path = self.paths().get(name)
+            stored = self._spark.read.parquet(path) if path else self.commit(name, build())
+            self._stages[name] = stored
+        return self._stages[name]
+
+    def read_all(self) -> DataFrame:
+        """The rows of all tables together, for a store used as an append-only output."""
+        if not (paths := self.paths()):
+            raise FileNotFoundError(f"Nothing has been committed to {self._folder}")
+        return self._spark.read.parquet(*paths.values())
 
     def within(self, name: str) -> "StageStore":
         """A separate store in a subfolder."""
         return StageStore(self._spark, f"{self._folder}/{name}")
 
-    def _attempts(self) -> dict[str, str]:
-        markers = files.children(self._spark, f"{self._folder}/_committed")
-        return {marker.rpartition(".")[0]: marker for marker in markers}
-
 
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the upserts made since.
 
-    An upsert writes only the changed rows. After ``max_upserts`` of them the next one writes a
+    An upsert writes only the changed rows. Every ``max_upserts`` of them are folded into a
     new snapshot, which bounds the work of a reader. Keys must not be null.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, keys: Sequence[str], max_upserts: int = 16
     ):
+        self._spark = spark
         self._store = StageStore(spark, folder)
         self._folder = folder
         self._keys = list(keys)
         self._max_upserts = max_upserts
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return bool(self._store.names())
+        return bool(self._store.paths())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        if not self.exists():
+        if not (live := self._live_folders()):
             raise FileNotFoundError(f"Nothing has been committed to {self._folder}")
-        return self._merge([self._store.read(name) for name in self._live_versions()])
+        self._schema = self._schema or self._spark.read.parquet(live[0]).schema
+        reader = self._spark.read.schema(self._schema)
+        snapshot, *upserts = live
+        if not upserts:
+            return reader.parquet(snapshot)
+        newest = changed = reader.parquet(*upserts)
+        if len(upserts) > 1:
+            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_metadata.file_path"))
+            newest = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        unchanged = reader.parquet(snapshot).join(changed, self._keys, "left_anti")
+        return unchanged.select(self._schema.names).union(newest.select(self._schema.names))
 
     def replace(self, rows: DataFrame) -> None:
         """Publish new content. Readers see the earlier version until it is complete."""
@@ -106,29 +113,22 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, at most one per key, in place of those stored for their keys."""
-        live = self._live_versions()
-        if 0 < len(live) <= self._max_upserts:
-            self._commit("upsert", rows)
-        else:
-            self.replace(self._merge([*map(self._store.read, live), rows]))
+        live = self._live_folders()
+        self._commit("upsert" if live else "snapshot", rows)
+        if len(live) >= self._max_upserts:
+            self.replace(self.read())
 
-    def _commit(self, kind: str, rows: DataFrame) -> None:
-        latest = max((int(name.partition("-")[0]) for name in self._store.names()), default=0)
-        self._store.commit(f"{latest + 1:010d}-{kind}", rows)
-
-    def _live_versions(self) -> list[str]:
-        names = self._store.names()
-        snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
-        return names[max(snapshots, default=0) :]
+    def superseded_folders(self) -> list[str]:
+        """The folders that only readers of earlier versions need, for housekeeping to remove."""
+        return sorted(set(self._store.paths().values()) - set(self._live_folders()))
 
-    def _merge(self, versions: list[DataFrame]) -> DataFrame:
-        snapshot, *upserts = versions
-        if not upserts:
-            return snapshot
-        numbered = [rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(upserts)]
-        changed = reduce(DataFrame.unionByName, numbered)
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_version"))
-        newest = changed.withColumn("_version", F.row_number().over(newest_first))
-        unchanged = snapshot.join(changed.select(*self._keys), self._keys, "left_anti")
-        merged = unchanged.unionByName(newest.where("_version = 1").drop("_version"))
-        return merged.select(*snapshot.columns)
+    def _commit(self, kind: str, rows: DataFrame) -> None:
+        latest = max((int(name.partition("-")[0]) for name in self._store.paths()), default=0)
+        stored = self._store.commit(f"{latest + 1:010d}-{kind}", rows)
+        if kind == "snapshot":
+            self._schema = stored.schema
+
+    def _live_folders(self) -> list[str]:
+        paths = self._store.paths()
+        snapshots = [index for index, name in enumerate(paths) if name.endswith("snapshot")]
+        return list(paths.values())[max(snapshots, default=0) :]

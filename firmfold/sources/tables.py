@@ -70,5 +70,6 @@ def reviewed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pairs with only their ids and verdict."""
-    settled = pair_tables.settled_verdicts(read_table(spark, data_dir, "pair_reviews"))
-    return pair_tables.between(settled, cleaned_records(spark, data_dir))
+    reviews = read_table(spark, data_dir, "pair_reviews")
+    settled = pair_tables.settled_verdicts(reviews)
+    return pair_tables.between(settled, cleaned_records(spark, data_dir), ids_like=reviews)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # A redelivery may come at any later time, so the ids seen so far are never forgotten. RocksDB keeps
-# that state off the heap, and the changelog makes each checkpoint as small as its batch.
+# that state off the heap, the changelog makes each checkpoint as small as its batch, and not
+# counting the stored rows saves one lookup per write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -67,7 +67,8 @@ def start_name_registry(
             latest["raw_name"].alias("latest_raw_name"),
         )
     )
-    return _upsert_totals(spellings, name_registry(mentions.sparkSession, folder), checkpoint, every)
+    registry = name_registry(mentions.sparkSession, folder)
+    return _upsert_totals(spellings, registry, checkpoint, every)
 
 
 def daily_quality(spark: SparkSession, folder: str) -> KeyedTable:
@@ -79,9 +80,9 @@ def start_daily_quality(
     mentions: DataFrame, folder: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the numbers of all, unusable and late mentions per UTC day and source."""
-    seconds = F.unix_seconds(F.coalesce("seen_at", "received_at"))
+    days = F.unix_seconds(F.coalesce("seen_at", "received_at")) / timedelta(days=1).total_seconds()
     delay = F.unix_micros("received_at") - F.unix_micros("seen_at")
-    utc_day = F.date_from_unix_date(F.floor(seconds / timedelta(days=1).total_seconds()).cast("int"))
+    utc_day = F.date_from_unix_date(F.floor(days).cast("int"))
     figures = (
         mentions.select(
             MENTION_ID,
@@ -146,5 +147,5 @@ def _upsert_totals(
     totals: DataFrame, table: KeyedTable, checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Store the groups that each batch changes. They are totals, so storing twice does no harm."""
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    return start(totals.sparkSession, writer, checkpoint, every)
+    writer = totals.writeStream.foreachBatch(lambda rows, _: table.upsert(rows))
+    return start(totals.sparkSession, writer.outputMode("update"), checkpoint, every)
