@@ -65,9 +65,9 @@ _FIRMS = (
 )
 _LEGAL_FORMS = ("", " Ltd", ", Inc.", " Co., Ltd.", " GmbH")
 _ODD_NAMES = (
-    *(None, "", " \t", "　", "***", "- -", "x", "Y", "a b", "ab", "ba", "_", "007", "1e3"),
+    *(None, "", " \t", "\u3000", "***", "- -", "x", "Y", "a b", "ab", "ba", "_", "007", "1e3"),
     *("N/A", "NULL", "NA", "true", 'The "Best" Co', "back\\slash", "two\nlines", "cr\r\nlf"),
-    *("\xa0Padded ", "Café Lune", "Café Lune", "x² Labs 🚚", "endless name " * 90),
+    *("\xa0Padded\u2009", "Cafe\u0301 Lune", "Café Lune", "x² Labs 🚚", "endless name " * 90),
 )
 _COUNTRIES = (*["US"] * 10, *["NA"] * 3, "KR", "KR", " us", "na\xa0", "U.S.", "000", "", None)
 _SOURCES = ("registry", "registry", "webform", "Webform", "", None)

@@ -42,5 +42,5 @@ def _nearly(value: object) -> object:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
