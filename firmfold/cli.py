@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmfold.plans.dedupe import OUTPUT_FORMATS, dedupe_csv
 from firmfold.settings import DEFAULT_SETTINGS, DEFAULT_THRESHOLD, DEFAULT_TRAINING_SAMPLE
 from firmfold.sources.documents import load_model, load_settings
-from firmfold.sources.scratch import scratch_scope
+from firmfold.storage.scratch import scratch_scope
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:

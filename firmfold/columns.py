@@ -6,11 +6,14 @@ COUNTRY = "tv_country_code"
 CLUSTER = "cluster_id"
 PROBABILITY = "match_probability"
 RECORDS = "records"
+MENTION_ID = "mention_id"
+SOURCE = "source_system"
 
 ID_L, ID_R = f"{ID}_l", f"{ID}_r"
 NAME_L, NAME_R = f"{NAME}_l", f"{NAME}_r"
 COUNTRY_L, COUNTRY_R = f"{COUNTRY}_l", f"{COUNTRY}_r"
 
+PAIR = [ID_L, ID_R]
 REQUIRED_COLUMNS = (NAME, COUNTRY)
 RESULT_COLUMNS = (
     CLUSTER,

@@ -1,7 +1,5 @@
 """Counting pairs, taking ratios and drawing repeatable random numbers."""
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,9 +28,3 @@ def uniform_draw(seed: int, *columns: Column | str) -> Column:
     Unlike ``rand``, it is the same for any partitioning and when a lost task runs again.
     """
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
-
-
-def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
-    """Unfold one row into several, each given as column names with expressions or constants."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
-    return F.inline(F.array(*structs))

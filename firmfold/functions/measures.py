@@ -25,12 +25,12 @@ _SHORT = 64
 # Symbol numbers are looked up in digits of this base, a power of two.
 _BASE = 64
 
-# To bound what two texts share, symbols are sorted into bins. The first uses of each bin become
-# flags, whose overlaps one matrix product counts for all pairs.
+# To bound what two texts share, their symbols are sorted into this many bins, a power of two.
 _BINS = 32
-_FLAGGED_USES = 4
+_MAX_FLAGGED_USES = 4
+_RARE_FLAG_SHARE = 0.02
 
-_FLOAT32_SLACK = 1e-4
+FLOAT32_SLACK = 1e-4
 
 
 class Measure(Protocol):
@@ -82,28 +82,42 @@ class Sequences:
         """The symbols, numbered from 1 without gaps."""
         return np.cumsum(np.bincount(self._symbols) > 0, dtype=np.int32).take(self._symbols)
 
-    @cached_property
-    def padded(self) -> np.ndarray:
-        """One row of leading symbols per text, padded with 0."""
-        rows = sliding_window_view(np.pad(self.renumbered, (0, _SHORT)), _SHORT)[self.starts]
-        rows *= np.arange(_SHORT) < self.lengths[:, None]
+    def leading(self, chosen: np.ndarray | slice, width: int) -> np.ndarray:
+        """The first ``width`` renumbered symbols of each chosen text, padded with 0."""
+        rows = self._onward[self.starts[chosen], :width]
+        rows *= np.arange(width) < self.lengths[chosen, None]
         return rows
 
     @cached_property
-    def _bin_uses(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per text: a flag for each of a bin's first uses, the further uses, and if it has any."""
-        cells = self.owners * _BINS + self._symbols % _BINS
-        uses = np.bincount(cells, minlength=len(self.texts) * _BINS).reshape(-1, _BINS)
-        flags = np.hstack([uses > earlier for earlier in range(_FLAGGED_USES)])
-        further = np.int32(uses - _FLAGGED_USES).clip(min=0)
-        return flags[:, flags.any(axis=0)].astype(np.float32, "C"), further, further.any(axis=1)
+    def _onward(self) -> np.ndarray:
+        return sliding_window_view(np.pad(self.renumbered, (0, _SHORT)), _SHORT)
+
+    @cached_property
+    def _bin_uses(self) -> np.ndarray:
+        cells = self.owners * _BINS + (self._symbols & (_BINS - 1))
+        uses = np.bincount(cells, minlength=len(self.texts) * _BINS)
+        return uses.astype(np.int32).reshape(-1, _BINS)
+
+    @cached_property
+    def _features(self) -> np.ndarray:
+        """Rows whose product is at least the number of symbols that two texts have in common.
+
+        A flag says that a text uses a bin at least once, twice and so on. The uses that have no
+        flag can add at most the smaller of their two counts, so at most the root of their product.
+        """
+        flags = np.hstack([self._bin_uses > earlier for earlier in range(_MAX_FLAGGED_USES)])
+        flags = flags[:, np.count_nonzero(flags, axis=0) > _RARE_FLAG_SHARE * len(flags)]
+        unflagged = self.lengths - np.count_nonzero(flags, axis=1)
+        return np.hstack([flags, np.sqrt(unflagged)[:, None]], dtype=np.float32).copy("C")
 
     def most_shared(self, rows: slice, columns: slice) -> np.ndarray:
-        """An upper bound on the symbols that each pair of the two ranges has in common."""
-        flags, further, has_further = self._bin_uses
-        shared = flags[rows] @ flags[columns].T
-        a, b = np.ix_(has_further[rows], has_further[columns])
-        shared[a, b] += np.minimum(further[rows][a], further[columns][b]).sum(axis=2)
+        """An upper bound, to float32 precision, on the symbols that each pair has in common."""
+        shared = self._features[rows] @ self._features[columns].T
+
+        # Long texts are costly to measure, so they get the tighter bound of counting bin by bin.
+        for matrix, own, others in ((shared, rows, columns), (shared.T, columns, rows)):
+            for long in np.flatnonzero(self.lengths[own] > _SHORT):
+                matrix[long] = np.minimum(self._bin_uses[own][long], self._bin_uses[others]).sum(1)
         return shared
 
     def measure(
@@ -129,9 +143,10 @@ class Equality:
     """1 for equal values and 0 for others. Null equals nothing."""
 
     def __init__(self, values: pa.Array):
-        codes = values.dictionary_encode().indices
-        self._as_left = codes.fill_null(-1).to_numpy()
-        self._as_right = codes.fill_null(-2).to_numpy()
+        encoded = values.dictionary_encode()
+        narrow = np.min_scalar_type(-2 - len(encoded.dictionary))
+        self._as_left = encoded.indices.fill_null(-1).to_numpy().astype(narrow)
+        self._as_right = encoded.indices.fill_null(-2).to_numpy().astype(narrow)
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._as_left[left] == self._as_right[right]
@@ -218,7 +233,7 @@ class JaroWinkler(Jaro):
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         similarity = super().between(left, right)
         close = np.flatnonzero(similarity > BONUS_ABOVE)
-        a, b = (self._texts.padded[side[close], :MAX_PREFIX] for side in (left, right))
+        a, b = (self._texts.leading(side[close], MAX_PREFIX) for side in (left, right))
         prefix = np.cumprod((a == b) & (a > 0), axis=1).sum(axis=1)
         similarity[close] += prefix * PREFIX_SCALE * (1 - similarity[close])
         return similarity
@@ -227,15 +242,19 @@ class JaroWinkler(Jaro):
         """Jaro is at most (m/|a| + m/|b| + 1) / 3, and only equal initials can earn a bonus."""
         bonus = MAX_PREFIX * PREFIX_SCALE
         with_bonus = min(cutoff, max(BONUS_ABOVE, (cutoff - bonus) / (1 - bonus)))
-        lengths, initials = self._texts.lengths, self._texts.padded[:, 0]
-        inverses = (1 / np.float32(lengths[side].clip(min=1)) for side in (rows, columns))
+        inverse_lengths, initials = self._inverse_lengths_and_initials
         shares = self._texts.most_shared(rows, columns)
-        shares *= np.add.outer(*inverses)
-        hopeful = np.equal.outer(initials[rows], initials[columns].copy())
-        hopeful &= shares >= 3 * with_bonus - 1 - _FLOAT32_SLACK
-        hopeful |= shares >= 3 * cutoff - 1 - _FLOAT32_SLACK
+        shares *= np.add.outer(inverse_lengths[rows], inverse_lengths[columns])
+        hopeful = np.equal.outer(initials[rows], initials[columns])
+        hopeful &= shares >= 3 * with_bonus - 1 - FLOAT32_SLACK
+        hopeful |= shares >= 3 * cutoff - 1 - FLOAT32_SLACK
         return hopeful
 
+    @cached_property
+    def _inverse_lengths_and_initials(self) -> tuple[np.ndarray, np.ndarray]:
+        initials = self._texts.leading(slice(None), 1).ravel().astype(np.uint8)
+        return 1 / np.float32(self._texts.lengths.clip(min=1)), initials
+
 
 class Jaccard:
     """Intersection over union of the sets of symbols of two texts."""
@@ -256,7 +275,7 @@ class Jaccard:
 
     def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
         """Jaccard reaches t exactly if the intersection has t / (1 + t) of the two sizes."""
-        share = cutoff / (1 + cutoff) - _FLOAT32_SLACK
+        share = cutoff / (1 + cutoff) - FLOAT32_SLACK
         needed = (np.float32(share * self._sets.lengths[side]) for side in (rows, columns))
         return self._sets.most_shared(rows, columns) >= np.add.outer(*needed)
 
@@ -265,8 +284,9 @@ class Jaccard:
         return len(set(a) & set(b)) / len(set(a) | set(b))
 
     def _of_short_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        sizes, padded = self._sets.lengths, self._sets.padded
-        merged = np.sort(np.hstack([padded[side, : sizes[side].max()] for side in (a, b)]))
+        sizes = self._sets.lengths
+        merged = np.hstack([self._sets.leading(side, sizes[side].max()) for side in (a, b)])
+        merged.sort()
         shared = np.count_nonzero((merged[:, 1:] == merged[:, :-1]) & (merged[:, 1:] > 0), axis=1)
         return shared / (sizes[a] + sizes[b] - shared)
 

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import CLUSTER, ID, ID_L, ID_R
 from firmfold.functions.local_graphs import dense_ranks, unite
+from firmfold.joins.skew import join_both_ends, join_lookup
 from firmfold.limits import TASK_EDGES
-from firmfold.operators.skew import join_both_ends, join_lookup
-from firmfold.sources.scratch import materialize, scratch_scope
-from firmfold.sources.stores import StageStore
+from firmfold.storage.scratch import materialize, scratch_scope
+from firmfold.storage.stores import StageStore
 
 
 class NotSettledError(RuntimeError):
@@ -137,11 +137,11 @@ def _stars(held: list[pa.RecordBatch], by: Sequence[str], with_centres: bool) ->
 
 def _choose_merges(graph: DataFrame, by: Sequence[str], step: int) -> DataFrame:
     """For each node, the ``target`` that ranks first among itself and its neighbours."""
-    ranked = [F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias(ID)) for end in (ID_L, ID_R)]
+    first = f"if(xxhash64({step}, {ID_L}) <= xxhash64({step}, {ID_R}), {ID_L}, {ID_R}) AS first"
     return (
-        graph.select(*by, F.least(*ranked).alias("first"), F.explode(F.array(ID_L, ID_R)).alias(ID))
+        graph.selectExpr(*by, first, f"explode(array({ID_L}, {ID_R})) AS {ID}")
         .groupBy(*by, ID)
-        .agg(F.min("first")[ID].alias("target"))
+        .agg(F.expr(f"min_by(first, xxhash64({step}, first)) AS target"))
     )
 
 

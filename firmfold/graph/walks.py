@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.columns import CLUSTER, ID, ID_L, ID_R
+from firmfold.columns import CLUSTER, ID, ID_L, ID_R, PAIR
 from firmfold.functions.arithmetic import uniform_draw
 from firmfold.functions.local_graphs import relax
+from firmfold.graph.components import assign_clusters, connected_components
+from firmfold.joins.skew import join_both_ends, join_lookup
 from firmfold.limits import TASK_EDGES
-from firmfold.operators.components import assign_clusters, connected_components
-from firmfold.operators.pair_tables import PAIR
-from firmfold.operators.skew import join_both_ends, join_lookup
-from firmfold.sources.scratch import materialize, scratch_scope
+from firmfold.storage.scratch import materialize, scratch_scope
 
 _EDGES_WORTH_A_TASK = 5_000
 _CUT_RATE_GROWTH = 8

@@ -18,20 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.columns import NAME, NAME_L, NAME_R
+from firmfold.joins.skew import join_lookup
+from firmfold.joins.tile_grading import tile_edit_candidates
+from firmfold.joins.tiles import Tiling, join_blocks, once_per_pair
 from firmfold.limits import TILE_ROWS
-from firmfold.operators.skew import join_lookup
-from firmfold.operators.tile_grading import tile_edit_candidates
-from firmfold.operators.tiles import Tiling, join_blocks, once_per_pair
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 _BLOCK = "_block"
 
 # The signatures of a name cost about as much as screening it against this many tiles' rows.
-_SIGNATURE_COST_IN_TILES = 12
+_SIGNATURE_COST_IN_TILES = 4
 
 # A block is crowded from this share of a tile's rows. Cutting it pays if that leaves less than this
 # share of its pairs.
-_CROWDED_SHARE = 1 / 4
+_CROWDED_SHARE = 1 / 8
 _WORTHWHILE_SHARE = 1 / 4
 
 

@@ -12,7 +12,7 @@ from firmfold.columns import RECORDS
 from firmfold.functions.local_graphs import dense_ranks
 from firmfold.functions.measures import Equality, Measure
 from firmfold.functions.similarity import BATCH_MEASURES
-from firmfold.operators.tiles import BOTH, LEFT, RIGHT, SIDE
+from firmfold.joins.tiles import BOTH, LEFT, RIGHT, SIDE
 from firmfold.settings import EXACT, Comparison, Pattern, all_patterns
 
 # Pairs are screened in slabs that fit a processor's cache, and graded in batches that are large
@@ -61,7 +61,10 @@ class Pack:
             for offset in range(first[active].min(), last, _SLAB_COLUMNS):
                 columns = slice(offset, min(offset + _SLAB_COLUMNS, last))
                 partners = np.arange(columns.start, columns.stop, dtype=np.int32)
-                yield Slab(rows, columns, (partners >= first) & (partners < end))
+                if first.max() <= columns.start and columns.stop <= end.min():
+                    yield Slab(rows, columns, np.ones((len(first), len(partners)), bool))
+                else:
+                    yield Slab(rows, columns, (partners >= first) & (partners < end))
 
 
 class GradedPairs(NamedTuple):

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, NAME
 from firmfold.functions.text import words
-from firmfold.operators.skew import join_lookup
-from firmfold.operators.tiles import join_blocks
-from firmfold.sources.scratch import materialize
+from firmfold.joins.skew import join_lookup
+from firmfold.joins.tiles import join_blocks
+from firmfold.storage.scratch import materialize
 
 
 def shared_word_pairs(names: DataFrame, cutoff: float) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql.types import AtomicType, StructType
 
 from firmfold.columns import ID, NAME, RECORDS
 from firmfold.functions.local_graphs import dense_ranks, unite
-from firmfold.functions.measures import Sequences
+from firmfold.functions.measures import FLOAT32_SLACK, Sequences
+from firmfold.joins.packs import Grader, Pack
+from firmfold.joins.tiles import IS_CUT, TILE, Tiling
 from firmfold.limits import TILE_ROWS
-from firmfold.operators.packs import Grader, Pack
-from firmfold.operators.tiles import IS_CUT, TILE, Tiling
 from firmfold.settings import Comparison, Pattern, all_patterns
 
 _PATTERN = "_pattern"
@@ -122,7 +122,7 @@ def tile_edit_candidates(tiling: Tiling, max_edits: int) -> DataFrame:
 
     def list_candidates(pack: Pack) -> Iterator[dict]:
         names = Sequences.of_characters(pack.rows[NAME])
-        untouched = np.float32(names.lengths - max_edits)
+        untouched = np.float32(names.lengths - max_edits - FLOAT32_SLACK)
         for slab in pack.slabs():
             needed = np.maximum.outer(untouched[slab.rows], untouched[slab.columns])
             hopeful = slab.paired & (names.most_shared(slab.rows, slab.columns) >= needed)

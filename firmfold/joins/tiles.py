@@ -15,21 +15,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.columns import ID_L, ID_R, RECORDS
+from firmfold.joins.skew import join_lookup
 from firmfold.limits import TILE_ROWS
-from firmfold.operators.skew import join_lookup
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 TILE, SIDE, IS_CUT = "_tile", "_side", "_is_cut"
 
 # Within a tile, LEFT rows pair with RIGHT rows, and BOTH rows pair with each other.
 LEFT, BOTH, RIGHT = -1, 0, 1
 
-_SAMPLED_ROWS_PER_CHUNK = 128
+_SAMPLED_ROWS_PER_CHUNK = 200
 
 # Each row is copied once per chunk of the opposite side. So once a block has this many chunks,
 # which is enough to spread it, the chunks grow, up to this multiple of their usual size.
-_CHUNKS_BEFORE_GROWTH = 12
-_MAX_CHUNK_GROWTH = 8
+_CHUNKS_BEFORE_GROWTH = 8
+_MAX_CHUNK_GROWTH = 4
 
 # Work is measured in pairs; moving one row costs about as much as screening this many.
 _PAIRS_PER_ROW = 100

@@ -20,10 +20,10 @@ class Limit:
 
 
 # Rows on each side of a tile; larger blocks are cut into several tiles.
-TILE_ROWS = Limit("spark.firmfold.tileRows", 2_048)
+TILE_ROWS = Limit("spark.firmfold.tileRows", 4_096)
 
 # Edges that one task may walk in memory; larger graphs are contracted or cut first.
-TASK_EDGES = Limit("spark.firmfold.taskEdges", 500_000)
+TASK_EDGES = Limit("spark.firmfold.taskEdges", 1_000_000)
 
 # Rows of one join key that one task may receive; heavier keys are salted.
 KEY_ROWS = Limit("spark.firmfold.keyRows", 20_000)

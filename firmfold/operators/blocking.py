@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from firmfold.columns import ID_L, ID_R
 from firmfold.conditions import either_way, on_side
 from firmfold.functions.similarity import register_sql_functions
-from firmfold.operators.edit_join import pairs_within_edits, within_edits
-from firmfold.operators.skew import join_lookup
-from firmfold.operators.tiles import Tiling, all_pairs
+from firmfold.joins.edit_distance import pairs_within_edits, within_edits
+from firmfold.joins.skew import join_lookup
+from firmfold.joins.tiles import Tiling, all_pairs
 from firmfold.settings import BlockingRule
 
 

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.columns import CLUSTER, ID, ID_L, ID_R, PROBABILITY, RECORDS
+from firmfold.columns import CLUSTER, ID, ID_L, ID_R, PAIR, PROBABILITY, RECORDS
+from firmfold.graph.components import assign_clusters, connected_components
+from firmfold.joins.skew import join_both_ends, join_lookup
 from firmfold.model import Model
-from firmfold.operators.components import assign_clusters, connected_components
 from firmfold.operators.matching import match_links
-from firmfold.operators.pair_tables import PAIR, between, match_edges, matching_rows
+from firmfold.operators.pair_tables import between, match_edges, matching_rows
 from firmfold.operators.representatives import as_result, with_representatives
-from firmfold.operators.skew import join_both_ends, join_lookup
 from firmfold.settings import DEFAULT_THRESHOLD, Settings
-from firmfold.sources.scratch import materialize
-from firmfold.sources.stores import StageStore, fingerprint
+from firmfold.storage.scratch import materialize
+from firmfold.storage.stores import StageStore, fingerprint
 
 
 def cluster_records(

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from firmfold.columns import ID_L, ID_R, PROBABILITY, RECORDS
 from firmfold.functions.arithmetic import pair_count
 from firmfold.functions.similarity import register_sql_functions
+from firmfold.joins.tile_grading import tile_best_partners, tile_counts, tile_links, tile_pairs
+from firmfold.joins.tiles import Tiling
 from firmfold.operators.blocking import covering_rules, pairs_of_rule, union_without_repeats
 from firmfold.operators.comparison import grade, pattern_number
-from firmfold.operators.tile_grading import tile_best_partners, tile_counts, tile_links, tile_pairs
-from firmfold.operators.tiles import Tiling
 from firmfold.settings import EXACT, BlockingRule, Comparison, Level, Pattern, all_patterns
 
 

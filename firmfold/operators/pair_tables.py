@@ -7,12 +7,10 @@ was delivered, where sampling needs no shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.columns import ID, ID_L, ID_R, PROBABILITY
-from firmfold.operators.skew import join_both_ends
+from firmfold.columns import ID, ID_L, ID_R, PAIR, PROBABILITY
+from firmfold.joins.skew import join_both_ends
 from firmfold.settings import DEFAULT_THRESHOLD, require_threshold
 
-PAIR = [ID_L, ID_R]
-
 
 def unordered(pairs: DataFrame) -> DataFrame:
     """The rows with two different, non-null ids, with the smaller id on the left."""

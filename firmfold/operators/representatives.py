@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.columns import CLUSTER, COUNTRY, ID, NAME, RESULT_COLUMNS
-from firmfold.operators.skew import join_lookup
+from firmfold.joins.skew import join_lookup
 
 
 def representative(*fields: str) -> Column:

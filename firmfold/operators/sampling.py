@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import ID
 from firmfold.functions.arithmetic import uniform_draw
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 DEFAULT_SEED = 42
 

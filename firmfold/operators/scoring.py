@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import ID, ID_L, ID_R, PROBABILITY, RECORDS, REQUIRED_COLUMNS
 from firmfold.conditions import columns_used
+from firmfold.functions.rows import small_table
 from firmfold.functions.similarity import register_sql_functions
+from firmfold.joins.skew import join_lookup
 from firmfold.model import Model
 from firmfold.operators.blocking import match_key, sharing_a_block
 from firmfold.operators.cleaning import distinct_spellings, require_columns
 from firmfold.operators.comparison import pattern_number
 from firmfold.operators.matching import best_partners, graded_pairs
-from firmfold.operators.skew import join_lookup
 from firmfold.settings import DEFAULT_SETTINGS, DEFAULT_THRESHOLD, Settings
-from firmfold.sources.scratch import materialize
-from firmfold.sources.tables import small_table
+from firmfold.storage.scratch import materialize
 
 
 def matching_columns(records: DataFrame, settings: Settings) -> list[str]:

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, COUNTRY_L, ID, NAME, NAME_L, NAME_R
 from firmfold.functions.similarity import jaro_winkler
+from firmfold.joins.skew import join_lookup
 from firmfold.operators.matching import graded_pairs
-from firmfold.operators.skew import join_lookup
 from firmfold.settings import BlockingRule, Comparison, Level, minhash_rule
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 # About the Jaccard similarity that the bags of characters of two unrelated names have.
 _UNRELATED_OVERLAP = 0.45

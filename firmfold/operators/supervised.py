@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from firmfold.columns import COUNTRY_L, COUNTRY_R, NAME_L, NAME_R, PROBABILITY
 from firmfold.functions.similarity import jaccard_chars, jaccard_tokens, jaro_winkler
 from firmfold.functions.text import words
-from firmfold.sources.scratch import materialize, scratch_scope
+from firmfold.storage.scratch import materialize, scratch_scope
 
 _REGULARISATION = 0.01
 

@@ -29,7 +29,7 @@ from firmfold.settings import (
     Pattern,
     Settings,
 )
-from firmfold.sources.scratch import materialize, scratch_scope
+from firmfold.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, ID, NAME
 from firmfold.operators.cleaning import require_columns
-from firmfold.sources.scratch import materialize, scratch_scope
-from firmfold.sources.stores import KeyedTable
+from firmfold.storage.scratch import materialize, scratch_scope
+from firmfold.storage.stores import KeyedTable
 
 # What orders the changes of one record. Both are null for a record that has never changed.
 VERSION = ("changed_at", "last_change_id")

@@ -29,11 +29,11 @@ from firmfold.settings import (
     Settings,
     require_threshold,
 )
-from firmfold.sources import files
 from firmfold.sources.csv_delivery import OWN_ID, load_delivery
 from firmfold.sources.csv_lines import FILE, read_csv_lines
 from firmfold.sources.results import write_result_csv
-from firmfold.sources.scratch import Keep, materialize, scratch_scope, write_and_read
+from firmfold.storage import files
+from firmfold.storage.scratch import Keep, materialize, scratch_scope, write_and_read
 
 log = logging.getLogger(__name__)
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.columns import CLUSTER, COUNTRY, ID, ID_L, NAME, RECORDS
+from firmfold.graph.components import assign_clusters, connected_components
 from firmfold.model import Model
 from firmfold.operators.cleaning import distinct_spellings
-from firmfold.operators.components import assign_clusters, connected_components
 from firmfold.operators.matching import best_partners, match_links
 from firmfold.operators.representatives import representative
 from firmfold.operators.scoring import matching_columns
 from firmfold.settings import DEFAULT_THRESHOLD, Settings
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 
 def unknown_companies(

@@ -1,6 +1,6 @@
 """Keep clusters and representatives up to date as records are added, changed and deleted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.columns import (
@@ -16,17 +16,17 @@ from firmfold.columns import (
     NAME_R,
     RESULT_COLUMNS,
 )
+from firmfold.joins.skew import join_lookup
 from firmfold.model import Model
 from firmfold.operators.blocking import sharing_a_block
 from firmfold.operators.cleaning import clean_records, distinct_spellings, is_usable
 from firmfold.operators.clustering import cluster_spellings, spread_over_records
 from firmfold.operators.matching import graded_pairs
 from firmfold.operators.scoring import matching_columns
-from firmfold.operators.skew import join_lookup
 from firmfold.plans.changes import VERSION, effective_changes, never_changed
 from firmfold.settings import DEFAULT_THRESHOLD, Settings
-from firmfold.sources.scratch import materialize, scratch_scope
-from firmfold.sources.stores import KeyedTable, digest
+from firmfold.storage.scratch import materialize, scratch_scope
+from firmfold.storage.stores import KeyedTable, digest
 
 _LEFT, _RIGHT = [NAME_L, COUNTRY_L], [NAME_R, COUNTRY_R]
 _RECORD = [ID, NAME, COUNTRY, *VERSION]
@@ -71,7 +71,7 @@ class IncrementalClusters:
             self._members.replace(spread_over_records(records, clustered, keep=VERSION))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply one batch of changes, clustering again only the clusters that it touches."""
+        """Apply one batch: cluster again what it touches, and write the rows that this alters."""
         members = self._members.read()
         with scratch_scope(self._spark):
             changed = materialize(effective_changes(changes, members, keep=[CLUSTER]))
@@ -84,9 +84,11 @@ class IncrementalClusters:
             touched = self._link_arrivals(arrived, present).union(changed.select(CLUSTER))
             affected = join_lookup(present, touched.distinct(), [CLUSTER], "left_semi")
             staying = affected.join(changed, ID, "left_anti")
+            staying = staying.select(*_RECORD, _outcome().alias("before"))
 
-            reclustered = self._recluster(materialize(staying.select(_RECORD).unionByName(arrived)))
-            self._members.upsert(reclustered.unionByName(gone, allowMissingColumns=True))
+            records = materialize(staying.unionByName(arrived, allowMissingColumns=True))
+            altered = self._recluster(records).where(~_outcome().eqNullSafe(F.col("before")))
+            self._members.upsert(altered.drop("before").unionByName(gone, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The current result rows."""
@@ -113,4 +115,10 @@ class IncrementalClusters:
         for end, spelling in ((ID_L, _LEFT), (ID_R, _RIGHT)):
             side = spellings.select(ID, NAME, COUNTRY).toDF(end, *spelling)
             links = join_lookup(links, side, spelling, keys_like=stored)
-        return spread_over_records(records, cluster_spellings(spellings, links), keep=VERSION)
+        clustered = cluster_spellings(spellings, links)
+        return spread_over_records(records, clustered, keep=[*VERSION, "before"])
+
+
+def _outcome() -> Column:
+    """What clustering decides about a record."""
+    return F.struct(*(name for name in RESULT_COLUMNS if name not in _RECORD))

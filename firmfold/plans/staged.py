@@ -12,8 +12,8 @@ from firmfold.operators.matching import graded_pairs
 from firmfold.operators.representatives import attach_representatives
 from firmfold.operators.scoring import matching_columns, score
 from firmfold.settings import DEFAULT_SETTINGS, DEFAULT_THRESHOLD, Settings
-from firmfold.sources.scratch import scratch_scope
-from firmfold.sources.stores import StageStore, digest, fingerprint
+from firmfold.storage.scratch import scratch_scope
+from firmfold.storage.stores import StageStore, digest, fingerprint
 
 
 class StagedRun:

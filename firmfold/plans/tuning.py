@@ -17,17 +17,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmfold.columns import CLUSTER, COUNTRY, ID, NAME, RECORDS, REQUIRED_COLUMNS
+from firmfold.columns import CLUSTER, COUNTRY, ID, NAME, PAIR, RECORDS, REQUIRED_COLUMNS
 from firmfold.functions.arithmetic import uniform_draw
+from firmfold.functions.rows import small_table
+from firmfold.graph.components import connected_components
+from firmfold.joins.skew import join_both_ends, join_lookup
 from firmfold.model import HAND_SET_MODEL, Model
 from firmfold.operators.blocking import admits
 from firmfold.operators.cleaning import distinct_spellings
 from firmfold.operators.comparison import grade
-from firmfold.operators.components import connected_components
 from firmfold.operators.matching import match_links
-from firmfold.operators.pair_tables import PAIR
 from firmfold.operators.sampling import DEFAULT_SEED
-from firmfold.operators.skew import join_both_ends, join_lookup
 from firmfold.operators.training import level_shares, random_pair_counts
 from firmfold.settings import (
     COUNTRY_COMPARISON,
@@ -43,8 +43,7 @@ from firmfold.settings import (
     name_comparison,
     prefix_rule,
 )
-from firmfold.sources.scratch import materialize, scratch_scope
-from firmfold.sources.tables import small_table
+from firmfold.storage.scratch import materialize, scratch_scope
 
 BLOCKINGS = {
     "strict": (prefix_rule(3),),
@@ -70,7 +69,11 @@ _REPORT_SCHEMA = (
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The named alternatives to combine. m is tried both hand-set and measured on the verdicts."""
+    """The named alternatives to combine.
+
+    u is always measured on random pairs. m is tried at its starting values and as measured on the
+    confirmed matches.
+    """
 
     blockings: Mapping[str, Sequence[BlockingRule]] = field(default_factory=BLOCKINGS.copy)
     cutoffs: Mapping[str, Comparison] = field(default_factory=CUTOFFS.copy)
@@ -119,9 +122,7 @@ class _Accuracy(NamedTuple):
         return (1 + weight_of_recall) * self.precision * self.recall / divisor if divisor else 0.0
 
 
-CURRENT = Trial(
-    "default", "default", "hand_set", DEFAULT_THRESHOLD, DEFAULT_SETTINGS, HAND_SET_MODEL
-)
+CURRENT = Trial("default", "default", "given", DEFAULT_THRESHOLD, DEFAULT_SETTINGS, HAND_SET_MODEL)
 
 
 def tune(
@@ -178,7 +179,7 @@ def _finalists(records: DataFrame, labelled: DataFrame, space: SearchSpace) -> l
         confirmed[tuple(row[gamma] for gamma in gammas)] += row["count"] * row.verdict
     u = level_shares(random_pair_counts(records, comparisons), comparisons)
     m_sources = {
-        "hand_set": {comparison.name: comparison.starting_m for comparison in comparisons},
+        "starting": {comparison.name: comparison.starting_m for comparison in comparisons},
         "reviews": level_shares(confirmed, comparisons),
     }
 

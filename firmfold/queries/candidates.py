@@ -3,23 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.columns import COUNTRY, COUNTRY_L, COUNTRY_R, NAME_L, NAME_R, RECORDS
-from firmfold.operators import word_join
+from firmfold.columns import (
+    COUNTRY,
+    COUNTRY_L,
+    COUNTRY_R,
+    MENTION_ID,
+    NAME_L,
+    NAME_R,
+    PAIR,
+    RECORDS,
+)
+from firmfold.joins import shared_words
 from firmfold.operators.blocking import admits, candidate_pairs, pairs_of_rule
 from firmfold.operators.cleaning import distinct_spellings
-from firmfold.operators.pair_tables import PAIR
-from firmfold.reports import blocking
-from firmfold.settings import COUNTRY_RULE, DEFAULT_RULES, edit_rule, prefix_rule
-from firmfold.sources.documents import bundled_settings
-from firmfold.sources.scratch import materialize
-from firmfold.sources.tables import (
-    MENTION_ID,
+from firmfold.queries.inputs import (
     cleaned_mention_rows,
     cleaned_mentions,
     cleaned_records,
     mentioned_names,
     reviewed_pairs,
 )
+from firmfold.reports import blocking
+from firmfold.settings import COUNTRY_RULE, DEFAULT_RULES, edit_rule, prefix_rule
+from firmfold.sources.documents import bundled_settings
+from firmfold.storage.scratch import materialize
 
 
 def candidate_pairs_primary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +59,7 @@ def near_spelling_pairs(spark: SparkSession, data_dir: str, max_edits: int = 3)
 
 def shared_word_pairs(spark: SparkSession, data_dir: str, cutoff: float = 0.7) -> DataFrame:
     """All pairs of mentioned names of one country that use mostly the same words, in any order."""
-    return word_join.shared_word_pairs(materialize(mentioned_names(spark, data_dir)), cutoff)
+    return shared_words.shared_word_pairs(materialize(mentioned_names(spark, data_dir)), cutoff)
 
 
 def blocking_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

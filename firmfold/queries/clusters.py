@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.columns import CLUSTER, ID, NAME
+from firmfold.graph.components import assign_clusters, connected_components
 from firmfold.operators import clustering, representatives
 from firmfold.operators.cleaning import clean_records
-from firmfold.operators.components import assign_clusters, connected_components
 from firmfold.operators.pair_tables import between, match_edges, matching_rows
+from firmfold.queries.inputs import cleaned_mentions, cleaned_records, verdicts
 from firmfold.reports import clusters, structure
 from firmfold.reports.scores import clustering_accuracy
 from firmfold.settings import DEFAULT_THRESHOLD, SUGGESTED_THRESHOLDS
 from firmfold.sources.results import read_result_csv, write_result_csv
-from firmfold.sources.scratch import materialize, new_folder
-from firmfold.sources.stores import KeyedTable
-from firmfold.sources.tables import cleaned_mentions, cleaned_records, read_table, verdicts
+from firmfold.sources.tables import read_table
+from firmfold.storage.scratch import materialize, new_folder
+from firmfold.storage.stores import KeyedTable
 
 
 def cluster_records(

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.columns import NAME_L, NAME_R
+from firmfold.columns import NAME_L, NAME_R, PAIR
 from firmfold.functions.similarity import add_prefix_bonus, jaccard_chars, jaccard_tokens, jaro
 from firmfold.operators import pair_tables
 from firmfold.operators.cleaning import distinct_spellings
 from firmfold.operators.comparison import grade, level_label
 from firmfold.operators.matching import count_patterns
-from firmfold.operators.pair_tables import PAIR
+from firmfold.queries.inputs import cleaned_records, listed_pairs, reviewed_pairs
 from firmfold.reports import levels
 from firmfold.settings import (
     DEFAULT_COMPARISONS,
@@ -19,8 +19,8 @@ from firmfold.settings import (
     prefix_rule,
 )
 from firmfold.sources.documents import bundled_settings
-from firmfold.sources.scratch import materialize
-from firmfold.sources.tables import cleaned_records, listed_pairs, read_table, reviewed_pairs
+from firmfold.sources.tables import read_table
+from firmfold.storage.scratch import materialize
 
 REVIEWED_CUTOFFS = (0.6, 0.7, 0.75, 0.8, 0.85, 0.9, 0.95)
 

@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmfold.columns import ID
+from firmfold.columns import ID, MENTION_ID
 from firmfold.functions.text import prefix
 from firmfold.operators.similar_names import similar_names
-from firmfold.reports import estimates
-from firmfold.sources.scratch import materialize
-from firmfold.sources.tables import (
-    MENTION_ID,
+from firmfold.queries.inputs import (
     cleaned_mention_rows,
     cleaned_mentions,
     cleaned_records,
     mentioned_names,
-    read_table,
 )
+from firmfold.reports import estimates
+from firmfold.sources.tables import read_table
+from firmfold.storage.scratch import materialize
 
 REPORTED_PERCENTS = (10, 25, 50, 75, 90, 99)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.columns import ID, REQUIRED_COLUMNS
+from firmfold.columns import ID, MENTION_ID, REQUIRED_COLUMNS
 from firmfold.model import HAND_SET_MODEL, Model
 from firmfold.operators.cleaning import require_columns
 from firmfold.operators.similar_names import DEFAULT_BANDING
@@ -13,17 +13,12 @@ from firmfold.plans.dedupe import dedupe_table, deduplicate
 from firmfold.plans.incremental import IncrementalClusters
 from firmfold.plans.staged import StagedRun
 from firmfold.plans.tuning import tune
+from firmfold.queries.inputs import cleaned_mentions, cleaned_records, reviewed_pairs
 from firmfold.reports.clusters import summarise
 from firmfold.settings import DEFAULT_THRESHOLD, STRICT_SETTINGS, Settings, prefix_rule
 from firmfold.sources.documents import bundled_settings, load_settings
-from firmfold.sources.scratch import new_folder
-from firmfold.sources.tables import (
-    MENTION_ID,
-    cleaned_mentions,
-    cleaned_records,
-    read_table,
-    reviewed_pairs,
-)
+from firmfold.sources.tables import read_table
+from firmfold.storage.scratch import new_folder
 
 CHANGE_BATCHES = 3
 

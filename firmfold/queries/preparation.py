@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmfold.columns import COUNTRY, NAME
+from firmfold.columns import COUNTRY, MENTION_ID, NAME
 from firmfold.operators.cleaning import rejected_rows, report_record_count
+from firmfold.queries.inputs import cleaned_records
 from firmfold.reports import quality
 from firmfold.sources.csv_delivery import check_files
-from firmfold.sources.tables import MENTION_ID, cleaned_records, read_table
+from firmfold.sources.tables import read_table
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:

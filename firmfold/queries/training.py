@@ -5,9 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmfold.columns import PROBABILITY
+from firmfold.columns import MENTION_ID, PAIR, PROBABILITY
 from firmfold.model import HAND_SET_MODEL
-from firmfold.operators.pair_tables import PAIR
 from firmfold.operators.sampling import exact_sample
 from firmfold.operators.scoring import parameter_table
 from firmfold.operators.supervised import fit_pair_matcher
@@ -18,6 +17,7 @@ from firmfold.operators.training import (
     random_pair_counts,
     train,
 )
+from firmfold.queries.inputs import cleaned_mentions, cleaned_records, listed_pairs, reviewed_pairs
 from firmfold.reports import levels
 from firmfold.reports.blocking import agreement_rates
 from firmfold.settings import (
@@ -29,15 +29,8 @@ from firmfold.settings import (
     NAME_COMPARISON,
     prefix_rule,
 )
-from firmfold.sources.scratch import materialize
-from firmfold.sources.tables import (
-    MENTION_ID,
-    cleaned_mentions,
-    cleaned_records,
-    listed_pairs,
-    read_table,
-    reviewed_pairs,
-)
+from firmfold.sources.tables import read_table
+from firmfold.storage.scratch import materialize
 
 HELD_OUT_FROM = datetime(2025, 3, 1, tzinfo=UTC)
 

@@ -12,13 +12,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmfold.columns import COUNTRY, ID, NAME, RECORDS, REQUIRED_COLUMNS
-from firmfold.functions.arithmetic import as_rows, pair_count, ratio, total
+from firmfold.columns import COUNTRY, ID, NAME, PAIR, RECORDS, REQUIRED_COLUMNS
+from firmfold.functions.arithmetic import pair_count, ratio, total
+from firmfold.functions.rows import as_rows
 from firmfold.functions.text import prefix
 from firmfold.operators.blocking import admits, with_block_size
-from firmfold.operators.pair_tables import PAIR, between
+from firmfold.operators.pair_tables import between
 from firmfold.settings import BlockingRule
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 # Blocking counts as effective if it leaves less than this share of all pairs.
 EFFECTIVE_SHARE = 0.01

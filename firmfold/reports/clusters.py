@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import CLUSTER, COUNTRY, ID, NAME, RECORDS
 from firmfold.functions.arithmetic import ratio, total
+from firmfold.graph.components import connected_components
+from firmfold.joins.skew import join_lookup
 from firmfold.operators.clustering import edges_by_threshold
-from firmfold.operators.components import connected_components
 from firmfold.operators.pair_tables import match_edges
 from firmfold.operators.representatives import representative
-from firmfold.operators.skew import join_lookup
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 
 def summarise(result: DataFrame, threshold: float) -> DataFrame:

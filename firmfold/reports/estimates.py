@@ -3,20 +3,21 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, COUNTRY_L, COUNTRY_R, ID, NAME, PROBABILITY, RECORDS
 from firmfold.functions.arithmetic import pair_count, total, uniform_draw
+from firmfold.functions.rows import small_table
+from firmfold.joins.skew import join_both_ends
 from firmfold.operators.pair_tables import scored_pairs
 from firmfold.operators.sampling import DEFAULT_SEED
-from firmfold.operators.skew import join_both_ends
 from firmfold.operators.training import blocked_pair_counts
 from firmfold.settings import EXACT, NAME_COMPARISON, BlockingRule, Comparison
-from firmfold.sources.tables import small_table
 
-# 2^14 entries per sketch: exact up to that many values, then a standard error of 0.8 %.
-_DISTINCT_SKETCH_BITS = 14
+# Every task makes a sketch of each group. Groups are split this many ways, so that no single task
+# has to merge the sketches of all others.
+_SLICES = 32
 
 # Quantiles are off by at most this fraction's reciprocal of the rows.
 _QUANTILE_ACCURACY = 1_000
@@ -25,22 +26,29 @@ _QUANTILE_ACCURACY = 1_000
 def distinct_names(records: DataFrame) -> DataFrame:
     """Per country, the exact number of rows and a sketched number of distinct names.
 
-    A theta sketch keeps the smallest hashes, so neither repeats nor row order change it.
+    Each slice of the names has a small HyperLogLog sketch, which neither repeats nor row order
+    change. The slices share no name, so their estimates add up, to a standard error of 0.8 %.
     """
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(NAME, _DISTINCT_SKETCH_BITS))
-    rows = F.count("*").alias("row_count")
-    return records.groupBy(COUNTRY).agg(rows, estimate.alias("distinct_names"))
+    return (
+        records.groupBy(COUNTRY, F.pmod(F.hash(NAME), F.lit(_SLICES)))
+        .agg(F.count("*").alias("rows"), F.approx_count_distinct(NAME, 0.05).alias("names"))
+        .groupBy(COUNTRY)
+        .agg(F.sum("rows").alias("row_count"), F.sum("names").alias("distinct_names"))
+    )
 
 
 def frequent_names(records: DataFrame, share: float = 0.001) -> DataFrame:
     """All names with at least ``share`` of the rows, and none with less than half of that.
 
-    The frequent-items sketch is sized so that counts are off by less than a quarter of ``share``.
+    Each slice of the names has a frequent-items sketch, sized so that its counts are off by less
+    than a quarter of ``share`` even if it holds all the rows.
     """
     listed, tracked = math.ceil(2 / share), math.ceil(12 / share)
     top = F.expr(f"approx_top_k({NAME}, {listed}, {tracked})").alias("top")
     return (
-        records.agg(top, F.count("*").alias("all_rows"))
+        records.groupBy(F.pmod(F.hash(NAME), F.lit(_SLICES)))
+        .agg(top, F.count("*").alias("rows"))
+        .withColumn("all_rows", F.sum("rows").over(Window.partitionBy()))
         .select(F.inline("top"), "all_rows")
         .where(F.col("count") >= 0.75 * share * F.col("all_rows"))
         .select(F.col("item").alias(NAME), F.col("count").alias("estimated_rows"))

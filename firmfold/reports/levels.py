@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmfold.columns import NAME_L, NAME_R
-from firmfold.functions.arithmetic import as_rows, ratio, total
+from firmfold.functions.arithmetic import ratio, total
+from firmfold.functions.rows import as_rows, small_table
 from firmfold.functions.similarity import SIMILARITIES
 from firmfold.operators.cleaning import distinct_spellings
 from firmfold.operators.comparison import grade
@@ -23,8 +24,7 @@ from firmfold.operators.training import (
     level_totals,
 )
 from firmfold.settings import DEFAULT_SETTINGS, BlockingRule, Comparison, Settings
-from firmfold.sources.scratch import materialize, scratch_scope
-from firmfold.sources.tables import small_table
+from firmfold.storage.scratch import materialize, scratch_scope
 
 
 def level_histogram(

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.columns import COUNTRY, ID, NAME, RECORDS
-from firmfold.functions.arithmetic import as_rows, ratio, total
+from firmfold.columns import COUNTRY, ID, NAME, RECORDS, SOURCE
+from firmfold.functions.arithmetic import ratio, total
+from firmfold.functions.rows import as_rows
 from firmfold.functions.text import clean_country, clean_name, or_empty
 from firmfold.operators.cleaning import clean
-from firmfold.sources.scratch import materialize
-
-SOURCE = "source_system"
+from firmfold.storage.scratch import materialize
 
 
 def repeated_ids(records: DataFrame, own_id: str) -> DataFrame:

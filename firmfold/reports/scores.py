@@ -7,16 +7,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmfold.columns import CLUSTER, COUNTRY_L, COUNTRY_R, ID, NAME_L, NAME_R, PROBABILITY
-from firmfold.functions.arithmetic import as_rows, ratio
+from firmfold.columns import CLUSTER, COUNTRY_L, COUNTRY_R, ID, NAME_L, NAME_R, PAIR, PROBABILITY
+from firmfold.functions.arithmetic import ratio
+from firmfold.functions.rows import as_rows
+from firmfold.joins.skew import join_both_ends
 from firmfold.model import Model
 from firmfold.operators.blocking import admits
 from firmfold.operators.comparison import grade
-from firmfold.operators.pair_tables import PAIR, scored_pairs
+from firmfold.operators.pair_tables import scored_pairs
 from firmfold.operators.scoring import score
-from firmfold.operators.skew import join_both_ends
 from firmfold.settings import DEFAULT_THRESHOLD, Settings
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 
 def score_histogram(scored: DataFrame, bins: int = 20) -> DataFrame:

@@ -18,16 +18,18 @@ from firmfold.columns import (
     NAME,
     NAME_L,
     NAME_R,
+    PAIR,
     PROBABILITY,
 )
-from firmfold.functions.arithmetic import as_rows, pair_count, ratio
-from firmfold.operators import graph_walks
+from firmfold.functions.arithmetic import pair_count, ratio
+from firmfold.functions.rows import as_rows
+from firmfold.graph import walks
+from firmfold.joins.skew import join_both_ends, join_lookup
 from firmfold.operators.comparison import grade
-from firmfold.operators.pair_tables import PAIR, scored_pairs
+from firmfold.operators.pair_tables import scored_pairs
 from firmfold.operators.representatives import representative
-from firmfold.operators.skew import join_both_ends, join_lookup
 from firmfold.settings import DEFAULT_COMPARISONS, DEFAULT_THRESHOLD
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 # The lowest default name level that rests on Jaro-Winkler, at 0.75.
 _RESEMBLING_LEVEL = 4
@@ -90,7 +92,7 @@ def hubs(records: DataFrame, edges: DataFrame, top: int) -> DataFrame:
 def bridges(members: DataFrame, edges: DataFrame) -> DataFrame:
     """The matches whose removal alone splits a cluster, with the records left on each side."""
     clustered = _with_cluster(edges, members)
-    found = materialize(clustered.join(graph_walks.bridges(clustered), PAIR))
+    found = materialize(clustered.join(walks.bridges(clustered), PAIR))
     sides = (
         f"if(far_end = {ID}_{side}, far_side, cluster_size - far_side) AS side_{side}"
         for side in "lr"
@@ -102,7 +104,7 @@ def bridges(members: DataFrame, edges: DataFrame) -> DataFrame:
 def chain_depth(members: DataFrame, edges: DataFrame) -> DataFrame:
     """For each record, the least number of matches between it and its representative."""
     roots = materialize(members.groupBy(CLUSTER).agg(representative()[ID].alias("root")))
-    hops = graph_walks.hops_to_root(_with_cluster(edges, members), roots)
+    hops = walks.hops_to_root(_with_cluster(edges, members), roots)
     return (
         join_lookup(members.select(ID, CLUSTER), roots, [CLUSTER])
         .join(hops, ID, "left")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import ID, REQUIRED_COLUMNS
 from firmfold.conditions import names_mentioned
+from firmfold.joins.skew import join_lookup
 from firmfold.operators.cleaning import clean
 from firmfold.operators.numbering import number_rows
-from firmfold.operators.skew import join_lookup
 from firmfold.settings import DEFAULT_SETTINGS, Settings
 from firmfold.sources.csv_lines import FIELD, FILE, LINE, RECORD, TEXT
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 
 OWN_ID = "own_id"
 RECORD_KINDS = ("complete", "short", "malformed", "blank")

@@ -8,8 +8,8 @@ as plain lines, and only the few records that span several lines are put back to
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmfold.operators.skew import join_lookup
-from firmfold.sources.scratch import materialize
+from firmfold.joins.skew import join_lookup
+from firmfold.storage.scratch import materialize
 
 FILE, LINE, TEXT = "file_id", "line_no", "raw_line"
 

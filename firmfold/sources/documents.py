@@ -12,7 +12,7 @@ from firmfold.columns import COUNTRY, ID, NAME
 from firmfold.conditions import level_from_sql, rules_from_sql
 from firmfold.model import Model
 from firmfold.settings import BlockingRule, Comparison, Level, Settings
-from firmfold.sources import files
+from firmfold.storage import files
 
 # The keys of a settings document that hold plain values, with the setting each one fills.
 _PLAIN_KEYS = {

@@ -1,17 +1,6 @@
 """The company tables of a data folder, each stored as ``<name>.parquet``."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from firmfold.columns import REQUIRED_COLUMNS
-from firmfold.operators import pair_tables
-from firmfold.operators.cleaning import clean, clean_records, require_columns
-
-MENTION_ID = "mention_id"
 
 # Streams cannot infer a schema from files that have not arrived yet.
 MENTION_SCHEMA = (
@@ -25,51 +14,3 @@ PAIR_SCORE_SCHEMA = (
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few computed rows, such as model parameters, as a frame that needs no job to read."""
-    fields = StructType.fromDDL(schema)
-    named = [dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
-
-
-def cleaned_records(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The usable rows of ``company_records``, cleaned, with any further columns to keep."""
-    return clean_records(read_table(spark, data_dir, "company_records"), keep)
-
-
-def cleaned_mention_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Id, cleaned name and cleaned country of the usable mention rows, redeliveries included."""
-    mentions = read_table(spark, data_dir, "company_mentions")
-    require_columns(mentions, [MENTION_ID, *REQUIRED_COLUMNS])
-    return clean(mentions.select(MENTION_ID, *REQUIRED_COLUMNS))
-
-
-def cleaned_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable mention once. A redelivery equals the first delivery in every column."""
-    return cleaned_mention_rows(spark, data_dir).distinct()
-
-
-def mentioned_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct combinations of cleaned name and country among the mentions."""
-    return cleaned_mention_rows(spark, data_dir).drop(MENTION_ID).distinct()
-
-
-def listed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of cleaned records that ``pair_scores`` lists, once, with both sides' values."""
-    scores = read_table(spark, data_dir, "pair_scores")
-    return pair_tables.listed_pairs(scores, cleaned_records(spark, data_dir))
-
-
-def reviewed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of cleaned records that has a verdict, with it and both sides' values."""
-    reviews = read_table(spark, data_dir, "pair_reviews")
-    return pair_tables.labelled_pairs(reviews, cleaned_records(spark, data_dir))
-
-
-def verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same pairs with only their ids and verdict."""
-    reviews = read_table(spark, data_dir, "pair_reviews")
-    settled = pair_tables.settled_verdicts(reviews)
-    return pair_tables.between(settled, cleaned_records(spark, data_dir), ids_like=reviews)

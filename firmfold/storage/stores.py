@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmfold.sources import files
-from firmfold.sources.scratch import write_and_read
+from firmfold.storage import files
+from firmfold.storage.scratch import write_and_read
 
 
 def fingerprint(rows: DataFrame) -> str:

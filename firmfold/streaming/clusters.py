@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmfold.columns import CLUSTER, ID
-from firmfold.operators.components import connected_components
-from firmfold.operators.pair_tables import PAIR, matching_rows
-from firmfold.operators.skew import join_both_ends, join_lookup
+from firmfold.columns import CLUSTER, ID, PAIR
+from firmfold.graph.components import connected_components
+from firmfold.joins.skew import join_both_ends, join_lookup
+from firmfold.operators.pair_tables import matching_rows
 from firmfold.settings import DEFAULT_THRESHOLD
-from firmfold.sources.scratch import materialize, scratch_scope
-from firmfold.sources.stores import KeyedTable
+from firmfold.storage.scratch import materialize, scratch_scope
+from firmfold.storage.stores import KeyedTable
 from firmfold.streaming.feeds import start
 
 _FIRST = "first_matched_at"

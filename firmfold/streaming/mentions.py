@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmfold.columns import COUNTRY, ID, NAME, PROBABILITY
+from firmfold.columns import COUNTRY, ID, MENTION_ID, NAME, PROBABILITY
 from firmfold.functions.arithmetic import ratio
 from firmfold.functions.text import or_empty
 from firmfold.model import Model
 from firmfold.operators.cleaning import clean, distinct_spellings, is_usable, rejected_rows
 from firmfold.operators.scoring import match_to_known, matching_columns
 from firmfold.settings import DEFAULT_THRESHOLD, Settings
-from firmfold.sources.scratch import materialize, scratch_scope
-from firmfold.sources.stores import KeyedTable, StageStore
-from firmfold.sources.tables import MENTION_ID
+from firmfold.storage.scratch import materialize, scratch_scope
+from firmfold.storage.stores import KeyedTable, StageStore
 from firmfold.streaming.feeds import start
 
 LATE_AFTER = timedelta(hours=24)

@@ -7,8 +7,8 @@ from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.limits import KEY_ROWS, TASK_EDGES, TILE_ROWS
-from firmfold.sources.scratch import CHECKPOINT_SETTING, materialize
-from firmfold.sources.tables import cleaned_records
+from firmfold.queries.inputs import cleaned_records
+from firmfold.storage.scratch import CHECKPOINT_SETTING, materialize
 from tests.support import made_up_tables
 from tests.support.sessions import configured
 
@@ -22,6 +22,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     context = SparkContext.getOrCreate(SparkConf().setAll(settings.items()))

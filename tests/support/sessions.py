@@ -5,7 +5,7 @@ from io import StringIO
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.columns import COUNTRY, ID, NAME
-from firmfold.sources.tables import small_table
+from firmfold.functions.rows import small_table
 
 
 @contextmanager

@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from firmfold.columns import COUNTRY, ID, NAME
+from firmfold.functions.rows import small_table
 from firmfold.model import HAND_SET_MODEL
 from firmfold.plans import incremental
 from firmfold.plans.changes import CompanyTable, in_batches
 from firmfold.plans.incremental import IncrementalClusters
 from firmfold.settings import STRICT_SETTINGS
-from firmfold.sources.tables import small_table
 from tests.support.brute_force import Record, deduplicated, jaro_winkler
 from tests.support.results import assert_rows, tuples
 from tests.support.sessions import records_of

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, ID
+from firmfold.functions.rows import small_table
 from firmfold.functions.text import WHITE_SPACE, clean_name, has_name, words
 from firmfold.operators.cleaning import (
     clean_records,
@@ -14,7 +15,6 @@ from firmfold.operators.cleaning import (
     report_record_count,
     require_unique_ids,
 )
-from firmfold.sources.tables import small_table
 from tests.support import brute_force
 from tests.support.results import assert_rows, tuples
 from tests.support.sessions import records_of

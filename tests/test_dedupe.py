@@ -18,10 +18,10 @@ from firmfold.plans import staged
 from firmfold.plans.dedupe import dedupe_table, deduplicate
 from firmfold.plans.staged import StagedRun
 from firmfold.queries import estimates, jobs, scores, training
+from firmfold.queries.inputs import cleaned_records
 from firmfold.settings import DEFAULT_COMPARISONS, STRICT_SETTINGS, Settings, prefix_rule
 from firmfold.sources.documents import bundled_settings, save_model
 from firmfold.sources.results import read_result_csv
-from firmfold.sources.tables import cleaned_records
 from tests.support.brute_force import (
     Record,
     as_records,

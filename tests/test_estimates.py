@@ -2,15 +2,15 @@
 
 from pyspark.sql import functions as F
 
-from firmfold.columns import COUNTRY, COUNTRY_L, ID, NAME, NAME_L, NAME_R
+from firmfold.columns import COUNTRY, COUNTRY_L, ID, MENTION_ID, NAME, NAME_L, NAME_R
 from firmfold.operators.matching import graded_pairs
 from firmfold.operators.training import blocked_pair_counts
 from firmfold.queries import estimates
+from firmfold.queries.inputs import cleaned_mentions, mentioned_names
 from firmfold.queries.shared_sql import MENTIONS, RECORDS, SCORED, statement
 from firmfold.reports.estimates import distinct_names
 from firmfold.settings import COUNTRY_RULE, NAME_COMPARISON
-from firmfold.sources.scratch import materialize
-from firmfold.sources.tables import MENTION_ID, cleaned_mentions, mentioned_names
+from firmfold.storage.scratch import materialize
 from tests.support.results import assert_rows, run_sql, tuples
 
 USABLE_ROWS = "usable AS (SELECT m.* FROM mentions m JOIN company_mentions USING (mention_id))"

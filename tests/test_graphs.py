@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from firmfold.columns import CLUSTER, ID_L, ID_R
-from firmfold.operators import components as components_module
-from firmfold.operators.components import NotSettledError, connected_components
-from firmfold.operators.graph_walks import bridges, hops_to_root
-from firmfold.sources.stores import StageStore
-from firmfold.sources.tables import small_table
+from firmfold.functions.rows import small_table
+from firmfold.graph import components as components_module
+from firmfold.graph.components import NotSettledError, connected_components
+from firmfold.graph.walks import bridges, hops_to_root
+from firmfold.storage.stores import StageStore
 from tests.support.brute_force import components, hops_from
 from tests.support.results import assert_rows
 

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from firmfold.columns import COUNTRY, ID, NAME
+from firmfold.columns import COUNTRY, ID, NAME, PAIR
 from firmfold.model import HAND_SET_MODEL
 from firmfold.operators.blocking import candidate_pairs, pairs_of_rule
 from firmfold.operators.cleaning import distinct_spellings
@@ -18,7 +18,6 @@ from firmfold.operators.matching import (
     graded_pairs,
     match_links,
 )
-from firmfold.operators.pair_tables import PAIR
 from firmfold.operators.scoring import match_to_known, predict
 from firmfold.reports.blocking import rule_costs
 from firmfold.settings import (
@@ -33,7 +32,7 @@ from firmfold.settings import (
     edit_rule,
     prefix_rule,
 )
-from firmfold.sources.scratch import materialize
+from firmfold.storage.scratch import materialize
 from tests.support.brute_force import (
     Record,
     as_records,

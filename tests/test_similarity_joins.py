@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, ID, ID_L, ID_R, NAME
-from firmfold.operators.edit_join import pairs_by_signature, pairs_within_edits
+from firmfold.joins.edit_distance import pairs_by_signature, pairs_within_edits
+from firmfold.joins.shared_words import shared_word_pairs
 from firmfold.operators.similar_names import Banding, similar_names
-from firmfold.operators.word_join import shared_word_pairs
 from tests.support.brute_force import (
     Record,
     edit_distance,

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.columns import ID, ID_L, ID_R
+from firmfold.joins.skew import join_both_ends, join_lookup
+from firmfold.joins.tiles import Tiling, all_pairs, join_blocks
 from firmfold.limits import TILE_ROWS
-from firmfold.operators.skew import join_both_ends, join_lookup
-from firmfold.operators.tiles import Tiling, all_pairs, join_blocks
 from tests.support.results import assert_rows, tuples
 from tests.support.sessions import configured, plan_of
 

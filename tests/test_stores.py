@@ -5,9 +5,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from firmfold.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
-from firmfold.sources.stores import KeyedTable, StageStore, fingerprint
-from firmfold.sources.tables import small_table
+from firmfold.functions.rows import small_table
+from firmfold.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
+from firmfold.storage.stores import KeyedTable, StageStore, fingerprint
 from tests.support.results import assert_rows
 
 

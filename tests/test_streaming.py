@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from firmfold.columns import ID
+from firmfold.functions.rows import small_table
 from firmfold.model import HAND_SET_MODEL
 from firmfold.settings import STRICT_SETTINGS
-from firmfold.sources.tables import MENTION_SCHEMA, PAIR_SCORE_SCHEMA, small_table
+from firmfold.sources.tables import MENTION_SCHEMA, PAIR_SCORE_SCHEMA
 from firmfold.streaming import clusters, mentions
 from firmfold.streaming.feeds import read_feed
 from tests.support.results import assert_rows

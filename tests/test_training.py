@@ -6,9 +6,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from firmfold.columns import COUNTRY_L, COUNTRY_R, ID, NAME_L, NAME_R, PROBABILITY
+from firmfold.columns import COUNTRY_L, COUNTRY_R, ID, NAME_L, NAME_R, PAIR, PROBABILITY
 from firmfold.model import Model
-from firmfold.operators.pair_tables import PAIR
 from firmfold.operators.sampling import exact_sample
 from firmfold.operators.supervised import fit_pair_matcher
 from firmfold.operators.training import (
@@ -19,6 +18,7 @@ from firmfold.operators.training import (
     train,
 )
 from firmfold.queries import scores, training
+from firmfold.queries.inputs import cleaned_records, reviewed_pairs
 from firmfold.settings import (
     COUNTRY_RULE,
     DEFAULT_COMPARISONS,
@@ -31,8 +31,7 @@ from firmfold.settings import (
     all_patterns,
     prefix_rule,
 )
-from firmfold.sources.scratch import materialize
-from firmfold.sources.tables import cleaned_records, reviewed_pairs
+from firmfold.storage.scratch import materialize
 from tests.support.brute_force import as_records, name_level, pairs_where, same_country
 from tests.support.results import assert_rows, tuples
 

@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 from firmfold.columns import CLUSTER, ID
 from firmfold.plans.dedupe import deduplicate
 from firmfold.plans.tuning import tune
+from firmfold.queries.inputs import cleaned_records, reviewed_pairs
 from firmfold.queries.jobs import tune_linkage_settings
-from firmfold.sources.tables import cleaned_records, reviewed_pairs
 from tests.support.results import tuples
 
 
