@@ -12,21 +12,25 @@ from firmfold.operators.scoring import predict
 from firmfold.operators.training import train
 from firmfold.plans.dedupe import dedupe_csv, dedupe_table, deduplicate, load_csv
 from firmfold.settings import (
+    STRICT_SETTINGS,
     BlockingRule,
     Comparison,
     Level,
     Settings,
     edit_rule,
+    minhash_rule,
     name_comparison,
     prefix_rule,
 )
 from firmfold.sources.documents import bundled_settings, load_model, load_settings, save_model
+from firmfold.storage.scratch import scratch_scope
 
 # Tasks carry the few functions they need, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
     "HAND_SET_MODEL",
+    "STRICT_SETTINGS",
     "BlockingRule",
     "Comparison",
     "Level",
@@ -43,9 +47,11 @@ __all__ = [
     "load_csv",
     "load_model",
     "load_settings",
+    "minhash_rule",
     "name_comparison",
     "predict",
     "prefix_rule",
     "save_model",
+    "scratch_scope",
     "train",
 ]

@@ -3,7 +3,7 @@
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,13 +61,18 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
-def main() -> None:
-    options = parse_arguments()
+def in_new_session(
+    job: Callable[[SparkSession, argparse.Namespace], object], options: argparse.Namespace
+) -> None:
+    """Run a job with progress logged, its scratch tables removed, and plain error messages."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("firmfold").setLevel(logging.INFO)
-    with SparkSession.builder.appName("firmfold").getOrCreate() as spark:
+    with SparkSession.builder.appName("firmfold").getOrCreate() as spark, scratch_scope(spark):
         try:
-            with scratch_scope(spark):
-                run(spark, options)
+            job(spark, options)
         except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as problem:
             sys.exit(f"firmfold: {problem}")
+
+
+def main() -> None:
+    in_new_session(run, parse_arguments())

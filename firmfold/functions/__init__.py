@@ -1 +1 @@
-"""Column functions: text cleaning, string similarity and pair arithmetic."""
+"""Column functions, and the numpy helpers that some of them run inside tasks."""

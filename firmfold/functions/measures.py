@@ -6,32 +6,23 @@ billions of pairs. A measure is built from a column of values and answers two qu
 two ranges that cannot reach a cut-off. It never rules out a pair that does.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+
+from firmfold.functions.sequences import FLOAT32_SLACK, Sequences
 
 # Winkler's bonus: 0.1 for each of up to four shared leading characters, if Jaro exceeds 0.7.
 PREFIX_SCALE = 0.1
 MAX_PREFIX = 4
 BONUS_ABOVE = 0.7
 
-# Texts up to this length are measured many pairs at a time; longer ones pair by pair.
-_SHORT = 64
-
 # Symbol numbers are looked up in digits of this base, a power of two.
 _BASE = 64
 
-# To bound what two texts share, their symbols are sorted into this many bins, a power of two.
-_BINS = 32
-_MAX_FLAGGED_USES = 4
-_RARE_FLAG_SHARE = 0.02
-
-FLOAT32_SLACK = 1e-4
-
 
 class Measure(Protocol):
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -41,104 +32,6 @@ class Measure(Protocol):
         """A matrix that is true at least wherever the similarity reaches the cut-off."""
 
 
-class Sequences:
-    """Texts as sequences of numbered symbols, which are either code points or words.
-
-    The symbols of all texts lie in one array, and ``owners`` tells the text of each.
-    """
-
-    def __init__(self, texts: Sequence[Sequence[str]], owners: np.ndarray, symbols: np.ndarray):
-        self.texts = texts
-        self.lengths = np.bincount(owners, minlength=len(texts))
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.owners = owners
-        self._symbols = symbols
-
-    @classmethod
-    def of_characters(cls, values: pa.Array) -> "Sequences":
-        texts = _as_texts(values)
-        code_points = np.frombuffer("".join(texts).encode("utf-32-le"), np.int32)
-        return cls(texts, _owners_of_symbols(texts), code_points)
-
-    @classmethod
-    def of_words(cls, values: pa.Array) -> "Sequences":
-        texts, vocabulary = [text.split() for text in _as_texts(values)], {}
-        numbers = [vocabulary.setdefault(word, len(vocabulary)) for text in texts for word in text]
-        return cls(texts, _owners_of_symbols(texts), np.array(numbers, np.int32))
-
-    def as_bags(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's symbols in ascending order, and how often each came before in its text."""
-        keys, index = np.sort(self.owners << 32 | self._symbols), np.arange(len(self.owners))
-        first_of_its_kind = np.maximum.accumulate(index * (np.diff(keys, prepend=-1) != 0))
-        return keys.astype(np.int32), index - first_of_its_kind
-
-    def without_repeats(self) -> "Sequences":
-        symbols, repeats = self.as_bags()
-        first = np.flatnonzero(repeats == 0)
-        return Sequences(self.texts, self.owners[first], symbols[first])
-
-    @cached_property
-    def renumbered(self) -> np.ndarray:
-        """The symbols, numbered from 1 without gaps."""
-        return np.cumsum(np.bincount(self._symbols) > 0, dtype=np.int32).take(self._symbols)
-
-    def leading(self, chosen: np.ndarray | slice, width: int) -> np.ndarray:
-        """The first ``width`` renumbered symbols of each chosen text, padded with 0."""
-        rows = self._onward[self.starts[chosen], :width]
-        rows *= np.arange(width) < self.lengths[chosen, None]
-        return rows
-
-    @cached_property
-    def _onward(self) -> np.ndarray:
-        return sliding_window_view(np.pad(self.renumbered, (0, _SHORT)), _SHORT)
-
-    @cached_property
-    def _bin_uses(self) -> np.ndarray:
-        cells = self.owners * _BINS + (self._symbols & (_BINS - 1))
-        uses = np.bincount(cells, minlength=len(self.texts) * _BINS)
-        return uses.astype(np.int32).reshape(-1, _BINS)
-
-    @cached_property
-    def _features(self) -> np.ndarray:
-        """Rows whose product is at least the number of symbols that two texts have in common.
-
-        A flag says that a text uses a bin at least once, twice and so on. The uses that have no
-        flag can add at most the smaller of their two counts, so at most the root of their product.
-        """
-        flags = np.hstack([self._bin_uses > earlier for earlier in range(_MAX_FLAGGED_USES)])
-        flags = flags[:, np.count_nonzero(flags, axis=0) > _RARE_FLAG_SHARE * len(flags)]
-        unflagged = self.lengths - np.count_nonzero(flags, axis=1)
-        return np.hstack([flags, np.sqrt(unflagged)[:, None]], dtype=np.float32).copy("C")
-
-    def most_shared(self, rows: slice, columns: slice) -> np.ndarray:
-        """An upper bound, to float32 precision, on the symbols that each pair has in common."""
-        shared = self._features[rows] @ self._features[columns].T
-
-        # Long texts are costly to measure, so they get the tighter bound of counting bin by bin.
-        for matrix, own, others in ((shared, rows, columns), (shared.T, columns, rows)):
-            for long in np.flatnonzero(self.lengths[own] > _SHORT):
-                matrix[long] = np.minimum(self._bin_uses[own][long], self._bin_uses[others]).sum(1)
-        return shared
-
-    def measure(
-        self, left: np.ndarray, right: np.ndarray, of_short_pairs: Callable, of_one_pair: Callable
-    ) -> np.ndarray:
-        """Apply a symmetric measure, which is 0 for an empty text. The shorter text comes first.
-
-        of_short_pairs: gets two arrays of positions, for the pairs of two short texts.
-        of_one_pair: gets two texts, for each other pair.
-        """
-        swap = self.lengths[left] > self.lengths[right]
-        shorter, longer = np.where(swap, right, left), np.where(swap, left, right)
-        fits = self.lengths[longer] <= _SHORT
-        result = np.zeros(len(left))
-        if len(pairs := np.flatnonzero(fits & (self.lengths[shorter] > 0))):
-            result[pairs] = of_short_pairs(shorter[pairs], longer[pairs])
-        for pair in np.flatnonzero(~fits):
-            result[pair] = of_one_pair(self.texts[shorter[pair]], self.texts[longer[pair]])
-        return result
-
-
 class Equality:
     """1 for equal values and 0 for others. Null equals nothing."""
 
@@ -291,14 +184,6 @@ class Jaccard:
         return shared / (sizes[a] + sizes[b] - shared)
 
 
-def _as_texts(values: pa.Array) -> np.ndarray:
-    return values.cast(pa.large_string()).fill_null("").to_numpy(zero_copy_only=False)
-
-
-def _owners_of_symbols(texts: Sequence[Sequence[str]]) -> np.ndarray:
-    return np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
-
-
 def _jaro_formula(matches, out_of_order, length_a, length_b):
     in_order = (matches - out_of_order // 2) / np.maximum(matches, 1)
     return (matches / length_a + matches / length_b + in_order) / 3

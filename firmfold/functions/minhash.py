@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from firmfold.functions.measures import Sequences
+from firmfold.functions.sequences import Sequences
 
 
 def minhash_buckets(texts: pa.Array, hashes: pa.Array, bands: pa.Array) -> pa.Array:

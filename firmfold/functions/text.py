@@ -45,11 +45,6 @@ def prefix(text: Column | str, length: Column | int) -> Column:
     return F.substring(text, 1, length)
 
 
-def characters(text: Column | str) -> Column:
-    """The distinct code points of a text."""
-    return F.array_distinct(F.array_remove(F.split(text, ""), ""))
-
-
 def words(text: Column | str) -> Column:
     """The distinct words of a text, a word being a longest run without white space."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"[^{SPACE_CLASS}]+"), 0))
+    return F.array_distinct(F.array_remove(F.split(text, f"[{SPACE_CLASS}]"), ""))

@@ -84,7 +84,11 @@ def _largest_graph(graph: DataFrame, by: Sequence[str]) -> int:
 
 
 def _to_stars(edges: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
-    """Replace each run of about ``limit`` edges of a task with one star per connected group."""
+    """Replace each run of about ``limit`` edges of a task with one star per connected group.
+
+    The stars depend on the order of the edges, which may change when a lost task runs again. So
+    they must be stored at once: a shuffle could mix the stars of two attempts.
+    """
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -146,13 +150,8 @@ def _choose_merges(graph: DataFrame, by: Sequence[str], step: int) -> DataFrame:
 
 
 def _contract(graph: DataFrame, merges: DataFrame, by: Sequence[str], limit: int) -> DataFrame:
-    ends = ("target_l", "target_r")
-    between_targets = (
-        join_both_ends(graph, merges, by=by)
-        .where("target_l <> target_r")
-        .select(*by, F.least(*ends).alias(ID_L), F.greatest(*ends).alias(ID_R))
-    )
-    return _to_stars(between_targets, by, limit).distinct()
+    moved = join_both_ends(graph, merges, by=by).where("target_l <> target_r")
+    return _to_stars(moved.select(*by, "target_l", "target_r").toDF(*graph.columns), by, limit)
 
 
 def _undo_merges(merges: DataFrame, labels: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -27,11 +27,11 @@ from firmfold.storage.scratch import materialize
 _BLOCK = "_block"
 
 # The signatures of a name cost about as much as screening it against this many tiles' rows.
-_SIGNATURE_COST_IN_TILES = 4
+_SIGNATURE_COST_IN_TILES = 6
 
 # A block is crowded from this share of a tile's rows. Cutting it pays if that leaves less than this
 # share of its pairs.
-_CROWDED_SHARE = 1 / 8
+_CROWDED_SHARE = 1 / 4
 _WORTHWHILE_SHARE = 1 / 4
 
 

@@ -19,6 +19,11 @@ from firmfold.settings import EXACT, Comparison, Pattern, all_patterns
 # enough to hide the cost of a numpy call.
 _SLAB_ROWS, _SLAB_COLUMNS = 128, 1_024
 _BATCH_PAIRS = 20_000
+_FIRST_PART_PAIRS = 4_000
+
+# Arrays with one entry per pair: the left rows, the right rows, and any flags.
+_Batch = list[np.ndarray]
+_PairFilter = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Slab(NamedTuple):
@@ -108,20 +113,17 @@ class Grader:
         self._is_wanted = np.array([pattern in wanted for pattern in all_patterns(comparisons)])
         self._lowest_gammas = [min(gammas) for gammas in zip(*wanted)]
 
-    def graded_pairs(
-        self, pack: Pack, needed: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
-    ) -> Iterator[GradedPairs]:
+    def graded_pairs(self, pack: Pack, needed: _PairFilter | None = None) -> Iterator[GradedPairs]:
         """The wanted pairs, batch by batch.
 
-        needed: says, just before a batch is graded, which of its pairs still matter to the caller.
+        needed: says, just before pairs are graded, which of them still matter to the caller. A thin
+            part of each batch then goes first, because it often settles most of the rest.
         """
         if not self._is_wanted.any():
             return
         tests = self._tests_on(pack)
-        for left, right, *hopefuls in _in_batches(self._screened_pairs(pack, tests)):
-            if needed is not None:
-                kept = needed(left, right)
-                left, right, hopefuls = left[kept], right[kept], [h[kept] for h in hopefuls]
+        batches = _in_batches(self._screened_pairs(pack, tests))
+        for left, right, *hopefuls in batches if needed is None else _still_needed(batches, needed):
             patterns = self._patterns(left, right, tests, hopefuls)
             kept = slice(None) if self._is_wanted.all() else self._is_wanted[patterns]
             yield GradedPairs(left[kept], right[kept], patterns[kept])
@@ -137,7 +139,7 @@ class Grader:
                     tests[key].levels.append(_TestedLevel(number, gamma, level.cutoff))
         return list(tests.values())
 
-    def _screened_pairs(self, pack: Pack, tests: Sequence[_Test]) -> Iterator[list[np.ndarray]]:
+    def _screened_pairs(self, pack: Pack, tests: Sequence[_Test]) -> Iterator[_Batch]:
         """Left rows, right rows and, for each test, whether the pair may pass it."""
         must_agree = [number for number, lowest in enumerate(self._lowest_gammas) if lowest > 0]
         for slab in pack.slabs():
@@ -168,7 +170,7 @@ class Grader:
         return patterns
 
 
-def _in_batches(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+def _in_batches(parts: Iterator[_Batch]) -> Iterator[_Batch]:
     held, size = [], 0
     for part in parts:
         held.append(part)
@@ -178,3 +180,12 @@ def _in_batches(parts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]
             held, size = [], 0
     if size:
         yield [np.concatenate(arrays) for arrays in zip(*held)]
+
+
+def _still_needed(batches: Iterator[_Batch], needed: _PairFilter) -> Iterator[_Batch]:
+    for batch in batches:
+        left, right, *_ = batch
+        goes_first = np.arange(len(left)) % max(len(left) // _FIRST_PART_PAIRS, 1) == 0
+        for part in (goes_first, ~goes_first):
+            if len(kept := np.flatnonzero(part & needed(left, right))):
+                yield [array[kept] for array in batch]

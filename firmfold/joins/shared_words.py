@@ -44,8 +44,9 @@ def shared_word_pairs(names: DataFrame, cutoff: float) -> DataFrame:
 
 def _with_shared_words(names: DataFrame) -> DataFrame:
     """Each name's ``word_count``, and those ``words`` that another name uses too, rarest first."""
+    # A plain explode would make Spark split each name twice more, to filter out empty arrays.
     occurrences = names.select(COUNTRY, NAME, words(NAME).alias("words")).selectExpr(
-        COUNTRY, NAME, "size(words) AS word_count", "explode(words) AS word"
+        COUNTRY, NAME, "size(words) AS word_count", "explode_outer(words) AS word"
     )
     usage = occurrences.groupBy(COUNTRY, "word").agg(F.count("*").alias("uses")).where("uses > 1")
     return (

@@ -17,7 +17,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from firmfold.columns import ID, NAME, RECORDS
 from firmfold.functions.local_graphs import dense_ranks, unite
-from firmfold.functions.measures import FLOAT32_SLACK, Sequences
+from firmfold.functions.sequences import FLOAT32_SLACK, Sequences
 from firmfold.joins.packs import Grader, Pack
 from firmfold.joins.tiles import IS_CUT, TILE, Tiling
 from firmfold.limits import TILE_ROWS

@@ -10,6 +10,7 @@ Block sizes are estimated from a sample. They decide only how the work is split,
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,12 @@ TILE, SIDE, IS_CUT = "_tile", "_side", "_is_cut"
 # Within a tile, LEFT rows pair with RIGHT rows, and BOTH rows pair with each other.
 LEFT, BOTH, RIGHT = -1, 0, 1
 
-_SAMPLED_ROWS_PER_CHUNK = 200
+_SAMPLED_ROWS_PER_CHUNK = 128
 
 # Each row is copied once per chunk of the opposite side. So once a block has this many chunks,
 # which is enough to spread it, the chunks grow, up to this multiple of their usual size.
 _CHUNKS_BEFORE_GROWTH = 8
-_MAX_CHUNK_GROWTH = 4
+_MAX_CHUNK_GROWTH = 8
 
 # Work is measured in pairs; moving one row costs about as much as screening this many.
 _PAIRS_PER_ROW = 100
@@ -56,14 +57,14 @@ class Tiling:
         self.identity = [TILE, *self._keys]
 
         blocks = self._estimate_blocks()
-        is_large = f"greatest(lefts, rights) > {self._chunk_rows}"
+        is_large = f"greatest(left_rows, right_rows) > {self._chunk_rows}"
         totals = blocks.selectExpr("sum(rows)", "sum(pairs)", f"any({is_large})")
         self.row_count, self.pair_count, has_large_blocks = (v or 0 for v in totals.first())
         work = self.pair_count + _PAIRS_PER_ROW * self.row_count
         self.tasks = _task_count(rows.sparkSession, work)
         self._large_blocks = None
         if has_large_blocks:
-            chunks = (f"{self._chunks_for(side)} AS _{side}" for side in ("lefts", "rights"))
+            chunks = self._chunk_count("left"), self._chunk_count("right")
             self._large_blocks = materialize(blocks.where(is_large).selectExpr(TILE, *chunks))
 
     def placed(self) -> list[DataFrame]:
@@ -84,24 +85,30 @@ class Tiling:
         )
 
     def _estimate_blocks(self) -> DataFrame:
+        """For each block, its ``rows``, ``left_rows``, ``right_rows`` and ``pairs``."""
         fraction = min(1.0, _SAMPLED_ROWS_PER_CHUNK / self._chunk_rows)
-        first, *second = (
+        samples = [
             self._keyed(rows.sample(fraction, seed=side), side).select(TILE, SIDE)
             for rows, side in self._sides()
-        )
+        ]
         lefts, rights = f"count_if({SIDE} <> {RIGHT})", f"count_if({SIDE} <> {LEFT})"
-        partners = rights if second else f"({rights} - 1) / 2"
-        return (first.union(*second) if second else first).groupBy(TILE).agg(
-            F.expr(f"count(*) / {fraction}D AS rows"),
-            F.expr(f"{lefts} / {fraction}D AS lefts"),
-            F.expr(f"{rights} / {fraction}D AS rights"),
-            F.expr(f"{lefts} / {fraction**2}D * {partners} AS pairs"),
+        partners = f"({rights} - 1) / 2" if self.others is None else rights
+        return (
+            reduce(DataFrame.union, samples)
+            .groupBy(TILE)
+            .agg(
+                F.expr(f"count(*) / {fraction}D AS rows"),
+                F.expr(f"{lefts} / {fraction}D AS left_rows"),
+                F.expr(f"{rights} / {fraction}D AS right_rows"),
+                F.expr(f"{lefts} / {fraction**2}D * {partners} AS pairs"),
+            )
         )
 
-    def _chunks_for(self, size: str) -> str:
-        usual = f"{size} / {self._chunk_rows}"
+    def _chunk_count(self, side: str) -> str:
+        usual = f"{side}_rows / {self._chunk_rows}"
         grown = f"{usual} / {_MAX_CHUNK_GROWTH}"
-        return f"ceil(greatest(least({usual}, {_CHUNKS_BEFORE_GROWTH}), {grown}, 1))"
+        chunks = f"greatest(least({usual}, {_CHUNKS_BEFORE_GROWTH}), {grown}, 1)"
+        return f"ceil({chunks}) AS _{side}_chunks"
 
     def _place(self, rows: DataFrame, side: int) -> DataFrame:
         """Give each row of a large block a chunk, and a copy for each chunk that it faces."""
@@ -109,22 +116,24 @@ class Tiling:
         if self._large_blocks is None:
             return keyed.withColumn(IS_CUT, F.lit(False))
         own, facing = ("right", "left") if side == RIGHT else ("left", "right")
-        tile = {
-            TILE: F.expr(f"{TILE} ^ (shiftleft(_left, 32) + _right)"),
-            IS_CUT: F.expr("_lefts IS NOT NULL"),
-        }
-        if side == BOTH:
-            position = "shiftleft(least(_left, _right), 32) + greatest(_left, _right)"
-            tile[TILE] = F.expr(f"{TILE} ^ ({position})")
-            tile[SIDE] = F.expr("int(signum(_left - _right))")
-        own_chunk = F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce(_{own}s, 1)"))
-        return (
+        chunked = (
             join_lookup(keyed, self._large_blocks, [TILE], "left")
-            .withColumn(f"_{own}", own_chunk)
-            .withColumn(f"_{facing}", F.expr(f"explode(sequence(0, coalesce(_{facing}s, 1) - 1))"))
-            .withColumns(tile)
-            .drop("_left", "_right", "_lefts", "_rights")
+            .withColumn(IS_CUT, F.isnotnull("_left_chunks"))
+            .fillna(1, ["_left_chunks", "_right_chunks"])
+            .withColumn(f"_{own}", F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_chunks")))
+            .withColumn(f"_{facing}", F.expr(f"explode(sequence(0, _{facing}_chunks - 1))"))
         )
+        if side == BOTH:
+            # Two chunks of one table meet once, with the lower one on the left.
+            chunked = chunked.withColumns(
+                {
+                    SIDE: F.expr("int(signum(_left - _right))"),
+                    "_left": F.least("_left", "_right"),
+                    "_right": F.greatest("_left", "_right"),
+                }
+            )
+        tiled = chunked.withColumn(TILE, F.expr(f"{TILE} ^ (shiftleft(_left, 32) + _right)"))
+        return tiled.select(*keyed.columns, IS_CUT)
 
 
 def join_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

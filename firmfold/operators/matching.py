@@ -15,6 +15,7 @@ from firmfold.functions.arithmetic import pair_count
 from firmfold.functions.similarity import register_sql_functions
 from firmfold.joins.tile_grading import tile_best_partners, tile_counts, tile_links, tile_pairs
 from firmfold.joins.tiles import Tiling
+from firmfold.operators.agreement import count_agreements
 from firmfold.operators.blocking import covering_rules, pairs_of_rule, union_without_repeats
 from firmfold.operators.comparison import grade, pattern_number
 from firmfold.settings import EXACT, BlockingRule, Comparison, Level, Pattern, all_patterns
@@ -95,7 +96,15 @@ def best_partners(
 def count_patterns(
     spellings: DataFrame, rule: BlockingRule, comparisons: Sequence[Comparison]
 ) -> DataFrame:
-    """How many record ``pairs`` that the rule admits have each combination of gammas."""
+    """How many record ``pairs`` that the rule admits have each combination of gammas.
+
+    If the comparisons ask only whether values are equal, the sizes of groups already tell.
+    """
+    gammas = [comparison.gamma_column for comparison in comparisons]
+    if rule.keys_only and all(comparison.is_equality for comparison in comparisons):
+        columns = [comparison.column for comparison in comparisons]
+        counts = count_agreements(spellings, rule.keys, columns, F.sum(RECORDS)).where("pairs > 0")
+        return counts.selectExpr(*(f"int(agrees{n}) AS {g}" for n, g in enumerate(gammas)), "pairs")
     if _fits_tiles(rule, comparisons) and not rule.overlap:
         counts = tile_counts(_tiling(spellings, rule), comparisons)
     else:
@@ -104,7 +113,6 @@ def count_patterns(
         record_pairs = F.when(F.col(ID_L) == F.col(ID_R), among_copies).otherwise(left * right)
         graded = grade(pairs_of_rule(spellings, rule), comparisons)
         counts = graded.withColumn("pairs", record_pairs)
-    gammas = [comparison.gamma_column for comparison in comparisons]
     return counts.groupBy(*gammas).agg(F.sum("pairs").alias("pairs"))
 
 

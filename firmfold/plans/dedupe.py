@@ -136,7 +136,7 @@ def load_csv(
     """The cleaned records of the CSV files at ``path``, with the columns that the settings use.
 
     Files that lack a required column are refused, and malformed records are set aside. Both are
-    appended as JSON under ``rejects``. A refusal is an error if no record is left; with ``strict``,
+    appended as JSON under ``rejects``. It is an error if every file is refused; with ``strict``,
     any refusal or malformed record is.
     """
     delivery = load_delivery(read_csv_lines(spark, path, record_end), id_column, settings)
@@ -152,8 +152,9 @@ def load_csv(
         problems.append(f"{malformed} malformed records are set aside in {rejects}")
     for problem in problems:
         log.warning(problem)
-    if not report_record_count(delivery.records) and refusals or strict and problems:
+    if problems and (strict or delivery.accepted.isEmpty()):
         raise ValueError("; ".join(problems))
+    report_record_count(delivery.records)
     return delivery.records
 
 

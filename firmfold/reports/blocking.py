@@ -7,15 +7,15 @@ redeliveries are. Only that value and the block are shuffled to find them.
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from itertools import combinations
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, ID, NAME, PAIR, RECORDS, REQUIRED_COLUMNS
-from firmfold.functions.arithmetic import pair_count, ratio, total
+from firmfold.functions.arithmetic import pair_count, ratio
 from firmfold.functions.rows import as_rows
 from firmfold.functions.text import prefix
+from firmfold.operators.agreement import agreement_totals, count_agreements
 from firmfold.operators.blocking import admits, with_block_size
 from firmfold.operators.pair_tables import between
 from firmfold.settings import BlockingRule
@@ -58,60 +58,15 @@ def rule_costs(
         }
         for number, (rule, term) in enumerate(zip(rules, terms))
     )
-    costs = _agreement_totals(records, key_sets, once_per).select(report)
+    costs = agreement_totals(records, key_sets, _record_count(once_per)).select(report)
     return costs.withColumn("under_one_percent", F.col("share") < EFFECTIVE_SHARE)
 
 
 def agreement_rates(records: DataFrame) -> DataFrame:
     """The exact number and share of all pairs that agree in name, country, both or neither."""
-    every, name, country, both = (F.col(f"pairs{number}") for number in range(4))
-    combined = {
-        (True, True): both,
-        (True, False): name - both,
-        (False, True): country - both,
-        (False, False): every - name - country + both,
-    }
-    report = as_rows(
-        {
-            "same_name": same_name,
-            "same_country": same_country,
-            "pairs": pairs.cast("long"),
-            "share": ratio(pairs, every),
-        }
-        for (same_name, same_country), pairs in combined.items()
-    )
-    return _agreement_totals(records, [(), (NAME,), (COUNTRY,), (NAME, COUNTRY)]).select(report)
-
-
-def _agreement_totals(
-    records: DataFrame, key_sets: Sequence[Collection[str]], once_per: str | None = None
-) -> DataFrame:
-    """One row with ``blocks<n>`` and ``pairs<n>`` for the n-th set of keys, from a single scan."""
-    names = {key: f"key{number}" for number, key in enumerate(sorted(set().union(*key_sets)))}
-
-    def block(number: int, keys: Collection[str]) -> dict:
-        columns = sorted(names[key] for key in keys)
-        return {
-            "key_set": number,
-            "block": F.array(*(F.expr(f"string({column})") for column in columns)),
-            "is_complete": reduce(and_, map(F.isnotnull, columns), F.lit(True)),
-        }
-
-    blocks = as_rows(block(number, keys) for number, keys in enumerate(key_sets))
-    sizes = (
-        records.groupBy(*(F.expr(key).alias(name) for key, name in names.items()))
-        .agg(_record_count(once_per))
-        .select(blocks, "count")
-        .where("is_complete")
-        .groupBy("key_set", "block")
-        .agg(pair_count(F.sum("count")).alias("pairs"))
-    )
-    figures = []
-    for number in range(len(key_sets)):
-        chosen = F.col("key_set") == number
-        figures.append(F.count_if(chosen).alias(f"blocks{number}"))
-        figures.append(total(F.when(chosen, F.col("pairs"))).alias(f"pairs{number}"))
-    return sizes.agg(*figures)
+    counts = count_agreements(records, (), (NAME, COUNTRY), F.count("*"))
+    share = ratio("pairs", F.sum("pairs").over(Window.partitionBy()))
+    return counts.toDF("same_name", "same_country", "pairs").withColumn("share", share)
 
 
 def largest_blocks(
@@ -165,7 +120,7 @@ def _prefix_blocks(
     """Records per country, ``prefix_length`` and ``prefix``, rolled up from the longest prefix."""
     return (
         records.groupBy(COUNTRY, prefix(NAME, max(lengths)).alias("longest"))
-        .agg(_record_count(once_per))
+        .agg(_record_count(once_per).alias("count"))
         .withColumn("prefix_length", F.explode(F.lit(sorted(set(lengths)))))
         .withColumn("prefix", prefix("longest", F.col("prefix_length")))
         .groupBy(COUNTRY, "prefix_length", "prefix")
@@ -174,7 +129,7 @@ def _prefix_blocks(
 
 
 def _record_count(once_per: str | None) -> Column:
-    return (F.count_distinct(once_per) if once_per else F.count("*")).alias("count")
+    return F.count_distinct(once_per) if once_per else F.count("*")
 
 
 def rule_recall(labelled: DataFrame, rules: Mapping[str, BlockingRule]) -> DataFrame:

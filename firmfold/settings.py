@@ -127,6 +127,8 @@ class Comparison:
     levels: tuple[Level, ...]
 
     def __post_init__(self):
+        if not (self.name.isascii() and f"gamma_{self.name}".isidentifier()):
+            raise ValueError(f"Comparison names may hold letters, digits and _ only: {self.name!r}")
         catching = [level.catches_all for level in self.levels]
         if len(catching) < 2 or any(catching[:-1]) or not catching[-1]:
             raise ValueError(
@@ -137,6 +139,11 @@ class Comparison:
     def gamma_column(self) -> str:
         return f"gamma_{self.name}"
 
+    @property
+    def is_equality(self) -> bool:
+        """Whether it only tells equal values from all others."""
+        return [level.measure for level in self.levels] == [EXACT, None]
+
     @property
     def numbered_levels(self) -> list[tuple[int, Level]]:
         """The levels that have a condition, best first, each with its gamma."""

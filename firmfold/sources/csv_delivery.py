@@ -28,11 +28,13 @@ class Delivery:
 
     records: the cleaned records, with ``file_id``, ``line_no``, ``unique_id`` and ``own_id``.
     malformed: the records of accepted files that could not be read, with file and line.
-    refused: the files that lack a required column, with their ``missing_columns``.
+    accepted: the files that have the required columns.
+    refused: the other files, with their ``missing_columns``.
     """
 
     records: DataFrame
     malformed: DataFrame
+    accepted: DataFrame
     refused: DataFrame
 
 
@@ -69,6 +71,7 @@ def load_delivery(
     return Delivery(
         records=clean(numbered.withColumn(OWN_ID, F.coalesce(OWN_ID, F.col(ID).cast("string")))),
         malformed=parsed.where(is_malformed).select(FILE, LINE, TEXT),
+        accepted=headers.where(is_accepted).select(FILE),
         refused=headers.where(~is_accepted).select(FILE, "missing_columns"),
     )
 
@@ -86,7 +89,8 @@ def _columns_to_load(headers: DataFrame, settings: Settings) -> list[str]:
 def _raw_fields(text: Column) -> Column:
     """The fields of a record, still quoted, or null if the record cannot be parsed."""
     fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(text.rlike(RECORD), fields)
+    is_plain = ~text.rlike('["\\r\\n]')
+    return F.when(is_plain, F.split(text, ",")).when(text.rlike(RECORD), fields)
 
 
 def _unquoted(field: Column) -> Column:

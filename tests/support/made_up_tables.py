@@ -191,6 +191,8 @@ def _csv_lines(chance: random.Random) -> list[tuple]:
         2: [ID, "company_id", NAME, COUNTRY, NAME],
         10: ["company_id", NAME, COUNTRY],
         11: [NAME.upper(), COUNTRY],
+        14: [f"\ufeff{NAME}", COUNTRY],
+        15: [],
     }
     damaged = ("", " \t", "short", "a,b,c,d,e,f", '"cut off', '"a"b,US', '5" Valves,US', ",", '""')
     files = {12: [f"{NAME},{COUNTRY}"], 13: [f'"{NAME},{COUNTRY}', "a,US", ""]}

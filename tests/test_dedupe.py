@@ -17,7 +17,7 @@ from firmfold.operators.training import train
 from firmfold.plans import staged
 from firmfold.plans.dedupe import dedupe_table, deduplicate
 from firmfold.plans.staged import StagedRun
-from firmfold.queries import estimates, jobs, scores, training
+from firmfold.queries import __main__ as query_command, estimates, jobs, scores, training
 from firmfold.queries.inputs import cleaned_records
 from firmfold.settings import DEFAULT_COMPARISONS, STRICT_SETTINGS, Settings, prefix_rule
 from firmfold.sources.documents import bundled_settings, save_model
@@ -88,6 +88,12 @@ def test_a_settings_file_may_block_on_further_columns(spark, tmp_path, hand_set_
     assert_rows(written.select(ID, CLUSTER), [(0, 0), (1, 1), (2, 0)])
 
 
+def test_a_ready_made_query_runs_by_name(spark, odd_tables, odd_records, tmp_path):
+    arguments = ["clean_records", odd_tables, "--output", str(tmp_path / "out")]
+    query_command.run(spark, query_command.parse_arguments(arguments))
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), tuples(odd_records))
+
+
 @pytest.mark.usefixtures("tight_limits")
 def test_the_routes_for_huge_inputs_give_the_same_result(odd_records):
     expected = deduplicated(as_records(odd_records), close_names)

@@ -43,7 +43,7 @@ from tests.support.brute_force import (
     same_country,
 )
 from tests.support.results import assert_rows, tuples
-from tests.support.sessions import records_of
+from tests.support.sessions import plan_of, records_of
 
 # Each kind of rule, with what it means.
 RULES = {
@@ -122,6 +122,22 @@ def test_counts_on_spellings_equal_counts_on_records(odd_records, spellings, kin
     assert_rows(count_patterns(spellings, rule, DEFAULT_COMPARISONS), expected)
 
 
+def test_equalities_are_counted_from_group_sizes_and_null_equals_nothing(odd_records, spellings):
+    def initial(record: Record) -> str | None:
+        return None if record.name[0] == "u" else record.name[0]
+
+    initials = replace(COUNTRY_COMPARISON, name="initial", column="initial")
+    with_initial = spellings.withColumn("initial", F.expr(f"nullif(left({NAME}, 1), 'u')"))
+    rule = BlockingRule((f"length({NAME})",))
+    counted = count_patterns(with_initial, rule, [initials, COUNTRY_COMPARISON])
+    counts = Counter(
+        (int(initial(a) is not None and initial(a) == initial(b)), int(same_country(a, b)))
+        for a, b in pairs_where(as_records(odd_records), lambda a, b: len(a.name) == len(b.name))
+    )
+    assert_rows(counted, [(*gammas, pairs) for gammas, pairs in counts.items()])
+    assert "Join" not in plan_of(counted) and "Arrow" not in plan_of(counted)
+
+
 def test_overlapping_rules_count_each_pair_for_the_first(odd_records, spellings):
     rules = [prefix_rule(1), prefix_rule(3, same_country=False)]
     counts = Counter(

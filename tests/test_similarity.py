@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from firmfold.functions import similarity
-from firmfold.functions.measures import FLOAT32_SLACK, Equality, Jaro, JaroWinkler, Sequences
+from firmfold.functions.measures import Equality, Jaro, JaroWinkler
 from firmfold.functions.minhash import minhash_buckets
 from firmfold.functions.rows import small_table
+from firmfold.functions.sequences import FLOAT32_SLACK, Sequences
 from tests.support import brute_force
 from tests.support.results import tuples
 
