@@ -43,6 +43,8 @@ def connected_components(
     by: non-null columns that separate independent graphs, all solved in the same pass.
     already_stars: skip the first reduction, because the tasks that made the edges have done it.
     progress: where to keep the steps so that a stopped run resumes; one store per graph.
+
+    The edges are read once. For a small graph, each use of the result repeats the last step.
     """
     spark = edges.sparkSession
     limit = TASK_EDGES.of(spark)
@@ -53,18 +55,21 @@ def connected_components(
             return materialize(build(*arguments))
         return progress.stage(f"{name}-{limit}", lambda: build(*arguments))
 
+    graph = stored("graph-0", lambda: edges if already_stars else _to_stars(edges, by, limit))
+    is_too_large = _largest_graph(graph, by) > limit
+    if not is_too_large and progress is None:
+        return _label_remainder(graph, by)
+
     with scratch_scope(spark) as keep:
-        graph = stored("graph-0", lambda: edges if already_stars else _to_stars(edges, by, limit))
         merges = []
-        while _largest_graph(graph, by) > limit:
+        while is_too_large:
             step = len(merges) + 1
             if step > max_steps:
                 raise NotSettledError(f"The clusters have not settled after {max_steps} steps")
             merges.append(stored(f"merges-{step}", _choose_merges, graph, by, step))
             graph = stored(f"graph-{step}", _contract, graph, merges[-1], by, limit)
+            is_too_large = _largest_graph(graph, by) > limit
 
-        if not merges and progress is None:
-            return keep(_label_remainder(graph, by))
         labels = stored("labels", _label_remainder, graph, by)
         for step, merged in reversed(list(enumerate(merges))):
             labels = stored(f"labels-{step}", _undo_merges, merged, labels, by)

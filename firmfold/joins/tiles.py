@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import ID_L, ID_R, RECORDS
 from firmfold.joins.skew import join_lookup
-from firmfold.limits import TILE_ROWS
+from firmfold.limits import MAX_PAIRS, TILE_ROWS
 from firmfold.storage.scratch import materialize
 
 TILE, SIDE, IS_CUT = "_tile", "_side", "_is_cut"
@@ -60,6 +60,11 @@ class Tiling:
         is_large = f"greatest(left_rows, right_rows) > {self._chunk_rows}"
         totals = blocks.selectExpr("sum(rows)", "sum(pairs)", f"any({is_large})")
         self.row_count, self.pair_count, has_large_blocks = (v or 0 for v in totals.first())
+        if self.pair_count > MAX_PAIRS.of(rows.sparkSession):
+            raise ValueError(
+                f"Blocking on {', '.join(keys)} gives about {self.pair_count:.1e} pairs, "
+                f"more than {MAX_PAIRS.setting} allows"
+            )
         work = self.pair_count + _PAIRS_PER_ROW * self.row_count
         self.tasks = _task_count(rows.sparkSession, work)
         self._large_blocks = None

@@ -1,5 +1,6 @@
-"""How much one task may hold. The limits decide how work is split, never what it returns."""
+"""Sizes that decide how work is split, or whether it starts. They never change what it returns."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,3 +28,6 @@ TASK_EDGES = Limit("spark.firmfold.taskEdges", 1_000_000)
 
 # Rows of one join key that one task may receive; heavier keys are salted.
 KEY_ROWS = Limit("spark.firmfold.keyRows", 20_000)
+
+# Pairs that one blocking rule may cause. A run that would compare more fails before it does so.
+MAX_PAIRS = Limit("spark.firmfold.maxPairs", sys.maxsize)

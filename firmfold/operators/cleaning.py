@@ -31,11 +31,15 @@ def is_usable() -> Column:
     return has_name(NAME) & (clean_country(COUNTRY) != "")
 
 
+def normalise(rows: DataFrame) -> DataFrame:
+    """Replace name and country with their cleaned forms, which may be empty."""
+    return rows.withColumns({NAME: clean_name(NAME), COUNTRY: clean_country(COUNTRY)})
+
+
 def clean(rows: DataFrame) -> DataFrame:
     """Normalise name and country and drop rows that lack either. Other columns pass through."""
     require_columns(rows, REQUIRED_COLUMNS)
-    cleaned = {NAME: clean_name(NAME), COUNTRY: clean_country(COUNTRY)}
-    return rows.where(is_usable()).withColumns(cleaned)
+    return normalise(rows.where(is_usable()))
 
 
 def clean_records(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

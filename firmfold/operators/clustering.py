@@ -122,7 +122,8 @@ def split_oversized_clusters(
         raise ValueError(f"The size limit must be at least 1, not {max_size}")
     thresholds = sorted(map(float, thresholds))
     edges = edges_by_threshold(between(matching_rows(scores, thresholds[0]), records), thresholds)
-    layers = with_cluster_size(connected_components(edges, by=["threshold"]), by=["threshold"])
+    components = materialize(connected_components(edges, by=["threshold"]))
+    layers = with_cluster_size(components, by=["threshold"])
 
     # Clusters only shrink as the threshold rises, so the oversized layers come first.
     skipped = (F.col("cluster_size") > max_size) & (F.col("threshold") < thresholds[-1])
@@ -148,7 +149,7 @@ def cluster_with_verdicts(
     verdicts = materialize(verdicts.select(*PAIR, "verdict"))
     confirmed, rejected = (verdicts.where(c).select(*PAIR) for c in ("verdict", "NOT verdict"))
     upheld = match_edges(scores, threshold, among=records).join(rejected, PAIR, "left_anti")
-    components = connected_components(upheld.select(*PAIR).unionByName(confirmed))
+    components = materialize(connected_components(upheld.select(*PAIR).unionByName(confirmed)))
     in_conflict = (
         join_both_ends(rejected, components)
         .where(f"{CLUSTER}_l = {CLUSTER}_r")

@@ -30,7 +30,7 @@ from firmfold.settings import (
     require_threshold,
 )
 from firmfold.sources.csv_delivery import OWN_ID, load_delivery
-from firmfold.sources.csv_lines import FILE, read_csv_lines
+from firmfold.sources.csv_lines import FILE, LINE, read_csv_lines
 from firmfold.sources.results import write_result_csv
 from firmfold.storage import files
 from firmfold.storage.scratch import Keep, materialize, scratch_scope, write_and_read
@@ -57,9 +57,21 @@ def deduplicate(
     """
     require_threshold(threshold)
     columns = matching_columns(records, settings)
-    records = materialize(records.select(*dict.fromkeys([ID, *columns, own_id or ID])))
+    stored = materialize(records.select(*dict.fromkeys([ID, *columns, own_id or ID])))
+    return _deduplicate_stored(stored, settings, threshold, model, training_sample, own_id)
+
+
+def _deduplicate_stored(
+    records: DataFrame,
+    settings: Settings,
+    threshold: float,
+    model: Model | None,
+    training_sample: int | None,
+    own_id: str | None,
+) -> DataFrame:
+    """``deduplicate`` for records that are cheap to read several times."""
     model = model or train(records, settings, training_sample)
-    spellings = materialize(distinct_spellings(records, columns))
+    spellings = materialize(distinct_spellings(records, matching_columns(records, settings)))
     clustered = match_and_cluster_spellings(spellings, model, settings, threshold)
     if own_id is None:
         return spread_over_records(records, clustered)
@@ -120,7 +132,9 @@ def dedupe_csv(
     own_id = OWN_ID if id_column else None
     with scratch_scope(spark) as keep:
         records = load_csv(spark, input_path, rejects, id_column, settings, record_end, strict)
-        result = deduplicate(records, settings, threshold, model, training_sample, own_id)
+        result = _deduplicate_stored(
+            records.drop(FILE, LINE), settings, threshold, model, training_sample, own_id
+        )
         return _publish(result, output, output_format, threshold, keep)
 
 

@@ -111,7 +111,7 @@ class IncrementalClusters:
     def _recluster(self, records: DataFrame) -> DataFrame:
         """Cluster whole clusters' worth of records by the stored links between their spellings."""
         spellings = materialize(distinct_spellings(records))
-        links = stored = self._links.read()
+        links = stored = self._links.read(with_superseded=True)
         for end, spelling in ((ID_L, _LEFT), (ID_R, _RIGHT)):
             side = spellings.select(ID, NAME, COUNTRY).toDF(end, *spelling)
             links = join_lookup(links, side, spelling, keys_like=stored)

@@ -145,7 +145,7 @@ def tune(
         trials = [current, *finalists]
 
         spellings = materialize(distinct_spellings(records))
-        clusters = _cluster_all(trials, spellings)
+        clusters = materialize(_cluster_all(trials, spellings))
         figures = _cluster_figures(clusters, spellings)
         judged = _judge(clusters, spellings, labelled, len(trials))
 

@@ -84,7 +84,7 @@ def cluster_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly each cluster hangs together; a loose one has probably been chained."""
     scores = _scores(spark, data_dir)
     edges = between(matching_rows(scores), cleaned_records(spark, data_dir))
-    return structure.cohesion(connected_components(edges), scores)
+    return structure.cohesion(materialize(connected_components(edges)), scores)
 
 
 def hub_records(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
@@ -95,7 +95,7 @@ def hub_records(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame
 def cluster_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single matches that hold a cluster together; a false one merges two companies."""
     edges = _edges(spark, data_dir)
-    return structure.bridges(connected_components(edges), edges)
+    return structure.bridges(materialize(connected_components(edges)), edges)
 
 
 def chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Check and load delivered CSV files, each by its own header and with every value as text.
 
-The functions take raw records as ``file_id``, ``line_no`` and ``raw_line``, from ``read_csv_lines``
-or from a table. The lowest line of a file is its header.
+The functions take raw records as ``file_id``, ``line_no`` and ``raw_line``, as ``read_csv_lines``
+gives them. The lowest line of a file is its header.
 """
 
 from dataclasses import dataclass
@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.columns import ID, REQUIRED_COLUMNS
+from firmfold.columns import COUNTRY, ID, NAME, REQUIRED_COLUMNS
 from firmfold.conditions import names_mentioned
 from firmfold.joins.skew import join_lookup
-from firmfold.operators.cleaning import clean
+from firmfold.operators.cleaning import normalise
 from firmfold.operators.numbering import number_rows
 from firmfold.settings import DEFAULT_SETTINGS, Settings
 from firmfold.sources.csv_lines import FIELD, FILE, LINE, RECORD, TEXT
@@ -50,26 +50,28 @@ def check_files(lines: DataFrame) -> DataFrame:
 def load_delivery(
     lines: DataFrame, id_column: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> Delivery:
-    """Parse, number and clean the records of all files that have the required columns.
+    """Parse, number and clean the records of all files whose line 1 has the required columns.
 
     ``unique_id`` numbers the readable records from 0 by file and line before cleaning, so an id
     always leads back to its record. ``own_id`` is the text in ``id_column``, or that number in a
     file without such a column. Fields missing from a short record are empty. Further columns that
     the settings use are loaded as well, and are null for files that don't have them.
     """
-    headers = _headers(lines)
-    is_accepted = F.size("missing_columns") == 0
-    classified = _classified(lines, headers.where(is_accepted))
-    fields = [_field(name).alias(name) for name in _columns_to_load(headers, settings)]
-    own_id = _field(id_column) if id_column else F.lit(None).cast("string")
-    is_malformed = F.col("kind") == "malformed"
+    headers = _headers(lines.where(F.col(LINE) == 1))
+    is_accepted, is_malformed = F.size("missing_columns") == 0, F.col("kind") == "malformed"
+    wanted = {OWN_ID: id_column, **{name: name for name in _columns_to_load(headers, settings)}}
+    positions = [F.array_position("header", F.lit(name).cast("string")) for name in wanted.values()]
+    located = headers.where(is_accepted).withColumn("positions", F.array(*positions))
+
+    values = (_field(F.col("positions")[n]).alias(name) for n, name in enumerate(wanted))
     unread = F.when(is_malformed, F.col(TEXT)).alias(TEXT)
-    parsed = classified.select(FILE, LINE, "kind", own_id.alias(OWN_ID), *fields, unread)
-    parsed = materialize(parsed)
+    parsed = _classified(lines, located).select(FILE, LINE, "kind", *values, unread)
+    parsed = materialize(normalise(parsed))
+
     readable = parsed.where(F.col("kind").isin("complete", "short")).drop("kind", TEXT)
-    numbered = number_rows(readable, [FILE, LINE], ID)
+    usable = number_rows(readable, [FILE, LINE], ID).where(f"{NAME} <> '' AND {COUNTRY} <> ''")
     return Delivery(
-        records=clean(numbered.withColumn(OWN_ID, F.coalesce(OWN_ID, F.col(ID).cast("string")))),
+        records=usable.withColumn(OWN_ID, F.coalesce(OWN_ID, F.col(ID).cast("string"))),
         malformed=parsed.where(is_malformed).select(FILE, LINE, TEXT),
         accepted=headers.where(is_accepted).select(FILE),
         refused=headers.where(~is_accepted).select(FILE, "missing_columns"),
@@ -110,7 +112,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _classified(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines of the files in ``headers``, each with its raw ``fields`` and its ``kind``."""
-    width, expected = F.array_size("fields"), F.size("header")
+    width, expected = F.array_size("fields"), F.col("header_width")
     kind = (
         F.when(F.col(LINE) == F.col("header_line"), "header")
         .when(F.col(TEXT).rlike(r"\A[ \t]*+\z"), "blank")
@@ -118,10 +120,12 @@ def _classified(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(width < expected, "short")
         .otherwise("malformed")
     )
-    with_header = join_lookup(lines, headers.drop("missing_columns"), [FILE])
+    layouts = headers.withColumn("header_width", F.size("header")).drop("header", "missing_columns")
+    with_header = join_lookup(lines, layouts, [FILE])
     return with_header.withColumn("fields", _raw_fields(F.col(TEXT))).withColumn("kind", kind)
 
 
-def _field(name: str) -> Column:
-    position = F.array_position("header", name).cast("int")
-    return F.when(position > 0, F.coalesce(_unquoted(F.get("fields", position - 1)), F.lit("")))
+def _field(position: Column) -> Column:
+    """The field at a position from 1: empty if the record is too short, and null for position 0."""
+    field = F.get("fields", (position - 1).cast("int"))
+    return F.when(position > 0, F.coalesce(_unquoted(field), F.lit("")))

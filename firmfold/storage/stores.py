@@ -91,15 +91,18 @@ class KeyedTable:
     def exists(self) -> bool:
         return bool(self._store.paths())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
+    def read(self, with_superseded: bool = False) -> DataFrame:
+        """The current rows. Later writes do not change the returned frame.
+
+        with_superseded: earlier rows of a key may come as well, which saves a join and a shuffle.
+        """
         if not (live := self._live_folders()):
             raise FileNotFoundError(f"Nothing has been committed to {self._folder}")
         self._schema = self._schema or self._spark.read.parquet(live[0]).schema
         reader = self._spark.read.schema(self._schema)
         snapshot, *upserts = live
-        if not upserts:
-            return reader.parquet(snapshot)
+        if with_superseded or not upserts:
+            return reader.parquet(*live)
         newest = changed = reader.parquet(*upserts)
         if len(upserts) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_metadata.file_path"))

@@ -49,7 +49,8 @@ def merge_scores(table: KeyedTable, scores: DataFrame, threshold: float) -> None
         touched = materialize(_earliest_and_smallest(alone.unionByName(known)))
 
         between_clusters = join_both_ends(matches, touched).select(f"{CLUSTER}_l", f"{CLUSTER}_r")
-        merged = connected_components(between_clusters.toDF(*PAIR)).toDF(CLUSTER, "merged")
+        components = connected_components(between_clusters.toDF(*PAIR))
+        merged = materialize(components).toDF(CLUSTER, "merged")
         absorbed = merged.where(f"merged <> {CLUSTER}")
         relabelled = join_lookup(touched, merged, [CLUSTER]).unionByName(
             join_lookup(stored, absorbed, [CLUSTER])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firmfold.columns import ID, ID_L, ID_R
 from firmfold.joins.skew import join_both_ends, join_lookup
 from firmfold.joins.tiles import Tiling, all_pairs, join_blocks
-from firmfold.limits import TILE_ROWS
+from firmfold.limits import MAX_PAIRS, TILE_ROWS
 from tests.support.results import assert_rows, tuples
 from tests.support.sessions import configured, plan_of
 
@@ -79,6 +79,11 @@ def test_sampled_block_sizes_lose_no_pair(spark):
         assert all_pairs(Tiling(rows, ["key"])).count() == sum(n * (n - 1) // 2 for n in sizes)
 
 
+def test_a_rule_beyond_the_budget_of_pairs_fails_before_forming_any(spark):
+    with configured(spark, {MAX_PAIRS.setting: 1_000}), pytest.raises(ValueError, match="on key"):
+        Tiling(skewed(spark, 200), ["key"])
+
+
 @pytest.mark.parametrize("right_rows", [0, 2, 150])
 def test_a_tiled_join_equals_a_plain_one(spark, right_rows):
     left, right = skewed(spark, 400), skewed(spark, right_rows).withColumnRenamed(ID, "other")
