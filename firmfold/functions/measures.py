@@ -8,6 +8,7 @@ two ranges that cannot reach a cut-off. It never rules out a pair that does.
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
+from itertools import accumulate
 from typing import Protocol
 
 import numpy as np
@@ -123,31 +124,36 @@ class Jaro:
 class JaroWinkler(Jaro):
     """Jaro similarity with Winkler's bonus for a common prefix."""
 
+    def __init__(self, values: pa.Array):
+        super().__init__(values)
+        self._heads = self._texts.leading(slice(None), MAX_PREFIX)
+        self._initials = self._heads[:, 0].astype(np.uint8)
+        self._inverse_lengths = 1 / np.float32(self._texts.lengths.clip(min=1))
+
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         similarity = super().between(left, right)
         close = np.flatnonzero(similarity > BONUS_ABOVE)
-        a, b = (self._texts.leading(side[close], MAX_PREFIX) for side in (left, right))
-        prefix = np.cumprod((a == b) & (a > 0), axis=1).sum(axis=1)
+        prefix = _common_prefix(self._heads[left[close]], self._heads[right[close]])
         similarity[close] += prefix * PREFIX_SCALE * (1 - similarity[close])
         return similarity
 
     def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
-        """Jaro is at most (m/|a| + m/|b| + 1) / 3, and only equal initials can earn a bonus."""
-        bonus = MAX_PREFIX * PREFIX_SCALE
-        with_bonus = min(cutoff, max(BONUS_ABOVE, (cutoff - bonus) / (1 - bonus)))
-        inverse_lengths, initials = self._inverse_lengths_and_initials
+        """With m shared characters, Jaro is at most (m/|a| + m/|b| + 1) / 3."""
+        bonuses = np.arange(MAX_PREFIX + 1) * PREFIX_SCALE
+        least_jaro = ((cutoff - bonuses) / (1 - bonuses)).clip(min=min(cutoff, BONUS_ABOVE))
+        needed_by_prefix = np.float32(3 * least_jaro - 1 - FLOAT32_SLACK)
         shares = self._texts.most_shared(rows, columns)
-        shares *= np.add.outer(inverse_lengths[rows], inverse_lengths[columns])
-        hopeful = np.equal.outer(initials[rows], initials[columns])
-        hopeful &= shares >= 3 * with_bonus - 1 - FLOAT32_SLACK
-        hopeful |= shares >= 3 * cutoff - 1 - FLOAT32_SLACK
+        shares *= np.add.outer(self._inverse_lengths[rows], self._inverse_lengths[columns])
+        hopeful = shares >= needed_by_prefix[0]
+
+        # Few pairs both start alike and need a bonus, so only their prefixes are compared.
+        start_alike = np.equal.outer(self._initials[rows], self._initials[columns])
+        cells = np.flatnonzero(start_alike & ~hopeful & (shares >= needed_by_prefix[-1]))
+        down, across = np.divmod(cells, shares.shape[1])
+        heads = self._heads[rows].take(down, axis=0), self._heads[columns].take(across, axis=0)
+        hopeful.put(cells, shares.take(cells) >= needed_by_prefix[_common_prefix(*heads)])
         return hopeful
 
-    @cached_property
-    def _inverse_lengths_and_initials(self) -> tuple[np.ndarray, np.ndarray]:
-        initials = self._texts.leading(slice(None), 1).ravel().astype(np.uint8)
-        return 1 / np.float32(self._texts.lengths.clip(min=1)), initials
-
 
 class Jaccard:
     """Intersection over union of the sets of symbols of two texts."""
@@ -184,6 +190,11 @@ class Jaccard:
         return shared / (sizes[a] + sizes[b] - shared)
 
 
+def _common_prefix(heads_a: np.ndarray, heads_b: np.ndarray) -> np.ndarray:
+    agreeing = ((heads_a == heads_b) & (heads_a > 0)).T
+    return sum(accumulate(agreeing, np.logical_and))
+
+
 def _jaro_formula(matches, out_of_order, length_a, length_b):
     in_order = (matches - out_of_order // 2) / np.maximum(matches, 1)
     return (matches / length_a + matches / length_b + in_order) / 3

@@ -1,7 +1,7 @@
 """The texts that one task holds as numpy arrays, and a cheap bound on what any two share."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ class Sequences:
 
     @classmethod
     def of_words(cls, values: pa.Array) -> "Sequences":
-        texts, vocabulary = [text.split() for text in _as_texts(values)], {}
+        texts, vocabulary = [tuple(text.split()) for text in _as_texts(values)], {}
         numbers = [vocabulary.setdefault(word, len(vocabulary)) for text in texts for word in text]
         return cls(texts, _owners_of_symbols(texts), np.array(numbers, np.int32))
 
@@ -104,7 +104,7 @@ class Sequences:
         """Apply a symmetric measure, which is 0 for an empty text. The shorter text comes first.
 
         of_short_pairs: gets two arrays of positions, for the pairs of two short texts.
-        of_one_pair: gets two texts, for each other pair.
+        of_one_pair: gets two texts, once for all the other pairs that have them.
         """
         swap = self.lengths[left] > self.lengths[right]
         shorter, longer = np.where(swap, right, left), np.where(swap, left, right)
@@ -112,8 +112,9 @@ class Sequences:
         result = np.zeros(len(left))
         if len(pairs := np.flatnonzero(fits & (self.lengths[shorter] > 0))):
             result[pairs] = of_short_pairs(shorter[pairs], longer[pairs])
+        remembered = cache(of_one_pair)
         for pair in np.flatnonzero(~fits):
-            result[pair] = of_one_pair(self.texts[shorter[pair]], self.texts[longer[pair]])
+            result[pair] = remembered(self.texts[shorter[pair]], self.texts[longer[pair]])
         return result
 
 

@@ -5,12 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmfold.columns import ID, MENTION_ID
 from firmfold.functions.text import prefix
 from firmfold.operators.similar_names import similar_names
-from firmfold.queries.inputs import (
-    cleaned_mention_rows,
-    cleaned_mentions,
-    cleaned_records,
-    mentioned_names,
-)
+from firmfold.queries.inputs import cleaned_mention_rows, cleaned_records, mentioned_names
 from firmfold.reports import estimates
 from firmfold.sources.tables import read_table
 from firmfold.storage.scratch import materialize
@@ -42,5 +37,5 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_level_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many same-country pairs of mentions would reach each name level."""
-    mentions = cleaned_mentions(spark, data_dir).withColumnRenamed(MENTION_ID, ID)
+    mentions = cleaned_mention_rows(spark, data_dir).withColumnRenamed(MENTION_ID, ID)
     return estimates.level_volume(mentions)

@@ -40,10 +40,10 @@ def distinct_names(records: DataFrame) -> DataFrame:
 def frequent_names(records: DataFrame, share: float = 0.001) -> DataFrame:
     """All names with at least ``share`` of the rows, and none with less than half of that.
 
-    Each slice of the names has a frequent-items sketch, sized so that its counts are off by less
-    than a quarter of ``share`` even if it holds all the rows.
+    Each slice of the names has a frequent-items sketch. Its counts are off by less than a quarter
+    of ``share`` even if the slice gets four times its part of the rare names.
     """
-    listed, tracked = math.ceil(2 / share), math.ceil(12 / share)
+    listed, tracked = (math.ceil(size / share / _SLICES) for size in (16, 48))
     top = F.expr(f"approx_top_k({NAME}, {listed}, {tracked})").alias("top")
     return (
         records.groupBy(F.pmod(F.hash(NAME), F.lit(_SLICES)))
@@ -79,16 +79,16 @@ def level_volume(
 ) -> DataFrame:
     """Forecast how many same-country pairs of cleaned records reach each name level.
 
-    The total and the pairs of equal names are exact, from group sizes. The rest is divided as in a
+    The total and the pairs of equal names follow from group sizes. The rest is divided as in a
     sample in which each pair is equally likely: records are thinned, dealt into random groups, and
-    paired within group and country.
+    paired within group and country. Rows with the same id are copies and count once.
     """
     if (comparison.column, comparison.levels[0].measure) != (NAME, EXACT):
         raise ValueError("The forecast needs a name comparison that starts with the exact level")
     population, all_pairs, equal_pairs = map(
         int,
-        records.groupBy(COUNTRY, NAME)
-        .count()
+        records.groupBy(COUNTRY, F.xxhash64(NAME))
+        .agg(F.count_distinct(ID).alias("count"))
         .groupBy(COUNTRY)
         .agg(F.sum("count").alias(RECORDS), F.sum(pair_count("count")).alias("equal"))
         .agg(total(RECORDS), total(pair_count(RECORDS)), total("equal"))
@@ -99,7 +99,7 @@ def level_volume(
         rate = min(1.0, max(sampled_records / population, math.sqrt(sampled_pairs / other_pairs)))
         groups = max(1, int(other_pairs * rate**2 / sampled_pairs))
         group = F.floor(uniform_draw(seed + 1, ID) * groups)
-        dealt = records.where(uniform_draw(seed, ID) < rate).withColumn("_group", group)
+        dealt = records.where(uniform_draw(seed, ID) < rate).distinct().withColumn("_group", group)
         sample = blocked_pair_counts(dealt, BlockingRule((COUNTRY, "_group")), [comparison])
 
     seen = [sample.get((gamma,), 0) for gamma in range(len(comparison.levels) - 1)]

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+import firmfold
 from firmfold import cli
 from firmfold.columns import CLUSTER, COUNTRY, ID, NAME
 from firmfold.model import HAND_SET_MODEL
@@ -17,7 +18,8 @@ from firmfold.operators.training import train
 from firmfold.plans import staged
 from firmfold.plans.dedupe import dedupe_table, deduplicate
 from firmfold.plans.staged import StagedRun
-from firmfold.queries import __main__ as query_command, estimates, jobs, scores, training
+from firmfold.queries import __main__ as query_command
+from firmfold.queries import estimates, jobs, scores, training
 from firmfold.queries.inputs import cleaned_records
 from firmfold.settings import DEFAULT_COMPARISONS, STRICT_SETTINGS, Settings, prefix_rule
 from firmfold.sources.documents import bundled_settings, save_model
@@ -100,6 +102,12 @@ def test_the_routes_for_huge_inputs_give_the_same_result(odd_records):
     assert_rows(deduplicate(odd_records, model=HAND_SET_MODEL), expected)
 
 
+def test_the_steps_one_by_one_give_the_result_of_the_whole_job(odd_records):
+    matches = firmfold.predict(odd_records, HAND_SET_MODEL)
+    result = firmfold.attach_representatives(firmfold.cluster_records(odd_records, matches))
+    assert_rows(result, deduplicated(as_records(odd_records), close_names))
+
+
 def test_copies_stay_apart_if_even_equal_names_miss_the_threshold(odd_records):
     result = deduplicate(odd_records, threshold=1.0, model=HAND_SET_MODEL)
     assert_rows(result, deduplicated(as_records(odd_records), lambda a, b: False))

@@ -169,6 +169,14 @@ def test_a_tile_full_of_matches_returns_one_link_per_row(spark):
     assert set(components(tuples(links)).values()) == {0}
 
 
+def test_long_names_are_compared_whole(spark):
+    start = "brelvane pumps " * 40
+    names = [start + "a" * 600, start + "a" * 599 + "b", start + "z" * 600]
+    records = records_of(spark, [(number, names[number % 3], "US") for number in range(300)])
+    levels = predict(records, HAND_SET_MODEL).groupBy("gamma_name").count()
+    assert_rows(levels, [(7, 3 * 4_950), (6, 100 * 100)])
+
+
 @pytest.mark.usefixtures("any_limits")
 @pytest.mark.parametrize("route", ROUTES)
 def test_the_best_partner_is_the_most_probable_with_the_smallest_id(odd_records, route):
