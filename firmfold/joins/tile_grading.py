@@ -19,12 +19,11 @@ from firmfold.columns import ID, NAME, RECORDS
 from firmfold.functions.local_graphs import dense_ranks, unite
 from firmfold.functions.sequences import FLOAT32_SLACK, Sequences
 from firmfold.joins.packs import Grader, Pack
-from firmfold.joins.tiles import IS_CUT, TILE, Tiling
+from firmfold.joins.tiles import IS_CUT, TASK, TILE, Tiling
 from firmfold.limits import TILE_ROWS
 from firmfold.settings import Comparison, Pattern, all_patterns
 
 _PATTERN = "_pattern"
-_MIN_PACKS_PER_TASK = 3
 
 
 def tile_pairs(
@@ -143,15 +142,10 @@ def _by_pack(
 
     placed = reduce(DataFrame.unionByName, tiling.placed())
     nested = [name for name in identity if not isinstance(placed.schema[name].dataType, AtomicType)]
-    full_packs = math.ceil(tiling.row_count / TILE_ROWS.of(placed.sparkSession))
-    packs = max(full_packs, _MIN_PACKS_PER_TASK * tiling.tasks)
-    pack = F.expr(f"if({IS_CUT}, {TILE}, pmod({TILE}, {packs}))")
-    return (
-        placed.withColumns({"_pack": pack, **{name: F.to_json(name) for name in nested}})
-        .repartition(tiling.tasks, "_pack")
-        .groupBy("_pack")
-        .applyInArrow(summarise_pack, schema)
-    )
+    packs_per_task = math.ceil(tiling.row_count / tiling.tasks / TILE_ROWS.of(placed.sparkSession))
+    pack = F.expr(f"if({IS_CUT}, {TILE}, pmod({TILE}, {tiling.tasks * max(packs_per_task, 1)}))")
+    packed = placed.withColumns({"_pack": pack, **{name: F.to_json(name) for name in nested}})
+    return tiling.deal_out(packed).groupBy("_pack", TASK).applyInArrow(summarise_pack, schema)
 
 
 def _pair_values(pack: Pack, columns: Sequence[str], left: np.ndarray, right: np.ndarray) -> dict:

@@ -20,7 +20,7 @@ from firmfold.joins.skew import join_lookup
 from firmfold.limits import MAX_PAIRS, TILE_ROWS
 from firmfold.storage.scratch import materialize
 
-TILE, SIDE, IS_CUT = "_tile", "_side", "_is_cut"
+TILE, TASK, SIDE, IS_CUT = "_tile", "_task", "_side", "_is_cut"
 
 # Within a tile, LEFT rows pair with RIGHT rows, and BOTH rows pair with each other.
 LEFT, BOTH, RIGHT = -1, 0, 1
@@ -34,7 +34,7 @@ _MAX_CHUNK_GROWTH = 8
 
 # Work is measured in pairs; moving one row costs about as much as screening this many.
 _PAIRS_PER_ROW = 100
-_MIN_TASK_WORK, _MAX_TASK_WORK = 400_000, 400_000_000
+_MIN_TASK_WORK, _MAX_TASK_WORK = 400_000, 100_000_000
 _TASKS_PER_CORE = 3
 _MAX_TASKS = 1_000_000
 
@@ -76,17 +76,23 @@ class Tiling:
         """The rows, and the others if given, once for each tile that they take part in."""
         return [self._place(rows, side) for rows, side in self._sides()]
 
+    def deal_out(self, placed: DataFrame) -> DataFrame:
+        """Shuffle placed rows to their ``_task``. Going in turn is far more even than hashing."""
+        task = F.expr(f"int(pmod({TILE}, {self.tasks}))")
+        return placed.withColumn(TASK, task).repartitionById(self.tasks, TASK)
+
     def _sides(self) -> list[tuple[DataFrame, int]]:
         if self.others is None:
             return [(self.rows, BOTH)]
         return [(self.rows, LEFT), (self.others, RIGHT)]
 
     def _keyed(self, rows: DataFrame, side: int) -> DataFrame:
-        """The rows with each block as a single tile."""
+        """The rows with each block as a single tile. Its further tiles get the next numbers."""
+        first_tile = f"shiftright(xxhash64({', '.join(self._keys)}), 1)"
         return (
             rows.selectExpr("*", *(f"{key} AS {name}" for name, key in self._keys.items()))
             .where(" AND ".join(f"{name} IS NOT NULL" for name in self._keys))
-            .selectExpr("*", f"xxhash64({', '.join(self._keys)}) AS {TILE}", f"{side} AS {SIDE}")
+            .selectExpr("*", f"{first_tile} AS {TILE}", f"{side} AS {SIDE}")
         )
 
     def _estimate_blocks(self) -> DataFrame:
@@ -128,17 +134,13 @@ class Tiling:
             .withColumn(f"_{own}", F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_chunks")))
             .withColumn(f"_{facing}", F.expr(f"explode(sequence(0, _{facing}_chunks - 1))"))
         )
+        number = "_left * _right_chunks + _right"
         if side == BOTH:
             # Two chunks of one table meet once, with the lower one on the left.
-            chunked = chunked.withColumns(
-                {
-                    SIDE: F.expr("int(signum(_left - _right))"),
-                    "_left": F.least("_left", "_right"),
-                    "_right": F.greatest("_left", "_right"),
-                }
-            )
-        tiled = chunked.withColumn(TILE, F.expr(f"{TILE} ^ (shiftleft(_left, 32) + _right)"))
-        return tiled.select(*keyed.columns, IS_CUT)
+            chunked = chunked.withColumn(SIDE, F.expr("int(signum(_left - _right))"))
+            higher = "greatest(_left, _right)"
+            number = f"{higher} * ({higher} + 1) div 2 + least(_left, _right)"
+        return chunked.withColumn(TILE, F.expr(f"{TILE} + {number}")).select(*keyed.columns, IS_CUT)
 
 
 def join_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -179,11 +181,10 @@ def _join_tiles(
     right_columns: Sequence[Column | str],
 ) -> DataFrame:
     """A merge join, since a broadcast would leave the work on the few tasks that read the rows."""
-    left, right = (
-        rows.select(*tiling.identity, *columns).repartition(tiling.tasks, *tiling.identity)
-        for rows, columns in ((left, left_columns), (right, right_columns))
-    )
-    return left.join(right.hint("merge"), tiling.identity).drop(*tiling.identity)
+    left = tiling.deal_out(left.select(*tiling.identity, *left_columns))
+    right = tiling.deal_out(right.select(*tiling.identity, *right_columns))
+    keys = [*tiling.identity, TASK]
+    return left.join(right.hint("merge"), keys).drop(*keys)
 
 
 def _task_count(spark: SparkSession, work: float) -> int:

@@ -41,7 +41,8 @@ def test_no_cross_join_forced_broadcast_window_or_row_function(spark, plans_of,
 
 
 def test_the_three_default_rules_cost_one_pass(plans_of):
-    assert plans_of(scores.score_pairs).count("FlatMapGroupsInArrow") == 1
+    plans = plans_of(scores.score_pairs)
+    assert plans.count("FlatMapGroupsInArrow") == plans.count("Exchange") == 1
 
 
 def test_each_side_of_a_blocking_join_is_shuffled_once(spark, odd_tables):

@@ -67,6 +67,14 @@ def test_no_pair_within_the_edit_limit_is_missed(spark, request, join, max_edits
     assert_rows(pairs.select(F.least(ID_L, ID_R), F.greatest(ID_L, ID_R)), expected)
 
 
+@pytest.mark.parametrize("join", [pairs_within_edits, pairs_by_signature])
+def test_an_edit_limit_needs_no_keys(spark, join):
+    pairs = join(records_of(spark, NAMES), [], 1)
+    close_pairs = pairs_where(NAMES, lambda a, b: edit_distance(a.name, b.name) <= 1)
+    expected = [(a.id, b.id) for a, b in close_pairs]
+    assert_rows(pairs.select(F.least(ID_L, ID_R), F.greatest(ID_L, ID_R)), expected)
+
+
 def test_signatures_pair_two_tables(spark):
     left, right = NAMES[::2], NAMES[::3]
     pairs = pairs_by_signature(records_of(spark, left), [COUNTRY], 3, records_of(spark, right))

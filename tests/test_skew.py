@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import ID, ID_L, ID_R
 from firmfold.joins.skew import join_both_ends, join_lookup
-from firmfold.joins.tiles import Tiling, all_pairs, join_blocks
+from firmfold.joins.tiles import TILE, Tiling, all_pairs, join_blocks
 from firmfold.limits import MAX_PAIRS, TILE_ROWS
 from tests.support.results import assert_rows, tuples
 from tests.support.sessions import configured, plan_of
@@ -72,6 +72,13 @@ def test_each_pair_of_a_giant_block_lies_in_exactly_one_small_tile(spark):
     assert_rows(unordered, [(a, b) for (a, key_a), (b, key_b) in pairs if key_a == key_b])
 
 
+def test_the_tiles_of_a_block_have_consecutive_numbers_so_they_can_be_dealt_out_evenly(spark):
+    five_chunks = spark.range(5 * TILE_ROWS.of(spark))
+    (placed,) = Tiling(five_chunks, ["id >= 0"]).placed()
+    numbers = sorted(number for (number,) in tuples(placed.select(TILE).distinct()))
+    assert numbers == list(range(numbers[0], numbers[0] + 15))
+
+
 def test_sampled_block_sizes_lose_no_pair(spark):
     with configured(spark, {TILE_ROWS.setting: 400}):
         rows = skewed(spark, 3_000)
