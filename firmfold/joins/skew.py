@@ -4,29 +4,19 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 rules out the common case here: joining rows back to an aggregate of themselves.
 """
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.columns import ID, ID_L, ID_R
+from firmfold.functions.rows import small_table
 from firmfold.limits import KEY_ROWS
 
-# Any key outside the heaviest 1,000 holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
-_MAX_SALTS = 2_048
+# Bounds the broadcast table of salts. A key outside it holds under 1/250,000 of the rows.
+_MAX_HOT_KEYS = 250_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_SALT = "_salt"
-
-
-@dataclass(frozen=True)
-class _HotKeys:
-    """The hashes of the keys with too many rows for one task, and the salts the heaviest needs."""
-
-    hashes: Sequence[int] = ()
-    salts: int = 1
+_HOT_KEY, _SALTS, _SALT = "_firmfold_hot_key", "_firmfold_salts", "_firmfold_salt"
 
 
 def join_lookup(
@@ -41,13 +31,14 @@ def join_lookup(
     """Join ``rows`` to a ``lookup`` that has one row, or a few, per key.
 
     If either side is within Spark's broadcast limit this is a plain join. Otherwise a sample finds
-    the hot keys; their rows are spread over salts and their lookup rows repeated for each salt.
+    the hot keys. Each gets as many salts as its own size needs; its rows are spread over them and
+    its lookup rows repeated for each.
 
     how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     keys_like: a frame that is cheaper to sample than ``rows`` and has the same hot keys.
     nulls_match: whether a null in a key equals a null.
     """
-    hot = _HotKeys()
+    hot = None
     if not (_is_small(lookup) or _is_small(rows)):
         hot = _find_hot_keys(rows if keys_like is None else keys_like, keys)
     return _salted_join(rows, lookup, list(keys), how, hot, nulls_match)
@@ -66,7 +57,7 @@ def join_both_ends(
     by: further key columns that pairs and lookup share.
     ids_like: pairs that are cheaper to sample and have the same hot ids, at either end.
     """
-    hot = _HotKeys()
+    hot = None
     if not (_is_small(lookup) or _is_small(pairs)):
         ends = F.explode(F.array(ID_L, ID_R)).alias(ID)
         hot = _find_hot_keys((pairs if ids_like is None else ids_like).select(*by, ends), [*by, ID])
@@ -83,34 +74,48 @@ def _is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys:
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hash of each key with too many rows for one task, and its number of salts."""
     limit = KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     heaviest = (
         rows.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key"))
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") > limit)
-        .orderBy(F.desc("size"))
+        .groupBy(F.xxhash64(*keys))
+        .agg(F.ceil(2 * F.count("*") / fraction / limit).alias(_SALTS))
+        .where(F.col(_SALTS) > 2)
+        .orderBy(F.desc(_SALTS))
         .take(_MAX_HOT_KEYS)
     )
-    if not heaviest:
-        return _HotKeys()
-    salts = min(4 * math.ceil(heaviest[0].size / limit), _MAX_SALTS)
-    return _HotKeys([row.key for row in heaviest], salts)
+    schema = f"{_HOT_KEY} bigint, {_SALTS} int"
+    return small_table(rows.sparkSession, heaviest, schema) if heaviest else None
+
+
+def _with_salt(rows: DataFrame, keys: list[str], hot: DataFrame, salt: Column) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col(_HOT_KEY), "left")
+    return marked.fillna({_SALTS: 1}).withColumn(_SALT, salt).drop(_HOT_KEY, _SALTS)
+
+
+def _hashable_columns(rows: DataFrame) -> list[str]:
+    """The quoted names of all columns but maps and variants, which Spark cannot hash."""
+    names = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return ["`" + name.replace("`", "``") + "`" for name in names]
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: _HotKeys, nulls_match: bool
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    hot: DataFrame | None,
+    nulls_match: bool,
 ) -> DataFrame:
-    if hot.hashes:
-        is_hot = F.expr(f"xxhash64(`{'`, `'.join(keys)}`) IN ({', '.join(map(str, hot.hashes))})")
+    if hot is not None:
         # The partition number also spreads rows that are copies of each other.
-        spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(hot.salts))
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
+        spread = F.xxhash64(*_hashable_columns(rows), F.spark_partition_id())
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
         same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-        rows = rows.withColumn(_SALT, F.when(is_hot, spread.cast("int")).otherwise(0))
-        lookup = lookup.withColumns(same_types).withColumn(_SALT, F.explode(every_salt))
+        rows = _with_salt(rows, keys, hot, F.pmod(spread, F.col(_SALTS)).cast("int"))
+        lookup = _with_salt(lookup.withColumns(same_types), keys, hot, every_salt)
         keys = [*keys, _SALT]
     if not nulls_match:
         return rows.join(lookup, keys, how).drop(_SALT)
