@@ -5,7 +5,6 @@ computation and survives the loss of any executor. Parquet also gives Spark true
 choices and lets later steps read only the columns they need.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -14,22 +13,32 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Keep = Callable[[DataFrame], DataFrame]
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_local_folder: str | None = None
+
+
+def name_local_folder(folder: str | None) -> None:
+    """Name the folder for sessions on one machine that set none. A cluster never uses it."""
+    global _local_folder
+    _local_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder. The library never picks one by itself."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    on_one_machine = context.master.partition("[")[0] == "local"
+    folder = (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or context.getCheckpointDir()
+        or (_local_folder if on_one_machine else None)
+    )
+    if not folder:
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="firmfold-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -39,8 +48,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a scan of it."""
-    rows.write.parquet(path)
+    """Write a new Parquet table and return a scan of it.
+
+    The table takes the place of the shuffles that made it, so Spark is told to release those at
+    once. They would otherwise fill the executors' disks until some later garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
