@@ -56,7 +56,7 @@ CHARACTER_CLASSES = (
 )
 
 # Words in camel case, a number, a word in capitals, or anything too short to be random.
-_NAME_PART = r"(?:[A-Z]{0,4}[a-z]{2,}+)++[A-Z]*+[0-9]*+|[0-9]++|[A-Z]++|[A-Za-z0-9]{0,3}"
+_NAME_PART = r"(?:[A-Z]{0,5}[a-z]{2,}+)++[A-Z]*+[0-9]*+|[0-9]++|[A-Z]++|[A-Za-z0-9]{0,3}"
 
 # Candidates that look random but are public: UUIDs, checksums, placeholders, names and paths.
 ALLOW_LIST = (
