@@ -4,12 +4,15 @@ A host's share of bad pages has a beta posterior. Its prior comes from the other
 registered domain, whose prior comes from the other domains of its suffix. So a new host of a bad
 domain starts out suspect, while three bad pages do not condemn a host of a good one. How far a
 prior is trusted is itself estimated at each level, from how much siblings differ (empirical Bayes).
+The pages of one host are not independent, so a huge host says little more about its domain than a
+modest one.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,9 @@ _USUAL_CORRELATION, _MIN_CORRELATION, _MAX_CORRELATION = 0.1, 0.01, 0.5
 # No group counts as more pages than this in that estimate, or the largest host alone would set it.
 _MAX_SAY = 50
 
+# Cell edges for integrating a posterior, in standard deviations; they lie closest near its mode.
+_GRID = np.sinh(np.linspace(-4.5, 4.5, 257)) / 3
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -110,18 +116,26 @@ def host_reputation(
             .agg(F.count_if("is_bad").alias("bad"), F.count_if(~F.col("is_bad")).alias("good"))
             .withColumns({"web": F.lit(0), "suffix": suffix, "domain": domain})
         )
-        posterior = _totals(hosts, _LEVELS[:1]).selectExpr("web", "bad + 1D alpha", "good + 1D beta")
+        levels = [hosts]
+        for depth in reversed(range(1, len(_LEVELS))):
+            levels.insert(0, _pool(levels[0], _LEVELS[:depth]))
+        posterior = levels[0].selectExpr("web", "bad + 1 AS alpha", "good + 1 AS beta")
         for depth in range(1, len(_LEVELS)):
             parents = posterior.select(*_LEVELS[:depth], "alpha", "beta")
-            groups = join_lookup(_totals(hosts, _LEVELS[: depth + 1]), parents, _LEVELS[:depth])
-            posterior = _shrink(materialize(groups))
+            posterior = _shrink(materialize(join_lookup(levels[depth], parents, _LEVELS[:depth])))
         mean = F.expr("alpha / (alpha + beta)").alias("bad_share")
         bound = _lower_bound(confidence).alias("bad_share_bound")
         return keep(posterior.select("host", "domain", "suffix", "bad", "good", mean, bound))
 
 
-def _totals(hosts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return hosts.groupBy(*keys).agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+def _for_parent(outcome: str) -> Column:
+    """A group's bad or good pages, as the number of independent pages that they are worth."""
+    further_pages = F.greatest(F.col("bad") + F.col("good") - 1, F.lit(0))
+    return F.col(outcome) / (1 + _USUAL_CORRELATION * further_pages)
+
+
+def _pool(groups: DataFrame, parent: Sequence[str]) -> DataFrame:
+    return groups.groupBy(*parent).agg(*(F.sum(_for_parent(n)).alias(n) for n in ("bad", "good")))
 
 
 def _shrink(groups: DataFrame) -> DataFrame:
@@ -130,8 +144,8 @@ def _shrink(groups: DataFrame) -> DataFrame:
     A group's pages are first taken out of its parent's posterior, or they would count twice.
     """
     pages = (F.col("bad") + F.col("good")).cast("double")
-    others = F.col("alpha") + F.col("beta") - pages
-    expected, doubt = (F.col("alpha") - F.col("bad")) / others, 1 / (others + 1)
+    alpha, beta = F.col("alpha") - _for_parent("bad"), F.col("beta") - _for_parent("good")
+    expected, doubt = alpha / (alpha + beta), 1 / (alpha + beta + 1)
     correlation = _correlation(groups, pages, expected, doubt)
     strength = 1 / (correlation + (1 - correlation) * doubt) - 1
     return groups.withColumns(
@@ -154,8 +168,20 @@ def _correlation(groups: DataFrame, pages: Column, expected: Column, doubt: Colu
     return min(max(estimate, _MIN_CORRELATION), _MAX_CORRELATION)
 
 
+def beta_quantile(alpha: np.ndarray, beta: np.ndarray, chance: float) -> np.ndarray:
+    """Integrates over the log-odds, where every beta density is smooth and has a single peak."""
+    a, b = alpha[:, None], beta[:, None]
+    edges = np.log(a / b) + _GRID * np.sqrt(1 / a + 1 / a**2 + 1 / b + 1 / b**2)
+    middles = (edges[:, 1:] + edges[:, :-1]) / 2
+    heights = -a * np.logaddexp(0, -middles) - b * np.logaddexp(0, middles)
+    masses = np.exp(heights - heights.max(axis=1, keepdims=True)) * np.diff(edges)
+    missing = chance * masses.sum(axis=1, keepdims=True) - (masses.cumsum(axis=1) - masses)
+    covered = np.clip(missing, 0, masses + 1e-300) / (masses + 1e-300)
+    return np.exp(-np.logaddexp(0, -edges[:, 0] - (covered * np.diff(edges)).sum(axis=1)))
+
+
 def _lower_bound(confidence: float) -> Column:
-    """Wilson's closed form for the beta quantile, for which Spark has no function."""
-    z, alpha, beta = NormalDist().inv_cdf(confidence), F.col("alpha"), F.col("beta")
-    margin = z * F.sqrt(alpha * beta / (alpha + beta) + z**2 / 4)
-    return (alpha + z**2 / 2 - margin) / (alpha + beta + z**2)
+    def lower_bound(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        return pa.array(beta_quantile(alpha.to_numpy(), beta.to_numpy(), 1 - confidence))
+
+    return F.arrow_udf(lower_bound, "double")("alpha", "beta")
