@@ -3,6 +3,7 @@
 Spark parses and runs the conditions. This module only renames their columns and spots the few
 shapes that have a faster route: equalities and overlaps that can be join keys, edit limits and
 cut-offs. Whatever it does not recognise stays a condition and gives the same result more slowly.
+As in Spark, case matters only inside literals.
 """
 
 import re
@@ -15,17 +16,22 @@ from firmfold.settings import EXACT, BlockingRule, Comparison, Level
 
 _LITERAL = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _IDENTIFIER = r"\b[A-Za-z_]\w*\b(?!\s*\()"
-_EDIT_LIMIT = re.compile(rf"levenshtein\({NAME}_([lr]),{NAME}_(?!\1)[lr]\)<=(\d+)", re.IGNORECASE)
+_EQUALS = r"(?<![<>!=])==?(?![>=])"
+_EDITS = rf"levenshtein\((?:{NAME}_l,{NAME}_r|{NAME}_r,{NAME}_l)\)"
+_EDIT_LIMITS = (rf"{_EDITS}<(?P<or_equal>=?)(?P<n>\d+)", rf"(?P<n>\d+)>(?P<or_equal>=?){_EDITS}")
 _OVERLAP = re.compile(r"arrays_overlap\s*\((.*)\)", re.IGNORECASE | re.DOTALL)
 
 
 def on_side(expression: str, columns: Collection[str], suffix: str) -> str:
     """An expression over one record, restated for one side of a pair."""
-    return _rename(expression, lambda name: name + suffix if name in columns else name)
+    known = {name.lower() for name in columns}
+    return _rename(expression, lambda name: name + suffix if name.lower() in known else name)
 
 
 def either_way(condition: str) -> str:
     """The condition made symmetric, so that it cannot depend on which record is on the left."""
+    if all(map(shared_key, _terms(condition, "AND"))):
+        return f"coalesce({condition}, false)"
     return f"coalesce(({condition}) OR ({_mirrored(condition)}), false)"
 
 
@@ -46,8 +52,8 @@ def columns_used(
     rules: Iterable[BlockingRule], comparisons: Iterable[Comparison], available: Iterable[str]
 ) -> list[str]:
     """Those of the available record columns that the rules and comparisons read."""
-    mentioned = names_mentioned(rules, comparisons)
-    return [name for name in available if name in mentioned]
+    mentioned = {name.lower() for name in names_mentioned(rules, comparisons)}
+    return [name for name in available if name.lower() in mentioned]
 
 
 def rules_from_sql(condition: str) -> list[BlockingRule]:
@@ -61,30 +67,58 @@ def rules_from_sql(condition: str) -> list[BlockingRule]:
 def level_from_sql(condition: str, column: str, label: str, m: float | None = None) -> Level:
     """A level of the comparison on ``column`` from SQL, or from the word ``ELSE``."""
     condition = _unwrapped(_in_spark_notation(condition))
-    text, name = _squeezed(condition), re.escape(column)
-    if text.upper() == "ELSE":
+    text, name = _squeezed(condition), re.escape(column.lower())
+    if text == "else":
         return Level(label, m=m)
-    if _shared_key(condition) == column:
+    if (shared_key(condition) or "").lower() == column.lower():
         return Level(label, EXACT, m=m)
     call = re.fullmatch(rf"(\w+)\({name}_([lr]),{name}_(?!\2)[lr]\)>=(\d*\.?\d+)", text)
-    if call and call[1].lower() in SQL_SIMILARITIES:
-        return Level(label, SQL_SIMILARITIES[call[1].lower()], float(call[3]), m=m)
+    if call and call[1] in SQL_SIMILARITIES:
+        return Level(label, SQL_SIMILARITIES[call[1]], float(call[3]), m=m)
     return Level(label, condition=condition, m=m)
 
 
+def shared_key(term: str) -> str | None:
+    """``f(record)`` if the term says ``f(left) = f(right)`` and nothing else.
+
+    For ``<=>`` the key is wrapped in an array, since arrays that hold a null are equal.
+    """
+    if key := _same_on_both_sides(_operands(term, "<=>")):
+        return f"array({key})"
+    return _same_on_both_sides(_operands(term, _EQUALS))
+
+
 def _rule(conjunction: str) -> BlockingRule:
     keys, rest, max_edits, overlap = [], [], None, None
     for term in _terms(conjunction, "AND"):
-        edit_limit, arrays = _EDIT_LIMIT.fullmatch(_squeezed(term)), _OVERLAP.fullmatch(term)
-        if key := _shared_key(term):
+        arrays = _OVERLAP.fullmatch(term)
+        if key := shared_key(term):
             keys.append(key)
-        elif edit_limit and max_edits is None:
-            max_edits = int(edit_limit[2])
+        elif max_edits is None and (limit := _edit_limit(term)) >= 0:
+            max_edits = limit
         elif arrays and not overlap and (shared := _same_on_both_sides(_split(arrays[1], ","))):
             overlap = shared
         else:
-            rest.append(f"({term})")
-    return BlockingRule(tuple(keys), max_edits, " AND ".join(rest) or None, overlap)
+            rest.append(term)
+    overlap = overlap or next(filter(None, map(_crossed_keys, rest)), None)
+    return BlockingRule(tuple(keys), max_edits, " AND ".join(f"({t})" for t in rest) or None, overlap)
+
+
+def _edit_limit(term: str) -> int:
+    """The edits that the term allows between the names; negative if it is no such limit."""
+    for pattern in _EDIT_LIMITS:
+        if limit := re.fullmatch(pattern, _squeezed(term)):
+            return int(limit["n"]) - (not limit["or_equal"])
+    return -1
+
+
+def _crossed_keys(term: str) -> str | None:
+    """For ``f(left) = g(right)``, both keys of a record: two that it admits share one of them."""
+    for operator, wrapped in ((_EQUALS, "{}"), ("<=>", "array({})")):
+        sides = _operands(term, operator)
+        if sorted(map(_suffixes, sides)) == [["_l"], ["_r"]]:
+            return f"array({', '.join(wrapped.format(_rename(s, _unsuffixed)) for s in sides)})"
+    return None
 
 
 def _outside_literals(pattern: str, replace: Callable[[re.Match], str], sql: str) -> str:
@@ -93,8 +127,14 @@ def _outside_literals(pattern: str, replace: Callable[[re.Match], str], sql: str
 
 def _in_spark_notation(condition: str) -> str:
     """Accept ``l.name`` for ``name_l`` and ``name_l[:2]`` for ``substr(name_l, 1, 2)``."""
-    suffixed = _outside_literals(r"\b([lr])\.(\w+)", lambda m: f"{m[2]}_{m[1]}", condition.strip())
-    return _outside_literals(r"(\w+)\[:(\d+)\]", lambda m: f"substr({m[1]}, 1, {m[2]})", suffixed)
+    rewrites = {
+        r"\b([lrLR])\.`?(\w+)`?": lambda m: f"{m[2]}_{m[1].lower()}",
+        r"(?<=\w)_[LR]\b": lambda m: m[0].lower(),
+        r"(\w+)\[:(\d+)\]": lambda m: f"substr({m[1]}, 1, {m[2]})",
+    }
+    for pattern, replace in rewrites.items():
+        condition = _outside_literals(pattern, replace, condition.strip())
+    return condition
 
 
 def _rename(sql: str, new_name: Callable[[str], str]) -> str:
@@ -115,7 +155,7 @@ def _mirrored(sql: str) -> str:
 
 
 def _squeezed(sql: str) -> str:
-    return _outside_literals(r"\s+", lambda _: "", sql)
+    return _outside_literals(r"\s+|\w+", lambda m: m[0].strip().lower(), sql)
 
 
 def _split(sql: str, separator: str) -> list[str]:
@@ -149,15 +189,16 @@ def _terms(sql: str, connective: str) -> list[str]:
     return [term for part in parts for term in _terms(part, connective)]
 
 
-def _shared_key(term: str) -> str | None:
-    """``f(record)`` if the term says ``f(left) = f(right)`` and nothing else."""
-    if len(_split(term, r"\b(?:AND|OR|NOT)\b")) > 1:
-        return None
-    return _same_on_both_sides(_split(term, r"(?<![<>!=])==?(?![>=])"))
+def _operands(term: str, operator: str) -> list[str]:
+    """The two sides of a term that is one comparison by the operator; otherwise the term alone."""
+    return [term] if len(_split(term, r"\b(?:AND|OR|NOT)\b")) > 1 else _split(term, operator)
+
+
+def _suffixes(sql: str) -> list[str]:
+    return sorted({name[-2:] for name in _identifiers(sql)} & {"_l", "_r"})
 
 
 def _same_on_both_sides(sides: Sequence[str]) -> str | None:
     if len(sides) != 2 or _squeezed(_mirrored(sides[0])) != _squeezed(sides[1]):
         return None
-    suffixes = {name[-2:] for name in _identifiers(sides[0])} & {"_l", "_r"}
-    return _rename(sides[0], _unsuffixed) if len(suffixes) == 1 else None
+    return _rename(sides[0], _unsuffixed) if len(_suffixes(sides[0])) == 1 else None

@@ -47,7 +47,10 @@ def on_a_where(condition: str) -> list[BlockingRule]:
         ("a_l = a_r AND b_l = 'l.x AND ('", on_a_where("b_l = 'l.x AND ('")),
         ("b_l BETWEEN 1 AND 2 AND a_l = a_r", on_a_where("b_l BETWEEN 1 AND 2")),
         ("a_l = a_r AND NOT b_l = b_r", on_a_where("NOT b_l = b_r")),
-        ("a_l = a_r AND b_l = c_r", on_a_where("b_l = c_r")),
+        ("a_l = a_r AND b_l = c_l", on_a_where("b_l = c_l")),
+        ("a_l = a_r AND b_l = c_r", [BlockingRule(("a",), None, "(b_l = c_r)", "array(b, c)")]),
+        ("LEFT(L.a, 2) = left(A_R,2) AND b_l <=> b_r", [BlockingRule(("LEFT(a, 2)", "array(b)"))]),
+        (f"4 > levenshtein(l.{NAME}, r.{NAME})", [BlockingRule(max_edits=3)]),
         ("arrays_overlap(f(l.a, ','), f(r.a, ','))", [BlockingRule(overlap="f(a, ',')")]),
     ],
 )
@@ -55,7 +58,7 @@ def test_equalities_in_sql_become_join_keys_and_the_rest_stays_a_condition(sql,
     assert rules_from_sql(sql) == expected
 
 
-@pytest.mark.parametrize("sql", ["a_l < a_r", "a_l <=> a_r", "a_l = a_r OR b_l <> b_r", "1 = 1"])
+@pytest.mark.parametrize("sql", ["a_l < a_r", "a_l = b_l", "a_l = a_r OR b_l <> b_r", "1 = 1"])
 def test_a_rule_that_would_pair_all_records_is_refused(sql):
     with pytest.raises(ValueError, match="compare all records"):
         rules_from_sql(sql)
