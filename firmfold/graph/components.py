@@ -33,6 +33,7 @@ def connected_components(
     by: Sequence[str] = (),
     *,
     already_stars: bool = False,
+    read_once: bool = False,
     max_steps: int = 200,
     progress: StageStore | None = None,
 ) -> DataFrame:
@@ -42,9 +43,10 @@ def connected_components(
         matter; an edge from an id to itself only makes the id appear; null ends are ignored.
     by: non-null columns that separate independent graphs, all solved in the same pass.
     already_stars: skip the first reduction, because the tasks that made the edges have done it.
+    read_once: the caller uses the result only once, so its last step need not be stored.
     progress: where to keep the steps so that a stopped run resumes; one store per graph.
 
-    The edges are read once. For a small graph, each use of the result repeats the last step.
+    The edges are read once, and the result is a stored table.
     """
     spark = edges.sparkSession
     limit = TASK_EDGES.of(spark)
@@ -58,7 +60,8 @@ def connected_components(
     graph = stored("graph-0", lambda: edges if already_stars else _to_stars(edges, by, limit))
     is_too_large = _largest_graph(graph, by) > limit
     if not is_too_large and progress is None:
-        return _label_remainder(graph, by)
+        labels = _label_remainder(graph, by)
+        return labels if read_once else materialize(labels)
 
     with scratch_scope(spark) as keep:
         merges = []

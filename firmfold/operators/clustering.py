@@ -22,7 +22,7 @@ def cluster_records(
 ) -> DataFrame:
     """Add ``cluster_id``: the smallest id that a path of matches between records leads to."""
     edges = between(matching_rows(scores, threshold), records)
-    return assign_clusters(records, connected_components(edges))
+    return assign_clusters(records, connected_components(edges, read_once=True))
 
 
 def cluster_matched_ids(
@@ -50,7 +50,8 @@ def cluster_spellings(spellings: DataFrame, matches: DataFrame) -> DataFrame:
 
     All records of such a spelling belong to its cluster. The records of any other stand alone.
     """
-    return materialize(spellings.drop(RECORDS).join(connected_components(matches), ID))
+    components = connected_components(matches, read_once=True)
+    return materialize(spellings.drop(RECORDS).join(components, ID))
 
 
 def match_and_cluster_spellings(
@@ -59,7 +60,7 @@ def match_and_cluster_spellings(
     """``cluster_spellings`` for the matches under a model, without ever listing those matches."""
     passing = model.passing(settings.comparisons, threshold)
     links = match_links(spellings, settings.blocking_rules, settings.comparisons, passing)
-    components = connected_components(links, already_stars=True)
+    components = connected_components(links, already_stars=True, read_once=True)
     return materialize(spellings.drop(RECORDS).join(components, ID))
 
 
@@ -122,7 +123,7 @@ def split_oversized_clusters(
         raise ValueError(f"The size limit must be at least 1, not {max_size}")
     thresholds = sorted(map(float, thresholds))
     edges = edges_by_threshold(between(matching_rows(scores, thresholds[0]), records), thresholds)
-    components = materialize(connected_components(edges, by=["threshold"]))
+    components = connected_components(edges, by=["threshold"])
     layers = with_cluster_size(components, by=["threshold"])
 
     # Clusters only shrink as the threshold rises, so the oversized layers come first.
@@ -149,7 +150,7 @@ def cluster_with_verdicts(
     verdicts = materialize(verdicts.select(*PAIR, "verdict"))
     confirmed, rejected = (verdicts.where(c).select(*PAIR) for c in ("verdict", "NOT verdict"))
     upheld = match_edges(scores, threshold, among=records).join(rejected, PAIR, "left_anti")
-    components = materialize(connected_components(upheld.select(*PAIR).unionByName(confirmed)))
+    components = connected_components(upheld.select(*PAIR).unionByName(confirmed))
     in_conflict = (
         join_both_ends(rejected, components)
         .where(f"{CLUSTER}_l = {CLUSTER}_r")

@@ -54,7 +54,7 @@ def threshold_sweep(
     edges = materialize(match_edges(scores, min(thresholds), among=records))
     layered = edges_by_threshold(edges, thresholds)
     linked = (
-        connected_components(layered, by=["threshold"])
+        connected_components(layered, by=["threshold"], read_once=True)
         .groupBy("threshold", CLUSTER)
         .count()
         .groupBy("threshold")
