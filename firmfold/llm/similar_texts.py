@@ -75,12 +75,12 @@ def similar_classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         suspects = _suspects(texts, similarity)
         split_homes = materialize(_split_groups(suspects, "home"))
         links = materialize(_verify(_deal_homes(suspects, split_homes), similarity))
-        placed = _place_in_cells(suspects, split_homes, materialize(_components(links)))
+        placed = _place_in_cells(suspects, split_homes, _components(links))
         visits = materialize(_open_bucket_visits(placed))
         if not visits.isEmpty():
             visitors = suspects.join(visits, "digest").withColumn("tile", F.explode("tiles"))
             links = links.unionByName(_verify(visitors, similarity))
-        return keep(_components(links))
+        return keep(_components(links, read_once=True))
 
 
 def with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -138,8 +138,9 @@ def _deal_homes(suspects: DataFrame, split_homes: DataFrame) -> DataFrame:
     return dealt.withColumn("component", F.col("digest")).withColumn("tile", F.explode(tiles))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links, already_stars=True).toDF("digest", "component")
+def _components(links: DataFrame, read_once: bool = False) -> DataFrame:
+    components = connected_components(links, already_stars=True, read_once=read_once)
+    return components.toDF("digest", "component")
 
 
 def _place_in_cells(suspects: DataFrame, split_homes: DataFrame, classes: DataFrame) -> DataFrame:
