@@ -29,5 +29,8 @@ TASK_EDGES = Limit("spark.firmfold.taskEdges", 1_000_000)
 # Rows of one join key that one task may receive; heavier keys are salted.
 KEY_ROWS = Limit("spark.firmfold.keyRows", 20_000)
 
+# Partitions of a new stored table that is updated in batches; a batch reads only those it touches.
+TABLE_BUCKETS = Limit("spark.firmfold.tableBuckets", 8)
+
 # Pairs that one blocking rule may cause. A run that would compare more fails before it does so.
 MAX_PAIRS = Limit("spark.firmfold.maxPairs", sys.maxsize)

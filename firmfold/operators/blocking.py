@@ -95,6 +95,11 @@ def union_without_repeats(
     return reduce(DataFrame.unionByName, new_pairs)
 
 
+def block_hash(rule: BlockingRule) -> Column:
+    """A number that is equal for any two records that the rule could pair."""
+    return F.expr(f"xxhash64({', '.join(rule.keys) or 0})")
+
+
 def sharing_a_block(others: DataFrame, rows: DataFrame, rules: Sequence[BlockingRule]) -> DataFrame:
     """The ``others`` that agree with one of the ``rows`` in a rule's keys, once per such rule.
 
@@ -102,7 +107,7 @@ def sharing_a_block(others: DataFrame, rows: DataFrame, rules: Sequence[Blocking
     """
 
     def reached_by(rule: BlockingRule) -> DataFrame:
-        block = F.expr(f"xxhash64({', '.join(rule.keys) or 0})").alias("_block")
+        block = block_hash(rule).alias("_block")
         occupied = rows.select(block).distinct()
         return join_lookup(others.select("*", block), occupied, ["_block"], "left_semi")
 

@@ -60,7 +60,7 @@ class CompanyTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._table = KeyedTable(spark, folder, [ID])
+        self._table = KeyedTable(spark, folder, [ID], lookup=[ID])
 
     def start(self, records: DataFrame) -> None:
         """Store the records that the change log follows."""
@@ -71,7 +71,7 @@ class CompanyTable:
     def apply(self, changes: DataFrame) -> None:
         """Merge one batch of changes."""
         with scratch_scope(self._spark):
-            self._table.upsert(effective_changes(changes, self._table.read()))
+            self._table.upsert(effective_changes(changes, self._table.read(near=changes)))
 
     def read(self) -> DataFrame:
         """The current records, with the id of the change that last decided each."""

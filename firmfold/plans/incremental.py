@@ -18,7 +18,7 @@ from firmfold.columns import (
 )
 from firmfold.joins.skew import join_lookup
 from firmfold.model import Model
-from firmfold.operators.blocking import sharing_a_block
+from firmfold.operators.blocking import block_hash, covering_rules
 from firmfold.operators.cleaning import clean_records, distinct_spellings, is_usable
 from firmfold.operators.clustering import cluster_spellings, spread_over_records
 from firmfold.operators.matching import graded_pairs
@@ -26,7 +26,7 @@ from firmfold.operators.scoring import matching_columns
 from firmfold.plans.changes import VERSION, effective_changes, never_changed
 from firmfold.settings import DEFAULT_THRESHOLD, Settings
 from firmfold.storage.scratch import materialize, scratch_scope
-from firmfold.storage.stores import KeyedTable, digest
+from firmfold.storage.stores import IndexedTable, KeyedTable, digest
 
 _LEFT, _RIGHT = [NAME_L, COUNTRY_L], [NAME_R, COUNTRY_R]
 _RECORD = [ID, NAME, COUNTRY, *VERSION]
@@ -39,6 +39,9 @@ class IncrementalClusters:
     records hold the spellings, so no pair of unchanged records is ever scored again. The members
     are the result rows with their versions; a deleted or unusable record has no cluster.
 
+    Both are partitioned, and members can be found by id, block and cluster, so a batch reads only
+    the buckets that it touches. Links of spellings that no record has any more are dropped in time.
+
     A batch first adds its links and then upserts the members in one commit, so a stop in between
     is repaired by applying the batch again. Tables made with other settings are never picked up.
     """
@@ -50,13 +53,18 @@ class IncrementalClusters:
         model: Model,
         settings: Settings,
         threshold: float = DEFAULT_THRESHOLD,
+        max_upserts: int = 16,
     ):
         self._spark = spark
         self._settings = settings
         self._passing = sorted(model.passing(settings.comparisons, threshold))
         version = digest(settings.blocking_rules, settings.comparisons, self._passing)
-        self._links = KeyedTable(spark, f"{folder}/links-{version}", _LEFT + _RIGHT)
-        self._members = KeyedTable(spark, f"{folder}/members-{version}", [ID])
+        self._blocks = F.array(*map(block_hash, covering_rules(settings.blocking_rules)))
+        handles = F.when(F.col(CLUSTER).isNotNull(), F.array_append(self._blocks, F.xxhash64(CLUSTER)))
+        self._members = IndexedTable(spark, f"{folder}/members-{version}", ID, handles, max_upserts)
+        self._links = KeyedTable(
+            spark, f"{folder}/links-{version}", _LEFT + _RIGHT, max_upserts, _LEFT, self._live_links
+        )
 
     def start(self, raw: DataFrame) -> None:
         """Run the first, full deduplication and store it."""
@@ -72,17 +80,16 @@ class IncrementalClusters:
 
     def apply(self, changes: DataFrame) -> None:
         """Apply one batch: cluster again what it touches, and write the rows that this alters."""
-        members = self._members.read()
+        members = self._members.read(near=changes)
         with scratch_scope(self._spark):
             changed = materialize(effective_changes(changes, members, keep=[CLUSTER]))
             if changed.isEmpty():
                 return
             arrived = clean_records(changed.where("NOT is_deleted"), keep=VERSION)
             gone = changed.where(F.col("is_deleted") | ~is_usable()).select(ID, *VERSION)
-            present = members.where(f"{CLUSTER} IS NOT NULL")
 
-            touched = self._link_arrivals(arrived, present).union(changed.select(CLUSTER))
-            affected = join_lookup(present, touched.distinct(), [CLUSTER], "left_semi")
+            touched = self._link_arrivals(arrived).union(changed.select(CLUSTER))
+            affected = self._members.find(touched.select(F.xxhash64(CLUSTER)))
             staying = affected.join(changed, ID, "left_anti")
             staying = staying.select(*_RECORD, _outcome().alias("before"))
 
@@ -98,11 +105,10 @@ class IncrementalClusters:
         rules, comparisons = self._settings.blocking_rules, self._settings.comparisons
         return graded_pairs(spellings, rules, comparisons, self._passing, others)
 
-    def _link_arrivals(self, arrived: DataFrame, present: DataFrame) -> DataFrame:
+    def _link_arrivals(self, arrived: DataFrame) -> DataFrame:
         """Store the links of the arriving spellings, and return the clusters that they reach."""
         arrivals = distinct_spellings(arrived).select(ID, NAME, COUNTRY)
-        under_cluster_id = present.select(F.col(CLUSTER).alias(ID), NAME, COUNTRY)
-        nearby = sharing_a_block(under_cluster_id, arrived, self._settings.blocking_rules)
+        nearby = self._in_blocks_of(arrived).select(F.col(CLUSTER).alias(ID), NAME, COUNTRY)
         others = materialize(nearby.distinct().unionByName(arrivals))
         matches = materialize(self._matches(arrivals, others).select(*_LEFT, *_RIGHT, ID_R))
         self._links.upsert(matches.drop(ID_R).distinct())
@@ -111,13 +117,28 @@ class IncrementalClusters:
     def _recluster(self, records: DataFrame) -> DataFrame:
         """Cluster whole clusters' worth of records by the stored links between their spellings."""
         spellings = materialize(distinct_spellings(records))
-        links = stored = self._links.read(with_superseded=True)
-        for end, spelling in ((ID_L, _LEFT), (ID_R, _RIGHT)):
-            side = spellings.select(ID, NAME, COUNTRY).toDF(end, *spelling)
-            links = join_lookup(links, side, spelling, keys_like=stored)
+        near = spellings.select(NAME, COUNTRY).toDF(*_LEFT)
+        links = _between(self._links.read(near, with_superseded=True), spellings)
         clustered = cluster_spellings(spellings, links)
         return spread_over_records(records, clustered, keep=[*VERSION, "before"])
 
+    def _in_blocks_of(self, rows: DataFrame) -> DataFrame:
+        return self._members.find(rows.select(F.explode(self._blocks)))
+
+    def _live_links(self, links: DataFrame) -> DataFrame:
+        ends = links.select(*_LEFT).union(links.select(*_RIGHT)).toDF(NAME, COUNTRY)
+        held = materialize(distinct_spellings(self._in_blocks_of(ends)))
+        return _between(links, held).select(links.columns)
+
+
+def _between(links: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The links whose two ends are among the spellings, with the ids of those."""
+    joined = links
+    for end, spelling in ((ID_L, _LEFT), (ID_R, _RIGHT)):
+        side = spellings.select(ID, NAME, COUNTRY).toDF(end, *spelling)
+        joined = join_lookup(joined, side, spelling, keys_like=links)
+    return joined
+
 
 def _outcome() -> Column:
     """What clustering decides about a record."""

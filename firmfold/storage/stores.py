@@ -1,19 +1,25 @@
-"""Parquet folders that outlive a run: finished stages, published tables and upserted tables.
+"""Parquet folders that outlive a run: finished stages and upserted tables.
 
 Nothing here renames, overwrites or deletes, so it is safe on object stores and a stop at any
 moment leaves the last committed state readable. Each folder expects one writer at a time.
 """
 
 import hashlib
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmfold.joins.skew import join_lookup
+from firmfold.limits import TABLE_BUCKETS
 from firmfold.storage import files
-from firmfold.storage.scratch import write_and_read
+from firmfold.storage.scratch import materialize, write_and_read
+
+_BUCKET, _HANDLE = "bucket", "handle"
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -47,10 +53,15 @@ class StageStore:
 
     def commit(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows. If a name is committed twice, only one of its tables counts."""
+        with self.attempt(name) as path:
+            return write_and_read(rows, path)
+
+    @contextmanager
+    def attempt(self, name: str) -> Iterator[str]:
+        """A new path, which is committed under the name if the block ends without an error."""
         attempt = f"{name}.{uuid.uuid4().hex}"
-        stored = write_and_read(rows, f"{self._folder}/{attempt}")
+        yield f"{self._folder}/{attempt}"
         files.write_text(self._spark, f"{self._folder}/_committed/{attempt}", "")
-        return stored
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table of that name; ``build`` runs only if there is none."""
@@ -72,66 +83,168 @@ class StageStore:
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the upserts made since.
+    """A table with one row per key, kept as snapshots and the upserts made since.
+
+    An upsert writes only the changed rows. After ``max_upserts`` of them, the buckets that they
+    touched get new snapshots, which bounds the work of a reader. Keys must not be null.
 
-    An upsert writes only the changed rows. Every ``max_upserts`` of them are folded into a
-    new snapshot, which bounds the work of a reader. Keys must not be null.
+    lookup: key columns by whose hash the table is partitioned, so that ``read`` can skip buckets.
+    still_needed: leaves rows that no longer matter out of new snapshots.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], max_upserts: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        max_upserts: int = 16,
+        lookup: Sequence[str] = (),
+        still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
         self._store = StageStore(spark, folder)
         self._folder = folder
-        self._keys = list(keys)
+        self._keys, self._lookup = list(keys), list(lookup)
         self._max_upserts = max_upserts
-        self._schema: StructType | None = None
+        self._still_needed = still_needed
 
     def exists(self) -> bool:
         return bool(self._store.paths())
 
-    def read(self, with_superseded: bool = False) -> DataFrame:
+    def read(self, near: DataFrame | None = None, with_superseded: bool = False) -> DataFrame:
         """The current rows. Later writes do not change the returned frame.
 
+        near: rows with the lookup columns; only the buckets that could hold them are read.
         with_superseded: earlier rows of a key may come as well, which saves a join and a shuffle.
         """
-        if not (live := self._live_folders()):
+        schema, count = self._layout()
+        buckets = range(count)
+        if near is not None:
+            typed = near.select([F.col(name).cast(schema[name].dataType) for name in self._lookup])
+            buckets = [row[0] for row in typed.select(self._bucket(count)).distinct().collect()]
+        return self._read_buckets((f"{_BUCKET}={number}" for number in buckets), with_superseded)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Publish new content. Readers see the earlier version until it is complete."""
+        self._commit("whole", rows, TABLE_BUCKETS.of(self._spark) if self._lookup else 1)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert the rows, at most one per key, in place of those stored for their keys."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        count = self._layout()[1]
+        if all(name.endswith("upsert") for name in list(self._store.paths())[-self._max_upserts :]):
+            touched = [bucket for bucket, (_, upserts) in self._live_folders().items() if upserts]
+            self._commit("snapshot", self._still_needed(self._read_buckets(touched)), count)
+        self._commit("upsert", rows, count)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that only readers of earlier versions need, for housekeeping to remove."""
+        live = {path for both in self._live_folders().values() for part in both for path in part}
+        paths = self._store.paths().values()
+        return sorted({f"{path}/{name}" for path in paths for name in self._buckets_in(path)} - live)
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(0), *self._lookup), F.lit(count))
+
+    def _layout(self) -> tuple[StructType, int]:
+        """The schema and the number of buckets, which each commit records."""
+        if not (paths := list(self._store.paths().values())):
             raise FileNotFoundError(f"Nothing has been committed to {self._folder}")
-        self._schema = self._schema or self._spark.read.parquet(live[0]).schema
-        reader = self._spark.read.schema(self._schema)
-        snapshot, *upserts = live
+        layout = json.loads(files.read_text(self._spark, f"{paths[-1]}/_layout.json"))
+        return StructType.fromJson(layout["schema"]).toNullable(), layout["buckets"]
+
+    def _commit(self, kind: str, rows: DataFrame, count: int) -> None:
+        latest = max((int(name.partition("-")[0]) for name in self._store.paths()), default=0)
+        placed = rows.withColumn(_BUCKET, self._bucket(count))
+        placed = placed.hint("rebalance", _BUCKET) if count > 1 else placed
+        with self._store.attempt(f"{latest + 1:010d}-{kind}") as path:
+            placed.write.partitionBy(_BUCKET).parquet(path)
+            layout = {"schema": rows.schema.jsonValue(), "buckets": count}
+            files.write_text(self._spark, f"{path}/_layout.json", json.dumps(layout))
+
+    def _buckets_in(self, path: str) -> list[str]:
+        return [name for name in files.children(self._spark, path) if name.startswith(_BUCKET)]
+
+    def _live_folders(self) -> dict[str, tuple[list[str], list[str]]]:
+        """For each bucket, the folder of its latest snapshot, if any, and those of later upserts."""
+        live = {}
+        for name, path in reversed(self._store.paths().items()):
+            for bucket in self._buckets_in(path):
+                snapshot, upserts = live.setdefault(bucket, ([], []))
+                if not snapshot:
+                    (upserts if name.endswith("upsert") else snapshot).append(f"{path}/{bucket}")
+            if name.endswith("whole"):
+                break
+        return live
+
+    def _read_buckets(self, buckets: Iterable[str], with_superseded: bool = False) -> DataFrame:
+        schema, live = self._layout()[0], self._live_folders()
+        chosen = [live[bucket] for bucket in buckets if bucket in live]
+        snapshots, upserts = ([path for both in chosen for path in both[part]] for part in (0, 1))
+        reader = self._spark.read.schema(schema)
         if with_superseded or not upserts:
-            return reader.parquet(*live)
+            return reader.parquet(*snapshots, *upserts)
         newest = changed = reader.parquet(*upserts)
-        if len(upserts) > 1:
+        if any(len(later) > 1 for _, later in chosen):
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_metadata.file_path"))
             newest = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        unchanged = reader.parquet(snapshot).join(changed, self._keys, "left_anti")
-        return unchanged.select(self._schema.names).union(newest.select(self._schema.names))
+        unchanged = reader.parquet(*snapshots).join(changed, self._keys, "left_anti")
+        return unchanged.select(schema.names).union(newest.select(schema.names))
+
+
+class IndexedTable:
+    """A partitioned ``KeyedTable`` whose rows can also be found by values other than their key.
+
+    handles: an array of hashes over a row, one for each way of finding it.
+
+    The index is written first and may keep outdated entries, so a stop never leaves a row unlisted.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, handles: Column, max_upserts: int = 16
+    ):
+        self._key, self._handles = key, handles
+        self._rows = KeyedTable(spark, f"{folder}/rows", [key], max_upserts, [key])
+        self._index = KeyedTable(
+            spark, f"{folder}/index", [_HANDLE, key], max_upserts, [_HANDLE], self._current_entries
+        )
+
+    def exists(self) -> bool:
+        return self._rows.exists()
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or at least those whose key occurs in ``near``."""
+        return self._rows.read(near)
+
+    def find(self, handles: DataFrame) -> DataFrame:
+        """The current rows that have one of the handles, given as a single column."""
+        handles = materialize(handles.toDF(_HANDLE).distinct())
+        index = self._index.read(handles, with_superseded=True)
+        entries = materialize(join_lookup(index, handles, [_HANDLE], "left_semi"))
+        listed = entries.select(F.col(self._key).alias("_listed"), _HANDLE)
+        fits = (F.col(self._key) == F.col("_listed")) & F.array_contains(self._handles, F.col(_HANDLE))
+        return self._rows.read(entries).join(listed, fits, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
-        """Publish new content. Readers see the earlier version until it is complete."""
-        self._commit("snapshot", rows)
+        """Publish new content."""
+        self._rows.replace(self._indexed(rows))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, at most one per key, in place of those stored for their keys."""
-        live = self._live_folders()
-        self._commit("upsert" if live else "snapshot", rows)
-        if len(live) >= self._max_upserts:
-            self.replace(self.read())
+        self._rows.upsert(self._indexed(rows))
 
     def superseded_folders(self) -> list[str]:
-        """The folders that only readers of earlier versions need, for housekeeping to remove."""
-        return sorted(set(self._store.paths().values()) - set(self._live_folders()))
+        return self._rows.superseded_folders() + self._index.superseded_folders()
 
-    def _commit(self, kind: str, rows: DataFrame) -> None:
-        latest = max((int(name.partition("-")[0]) for name in self._store.paths()), default=0)
-        stored = self._store.commit(f"{latest + 1:010d}-{kind}", rows)
-        if kind == "snapshot":
-            self._schema = stored.schema
-
-    def _live_folders(self) -> list[str]:
-        paths = self._store.paths()
-        snapshots = [index for index, name in enumerate(paths) if name.endswith("snapshot")]
-        return list(paths.values())[max(snapshots, default=0) :]
+    def _indexed(self, rows: DataFrame) -> DataFrame:
+        rows = materialize(rows)
+        self._index.upsert(self._entries(rows))
+        return rows
+
+    def _entries(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.explode(F.array_distinct(self._handles)).alias(_HANDLE), self._key)
+
+    def _current_entries(self, entries: DataFrame) -> DataFrame:
+        return entries.join(self._entries(self._rows.read(entries)), entries.columns, "left_semi")

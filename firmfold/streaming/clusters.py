@@ -10,15 +10,15 @@ from firmfold.joins.skew import join_both_ends, join_lookup
 from firmfold.operators.pair_tables import matching_rows
 from firmfold.settings import DEFAULT_THRESHOLD
 from firmfold.storage.scratch import materialize, scratch_scope
-from firmfold.storage.stores import KeyedTable
+from firmfold.storage.stores import IndexedTable
 from firmfold.streaming.feeds import start
 
 _FIRST = "first_matched_at"
 
 
-def cluster_table(spark: SparkSession, folder: str) -> KeyedTable:
+def cluster_table(spark: SparkSession, folder: str) -> IndexedTable:
     """The table that ``start_clustering`` keeps in ``folder``."""
-    return KeyedTable(spark, folder, [ID])
+    return IndexedTable(spark, folder, ID, F.array(F.xxhash64(CLUSTER)))
 
 
 def start_clustering(
@@ -34,27 +34,28 @@ def start_clustering(
     return start(scores.sparkSession, writer, checkpoint, every)
 
 
-def merge_scores(table: KeyedTable, scores: DataFrame, threshold: float) -> None:
+def merge_scores(table: IndexedTable, scores: DataFrame, threshold: float) -> None:
     """Merge one batch of scores into the stored clusters. Merging it again changes nothing.
 
     The new matches are restated between whole clusters, so the graph to solve is never larger than
-    the batch. Only the ids in the batch and the members of absorbed clusters are written.
+    the batch. Only the ids in the batch and the members of absorbed clusters are written, and only
+    the buckets that hold them are read.
     """
     with scratch_scope(scores.sparkSession):
         matches = materialize(matching_rows(scores, threshold).select(*PAIR, "scored_at"))
         ends = matches.select(F.explode(F.array(*PAIR)).alias(ID), F.col("scored_at").alias(_FIRST))
         alone = ends.select(ID, F.col(ID).alias(CLUSTER), _FIRST)
-        stored = table.read() if table.exists() else alone.limit(0)
+        stored = table.read(near=alone) if table.exists() else alone.limit(0)
         known = stored.join(alone.select(ID).distinct(), ID, "left_semi")
         touched = materialize(_earliest_and_smallest(alone.unionByName(known)))
 
         between_clusters = join_both_ends(matches, touched).select(f"{CLUSTER}_l", f"{CLUSTER}_r")
-        components = connected_components(between_clusters.toDF(*PAIR))
-        merged = materialize(components).toDF(CLUSTER, "merged")
-        absorbed = merged.where(f"merged <> {CLUSTER}")
-        relabelled = join_lookup(touched, merged, [CLUSTER]).unionByName(
-            join_lookup(stored, absorbed, [CLUSTER])
-        )
+        merged = connected_components(between_clusters.toDF(*PAIR)).toDF(CLUSTER, "merged")
+        relabelled = join_lookup(touched, merged, [CLUSTER])
+        if table.exists():
+            absorbed = merged.where(f"merged <> {CLUSTER}")
+            members = table.find(absorbed.select(F.xxhash64(CLUSTER)))
+            relabelled = relabelled.unionByName(join_lookup(members, absorbed, [CLUSTER]))
         table.upsert(_earliest_and_smallest(relabelled.withColumn(CLUSTER, F.col("merged"))))
 
 

@@ -1,18 +1,22 @@
 from datetime import UTC, datetime
+from hashlib import sha1
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 
-from firmfold.columns import COUNTRY, ID, NAME
+from firmfold.columns import CLUSTER, COUNTRY, ID, NAME, NAME_L, NAME_R
 from firmfold.functions.rows import small_table
+from firmfold.limits import TABLE_BUCKETS
 from firmfold.model import HAND_SET_MODEL
 from firmfold.plans import incremental
 from firmfold.plans.changes import CompanyTable, in_batches
 from firmfold.plans.incremental import IncrementalClusters
 from firmfold.settings import STRICT_SETTINGS
+from firmfold.sources.tables import PAIR_SCORE_SCHEMA
+from firmfold.streaming.clusters import cluster_table, merge_scores
 from tests.support.brute_force import Record, deduplicated, jaro_winkler
 from tests.support.results import assert_rows, tuples
-from tests.support.sessions import records_of
+from tests.support.sessions import configured, records_of
 
 # Neighbours in this list match, but its two ends don't.
 SHORT, MIDDLE, LONG = "brelvane", "brelvane pumps", "brelvane pumps and valves"
@@ -41,6 +45,48 @@ def clusters(spark, tmp_path) -> IncrementalClusters:
     return stored
 
 
+@pytest.fixture
+def buckets_read(spark, monkeypatch):
+    """Gives new tables 32 buckets, and is filled with the folders of those that are read."""
+    folders, read = set(), DataFrameReader.parquet
+
+    def watched(reader: DataFrameReader, *paths: str) -> DataFrame:
+        folders.update(path for path in paths if "bucket=" in path)
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched)
+    with configured(spark, {TABLE_BUCKETS.setting: 32}):
+        yield folders
+
+
+def test_one_change_reads_only_the_few_buckets_that_it_touches(spark, tmp_path, buckets_read):
+    names = {n: sha1(bytes(n // 2)).hexdigest()[:12] + "x" * (n % 2) for n in range(300)}
+    stored = IncrementalClusters(spark, str(tmp_path), HAND_SET_MODEL, STRICT_SETTINGS)
+    stored.start(records_of(spark, [(number, name, "US") for number, name in names.items()]))
+    stored.apply(changes_of(spark, (1, 2, 0, names[9])))
+    assert len(buckets_read) <= 12 and len(list(tmp_path.rglob("bucket=*"))) > 90
+    assert_rows(stored.read(), fresh_run(names | {0: names[9]}))
+
+
+def test_one_score_reads_only_the_few_buckets_that_it_touches(spark, tmp_path, buckets_read):
+    table, now = cluster_table(spark, str(tmp_path)), datetime(2025, 1, 1, tzinfo=UTC)
+    for pairs in ([(n, n + 1) for n in range(0, 400, 2)], [(1, 8)]):
+        merge_scores(table, small_table(spark, [(*p, 1.0, now) for p in pairs], PAIR_SCORE_SCHEMA), 0.5)
+    assert len(buckets_read) <= 4 and len(list(tmp_path.rglob("bucket=*"))) > 60
+    assert_rows(table.read().where(f"{CLUSTER} = 0").select(ID), [(0,), (1,), (8,), (9,)])
+
+
+def test_links_of_a_vanished_spelling_are_dropped_and_return_with_it(spark, tmp_path):
+    stored = IncrementalClusters(spark, str(tmp_path), HAND_SET_MODEL, STRICT_SETTINGS, max_upserts=1)
+    with configured(spark, {TABLE_BUCKETS.setting: 1}):
+        stored.start(records_of(spark, [(1, SHORT, "US"), (2, MIDDLE, "US"), (3, LONG, "US")]))
+    stored.apply(changes_of(spark, (1, 2, 2, SHORT)))
+    stored.apply(changes_of(spark, (2, 3, 4, MIDDLE)))
+    snapshot = spark.read.parquet(*map(str, tmp_path.glob("links-*/*-snapshot.*")))
+    assert_rows(snapshot.select(NAME_L, NAME_R), [(SHORT, SHORT)])
+    assert_rows(stored.read(), fresh_run({1: SHORT, 2: SHORT, 3: LONG, 4: MIDDLE}))
+
+
 def test_batches_cover_the_log_once_and_in_order(spark):
     ids = [-(2**63), -1, 0, 5, 2**63 - 1]
     batches = in_batches(changes_of(spark, *((change_id, 1, 1, "a") for change_id in ids)), 3)

@@ -4,10 +4,12 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from firmfold.functions.rows import small_table
+from firmfold.storage import scratch
 from firmfold.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_folder
-from firmfold.storage.stores import KeyedTable, StageStore, fingerprint
+from firmfold.storage.stores import IndexedTable, KeyedTable, StageStore, fingerprint
 from tests.support.results import assert_rows
 
 
@@ -25,6 +27,32 @@ def test_the_newest_upsert_wins_also_after_folding_into_a_snapshot(spark, tmp_pa
     assert len(table.superseded_folders()) == 4
 
 
+def test_only_the_buckets_that_upserts_touch_are_read_and_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_upserts=1, lookup=["key"])
+    expected = dict.fromkeys(map(str, range(99)), "old")
+    table.replace(rows_of(spark, *expected.items()))
+    for value in ("newer", "newest"):
+        table.upsert(change := rows_of(spark, ("7", value)))
+    assert len({Path(file).parent.name for file in table.read(near=change).inputFiles()}) == 1
+    assert len(list(tmp_path.glob("*-snapshot.*/bucket=*"))) == 1
+    assert_rows(table.read(), (expected | {"7": "newest"}).items())
+
+
+def test_rows_are_found_by_their_current_handles_and_outdated_entries_go(spark, tmp_path):
+    table = IndexedTable(spark, str(tmp_path), "key", F.array(F.xxhash64("value")), max_upserts=1)
+
+    def holders(value: str):
+        return table.find(spark.range(1).select(F.xxhash64(F.lit(value)))).select("key")
+
+    table.replace(rows_of(spark, ("a", "x"), ("b", "x"), ("c", "y")))
+    table.upsert(rows_of(spark, ("a", "y"), ("c", "x")))
+    assert_rows(holders("x"), [("b",), ("c",)])
+    assert_rows(holders("z"), [])
+    table.upsert(rows_of(spark, ("d", "y")))
+    assert_rows(holders("y"), [("a",), ("d",)])
+    assert spark.read.parquet(*map(str, tmp_path.glob("index/*-snapshot.*"))).count() == 3
+
+
 def test_a_reader_keeps_its_version_when_the_table_is_replaced(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     with pytest.raises(FileNotFoundError):
@@ -63,7 +91,17 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert (before.count(), kept.count()) == (3, 4)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_a_local_session_needs_its_caller_to_name_a_folder(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    monkeypatch.setattr(scratch, "_local_folder", None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    scratch.name_local_folder("mine")
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})) == "mine"
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder(monkeypatch):
+    monkeypatch.setattr(scratch, "_local_folder", "mine")
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///shared/"})
     assert shared_folder(session) == "hdfs:///shared"
