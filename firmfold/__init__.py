@@ -10,7 +10,8 @@ from firmfold.operators.clustering import cluster_records
 from firmfold.operators.representatives import attach_representatives
 from firmfold.operators.scoring import predict
 from firmfold.operators.training import train
-from firmfold.plans.dedupe import dedupe_csv, dedupe_table, deduplicate, load_csv
+from firmfold.plans.dedupe import Run, dedupe_csv, dedupe_table, deduplicate, load_csv
+from firmfold.plans.summary import RunSummary
 from firmfold.settings import (
     STRICT_SETTINGS,
     BlockingRule,
@@ -23,7 +24,7 @@ from firmfold.settings import (
     prefix_rule,
 )
 from firmfold.sources.documents import bundled_settings, load_model, load_settings, save_model
-from firmfold.storage.scratch import scratch_scope
+from firmfold.storage.scratch import name_local_folder, scratch_scope
 
 # Tasks carry the few functions they need, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,6 +36,8 @@ __all__ = [
     "Comparison",
     "Level",
     "Model",
+    "Run",
+    "RunSummary",
     "Settings",
     "attach_representatives",
     "bundled_settings",
@@ -49,6 +52,7 @@ __all__ = [
     "load_settings",
     "minhash_rule",
     "name_comparison",
+    "name_local_folder",
     "predict",
     "prefix_rule",
     "save_model",

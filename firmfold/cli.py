@@ -6,12 +6,12 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from firmfold.plans.dedupe import OUTPUT_FORMATS, dedupe_csv
+from firmfold.plans.dedupe import OUTPUT_FORMATS, Run, dedupe_csv
 from firmfold.settings import DEFAULT_SETTINGS, DEFAULT_THRESHOLD, DEFAULT_TRAINING_SAMPLE
 from firmfold.sources.documents import load_model, load_settings
-from firmfold.storage.scratch import scratch_scope
+from firmfold.storage.scratch import name_local_folder, scratch_scope
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -21,6 +21,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     option = parser.add_argument
     option("--input", required=True, help="a CSV file, a folder of them, or a glob pattern")
     option("--output", required=True, help="a new folder for the result")
+    option("--overwrite", action="store_true", help="replace an earlier result in that folder")
     option(
         "--threshold",
         type=float,
@@ -30,20 +31,30 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     option(
         "--training-sample",
         type=int,
-        default=DEFAULT_TRAINING_SAMPLE,
-        help="how many records to train on; 0 means all (default %(default)s)",
+        help="how many records to train on; 0 means all "
+        f"(default: what the settings say, or else {DEFAULT_TRAINING_SAMPLE})",
     )
     option("--unique-id-col", help="the column with your own ids; records are numbered without it")
     option("--settings", help="a JSON document with blocking rules and comparisons")
     option("--model", help="a saved model to score with instead of training one")
     option("--output-format", choices=OUTPUT_FORMATS, default="csv")
     option("--rejects", help="where to set unreadable input aside (default <output>_rejects)")
-    option("--record-end", help="the mark that ends each record, if that is not a line end")
+    option("--header-on-first-line", action="store_true", help="skip no blank line before it")
     option("--strict", action="store_true", help="fail on any refused file or malformed record")
+    add_scratch_option(parser)
     return parser.parse_args(arguments)
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def add_scratch_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--scratch",
+        default="_scratch",
+        help="the folder for intermediate tables when running on one machine without "
+        "spark.checkpoint.dir (default %(default)s)",
+    )
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> Run:
     """Run the job that the parsed arguments describe in an existing session."""
     return dedupe_csv(
         spark,
@@ -55,8 +66,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         settings=load_settings(spark, options.settings) if options.settings else DEFAULT_SETTINGS,
         model=load_model(spark, options.model) if options.model else None,
         output_format=options.output_format,
+        overwrite=options.overwrite,
         rejects=options.rejects,
-        record_end=options.record_end,
+        header_on_first_line=options.header_on_first_line,
         strict=options.strict,
     )
 
@@ -67,6 +79,7 @@ def in_new_session(
     """Run a job with progress logged, its scratch tables removed, and plain error messages."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("firmfold").setLevel(logging.INFO)
+    name_local_folder(options.scratch)
     with SparkSession.builder.appName("firmfold").getOrCreate() as spark, scratch_scope(spark):
         try:
             job(spark, options)

@@ -1,74 +1,34 @@
 """Find most pairs of very similar names of a country without looking at all of its pairs.
 
-Names meet in buckets of equal MinHash bands (Indyk and Motwani, 1998). More names call for longer
-bands, which keeps the buckets from growing, and for more bands, which keeps the recall. The work
-then grows with about the 1.4th power of a country's names instead of with their square.
+Names meet in buckets of equal MinHash bands (Indyk and Motwani, 1998). Whether two names meet
+depends on those two alone, so the method and its recall are the same at every size. The pairs that
+are looked at are a small but constant share of all pairs; longer bands make it smaller.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, COUNTRY_L, ID, NAME, NAME_L, NAME_R
 from firmfold.functions.similarity import jaro_winkler
-from firmfold.joins.skew import join_lookup
 from firmfold.operators.matching import graded_pairs
 from firmfold.settings import BlockingRule, Comparison, Level, minhash_rule
-from firmfold.storage.scratch import materialize
-
-# About the Jaccard similarity that the bags of characters of two unrelated names have.
-_UNRELATED_OVERLAP = 0.45
-
-
-@dataclass(frozen=True)
-class Banding:
-    """What the buckets should achieve.
-
-    bucket_size: about how many names may share a bucket. Fewer than that all share one.
-    overlap, recall: two names whose bags of characters have this Jaccard similarity meet with this
-        probability. Names with a Jaro-Winkler similarity of 0.9 seldom have less than 0.75.
-    """
-
-    bucket_size: int = 2_000
-    overlap: float = 0.75
-    recall: float = 0.9
-
-    def by_country(self, names: DataFrame) -> DataFrame:
-        """The ``hashes`` per band and the ``bands`` that suit the number of names per country."""
-        splits = f"log({1 / _UNRELATED_OVERLAP}D, count(*) / {self.bucket_size})"
-        bands = f"log({1 - self.recall}D) / log1p(-pow({self.overlap}D, hashes))"
-        return (
-            names.groupBy(COUNTRY)
-            .agg(F.expr(f"int(greatest(ceil({splits}), 0)) AS hashes"))
-            .withColumn("bands", F.expr(f"if(hashes = 0, 1, int(ceil({bands})))"))
-        )
-
-    def rule_for(self, records: DataFrame) -> BlockingRule:
-        """A blocking rule that suits the largest country of these cleaned records."""
-        layouts = self.by_country(records.select(NAME, COUNTRY).distinct())
-        hashes, bands = layouts.agg(F.max("hashes"), F.max("bands")).first()
-        return minhash_rule(hashes or 0, bands or 1)
-
 
-DEFAULT_BANDING = Banding()
+DEFAULT_BUCKETS = minhash_rule()
 
 
 def similar_names(
     names: DataFrame,
     cutoff: float = 0.9,
     condition: Column | None = None,
-    banding: Banding = DEFAULT_BANDING,
+    buckets: BlockingRule = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Pairs of names of one country with a Jaro-Winkler similarity of ``cutoff``; few are missed.
 
     names: distinct combinations of cleaned name and country.
     condition: a further filter on ``name_l`` and ``name_r``.
     """
-    banded = join_lookup(names, materialize(banding.by_country(names)), [COUNTRY])
     close = Comparison("name", NAME, (Level("Close", "jaro_winkler", cutoff), Level("Distant")))
-    rule = minhash_rule("hashes", "bands")
-    found = graded_pairs(banded.withColumn(ID, F.col(NAME)), [rule], [close], [(1,)])
+    found = graded_pairs(names.withColumn(ID, F.col(NAME)), [buckets], [close], [(1,)])
     found = found.select(COUNTRY_L, NAME_L, NAME_R).toDF(COUNTRY, "name_l", "name_r")
     wanted = found if condition is None else found.where(condition)
     return wanted.withColumn("jaro_winkler", jaro_winkler("name_l", "name_r"))

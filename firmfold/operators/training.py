@@ -9,21 +9,21 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.columns import ID, RECORDS
 from firmfold.conditions import columns_used
-from firmfold.functions.arithmetic import pair_count, total, uniform_draw
+from firmfold.functions.arithmetic import uniform_draw
 from firmfold.model import Model
 from firmfold.operators.cleaning import distinct_spellings
 from firmfold.operators.matching import count_patterns
+from firmfold.operators.numbering import number_rows
 from firmfold.operators.sampling import DEFAULT_SEED, ample_fraction, exact_sample
 from firmfold.operators.scoring import matching_columns
 from firmfold.settings import (
     COUNTRY_RULE,
     DEFAULT_SETTINGS,
-    DEFAULT_TRAINING_SAMPLE,
     BlockingRule,
     Comparison,
     Pattern,
@@ -35,10 +35,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_RANDOM_PAIRS = 1_000_000
 
-# Random pairs are formed among about this many records at most, which bounds the one task that
-# deals them into groups.
-_RANDOM_PAIR_RECORDS = 50_000
-_GROUP = "_group"
+_GROUP, _DRAW, _PLACE = "_group", "_draw", "_place"
 
 PatternCounts = Mapping[Pattern, int]
 
@@ -78,27 +75,17 @@ def level_shares(counts: PatternCounts, comparisons: Sequence[Comparison]) -> di
 
 
 def blocked_pair_counts(
-    records: DataFrame,
-    rule: BlockingRule,
-    comparisons: Sequence[Comparison],
-    max_pairs: int | None = None,
-    seed: int = DEFAULT_SEED,
+    rows: DataFrame, rule: BlockingRule, comparisons: Sequence[Comparison]
 ) -> PatternCounts:
-    """The patterns of all pairs of cleaned records that the rule admits.
+    """The patterns of all pairs of records that the rule admits.
 
-    max_pairs: if the rule's blocks hold more, records are dealt into random groups and paired only
-        within them, which leaves about this many pairs, each of them equally likely.
+    rows: cleaned records, or their stored ``distinct_spellings``.
     """
-    with scratch_scope(records.sparkSession):
-        if max_pairs is not None:
-            records = materialize(records)
-            blocks = records.groupBy(*map(F.expr, rule.keys)).agg(F.count("*").alias("_size"))
-            groups = math.ceil(blocks.agg(total(pair_count("_size"))).first()[0] / max_pairs)
-            records = records.withColumn(_GROUP, F.floor(uniform_draw(seed + 2, ID) * groups))
-            rule = replace(rule, keys=(*rule.keys, _GROUP))
-        columns = columns_used([rule], comparisons, records.columns)
-        spellings = materialize(distinct_spellings(records, columns))
-        return collect_counts(count_patterns(spellings, rule, comparisons), comparisons)
+    with scratch_scope(rows.sparkSession):
+        if RECORDS not in rows.columns:
+            columns = columns_used([rule], comparisons, rows.columns)
+            rows = materialize(distinct_spellings(rows, columns))
+        return collect_counts(count_patterns(rows, rule, comparisons), comparisons)
 
 
 def random_pair_counts(
@@ -111,7 +98,8 @@ def random_pair_counts(
     """The patterns of nearly ``max_pairs`` random pairs, or of all pairs if there are no more.
 
     Random records are dealt into equal groups and paired within them. Every pair is equally likely,
-    and since many records take part, a few copies of one name cannot sway the estimate.
+    and since the groups are as small as the population allows, as many records as possible take
+    part, so a few copies of one name cannot sway the estimate.
 
     population: the number of records, if it is known.
     """
@@ -119,33 +107,34 @@ def random_pair_counts(
     size, group_size = random_pair_layout(population, max_pairs)
     if size < 2:
         return {}
-    draw = uniform_draw(seed + 1, ID)
-    position = F.row_number().over(Window.orderBy(draw, ID)) - 1
+    drawn = (
+        records.select(ID, *columns_used([], comparisons, records.columns))
+        .withColumn(_DRAW, uniform_draw(seed + 1, ID))
+        .where(F.col(_DRAW) < ample_fraction(size, population))
+    )
     with scratch_scope(records.sparkSession):
-        dealt = materialize(
-            records.select(ID, *columns_used([], comparisons, records.columns))
-            .where(draw < ample_fraction(size, population))
-            .orderBy(draw, ID)
-            .limit(size)
-            .withColumns({_GROUP: F.floor(position / group_size), RECORDS: F.expr("1L")})
+        dealt = (
+            number_rows(drawn, [_DRAW, ID], _PLACE)
+            .where(F.col(_PLACE) < size)
+            .withColumns({_GROUP: F.expr(f"{_PLACE} div {group_size}"), RECORDS: F.expr("1L")})
+            .drop(_DRAW, _PLACE)
         )
         counts = count_patterns(dealt, BlockingRule((_GROUP,)), comparisons)
         return collect_counts(counts, comparisons)
 
 
 def random_pair_layout(population: int, max_pairs: int) -> tuple[int, int]:
-    """How many records to draw, and the largest group size that keeps within ``max_pairs``."""
+    """How many records to draw, and the smallest group size that yields ``max_pairs`` pairs."""
     if max_pairs < 1:
         raise ValueError(f"At least one random pair is needed, not {max_pairs}")
-    for_one_group = math.isqrt(2 * max_pairs) + 1
-    size = min(population, max(min(max_pairs // 32, _RANDOM_PAIR_RECORDS), for_one_group))
-
-    def pairs_with(group_size: int) -> int:
-        groups, rest = divmod(size, group_size)
-        return groups * math.comb(group_size, 2) + math.comb(rest, 2)
-
-    fitting = (n for n in range(1, min(size, for_one_group) + 1) if pairs_with(n) <= max_pairs)
-    return size, max(fitting, default=1)
+    for group_size in range(2, population + 1):
+        groups, pairs_left = divmod(max_pairs, math.comb(group_size, 2))
+        last_group = (1 + math.isqrt(1 + 8 * pairs_left)) // 2 if pairs_left else 0
+        if (size := groups * group_size + last_group) <= population:
+            return size, group_size
+        if not groups:
+            break
+    return population, max(population, 1)
 
 
 def expectation_maximisation(
@@ -185,24 +174,30 @@ def expectation_maximisation(
 def train(
     records: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
-    sample_size: int | None = DEFAULT_TRAINING_SAMPLE,
+    sample_size: int | None = None,
     sessions: Sequence[BlockingRule] = (COUNTRY_RULE,),
     max_random_pairs: int = DEFAULT_RANDOM_PAIRS,
     seed: int = DEFAULT_SEED,
+    spellings: DataFrame | None = None,
 ) -> Model:
     """Learn a model from cleaned records.
 
-    sample_size: how many records m is learned from; 0 or None means all.
+    sample_size: how many records m is learned from; 0 means all. By default it is what the settings
+        say, or else all. Every pair of those records that a session's rule admits is counted.
     sessions: the blocking rule of each ``learn_m`` session. With none, m keeps its starting values.
+    spellings: the records' stored ``distinct_spellings``, if the caller has them already.
     """
+    sample_size = settings.training_sample if sample_size is None else sample_size
     records = records.select(ID, *matching_columns(records, settings))
     population = records.count()
     model = learn_u(records, settings, max_random_pairs, seed, population)
     with scratch_scope(records.sparkSession):
         if sample_size and sample_size < population:
             records = exact_sample(records, sample_size, seed=seed, rough_count=population)
+        elif spellings is not None:
+            records = spellings
         for rule in sessions:
-            model = learn_m(records, model, settings, rule, seed)
+            model = learn_m(records, model, settings, rule)
     return model
 
 
@@ -225,7 +220,6 @@ def learn_m(
     model: Model,
     settings: Settings = DEFAULT_SETTINGS,
     rule: BlockingRule = COUNTRY_RULE,
-    seed: int = DEFAULT_SEED,
 ) -> Model:
     """The model after one session of expectation-maximisation on the pairs that the rule admits.
 
@@ -234,7 +228,7 @@ def learn_m(
     fixed = columns_used([rule], [], records.columns)
     if not (learnable := [c for c in settings.comparisons if c.column not in fixed]):
         return model
-    counts = blocked_pair_counts(records, rule, learnable, settings.max_training_pairs, seed)
+    counts = blocked_pair_counts(records, rule, learnable)
     if not (iterations := expectation_maximisation(counts, learnable, model, settings)):
         return model
     last = iterations[-1]

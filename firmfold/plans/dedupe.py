@@ -1,17 +1,14 @@
 """The whole job: clean, train, match, cluster, pick representatives, write and report."""
 
 import logging
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.columns import ID
 from firmfold.model import Model
-from firmfold.operators.cleaning import (
-    clean_records,
-    distinct_spellings,
-    report_record_count,
-    require_unique_ids,
-)
+from firmfold.operators.cleaning import clean_records, distinct_spellings, require_unique_ids
 from firmfold.operators.clustering import (
     label_records,
     match_and_cluster_spellings,
@@ -21,7 +18,7 @@ from firmfold.operators.clustering import (
 from firmfold.operators.representatives import attach_representatives
 from firmfold.operators.scoring import matching_columns
 from firmfold.operators.training import train
-from firmfold.reports.clusters import summarise
+from firmfold.plans.summary import RunSummary, summarise_run
 from firmfold.settings import (
     DEFAULT_SETTINGS,
     DEFAULT_THRESHOLD,
@@ -32,8 +29,8 @@ from firmfold.settings import (
 from firmfold.sources.csv_delivery import OWN_ID, load_delivery
 from firmfold.sources.csv_lines import FILE, LINE, read_csv_lines
 from firmfold.sources.results import write_result_csv
-from firmfold.storage import files
-from firmfold.storage.scratch import Keep, materialize, scratch_scope, write_and_read
+from firmfold.storage.outputs import require_writable, write_output
+from firmfold.storage.scratch import Keep, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -41,24 +38,32 @@ OUTPUT_FORMATS = ("csv", "parquet")
 _REFUSED_FILES_NAMED = 20
 
 
+class Run(NamedTuple):
+    """The rows that a job has written, and its closing figures."""
+
+    result: DataFrame
+    summary: RunSummary
+
+
 def deduplicate(
     records: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
     threshold: float = DEFAULT_THRESHOLD,
     model: Model | None = None,
-    training_sample: int | None = DEFAULT_TRAINING_SAMPLE,
+    training_sample: int | None = None,
     own_id: str | None = None,
 ) -> DataFrame:
     """Cluster cleaned records with distinct ids, and give each its cluster's representative.
 
     model: trained on the records if not given.
+    training_sample: as ``sample_size`` of ``train``; by default no sample is drawn.
     own_id: a non-null column that takes the place of ``unique_id`` in the result. Its values may
         repeat, and records that share one count as linked.
     """
     require_threshold(threshold)
     columns = matching_columns(records, settings)
     stored = materialize(records.select(*dict.fromkeys([ID, *columns, own_id or ID])))
-    return _deduplicate_stored(stored, settings, threshold, model, training_sample, own_id)
+    return _deduplicate_stored(stored, settings, threshold, model, training_sample, own_id)[0]
 
 
 def _deduplicate_stored(
@@ -67,42 +72,46 @@ def _deduplicate_stored(
     threshold: float,
     model: Model | None,
     training_sample: int | None,
-    own_id: str | None,
-) -> DataFrame:
-    """``deduplicate`` for records that are cheap to read several times."""
-    model = model or train(records, settings, training_sample)
+    own_id: str | None = None,
+) -> tuple[DataFrame, Model]:
+    """``deduplicate`` for records that are cheap to read several times, and the model it used."""
     spellings = materialize(distinct_spellings(records, matching_columns(records, settings)))
+    model = model or train(records, settings, training_sample, spellings=spellings)
     clustered = match_and_cluster_spellings(spellings, model, settings, threshold)
     if own_id is None:
-        return spread_over_records(records, clustered)
+        return spread_over_records(records, clustered), model
     members = merge_shared_ids(materialize(label_records(records, clustered)), own_id)
     members = materialize(members.withColumnRenamed(ID, "number").withColumnRenamed(own_id, ID))
-    return attach_representatives(members, tie_breakers=["number"])
+    return attach_representatives(members, tie_breakers=["number"]), model
 
 
 def dedupe_table(
     raw: DataFrame,
     output: str,
     threshold: float = DEFAULT_THRESHOLD,
-    training_sample: int | None = DEFAULT_TRAINING_SAMPLE,
+    training_sample: int | None = None,
     *,
     settings: Settings = DEFAULT_SETTINGS,
     model: Model | None = None,
     output_format: str = "csv",
+    overwrite: bool = False,
     validate_ids: bool = False,
-) -> DataFrame:
+) -> Run:
     """Deduplicate raw rows that have a ``unique_id``, write the result and return it.
 
-    output: a folder that does not exist yet.
+    output: a new folder or, with ``overwrite``, that of an earlier result.
+    training_sample: as for ``deduplicate``.
     validate_ids: fail if an id repeats, at the price of one more shuffle.
     """
-    _require_new_output(raw.sparkSession, output, output_format)
+    _require_valid(raw.sparkSession, threshold, output, output_format, overwrite)
     records = clean_records(raw, keep=matching_columns(raw, settings))
     if validate_ids:
         require_unique_ids(records)
     with scratch_scope(raw.sparkSession) as keep:
-        result = deduplicate(records, settings, threshold, model, training_sample)
-        return _publish(result, output, output_format, threshold, keep)
+        stored = materialize(records)
+        result, model = _deduplicate_stored(stored, settings, threshold, model, training_sample)
+        result = _publish(result, output, output_format, overwrite, keep)
+    return _reported(result, summarise_run(result, model, settings, threshold))
 
 
 def dedupe_csv(
@@ -110,32 +119,39 @@ def dedupe_csv(
     input_path: str,
     output: str,
     threshold: float = DEFAULT_THRESHOLD,
-    training_sample: int | None = DEFAULT_TRAINING_SAMPLE,
+    training_sample: int | None = None,
     id_column: str | None = None,
     *,
     settings: Settings = DEFAULT_SETTINGS,
     model: Model | None = None,
     output_format: str = "csv",
+    overwrite: bool = False,
     rejects: str | None = None,
-    record_end: str | None = None,
+    header_on_first_line: bool = False,
     strict: bool = False,
-) -> DataFrame:
+) -> Run:
     """Deduplicate the CSV files at ``input_path``, write the result and return it.
 
-    output: a folder that does not exist yet.
+    output: a new folder or, with ``overwrite``, that of an earlier result.
+    training_sample: how many records to train on, 0 meaning all. By default it is what the
+        settings say, or else 100,000.
     id_column: the column whose text becomes ``unique_id``; by default the records are numbered.
     rejects: as for ``load_csv``; by default ``<output>_rejects``.
     """
-    require_threshold(threshold)
-    _require_new_output(spark, output, output_format)
+    _require_valid(spark, threshold, output, output_format, overwrite)
+    if training_sample is None and settings.training_sample is None:
+        training_sample = DEFAULT_TRAINING_SAMPLE
     rejects = rejects or f"{output.rstrip('/')}_rejects"
     own_id = OWN_ID if id_column else None
     with scratch_scope(spark) as keep:
-        records = load_csv(spark, input_path, rejects, id_column, settings, record_end, strict)
-        result = _deduplicate_stored(
+        records = load_csv(
+            spark, input_path, rejects, id_column, settings, header_on_first_line, strict
+        )
+        result, model = _deduplicate_stored(
             records.drop(FILE, LINE), settings, threshold, model, training_sample, own_id
         )
-        return _publish(result, output, output_format, threshold, keep)
+        result = _publish(result, output, output_format, overwrite, keep)
+    return _reported(result, summarise_run(result, model, settings, threshold))
 
 
 def load_csv(
@@ -144,7 +160,7 @@ def load_csv(
     rejects: str,
     id_column: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
-    record_end: str | None = None,
+    header_on_first_line: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """The cleaned records of the CSV files at ``path``, with the columns that the settings use.
@@ -152,8 +168,10 @@ def load_csv(
     Files that lack a required column are refused, and malformed records are set aside. Both are
     appended as JSON under ``rejects``. It is an error if every file is refused; with ``strict``,
     any refusal or malformed record is.
+
+    header_on_first_line: refuse a file that starts with a blank line, rather than skip that line.
     """
-    delivery = load_delivery(read_csv_lines(spark, path, record_end), id_column, settings)
+    delivery = load_delivery(read_csv_lines(spark, path, header_on_first_line), id_column, settings)
     refusals = [
         f"{row[FILE]} lacks required columns: {', '.join(row.missing_columns)}"
         for row in delivery.refused.orderBy(FILE).take(_REFUSED_FILES_NAMED)
@@ -161,36 +179,47 @@ def load_csv(
     problems = list(refusals)
     if refusals:
         delivery.refused.write.json(f"{rejects}/refused_files", mode="append")
-    if malformed := delivery.malformed.count():
+    if delivery.malformed_count:
         delivery.malformed.write.json(f"{rejects}/malformed_records", mode="append")
-        problems.append(f"{malformed} malformed records are set aside in {rejects}")
+        problems.append(f"{delivery.malformed_count} malformed records are set aside in {rejects}")
     for problem in problems:
         log.warning(problem)
-    if problems and (strict or delivery.accepted.isEmpty()):
+    if problems and (strict or not delivery.record_count and delivery.accepted.isEmpty()):
         raise ValueError("; ".join(problems))
-    report_record_count(delivery.records)
+    log.info("%d records are left after cleaning", delivery.record_count)
     return delivery.records
 
 
-def _require_new_output(spark: SparkSession, output: str, output_format: str) -> None:
+def _require_valid(
+    spark: SparkSession, threshold: float, output: str, output_format: str, overwrite: bool
+) -> None:
+    require_threshold(threshold)
     if output_format not in OUTPUT_FORMATS:
         raise ValueError(f"The output format must be one of {OUTPUT_FORMATS}: {output_format!r}")
-    if files.exists(spark, output):
-        raise FileExistsError(f"The output folder {output} already exists")
+    require_writable(spark, output, overwrite)
 
 
 def _publish(
-    result: DataFrame, output: str, output_format: str, threshold: float, keep: Keep
+    result: DataFrame, output: str, output_format: str, overwrite: bool, keep: Keep
 ) -> DataFrame:
-    """Write and report the result, and return it in a form that outlives the job's scratch."""
+    """Write the result, and return it in a form that outlives the job's scratch tables."""
+    spark = result.sparkSession
     if output_format == "csv":
         result = keep(result)
-        write_result_csv(result, output)
-    else:
-        result = write_and_read(result, output)
-    log.info(
-        "Wrote %d records in %d clusters (average size %.2f) at threshold %s to %s",
-        *summarise(result, threshold).first(),
-        output,
-    )
-    return result
+        write_output(spark, output, partial(write_result_csv, result), overwrite)
+        return result
+    write_output(spark, output, result.write.parquet, overwrite)
+    return spark.read.schema(result.schema).parquet(output)
+
+
+def _reported(result: DataFrame, summary: RunSummary) -> Run:
+    log.info("Wrote %s", summary)
+    if summary.has_giant_cluster:
+        log.warning(
+            "One giant cluster holds %d of the %d records. Unless they are copies, weak matches "
+            "have chained; raise the threshold. The levels that pass it are %s",
+            summary.largest_cluster,
+            summary.total_records,
+            summary.passing_levels,
+        )
+    return Run(result, summary)

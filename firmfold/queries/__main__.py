@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmfold.cli import in_new_session
+from firmfold.cli import add_scratch_option, in_new_session
 from firmfold.queries import (
     candidates,
     clusters,
@@ -37,6 +37,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument("query", choices=QUERIES, metavar="query", help="one of those below")
     parser.add_argument("tables", help="the folder that holds the Parquet tables")
     parser.add_argument("--output", help="a new folder for the result; without it, show some rows")
+    add_scratch_option(parser)
     return parser.parse_args(arguments)
 
 

@@ -14,8 +14,8 @@ from firmfold.reports.scores import clustering_accuracy
 from firmfold.settings import DEFAULT_THRESHOLD, SUGGESTED_THRESHOLDS
 from firmfold.sources.results import read_result_csv, write_result_csv
 from firmfold.sources.tables import read_table
+from firmfold.storage.outputs import write_output
 from firmfold.storage.scratch import materialize, new_folder
-from firmfold.storage.stores import KeyedTable
 
 
 def cluster_records(
@@ -65,13 +65,13 @@ def cluster_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_companies(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Publish one row per company to ``folder``, in place of any earlier version there."""
+    """Publish one row per company as plain Parquet, in place of any earlier ``folder``."""
     raw = read_table(spark, data_dir, "company_records").withColumn("display_name", F.col(NAME))
     records = clean_records(raw, keep=["display_name", "source_system"])
     members = materialize(clustering.cluster_records(records, _scores(spark, data_dir)))
-    companies = KeyedTable(spark, folder or new_folder(spark, "companies"), [CLUSTER])
-    companies.replace(clusters.company_table(members))
-    return companies.read()
+    companies, folder = clusters.company_table(members), folder or new_folder(spark, "companies")
+    write_output(spark, folder, companies.write.parquet, overwrite=True)
+    return spark.read.parquet(folder)
 
 
 def company_alias_directory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def cluster_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly each cluster hangs together; a loose one has probably been chained."""
     scores = _scores(spark, data_dir)
     edges = between(matching_rows(scores), cleaned_records(spark, data_dir))
-    return structure.cohesion(materialize(connected_components(edges)), scores)
+    return structure.cohesion(connected_components(edges), scores)
 
 
 def hub_records(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
@@ -95,7 +95,7 @@ def hub_records(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame
 def cluster_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single matches that hold a cluster together; a false one merges two companies."""
     edges = _edges(spark, data_dir)
-    return structure.bridges(materialize(connected_components(edges)), edges)
+    return structure.bridges(connected_components(edges), edges)
 
 
 def chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:

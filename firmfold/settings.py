@@ -80,8 +80,12 @@ def edit_rule(max_edits: int) -> BlockingRule:
     return BlockingRule((COUNTRY,), max_edits=max_edits)
 
 
-def minhash_rule(hashes: int | str, bands: int | str) -> BlockingRule:
-    """Pairs of one country whose names share one of their ``minhash_buckets``."""
+def minhash_rule(hashes: int = 12, bands: int = 32) -> BlockingRule:
+    """Pairs of one country whose names share one of their ``minhash_buckets``.
+
+    By default, names whose bags of characters overlap by 0.85 almost always meet, and unrelated
+    ones, which overlap by about 0.4, once in a thousand times.
+    """
     return BlockingRule((COUNTRY,), overlap=f"minhash_buckets({NAME}, {hashes}, {bands})")
 
 
@@ -94,7 +98,8 @@ class Level:
 
     A level holds if its ``measure`` is at least ``cutoff``, or if its SQL ``condition`` over the
     ``_l`` and ``_r`` columns is true either way. With neither, it catches all remaining pairs.
-    ``m`` is the share of true matches expected at this level before training.
+    ``m`` is the share of true matches expected at this level before training. A measure applies to
+    the comparison's column, unless the level names a ``column`` of its own.
     """
 
     label: str
@@ -102,6 +107,7 @@ class Level:
     cutoff: float = 1.0
     condition: str | None = None
     m: float | None = None
+    column: str | None = None
 
     def __post_init__(self):
         if self.measure not in (None, EXACT, *MEASURES):
@@ -205,8 +211,7 @@ class Settings:
     prior: the chance that two random records are the same company.
     em_convergence, max_iterations: training stops once no value moves by this much, or after
         this many iterations.
-    max_training_pairs: if the training sample has more pairs, m is learned from about this many,
-        drawn at random. Worth setting when levels are free SQL, which costs far more per pair.
+    training_sample: how many records m is learned from, unless the caller says; 0 means all.
     retain_matching_columns: scored pairs carry the compared values of both sides.
     retain_bayes_factors: scored pairs carry m/u of each comparison as ``bf_<comparison>``.
     """
@@ -216,7 +221,7 @@ class Settings:
     prior: float = 0.01
     em_convergence: float = 0.0001
     max_iterations: int = 50
-    max_training_pairs: int | None = None
+    training_sample: int | None = None
     retain_matching_columns: bool = True
     retain_bayes_factors: bool = False
 
@@ -228,8 +233,8 @@ class Settings:
             raise ValueError(f"Comparison names must differ: {names}")
         if not 0 < self.prior < 1:
             raise ValueError(f"The prior must lie strictly between 0 and 1, not {self.prior}")
-        if self.max_training_pairs is not None and self.max_training_pairs < 1:
-            raise ValueError(f"max_training_pairs must be positive, not {self.max_training_pairs}")
+        if self.training_sample is not None and self.training_sample < 0:
+            raise ValueError(f"The training sample must not be negative: {self.training_sample}")
 
 
 DEFAULT_SETTINGS = Settings()

@@ -6,21 +6,23 @@ gives them. The lowest line of a file is its header.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, ID, NAME, REQUIRED_COLUMNS
 from firmfold.conditions import names_mentioned
 from firmfold.joins.skew import join_lookup
 from firmfold.operators.cleaning import normalise
-from firmfold.operators.numbering import number_rows
 from firmfold.settings import DEFAULT_SETTINGS, Settings
-from firmfold.sources.csv_lines import FIELD, FILE, LINE, RECORD, TEXT
+from firmfold.sources.csv_lines import BLANK, FIELD, FILE, IS_HEADER, LINE, RECORD, TEXT
 from firmfold.storage.scratch import materialize
 
 OWN_ID = "own_id"
 RECORD_KINDS = ("complete", "short", "malformed", "blank")
 
+# Records are counted within runs of this many lines; only one row per run is summed in one place.
+_LINES_PER_RUN = 1 << 18
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -30,12 +32,15 @@ class Delivery:
     malformed: the records of accepted files that could not be read, with file and line.
     accepted: the files that have the required columns.
     refused: the other files, with their ``missing_columns``.
+    record_count, malformed_count: the rows of the first two.
     """
 
     records: DataFrame
     malformed: DataFrame
     accepted: DataFrame
     refused: DataFrame
+    record_count: int
+    malformed_count: int
 
 
 def check_files(lines: DataFrame) -> DataFrame:
@@ -50,14 +55,14 @@ def check_files(lines: DataFrame) -> DataFrame:
 def load_delivery(
     lines: DataFrame, id_column: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> Delivery:
-    """Parse, number and clean the records of all files whose line 1 has the required columns.
+    """Parse, number and clean the records of all files whose header has the required columns.
 
     ``unique_id`` numbers the readable records from 0 by file and line before cleaning, so an id
     always leads back to its record. ``own_id`` is the text in ``id_column``, or that number in a
     file without such a column. Fields missing from a short record are empty. Further columns that
     the settings use are loaded as well, and are null for files that don't have them.
     """
-    headers = _headers(lines.where(F.col(LINE) == 1))
+    headers = _headers(lines.where(IS_HEADER))
     is_accepted, is_malformed = F.size("missing_columns") == 0, F.col("kind") == "malformed"
     wanted = {OWN_ID: id_column, **{name: name for name in _columns_to_load(headers, settings)}}
     positions = [F.array_position("header", F.lit(name).cast("string")) for name in wanted.values()]
@@ -66,18 +71,38 @@ def load_delivery(
     values = (_field(F.col("positions")[n]).alias(name) for n, name in enumerate(wanted))
     unread = F.when(is_malformed, F.col(TEXT)).alias(TEXT)
     parsed = _classified(lines, located).select(FILE, LINE, "kind", *values, unread)
-    parsed = materialize(normalise(parsed))
+    is_readable = F.col("kind").isin("complete", "short")
+    is_usable, seen = is_readable & (F.col(NAME) != "") & (F.col(COUNTRY) != ""), Observation()
+    in_run = Window.partitionBy(FILE, "run").orderBy(LINE)
+    parsed = materialize(
+        normalise(parsed)
+        .withColumn("run", F.expr(f"{LINE} div {_LINES_PER_RUN}"))
+        .withColumn(ID, F.count_if(is_readable).over(in_run))
+        .observe(seen, F.count_if(is_usable).alias("usable"), F.count(TEXT).alias("malformed"))
+    )
 
-    readable = parsed.where(F.col("kind").isin("complete", "short")).drop("kind", TEXT)
-    usable = number_rows(readable, [FILE, LINE], ID).where(f"{NAME} <> '' AND {COUNTRY} <> ''")
+    usable = (
+        join_lookup(parsed.where(is_usable), materialize(_run_offsets(parsed)), [FILE, "run"])
+        .withColumn(ID, F.col("offset") + F.col(ID) - 1)
+        .drop("kind", TEXT, "run", "offset")
+    )
     return Delivery(
         records=usable.withColumn(OWN_ID, F.coalesce(OWN_ID, F.col(ID).cast("string"))),
         malformed=parsed.where(is_malformed).select(FILE, LINE, TEXT),
         accepted=headers.where(is_accepted).select(FILE),
         refused=headers.where(~is_accepted).select(FILE, "missing_columns"),
+        record_count=seen.get.get("usable", 0),
+        malformed_count=seen.get.get("malformed", 0),
     )
 
 
+def _run_offsets(counted: DataFrame) -> DataFrame:
+    """For each run of lines, the ``offset``: the readable records of all runs before it."""
+    so_far = F.sum("records").over(Window.orderBy(FILE, "run"))
+    runs = counted.groupBy(FILE, "run").agg(F.max(ID).alias("records"))
+    return runs.select(FILE, "run", (so_far - F.col("records")).alias("offset"))
+
+
 def _columns_to_load(headers: DataFrame, settings: Settings) -> list[str]:
     """The required columns, and the other names in the settings that some file has."""
     mentioned = names_mentioned(settings.blocking_rules, settings.comparisons)
@@ -115,7 +140,7 @@ def _classified(lines: DataFrame, headers: DataFrame) -> DataFrame:
     width, expected = F.array_size("fields"), F.col("header_width")
     kind = (
         F.when(F.col(LINE) == F.col("header_line"), "header")
-        .when(F.col(TEXT).rlike(r"\A[ \t]*+\z"), "blank")
+        .when(F.col(TEXT).rlike(BLANK), "blank")
         .when(width == expected, "complete")
         .when(width < expected, "short")
         .otherwise("malformed")

@@ -2,111 +2,154 @@
 
 Spark's CSV reader cannot split a file whose fields hold line breaks, lets one unclosed quote
 swallow the records after it, and assumes that all files have the same header. So the files are read
-as plain lines, and only the few records that span several lines are put back together.
+as plain lines, and only the records that span several lines, however many, are put back together.
+
+Only a line with an odd run of quotes can open or close a field. Three flags of each such *mark* say
+all that matters about it, so the quote state is worked out on those flags and without the texts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmfold.joins.skew import join_lookup
 from firmfold.storage.scratch import materialize
 
 FILE, LINE, TEXT = "file_id", "line_no", "raw_line"
+IS_HEADER = "is_header"
 
 # A field is wholly in quotes, inner ones doubled, or has no comma, line break or leading quote.
 # The quantifiers are possessive, so matching is linear and needs no stack on long records.
-_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
-FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,\r\n]*+)'
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:"{_IN_QUOTES}"|(?!")[^,\r\n]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
-_ENDS_INSIDE_QUOTES = rf"\A(?:{FIELD},)*+{_OPEN_FIELD}\z"
-_ONE_FIELD = rf"\A{FIELD}\z"
+BLANK = r"\A[ \t]*+\z"
+
+# A leading quote that is closed badly is plain text up to the next comma.
+_ANY_FIELD = rf'(?>"{_IN_QUOTES}"(?=,|\r?\z)|(?!"{_IN_QUOTES}\z)[^,]*+)'
+_IS_MARK = rf'\A{_IN_QUOTES}"'
+_CLOSES_WELL = rf'\A{_IN_QUOTES}"(?:,|\r?\z)'
+_LEAVES_OPEN = rf'\A(?:{_ANY_FIELD},)*+"{_IN_QUOTES}\z'
 
-DEFAULT_MAX_RECORD_LINES = 50
 
+def read_csv_lines(spark: SparkSession, path: str, header_on_first_line: bool = False) -> DataFrame:
+    """One row per record of the UTF-8 files at ``path``: file, first line, text, ``is_header``.
 
-def read_csv_lines(
-    spark: SparkSession,
-    path: str,
-    record_end: str | None = None,
-    max_record_lines: int = DEFAULT_MAX_RECORD_LINES,
-) -> DataFrame:
-    """One row per record of the UTF-8 files at ``path``: its file, first line number and text.
+    A record ends at the first LF, CRLF or CR outside well-formed quoted fields. A leading quote
+    that begins no such field costs only its own record. Like any CSV reader, this one cannot tell
+    a record that was cut off inside quotes from a quoted line break if the next lone quote, on
+    some later line, happens to end a field.
 
-    record_end: the terminator of files that end each record with a special mark. By default records
-        end at line ends outside quotes.
-    max_record_lines: a quote that is not properly closed within this many lines counts as never
-        closed. Its line becomes a malformed record and the following lines stay as they are.
+    header_on_first_line: don't skip blank lines in front of the header.
     """
-    read = spark.read.text(path, lineSep=record_end or "\n", recursiveFileLookup=True)
-    lines = _with_line_numbers(read)
-    if record_end:
-        return lines
-    whole = _join_continued_lines(materialize(lines), max_record_lines)
-    return whole.withColumn(TEXT, _without_carriage_return(F.col(TEXT)))
-
-
-def _with_line_numbers(read: DataFrame) -> DataFrame:
-    """Number each file's lines from 1. Only one row per file split goes through the window."""
-    placed = materialize(
-        read.select(
-            F.col("_metadata.file_path").alias(FILE),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias(TEXT),
-        )
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy(FILE).orderBy("split"))
-    shifts = (
-        placed.groupBy(FILE, "split")
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
-        .select(FILE, "split", (lines_so_far - F.col("last")).alias("shift"))
+    seen = Observation()
+    may_continue = F.count_if(F.col(TEXT).contains('"') & F.col(TEXT).rlike(_LEAVES_OPEN))
+    placed = materialize(_physical_lines(spark, path).observe(seen, may_continue.alias("openings")))
+    splits = materialize(_splits(placed, header_on_first_line))
+    lines = join_lookup(placed, splits, [FILE, "split"]).withColumn(LINE, F.expr("position + shift"))
+    records = lines.where(f"{LINE} >= header").withColumn(IS_HEADER, F.expr(f"{LINE} = header"))
+    if seen.get.get("openings"):
+        records = _join_continued_lines(records, materialize(_continued_lines(lines)))
+    return records.select(FILE, LINE, _without_line_end(F.col(TEXT)).alias(TEXT), IS_HEADER)
+
+
+def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines in the order of their ``position``, each with its CR and whether an LF follows."""
+    value = F.col("value")
+    has_inner_return = F.instr(value, "\r").between(1, F.length(value) - 1)
+    parts = F.when(has_inner_return, F.split(value, r"(?<=\r)(?!\z)")).otherwise(F.array(value))
+    return (
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        .select("_metadata.file_path", "_metadata.file_block_start", parts.alias("parts"))
+        .withColumn("last", F.size("parts") - 1)
+        .select("*", F.posexplode("parts").alias("part", TEXT))
+        .selectExpr(f"file_path {FILE}", "file_block_start split", TEXT, "part = last AS has_feed")
+        .withColumn("position", F.monotonically_increasing_id())
     )
-    numbered = join_lookup(placed, materialize(shifts), [FILE, "split"])
-    return numbered.select(FILE, (F.col("position") + F.col("shift")).alias(LINE), TEXT)
-
 
-def _join_continued_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
-    """Replace each span of lines that forms one record with that record."""
-    following = F.explode(F.sequence(F.col(LINE), F.col(LINE) + max_record_lines - 1))
-    opened = lines.where(F.col(TEXT).rlike(_ENDS_INSIDE_QUOTES))
-    ahead = materialize(opened.select(FILE, F.col(LINE).alias("first"), following.alias(LINE)))
-    if ahead.isEmpty():
-        return lines
 
-    def continuations(spans: DataFrame) -> DataFrame:
-        return spans.selectExpr(FILE, f"explode(sequence({LINE} + 1, last)) AS {LINE}")
+def _splits(placed: DataFrame, header_on_first_line: bool) -> DataFrame:
+    """What each split needs to know of the others. Only one row per split enters the windows.
 
-    # A line inside a record can look like the opening of another one.
-    candidates = materialize(_shortest_spans(lines.join(ahead, [FILE, LINE])))
-    spans = candidates.join(continuations(candidates), [FILE, LINE], "left_anti")
+    That is the ``shift`` from positions to line numbers, the line of the file's ``header``, and the
+    last line before the split that is sure to begin a record, its ``fresh_start``.
+    """
+    in_file = Window.partitionBy(FILE).orderBy("split")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    anywhere = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    may_be_header = F.lit(header_on_first_line) | ~_without_line_end(F.col(TEXT)).rlike(BLANK)
     return (
-        lines.join(continuations(spans), [FILE, LINE], "left_anti")
-        .join(spans, [FILE, LINE], "left")
-        .select(FILE, LINE, F.coalesce("joined", TEXT).alias(TEXT))
+        placed.groupBy(FILE, "split")
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("position").alias("last"),
+            F.min(F.when(may_be_header, F.col("position"))).alias("header"),
+            F.max(F.when(_is_fresh_start(), F.col("position"))).alias("fresh_start"),
+        )
+        .withColumn("shift", F.sum("lines").over(in_file) - F.col("last"))
+        .select(
+            FILE,
+            "split",
+            "shift",
+            F.coalesce(F.min(F.expr("header + shift")).over(anywhere), F.lit(1)).alias("header"),
+            F.max(F.expr("fresh_start + shift")).over(before).alias("fresh_start"),
+        )
     )
 
 
-def _shortest_spans(after_openings: DataFrame) -> DataFrame:
-    """For each opening line, the ``last`` line of its record and the ``joined`` text."""
+def _is_mark() -> Column:
+    return F.col(TEXT).contains('"') & F.col(TEXT).rlike(_IS_MARK)
+
 
-    def first_lines(count: Column) -> Column:
-        return _without_carriage_return(F.array_join(F.slice("parts", 1, count), "\n"))
+def _is_fresh_start() -> Column:
+    """A mark that could not close a field lies in none. Most records with quotes begin with one."""
+    return _is_mark() & ~F.col(TEXT).rlike(_CLOSES_WELL)
 
-    def completes_a_record(count: Column) -> Column:
-        return F.element_at("parts", count).contains('"') & first_lines(count).rlike(RECORD)
 
-    # A line such as '",US' is the end of a field if, as an opening, it gives only a lone field.
-    could_be_an_end = F.concat(F.lit('"'), first_lines(F.lit(1))).rlike(RECORD)
-    counts = F.sequence(F.lit(1), F.size("parts"))
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """Each line of a record that has several, with that record's ``first`` line.
+
+    A field that a mark leaves open is real only if the next mark closes it well. So each mark sets,
+    keeps or flips the state, and the state after it is the last one set, flipped so many times.
+    Nothing carries past a fresh start, which keeps the windows small.
+    """
+    in_split = Window.partitionBy(FILE, "split").orderBy(LINE)
+    own_start = F.max(F.when(~F.col("closes"), F.col(LINE))).over(in_split)
+    marks = lines.where(_is_mark()).select(
+        FILE,
+        "split",
+        LINE,
+        "fresh_start",
+        F.col(TEXT).rlike(_CLOSES_WELL).alias("closes"),
+        F.col(TEXT).rlike(_LEAVES_OPEN).alias("opens"),
+        F.concat(F.lit('"'), TEXT).rlike(_LEAVES_OPEN).alias("reopens"),
+    )
+    stretch = Window.partitionBy(FILE, "fresh_start").orderBy(LINE)
+    is_closed = F.lead("closes", default=False).over(stretch)
+    set_to = F.when(F.expr("opens = reopens"), F.expr("int(opens) + flips"))
+    begins = F.col("is_open") & ~F.lag("is_open", default=False).over(stretch)
     return (
-        after_openings.groupBy(FILE, "first")
-        .agg(F.sort_array(F.collect_list(F.struct(LINE, TEXT)))[TEXT].alias("parts"))
-        .withColumn("count", F.explode(F.slice(F.filter(counts, completes_a_record), 1, 1)))
-        .withColumn("joined", first_lines(F.col("count")))
-        .where(~(could_be_an_end & F.col("joined").rlike(_ONE_FIELD)))
-        .selectExpr(FILE, f"first AS {LINE}", "first + count - 1 AS last", "joined")
+        marks.withColumn("fresh_start", F.coalesce(own_start, "fresh_start"))
+        .withColumns({name: F.col(name) & is_closed for name in ("opens", "reopens")})
+        .withColumn("flips", F.count_if(F.expr("opens AND NOT reopens")).over(stretch))
+        .withColumn("base", F.last(set_to, ignorenulls=True).over(stretch))
+        .withColumn("is_open", F.expr("(coalesce(base, 0) + flips) % 2 = 1"))
+        .withColumns({"begins": begins, "closed_on": F.lead(LINE).over(stretch)})
+        .withColumn("first", F.max(F.when(F.col("begins"), F.col(LINE))).over(stretch))
+        .where("is_open")
+        .selectExpr(FILE, "first", f"explode(sequence({LINE} + int(!begins), closed_on)) {LINE}")
+    )
+
+
+def _join_continued_lines(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    text = F.concat(TEXT, F.expr(r"if(has_feed, '\n', '')")).alias(TEXT)
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct(LINE, text)))[TEXT], "")
+    joined = (
+        lines.join(continued, [FILE, LINE])
+        .groupBy(FILE, F.col("first").alias(LINE))
+        .agg(F.rtrim(whole, F.lit("\n")).alias(TEXT), F.max(IS_HEADER).alias(IS_HEADER))
     )
+    return lines.join(continued, [FILE, LINE], "left_anti").select(joined.columns).union(joined)
 
 
-def _without_carriage_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _without_line_end(text: Column) -> Column:
+    return F.rtrim(text, F.lit("\r"))

@@ -19,7 +19,7 @@ _PLAIN_KEYS = {
     "probability_two_random_records_match": "prior",
     "em_convergence": "em_convergence",
     "max_iterations": "max_iterations",
-    "max_training_pairs": "max_training_pairs",
+    "training_sample": "training_sample",
     "retain_matching_columns": "retain_matching_columns",
     "retain_intermediate_calculation_columns": "retain_bayes_factors",
 }

@@ -21,6 +21,24 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    if exists(spark, new_path):
+        raise FileExistsError(f"{new_path} already exists")
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}")
+
+
+def sibling(spark: SparkSession, path: str, pattern: str) -> str:
+    """A path in the same folder, named by a pattern in which ``{}`` stands for the path's name."""
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    if location.isRoot():
+        raise ValueError(f"{path} is the root of its file system")
+    return f"{location.getParent().toString().rstrip('/')}/{pattern.format(location.getName())}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 document, such as settings or a model."""
     file_system, location = _locate(spark, path)

@@ -3,20 +3,24 @@
 import csv
 import gzip
 import io
+import random
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from firmfold.columns import CLUSTER, COUNTRY, ID, NAME, RESULT_COLUMNS
 from firmfold.operators.numbering import number_rows
 from firmfold.operators.representatives import attach_representatives
 from firmfold.plans.dedupe import load_csv
+from firmfold.sources import csv_delivery
 from firmfold.sources.csv_delivery import OWN_ID
-from firmfold.sources.csv_lines import LINE, TEXT, read_csv_lines
+from firmfold.sources.csv_lines import FILE, LINE, TEXT, read_csv_lines
 from firmfold.sources.results import read_result_csv, write_result_csv
 from tests.support.results import assert_rows, tuples
-from tests.support.sessions import configured, records_of
+from tests.support.sessions import configured, plan_of, records_of
 
 HEADER = f"{NAME},{COUNTRY}"
 _KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -84,9 +88,60 @@ def test_line_breaks_in_quotes_and_unclosed_quotes_leave_neighbours_alone(spark,
     assert records_in(spark, tmp_path, "\n".join(records)) == records
 
 
-def test_a_special_mark_can_end_the_records(spark, tmp_path):
-    records = ['"cut off', 'pipes\n5",US']
-    assert records_in(spark, tmp_path, "\x1e".join(records), record_end="\x1e") == records
+def read_in_one_go(content: str) -> list[str]:
+    """A record ends at the first line end outside well-formed quoted fields."""
+    field = r'(?:"(?:[^"]|"")*+"(?=[,\r\n]|\Z)|[^,\r\n]*)'
+    return re.findall(rf"(?!\Z)({field}(?:,{field})*)(?:\r\n|\r|\n|\Z)", content)
+
+
+def test_any_jumble_of_quotes_and_line_ends_is_read_in_splits_as_in_one_go(spark, tmp_path):
+    chance, marks = random.Random(1), ['"', '""', ",", "a", "\n", "\r\n", "\r", '"\n', '\n",']
+    contents = {
+        f"f{n:02}": "h\n" + "".join(chance.choices(marks, [chance.random() ** 3 for _ in marks], k=250))
+        for n in range(30)
+    }
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 120, "spark.sql.files.maxPartitionNum": 7}):
+        lines = tuples(read_csv_lines(spark, deliver(tmp_path, **contents)).orderBy(FILE, LINE))
+    expected = [(name, record) for name in contents for record in read_in_one_go(contents[name])]
+    assert [(Path(file).stem, text) for file, _, text, _ in lines] == expected
+
+
+def test_a_field_of_any_number_of_lines_stays_whole_and_an_unclosed_quote_costs_one_record(
+    spark, tmp_path
+):
+    remarks = ["\n".join(f"note {n},SEE FILE" for n in range(lines)) for lines in (51, 5_000)]
+    rows = [[NAME, COUNTRY, "remark"], *(["acme", "US", remark] for remark in remarks), ["ox", "DE", ""]]
+    csv.writer(content := io.StringIO()).writerows(rows)
+    path = deliver(tmp_path, a=content.getvalue() + '"never closed\n' + "later,FI\n" * 3_000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
+        lines = tuples(read_csv_lines(spark, path).orderBy(LINE).select(TEXT))
+        records = load_csv(spark, path, str(tmp_path / "rejects"))
+    assert list(csv.reader(text for (text,) in lines[:4])) == rows
+    assert_rows(records.select(ID, NAME), enumerate(["acme", "acme", "ox", *["later"] * 3_000]))
+
+
+def test_bare_returns_end_lines_and_blank_lines_may_precede_the_header(spark, tmp_path):
+    path = deliver(tmp_path, a=f'{HEADER}\r"o\rx",US\rbee,DE\r', b=f"\n \r\n{HEADER}\ncat,FI\n")
+    expected, rejects = [(0, "o\rx"), (1, "bee"), (2, "cat")], str(tmp_path / "rejects")
+    assert_rows(load_csv(spark, path, rejects).select(ID, NAME), expected)
+    assert_rows(load_csv(spark, path, rejects, header_on_first_line=True).select(ID, NAME), expected[:2])
+
+
+def test_loading_stores_the_input_twice_and_numbers_it_without_a_sort(spark, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        written.append((spark.read.parquet(path).count(), plan_of(writer._df)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(csv_delivery, "_LINES_PER_RUN", 64)
+    body = "".join(f"firm {n},US\n" + "\n" * (n % 7 == 0) for n in range(500))
+    path = deliver(tmp_path, a=f"{HEADER}\n{body}", b=f'{HEADER}\n"firm\n500",US\n')
+    records = load_csv(spark, path, str(tmp_path / "rejects"))
+    assert_rows(records.select(ID, F.substring(NAME, 6, 9).cast("int")), zip(range(501), range(501)))
+    assert sum(rows > 100 for rows, _ in written) == 2
+    assert not any("rangepartitioning" in plan for _, plan in written)
 
 
 def test_one_large_file_is_read_in_splits_as_a_csv_parser_reads_it(spark, tmp_path):

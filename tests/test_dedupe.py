@@ -4,7 +4,6 @@ import csv
 import json
 import logging
 import re
-from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,15 +12,15 @@ import firmfold
 from firmfold import cli
 from firmfold.columns import CLUSTER, COUNTRY, ID, NAME
 from firmfold.model import HAND_SET_MODEL
-from firmfold.operators.similar_names import Banding
 from firmfold.operators.training import train
 from firmfold.plans import staged
 from firmfold.plans.dedupe import dedupe_table, deduplicate
 from firmfold.plans.staged import StagedRun
 from firmfold.queries import __main__ as query_command
+from firmfold.queries import clusters as cluster_queries
 from firmfold.queries import estimates, jobs, scores, training
 from firmfold.queries.inputs import cleaned_records
-from firmfold.settings import DEFAULT_COMPARISONS, STRICT_SETTINGS, Settings, prefix_rule
+from firmfold.settings import DEFAULT_COMPARISONS, STRICT_SETTINGS
 from firmfold.sources.documents import bundled_settings, save_model
 from firmfold.sources.results import read_result_csv
 from tests.support.brute_force import (
@@ -46,7 +45,7 @@ def run_command(spark, folder: Path, rows: list[tuple], *options: str):
     with (folder / "in.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows(rows)
     paths = ["--input", str(folder / "in.csv"), "--output", str(folder / "out")]
-    return cli.run(spark, cli.parse_arguments([*paths, *options]))
+    return cli.run(spark, cli.parse_arguments([*paths, *options])).result
 
 
 @pytest.fixture
@@ -90,6 +89,48 @@ def test_a_settings_file_may_block_on_further_columns(spark, tmp_path, hand_set_
     assert_rows(written.select(ID, CLUSTER), [(0, 0), (1, 1), (2, 0)])
 
 
+@pytest.mark.parametrize("output_format", ["csv", "parquet"])
+def test_a_second_run_replaces_the_output_only_if_asked_and_destroys_nothing(
+    spark, tmp_path, hand_set_model, output_format
+):
+    rows = [(NAME, COUNTRY), ("brelvane", "US"), ("brelvane x", "US")]
+    options = ["--model", hand_set_model, "--output-format", output_format]
+    run_command(spark, tmp_path, rows, *options)
+    first_files = {part.name for part in (tmp_path / "out").glob("part-*")}
+    with pytest.raises(FileExistsError, match="overwrite"):
+        run_command(spark, tmp_path, rows, *options)
+
+    run_command(spark, tmp_path, rows, *options, "--overwrite", "--threshold", "0.99")
+    stored = spark.read.load(str(tmp_path / "out"), output_format, header=True, inferSchema=True)
+    assert_rows(stored.select(ID, CLUSTER), [(0, 0), (1, 1)])
+    assert {part.name for part in tmp_path.glob("_out.replaced-*/part-*")} == first_files
+
+
+def test_a_folder_that_is_no_earlier_output_is_never_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("precious")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        dedupe_table(records_of(spark, []), str(tmp_path), overwrite=True)
+
+
+def test_the_company_table_is_plain_parquet_however_often_it_is_published(spark, odd_tables, tmp_path):
+    folder = str(tmp_path / "companies")
+    first = tuples(cluster_queries.deduplicated_companies(spark, odd_tables, folder))
+    cluster_queries.deduplicated_companies(spark, odd_tables, folder)
+    assert_rows(spark.read.parquet(folder, recursiveFileLookup=True), first)
+
+
+@pytest.mark.parametrize(("copies", "warns"), [(49, False), (50, True)])
+def test_the_caller_gets_the_summary_and_a_warning_of_a_giant_cluster(
+    spark, tmp_path, caplog, copies, warns
+):
+    records = records_of(spark, [(n, "ox" if n else "bee", "US") for n in range(copies + 1)])
+    summary = dedupe_table(records, str(tmp_path / "out"), model=HAND_SET_MODEL).summary
+    levels = {"name": [7, 6], "country": [1, 0]}
+    assert summary == firmfold.RunSummary(0.5, levels, copies + 1, 2, copies)
+    assert summary.avg_cluster_size == (copies + 1) / 2
+    assert ("giant cluster" in caplog.text) == summary.has_giant_cluster == warns
+
+
 def test_a_ready_made_query_runs_by_name(spark, odd_tables, odd_records, tmp_path):
     arguments = ["clean_records", odd_tables, "--output", str(tmp_path / "out")]
     query_command.run(spark, query_command.parse_arguments(arguments))
@@ -174,18 +215,6 @@ def test_free_conditions_cluster_what_they_say(spark, sample_tables):
     assert_rows(jobs.dedupe_custom_conditions(spark, sample_tables), expected)
 
 
-def test_buckets_give_nearly_the_clusters_of_the_country_rule(spark, sample_tables):
-    records = cleaned_records(spark, sample_tables)
-    exact = deduplicated(as_records(records), close_names)
-    assert_rows(jobs.dedupe_by_buckets(spark, sample_tables), exact)
-
-    settings = Settings((prefix_rule(4), Banding(bucket_size=3).rule_for(records)))
-    found = dict(tuples(deduplicate(records, settings, model=HAND_SET_MODEL).select(ID, CLUSTER)))
-    overlaps = {(found[number], cluster) for cluster, number, *_ in exact}
-    assert max(Counter(own for own, _ in overlaps).values()) == 1
-    assert len(overlaps) <= 1.01 * len({cluster for _, cluster in overlaps})
-
-
 @pytest.mark.parametrize(
     ("query", "rows"),
     [

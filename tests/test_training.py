@@ -6,7 +6,17 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from firmfold.columns import COUNTRY_L, COUNTRY_R, ID, NAME_L, NAME_R, PAIR, PROBABILITY
+from firmfold.columns import (
+    COUNTRY,
+    COUNTRY_L,
+    COUNTRY_R,
+    ID,
+    NAME,
+    NAME_L,
+    NAME_R,
+    PAIR,
+    PROBABILITY,
+)
 from firmfold.model import Model
 from firmfold.operators.sampling import exact_sample
 from firmfold.operators.supervised import fit_pair_matcher
@@ -31,6 +41,7 @@ from firmfold.settings import (
     all_patterns,
     prefix_rule,
 )
+from firmfold.sources.documents import bundled_settings
 from firmfold.storage.scratch import materialize
 from tests.support.brute_force import as_records, name_level, pairs_where, same_country
 from tests.support.results import assert_rows, tuples
@@ -86,13 +97,26 @@ def test_sampled_u_is_close_to_the_share_among_all_pairs(spark, large_tables):
         assert abs(row.u - share) <= 0.0001 + 0.3 * min(share, 1 - share)
 
 
-def test_a_budget_of_training_pairs_keeps_the_shares_of_the_levels(spark, sample_tables):
-    records = cleaned_records(spark, sample_tables)
-    whole = blocked_pair_counts(records, COUNTRY_RULE, [NAME_COMPARISON])
-    part = blocked_pair_counts(records, COUNTRY_RULE, [NAME_COMPARISON], max_pairs=5_000)
-    assert 3_500 <= sum(part.values()) <= 5_500 < sum(whole.values())
-    expected = level_shares(whole, [NAME_COMPARISON])["name"]
-    assert level_shares(part, [NAME_COMPARISON])["name"] == pytest.approx(expected, abs=0.02)
+@pytest.mark.parametrize(
+    ("in_settings", "by_caller", "used"), [(None, None, 120_000), (900, None, 900), (900, 0, 120_000)]
+)
+def test_every_pair_is_counted_and_a_sample_is_drawn_only_on_request(
+    spark, monkeypatch, in_settings, by_caller, used
+):
+    counted = []
+    monkeypatch.setattr(
+        "firmfold.operators.training.expectation_maximisation",
+        lambda counts, *_: counted.append(sum(counts.values())),
+    )
+    records = spark.range(120_000).selectExpr("id", "'firm ' || id % 40", "'US'").toDF(ID, NAME, COUNTRY)
+    settings = replace(bundled_settings("free_conditions"), training_sample=in_settings)
+    train(records, settings, by_caller, max_random_pairs=100)
+    assert counted == [math.comb(used, 2)]
+
+
+def test_random_pairs_come_from_as_many_records_as_can_take_part():
+    assert random_pair_layout(10**9, 1_000_000) == (2_000_000, 2)
+    assert random_pair_layout(140_000, 1_000_000)[0] > 130_000
 
 
 def test_expectation_maximisation_recovers_a_known_mixture():
