@@ -25,6 +25,12 @@ BONUS_ABOVE = 0.7
 _BASE = 64
 
 
+def least_length_ratio(jaro_winkler: float) -> float:
+    """How short one text can be against another at this similarity: Jaro <= (2 + ratio) / 3."""
+    bonus = MAX_PREFIX * PREFIX_SCALE
+    return max(3 * (jaro_winkler - bonus) / (1 - bonus) - 2 - FLOAT32_SLACK, 0)
+
+
 class Measure(Protocol):
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The similarity of each pair of positions."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from firmfold.columns import NAME, NAME_L, NAME_R
 from firmfold.joins.skew import join_lookup
 from firmfold.joins.tile_grading import tile_edit_candidates
-from firmfold.joins.tiles import Tiling, join_blocks, once_per_pair
+from firmfold.joins.tiles import Reach, Tiling, join_blocks, once_per_pair
 from firmfold.limits import TILE_ROWS
 from firmfold.storage.scratch import materialize
 
@@ -44,7 +44,8 @@ def pairs_within_edits(
     rows: DataFrame, keys: Sequence[str], max_edits: int, others: DataFrame | None = None
 ) -> DataFrame:
     """Those of ``all_pairs`` with equal keys whose names are at most ``max_edits`` apart."""
-    tiling = Tiling(rows, keys, others)
+    reach = Reach(*(f"length({NAME}) + {gap}" for gap in (0, -max_edits, max_edits)))
+    tiling = Tiling(rows, keys, others, reach)
     affordable = _SIGNATURE_COST_IN_TILES * TILE_ROWS.of(rows.sparkSession) * tiling.row_count
     if tiling.pair_count <= affordable:
         return tile_edit_candidates(tiling, max_edits).where(within_edits(max_edits))

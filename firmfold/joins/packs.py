@@ -134,8 +134,9 @@ class Grader:
         for number, comparison in enumerate(self._comparisons):
             for gamma, level in comparison.numbered_levels:
                 if gamma >= self._lowest_gammas[number]:
-                    if (key := (comparison.column, level.measure)) not in tests:
-                        tests[key] = _Test(measures[level.measure](pack.rows[comparison.column]))
+                    column = level.column or comparison.column
+                    if (key := (column, level.measure)) not in tests:
+                        tests[key] = _Test(measures[level.measure](pack.rows[column]))
                     tests[key].levels.append(_TestedLevel(number, gamma, level.cutoff))
         return list(tests.values())
 

@@ -23,6 +23,9 @@ from firmfold.joins.tiles import IS_CUT, TASK, TILE, Tiling
 from firmfold.limits import TILE_ROWS
 from firmfold.settings import Comparison, Pattern, all_patterns
 
+# What counts as a match: some comparisons, and those of their patterns that pass.
+Criterion = tuple[Sequence[Comparison], Collection[Pattern]]
+
 _PATTERN = "_pattern"
 
 
@@ -63,28 +66,28 @@ def tile_counts(tiling: Tiling, comparisons: Sequence[Comparison]) -> DataFrame:
     return _with_gammas(_by_pack(tiling, count_pairs, schema), comparisons)
 
 
-def tile_links(
-    tiling: Tiling, comparisons: Sequence[Comparison], patterns: Collection[Pattern]
-) -> DataFrame:
-    """Id pairs that connect the same rows as the pairs with those patterns, one per matched row.
+def tile_links(tiling: Tiling, criteria: Mapping[int, Criterion]) -> DataFrame:
+    """For each numbered ``criterion``, id pairs that connect the same rows as its matches do.
 
     Rows that are already connected are not measured, so however dense the matches of a tile are,
-    it costs little and returns no more links than it has rows.
+    it costs little and returns no more links than it has rows. All criteria share one shuffle.
     """
-    grader = Grader(comparisons, patterns)
+    graders = {number: Grader(*criterion) for number, criterion in criteria.items()}
 
-    def link_to_roots(pack: Pack) -> Iterator[dict]:
+    def link_to_roots(pack: Pack, number: int) -> dict:
         roots, matched = np.arange(len(pack.rows)), np.zeros(len(pack.rows), bool)
 
         def could_add_something(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return (roots[left] != roots[right]) | ~matched[left]
 
-        for left, right, _ in grader.graded_pairs(pack, could_add_something):
+        for left, right, _ in graders[number].graded_pairs(pack, could_add_something):
             matched[left] = matched[right] = True
             unite(roots, left, right)
-        yield _pair_values(pack, [ID], roots[matched], np.flatnonzero(matched))
+        ids = _pair_values(pack, [ID], roots[matched], np.flatnonzero(matched))
+        return {**ids, "criterion": np.full(matched.sum(), number, np.int32)}
 
-    return _by_pack(tiling, link_to_roots, _pair_schema(tiling, [ID]))
+    schema = _pair_schema(tiling, [ID]).add("criterion", "integer")
+    return _by_pack(tiling, lambda pack: (link_to_roots(pack, n) for n in graders), schema)
 
 
 def tile_best_partners(

@@ -5,12 +5,17 @@ busy long after the others are done, while looking harmless by its size in bytes
 therefore cut into chunks, and each combination of two chunks becomes a tile. Every pair of the
 block lies in exactly one tile, and no tile holds more than two chunks.
 
-Block sizes are estimated from a sample. They decide only how the work is split, not its result.
+If only rows of similar length can match, chunks are cut by length, and a row is copied only to the
+tiles whose other chunk is within its reach.
+
+Block sizes and lengths are estimated from a sample. They decide only how the work is split, not its
+result.
 """
 
 import math
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +43,22 @@ _MIN_TASK_WORK, _MAX_TASK_WORK = 400_000, 100_000_000
 _TASKS_PER_CORE = 3
 _MAX_TASKS = 1_000_000
 
+_LENGTH_QUANTILES = 64
+
+
+class Reach(NamedTuple):
+    """SQL over one row: its length, and the least and greatest length of a partner that matters."""
+
+    length: str
+    least: str
+    most: str
+
 
 class Tiling:
     """The tiles for the pairs of ``rows`` among themselves, or with ``others``, with equal keys.
 
     keys: SQL expressions over one row. Rows with a null key pair with nothing.
+    reach: lets pairs that are beyond it be left out. Some of them remain.
 
     Attributes:
         identity: the columns that together identify a tile.
@@ -50,8 +66,14 @@ class Tiling:
         tasks: how many partitions the work is worth.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], others: DataFrame | None = None):
-        self.rows, self.others = rows, others
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        others: DataFrame | None = None,
+        reach: Reach | None = None,
+    ):
+        self.rows, self.others, self._reach = rows, others, reach
         self._keys = {f"_key{number}": key for number, key in enumerate(keys or ["0"])}
         self._chunk_rows = TILE_ROWS.of(rows.sparkSession)
         self.identity = [TILE, *self._keys]
@@ -70,7 +92,8 @@ class Tiling:
         self._large_blocks = None
         if has_large_blocks:
             chunks = self._chunk_count("left"), self._chunk_count("right")
-            self._large_blocks = materialize(blocks.where(is_large).selectExpr(TILE, *chunks))
+            large = blocks.where(is_large).selectExpr(TILE, *chunks, "_quantiles")
+            self._large_blocks = materialize(large)
 
     def placed(self) -> list[DataFrame]:
         """The rows, and the others if given, once for each tile that they take part in."""
@@ -96,10 +119,14 @@ class Tiling:
         )
 
     def _estimate_blocks(self) -> DataFrame:
-        """For each block, its ``rows``, ``left_rows``, ``right_rows`` and ``pairs``."""
+        """Each block's ``rows``, ``left_rows``, ``right_rows``, ``pairs`` and length quantiles."""
+        length, quantiles = "0", "0"
+        if self._reach:
+            shares = ", ".join(f"{n / _LENGTH_QUANTILES}D" for n in range(1, _LENGTH_QUANTILES))
+            length, quantiles = self._reach.length, f"approx_percentile(size, array({shares}), 500)"
         fraction = min(1.0, _SAMPLED_ROWS_PER_CHUNK / self._chunk_rows)
         samples = [
-            self._keyed(rows.sample(fraction, seed=side), side).select(TILE, SIDE)
+            self._keyed(rows.sample(fraction, side), side).selectExpr(TILE, SIDE, f"{length} size")
             for rows, side in self._sides()
         ]
         lefts, rights = f"count_if({SIDE} <> {RIGHT})", f"count_if({SIDE} <> {LEFT})"
@@ -112,6 +139,7 @@ class Tiling:
                 F.expr(f"{lefts} / {fraction}D AS left_rows"),
                 F.expr(f"{rights} / {fraction}D AS right_rows"),
                 F.expr(f"{lefts} / {fraction**2}D * {partners} AS pairs"),
+                F.expr(f"{quantiles} AS _quantiles"),
             )
         )
 
@@ -127,12 +155,13 @@ class Tiling:
         if self._large_blocks is None:
             return keyed.withColumn(IS_CUT, F.lit(False))
         own, facing = ("right", "left") if side == RIGHT else ("left", "right")
+        own_chunk, faced_chunks = self._chunks(rows, f"_{own}_chunks", f"_{facing}_chunks")
         chunked = (
             join_lookup(keyed, self._large_blocks, [TILE], "left")
             .withColumn(IS_CUT, F.isnotnull("_left_chunks"))
             .fillna(1, ["_left_chunks", "_right_chunks"])
-            .withColumn(f"_{own}", F.pmod(F.xxhash64(*rows.columns), F.col(f"_{own}_chunks")))
-            .withColumn(f"_{facing}", F.expr(f"explode(sequence(0, _{facing}_chunks - 1))"))
+            .withColumn(f"_{own}", F.when(F.col(IS_CUT), own_chunk).otherwise(0))
+            .withColumn(f"_{facing}", F.explode(F.coalesce(faced_chunks, F.lit([0]))))
         )
         number = "_left * _right_chunks + _right"
         if side == BOTH:
@@ -142,6 +171,28 @@ class Tiling:
             number = f"{higher} * ({higher} + 1) div 2 + least(_left, _right)"
         return chunked.withColumn(TILE, F.expr(f"{TILE} + {number}")).select(*keyed.columns, IS_CUT)
 
+    def _chunks(self, rows: DataFrame, own: str, facing: str) -> tuple[Column, Column]:
+        """A row's own chunk and the chunks that it faces, given the columns that count them.
+
+        With a reach, each length owns a range of the quantiles, and a row takes a random place in
+        that of its length. The chunks divide those places evenly, however many rows tie in length.
+        """
+        draw = F.xxhash64(*rows.columns)
+        if self._reach is None:
+            return F.pmod(draw, F.col(own)), F.expr(f"sequence(0, {facing} - 1)")
+
+        def start(length: str) -> Column:
+            return F.expr(f"array_size(filter(_quantiles, _q -> _q < {length}))")
+
+        def end(length: str) -> Column:
+            return F.expr(f"array_size(filter(_quantiles, _q -> _q <= {length})) + 1")
+
+        length, least, most = self._reach
+        place = start(length) * F.col(own) + F.pmod(draw, (end(length) - start(length)) * F.col(own))
+        first, last = start(least) * F.col(facing), end(most) * F.col(facing) - 1
+        own_chunk, *faced = (F.floor(each / _LENGTH_QUANTILES) for each in (place, first, last))
+        return own_chunk, F.sequence(*faced)
+
 
 def join_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join on the key columns that stays balanced however many rows share a key.

@@ -1,13 +1,14 @@
 """Grade pairs that already exist as rows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.conditions import either_way
+from firmfold.conditions import either_way, shared_key
 from firmfold.functions.similarity import SIMILARITIES, register_sql_functions
-from firmfold.settings import EXACT, Comparison
+from firmfold.settings import EXACT, Comparison, Level
 
 
 def grade(
@@ -18,7 +19,7 @@ def grade(
     Each similarity is computed once, however many levels use it. With ``keep_similarities`` it
     stays in the result as ``<measure>_<column>``.
     """
-    levels = [(c.column, level) for c in comparisons for level in c.levels]
+    levels = [(level.column or c.column, level) for c in comparisons for level in c.levels]
     register_sql_functions(pairs.sparkSession, *(level.condition for _, level in levels))
     similarities = {
         f"{measure}_{column}": SIMILARITIES[measure](f"{column}_l", f"{column}_r")
@@ -30,6 +31,24 @@ def grade(
     return graded if keep_similarities else graded.drop(*similarities)
 
 
+def keyed_levels(comparisons: Sequence[Comparison]) -> tuple[list[Comparison], dict[str, str]]:
+    """Restate each level ``f(left) = f(right)`` as an exact match on a column that holds ``f``.
+
+    Returns the comparisons, and the SQL for those columns, to be computed once for each row rather
+    than twice for each pair. Their JSON form lets keys of any type be compared as text.
+    """
+    keys: dict[str, str] = {}
+
+    def keyed(level: Level) -> Level:
+        if not (key := shared_key(level.condition or "")):
+            return level
+        column = f"_level{len(keys)}"
+        keys[column] = f"nullif(to_json(array({key})), '[null]')"
+        return replace(level, measure=EXACT, condition=None, column=column)
+
+    return [replace(c, levels=tuple(map(keyed, c.levels))) for c in comparisons], keys
+
+
 def level_label(comparison: Comparison) -> Column:
     """The label of a graded pair's level."""
     return F.lit(comparison.labels)[F.col(comparison.gamma_column)]
@@ -44,8 +63,9 @@ def pattern_number(comparisons: Sequence[Comparison]) -> Column:
 
 
 def _gamma(comparison: Comparison) -> Column:
-    column, branches = comparison.column, []
+    branches = []
     for gamma, level in comparison.numbered_levels:
+        column = level.column or comparison.column
         if level.condition:
             holds = either_way(level.condition)
         elif level.measure == EXACT:

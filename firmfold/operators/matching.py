@@ -1,23 +1,30 @@
 """Block and grade in one step, returning only as much of the pairs as the caller needs.
 
-Rules made of keys and overlaps are graded inside their tiles. Edit limits and free SQL conditions
-go through a join that yields the pairs as rows. Both routes give the same answers.
+Rules made of keys and overlaps are graded inside their tiles. Edit limits, and free SQL other than
+equalities, go through a join that yields the pairs as rows. Both routes give the same answers.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.columns import ID_L, ID_R, PROBABILITY, RECORDS
+from firmfold.columns import ID_L, ID_R, NAME, PROBABILITY, RECORDS
 from firmfold.functions.arithmetic import pair_count
+from firmfold.functions.measures import least_length_ratio
 from firmfold.functions.similarity import register_sql_functions
-from firmfold.joins.tile_grading import tile_best_partners, tile_counts, tile_links, tile_pairs
-from firmfold.joins.tiles import Tiling
+from firmfold.joins.tile_grading import (
+    Criterion,
+    tile_best_partners,
+    tile_counts,
+    tile_links,
+    tile_pairs,
+)
+from firmfold.joins.tiles import Reach, Tiling
 from firmfold.operators.agreement import count_agreements
 from firmfold.operators.blocking import covering_rules, pairs_of_rule, union_without_repeats
-from firmfold.operators.comparison import grade, pattern_number
+from firmfold.operators.comparison import grade, keyed_levels, pattern_number
 from firmfold.settings import EXACT, BlockingRule, Comparison, Level, Pattern, all_patterns
 
 
@@ -29,15 +36,19 @@ def graded_pairs(
     others: DataFrame | None = None,
 ) -> DataFrame:
     """Each candidate pair with one of the patterns, once: ``_l`` and ``_r`` columns and gammas."""
+    shown = [f"{name}_{side}" for name in rows.columns for side in "lr"]
+    comparisons, rows, others = _with_level_keys(comparisons, rows, others)
 
     def of_rule(rule: BlockingRule) -> DataFrame:
         if not _fits_tiles(rule, comparisons):
             return _graded_rows(rows, rule, comparisons, patterns, others)
-        pairs = tile_pairs(_tiling(rows, rule, others), comparisons, patterns)
+        tiling = _tiling(rows, rule, others, [(comparisons, patterns)])
+        pairs = tile_pairs(tiling, comparisons, patterns)
         return pairs.distinct() if rule.overlap else pairs
 
     by_rule = {rule: of_rule(rule) for rule in covering_rules(rules)}
-    return union_without_repeats(by_rule, rows.columns)
+    gammas = [comparison.gamma_column for comparison in comparisons]
+    return union_without_repeats(by_rule, rows.columns).select(*shown, *gammas)
 
 
 def match_links(
@@ -50,12 +61,26 @@ def match_links(
 
     A spelling whose only matches are its own copies is linked to itself.
     """
-    links = [
-        tile_links(_tiling(spellings, rule), comparisons, patterns)
-        if _fits_tiles(rule, comparisons)
-        else _graded_rows(spellings, rule, comparisons, patterns).select(ID_L, ID_R)
-        for rule in covering_rules(rules)
-    ]
+    return match_links_by_criterion(spellings, rules, {0: (comparisons, patterns)}).drop("criterion")
+
+
+def match_links_by_criterion(
+    spellings: DataFrame, rules: Sequence[BlockingRule], criteria: Mapping[int, Criterion]
+) -> DataFrame:
+    """``match_links`` for each numbered ``criterion``, with one pass over each rule's tiles."""
+    listed = [comparison for comparisons, _ in criteria.values() for comparison in comparisons]
+    listed, spellings, _ = _with_level_keys(listed, spellings)
+    in_turn = iter(listed)
+    criteria = {n: ([next(in_turn) for _ in own], wanted) for n, (own, wanted) in criteria.items()}
+
+    links = []
+    for rule in covering_rules(rules):
+        if _fits_tiles(rule, listed):
+            links.append(tile_links(_tiling(spellings, rule, None, criteria.values()), criteria))
+            continue
+        for number, criterion in criteria.items():
+            matches = _graded_rows(spellings, rule, *criterion)
+            links.append(matches.select(ID_L, ID_R, F.lit(number).alias("criterion")))
     return reduce(DataFrame.unionByName, links)
 
 
@@ -71,10 +96,12 @@ def best_partners(
     Only the patterns listed in ``probabilities`` count. Rows without such a candidate are left out.
     """
     gammas = [comparison.gamma_column for comparison in comparisons]
+    comparisons, rows, others = _with_level_keys(comparisons, rows, others)
 
     def contenders(rule: BlockingRule) -> DataFrame:
         if _fits_tiles(rule, comparisons):
-            return tile_best_partners(_tiling(rows, rule, others), comparisons, probabilities)
+            tiling = _tiling(rows, rule, others, [(comparisons, probabilities)])
+            return tile_best_partners(tiling, comparisons, probabilities)
         pairs = _graded_rows(rows, rule, comparisons, probabilities, others)
         if others is not None:
             return pairs.select(ID_L, ID_R, *gammas)
@@ -101,21 +128,25 @@ def count_patterns(
     If the comparisons ask only whether values are equal, the sizes of groups already tell.
     """
     gammas = [comparison.gamma_column for comparison in comparisons]
+    comparisons, spellings, _ = _with_level_keys(comparisons, spellings)
     if rule.keys_only and all(comparison.is_equality for comparison in comparisons):
-        columns = [comparison.column for comparison in comparisons]
+        columns = [comparison.levels[0].column or comparison.column for comparison in comparisons]
         counts = count_agreements(spellings, rule.keys, columns, F.sum(RECORDS)).where("pairs > 0")
         return counts.selectExpr(*(f"int(agrees{n}) AS {g}" for n, g in enumerate(gammas)), "pairs")
     if _fits_tiles(rule, comparisons) and not rule.overlap:
         counts = tile_counts(_tiling(spellings, rule), comparisons)
     else:
-        left, right = F.col(f"{RECORDS}_l"), F.col(f"{RECORDS}_r")
-        among_copies = pair_count(left).cast("long")
-        record_pairs = F.when(F.col(ID_L) == F.col(ID_R), among_copies).otherwise(left * right)
         graded = grade(pairs_of_rule(spellings, rule), comparisons)
-        counts = graded.withColumn("pairs", record_pairs)
+        counts = graded.withColumn("pairs", record_pairs())
     return counts.groupBy(*gammas).agg(F.sum("pairs").alias("pairs"))
 
 
+def record_pairs() -> Column:
+    """How many pairs of records a pair of spellings, or a spelling with itself, stands for."""
+    left, right = F.col(f"{RECORDS}_l"), F.col(f"{RECORDS}_r")
+    return F.when(F.col(ID_L) == F.col(ID_R), pair_count(left).cast("long")).otherwise(left * right)
+
+
 def count_patterns_by_rule(
     spellings: DataFrame, rules: Sequence[BlockingRule], comparisons: Sequence[Comparison]
 ) -> DataFrame:
@@ -155,9 +186,41 @@ def _fits_tiles(rule: BlockingRule, comparisons: Sequence[Comparison]) -> bool:
     return rule.max_edits is None and not any(part.condition for part in (rule, *levels))
 
 
-def _tiling(rows: DataFrame, rule: BlockingRule, others: DataFrame | None = None) -> Tiling:
+def _with_level_keys(
+    comparisons: Sequence[Comparison], rows: DataFrame, others: DataFrame | None = None
+) -> tuple[list[Comparison], DataFrame, DataFrame | None]:
+    """The ``keyed_levels`` of the comparisons, and both tables with the columns that they need."""
+    comparisons, keys = keyed_levels(comparisons)
+    if keys:
+        register_sql_functions(rows.sparkSession, *keys.values())
+        added = {name: F.expr(key) for name, key in keys.items()}
+        rows, others = rows.withColumns(added), None if others is None else others.withColumns(added)
+    return comparisons, rows, others
+
+
+def _tiling(
+    rows: DataFrame,
+    rule: BlockingRule,
+    others: DataFrame | None = None,
+    criteria: Collection[Criterion] = (),
+) -> Tiling:
+    """The rule's tiles, less those whose names differ too much in length for every criterion."""
     register_sql_functions(rows.sparkSession, rule.overlap)
-    return Tiling(rows, rule.join_keys, others)
+    ratio, length = min((_length_ratio(*each) for each in criteria), default=0), f"length({NAME})"
+    reach = Reach(length, f"{length} * {ratio}D", f"{length} / {ratio}D") if ratio else None
+    return Tiling(rows, rule.join_keys, others, reach)
+
+
+def _length_ratio(comparisons: Sequence[Comparison], patterns: Collection[Pattern]) -> float:
+    """The least ratio of two names' lengths at which a pair can have one of the patterns."""
+
+    def needed(comparison: Comparison, gamma: int) -> float:
+        level = comparison.levels[-1 - gamma]
+        if (level.column or comparison.column) != NAME:
+            return 0
+        return {EXACT: 1, "jaro_winkler": least_length_ratio(level.cutoff)}.get(level.measure, 0)
+
+    return min((max(map(needed, comparisons, pattern)) for pattern in patterns), default=0)
 
 
 def _graded_rows(

@@ -9,6 +9,8 @@ from firmfold.conditions import columns_used
 from firmfold.functions.rows import small_table
 from firmfold.functions.similarity import register_sql_functions
 from firmfold.joins.skew import join_lookup
+from firmfold.joins.tiles import join_blocks
+from firmfold.limits import TILE_ROWS
 from firmfold.model import Model
 from firmfold.operators.blocking import match_key, sharing_a_block
 from firmfold.operators.cleaning import distinct_spellings, require_columns
@@ -66,19 +68,43 @@ def predict(
     """The candidate pairs of cleaned records whose match probability reaches the threshold.
 
     The probability depends only on a pair's levels, so the threshold is turned into a set of level
-    patterns beforehand and other pairs are dropped as early as possible.
+    patterns beforehand and other pairs are dropped as early as possible. Only distinct spellings
+    are compared; the matches among them are then unfolded into the pairs of their records.
     """
     columns = matching_columns(records, settings)
     rules, comparisons = settings.blocking_rules, settings.comparisons
     passing = model.passing(comparisons, threshold)
-    pairs = graded_pairs(records.select(ID, *columns), rules, comparisons, passing)
+    spellings = materialize(distinct_spellings(records, columns))
     shown = [ID, *columns] if settings.retain_matching_columns else [ID]
-    described = pairs.select(
+    described = graded_pairs(spellings, rules, comparisons, passing).select(
         *(f"{name}_{side}" for name in shown for side in "lr"),
         match_key(rules, columns),
         *(comparison.gamma_column for comparison in comparisons),
     )
-    return score(described, model, settings)
+    pairs = _between_records(materialize(described), records.select(ID, *columns), spellings)
+    smaller_id_left = {
+        f"{name}_{own}": F.expr(f"if({ID_L} < {ID_R}, `{name}_{own}`, `{name}_{other}`)")
+        for name in shown
+        for own, other in ("lr", "rl")
+    }
+    return score(pairs.withColumns(smaller_id_left), model, settings)
+
+
+def _between_records(matches: DataFrame, records: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Repeat each match of two spellings, or of one with itself, for each pair of their records.
+
+    If a spelling has too many copies for one task to list their pairs, the joins are tiled.
+    """
+    columns = records.drop(ID).columns
+    repeated = spellings.where(f"{RECORDS} > 1").withColumnRenamed(ID, "_spelling")
+    copies = join_lookup(records, repeated, columns, nulls_match=True).select("_spelling", ID)
+    is_crowded = not repeated.where(F.col(RECORDS) > TILE_ROWS.of(records.sparkSession)).isEmpty()
+    join, copies, pairs = join_blocks if is_crowded else join_lookup, materialize(copies), matches
+    singles = spellings.where(f"{RECORDS} = 1").select(ID, ID)
+    for end, copy in ((ID_L, "_copy_l"), (ID_R, "_copy_r")):
+        pairs = join(pairs, copies.union(singles).toDF(end, copy), [end])
+    once = pairs.where(f"{ID_L} <> {ID_R} OR _copy_l < _copy_r")
+    return once.withColumns({ID_L: F.col("_copy_l"), ID_R: F.col("_copy_r")}).select(matches.columns)
 
 
 def match_to_known(

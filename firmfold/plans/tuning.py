@@ -6,7 +6,7 @@ combinations at once. That ranking cannot see chains, through which one false ma
 cluster. So the best combinations of each blocking are then really run and judged by their clusters.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -26,7 +26,7 @@ from firmfold.model import HAND_SET_MODEL, Model
 from firmfold.operators.blocking import admits
 from firmfold.operators.cleaning import distinct_spellings
 from firmfold.operators.comparison import grade
-from firmfold.operators.matching import match_links
+from firmfold.operators.matching import match_links_by_criterion
 from firmfold.operators.sampling import DEFAULT_SEED
 from firmfold.operators.training import level_shares, random_pair_counts
 from firmfold.settings import (
@@ -145,7 +145,7 @@ def tune(
         trials = [current, *finalists]
 
         spellings = materialize(distinct_spellings(records))
-        clusters = materialize(_cluster_all(trials, spellings))
+        clusters = _cluster_all(trials, spellings)
         figures = _cluster_figures(clusters, spellings)
         judged = _judge(clusters, spellings, labelled, len(trials))
 
@@ -212,14 +212,13 @@ def _finalists(records: DataFrame, labelled: DataFrame, space: SearchSpace) -> l
 
 
 def _cluster_all(trials: Sequence[Trial], spellings: DataFrame) -> DataFrame:
-    """For each ``run``, the cluster of each matched spelling. All runs share one pass."""
-    links = [
-        match_links(
-            spellings, trial.settings.blocking_rules, trial.settings.comparisons, trial.passing
-        ).withColumn("run", F.lit(run))
-        for run, trial in enumerate(trials)
-    ]
-    return connected_components(reduce(DataFrame.unionByName, links), ["run"], already_stars=True)
+    """For each ``run``, the cluster of each matched spelling. Each blocking takes one pass."""
+    by_blocking = defaultdict(dict)
+    for run, trial in enumerate(trials):
+        by_blocking[trial.settings.blocking_rules][run] = trial.settings.comparisons, trial.passing
+    parts = (match_links_by_criterion(spellings, *blocking) for blocking in by_blocking.items())
+    links = reduce(DataFrame.unionByName, parts).withColumnRenamed("criterion", "run")
+    return connected_components(links, ["run"], already_stars=True)
 
 
 def _cluster_figures(clusters: DataFrame, spellings: DataFrame) -> dict[int, tuple[float, int]]:
