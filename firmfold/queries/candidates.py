@@ -7,6 +7,7 @@ from firmfold.columns import (
     COUNTRY,
     COUNTRY_L,
     COUNTRY_R,
+    ID,
     MENTION_ID,
     NAME_L,
     NAME_R,
@@ -16,6 +17,7 @@ from firmfold.columns import (
 from firmfold.joins import shared_words
 from firmfold.operators.blocking import admits, candidate_pairs, pairs_of_rule
 from firmfold.operators.cleaning import distinct_spellings
+from firmfold.operators.scoring import matching_columns
 from firmfold.queries.inputs import (
     cleaned_mention_rows,
     cleaned_mentions,
@@ -25,7 +27,7 @@ from firmfold.queries.inputs import (
 )
 from firmfold.reports import blocking
 from firmfold.settings import COUNTRY_RULE, DEFAULT_RULES, edit_rule, prefix_rule
-from firmfold.sources.documents import bundled_settings
+from firmfold.sources.documents import bundled_settings, load_settings
 from firmfold.storage.scratch import materialize
 
 
@@ -64,7 +66,24 @@ def shared_word_pairs(spark: SparkSession, data_dir: str, cutoff: float = 0.7) -
 
 def blocking_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many comparisons each default rule would cause among the mentions."""
-    return blocking.rule_costs(cleaned_mention_rows(spark, data_dir), DEFAULT_RULES, MENTION_ID)
+    costs = blocking.rule_costs(cleaned_mention_rows(spark, data_dir), DEFAULT_RULES, MENTION_ID)
+    is_effective = (F.col("share") < blocking.EFFECTIVE_SHARE).alias("under_one_percent")
+    return costs.select("match_key", "blocks", "pairs", "new_pairs", "share", is_effective)
+
+
+def settings_cost_check(
+    spark: SparkSession, data_dir: str, document: str | None = None
+) -> DataFrame:
+    """How many comparisons among the mentions a settings document causes; by default the template.
+
+    The last row tells whether all its rules together stay under 1% of all pairs.
+    """
+    settings = load_settings(spark, document) if document else bundled_settings("template")
+    mentions = cleaned_mention_rows(spark, data_dir, settings).withColumnRenamed(MENTION_ID, ID)
+    matching_columns(mentions, settings)
+    costs = blocking.rule_costs(mentions, settings.blocking_rules, once_per=ID)
+    is_effective = F.col("total_share") < blocking.EFFECTIVE_SHARE
+    return costs.drop("blocks", "share").withColumn("under_one_percent", is_effective)
 
 
 def largest_blocks(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:

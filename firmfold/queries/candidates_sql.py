@@ -78,6 +78,31 @@ BLOCKING_RULE_REPORT = statement(
     FROM totals""",
 )
 
+SETTINGS_COST_CHECK = statement(
+    MENTIONS,
+    "names AS (SELECT name, country, count(*) AS n FROM mentions GROUP BY ALL)",
+    """pairs AS (
+        SELECT l.name AS name_l, r.name AS name_r,
+            CASE WHEN l.name = r.name THEN l.n * (l.n - 1) // 2 ELSE l.n * r.n END AS n
+        FROM names l JOIN names r ON l.country = r.country AND l.name <= r.name)""",
+    MEASURED,
+    f"""admitted AS (
+        SELECT n, [{_SAME_TWO}, {_SAME_THREE}, {_EDITS} <= 3] AS by_rule FROM measured)""",
+    """totals AS (
+        SELECT rule::INT AS match_key,
+            coalesce(sum(n) FILTER (by_rule[rule + 1]), 0)::BIGINT AS pairs,
+            coalesce(sum(n) FILTER (list_position(by_rule, true) = rule + 1), 0)::BIGINT
+                AS new_pairs,
+            coalesce(sum(n) FILTER (list_position(by_rule, true) <= rule + 1), 0)::BIGINT
+                AS total_pairs
+        FROM range(3) rules(rule) LEFT JOIN admitted ON true GROUP BY 1)""",
+    """SELECT *,
+        coalesce(total_pairs / (SELECT nullif(count(*) * (count(*) - 1) // 2, 0) FROM mentions), 0)
+            AS total_share,
+        total_share < 1e-2 AS under_one_percent
+    FROM totals""",
+)
+
 LARGEST_BLOCKS = statement(
     MENTIONS,
     _MENTION_BLOCKS,

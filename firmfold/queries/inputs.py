@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmfold.columns import MENTION_ID, REQUIRED_COLUMNS
+from firmfold.conditions import columns_used
 from firmfold.operators import pair_tables
 from firmfold.operators.cleaning import clean, clean_records, require_columns
+from firmfold.settings import DEFAULT_SETTINGS, Settings
 from firmfold.sources.tables import read_table
 
 
@@ -13,11 +15,14 @@ def cleaned_records(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame
     return clean_records(read_table(spark, data_dir, "company_records"), keep)
 
 
-def cleaned_mention_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Id, cleaned name and cleaned country of the usable mention rows, redeliveries included."""
+def cleaned_mention_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The usable mention rows, redeliveries included, with the columns that the settings read."""
     mentions = read_table(spark, data_dir, "company_mentions")
     require_columns(mentions, [MENTION_ID, *REQUIRED_COLUMNS])
-    return clean(mentions.select(MENTION_ID, *REQUIRED_COLUMNS))
+    used = columns_used(settings.blocking_rules, settings.comparisons, mentions.columns)
+    return clean(mentions.select(*dict.fromkeys([MENTION_ID, *REQUIRED_COLUMNS, *used])))
 
 
 def cleaned_mentions(spark: SparkSession, data_dir: str) -> DataFrame:

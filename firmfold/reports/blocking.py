@@ -1,4 +1,4 @@
-"""What blocking rules cost and what they lose. Pairs are counted from block sizes, never formed.
+"""What blocking rules cost and what they lose. Rules of keys are counted from block sizes.
 
 Where a report takes ``once_per``, rows with the same value in that column are one record, as
 redeliveries are. Only that value and the block are shuffled to find them.
@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, ID, NAME, PAIR, RECORDS, REQUIRED_COLUMNS
+from firmfold.conditions import columns_used
 from firmfold.functions.arithmetic import pair_count, ratio
 from firmfold.functions.rows import as_rows
 from firmfold.functions.text import prefix
 from firmfold.operators.agreement import agreement_totals, count_agreements
-from firmfold.operators.blocking import admits, with_block_size
+from firmfold.operators.blocking import admits, pairs_of_rule, union_without_repeats, with_block_size
+from firmfold.operators.matching import record_pairs
 from firmfold.operators.pair_tables import between
 from firmfold.settings import BlockingRule
 from firmfold.storage.scratch import materialize
@@ -28,38 +30,61 @@ EFFECTIVE_SHARE = 0.01
 def rule_costs(
     records: DataFrame, rules: Sequence[BlockingRule], once_per: str | None = None
 ) -> DataFrame:
-    """For each rule of keys, its blocks, its pairs, and the pairs that no earlier rule admits.
+    """For each rule its ``pairs``, those new to the rules before it, and the total up to it.
 
-    The pairs that several rules all admit are those that agree in all of their keys, so the new
-    pairs of a rule follow from block sizes by inclusion and exclusion.
+    The pairs that several rules of keys all admit are those that agree in all of their keys, so
+    their figures follow from block sizes by inclusion and exclusion. A rule with an edit limit, an
+    overlap or a condition is run on the distinct spellings, and has no count of ``blocks``.
     """
+    record_count, listed = _record_count(once_per), {}
     if not all(rule.keys_only for rule in rules):
-        raise ValueError("Only rules that consist of keys can be counted from block sizes")
-    terms = [
-        [
-            ((-1) ** size, frozenset(rule.keys).union(*(other.keys for other in earlier)))
-            for size in range(number + 1)
-            for earlier in combinations(rules[:number], size)
-        ]
-        for number, rule in enumerate(rules)
-    ]
-    key_sets = list(dict.fromkeys([frozenset(), *(keys for term in terms for _, keys in term)]))
+        grouped = records.groupBy(*columns_used(rules, [], records.columns))
+        first_id = F.min(once_per or ID).alias(ID)
+        records = materialize(grouped.agg(first_id, record_count.alias(RECORDS)))
+        record_count, listed = F.sum(RECORDS), _pairs_by_admitting_rules(records, rules)
+
+    def terms(chosen: Sequence[int]) -> list[tuple[int, frozenset[str]]]:
+        keyed = [rules[number].keys for number in chosen if rules[number].keys_only]
+        groups = (group for n in range(len(keyed)) for group in combinations(keyed, n + 1))
+        return [(-((-1) ** len(group)), frozenset().union(*group)) for group in groups]
+
+    key_sets = list(dict.fromkeys([frozenset(), *(keys for _, keys in terms(range(len(rules))))]))
 
     def figure(name: str, keys: Collection[str]) -> Column:
         return F.col(f"{name}{key_sets.index(frozenset(keys))}")
 
+    def admitted_by_any(chosen: Sequence[int]) -> Column:
+        by_no_rule_of_keys = sum(
+            pairs
+            for admitting, pairs in listed.items()
+            if {rules[number].keys_only for number in chosen if admitting[number]} == {False}
+        )
+        by_keys = (sign * figure("pairs", keys) for sign, keys in terms(chosen))
+        return sum(by_keys, F.lit(by_no_rule_of_keys)).cast("long")
+
     report = as_rows(
         {
             "match_key": number,
-            "blocks": figure("blocks", rule.keys),
-            "pairs": figure("pairs", rule.keys).cast("long"),
-            "new_pairs": sum(sign * figure("pairs", keys) for sign, keys in term).cast("long"),
-            "share": ratio(figure("pairs", rule.keys), figure("pairs", ()), if_none=0.0),
+            "blocks": figure("blocks", rule.keys) if rule.keys_only else F.expr("bigint(NULL)"),
+            "pairs": admitted_by_any([number]),
+            "new_pairs": admitted_by_any(range(number + 1)) - admitted_by_any(range(number)),
+            "total_pairs": admitted_by_any(range(number + 1)),
+            "share": ratio(admitted_by_any([number]), figure("pairs", ()), 0.0),
+            "total_share": ratio(admitted_by_any(range(number + 1)), figure("pairs", ()), 0.0),
         }
-        for number, (rule, term) in enumerate(zip(rules, terms))
+        for number, rule in enumerate(rules)
     )
-    costs = agreement_totals(records, key_sets, _record_count(once_per)).select(report)
-    return costs.withColumn("under_one_percent", F.col("share") < EFFECTIVE_SHARE)
+    return agreement_totals(records, key_sets, record_count).select(report)
+
+
+def _pairs_by_admitting_rules(
+    spellings: DataFrame, rules: Sequence[BlockingRule]
+) -> dict[tuple[bool, ...], int]:
+    """The record pairs of the rules that are more than keys, by which of all rules admit them."""
+    pairs = {rule: pairs_of_rule(spellings, rule) for rule in rules if not rule.keys_only}
+    admitting = F.array(*(admits(rule, spellings.columns) for rule in rules))
+    groups = union_without_repeats(pairs, spellings.columns).groupBy(admitting)
+    return {tuple(flags): count for flags, count in groups.agg(F.sum(record_pairs())).collect()}
 
 
 def agreement_rates(records: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, ID, NAME, PAIR
+from firmfold.conditions import rules_from_sql
+from firmfold.limits import TILE_ROWS
 from firmfold.model import HAND_SET_MODEL
 from firmfold.operators.blocking import candidate_pairs, pairs_of_rule
 from firmfold.operators.cleaning import distinct_spellings
@@ -43,7 +45,7 @@ from tests.support.brute_force import (
     same_country,
 )
 from tests.support.results import assert_rows, tuples
-from tests.support.sessions import plan_of, records_of
+from tests.support.sessions import configured, plan_of, records_of
 
 # Each kind of rule, with what it means.
 RULES = {
@@ -59,11 +61,27 @@ RULES = {
     ),
 }
 
-# The default levels again, with one of them as free SQL, which forces the route through rows.
-_IN_SQL = (Level("Same", condition=f"{COUNTRY}_l = {COUNTRY}_r"), Level("Different"))
+
+def with_country_level(condition: str) -> tuple:
+    levels = (Level("Same", condition=condition), Level("Different"))
+    return NAME_COMPARISON, replace(COUNTRY_COMPARISON, levels=levels)
+
+
+# The default levels again, with one of them as SQL: an equality of keys, which tiles can grade, and
+# free SQL, which forces the route through rows.
 ROUTES = {
     "tiles": DEFAULT_COMPARISONS,
-    "rows": (NAME_COMPARISON, replace(COUNTRY_COMPARISON, levels=_IN_SQL)),
+    "keys": with_country_level(f"split({COUNTRY}_l, '') = split({COUNTRY}_r, '')"),
+    "rows": with_country_level(f"NOT {COUNTRY}_l <> {COUNTRY}_r"),
+}
+
+# Rules as users write them, with what they mean. ``initial`` is null for names that start with b.
+WRITTEN_RULES = {
+    f"L.{COUNTRY} = R.{COUNTRY.upper()}": same_country,
+    f"SUBSTR(l.{NAME},1,2) = substr(r.{NAME}, 1, 2)": lambda a, b: a.name[:2] == b.name[:2],
+    "l.initial <=> r.initial": lambda a, b: a.name[0] == b.name[0],
+    f"l.{NAME} = reverse(r.{NAME})": lambda a, b: a.name == b.name[::-1],
+    f"levenshtein(l.{NAME}, r.{NAME}) < 4": lambda a, b: edit_distance(a.name, b.name) < 4,
 }
 
 GAMMAS = ["gamma_name", "gamma_country"]
@@ -89,6 +107,45 @@ def test_each_candidate_comes_once_under_the_first_rule_that_admits_it(odd_recor
     assert_rows(candidate_pairs(odd_records, rules).select(*PAIR, "match_key"), expected)
 
 
+@pytest.mark.parametrize("sql", WRITTEN_RULES)
+def test_ordinary_sql_becomes_a_join_that_admits_what_it_says(odd_records, sql):
+    records = odd_records.withColumn("initial", F.expr(f"nullif(left({NAME}, 1), 'b')"))
+    expected = [(a.id, b.id) for a, b in pairs_where(as_records(odd_records), WRITTEN_RULES[sql])]
+    assert expected
+    scored = predict(records, HAND_SET_MODEL, Settings(tuple(rules_from_sql(sql))), threshold=0)
+    assert_rows(scored.select(*PAIR), expected)
+
+
+def test_the_costs_of_rules_of_every_kind_count_each_pair_for_the_first(odd_records):
+    listed = [RULES[kind] for kind in ("edits", "prefix", "overlap", "condition")]
+    rules, meanings = zip(*listed, (COUNTRY_RULE, same_country))
+    admitted = [set(pairs_where(as_records(odd_records), admits)) for admits in meanings]
+    totals = [len(set().union(*admitted[:count])) for count in range(len(rules) + 1)]
+    assert_rows(
+        rule_costs(odd_records, rules).select("match_key", "pairs", "new_pairs", "total_pairs"),
+        [(n, len(own), totals[n + 1] - totals[n], totals[n + 1]) for n, own in enumerate(admitted)],
+    )
+
+
+@pytest.mark.parametrize("tile_rows", [2_048, 300])
+def test_copies_of_a_name_add_matches_but_no_measured_pairs(spark, monkeypatch, tile_rows):
+    measured = []
+
+    def watched(rows, *arguments):
+        measured.append(rows.count())
+        return graded_pairs(rows, *arguments)
+
+    monkeypatch.setattr("firmfold.operators.scoring.graded_pairs", watched)
+    names = [*["brelvane"] * 400, "brelvane x", "ox", *["brelvane"] * 600]
+    records = records_of(spark, [(number, name, "US") for number, name in enumerate(names)])
+    with configured(spark, {TILE_ROWS.setting: tile_rows}):
+        pairs = predict(records, HAND_SET_MODEL).where("unique_id_l < unique_id_r")
+    counts = pairs.groupBy(f"{NAME}_l", f"{NAME}_r").agg(F.count_distinct(*PAIR))
+    expected = [(names[0], names[0], 499_500), (names[0], names[400], 400), (names[400], names[0], 600)]
+    assert_rows(counts, expected)
+    assert measured == [3]
+
+
 @pytest.mark.parametrize("kind", RULES)
 def test_a_rule_pairs_two_tables(odd_records, kind):
     rule, admits = RULES[kind]
