@@ -36,7 +36,7 @@ from firmfold.storage.scratch import materialize, scratch_scope
 FAN_IN = Limit("spark.firmfold.llm.wrapperFanIn", 2_048)
 
 # A host whose pages share no template would otherwise get a wrapper as large as all of them.
-_MAX_WRAPPER_NODES = 1_000
+_MAX_WRAPPER_NODES = 4_000
 
 _WRAPPERS_PER_BATCH = 256
 
@@ -142,22 +142,21 @@ def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
             page = read_page(source.as_py())
             kept = by_wrapper(documents[number], " ".join(page.tokens))
             kept = _by_itself(page) if kept is None else kept
-            texts = (lines for at, lines in enumerate(page.texts) if kept >> at & 1)
-            articles.append("\n".join(line for lines in texts for line in lines))
+            articles.append("\n".join(line for at in kept for line in page.texts[at]))
         yield pa.array(articles, pa.string())
 
 
-def _by_wrapper(document: str, stream: str) -> int | None:
+def _by_wrapper(document: str, stream: str) -> list[int] | None:
     """The article's texts in any page with this token stream; None unless each has a known slot."""
     if not document:
         return None
-    page = literal(stream.split(), (Node(TEXT_TOKEN, holds=1 << at) for at in count()))
+    page = literal(stream.split(), (Node(TEXT_TOKEN, holds=(at,)) for at in count()))
     aligned = generalise(from_json(document), page)
     if any(node.holds and not node.slot.seen for node in aligned.walk()):
         return None
     return article_texts(aligned)
 
 
-def _by_itself(page: Page) -> int:
-    texts = (text._replace(holds=1 << at) for at, text in enumerate(_texts(slots_of(page))))
+def _by_itself(page: Page) -> list[int]:
+    texts = (text._replace(holds=(at,)) for at, text in enumerate(_texts(slots_of(page))))
     return article_texts(literal(page.tokens, texts))

@@ -1,34 +1,50 @@
-"""Decide which slots of a wrapper hold the article, from what they held on all pages of the host."""
+"""Decide which slots of a wrapper hold the article, from what they held on the host's pages."""
+
+from collections.abc import Iterator
 
 from firmfold.llm.pages.tokens import FURNITURE_MARK
-from firmfold.llm.pages.wrappers import REPEAT, Node
+from firmfold.llm.pages.wrappers import Node
 
 # A text that was the same this often, and never different, belongs to the template.
 _TEMPLATE_SIGHTINGS = 3
 
 # The article is sought inside a container that has this share of its parent's changing prose.
 _DOMINANT_SHARE = 0.6
+
+# An ``article`` with less than this share of the prose of another one is a teaser.
+_TEASER_SHARE = 0.25
 _MENU_LINK_SHARE = 0.7
 
 _CONTAINERS = ("body", "main", "article", "section", "div", "center", "form", "table", "tr", "td")
 
 
-def article_texts(wrapper: Node) -> int:
-    """The bit mask of the page's texts that lie in the article.
+def article_texts(wrapper: Node) -> list[int]:
+    """The ascending numbers of the texts, of the page aligned with a wrapper, that are its article.
 
-    Furniture is cut away first. The article is then the marked ``article`` or ``main`` element or,
-    without one, the innermost container with most of the text that changes from page to page.
+    Furniture is cut away first. The article is then the marked ``article`` or ``main`` elements or,
+    without any, the innermost container with most of the text that changes from page to page.
     Template text and boxes of links inside it are left out; a headline above it is taken in.
     """
-    page = _without_furniture(wrapper, _prose(wrapper))
+    page = _used_part(wrapper)
+    page = _without_furniture(page, _prose(page))
     region = _marked_region(page) or _dominant_region(page)
+    parts = [region] if any(_outermost(region, "h1")) else [region, *_outermost(page, "h1")]
     has_own_text = 2 * _prose(region) > _prose(region, template=True)
-    kept = _kept(region, drop_template=has_own_text)
-    if not any(_tag(node) == "h1" for node in region.walk()):
-        for node in page.walk():
-            if _tag(node) == "h1":
-                kept |= _kept(node, drop_template=has_own_text)
-    return kept
+    return sorted(text for part in parts for text in _kept(part, drop_template=has_own_text))
+
+
+def _used_part(node: Node) -> Node:
+    """Without the options that hold none of this page's texts."""
+    children = map(_used_part, node.children)
+    return node._replace(children=tuple(each for each in children if each.holds or each.children))
+
+
+def _outermost(node: Node, tag: str) -> Iterator[Node]:
+    if _tag(node) == tag:
+        yield node
+    else:
+        for child in node.children:
+            yield from _outermost(child, tag)
 
 
 def _tag(node: Node) -> str:
@@ -53,7 +69,7 @@ def _without_furniture(node: Node, all_prose: int, in_article: bool = False) ->
             inside = in_article or _tag(child) == "article"
             children.append(_without_furniture(child, all_prose, inside))
         elif in_article and _tag(child) == "header":
-            children += [each for each in child.walk() if _tag(each) == "h1"]
+            children += _outermost(child, "h1")
     return node._replace(children=tuple(children))
 
 
@@ -63,33 +79,27 @@ def _is_frame(node: Node, all_prose: int) -> bool:
 
 
 def _marked_region(page: Node) -> Node | None:
-    """The fullest ``article``, a repeat of them counting as one, or else the fullest ``main``."""
     for tag in ("article", "main"):
-        marked = [
-            node
-            for node in page.walk()
-            if tag in map(_tag, node.children if node.label == REPEAT else [node])
-        ]
-        if marked:
-            return max(marked, key=_prose)
+        if marked := list(_outermost(page, tag)):
+            needed = _TEASER_SHARE * max(map(_prose, marked))
+            return Node(tag, tuple(node for node in marked if _prose(node) >= needed))
     return None
 
 
 def _dominant_region(node: Node) -> Node:
     needed = _DOMINANT_SHARE * _prose(node)
     for child in node.children:
-        has_page_text = any(each.holds for each in child.walk())
-        if _tag(child) in _CONTAINERS and has_page_text and _prose(child) > needed:
+        if _tag(child) in _CONTAINERS and _prose(child) > needed:
             return _dominant_region(child)
     return node
 
 
-def _kept(node: Node, drop_template: bool) -> int:
-    kept = 0 if drop_template and _is_template(node) else node.holds
+def _kept(node: Node, drop_template: bool) -> Iterator[int]:
+    if not (drop_template and _is_template(node)):
+        yield from node.held_texts()
     for child in node.children:
         if not _is_link_box(child):
-            kept |= _kept(child, drop_template)
-    return kept
+            yield from _kept(child, drop_template)
 
 
 def _is_link_box(node: Node) -> bool:

@@ -43,20 +43,29 @@ class Slot(NamedTuple):
 class Node(NamedTuple):
     """An element, a text, or a ``REPEAT``: (a? b? ...)+ over its children.
 
-    ``holds`` is a bit mask of the texts of the page being read that have been aligned with it.
+    ``holds`` has the numbers of the texts of the page being read that have been aligned with it, in
+    nested tuples so that merging two nodes copies nothing.
     """
 
     label: str
     children: tuple["Node", ...] = ()
     optional: bool = False
     slot: Slot = Slot()
-    holds: int = 0
+    holds: tuple = ()
 
     def walk(self) -> Iterator["Node"]:
         yield self
         for child in self.children:
             yield from child.walk()
 
+    def held_texts(self) -> Iterator[int]:
+        waiting = list(self.holds)
+        while waiting:
+            if isinstance(held := waiting.pop(), tuple):
+                waiting += held
+            else:
+                yield held
+
     def __str__(self) -> str:
         """The expression as in ``div(h1(#) (p(#))+ footer('')?)``; ``''`` is a constant text."""
         inner, mark = " ".join(map(str, self.children)), "?" * self.optional
@@ -91,7 +100,8 @@ def literal(tokens: Iterable[str], texts: Iterable[Node]) -> Node:
 def generalise(a: Node, b: Node) -> Node:
     """An expression that matches whatever either of two nodes with the same label matches."""
     children = _align(a.children, b.children) if a.children or b.children else ()
-    return Node(a.label, children, a.optional or b.optional, a.slot.merged(b.slot), a.holds | b.holds)
+    holds = (a.holds, b.holds) if a.holds and b.holds else a.holds or b.holds
+    return Node(a.label, children, a.optional or b.optional, a.slot.merged(b.slot), holds)
 
 
 def to_json(wrapper: Node) -> str:
@@ -99,8 +109,8 @@ def to_json(wrapper: Node) -> str:
 
 
 def from_json(document: str) -> Node:
-    def build(label: str, children: list, optional: bool, slot: list, holds: int) -> Node:
-        return Node(label, tuple(build(*child) for child in children), optional, Slot(*slot), holds)
+    def build(label: str, children: list, optional: bool, slot: list, _: list) -> Node:
+        return Node(label, tuple(build(*child) for child in children), optional, Slot(*slot))
 
     return build(*json.loads(document))
 

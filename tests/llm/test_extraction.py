@@ -98,7 +98,7 @@ def test_the_pages_of_a_host_reveal_an_article_that_no_single_page_does(spark):
 
 
 def test_furniture_and_markup_go_and_odd_pages_have_defined_results(spark):
-    long = [prose(n, 10) for n in range(20_000)]
+    long = [f"line {n}" for n in range(100_000)]
     cases = [
         (
             '<title>t</title><style>p{}</style><script>x="</p><p>no"</script><header>no</header>'
@@ -118,6 +118,7 @@ def test_furniture_and_markup_go_and_odd_pages_have_defined_results(spark):
     ]
     rows = [(f"http://h{n}.test/", html, text) for n, (html, text) in enumerate(cases)]
     rows += [(None, "<nav>no</nav><article><h1>Same</h1><p>page</article>", "Same\npage")] * 4
+    rows += [(None, "<div class=other><article><p>Second layout</article></div>", "Second layout")]
     pages = with_clutter(pages_of(spark, (row[:2] for row in rows)), "text", "host", "wrapper")
     extracted = extract_main_text(pages)
     assert extracted.columns == pages.columns
