@@ -113,12 +113,14 @@ def _calls(rows: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     # Some logs hold the arguments as a string of JSON, which is read as that JSON.
     given = F.col("call.arguments")
     reread = F.try_parse_json(F.try_variant_get(given, "$", "string"))
-    calls = rows.where(F.col("role") == CALL_ROLE).select(
-        "conv_id", "turn", F.inline(let(_in_dependency_order(F.col("calls")), numbered))
-    ).withColumn("arguments", F.coalesce(reread, given, F.parse_json(F.lit("{}"))))
+    calls = (
+        rows.where(F.col("role") == CALL_ROLE)
+        .select("conv_id", "turn", F.inline(let(_in_dependency_order(F.col("calls")), numbered)))
+        .withColumn("arguments", F.coalesce(reread, given, F.parse_json(F.lit("{}"))))
+    )
 
     name, arguments = F.col("call.name"), F.col("arguments")
-    needs = F.sort_array(F.array_distinct(F.array_compact(F.coalesce("call.depends_on", F.array()))))
+    needs = F.expr("sort_array(array_distinct(array_compact(coalesce(call.depends_on, array()))))")
     checks = [F.when(name == tool, violations(arguments, schema)) for tool, schema in tools.items()]
     invalid = F.coalesce(*checks, F.array(F.lit("unknown_tool")))
     message = canonical_json(

@@ -126,7 +126,7 @@ def draw_mix(
     words = sum(quota.target for quota in quotas.values())
     shards = max(min_shards, math.ceil(words / shard_words))
     block_words = words / min(shards * _BLOCKS_PER_SHARD, _MAX_BLOCKS) or 1
-    blocks = np.array([math.ceil(quota.target / block_words) for quota in quotas.values()], np.int64)
+    blocks = np.ceil([quota.target / block_words for quota in quotas.values()]).astype(np.int64)
     shares = {
         source: (quota.passes, quota.below_rank, quota.top_ups, int(first), int(count))
         for (source, quota), first, count in zip(quotas.items(), np.cumsum(blocks) - blocks, blocks)
@@ -139,7 +139,7 @@ def draw_mix(
     drawn = (
         _join_by_source(rows, shares, schema)
         .select("*", F.posexplode(F.array_repeat(F.lit(0), uses)).alias("epoch", "unused"))
-        .selectExpr("document", "rank", "epoch", "first + pmod(xxhash64(rank, epoch), blocks) block")
+        .withColumn("block", F.expr("first + pmod(xxhash64(rank, epoch), blocks)"))
     )
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("epoch", "rank", "shard"))
     placed = drawn.join(materialize(_block_shards(spark, blocks, shards, plan.seed)), "block")

@@ -63,7 +63,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One ``wrapper``, as JSON, for each ``host``; the same however the pages are partitioned."""
     fan_in = max(FAN_IN.of(pages.sparkSession), 2)
-    sources = pages.select(host_of(whole_text("url")).alias("host"), whole_text("html").alias("html"))
+    sources = pages.select(host_of(whole_text("url")), whole_text("html")).toDF("host", "html")
     with scratch_scope(pages.sparkSession) as keep:
         drafts = materialize(
             sources.mapInArrow(_drafts, "host string, stream string, pages bigint, wrapper string")
@@ -72,8 +72,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         )
         parts = F.ceil(F.sum("pages") / fan_in).alias("parts")
         large = materialize(drafts.groupBy("host").agg(parts).where("parts > 1"))
-        part = F.pmod("place", F.coalesce("parts", F.lit(1)))
-        partial = _align_parts(join_lookup(drafts, large, ["host"], "left").withColumn("part", part))
+        sized = join_lookup(drafts, large, ["host"], "left").fillna({"parts": 1})
+        partial = _align_parts(sized.withColumn("part", F.pmod("place", "parts")))
 
         most_parts = large.agg(F.max("parts")).first()[0] or 1
         while most_parts > 1:

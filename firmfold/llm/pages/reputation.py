@@ -157,7 +157,7 @@ def _shrink(groups: DataFrame) -> DataFrame:
 
 
 def _correlation(groups: DataFrame, pages: Column, expected: Column, doubt: Column) -> float:
-    """The beta-binomial method of moments: the spread that neither chance nor ``doubt`` explains."""
+    """By the method of moments, from the spread that neither chance nor ``doubt`` explains."""
     variance, say = expected * (1 - expected), F.least(pages - 1, F.lit(_MAX_SAY))
     spread = ((F.col("bad") - pages * expected) ** 2 - pages * variance) / (pages * (pages - 1))
     unexplained = F.sum(say * (spread - variance * doubt))

@@ -94,7 +94,7 @@ class _Reader:
     def add_text(self, raw: str) -> None:
         if self._hidden_from is None:
             if "&" in raw:
-                raw = html.unescape(_HUGE_NUMBER.sub("�", _PADDED_NUMBER.sub("&#", raw)))
+                raw = html.unescape(_HUGE_NUMBER.sub("\ufffd", _PADDED_NUMBER.sub("&#", raw)))
             self._pieces.append(raw)
             self._linked += len(raw.strip()) if self._in_link else 0
 

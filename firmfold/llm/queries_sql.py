@@ -7,7 +7,8 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0),
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.weights, c.weights)]), 0)::BIGINT AS score
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.weights, c.weights)]), 0)::BIGINT
+            AS score
     FROM vectors q, vectors c
     WHERE q.vec_id % 100 = 0 AND c.vec_id <> q.vec_id)
 SELECT query_id,

@@ -110,8 +110,8 @@ def _deal(vectors: DataFrame, own: str, own_count: int, other: str, other_count:
 def _invert(vectors: pa.Table) -> _Postings:
     entries = vectors["vector"].combine_chunks()
     terms, weights = (part.fill_null(0).to_numpy() for part in entries.flatten().flatten())
-    order = np.argsort(terms, kind="stable")
-    return _Postings(terms[order], pc.list_parent_indices(entries).to_numpy()[order], weights[order])
+    rows, order = pc.list_parent_indices(entries).to_numpy(), np.argsort(terms, kind="stable")
+    return _Postings(terms[order], rows[order], weights[order])
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> Iterator[np.ndarray]:

@@ -35,7 +35,7 @@ _STAND_INS = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "1!", "o": "0", "s":
 _TO_PLAIN = {ord(fake): plain for plain, fakes in _LOOK_ALIKES.items() for fake in fakes}
 _TO_LETTER = {ord(fake): plain for plain, fakes in _STAND_INS.items() for fake in fakes}
 
-_ACCENT_OR_INVISIBLE = re.compile("[̀-ͯ­​-‏⁠﻿]+")
+_ACCENT_OR_INVISIBLE = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060\ufeff]+")
 _LOOK_ALIKE_RUN = re.compile(f"[{''.join(_LOOK_ALIKES.values())}]+")
 _STAND_IN_RUN = re.compile("[0-9@$!]+")
 _WORD = re.compile(r"[^\W_]+")

@@ -1,4 +1,4 @@
-"""Learn a lexicon from labels: Spark mines the telling words and stems, a regression weighs them."""
+"""Learn a lexicon from labels: Spark mines telling words and stems, a regression weighs them."""
 
 from collections import Counter
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from firmfold.llm.toxicity.folding import folded_words
 from firmfold.llm.toxicity.lexicon import STARTER_LEXICON, Lexicon, Matcher
 from firmfold.storage.scratch import materialize, scratch_scope
 
-_STEM_LENGTHS = range(3, 11)
+_STEM_SIZES = range(3, 11)
 _LONGEST_TERM = 40
 
 # The log-likelihood ratio that a term needs; chance reaches it about once in 4,000 terms.
@@ -86,8 +86,8 @@ def _telling_terms(words: DataFrame, max_terms: int) -> dict[str, float]:
     if not (all_toxic and all_clean):
         return {}
     usual = all_toxic / (all_toxic + all_clean)
-    stems = [F.expr(f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)") for n in _STEM_LENGTHS]
-    terms = words.withColumn("term", F.explode(F.array("word", *stems))).dropna(subset="term")
+    stems = ", ".join(f"if(length(word) < {n}, NULL, left(word, {n}) || '*')" for n in _STEM_SIZES)
+    terms = words.withColumn("term", F.expr(f"explode(array(word, {stems}))")).dropna(subset="term")
 
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
@@ -124,7 +124,8 @@ def _fit(draft: Lexicon, examples: pa.Table, stiffness: np.ndarray) -> Lexicon:
     """
     toxic, copies = examples["toxic"].to_numpy(), examples["count"].to_numpy()
     rows = np.r_[pc.list_parent_indices(examples["terms"]).to_numpy(), np.arange(len(toxic))]
-    terms = np.r_[pc.list_flatten(examples["terms"]).to_numpy(), np.full(len(toxic), len(stiffness))]
+    bias_term = np.full(len(toxic), len(stiffness))
+    terms = np.r_[pc.list_flatten(examples["terms"]).to_numpy(), bias_term]
     rates = np.r_[pc.list_flatten(examples["rates"]).to_numpy(), np.ones(len(toxic))]
     lowest = np.r_[np.zeros(len(stiffness)), -np.inf]
     prior, stiffness = np.array([*draft.weights.values(), draft.bias]), np.r_[stiffness, 1.0]

@@ -58,6 +58,8 @@ def similarity_classes(texts: Mapping, weighted: bool = True) -> dict:
     """For each key, the smallest one that a chain of similar texts leads to."""
     sets = {key: shingle_weights(text, weighted) for key, text in texts.items()}
     links = [
-        (a, b) for a, b in combinations(sets, 2) if probability_jaccard(sets[a], sets[b]) > 0.8 - 1e-9
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if probability_jaccard(sets[a], sets[b]) > 0.8 - 1e-9
     ]
     return {key: key for key in sets} | components(links)

@@ -52,7 +52,8 @@ def test_equal_conversations_give_the_same_canonical_record(spark):
         {**call("a", arguments={"x": 1, "y": {"b": [1.5], "a": None}}), "role": "tool_call"},
         {"role": "tool", "id": "a", "content": {"z": 1, "k": "é"}},
     ]
-    record = json.dumps({"messages": messages}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    canonical = {"sort_keys": True, "separators": (",", ":"), "ensure_ascii": False}
+    record = json.dumps({"messages": messages}, **canonical)
     formatted = format_conversations(logged(spark, conversations), TOOLS)
     assert_rows(formatted, [(n, 0, 0, record, 3, []) for n in (0, 1)])
 
@@ -62,7 +63,10 @@ def test_calls_follow_what_they_depend_on_and_results_follow_their_calls(spark):
     chance, conversations = random.Random(1), []
     for _ in range(40):
         ids = [f"c{number}" for number in chance.sample(range(99), 12)]
-        graph = [call(own, *chance.sample(ids[:n], min(n, chance.randrange(3)))) for n, own in enumerate(ids)]
+        graph = [
+            call(own, *chance.sample(ids[:n], min(n, chance.randrange(3))))
+            for n, own in enumerate(ids)
+        ]
         batches = [calls(*chance.sample(half, 6)) for half in (graph[:6], graph[6:])]
         conversations.append([("user", "go"), *batches, *map(result, chance.sample(ids, 12))])
 
@@ -73,13 +77,14 @@ def test_calls_follow_what_they_depend_on_and_results_follow_their_calls(spark):
         assert (count, problems) == (25, [])
         answered = set()
         for asked, answer in zip(traffic[::2], traffic[1::2]):
-            assert (asked["role"], answer["role"], answer["id"]) == ("tool_call", "tool", asked["id"])
+            assert (asked["role"], answer["role"]) == ("tool_call", "tool")
+            assert answer["id"] == asked["id"]
             assert answered >= set(asked["depends_on"])
             answered.add(asked["id"])
 
 
 def test_each_defect_is_named_and_no_message_is_dropped(spark):
-    a, b = result("a"), result("b")
+    a, b, unreadable = result("a"), result("b"), ("{", "[]", "7", '{"id": "a"}', None)
     cases = [
         ([calls(call("a"))], 1, ["unanswered_call"]),
         ([a], 1, ["orphan_result"]),
@@ -92,7 +97,7 @@ def test_each_defect_is_named_and_no_message_is_dropped(spark):
         ([calls(call("a", name="divide")), a], 2, ["unknown_tool"]),
         ([calls(call("a", arguments={"x": "1"})), a], 2, ["type:arguments.x"]),
         ([calls({"id": "a", "name": "add"}), a], 2, ["required:arguments.x"]),
-        ([("tool_call", text) for text in ("{", "[]", "7", '{"id": "a"}', None)], 5, ["malformed_call"]),
+        ([("tool_call", text) for text in unreadable], 5, ["malformed_call"]),
         ([("tool", text) for text in ("plain", "{}", "")], 3, ["malformed_result"]),
         ([(None, None), ("user", "")], 2, ["missing_role"]),
     ]
@@ -131,14 +136,15 @@ def test_arguments_are_checked_at_every_depth(spark):
 def test_a_huge_conversation_is_cut_into_ordered_records_and_odd_rows_are_kept(spark):
     rows = [(1, turn, "user", f"turn {turn}") for turn in range(100)]
     rows += [(1, 50, "user", f"tie {n}") for n in range(400)] + [(1, 7, "user", "turn 7")] * 300
-    rows += [(None, None, "user", "x" * 1_000_000), (None, 1, *calls(call("a"))), (None, 2, *result("a"))]
+    rows += [(None, None, "user", "x" * 1_000_000)]
+    rows += [(None, 1, *calls(call("a"))), (None, 2, *result("a"))]
     turns = with_clutter(turns_of(spark, rows), "step", "message", "segment")
     formatted = format_conversations(turns, TOOLS, segment_turns=32, piece_messages=64)
     nameless, *records = formatted.orderBy("conv_id", "segment", "piece").collect()
     assert (nameless.messages, nameless.problems) == (3, ["missing_turn"])
     assert len(nameless.record) > 1_000_000
 
-    texts = [message["content"] for row in records for message in json.loads(row.record)["messages"]]
+    texts = [each["content"] for row in records for each in json.loads(row.record)["messages"]]
     assert len(set(texts)) == len(texts) == 500 and max(row.messages for row in records) < 100
     assert texts[:50] + texts[-49:] == [f"turn {turn}" for turn in range(100) if turn != 50]
 

@@ -39,7 +39,7 @@ def test_the_bit_parallel_distance_equals_the_full_table(pattern, text):
 @pytest.mark.usefixtures("any_pieces")
 def test_no_passage_within_the_budget_is_missed_and_none_beyond_it_is_found(spark):
     chance, budget = random.Random(1), ErrorBudget()
-    items = [chance.choices("abcdef", k=words) for words in (3, 5, 8, 9, 10, 14, 15, 21, 33, 80) * 4]
+    items = [chance.choices("abcdef", k=n) for n in (3, 5, 8, 9, 10, 14, 15, 21, 33, 80) * 4]
 
     def damaged(item: list[str]) -> list[str]:
         copy = list(item)
@@ -53,11 +53,13 @@ def test_no_passage_within_the_budget_is_missed_and_none_beyond_it_is_found(spar
         (doc_id, item_id, edits)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if len(item) >= 5 and (edits := tabulated_edits(item, text)) <= budget.edits(np.array(len(item)))
+        if len(item) >= 5
+        and (edits := tabulated_edits(item, text)) <= budget.edits(np.array(len(item)))
     ]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     assert len({edits for *_, edits in expected}) > 4
-    assert_rows(leak_rows(find_leaks(docs, benchmark_of(spark, enumerate(map(" ".join, items))))), expected)
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    assert_rows(leak_rows(find_leaks(docs, benchmark)), expected)
 
 
 def test_formatting_does_not_hide_a_leak_and_odd_rows_have_defined_results(spark):

@@ -103,14 +103,15 @@ def test_furniture_and_markup_go_and_odd_pages_have_defined_results(spark):
         (
             '<title>t</title><style>p{}</style><script>x="</p><p>no"</script><header>no</header>'
             '<nav>no</nav><div id="cookieNotice">no</div><div class="page has-sidebar"><article>'
-            "<header><h1>Fish &amp; <i>ch</i>ips</h1><p>no</header><!-- <p>no --><p title='a>b'> 1 <"
-            " 2\n\t&#x1F600;&lt;b&gt;<br>next <a href=x>link</a><span hidden>no</span><div class=ad>"
+            "<header><h1>Fish &amp; <i>ch</i>ips</h1><p>no</header><!-- <p>no -->"
+            "<p title='a>b'> 1 < 2\n\t&#x1F600;&lt;b&gt;<br>next <a href=x>link</a>"
+            "<span hidden>no</span><div class=ad>"
             "no</div><ul><li>one<li>two</ul><form>no<input></form><section class=comments><p>no"
             "</section></article><aside>no</aside></div><footer>no",
             "Fish & chips\n1 < 2 😀<b>\nnext link\none\ntwo",
         ),
         ("<nav>no</nav><article> </article><footer>no</footer>", ""),
-        (f"just text &#{'9' * 5_000}; <p", "just text �"),
+        (f"just text &#{'9' * 5_000}; <p", "just text \ufffd"),
         ("<div>" * 5_000 + "deep</div>er", "deep\ner"),
         ("<main><p>" + "<p>".join(long), "\n".join(long)),
         (None, ""),

@@ -13,7 +13,7 @@ from firmfold.llm.hashing.sketches import minhash, prob_minhash, tune_bands
 from firmfold.llm.hashing.words import AT_PUNCTUATION, AT_SPACES, Words, small_slices
 from tests.llm import support
 
-TEXTS = st.lists(st.text("abAÉé1.’中 \n\t\x1c\x85\xa0　\x00😀", max_size=20), max_size=6)
+TEXTS = st.lists(st.text("abAÉé1.’中 \n\t\x1c\x85\xa0\u3000\x00😀", max_size=20), max_size=6)
 FEW_WORDS = st.lists(st.sampled_from("ab"), max_size=40).map(" ".join)
 
 

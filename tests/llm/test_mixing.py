@@ -40,10 +40,8 @@ def test_targets_equal_sharing_the_excess_again_and_again(sources, volume):
 @pytest.mark.parametrize("shards", [1, 2, 7, 64, 2_000])
 def test_the_tree_deals_each_block_once_into_shards_of_equal_size(shards):
     blocks = np.array([700, 0, 1, 299])
-    dealt = [
-        [first + n for first, count in zip(*shard_quotas(blocks, shards, shard, 5)) for n in range(count)]
-        for shard in range(shards)
-    ]
+    quotas = (zip(*shard_quotas(blocks, shards, shard, 5)) for shard in range(shards))
+    dealt = [[first + n for first, count in own for n in range(count)] for own in quotas]
     assert sorted(block for own in dealt for block in own) == list(range(1_000))
     assert max(map(len, dealt)) - min(map(len, dealt)) <= 1
 
@@ -61,8 +59,8 @@ def test_sources_meet_their_targets_in_even_shuffled_shards_and_reruns_agree(spa
     words = [chance.randrange(40) for _ in sources]
     docs = corpus_of(spark, ((n, source, "w " * words[n]) for n, source in enumerate(sources)))
 
-    def mix(rows, seed=0):
-        plan = plan_mix(document_sizes(rows), weights, volume=0.8, max_passes=2, seed=seed)
+    def mix(rows):
+        plan = plan_mix(document_sizes(rows), weights, volume=0.8, max_passes=2)
         return plan, tuples(draw_mix(rows, plan).drop("text"))
 
     plan, drawn = mix(docs)
@@ -92,7 +90,8 @@ def test_a_huge_document_is_passed_over_where_it_would_overshoot(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(1, "b", "x\xa0y\x0bz"), (2, "b", None), (3, "É", " "), (None, None, "w"), *[(4, "B", "w")] * 2]
+    rows = [(1, "b", "x\xa0y\x0bz"), (2, "b", None), (3, "É", " "), (None, None, "w")]
+    rows += [(4, "B", "w")] * 2
     docs = with_clutter(corpus_of(spark, rows), "size", "rank", "shard", "block", "document")
     sizes = document_sizes(docs)
     assert_rows(sizes.drop("source"), [(1, 2), (2, 0), (3, 0), (None, 1), (4, 1), (4, 1)])

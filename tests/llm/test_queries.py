@@ -19,7 +19,10 @@ from tests.support.results import assert_rows, tuples
 
 @pytest.fixture(scope="module")
 def table(sample_tables):
-    return lambda name, *columns: tuples(pq.read_table(f"{sample_tables}/{name}.parquet").select(columns))
+    def rows(name: str, *columns: str) -> list[tuple]:
+        return tuples(pq.read_table(f"{sample_tables}/{name}.parquet").select(columns))
+
+    return rows
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +50,7 @@ def test_toxicity_scores_are_right_on_held_out_labels(spark, sample_tables, tabl
         (doc_id, zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id in sorted(texts)
     ]
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for *_, score, predicted in scored)
-    seen = Counter((labels[n], guess) for n, held_out, _, guess in scored if held_out and n in labels)
+    seen = Counter((labels.get(n), guess) for n, held_out, _, guess in scored if held_out)
     assert 2 * seen[1, 1] / (2 * seen[1, 1] + seen[1, 0] + seen[0, 1]) >= 0.85
 
 
@@ -62,14 +65,15 @@ def test_page_main_texts_are_the_articles(spark, sample_tables, table):
 
 
 def test_copies_share_a_class(spark, sample_tables, texts):
-    classes = {row[0]: row[1] for row in tuples(queries.near_duplicate_documents(spark, sample_tables))}
-    assert len({(text, classes[doc_id]) for doc_id, text in texts.items()}) == len(set(texts.values()))
+    found = queries.near_duplicate_documents(spark, sample_tables)
+    classes = dict(row[:2] for row in tuples(found))
+    assert len({(text, classes[n]) for n, text in texts.items()}) == len(set(texts.values()))
     assert 0.7 * len(texts) < len(set(classes.values())) < len(set(texts.values()))
 
 
 def test_no_long_passage_is_left_in_two_documents(spark, sample_tables, texts):
-    holders = Counter()
-    for doc_id, has_repeats, *_, text in tuples(queries.texts_without_repeats(spark, sample_tables)):
+    holders, shortened = Counter(), queries.texts_without_repeats(spark, sample_tables)
+    for doc_id, has_repeats, *_, text in tuples(shortened):
         assert has_repeats == (text != texts[doc_id])
         words = text.split()
         holders.update({hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)})
@@ -78,7 +82,7 @@ def test_no_long_passage_is_left_in_two_documents(spark, sample_tables, texts):
 
 def test_benchmark_leaks_cover_every_verbatim_item(spark, sample_tables, table, texts):
     items = table("benchmark", "item_id", "text")
-    verbatim = {(n, item_id) for n, text in texts.items() for item_id, item in items if item in text}
+    verbatim = {(n, item_id) for n in texts for item_id, item in items if item in texts[n]}
     leaks = queries.benchmark_leaks(spark, sample_tables).selectExpr("doc_id", "explode(items)")
     found = set(tuples(leaks))
     assert verbatim <= found and len(found) < 1.2 * len(verbatim)
@@ -92,7 +96,8 @@ def test_the_source_mix_meets_its_targets(spark, sample_tables, table, texts):
     rows = queries.source_mix(spark, sample_tables).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert taken == pytest.approx(targets, rel=0.02)

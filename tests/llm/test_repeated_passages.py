@@ -10,7 +10,9 @@ from tests.support.results import assert_rows, tuples
 
 def surviving_words(texts: list[str], least: int) -> list[list[str]]:
     """Compare every paragraph with every other, and every window with all earlier ones."""
-    lines = {(n, at): line for n, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
+    lines = {
+        (n, at): line for n, text in enumerate(texts) for at, line in enumerate(text.split("\n"))
+    }
     long = {place: line for place, line in lines.items() if len(line.split()) >= least}
     firsts, seen, result = similarity_classes(long, weighted=False), set(), []
     for n, text in enumerate(texts):

@@ -61,7 +61,8 @@ def test_hosts_roll_up_to_their_registered_domain_and_suffix(spark):
 def test_little_evidence_defers_to_the_domain_and_much_evidence_overrides_it(spark):
     records = {f"h{n}.spam.test": (19, 1) for n in range(100)}
     records |= {f"h{n}.fine{n % 6}.test": (1, 19) for n in range(300)}
-    records |= {"unlucky.fine0.test": (3, 0), "hacked.fine1.test": (300, 5), "honest.spam.test": (5, 300)}
+    records |= {"unlucky.fine0.test": (3, 0), "hacked.fine1.test": (300, 5)}
+    records |= {"honest.spam.test": (5, 300)}
     expected = {
         "new.spam.test": "block",
         "NEW.spam.test:8080": "block",
@@ -81,7 +82,8 @@ def test_little_evidence_defers_to_the_domain_and_much_evidence_overrides_it(spa
 @pytest.mark.parametrize("beta", [0.05, 2, 300, 3e9])
 def test_the_bound_is_the_quantile_of_the_posterior(alpha, beta):
     sampled = np.quantile(np.random.default_rng(1).beta(alpha, beta, 400_000), 0.05)
-    assert beta_quantile(np.array([alpha]), np.array([beta]), 0.05) == pytest.approx(sampled, abs=0.005)
+    bound = beta_quantile(np.array([alpha]), np.array([beta]), 0.05)
+    assert bound == pytest.approx(sampled, abs=0.005)
 
 
 def test_posteriors_beat_raw_shares_and_their_bounds_hold_as_often_as_promised(spark):

@@ -49,7 +49,8 @@ def test_odd_rows_have_defined_results(spark):
     rows = [(1, {0: 2}), *[(2, {0: 3, 1: None})] * 2, (3, {}), (4, None), (None, {0: 9})]
     vectors = with_clutter(vectors_of(spark, rows), "score", "rank", "block", "shard")
     found = top_k(vectors.where("vec_id IS DISTINCT FROM 2"), vectors, skip_own=True)
-    assert_rows(found, every_product([rows[0], rows[3]], [rows[0], *[(2, {0: 3})] * 2, rows[3]], 10))
+    asking = [rows[0], rows[3]]
+    assert_rows(found, every_product(asking, asking + [(2, {0: 3})] * 2, 10))
     assert top_k(vectors, vectors.limit(0)).isEmpty() and top_k(vectors.limit(0), vectors).isEmpty()
 
 

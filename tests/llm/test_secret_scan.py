@@ -74,8 +74,8 @@ def test_a_failing_match_still_uses_up_its_text(spark):
 
 @pytest.mark.parametrize("character_class", CHARACTER_CLASSES, ids=lambda each: each.kind)
 def test_incremental_entropy_equals_a_recount_of_every_window(spark, character_class):
-    chance, window = random.Random(2), character_class.window
-    runs = ["".join(chance.choices(character_class.alphabet[:n], k=window + n - 1)) for n in range(1, 50)]
+    chance, window, alphabet = random.Random(2), character_class.window, character_class.alphabet
+    runs = ["".join(chance.choices(alphabet[:n], k=window + n - 1)) for n in range(1, 50)]
     peaks = documents(spark, enumerate(runs)).withColumn(
         "text", peak_entropy(F.col("text"), character_class)
     )
@@ -107,13 +107,15 @@ def test_a_very_long_text_is_scanned_to_its_end(spark):
 
 
 def test_redaction_merges_overlaps_and_leaves_everything_else_alone(spark):
-    rows = [(1, f"é token={ACCESS_KEY}.x 😀 {RANDOM_TOKEN}"), (2, None), (None, ""), *[(3, "clean")] * 2]
+    rows = [(1, f"é token={ACCESS_KEY}.x 😀 {RANDOM_TOKEN}"), (2, None), (None, "")]
+    rows += [(3, "clean")] * 2
     docs = with_clutter(documents(spark, rows), "secrets").withColumn("n_chars", F.lit(0))
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
     assert_rows(
         redacted.select("doc_id", "text", "n_chars"),
-        [(1, "é token=[SECRET] 😀 [SECRET]", 27), (2, None, None), (None, "", 0), *[(3, "clean", 5)] * 2],
+        [(1, "é token=[SECRET] 😀 [SECRET]", 27), (2, None, None), (None, "", 0)]
+        + [(3, "clean", 5)] * 2,
     )
     assert_rows(find_secrets(redacted).select(F.size("secrets")), [(0,)] * 5)
     assert find_secrets(docs.limit(0)).isEmpty() and redact_secrets(docs.limit(0)).isEmpty()

@@ -10,7 +10,7 @@ from firmfold.llm import Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from firmfold.llm.toxicity.folding import folded_words
 from firmfold.llm.toxicity.lexicon import STARTER_LEXICON, TOXIC_FROM, Matcher
 from tests.llm.support import documents, prose, with_clutter
-from tests.support.results import assert_rows, tuples
+from tests.support.results import assert_rows
 from tests.support.sessions import plan_of
 
 STARTER = Matcher(STARTER_LEXICON)
@@ -18,7 +18,8 @@ INVENTED_SLURS = ("grakmul", "grakmulen", "grakmulish", "snorvet", "thrundik")
 
 
 @pytest.mark.parametrize(
-    "disguised", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ïdíöt", "id​iot", "idio7!!!"]
+    "disguised",
+    ["IDIOT", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭", "ïdíöt", "id\u200biot", "idio7!!!"],
 )
 def test_disguises_fold_to_the_plain_word(disguised):
     assert folded_words(f"you, {disguised}.") == ["you", "idiot"]
@@ -40,7 +41,7 @@ def test_rates_equal_counting_each_term_by_itself():
         text = " ".join(chance.choices(["a", "b", "ab", "abb", "bb", "cab"], k=30) + ["c"] * 1_920)
         excused = places(exception, text)
         counts = [
-            sum(not any(a <= start and end <= b for a, b in excused) for start, end in places(t, text))
+            sum(all(start < a or b < end for a, b in excused) for start, end in places(t, text))
             for t in terms
         ]
         expected = {term: count / 20 for term, count in enumerate(counts) if count}
