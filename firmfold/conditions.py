@@ -101,7 +101,8 @@ def _rule(conjunction: str) -> BlockingRule:
         else:
             rest.append(term)
     overlap = overlap or next(filter(None, map(_crossed_keys, rest)), None)
-    return BlockingRule(tuple(keys), max_edits, " AND ".join(f"({t})" for t in rest) or None, overlap)
+    condition = " AND ".join(f"({term})" for term in rest)
+    return BlockingRule(tuple(keys), max_edits, condition or None, overlap)
 
 
 def _edit_limit(term: str) -> int:

@@ -188,7 +188,8 @@ class Tiling:
             return F.expr(f"array_size(filter(_quantiles, _q -> _q <= {length})) + 1")
 
         length, least, most = self._reach
-        place = start(length) * F.col(own) + F.pmod(draw, (end(length) - start(length)) * F.col(own))
+        low, high = start(length) * F.col(own), end(length) * F.col(own)
+        place = low + F.pmod(draw, high - low)
         first, last = start(least) * F.col(facing), end(most) * F.col(facing) - 1
         own_chunk, *faced = (F.floor(each / _LENGTH_QUANTILES) for each in (place, first, last))
         return own_chunk, F.sequence(*faced)

@@ -61,7 +61,8 @@ def match_links(
 
     A spelling whose only matches are its own copies is linked to itself.
     """
-    return match_links_by_criterion(spellings, rules, {0: (comparisons, patterns)}).drop("criterion")
+    links = match_links_by_criterion(spellings, rules, {0: (comparisons, patterns)})
+    return links.drop("criterion")
 
 
 def match_links_by_criterion(
@@ -194,7 +195,8 @@ def _with_level_keys(
     if keys:
         register_sql_functions(rows.sparkSession, *keys.values())
         added = {name: F.expr(key) for name, key in keys.items()}
-        rows, others = rows.withColumns(added), None if others is None else others.withColumns(added)
+        rows = rows.withColumns(added)
+        others = None if others is None else others.withColumns(added)
     return comparisons, rows, others
 
 

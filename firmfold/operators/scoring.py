@@ -104,7 +104,8 @@ def _between_records(matches: DataFrame, records: DataFrame, spellings: DataFram
     for end, copy in ((ID_L, "_copy_l"), (ID_R, "_copy_r")):
         pairs = join(pairs, copies.union(singles).toDF(end, copy), [end])
     once = pairs.where(f"{ID_L} <> {ID_R} OR _copy_l < _copy_r")
-    return once.withColumns({ID_L: F.col("_copy_l"), ID_R: F.col("_copy_r")}).select(matches.columns)
+    own_ids = {ID_L: F.col("_copy_l"), ID_R: F.col("_copy_r")}
+    return once.withColumns(own_ids).select(matches.columns)
 
 
 def match_to_known(

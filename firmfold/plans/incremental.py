@@ -60,7 +60,7 @@ class IncrementalClusters:
         self._passing = sorted(model.passing(settings.comparisons, threshold))
         version = digest(settings.blocking_rules, settings.comparisons, self._passing)
         self._blocks = F.array(*map(block_hash, covering_rules(settings.blocking_rules)))
-        handles = F.when(F.col(CLUSTER).isNotNull(), F.array_append(self._blocks, F.xxhash64(CLUSTER)))
+        handles = F.when(F.isnotnull(CLUSTER), F.array_append(self._blocks, F.xxhash64(CLUSTER)))
         self._members = IndexedTable(spark, f"{folder}/members-{version}", ID, handles, max_upserts)
         self._links = KeyedTable(
             spark, f"{folder}/links-{version}", _LEFT + _RIGHT, max_upserts, _LEFT, self._live_links

@@ -17,7 +17,12 @@ from firmfold.functions.arithmetic import pair_count, ratio
 from firmfold.functions.rows import as_rows
 from firmfold.functions.text import prefix
 from firmfold.operators.agreement import agreement_totals, count_agreements
-from firmfold.operators.blocking import admits, pairs_of_rule, union_without_repeats, with_block_size
+from firmfold.operators.blocking import (
+    admits,
+    pairs_of_rule,
+    union_without_repeats,
+    with_block_size,
+)
 from firmfold.operators.matching import record_pairs
 from firmfold.operators.pair_tables import between
 from firmfold.settings import BlockingRule

@@ -45,7 +45,7 @@ def read_csv_lines(spark: SparkSession, path: str, header_on_first_line: bool =
     may_continue = F.count_if(F.col(TEXT).contains('"') & F.col(TEXT).rlike(_LEAVES_OPEN))
     placed = materialize(_physical_lines(spark, path).observe(seen, may_continue.alias("openings")))
     splits = materialize(_splits(placed, header_on_first_line))
-    lines = join_lookup(placed, splits, [FILE, "split"]).withColumn(LINE, F.expr("position + shift"))
+    lines = join_lookup(placed, splits, [FILE, "split"]).selectExpr("*", f"position + shift {LINE}")
     records = lines.where(f"{LINE} >= header").withColumn(IS_HEADER, F.expr(f"{LINE} = header"))
     if seen.get.get("openings"):
         records = _join_continued_lines(records, materialize(_continued_lines(lines)))

@@ -143,7 +143,8 @@ class KeyedTable:
         """The folders that only readers of earlier versions need, for housekeeping to remove."""
         live = {path for both in self._live_folders().values() for part in both for path in part}
         paths = self._store.paths().values()
-        return sorted({f"{path}/{name}" for path in paths for name in self._buckets_in(path)} - live)
+        stored = {f"{path}/{bucket}" for path in paths for bucket in self._buckets_in(path)}
+        return sorted(stored - live)
 
     def _bucket(self, count: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(0), *self._lookup), F.lit(count))
@@ -168,7 +169,7 @@ class KeyedTable:
         return [name for name in files.children(self._spark, path) if name.startswith(_BUCKET)]
 
     def _live_folders(self) -> dict[str, tuple[list[str], list[str]]]:
-        """For each bucket, the folder of its latest snapshot, if any, and those of later upserts."""
+        """For each bucket, the folders of its latest snapshot, if any, and of later upserts."""
         live = {}
         for name, path in reversed(self._store.paths().items()):
             for bucket in self._buckets_in(path):
@@ -224,7 +225,8 @@ class IndexedTable:
         index = self._index.read(handles, with_superseded=True)
         entries = materialize(join_lookup(index, handles, [_HANDLE], "left_semi"))
         listed = entries.select(F.col(self._key).alias("_listed"), _HANDLE)
-        fits = (F.col(self._key) == F.col("_listed")) & F.array_contains(self._handles, F.col(_HANDLE))
+        is_current = F.array_contains(self._handles, F.col(_HANDLE))
+        fits = (F.col(self._key) == F.col("_listed")) & is_current
         return self._rows.read(entries).join(listed, fits, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:

@@ -71,13 +71,16 @@ def test_one_change_reads_only_the_few_buckets_that_it_touches(spark, tmp_path,
 def test_one_score_reads_only_the_few_buckets_that_it_touches(spark, tmp_path, buckets_read):
     table, now = cluster_table(spark, str(tmp_path)), datetime(2025, 1, 1, tzinfo=UTC)
     for pairs in ([(n, n + 1) for n in range(0, 400, 2)], [(1, 8)]):
-        merge_scores(table, small_table(spark, [(*p, 1.0, now) for p in pairs], PAIR_SCORE_SCHEMA), 0.5)
+        scores = small_table(spark, [(*pair, 1.0, now) for pair in pairs], PAIR_SCORE_SCHEMA)
+        merge_scores(table, scores, 0.5)
     assert len(buckets_read) <= 4 and len(list(tmp_path.rglob("bucket=*"))) > 60
     assert_rows(table.read().where(f"{CLUSTER} = 0").select(ID), [(0,), (1,), (8,), (9,)])
 
 
 def test_links_of_a_vanished_spelling_are_dropped_and_return_with_it(spark, tmp_path):
-    stored = IncrementalClusters(spark, str(tmp_path), HAND_SET_MODEL, STRICT_SETTINGS, max_upserts=1)
+    stored = IncrementalClusters(
+        spark, str(tmp_path), HAND_SET_MODEL, STRICT_SETTINGS, max_upserts=1
+    )
     with configured(spark, {TABLE_BUCKETS.setting: 1}):
         stored.start(records_of(spark, [(1, SHORT, "US"), (2, MIDDLE, "US"), (3, LONG, "US")]))
     stored.apply(changes_of(spark, (1, 2, 2, SHORT)))

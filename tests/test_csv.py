@@ -96,11 +96,10 @@ def read_in_one_go(content: str) -> list[str]:
 
 def test_any_jumble_of_quotes_and_line_ends_is_read_in_splits_as_in_one_go(spark, tmp_path):
     chance, marks = random.Random(1), ['"', '""', ",", "a", "\n", "\r\n", "\r", '"\n', '\n",']
-    contents = {
-        f"f{n:02}": "h\n" + "".join(chance.choices(marks, [chance.random() ** 3 for _ in marks], k=250))
-        for n in range(30)
-    }
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 120, "spark.sql.files.maxPartitionNum": 7}):
+    mixes = {f"f{n:02}": [chance.random() ** 3 for _ in marks] for n in range(30)}
+    contents = {name: "h\n" + "".join(chance.choices(marks, mixes[name], k=250)) for name in mixes}
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": 120, "spark.sql.files.maxPartitionNum": 7}
+    with configured(spark, tiny_splits):
         lines = tuples(read_csv_lines(spark, deliver(tmp_path, **contents)).orderBy(FILE, LINE))
     expected = [(name, record) for name in contents for record in read_in_one_go(contents[name])]
     assert [(Path(file).stem, text) for file, _, text, _ in lines] == expected
@@ -110,7 +109,8 @@ def test_a_field_of_any_number_of_lines_stays_whole_and_an_unclosed_quote_costs_
     spark, tmp_path
 ):
     remarks = ["\n".join(f"note {n},SEE FILE" for n in range(lines)) for lines in (51, 5_000)]
-    rows = [[NAME, COUNTRY, "remark"], *(["acme", "US", remark] for remark in remarks), ["ox", "DE", ""]]
+    rows = [[NAME, COUNTRY, "remark"], *(["acme", "US", text] for text in remarks)]
+    rows.append(["ox", "DE", ""])
     csv.writer(content := io.StringIO()).writerows(rows)
     path = deliver(tmp_path, a=content.getvalue() + '"never closed\n' + "later,FI\n" * 3_000)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 10_000}):
@@ -124,7 +124,8 @@ def test_bare_returns_end_lines_and_blank_lines_may_precede_the_header(spark, tm
     path = deliver(tmp_path, a=f'{HEADER}\r"o\rx",US\rbee,DE\r', b=f"\n \r\n{HEADER}\ncat,FI\n")
     expected, rejects = [(0, "o\rx"), (1, "bee"), (2, "cat")], str(tmp_path / "rejects")
     assert_rows(load_csv(spark, path, rejects).select(ID, NAME), expected)
-    assert_rows(load_csv(spark, path, rejects, header_on_first_line=True).select(ID, NAME), expected[:2])
+    strictly = load_csv(spark, path, rejects, header_on_first_line=True)
+    assert_rows(strictly.select(ID, NAME), expected[:2])
 
 
 def test_loading_stores_the_input_twice_and_numbers_it_without_a_sort(spark, tmp_path, monkeypatch):
@@ -139,7 +140,7 @@ def test_loading_stores_the_input_twice_and_numbers_it_without_a_sort(spark, tmp
     body = "".join(f"firm {n},US\n" + "\n" * (n % 7 == 0) for n in range(500))
     path = deliver(tmp_path, a=f"{HEADER}\n{body}", b=f'{HEADER}\n"firm\n500",US\n')
     records = load_csv(spark, path, str(tmp_path / "rejects"))
-    assert_rows(records.select(ID, F.substring(NAME, 6, 9).cast("int")), zip(range(501), range(501)))
+    assert_rows(records.select(ID, F.substring(NAME, 6, 9).cast("int")), enumerate(range(501)))
     assert sum(rows > 100 for rows, _ in written) == 2
     assert not any("rangepartitioning" in plan for _, plan in written)
 

@@ -112,7 +112,7 @@ def test_a_folder_that_is_no_earlier_output_is_never_replaced(spark, tmp_path):
         dedupe_table(records_of(spark, []), str(tmp_path), overwrite=True)
 
 
-def test_the_company_table_is_plain_parquet_however_often_it_is_published(spark, odd_tables, tmp_path):
+def test_the_company_table_stays_plain_parquet_when_published_again(spark, odd_tables, tmp_path):
     folder = str(tmp_path / "companies")
     first = tuples(cluster_queries.deduplicated_companies(spark, odd_tables, folder))
     cluster_queries.deduplicated_companies(spark, odd_tables, folder)

@@ -141,8 +141,8 @@ def test_copies_of_a_name_add_matches_but_no_measured_pairs(spark, monkeypatch,
     with configured(spark, {TILE_ROWS.setting: tile_rows}):
         pairs = predict(records, HAND_SET_MODEL).where("unique_id_l < unique_id_r")
     counts = pairs.groupBy(f"{NAME}_l", f"{NAME}_r").agg(F.count_distinct(*PAIR))
-    expected = [(names[0], names[0], 499_500), (names[0], names[400], 400), (names[400], names[0], 600)]
-    assert_rows(counts, expected)
+    copy, near = names[399:401]
+    assert_rows(counts, [(copy, copy, 499_500), (copy, near, 400), (near, copy, 600)])
     assert measured == [3]
 
 

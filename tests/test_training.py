@@ -30,7 +30,6 @@ from firmfold.operators.training import (
 from firmfold.queries import scores, training
 from firmfold.queries.inputs import cleaned_records, reviewed_pairs
 from firmfold.settings import (
-    COUNTRY_RULE,
     DEFAULT_COMPARISONS,
     DEFAULT_SETTINGS,
     EXACT,
@@ -98,7 +97,8 @@ def test_sampled_u_is_close_to_the_share_among_all_pairs(spark, large_tables):
 
 
 @pytest.mark.parametrize(
-    ("in_settings", "by_caller", "used"), [(None, None, 120_000), (900, None, 900), (900, 0, 120_000)]
+    ("in_settings", "by_caller", "used"),
+    [(None, None, 120_000), (900, None, 900), (900, 0, 120_000)],
 )
 def test_every_pair_is_counted_and_a_sample_is_drawn_only_on_request(
     spark, monkeypatch, in_settings, by_caller, used
@@ -108,7 +108,8 @@ def test_every_pair_is_counted_and_a_sample_is_drawn_only_on_request(
         "firmfold.operators.training.expectation_maximisation",
         lambda counts, *_: counted.append(sum(counts.values())),
     )
-    records = spark.range(120_000).selectExpr("id", "'firm ' || id % 40", "'US'").toDF(ID, NAME, COUNTRY)
+    values = spark.range(120_000).selectExpr("id", "'firm ' || id % 40", "'US'")
+    records = values.toDF(ID, NAME, COUNTRY)
     settings = replace(bundled_settings("free_conditions"), training_sample=in_settings)
     train(records, settings, by_caller, max_random_pairs=100)
     assert counted == [math.comb(used, 2)]

@@ -32,14 +32,19 @@ def tables(tmp_path_factory) -> str:
         "pair_scores": [(*pair, NOW) for pair in matches + others],
         "pair_reviews": [(n, *review, "desk", NOW) for n, review in enumerate(reviews)],
         "legacy_clusters": [(1, 10), (2, 10), (3, 11), (4, 12), (5, 12), (6, 12), (7, 13), (8, 13)],
-        "company_mentions": [(n, name, "US", "web", "d", NOW, NOW) for n, name in enumerate(mentioned)],
+        "company_mentions": [(*row, "US", "web", "d", NOW, NOW) for row in enumerate(mentioned)],
     }
     return made_up_tables.write(tmp_path_factory.mktemp("worked"), rows)
 
 
 def test_hubs(spark, tables):
-    expected = [(3, "cat", "US", 3, 1, 1 / 3), (1, "ant", "US", 2, 1, 1.0), (2, "bee", "US", 2, 1, 1.0)]
-    assert_rows(clusters.hub_records(spark, tables, top=4), [*expected, (4, "brelvane", "US", 1, 0, None)])
+    expected = [
+        (3, "cat", "US", 3, 1, 1 / 3),
+        (1, "ant", "US", 2, 1, 1.0),
+        (2, "bee", "US", 2, 1, 1.0),
+        (4, "brelvane", "US", 1, 0, None),
+    ]
+    assert_rows(clusters.hub_records(spark, tables, top=4), expected)
 
 
 def test_cohesion(spark, tables):
