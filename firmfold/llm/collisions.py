@@ -1,17 +1,39 @@
-"""Keep the few hash keys that several texts share, in one shuffle that no hot key can unbalance."""
+"""Turn texts into hash keys, and find the few keys that several texts share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from firmfold.llm.corpus import TEXT, digest
+from firmfold.llm.hashing.words import Words, small_slices
+from firmfold.storage.scratch import materialize
 
-def distinct_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each ``node`` of a batch, so that copies of a text are not all sketched."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["node"], return_index=True)[1])
+
+def sketch_texts(
+    rows: DataFrame, keys_of: Callable[[Words], pa.ListArray], min_words: int = 0
+) -> DataFrame:
+    """A stored table in which each row's ``text`` has become ``node``, ``digest`` and ``keys``.
+
+    The node is a short hash that routes a text; only the digest identifies it. Rows with fewer than
+    ``min_words`` words are left out, and neighbouring copies of a text list its keys only once.
+    """
+    texts = rows.where(F.octet_length(TEXT) >= 2 * min_words - 1).withColumns(
+        {"node": F.xxhash64(TEXT), "digest": digest(F.col(TEXT))}
+    )
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_slices(batches, TEXT):
+            words, is_copy = Words(batch[TEXT]), np.ones(len(batch), bool)
+            is_copy[np.unique(batch["node"], return_index=True)[1]] = False
+            keys = keys_of(words).take(pa.array(np.arange(len(batch)), mask=is_copy))
+            yield batch.drop_columns(TEXT).append_column("keys", keys).filter(words.counts >= min_words)
+
+    schema = texts.drop(TEXT).schema.toNullable().add("keys", ArrayType(LongType()))
+    return materialize(texts.mapInArrow(sketch, schema))
 
 
 def shared_keys(sketches: DataFrame) -> DataFrame:

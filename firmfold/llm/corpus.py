@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 DOC_ID = "doc_id"
 TEXT = "text"
 
+# Identifies a row by its standing and its content, even among rows with null or repeated ids.
+ROW_KEY = ["seniority", "checksum"]
+
 _LAST_ID = 2**63 - 1
 
 
@@ -14,9 +17,10 @@ def whole_text(column: str = TEXT) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def seniority() -> Column:
-    """The order in which copies give way: the smallest id stays, and a null id comes last."""
-    return F.coalesce(F.col(DOC_ID).cast("bigint"), F.lit(_LAST_ID))
+def row_key() -> list[Column]:
+    """The ``ROW_KEY``. Copies give way by seniority: the smallest id stays, a null id comes last."""
+    seniority = F.coalesce(F.col(DOC_ID).cast("bigint"), F.lit(_LAST_ID))
+    return [seniority.alias("seniority"), F.xxhash64(whole_text()).alias("checksum")]
 
 
 def digest(text: Column) -> Column:

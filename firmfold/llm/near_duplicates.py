@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.joins.skew import join_lookup
-from firmfold.llm.corpus import DOC_ID, TEXT, digest, seniority, whole_text
+from firmfold.llm.corpus import DOC_ID, TEXT, row_key, spare_name, whole_text
 from firmfold.llm.hashing.sketches import prob_minhash
-from firmfold.llm.similar_texts import Similarity, similar_classes, with_component
-from firmfold.storage.scratch import materialize, scratch_scope
+from firmfold.llm.similar_texts import Similarity, assign_classes
+from firmfold.storage.scratch import scratch_scope
 
 NEAR_COPIES = Similarity(prob_minhash, weighted=True)
 
@@ -19,45 +19,33 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = NEAR_COPIES
     the threshold; case and spacing don't count. Its id is its smallest ``doc_id``, and all its
     other documents are duplicates. A text shorter than a shingle matches only the same words, and
     null, empty and blank texts form one class. A null id ranks last, repeated rows get the same
-    answer, and texts that tie in id are ranked by digest. Other columns are not read, and an empty
+    answer, and texts that tie in id are ranked by hash. Other columns are not read, and an empty
     table gives no rows.
     """
-    with scratch_scope(docs.sparkSession) as keep:
-        members = keep(_members(docs, similarity))
-    leaders = members.groupBy("component").agg(F.min("rank").alias("leader"))
-    return join_lookup(members, leaders, ["component"]).select(
-        F.col("rank")[DOC_ID].alias(DOC_ID),
+    return _with_leaders(docs, similarity).select(
+        DOC_ID,
         F.col("leader")[DOC_ID].alias("class_id"),
-        (F.col("rank") != F.col("leader")).alias("is_duplicate"),
+        (F.col("key") != F.col("leader.key")).alias("is_duplicate"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
     """Exactly one row of each class of ``near_duplicate_classes``, with all its columns."""
+    key = spare_name(docs, "key")
+    keyed = docs.withColumn(key, F.struct(*row_key()))
     with scratch_scope(docs.sparkSession) as keep:
-        copies = _members(docs, similarity).groupBy("component", "rank").count()
-        leader = F.min(F.struct("rank", "count")).alias("leader")
-        leaders = keep(
-            copies.groupBy("component").agg(leader).select("leader.rank.*", "leader.count")
-        )
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        rows = docs.select(
-            seniority().alias("seniority"), digest(whole_text()).alias("digest"), F.struct("*")
-        ).toDF("seniority", "digest", "document")
-        return rows.join(chosen, ["seniority", "digest"], "left_semi")
-
-    kept, repeated = rows_of(leaders.where("count = 1")), leaders.where("count > 1")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(rows_of(repeated).dropDuplicates(["digest"]))
-    return kept.select("document.*")
-
-
-def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``component``, and the ``rank`` by which one of a class is chosen to stay."""
-    classes = similar_classes(docs.select(whole_text().alias(TEXT)), similarity)
-    rows = materialize(
-        docs.select(seniority().alias("seniority"), digest(whole_text()).alias("digest"), DOC_ID)
-    )
-    rank = F.struct("seniority", "digest", DOC_ID).alias("rank")
-    return with_component(rows, classes).select("component", rank)
+        members = _with_leaders(docs, similarity).selectExpr(f"key {key}", "key = leader.key leads")
+        surplus = keep(members.groupBy(key, "leads").count().where("NOT leads OR count > 1"))
+        kept = join_lookup(keyed, surplus.select(key), [key], "left_anti", keys_like=members)
+        if not (repeated := surplus.where("leads").select(key)).isEmpty():
+            copies = join_lookup(keyed, repeated, [key], keys_like=members)
+            kept = kept.unionByName(copies.dropDuplicates([key]))
+    return kept.drop(key)
+
+
+def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's id and ``key``, and those of the ``leader`` that stays of its class."""
+    rows = docs.select(DOC_ID, F.struct(*row_key()).alias("key"), whole_text().alias(TEXT))
+    members = assign_classes(rows, similarity)
+    leaders = members.groupBy("component").agg(F.min(F.struct("key", DOC_ID)).alias("leader"))
+    return join_lookup(members, leaders, ["component"])

@@ -11,26 +11,23 @@ thirteenth of the rows, and only the windows of anchors that several texts hold
 
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmfold.joins.skew import join_lookup
-from firmfold.llm.collisions import distinct_nodes, shared_keys
-from firmfold.llm.corpus import TEXT, digest, seniority, spare_name, whole_text, with_text
+from firmfold.llm.collisions import shared_keys, sketch_texts
+from firmfold.llm.corpus import ROW_KEY, TEXT, row_key, spare_name, whole_text, with_text
 from firmfold.llm.hashing.sketches import minhash
 from firmfold.llm.hashing.words import Words, small_slices
-from firmfold.llm.similar_texts import Similarity, similar_classes, with_component
+from firmfold.llm.similar_texts import Similarity, assign_classes
 from firmfold.storage.scratch import materialize, scratch_scope
 
 SIMILAR_PARAGRAPHS = Similarity(minhash, weighted=False)
 
-# Identifies a row's content and its standing, even among rows with null or repeated ids.
-_ROW = ["seniority", "node"]
-
-_SPACE = r"\s\x1C-\x1F\x85\p{Z}"
 _ALL_WORDS = 2**31 - 1
 
 
@@ -50,19 +47,22 @@ def remove_repeated_passages(
     """
     if min_words < 2:
         raise ValueError(f"A passage needs at least 2 words, not {min_words}")
-    row_key = {"seniority": seniority(), "node": F.xxhash64(whole_text())}
-    texts = docs.withColumns({**row_key, TEXT: whole_text()}).select(*_ROW, TEXT)
-    texts = texts.where(_has_words(min_words))
+    texts = docs.select(*row_key(), whole_text().alias(TEXT))
+    key, found, result = (spare_name(docs, stem) for stem in ("key", "cuts", "result"))
     with scratch_scope(docs.sparkSession) as keep:
         lines = _repeated_paragraphs(texts, min_words, similarity)
-        cuts = keep(lines.join(_repeated_runs(texts, min_words), _ROW, "full"))
+        anchored = sketch_texts(texts, partial(_distinct_anchors, min_words), min_words)
+        cuts = keep(lines.join(_repeated_runs(texts, anchored, min_words), ROW_KEY, "full"))
+        marked = join_lookup(
+            docs.withColumn(key, F.struct(*row_key())),
+            cuts.select(F.struct(*ROW_KEY).alias(key), F.struct("lines", "runs").alias(found)),
+            [key],
+            "left",
+            keys_like=anchored.select(F.struct(*ROW_KEY).alias(key)),
+        )
 
-    key, found, result = (spare_name(docs, stem) for stem in ("key", "cuts", "result"))
-    lookup = cuts.select(F.struct(*_ROW).alias(key), F.struct("lines", "runs").alias(found))
-    keyed = docs.withColumn(key, F.struct(*(value.alias(name) for name, value in row_key.items())))
-    touched = F.when(F.col(found).isNotNull(), whole_text())
     shorten = F.arrow_udf(_shorten, "text string, words bigint")
-    cut = keyed.join(lookup, key, "left").withColumn(result, shorten(touched, found))
+    cut = marked.withColumn(result, shorten(F.when(F.isnotnull(found), whole_text()), found))
     counts = {
         "removed_paragraphs": F.coalesce(F.array_size(f"{found}.lines"), F.lit(0)).cast("bigint"),
         "removed_words": F.coalesce(f"{result}.words", F.lit(0)),
@@ -71,37 +71,32 @@ def remove_repeated_passages(
     return shortened.withColumns(counts).drop(key, found, result)
 
 
-def _has_words(count: int) -> Column:
-    return F.col(TEXT).rlike(f"^[{_SPACE}]*+(?:[^{_SPACE}]++[{_SPACE}]*+){{{count}}}+")
-
-
 def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarity) -> DataFrame:
     """For each row that has any, the numbers of the ``lines`` that an earlier row keeps."""
-    paragraphs = texts.select(*_ROW, F.posexplode(F.split(TEXT, "\n")).alias("line", TEXT))
-    paragraphs = paragraphs.where(_has_words(min_words))
+    paragraphs = texts.select(*ROW_KEY, F.posexplode(F.split(TEXT, "\n")).alias("line", TEXT))
     with scratch_scope(texts.sparkSession) as keep:
-        classes = similar_classes(paragraphs, similarity)
-        places = materialize(paragraphs.select(*_ROW, "line", digest(F.col(TEXT)).alias("digest")))
-        members = materialize(with_component(places, classes).drop("digest"))
-        later = _after_the_first(members, "component")
-        return keep(later.groupBy(*_ROW).agg(F.collect_set("line").alias("lines")))
+        later = _after_the_first(assign_classes(paragraphs, similarity, min_words), "component")
+        return keep(later.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("lines")))
 
 
-def _repeated_runs(texts: DataFrame, width: int) -> DataFrame:
+def _repeated_runs(texts: DataFrame, anchored: DataFrame, width: int) -> DataFrame:
     """For each row that has any, the ``runs`` of words, as (start, end), that an earlier row has.
 
     A copy of a whole text goes at once, so only the first of each text is compared by windows.
     """
     with scratch_scope(texts.sparkSession) as keep:
-        rows = materialize(texts.select(*_ROW, digest(F.col(TEXT)).alias("digest")))
-        firsts = rows.groupBy("digest", "node").agg(F.min("seniority").alias("seniority"))
-        wanted = materialize(firsts.join(_shared_anchors(texts, width), "node").drop("digest"))
-        windows = materialize(_anchored_windows(texts.join(wanted, _ROW), width))
+        rows = anchored.select(*ROW_KEY, "digest")
+        firsts = rows.groupBy("digest", "checksum").agg(F.min("seniority").alias("seniority"))
+        by_text = shared_keys(anchored).groupBy(F.col("node").alias("checksum"))
+        shared = by_text.agg(F.collect_set("key").alias("anchors"))
+        wanted = materialize(firsts.join(shared, "checksum").drop("digest"))
+        suspects = join_lookup(texts, wanted, ROW_KEY, keys_like=rows)
+        windows = materialize(_anchored_windows(suspects, width))
 
-        repeats = _after_the_first(windows, "window").selectExpr(*_ROW, "start", f"start + {width}")
-        copies = _after_the_first(rows, "digest").select(*_ROW, F.lit(0), F.lit(_ALL_WORDS))
-        runs = repeats.union(copies).toDF(*_ROW, "start", "end")
-        return keep(runs.groupBy(*_ROW).agg(F.collect_set(F.struct("start", "end")).alias("runs")))
+        repeats = _after_the_first(windows, "window").selectExpr(*ROW_KEY, "start", f"start + {width}")
+        copies = _after_the_first(rows, "digest").select(*ROW_KEY, F.lit(0), F.lit(_ALL_WORDS))
+        runs = repeats.union(copies).toDF(*ROW_KEY, "start", "end")
+        return keep(runs.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("runs")))
 
 
 def _after_the_first(rows: DataFrame, group: str) -> DataFrame:
@@ -122,20 +117,12 @@ def _anchors(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return owners, starts, least[starts].view(np.int64)
 
 
-def _shared_anchors(texts: DataFrame, width: int) -> DataFrame:
-    """For each distinct text, by ``node``, the ``anchors`` that another text may hold too."""
-
-    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(distinct_nodes(batches), TEXT):
-            owners, _, anchors = _anchors(Words(batch[TEXT]), width)
-            is_new = (np.diff(anchors, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
-            offsets = np.searchsorted(owners[is_new], np.arange(len(batch) + 1))
-            keys = pa.ListArray.from_arrays(offsets, anchors[is_new])
-            yield pa.record_batch({"node": batch["node"], "keys": keys})
-
-    listed = texts.select("node", TEXT).mapInArrow(list_anchors, "node bigint, keys array<bigint>")
-    shared = shared_keys(materialize(listed))
-    return shared.groupBy("node").agg(F.collect_set("key").alias("anchors"))
+def _distinct_anchors(width: int, words: Words) -> pa.ListArray:
+    """Each text's anchors, once for each run of windows that share one."""
+    owners, _, anchors = _anchors(words, width)
+    is_new = (np.diff(anchors, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
+    offsets = np.searchsorted(owners[is_new], np.arange(len(words.counts) + 1))
+    return pa.ListArray.from_arrays(offsets, anchors[is_new])
 
 
 def _anchored_windows(texts: DataFrame, width: int) -> DataFrame:
@@ -147,7 +134,7 @@ def _anchored_windows(texts: DataFrame, width: int) -> DataFrame:
             owners, starts, anchors = _anchors(words, width)
             wanted = np.isin(anchors, batch["anchors"].flatten().to_numpy())
             owners, starts = owners[wanted], starts[wanted]
-            columns = {name: batch[name].take(owners) for name in _ROW}
+            columns = {name: batch[name].take(owners) for name in ROW_KEY}
             columns["window"] = words.hash_runs(starts, starts + width).view(np.int64)
             columns["start"] = (starts - words.starts[owners]).astype(np.int32)
             yield pa.record_batch(columns)

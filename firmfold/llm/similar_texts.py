@@ -15,6 +15,7 @@ The second step is quadratic, in bounded tiles, only in texts that collide witho
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from firmfold.columns import ID_L, ID_R
 from firmfold.graph.components import connected_components
 from firmfold.joins.skew import join_lookup
 from firmfold.limits import Limit
-from firmfold.llm.collisions import distinct_nodes, shared_keys
+from firmfold.llm.collisions import shared_keys, sketch_texts
 from firmfold.llm.corpus import TEXT, digest
 from firmfold.llm.hashing.shingles import (
     ShingleSets,
@@ -35,7 +36,7 @@ from firmfold.llm.hashing.shingles import (
     shingle_sets,
 )
 from firmfold.llm.hashing.sketches import Bands, tune_bands
-from firmfold.llm.hashing.words import Words, small_slices, spread
+from firmfold.llm.hashing.words import Words, spread
 from firmfold.storage.scratch import materialize, scratch_scope
 
 # Bytes of text in one cell; a tile holds two cells.
@@ -61,38 +62,39 @@ class Similarity:
     def bands(self) -> Bands:
         return tune_bands(self.threshold, self.max_miss_chance, self.max_hashes)
 
-    def shingles(self, texts: pa.Array) -> ShingleSets:
-        return shingle_sets(Words(texts), self.shingle_words, self.weighted)
+    def shingles(self, words: Words) -> ShingleSets:
+        return shingle_sets(words, self.shingle_words, self.weighted)
 
 
-def similar_classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """(``digest``, ``component``) of each distinct non-null ``text`` that has a similar other.
+def assign_classes(rows: DataFrame, similarity: Similarity, min_words: int = 0) -> DataFrame:
+    """A stored table in which each row's non-null ``text`` has become its class, ``component``.
 
-    The component is the least digest of the class. Equal texts count as one.
+    Rows with fewer than ``min_words`` words are left out. The other columns should be small.
     """
-    texts = texts.select(F.xxhash64(TEXT).alias("node"), TEXT)
-    with scratch_scope(texts.sparkSession) as keep:
-        suspects = _suspects(texts, similarity)
+    with scratch_scope(rows.sparkSession) as keep:
+        sketches = sketch_texts(rows, partial(_band_keys, similarity, similarity.bands), min_words)
+        suspects = _suspects(rows.select(F.xxhash64(TEXT).alias("node"), TEXT), sketches)
         split_homes = materialize(_split_groups(suspects, "home"))
         links = materialize(_verify(_deal_homes(suspects, split_homes), similarity))
-        placed = _place_in_cells(suspects, split_homes, _components(links))
-        visits = materialize(_open_bucket_visits(placed))
+        classes = _components(links)
+        visits = materialize(_open_bucket_visits(_place_in_cells(suspects, split_homes, classes)))
         if not visits.isEmpty():
             visitors = suspects.join(visits, "digest").withColumn("tile", F.explode("tiles"))
-            links = links.unionByName(_verify(visitors, similarity))
-        return keep(_components(links, read_once=True))
+            classes = _components(links.unionByName(_verify(visitors, similarity)))
+        members = _with_component(sketches.drop("node", "keys"), classes)
+        return keep(members.select(*rows.drop(TEXT).columns, "component"))
 
 
-def with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
+def _with_component(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``digest``; a text like no other is its own."""
     joined = join_lookup(rows, classes, ["digest"], "left")
     return joined.withColumn("component", F.coalesce("component", "digest"))
 
 
-def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _suspects(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """The distinct texts that collide with another, with their shared keys, home and load."""
     with scratch_scope(texts.sparkSession) as keep:
-        members = materialize(shared_keys(materialize(_band_keys(texts, similarity))))
+        members = materialize(shared_keys(sketches))
         least, most = F.min("node").alias("least"), F.max("node").alias("most")
         buckets = members.groupBy("key").agg(least, most).where("least < most").drop("most")
         colliding = materialize(
@@ -102,23 +104,15 @@ def _suspects(texts: DataFrame, similarity: Similarity) -> DataFrame:
         )
         load = F.greatest(F.octet_length(TEXT), F.lit(_LEAST_LOAD))
         return keep(
-            join_lookup(texts, colliding, ["node"])
+            join_lookup(texts, colliding, ["node"], keys_like=sketches)
             .select(digest(F.col(TEXT)).alias("digest"), "home", "keys", load.alias("load"), TEXT)
             .dropDuplicates(["digest"])
         )
 
 
-def _band_keys(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    bands = similarity.bands
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(distinct_nodes(batches), TEXT):
-            signatures = similarity.sketch(similarity.shingles(batch[TEXT]), bands.signature_size)
-            offsets = np.arange(len(batch) + 1) * bands.count
-            keys = pa.ListArray.from_arrays(offsets, bands.keys(signatures).ravel())
-            yield pa.record_batch({"node": batch["node"], "keys": keys})
-
-    return texts.mapInArrow(sketch, "node bigint, keys array<bigint>")
+def _band_keys(similarity: Similarity, bands: Bands, words: Words) -> pa.ListArray:
+    keys = bands.keys(similarity.sketch(similarity.shingles(words), bands.signature_size))
+    return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * bands.count, keys.ravel())
 
 
 def _split_groups(rows: DataFrame, group: str) -> DataFrame:
@@ -138,9 +132,8 @@ def _deal_homes(suspects: DataFrame, split_homes: DataFrame) -> DataFrame:
     return dealt.withColumn("component", F.col("digest")).withColumn("tile", F.explode(tiles))
 
 
-def _components(links: DataFrame, read_once: bool = False) -> DataFrame:
-    components = connected_components(links, already_stars=True, read_once=read_once)
-    return components.toDF("digest", "component")
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links, already_stars=True).toDF("digest", "component")
 
 
 def _place_in_cells(suspects: DataFrame, split_homes: DataFrame, classes: DataFrame) -> DataFrame:
@@ -149,7 +142,7 @@ def _place_in_cells(suspects: DataFrame, split_homes: DataFrame, classes: DataFr
     ``met`` names the tile of an undivided home: texts that agree in it have been compared.
     """
     rows = materialize(
-        join_lookup(with_component(suspects.drop(TEXT), classes), split_homes, ["home"], "left")
+        join_lookup(_with_component(suspects.drop(TEXT), classes), split_homes, ["home"], "left")
         .withColumn("met", F.expr("if(pieces IS NULL, home, xxhash64(digest))"))
         .drop("pieces")
     )
@@ -196,7 +189,7 @@ def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[in
     """Just enough verified links to connect all texts of a tile that links can connect."""
     if len(tile) < 2:
         return
-    sets = similarity.shingles(tile[TEXT].combine_chunks())
+    sets = similarity.shingles(Words(tile[TEXT].combine_chunks()))
     screen, needed = SimilarityScreen(sets), similarity.threshold - _TOLERANCE
     labels = np.array(tile["component"].combine_chunks().dictionary_encode().indices)
     for text, mates in enumerate(_later_bucket_mates(tile["keys"].combine_chunks())):
