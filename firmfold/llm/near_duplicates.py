@@ -7,6 +7,7 @@ from firmfold.joins.skew import join_lookup
 from firmfold.llm.corpus import DOC_ID, TEXT, row_key, spare_name, whole_text
 from firmfold.llm.hashing.sketches import prob_minhash
 from firmfold.llm.similar_texts import Similarity, assign_classes
+from firmfold.llm.sparse_join import join_sparse
 from firmfold.storage.scratch import scratch_scope
 
 NEAR_COPIES = Similarity(prob_minhash, weighted=True)
@@ -36,9 +37,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_COPIES)
     with scratch_scope(docs.sparkSession) as keep:
         members = _with_leaders(docs, similarity).selectExpr(f"key {key}", "key = leader.key leads")
         surplus = keep(members.groupBy(key, "leads").count().where("NOT leads OR count > 1"))
-        kept = join_lookup(keyed, surplus.select(key), [key], "left_anti", keys_like=members)
+        kept = join_sparse(keyed, surplus.select(key), [key], "left_anti", keys_like=members)
         if not (repeated := surplus.where("leads").select(key)).isEmpty():
-            copies = join_lookup(keyed, repeated, [key], keys_like=members)
+            copies = join_sparse(keyed, repeated, [key], keys_like=members)
             kept = kept.unionByName(copies.dropDuplicates([key]))
     return kept.drop(key)
 

@@ -24,6 +24,7 @@ from firmfold.llm.corpus import ROW_KEY, TEXT, row_key, spare_name, whole_text,
 from firmfold.llm.hashing.sketches import minhash
 from firmfold.llm.hashing.words import Words, small_slices
 from firmfold.llm.similar_texts import Similarity, assign_classes
+from firmfold.llm.sparse_join import join_sparse
 from firmfold.storage.scratch import materialize, scratch_scope
 
 SIMILAR_PARAGRAPHS = Similarity(minhash, weighted=False)
@@ -53,7 +54,7 @@ def remove_repeated_passages(
         lines = _repeated_paragraphs(texts, min_words, similarity)
         anchored = sketch_texts(texts, partial(_distinct_anchors, min_words), min_words)
         cuts = keep(lines.join(_repeated_runs(texts, anchored, min_words), ROW_KEY, "full"))
-        marked = join_lookup(
+        marked = join_sparse(
             docs.withColumn(key, F.struct(*row_key())),
             cuts.select(F.struct(*ROW_KEY).alias(key), F.struct("lines", "runs").alias(found)),
             [key],
@@ -90,7 +91,7 @@ def _repeated_runs(texts: DataFrame, anchored: DataFrame, width: int) -> DataFra
         by_text = shared_keys(anchored).groupBy(F.col("node").alias("checksum"))
         shared = by_text.agg(F.collect_set("key").alias("anchors"))
         wanted = materialize(firsts.join(shared, "checksum").drop("digest"))
-        suspects = join_lookup(texts, wanted, ROW_KEY, keys_like=rows)
+        suspects = join_sparse(texts, wanted, ROW_KEY, keys_like=rows)
         windows = materialize(_anchored_windows(suspects, width))
 
         repeats = _after_the_first(windows, "window").selectExpr(*ROW_KEY, "start", f"start + {width}")

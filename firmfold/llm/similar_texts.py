@@ -37,6 +37,7 @@ from firmfold.llm.hashing.shingles import (
 )
 from firmfold.llm.hashing.sketches import Bands, tune_bands
 from firmfold.llm.hashing.words import Words, spread
+from firmfold.llm.sparse_join import join_sparse
 from firmfold.storage.scratch import materialize, scratch_scope
 
 # Bytes of text in one cell; a tile holds two cells.
@@ -104,7 +105,7 @@ def _suspects(texts: DataFrame, sketches: DataFrame) -> DataFrame:
         )
         load = F.greatest(F.octet_length(TEXT), F.lit(_LEAST_LOAD))
         return keep(
-            join_lookup(texts, colliding, ["node"], keys_like=sketches)
+            join_sparse(texts, colliding, ["node"], keys_like=sketches)
             .select(digest(F.col(TEXT)).alias("digest"), "home", "keys", load.alias("load"), TEXT)
             .dropDuplicates(["digest"])
         )
