@@ -5,7 +5,7 @@ such link is lost, yet no pairs are ever listed. Texts travel to tiles of bounde
 a tile compares only those that collide and are not yet connected, and returns a spanning forest.
 
 1. A text's *home* is the least text that it collides with, so a family of copies shares one home.
-   Each home is a tile. A home too large for that is dealt over several, every text to two of them,
+   Small homes are packed into tiles. A large one is dealt over several, every text to two of them,
    which connects even a third of the corpus at twice its size.
 2. A bucket is *open* if it still spans several components that have not all met. Only its texts
    outside the largest component need to meet the others, in one tile for each two cells of texts.
@@ -41,7 +41,7 @@ from firmfold.llm.sparse_join import join_sparse
 from firmfold.storage.scratch import materialize, scratch_scope
 
 # Bytes of text in one cell; a tile holds two cells.
-CELL_BYTES = Limit("spark.firmfold.llm.cellBytes", 4_000_000)
+CELL_BYTES = Limit("spark.firmfold.llm.cellBytes", 1_000_000)
 
 # A short text counts as this long, which also bounds the number of texts in a tile.
 _LEAST_LOAD = 4_000
@@ -128,7 +128,9 @@ def _cell(group: str, deal: int = 0) -> Column:
 
 
 def _deal_homes(suspects: DataFrame, split_homes: DataFrame) -> DataFrame:
-    tiles = F.array_distinct(F.array(_cell("home", 0), _cell("home", 1)))
+    packs = (suspects.agg(F.sum("load")).first()[0] or 0) // CELL_BYTES.of(suspects.sparkSession)
+    packed = F.when(F.isnull("pieces"), F.array(F.pmod("home", F.lit(2 * packs + 1))))
+    tiles = packed.otherwise(F.array_distinct(F.array(_cell("home", 0), _cell("home", 1))))
     dealt = join_lookup(suspects, split_homes, ["home"], "left")
     return dealt.withColumn("component", F.col("digest")).withColumn("tile", F.explode(tiles))
 
