@@ -30,7 +30,8 @@ def sketch_texts(
             words, is_copy = Words(batch[TEXT]), np.ones(len(batch), bool)
             is_copy[np.unique(batch["node"], return_index=True)[1]] = False
             keys = keys_of(words).take(pa.array(np.arange(len(batch)), mask=is_copy))
-            yield batch.drop_columns(TEXT).append_column("keys", keys).filter(words.counts >= min_words)
+            sketched = batch.drop_columns(TEXT).append_column("keys", keys)
+            yield sketched.filter(words.counts >= min_words)
 
     schema = texts.drop(TEXT).schema.toNullable().add("keys", ArrayType(LongType()))
     return materialize(texts.mapInArrow(sketch, schema))

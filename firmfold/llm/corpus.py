@@ -18,7 +18,7 @@ def whole_text(column: str = TEXT) -> Column:
 
 
 def row_key() -> list[Column]:
-    """The ``ROW_KEY``. Copies give way by seniority: the smallest id stays, a null id comes last."""
+    """The ``ROW_KEY``. Copies give way by seniority: the smallest id stays, null comes last."""
     seniority = F.coalesce(F.col(DOC_ID).cast("bigint"), F.lit(_LAST_ID))
     return [seniority.alias("seniority"), F.xxhash64(whole_text()).alias("checksum")]
 

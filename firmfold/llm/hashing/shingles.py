@@ -25,16 +25,21 @@ class ShingleSets:
         return slice(self.offsets[text], self.offsets[text + 1])
 
 
+def all_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and hash of each run of ``width`` words; a shorter text, even empty, is one run."""
+    owners, starts = spread(words.starts, np.maximum(words.counts - width + 1, 1))
+    return owners, words.hash_runs(starts, np.minimum(starts + width, words.ends[owners]))
+
+
 def shingle_sets(words: Words, width: int, weighted: bool) -> ShingleSets:
-    """Each text's runs of ``width`` words; a shorter text, even an empty one, is one shingle.
+    """Each text's distinct shingles.
 
     weighted: a shingle that occurs n times weighs 1 + ln(n) rather than 1. The logarithm keeps one
         endlessly repeated line from outweighing everything else that a text says.
     """
     if len(words.counts) > 1 << (64 - _HASH_BITS):
         raise ValueError(f"{len(words.counts)} texts are too many for one batch")
-    owners, starts = spread(words.starts, np.maximum(words.counts - width + 1, 1))
-    hashes = words.hash_runs(starts, np.minimum(starts + width, words.ends[owners]))
+    owners, hashes = all_shingles(words, width)
     tagged = owners.astype(np.uint64) << _HASH_BITS | hashes >> (64 - _HASH_BITS)
     tagged, counts = np.unique(tagged, return_counts=True)
     owners = (tagged >> _HASH_BITS).astype(np.int64)

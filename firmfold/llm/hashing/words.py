@@ -81,6 +81,11 @@ class Words:
         """The text and the first word of every run of ``width`` words that lies within one text."""
         return spread(self.starts, np.maximum(self.counts - width + 1, 0))
 
+    def list_by_text(self, owners: np.ndarray, hashes: np.ndarray) -> pa.ListArray:
+        """One list for each text, from hashes that are ordered by the text that owns them."""
+        offsets = np.searchsorted(owners, np.arange(len(self.counts) + 1))
+        return pa.ListArray.from_arrays(offsets, hashes.view(np.int64))
+
 
 def spread(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unfold ranges of consecutive numbers into (index of the range, number)."""

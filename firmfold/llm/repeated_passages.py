@@ -94,10 +94,10 @@ def _repeated_runs(texts: DataFrame, anchored: DataFrame, width: int) -> DataFra
         suspects = join_sparse(texts, wanted, ROW_KEY, keys_like=rows)
         windows = materialize(_anchored_windows(suspects, width))
 
-        repeats = _after_the_first(windows, "window").selectExpr(*ROW_KEY, "start", f"start + {width}")
+        repeats = _after_the_first(windows, "window").withColumn("end", F.col("start") + width)
         copies = _after_the_first(rows, "digest").select(*ROW_KEY, F.lit(0), F.lit(_ALL_WORDS))
-        runs = repeats.union(copies).toDF(*ROW_KEY, "start", "end")
-        return keep(runs.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("runs")))
+        runs = repeats.select(*ROW_KEY, "start", "end").union(copies).groupBy(*ROW_KEY)
+        return keep(runs.agg(F.collect_set(F.struct("start", "end")).alias("runs")))
 
 
 def _after_the_first(rows: DataFrame, group: str) -> DataFrame:
@@ -122,8 +122,7 @@ def _distinct_anchors(width: int, words: Words) -> pa.ListArray:
     """Each text's anchors, once for each run of windows that share one."""
     owners, _, anchors = _anchors(words, width)
     is_new = (np.diff(anchors, prepend=0) != 0) | (np.diff(owners, prepend=-1) != 0)
-    offsets = np.searchsorted(owners[is_new], np.arange(len(words.counts) + 1))
-    return pa.ListArray.from_arrays(offsets, anchors[is_new])
+    return words.list_by_text(owners[is_new], anchors[is_new])
 
 
 def _anchored_windows(texts: DataFrame, width: int) -> DataFrame:

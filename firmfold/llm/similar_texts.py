@@ -10,7 +10,9 @@ a tile compares only those that collide and are not yet connected, and returns a
 2. A bucket is *open* if it still spans several components that have not all met. Only its texts
    outside the largest component need to meet the others, in one tile for each two cells of texts.
 
-The second step is quadratic, in bounded tiles, only in texts that collide without being similar.
+The second step is quadratic in texts that collide without being similar. A passage that countless
+texts quote would make it so, but each of those has words of its own. So a crowded bucket first
+loses its *loners*: texts with too many shingles that no other has to be similar to any.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from firmfold.columns import ID_L, ID_R
@@ -32,6 +34,7 @@ from firmfold.llm.corpus import TEXT, digest
 from firmfold.llm.hashing.shingles import (
     ShingleSets,
     SimilarityScreen,
+    all_shingles,
     probability_jaccard,
     shingle_sets,
 )
@@ -45,6 +48,10 @@ CELL_BYTES = Limit("spark.firmfold.llm.cellBytes", 1_000_000)
 
 # A short text counts as this long, which also bounds the number of texts in a tile.
 _LEAST_LOAD = 4_000
+
+# Each outsider may cost its bucket one more copy; beyond this many, counting shingles is cheaper.
+_CROWD = 16
+
 _TOLERANCE = 1e-9
 
 
@@ -67,6 +74,28 @@ class Similarity:
         return shingle_sets(words, self.shingle_words, self.weighted)
 
 
+class _Cells:
+    """Cells of bounded load for texts by their ``home``: small homes packed, large ones split."""
+
+    def __init__(self, texts: DataFrame):
+        limit, seen = CELL_BYTES.of(texts.sparkSession), Observation()
+        homes = texts.groupBy("home").agg((F.sum("load") / limit).alias("cells"))
+        large = homes.observe(seen, F.sum("cells").alias("cells")).where("cells > 1")
+        self._split = materialize(large.select("home", F.ceil("cells").alias("pieces")))
+        self._packs = int(2 * (seen.get.get("cells") or 0)) + 1
+
+    def place(self, texts: DataFrame) -> DataFrame:
+        """Add each text's ``cell`` and, if its home is split, a ``second_cell`` drawn anew."""
+
+        def piece(deal: int) -> Column:
+            number = F.pmod(F.xxhash64("digest", F.lit(deal)), "pieces")
+            return F.when(F.isnotnull("pieces"), F.xxhash64("home", number))
+
+        cell = F.coalesce(piece(0), F.pmod("home", F.lit(self._packs)))
+        sized = join_lookup(texts, self._split, ["home"], "left")
+        return sized.withColumns({"cell": cell, "second_cell": piece(1)})
+
+
 def assign_classes(rows: DataFrame, similarity: Similarity, min_words: int = 0) -> DataFrame:
     """A stored table in which each row's non-null ``text`` has become its class, ``component``.
 
@@ -75,13 +104,13 @@ def assign_classes(rows: DataFrame, similarity: Similarity, min_words: int = 0)
     with scratch_scope(rows.sparkSession) as keep:
         sketches = sketch_texts(rows, partial(_band_keys, similarity, similarity.bands), min_words)
         suspects = _suspects(rows.select(F.xxhash64(TEXT).alias("node"), TEXT), sketches)
-        split_homes = materialize(_split_groups(suspects, "home"))
-        links = materialize(_verify(_deal_homes(suspects, split_homes), similarity))
-        classes = _components(links)
-        visits = materialize(_open_bucket_visits(_place_in_cells(suspects, split_homes, classes)))
-        if not visits.isEmpty():
-            visitors = suspects.join(visits, "digest").withColumn("tile", F.explode("tiles"))
-            classes = _components(links.unionByName(_verify(visitors, similarity)))
+        at_home = _Cells(suspects).place(suspects)
+        classes = _components(_verify(_home_tiles(at_home), similarity))
+        waiting = materialize(_open_buckets(at_home.drop(TEXT), classes))
+        if not waiting.isEmpty():
+            visits = _visits(_without_loners(waiting, suspects, similarity))
+            links = _verify(suspects.join(visits, "digest"), similarity)
+            classes = _components(links.union(classes))
         members = _with_component(sketches.drop("node", "keys"), classes)
         return keep(members.select(*rows.drop(TEXT).columns, "component"))
 
@@ -116,61 +145,63 @@ def _band_keys(similarity: Similarity, bands: Bands, words: Words) -> pa.ListArr
     return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * bands.count, keys.ravel())
 
 
-def _split_groups(rows: DataFrame, group: str) -> DataFrame:
-    """The groups that overfill a cell, with the number of ``pieces`` that each needs."""
-    pieces = F.ceil(F.sum("load") / CELL_BYTES.of(rows.sparkSession))
-    return rows.groupBy(group).agg(pieces.alias("pieces")).where("pieces > 1")
-
-
-def _cell(group: str, deal: int = 0) -> Column:
-    piece = F.pmod(F.xxhash64("digest", F.lit(deal)), F.coalesce("pieces", F.lit(1)))
-    return F.xxhash64(group, piece)
-
-
-def _deal_homes(suspects: DataFrame, split_homes: DataFrame) -> DataFrame:
-    packs = (suspects.agg(F.sum("load")).first()[0] or 0) // CELL_BYTES.of(suspects.sparkSession)
-    packed = F.when(F.isnull("pieces"), F.array(F.pmod("home", F.lit(2 * packs + 1))))
-    tiles = packed.otherwise(F.array_distinct(F.array(_cell("home", 0), _cell("home", 1))))
-    dealt = join_lookup(suspects, split_homes, ["home"], "left")
-    return dealt.withColumn("component", F.col("digest")).withColumn("tile", F.explode(tiles))
+def _home_tiles(at_home: DataFrame) -> DataFrame:
+    tiles = F.array_distinct(F.array_compact(F.array("cell", "second_cell")))
+    return at_home.withColumns({"component": F.col("digest"), "tiles": tiles})
 
 
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links, already_stars=True).toDF("digest", "component")
 
 
-def _place_in_cells(suspects: DataFrame, split_homes: DataFrame, classes: DataFrame) -> DataFrame:
-    """Give large components cells of their own, so that a few outsiders don't sit in all of them.
+def _open_buckets(at_home: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of each open bucket, and whether they lie outside its largest component.
 
-    ``met`` names the tile of an undivided home: texts that agree in it have been compared.
+    Texts of one undivided home have ``met``. A large component becomes a home of its own, so that a
+    few outsiders don't sit in all of its cells.
     """
-    rows = materialize(
-        join_lookup(_with_component(suspects.drop(TEXT), classes), split_homes, ["home"], "left")
+    texts = materialize(_with_component(at_home, classes))
+    bulks = texts.groupBy("component").agg(F.sum("load").alias("bulk"))
+    is_large = F.col("bulk") > CELL_BYTES.of(texts.sparkSession)
+    label = F.xxhash64("component")
+    members = materialize(
+        join_lookup(texts, bulks, ["component"])
         .withColumn("met", F.expr("if(pieces IS NULL, home, xxhash64(digest))"))
-        .drop("pieces")
+        .withColumn("home", F.when(is_large, label).otherwise(F.col("home")))
+    ).withColumn("key", F.explode("keys"))
+
+    is_open = (F.min(label) < F.max(label)) & (F.min("met") < F.max("met"))
+    largest = F.max_by(label, "bulk").alias("largest")
+    buckets = members.groupBy("key").agg(largest, is_open.alias("is_open"))
+    waiting = join_lookup(members, materialize(buckets.where("is_open")), ["key"])
+    is_outsider = (label != F.col("largest")).alias("is_outsider")
+    return waiting.select("key", "digest", "component", "home", "load", is_outsider)
+
+
+def _without_loners(waiting: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """No similarity exceeds the share of a text's shingles, repeats counted, that others have."""
+    outsiders = waiting.where("is_outsider").groupBy("key").count()
+    crowded = materialize(outsiders.where(F.col("count") > _CROWD))
+    if crowded.isEmpty():
+        return waiting
+    crowd = materialize(join_lookup(waiting, crowded, ["key"]).select("key", "digest"))
+    shingled = sketch_texts(
+        suspects.join(crowd, "digest", "left_semi").select(TEXT),
+        lambda words: words.list_by_text(*all_shingles(words, similarity.shingle_words)),
     )
-    large = materialize(_split_groups(rows, "component").withColumnRenamed("pieces", "bulk"))
-    grouped = join_lookup(rows, large, ["component"], "left").withColumn(
-        "group", F.expr("if(bulk IS NULL, home, xxhash64(component))")
-    )
-    sized = join_lookup(grouped, materialize(_split_groups(grouped, "group")), ["group"], "left")
-    return sized.select("digest", "component", "bulk", "met", "keys", _cell("group").alias("cell"))
+    shared = shared_keys(shingled).groupBy("node").count()
+    own_share = F.expr("(array_size(array_distinct(keys)) - nvl(count, 0)) / array_size(keys)")
+    counted = shingled.join(shared, "node", "left")
+    loners = counted.where(own_share > 1 - similarity.threshold + _TOLERANCE).select("digest")
+    return materialize(waiting.join(crowd.join(loners, "digest"), ["key", "digest"], "left_anti"))
 
 
-def _open_bucket_visits(placed: DataFrame) -> DataFrame:
-    """The ``tiles`` in which each text meets its bucket mates of other components."""
-    members = placed.withColumn("key", F.explode("keys")).drop("keys")
-    is_open = (F.min(F.xxhash64("component")) < F.max(F.xxhash64("component"))) & (
-        F.min("met") < F.max("met")
-    )
-    largest = F.max_by(F.xxhash64("component"), F.coalesce("bulk", F.lit(0)))
-    buckets = members.groupBy("key").agg(largest.alias("largest"), is_open.alias("is_open"))
-    waiting = materialize(
-        join_lookup(members, materialize(buckets.where("is_open")), ["key"]).selectExpr(
-            "key", "digest", "component", "cell", "xxhash64(component) <> largest AS is_outsider"
-        )
-    )
-    # Outsiders visit every cell of their bucket; the others only the cells that hold an outsider.
+def _visits(waiting: DataFrame) -> DataFrame:
+    """The ``tiles`` in which each text meets its bucket mates of other components.
+
+    Outsiders visit every cell of their bucket; the others only the cells that hold an outsider.
+    """
+    waiting = _Cells(waiting.select("digest", "home", "load").distinct()).place(waiting)
     hosts = waiting.selectExpr(
         "key", "cell AS host", "explode(array(true, NOT is_outsider)) AS is_outsider"
     ).distinct()
@@ -184,8 +215,8 @@ def _verify(dealt: DataFrame, similarity: Similarity) -> DataFrame:
         ends = np.array(list(_spanning_links(tile, similarity)), np.int64).reshape(-1, 2)
         return pa.table([tile["digest"].take(side) for side in ends.T], [ID_L, ID_R])
 
-    tiles = dealt.select("tile", "digest", "component", "keys", TEXT).groupBy("tile")
-    return tiles.applyInArrow(link, f"{ID_L} binary, {ID_R} binary")
+    copies = dealt.select(F.explode("tiles").alias("tile"), "digest", "component", "keys", TEXT)
+    return copies.groupBy("tile").applyInArrow(link, f"{ID_L} binary, {ID_R} binary")
 
 
 def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:

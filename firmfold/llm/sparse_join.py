@@ -16,7 +16,12 @@ _BITS_PER_KEY = 32
 
 
 def join_sparse(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, keys_like: DataFrame
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    keys_like: DataFrame,
 ) -> DataFrame:
     """``join_lookup``, as ``inner``, ``left`` or ``left_anti``, for a lookup that is stored.
 

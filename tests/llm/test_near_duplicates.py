@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,18 +35,27 @@ def test_classes_are_those_of_comparing_every_pair(spark):
     assert_rows(near_duplicate_classes(documents(spark, texts.items()).repartition(3)), expected)
 
 
-def test_a_large_family_fills_small_tiles_and_is_copied_only_a_few_times(spark, monkeypatch):
+@pytest.fixture
+def tile_sizes(spark, monkeypatch):
+    """Makes a cell hold 50 texts, and is filled with the sizes of the tiles that are verified."""
     sizes, verify = [], similar_texts._verify
 
     def watched(dealt, similarity):
-        sizes.extend(size for _, size in tuples(dealt.groupBy("tile").count()))
+        sizes.extend(Counter(tuples(dealt.select(F.explode("tiles")))).values())
         return verify(dealt, similarity)
 
     monkeypatch.setattr(similar_texts, "_verify", watched)
-    family = documents(spark, ((n, edited(prose(1, 200), n, 1)) for n in range(1_500)))
     with configured(spark, {CELL_BYTES.setting: 200_000}):
-        assert_rows(near_duplicate_classes(family).groupBy("class_id").count(), [(0, 1_500)])
-    assert max(sizes) <= 150 and sum(sizes) <= 3 * 1_500
+        yield sizes
+
+
+def test_neither_a_large_family_nor_a_much_quoted_passage_costs_all_pairs(spark, tile_sizes):
+    family = [edited(prose(1, 200), n, 1) for n in range(1_500)]
+    quoting = [f"{prose('passage', 100)} {prose(('own', n), 30)}" for n in range(1_500)]
+    texts = [*family, *quoting, *(f"{text} indeed" for text in quoting[:100])]
+    classes = near_duplicate_classes(documents(spark, enumerate(texts))).drop("is_duplicate")
+    assert_rows(classes, enumerate([*[0] * 1_500, *range(1_500, 3_000), *range(1_500, 1_600)]))
+    assert max(tile_sizes) <= 150 and sum(tile_sizes) <= 3 * len(texts)
 
 
 def test_a_hot_key_is_spread_over_tasks_and_lone_keys_go(spark):
