@@ -15,7 +15,10 @@ from firmfold.limits import KEY_ROWS
 
 # Bounds the broadcast table of salts. A key outside it holds under 1/250,000 of the rows.
 _MAX_HOT_KEYS = 250_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+
+# The sampled rows that stand for a key at the limit, and the fewest that say anything about a key.
+_SAMPLED_AT_LIMIT, _FEWEST_SAMPLED = 400, 12
+
 _HOT_KEY, _SALTS, _SALT = "_firmfold_hot_key", "_firmfold_salts", "_firmfold_salt"
 
 
@@ -75,13 +78,15 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hash of each key with too many rows for one task, and its number of salts."""
+    """The hash and the salts of each key beyond the limit, or beyond a partition's fair share."""
     limit = KEY_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias(_HOT_KEY)).count()
+    fair_share = F.greatest(sizes.agg(F.sum("count")).scalar() / partitions, F.lit(_FEWEST_SAMPLED))
+    salts = F.ceil(2 * F.col("count") / F.least(fair_share, F.lit(limit * fraction)))
     heaviest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys))
-        .agg(F.ceil(2 * F.count("*") / fraction / limit).alias(_SALTS))
+        sizes.select(_HOT_KEY, salts.alias(_SALTS))
         .where(F.col(_SALTS) > 2)
         .orderBy(F.desc(_SALTS))
         .take(_MAX_HOT_KEYS)

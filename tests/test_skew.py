@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmfold.columns import ID, ID_L, ID_R
 from firmfold.joins.skew import join_both_ends, join_lookup
 from firmfold.joins.tiles import TILE, Reach, Tiling, all_pairs, join_blocks
-from firmfold.limits import MAX_PAIRS, TILE_ROWS
+from firmfold.limits import KEY_ROWS, MAX_PAIRS, TILE_ROWS
 from tests.support.results import assert_rows, tuples
 from tests.support.sessions import configured, plan_of
 
@@ -54,6 +54,13 @@ def test_the_rows_of_a_hot_key_reach_many_tasks(spark, columns):
         assert largest_share_of_a_task(join_lookup(rows, sizes, ["key"])) < 0.3
 
 
+def test_a_key_within_the_limit_is_split_if_it_outweighs_a_partition(spark):
+    rows = skewed(spark, 20_000)
+    with configured(spark, {**_ONE_TASK_PER_PARTITION, KEY_ROWS.setting: 20_000}):
+        sizes = rows.groupBy("key").count()
+        assert largest_share_of_a_task(join_lookup(rows, sizes, ["key"])) < 0.3
+
+
 def test_thousands_of_hot_keys_are_all_split_and_each_only_as_far_as_it_needs(spark):
     rows = spark.range(90_000).selectExpr("id", "if(id < 60000, id div 40, -1) AS key")
     with configured(spark, _ONE_TASK_PER_PARTITION):
@@ -67,14 +74,11 @@ def test_thousands_of_hot_keys_are_all_split_and_each_only_as_far_as_it_needs(sp
 def test_tiles_beyond_the_reach_of_a_row_get_no_copy_and_no_pair_within_it_is_lost(spark, tables):
     rows = spark.range(300).selectExpr(f"id AS {ID}", "if(id % 3 = 0, 20, id % 50) AS length")
     others = rows.where(f"{ID} < 70") if tables == 2 else None
-    whole, pruned = (
-        Tiling(rows, ["0"], others, reach) for reach in (None, Reach("length", "length - 2", "length + 2"))
-    )
+    whole = Tiling(rows, ["0"], others)
+    pruned = Tiling(rows, ["0"], others, Reach("length", "length - 2", "length + 2"))
     assert pruned.placed()[0].count() < 0.5 * whole.placed()[0].count()
-    found, expected = (
-        all_pairs(tiling).where("abs(length_l - length_r) <= 2").select(F.sort_array(F.array(ID_L, ID_R)))
-        for tiling in (pruned, whole)
-    )
+    is_near, ids = "abs(length_l - length_r) <= 2", F.sort_array(F.array(ID_L, ID_R))
+    found, expected = (all_pairs(tiling).where(is_near).select(ids) for tiling in (pruned, whole))
     assert_rows(found, tuples(expected))
 
 
