@@ -189,10 +189,12 @@ def _without_loners(waiting: DataFrame, suspects: DataFrame, similarity: Similar
         suspects.join(crowd, "digest", "left_semi").select(TEXT),
         lambda words: words.list_by_text(*all_shingles(words, similarity.shingle_words)),
     )
-    shared = shared_keys(shingled).groupBy("node").count()
-    own_share = F.expr("(array_size(array_distinct(keys)) - nvl(count, 0)) / array_size(keys)")
-    counted = shingled.join(shared, "node", "left")
-    loners = counted.where(own_share > 1 - similarity.threshold + _TOLERANCE).select("digest")
+    holders = shingled.select(F.explode("keys").alias("key"), "node").groupBy("key")
+    unshared = holders.agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    own = unshared.where("node = last").groupBy("node").count()
+    sizes = shingled.select("node", "digest", F.array_size("keys").alias("size"))
+    is_loner = F.col("count") / F.col("size") > 1 - similarity.threshold + _TOLERANCE
+    loners = sizes.join(own, "node").where(is_loner).select("digest")
     return materialize(waiting.join(crowd.join(loners, "digest"), ["key", "digest"], "left_anti"))
 
 
