@@ -139,7 +139,8 @@ def _anchored_windows(texts: DataFrame, width: int) -> DataFrame:
             columns["start"] = (starts - words.starts[owners]).astype(np.int32)
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(list_windows, "seniority bigint, node bigint, window bigint, start int")
+    schema = "seniority bigint, checksum bigint, window bigint, start int"
+    return texts.mapInArrow(list_windows, schema)
 
 
 def _shorten(texts: pa.Array, cuts: pa.Array) -> pa.Array:
