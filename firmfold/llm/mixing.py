@@ -39,6 +39,7 @@ _RANKS = 1 << 62
 _MAX_BINS = 1_024
 _MAX_TOP_UPS = 16
 _BLOCKS_PER_SHARD = 256
+_MAX_TASKS = 200_000
 
 # NumPy draws from fewer than a billion items; larger mixes get larger blocks.
 _MAX_BLOCKS = 900_000_000
@@ -142,7 +143,8 @@ def draw_mix(
         .withColumn("block", F.expr("first + pmod(xxhash64(rank, epoch), blocks)"))
     )
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("epoch", "rank", "shard"))
-    placed = drawn.join(materialize(_block_shards(spark, blocks, shards, plan.seed)), "block")
+    dealt = drawn.join(materialize(_block_shards(spark, blocks, shards, plan.seed)), "block")
+    placed = dealt.repartitionById(min(shards, _MAX_TASKS), "shard")
     position = (F.row_number().over(shuffled) - 1).alias("position")
     return placed.select("document.*", "epoch", "shard", position)
 
