@@ -29,8 +29,8 @@ from firmfold.storage.scratch import materialize
 
 Source = str | None
 
-# Documents around the end of a source's partial pass that one task may hold.
-BOUNDARY_ROWS = Limit("spark.firmfold.llm.boundaryRows", 8_192)
+# Documents to which the end of a source's partial pass is narrowed before one task settles it.
+BOUNDARY_ROWS = Limit("spark.firmfold.llm.boundaryRows", 128)
 
 # The plan has a row for each source and is broadcast, so more sources than this are refused.
 MAX_SOURCES = 100_000
@@ -236,7 +236,10 @@ def _narrow(ranked: DataFrame, boundaries: dict[Source, _Boundary]) -> dict[Sour
 
 
 def _end_passes(ranked: DataFrame, boundaries: Mapping[Source, _Boundary]) -> list[tuple]:
-    """Take documents by rank while they fit, then fill the gap with the largest that still do."""
+    """Take documents by rank while they fit, then fill the gap with the largest that still do.
+
+    The range is doubled, so that there are documents to choose from wherever in it the pass ends.
+    """
 
     def end_pass(near: pa.Table) -> pa.Table:
         near = near.sort_by("rank")
@@ -246,7 +249,11 @@ def _end_passes(ranked: DataFrame, boundaries: Mapping[Source, _Boundary]) -> li
         top_ups = pa.array([ranks[chosen]], pa.list_(pa.int64()))
         return pa.table({"source": near["source"][:1], "rank": [ranks[taken]], "top_ups": top_ups})
 
-    near = _within(ranked, boundaries).groupBy("source", "wanted", "rank")
+    doubled = {
+        source: each._replace(high=min(2 * each.high - each.low, _RANKS))
+        for source, each in boundaries.items()
+    }
+    near = _within(ranked, doubled).groupBy("source", "wanted", "rank")
     by_source = near.agg(F.sum("size").alias("size")).groupBy("source")
     ends = by_source.applyInArrow(end_pass, "source string, rank bigint, top_ups array<bigint>")
     return ends.collect()
