@@ -13,7 +13,14 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_SETTINGS_WHILE_STORING = {
+    # A table takes the place of the shuffles that made it. Unless they are released at once, they
+    # fill the executors' disks until some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over, all outside the heap that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -48,18 +55,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a scan of it.
-
-    The table takes the place of the shuffles that made it, so Spark is told to release those at
-    once. They would otherwise fill the executors' disks until some later garbage collection.
-    """
+    """Write a new Parquet table and return a scan of it."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {key: settings.get(key) for key in _SETTINGS_WHILE_STORING}
     try:
+        for key, value in _SETTINGS_WHILE_STORING.items():
+            settings.set(key, value)
         rows.write.parquet(path)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            settings.set(key, value)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
