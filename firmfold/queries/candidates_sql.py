@@ -99,7 +99,8 @@ SETTINGS_COST_CHECK = statement(
     """SELECT *,
         coalesce(total_pairs / (SELECT nullif(count(*) * (count(*) - 1) // 2, 0) FROM mentions), 0)
             AS total_share,
-        total_share < 1e-2 AS under_one_percent
+        total_pairs * 200 < (SELECT greatest(count(*) * (count(*) - 1), 1) FROM mentions)
+            AS under_one_percent
     FROM totals""",
 )
 

@@ -1,5 +1,6 @@
 """Each estimate stays within its stated error of the exact figure."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, COUNTRY_L, ID, MENTION_ID, NAME, NAME_L, NAME_R
@@ -64,11 +65,13 @@ def test_the_level_forecast_is_close_to_grading_every_pair(spark, large_tables):
         assert abs(estimate - exact[gamma,]) <= 0.05 * exact[gamma,] + 0.0005 * all_pairs
 
 
-def test_most_similar_names_with_another_start_are_found(spark, large_tables):
-    names = materialize(mentioned_names(spark, large_tables).withColumn(ID, F.col(NAME)))
+@pytest.mark.parametrize("tables", ["sample_tables", "large_tables"])
+def test_most_similar_names_with_another_start_are_found(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    names = materialize(mentioned_names(spark, data_dir).withColumn(ID, F.col(NAME)))
     close = graded_pairs(names, [COUNTRY_RULE], [NAME_COMPARISON], [(6,)])
     pairs = tuples(close.select(COUNTRY_L, NAME_L, NAME_R))
     wanted = {(country, a, b) for country, a, b in pairs if a[:2] != b[:2]}
-    found = {row[:3] for row in tuples(estimates.approx_similar_names(spark, large_tables))}
+    found = {row[:3] for row in tuples(estimates.approx_similar_names(spark, data_dir))}
     assert found <= wanted
     assert len(found) >= 0.9 * len(wanted) > 0

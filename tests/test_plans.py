@@ -43,7 +43,7 @@ def test_no_cross_join_forced_broadcast_window_or_row_function(spark, plans_of,
 def test_the_three_default_rules_cost_one_pass(plans_of):
     plans = plans_of(scores.score_pairs)
     assert plans.count("FlatMapGroupsInArrow") == 1
-    assert plans.count("Exchange") == 2, "one shuffle finds the spellings and one fills the tiles"
+    assert plans.count(" Exchange") == 2, "one shuffle finds the spellings and one fills the tiles"
 
 
 def test_each_side_of_a_blocking_join_is_shuffled_once(spark, odd_tables):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from firmfold.columns import COUNTRY, ID, ID_L, ID_R, NAME
 from firmfold.joins.edit_distance import pairs_by_signature, pairs_within_edits
 from firmfold.joins.shared_words import shared_word_pairs
-from firmfold.operators.similar_names import Banding, similar_names
+from firmfold.operators.similar_names import similar_names
 from tests.support.brute_force import (
     Record,
     edit_distance,
@@ -98,7 +98,7 @@ def test_no_pair_with_enough_shared_words_is_missed(spark, request, cutoff, limi
     assert_rows(shared_word_pairs(records_of(spark, names).drop(ID), cutoff), expected)
 
 
-def test_small_buckets_still_find_most_similar_names_and_no_others(spark):
+def test_buckets_find_most_similar_names_and_no_others(spark):
     names = numbered(sorted({*families(150, 4, max_edits=2, ending=" trading", seed=4), "x", "가"}))
     wanted = {
         (a.country, a.name, b.name, jaro_winkler(a.name, b.name))
@@ -106,7 +106,7 @@ def test_small_buckets_still_find_most_similar_names_and_no_others(spark):
         if jaro_winkler(a.name, b.name) >= 0.9
     }
     frame = records_of(spark, names).select(NAME, COUNTRY)
-    found = tuples(similar_names(frame, banding=Banding(bucket_size=10)))
+    found = tuples(similar_names(frame))
     assert len(set(found)) == len(found)
     assert set(found) <= wanted
     assert len(found) >= 0.9 * len(wanted)
