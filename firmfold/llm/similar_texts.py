@@ -6,13 +6,14 @@ a tile compares only those that collide and are not yet connected, and returns a
 
 1. A text's *home* is the least text that it collides with, so a family of copies shares one home.
    Small homes are packed into tiles. A large one is dealt over several, every text to two of them,
-   which connects even a third of the corpus at twice its size.
+   which connects even a third of the corpus at twice its size. Large homes that share a bucket
+   send one envoy each to a tile of that bucket.
 2. A bucket is *open* if it still spans several components that have not all met. Only its texts
    outside the largest component need to meet the others, in one tile for each two cells of texts.
 
 The second step is quadratic in texts that collide without being similar. A passage that countless
-texts quote would make it so, but each of those has words of its own. So a crowded bucket first
-loses its *loners*: texts with too many shingles that no other has to be similar to any.
+texts quote or rewrite would make it so, but each of those has words of its own. So an open bucket
+first loses its *loners*: texts with too many shingles that no other has to be similar to any.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from firmfold.columns import ID_L, ID_R
@@ -49,9 +50,6 @@ CELL_BYTES = Limit("spark.firmfold.llm.cellBytes", 1_000_000)
 # A short text counts as this long, which also bounds the number of texts in a tile.
 _LEAST_LOAD = 4_000
 
-# Each outsider may cost its bucket one more copy; beyond this many, counting shingles is cheaper.
-_CROWD = 16
-
 _TOLERANCE = 1e-9
 
 
@@ -146,8 +144,21 @@ def _band_keys(similarity: Similarity, bands: Bands, words: Words) -> pa.ListArr
 
 
 def _home_tiles(at_home: DataFrame) -> DataFrame:
-    tiles = F.array_distinct(F.array_compact(F.array("cell", "second_cell")))
-    return at_home.withColumns({"component": F.col("digest"), "tiles": tiles})
+    own_cells = F.array_distinct(F.array_compact(F.array("cell", "second_cell")))
+    dealt = at_home.withColumn("tiles", own_cells)
+    envoys = materialize(
+        at_home.where("pieces IS NOT NULL")
+        .select("digest", "home", F.explode("keys").alias("key"))
+        .groupBy("key", "home")
+        .agg(F.min_by("digest", F.xxhash64("key", "digest")).alias("digest"))
+        .withColumn("homes", F.count("*").over(Window.partitionBy("key")))
+        .where("homes > 1")
+        .groupBy("digest")
+        .agg(F.collect_list("key").alias("tiles"))
+    )
+    if not envoys.isEmpty():
+        dealt = dealt.unionByName(at_home.join(envoys, "digest"))
+    return dealt.withColumn("component", F.col("digest"))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -157,45 +168,66 @@ def _components(links: DataFrame) -> DataFrame:
 def _open_buckets(at_home: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of each open bucket, and whether they lie outside its largest component.
 
-    Texts of one undivided home have ``met``. A large component becomes a home of its own, so that a
-    few outsiders don't sit in all of its cells.
+    Texts of one undivided home have ``met``. A member's new home is the largest component that it
+    collides with. If that fills several cells, its outsiders get a home apart, for each cell that
+    holds one of them costs a copy of the whole component.
     """
     texts = materialize(_with_component(at_home, classes))
     bulks = texts.groupBy("component").agg(F.sum("load").alias("bulk"))
-    is_large = F.col("bulk") > CELL_BYTES.of(texts.sparkSession)
-    label = F.xxhash64("component")
-    members = materialize(
-        join_lookup(texts, bulks, ["component"])
-        .withColumn("met", F.expr("if(pieces IS NULL, home, xxhash64(digest))"))
-        .withColumn("home", F.when(is_large, label).otherwise(F.col("home")))
-    ).withColumn("key", F.explode("keys"))
-
-    is_open = (F.min(label) < F.max(label)) & (F.min("met") < F.max("met"))
-    largest = F.max_by(label, "bulk").alias("largest")
-    buckets = members.groupBy("key").agg(largest, is_open.alias("is_open"))
-    waiting = join_lookup(members, materialize(buckets.where("is_open")), ["key"])
-    is_outsider = (label != F.col("largest")).alias("is_outsider")
-    return waiting.select("key", "digest", "component", "home", "load", is_outsider)
+    members = materialize(join_lookup(texts, bulks, ["component"])).selectExpr(
+        "digest",
+        "component",
+        "load",
+        "struct(bulk, xxhash64(component) AS label) AS own",
+        "if(pieces IS NULL, home, xxhash64(digest)) AS met",
+        "explode(keys) AS key",
+    )
+    is_open = F.expr("min(own) < max(own) AND min(met) < max(met)").alias("is_open")
+    buckets = members.groupBy("key").agg(F.max("own").alias("largest"), is_open)
+
+    nearby = F.max("largest").over(Window.partitionBy("digest"))
+    is_apart = (F.col("own") != nearby) & (nearby["bulk"] > CELL_BYTES.of(texts.sparkSession))
+    return join_lookup(members, materialize(buckets.where("is_open")), ["key"]).select(
+        "key",
+        "digest",
+        "component",
+        "load",
+        F.xxhash64(nearby, is_apart).alias("home"),
+        (F.col("own") != F.col("largest")).alias("is_outsider"),
+    )
 
 
 def _without_loners(waiting: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """No similarity exceeds the share of a text's shingles, repeats counted, that others have."""
-    outsiders = waiting.where("is_outsider").groupBy("key").count()
-    crowded = materialize(outsiders.where(F.col("count") > _CROWD))
-    if crowded.isEmpty():
-        return waiting
-    crowd = materialize(join_lookup(waiting, crowded, ["key"]).select("key", "digest"))
+    """Leave out the members whose best conceivable partner in their bucket is too far off.
+
+    At best a partner has all of a text's shingles but its ``own``. If even the smallest text of the
+    bucket has more than those, the ``surplus`` counts against the pair, though repeats may thin it.
+    """
+    texts = suspects.join(waiting, "digest", "left_semi")
+    members = materialize(waiting.join(_shingle_counts(texts, similarity.shingle_words), "digest"))
+    buckets = members.groupBy("key").agg(
+        F.min("kinds").alias("fewest"), F.max(F.expr("1 + log1p(size - kinds)")).alias("heaviest")
+    )
+    at_best = F.expr("coalesce((size - own) / (size + surplus), 1)")
+    return materialize(
+        join_lookup(members, buckets, ["key"])
+        .withColumn("surplus", F.expr("greatest(fewest - (kinds - own), 0) / heaviest"))
+        .where(at_best >= similarity.threshold - _TOLERANCE)
+        .select(waiting.columns)
+    )
+
+
+def _shingle_counts(texts: DataFrame, width: int) -> DataFrame:
+    """Each text's shingles: all (``size``), distinct (``kinds``), and in no other (``own``)."""
     shingled = sketch_texts(
-        suspects.join(crowd, "digest", "left_semi").select(TEXT),
-        lambda words: words.list_by_text(*all_shingles(words, similarity.shingle_words)),
+        texts.select(TEXT), lambda words: words.list_by_text(*all_shingles(words, width))
     )
     holders = shingled.select(F.explode("keys").alias("key"), "node").groupBy("key")
-    unshared = holders.agg(F.min("node").alias("node"), F.max("node").alias("last"))
-    own = unshared.where("node = last").groupBy("node").count()
-    sizes = shingled.select("node", "digest", F.array_size("keys").alias("size"))
-    is_loner = F.col("count") / F.col("size") > 1 - similarity.threshold + _TOLERANCE
-    loners = sizes.join(own, "node").where(is_loner).select("digest")
-    return materialize(waiting.join(crowd.join(loners, "digest"), ["key", "digest"], "left_anti"))
+    spans = holders.agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    unshared = spans.where("node = last").groupBy("node").agg(F.count("*").alias("own"))
+    sizes = "array_size(keys) AS size", "array_size(array_distinct(keys)) AS kinds"
+    counted = shingled.selectExpr("node", "digest", *sizes).join(unshared, "node", "left")
+    return counted.fillna({"own": 0})
 
 
 def _visits(waiting: DataFrame) -> DataFrame:

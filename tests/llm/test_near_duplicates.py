@@ -49,12 +49,18 @@ def tile_sizes(spark, monkeypatch):
         yield sizes
 
 
-def test_neither_a_large_family_nor_a_much_quoted_passage_costs_all_pairs(spark, tile_sizes):
-    family = [edited(prose(1, 200), n, 1) for n in range(1_500)]
+def test_no_large_family_rewritten_text_or_much_quoted_passage_costs_all_pairs(spark, tile_sizes):
+    words = prose(1, 200).split()
+    family = [edited(" ".join(words), n, 1) for n in range(1_500)]
     quoting = [f"{prose('passage', 100)} {prose(('own', n), 30)}" for n in range(1_500)]
     texts = [*family, *quoting, *(f"{text} indeed" for text in quoting[:100])]
+    texts += [
+        " ".join(f"new{n}" if at % 25 == 5 + n % 15 else word for at, word in enumerate(words))
+        for n in range(1_000)
+    ]
     classes = near_duplicate_classes(documents(spark, enumerate(texts))).drop("is_duplicate")
-    assert_rows(classes, enumerate([*[0] * 1_500, *range(1_500, 3_000), *range(1_500, 1_600)]))
+    expected = [*[0] * 1_500, *range(1_500, 3_000), *range(1_500, 1_600), *range(3_100, 4_100)]
+    assert_rows(classes, enumerate(expected))
     assert max(tile_sizes) <= 150 and sum(tile_sizes) <= 3 * len(texts)
 
 
