@@ -23,10 +23,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.columns import ID_L, ID_R
+from firmfold.functions.arithmetic import total
 from firmfold.graph.components import connected_components
 from firmfold.joins.skew import join_lookup
 from firmfold.limits import Limit
@@ -76,11 +77,9 @@ class _Cells:
     """Cells of bounded load for texts by their ``home``: small homes packed, large ones split."""
 
     def __init__(self, texts: DataFrame):
-        limit, seen = CELL_BYTES.of(texts.sparkSession), Observation()
-        homes = texts.groupBy("home").agg((F.sum("load") / limit).alias("cells"))
-        large = homes.observe(seen, F.sum("cells").alias("cells")).where("cells > 1")
-        self._split = materialize(large.select("home", F.ceil("cells").alias("pieces")))
-        self._packs = int(2 * (seen.get.get("cells") or 0)) + 1
+        pieces = F.ceil(total("load") / CELL_BYTES.of(texts.sparkSession)).alias("pieces")
+        self._split = materialize(texts.groupBy("home").agg(pieces).where("pieces > 1"))
+        self._packs = max(2 * texts.agg(pieces).first()[0] - 1, 1)
 
     def place(self, texts: DataFrame) -> DataFrame:
         """Add each text's ``cell`` and, if its home is split, a ``second_cell`` drawn anew."""
