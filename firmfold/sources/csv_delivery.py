@@ -6,11 +6,12 @@ gives them. The lowest line of a file is its header.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, ID, NAME, REQUIRED_COLUMNS
 from firmfold.conditions import names_mentioned
+from firmfold.functions.arithmetic import total
 from firmfold.joins.skew import join_lookup
 from firmfold.operators.cleaning import normalise
 from firmfold.settings import DEFAULT_SETTINGS, Settings
@@ -72,17 +73,23 @@ def load_delivery(
     unread = F.when(is_malformed, F.col(TEXT)).alias(TEXT)
     parsed = _classified(lines, located).select(FILE, LINE, "kind", *values, unread)
     is_readable = F.col("kind").isin("complete", "short")
-    is_usable, seen = is_readable & (F.col(NAME) != "") & (F.col(COUNTRY) != ""), Observation()
-    in_run = Window.partitionBy(FILE, "run").orderBy(LINE)
+    is_usable = is_readable & (F.col(NAME) != "") & (F.col(COUNTRY) != "")
     parsed = materialize(
         normalise(parsed)
         .withColumn("run", F.expr(f"{LINE} div {_LINES_PER_RUN}"))
-        .withColumn(ID, F.count_if(is_readable).over(in_run))
-        .observe(seen, F.count_if(is_usable).alias("usable"), F.count(TEXT).alias("malformed"))
+        .withColumn(ID, F.count_if(is_readable).over(Window.partitionBy(FILE, "run").orderBy(LINE)))
     )
 
+    counted = {"readable": is_readable, "usable": is_usable, "malformed": is_malformed}
+    runs = materialize(
+        parsed.groupBy(FILE, "run")
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+        .withColumn("so_far", F.sum("readable").over(Window.orderBy(FILE, "run")))
+    )
+    record_count, malformed_count = runs.agg(total("usable"), total("malformed")).first()
+    offsets = runs.selectExpr(FILE, "run", "so_far - readable AS offset")
     usable = (
-        join_lookup(parsed.where(is_usable), materialize(_run_offsets(parsed)), [FILE, "run"])
+        join_lookup(parsed.where(is_usable), offsets, [FILE, "run"])
         .withColumn(ID, F.col("offset") + F.col(ID) - 1)
         .drop("kind", TEXT, "run", "offset")
     )
@@ -91,18 +98,11 @@ def load_delivery(
         malformed=parsed.where(is_malformed).select(FILE, LINE, TEXT),
         accepted=headers.where(is_accepted).select(FILE),
         refused=headers.where(~is_accepted).select(FILE, "missing_columns"),
-        record_count=seen.get.get("usable", 0),
-        malformed_count=seen.get.get("malformed", 0),
+        record_count=record_count,
+        malformed_count=malformed_count,
     )
 
 
-def _run_offsets(counted: DataFrame) -> DataFrame:
-    """For each run of lines, the ``offset``: the readable records of all runs before it."""
-    so_far = F.sum("records").over(Window.orderBy(FILE, "run"))
-    runs = counted.groupBy(FILE, "run").agg(F.max(ID).alias("records"))
-    return runs.select(FILE, "run", (so_far - F.col("records")).alias("offset"))
-
-
 def _columns_to_load(headers: DataFrame, settings: Settings) -> list[str]:
     """The required columns, and the other names in the settings that some file has."""
     mentioned = names_mentioned(settings.blocking_rules, settings.comparisons)

@@ -8,7 +8,7 @@ Only a line with an odd run of quotes can open or close a field. Three flags of
 all that matters about it, so the quote state is worked out on those flags and without the texts.
 """
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmfold.joins.skew import join_lookup
@@ -41,13 +41,11 @@ def read_csv_lines(spark: SparkSession, path: str, header_on_first_line: bool =
 
     header_on_first_line: don't skip blank lines in front of the header.
     """
-    seen = Observation()
-    may_continue = F.count_if(F.col(TEXT).contains('"') & F.col(TEXT).rlike(_LEAVES_OPEN))
-    placed = materialize(_physical_lines(spark, path).observe(seen, may_continue.alias("openings")))
+    placed = materialize(_physical_lines(spark, path))
     splits = materialize(_splits(placed, header_on_first_line))
     lines = join_lookup(placed, splits, [FILE, "split"]).selectExpr("*", f"position + shift {LINE}")
     records = lines.where(f"{LINE} >= header").withColumn(IS_HEADER, F.expr(f"{LINE} = header"))
-    if seen.get.get("openings"):
+    if not splits.where("leaves_open").isEmpty():
         records = _join_continued_lines(records, materialize(_continued_lines(lines)))
     return records.select(FILE, LINE, _without_line_end(F.col(TEXT)).alias(TEXT), IS_HEADER)
 
@@ -71,7 +69,8 @@ def _splits(placed: DataFrame, header_on_first_line: bool) -> DataFrame:
     """What each split needs to know of the others. Only one row per split enters the windows.
 
     That is the ``shift`` from positions to line numbers, the line of the file's ``header``, and the
-    last line before the split that is sure to begin a record, its ``fresh_start``.
+    last line before the split that is sure to begin a record, its ``fresh_start``. If no split
+    ``leaves_open`` a field at the end of some line, all records are single lines.
     """
     in_file = Window.partitionBy(FILE).orderBy("split")
     before = in_file.rowsBetween(Window.unboundedPreceding, -1)
@@ -84,12 +83,14 @@ def _splits(placed: DataFrame, header_on_first_line: bool) -> DataFrame:
             F.max("position").alias("last"),
             F.min(F.when(may_be_header, F.col("position"))).alias("header"),
             F.max(F.when(_is_fresh_start(), F.col("position"))).alias("fresh_start"),
+            F.max(_is_mark() & F.col(TEXT).rlike(_LEAVES_OPEN)).alias("leaves_open"),
         )
         .withColumn("shift", F.sum("lines").over(in_file) - F.col("last"))
         .select(
             FILE,
             "split",
             "shift",
+            "leaves_open",
             F.coalesce(F.min(F.expr("header + shift")).over(anywhere), F.lit(1)).alias("header"),
             F.max(F.expr("fresh_start + shift")).over(before).alias("fresh_start"),
         )
