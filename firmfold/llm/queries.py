@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmfold.functions.rows import small_table
+from firmfold.joins.skew import join_lookup
 from firmfold.llm import mixing, search
 from firmfold.llm.corpus import DOC_ID, TEXT
 from firmfold.llm.decontamination import find_leaks
@@ -122,9 +123,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     number = F.regexp_extract(path_of(F.col("url")), r"/([0-9]+)(/|\.html?)?$", 1)
     shown = pages.select("url", number.try_cast("bigint").alias(DOC_ID)).dropna()
-    outcomes = shown.join(read_table(spark, data_dir, "labels"), DOC_ID).select(
-        shown["url"], F.expr("toxic = 1 OR quality = 0").alias("is_bad")
-    )
+    is_bad = F.expr("toxic = 1 OR quality = 0").alias("is_bad")
+    labels = read_table(spark, data_dir, "labels").select(DOC_ID, is_bad)
+    outcomes = join_lookup(shown, labels, [DOC_ID])
     return judge_urls(pages, outcomes, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "bad_share", "bad_share_bound"
     )

@@ -99,10 +99,14 @@ def _pieces(vectors: DataFrame, least_weights: int) -> int:
 
 
 def _deal(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row into one piece of its own side, once for every piece of the other side."""
+    """Put each row into one piece of its own side, once for every piece of the other side.
+
+    The partition number spreads even rows that are copies of each other.
+    """
+    draw = F.xxhash64("vec_id", F.spark_partition_id())
     return vectors.select(
         "*",
-        F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own),
+        F.pmod(draw, F.lit(own_count)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
     )
 
