@@ -234,7 +234,8 @@ def _visits(waiting: DataFrame) -> DataFrame:
 
     Outsiders visit every cell of their bucket; the others only the cells that hold an outsider.
     """
-    waiting = _Cells(waiting.select("digest", "home", "load").distinct()).place(waiting)
+    cells = _Cells(waiting.select("digest", "home", "load").distinct())
+    waiting = materialize(cells.place(waiting).drop("home", "load", "pieces", "second_cell"))
     hosts = waiting.selectExpr(
         "key", "cell AS host", "explode(array(true, NOT is_outsider)) AS is_outsider"
     ).distinct()
