@@ -39,6 +39,7 @@ FAN_IN = Limit("spark.firmfold.llm.wrapperFanIn", 2_048)
 _MAX_WRAPPER_NODES = 4_000
 
 _WRAPPERS_PER_BATCH = 256
+_TOKENS_PER_BATCH = 400_000
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -84,19 +85,29 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One literal wrapper for the pages of a batch that agree in host and token stream."""
-    for batch in filter(len, batches):
-        summed: dict[tuple[str, str], tuple[int, list[Slot]]] = {}
+    """One literal wrapper for a task's pages that agree in host and token stream."""
+    summed: dict[tuple[str, str], tuple[int, list[Slot]]] = {}
+    held_tokens = 0
+    for batch in batches:
         for host, source in zip(batch["host"].to_pylist(), batch["html"]):
             page = read_page(source.as_py())
             key, slots = (host, " ".join(page.tokens)), slots_of(page)
             pages, earlier = summed.get(key, (0, None))
             summed[key] = pages + 1, list(map(Slot.merged, earlier, slots)) if pages else slots
-        rows = [
-            (host, stream, pages, to_json(literal(stream.split(), _texts(slots))))
-            for (host, stream), (pages, slots) in summed.items()
-        ]
-        yield pa.record_batch(list(map(list, zip(*rows))), ["host", "stream", "pages", "wrapper"])
+            held_tokens += 0 if pages else len(page.tokens) + 1
+            if held_tokens >= _TOKENS_PER_BATCH:
+                yield _as_batch(summed)
+                summed, held_tokens = {}, 0
+    if summed:
+        yield _as_batch(summed)
+
+
+def _as_batch(summed: dict[tuple[str, str], tuple[int, list[Slot]]]) -> pa.RecordBatch:
+    rows = [
+        (host, stream, pages, to_json(literal(stream.split(), _texts(slots))))
+        for (host, stream), (pages, slots) in summed.items()
+    ]
+    return pa.record_batch(list(map(list, zip(*rows))), ["host", "stream", "pages", "wrapper"])
 
 
 def _texts(slots: Iterable[Slot]) -> Iterator[Node]:
