@@ -1,14 +1,13 @@
 """Exact top-k search by inner product, exhaustive and term at a time.
 
 Queries are cut into blocks and candidates into shards, both of bounded size, and every block meets
-every shard. There the shard is inverted; each term of the queries adds its weighted postings into
-a dense array of scores; and a partial selection keeps k candidates for each query. Only those are
+every shard. There the shard is inverted; each term of a query adds its weighted postings into a
+dense array of scores; and a partial selection keeps k candidates for each query. Only those are
 shuffled and merged. Integer arithmetic makes the scores, and so the ties, exact.
 """
 
 import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +22,11 @@ SHARD_WEIGHTS = Limit("spark.firmfold.llm.shardWeights", 2_000_000)
 
 # A short vector counts as this many weights, which also bounds the rows of a shard.
 _LEAST_WEIGHTS = 32
-_QUERIES_AT_ONCE = 32
-_LONG = np.iinfo(np.int64)
 
+# A term that this share of a shard has is stored with zeros for the rest, and added in one sweep.
+_DENSE_SHARE = 0.25
 
-class _Postings(NamedTuple):
-    """The non-zero weights of several vectors, ordered by term."""
-
-    terms: np.ndarray
-    rows: np.ndarray
-    weights: np.ndarray
+_INT, _LONG = np.iinfo(np.int32), np.iinfo(np.int64)
 
 
 def quantized_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -69,12 +63,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    queries, candidates = (
-        side.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("map<bigint, bigint>"))
-        .dropna()
-        .withColumn("vector", F.map_entries("vector"))
-        for side in (queries, candidates)
-    )
+    queries, candidates = _as_lists(queries), _as_lists(candidates)
     blocks, shards = _pieces(queries, max(k, _LEAST_WEIGHTS)), _pieces(candidates, _LEAST_WEIGHTS)
     shards = max(shards, queries.sparkSession.sparkContext.defaultParallelism // blocks)
 
@@ -93,61 +82,90 @@ def top_k(
     )
 
 
+def _as_lists(vectors: DataFrame) -> DataFrame:
+    typed = vectors.select(
+        F.col("vec_id").cast("bigint"), F.col("vector").cast("map<bigint, bigint>")
+    )
+    lists = "map_keys(vector) AS terms", "map_values(vector) AS weights"
+    return typed.dropna(subset="vec_id").selectExpr("vec_id", *lists)
+
+
 def _pieces(vectors: DataFrame, least_weights: int) -> int:
-    weights = vectors.agg(F.sum(F.greatest(F.size("vector"), F.lit(least_weights)))).first()[0]
+    weights = vectors.agg(F.sum(F.greatest(F.size("terms"), F.lit(least_weights)))).first()[0]
     return math.ceil((weights or 1) / SHARD_WEIGHTS.of(vectors.sparkSession))
 
 
 def _deal(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
     """Put each row into one piece of its own side, once for every piece of the other side.
 
-    The partition number spreads even rows that are copies of each other.
+    The partition number spreads even rows that are copies of each other. A null vector is dealt to
+    no piece; a filter for it would be pushed down and compute every vector a second time.
     """
     draw = F.xxhash64("vec_id", F.spark_partition_id())
+    others = F.when(F.isnotnull("terms"), F.sequence(F.lit(0), F.lit(other_count - 1)))
     return vectors.select(
         "*",
         F.pmod(draw, F.lit(own_count)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
+        F.explode(others).alias(other),
     )
 
 
-def _invert(vectors: pa.Table) -> _Postings:
-    entries = vectors["vector"].combine_chunks()
-    terms, weights = (part.fill_null(0).to_numpy() for part in entries.flatten().flatten())
-    rows, order = pc.list_parent_indices(entries).to_numpy(), np.argsort(terms, kind="stable")
-    return _Postings(terms[order], rows[order], weights[order])
+class _InvertedShard:
+    """For each term, the candidates that have it and their weights."""
+
+    def __init__(self, shard: pa.Table):
+        lists = shard["terms"].combine_chunks()
+        terms, rows = _numbers(lists.flatten()), pc.list_parent_indices(lists).to_numpy()
+        weights, order = _numbers(pc.list_flatten(shard["weights"])), np.argsort(terms)
+        self._size, self._heaviest = len(shard), np.abs(weights.astype(float)).max(initial=1)
+        self._rows, self._weights = rows[order], weights[order].astype(_type_for(self._heaviest))
+        self._terms, counts = np.unique(terms, return_counts=True)
+        self._offsets = np.r_[0, np.cumsum(counts)]
+        self._dense: dict[int, np.ndarray] = {}
+        for place in np.flatnonzero(counts >= _DENSE_SHARE * self._size).tolist():
+            holders, posted = self._postings(place)
+            self._dense[place] = np.zeros(self._size, posted.dtype)
+            self._dense[place][holders] = posted
+
+    def scores(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """One query's inner product with every candidate."""
+        kind = _type_for(np.abs(weights.astype(float)).sum() * self._heaviest)
+        places = np.searchsorted(self._terms, terms)
+        known = (places < np.searchsorted(self._terms, terms, "right")) & (weights != 0)
+        scores = np.zeros(self._size, kind)
+        for place, weight in zip(places[known].tolist(), weights[known].tolist()):
+            holders, posted = self._postings(place)
+            scores[holders] += posted.astype(kind, copy=False) * weight
+        return scores.clip(_LONG.min, _LONG.max).astype(np.int64) if kind is object else scores
+
+    def _postings(self, place: int) -> tuple[np.ndarray | slice, np.ndarray]:
+        if place in self._dense:
+            return slice(None), self._dense[place]
+        listed = slice(self._offsets[place], self._offsets[place + 1])
+        return self._rows[listed], self._weights[listed]
+
+
+def _numbers(values: pa.Array) -> np.ndarray:
+    return (values.fill_null(0) if values.null_count else values).to_numpy()
+
+
+def _type_for(reach: float) -> type:
+    """The narrowest integers that surely hold this size; Python's own where a bigint might not."""
+    return np.int32 if reach < _INT.max else np.int64 if reach < _LONG.max / 2 else object
 
 
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> Iterator[np.ndarray]:
-    if not len(shard):
+    if not (len(block) and len(shard)):
         return
     shard = shard.sort_by("vec_id")
-    ids, index = shard["vec_id"].to_numpy(), _invert(shard)
-    heaviest = np.abs(index.weights.astype(float)).max(initial=0)
-    for first in range(0, len(block), _QUERIES_AT_ONCE):
-        some = block.slice(first, _QUERIES_AT_ONCE)
-        scores = _accumulate(_invert(some), len(some), index, len(ids), heaviest)
-        for query_id, row in zip(some["vec_id"].to_pylist(), scores):
-            allowed = np.flatnonzero(ids != query_id) if skip_own else np.arange(len(ids))
-            best = allowed[_select(row[allowed], k)]
-            yield np.stack([np.full(len(best), query_id), ids[best], row[best]])
-
-
-def _accumulate(
-    asked: _Postings, queries: int, index: _Postings, candidates: int, heaviest: float
-) -> np.ndarray:
-    """All scores, a row for each query. Python's integers step in where a bigint could overflow."""
-    reach = np.bincount(asked.rows, np.abs(asked.weights.astype(float))).max(initial=0) * heaviest
-    kind = np.int64 if reach < _LONG.max / 2 else object
-    terms, term_of = np.unique(asked.terms, return_inverse=True)
-    factors = np.zeros((len(terms), queries), kind)
-    factors[term_of, asked.rows] = asked.weights.astype(kind)
-
-    scores = np.zeros((candidates, queries), kind)
-    starts, ends = (np.searchsorted(index.terms, terms, side) for side in ("left", "right"))
-    for start, end, factor in zip(starts, ends, factors):
-        scores[index.rows[start:end]] += index.weights[start:end, None].astype(kind) * factor
-    return np.clip(scores, _LONG.min, _LONG.max).T.astype(np.int64, order="C")
+    ids, index = shard["vec_id"].to_numpy(), _InvertedShard(shard)
+    for query, terms, weights in zip(block["vec_id"].to_numpy(), block["terms"], block["weights"]):
+        scores = index.scores(_numbers(terms.values), _numbers(weights.values))
+        first_own = ids.searchsorted(query)
+        own = ids.searchsorted(query, "right") - first_own if skip_own else 0
+        best = _select(np.delete(scores, slice(first_own, first_own + own)), k)
+        best += own * (best >= first_own)
+        yield np.stack([np.full(len(best), query), ids[best], scores[best]])
 
 
 def _select(scores: np.ndarray, k: int) -> np.ndarray:

@@ -39,10 +39,26 @@ def test_the_ranking_is_that_of_every_product_with_ties_to_the_smaller_id(spark)
     assert_rows(found, every_product(rows[::4], rows, 7))
 
 
+@pytest.mark.parametrize("heaviest", [3, 20_000, 2**29])
+def test_common_and_rare_terms_add_up_exactly_at_any_size_of_weight(spark, heaviest):
+    chance = random.Random(heaviest)
+
+    def vector() -> dict[int, int]:
+        terms = [0, 1, 2, *chance.sample(range(3, 200), 4)]
+        return {term: chance.randint(-heaviest, heaviest) for term in terms}
+
+    rows = [(n, vector()) for n in range(400)]
+    queries = [*rows[::9], (400, {999: 1}), (401, dict.fromkeys(range(7), heaviest))]
+    rows += [(0, vector()), (0, vector()), (402, queries[-1][1])]
+    found = top_k(vectors_of(spark, queries), vectors_of(spark, rows), 5, skip_own=True)
+    assert_rows(found, every_product(queries, rows, 5))
+
+
 def test_scores_are_exact_beyond_doubles_and_stop_at_the_range_of_a_bigint(spark):
     candidates = vectors_of(spark, [(1, {0: 2**31 + 1}), (2, {0: 2**62}), (3, {0: -(2**62)})])
     found = top_k(vectors_of(spark, [(1, {0: 2**31 + 1})]), candidates)
     assert_rows(found, [(1, 1, 2, 2**63 - 1), (1, 2, 1, (2**31 + 1) ** 2), (1, 3, 3, -(2**63))])
+    assert_rows(top_k(vectors_of(spark, [(1, {0: 0})]), candidates, 1), [(1, 1, 1, 0)])
 
 
 def test_odd_rows_have_defined_results(spark):
