@@ -6,7 +6,7 @@ billions of pairs. A measure is built from a column of values and answers two qu
 two ranges that cannot reach a cut-off. It never rules out a pair that does.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property, reduce
 from itertools import accumulate
 from typing import Protocol
@@ -62,24 +62,25 @@ class Jaro:
         self._texts = Sequences.of_characters(values)
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._texts.measure(left, right, self._of_short_pairs, self._of_one_pair)
-
-    @staticmethod
-    def _of_one_pair(a: str, b: str) -> float:
-        reach = len(b) // 2 - 1
-        free_from, taken = dict.fromkeys(a, 0), []
-        for earliest, character in enumerate(a, -reach):
-            start = free_from[character]
-            found = b.find(character, max(start, earliest), earliest + 2 * reach + 1)
-            if found >= 0:
-                free_from[character] = found + 1
-                taken.append(found)
-        code_points, places = np.frombuffer(b.encode("utf-32-le"), np.int32), np.array(taken, int)
-        out_of_order = np.count_nonzero(code_points[places] != code_points[np.sort(places)])
-        return _jaro_formula(len(taken), out_of_order, len(a), len(b)) if taken else 0.0
+        return self._texts.measure(left, right, self._of_short_pairs, self._of_long_pairs)
+
+    def _of_long_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Each character of ``a`` takes the first free equal one within its window of ``b``."""
+        texts, lengths = self._texts, self._texts.lengths
+        pair, symbols, positions = texts.unfold(a)
+        base, length = texts.first_key(b[pair], symbols), lengths[b][pair]
+        first = texts.ordered.searchsorted(base + np.maximum(positions - length // 2 + 1, 0))
+        after = texts.ordered.searchsorted(base + np.minimum(positions + length // 2, length))
+        offered = _first_free(first, after, np.diff(pair << 32 | symbols, prepend=-1) != 0)
+
+        hit = np.flatnonzero(offered < after)
+        pair, symbols, taken = pair[hit], symbols[hit], texts.ordered[offered[hit]] - base[hit]
+        in_a, in_b = (symbols[np.argsort(pair << 32 | at)] for at in (positions[hit], taken))
+        counts = (np.bincount(each, minlength=len(a)) for each in (pair, pair[in_a != in_b]))
+        return _jaro_formula(*counts, lengths[a], lengths[b])
 
     def _of_short_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The same steps for all pairs at once, with sets of positions of ``b`` as bit masks."""
+        """The same matching, with sets of positions of ``b`` as bit masks."""
         lengths = self._texts.lengths
         longest_first = np.argsort(-lengths[a].astype(np.int8), kind="stable")
         a, b = a[longest_first], b[longest_first]
@@ -176,7 +177,7 @@ class Jaccard:
         return cls(Sequences.of_words(values))
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._sets.measure(left, right, self._of_short_pairs, self._of_one_pair)
+        return self._sets.measure(left, right, self._of_short_pairs, self._of_long_pairs)
 
     def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
         """Jaccard reaches t exactly if the intersection has t / (1 + t) of the two sizes."""
@@ -184,9 +185,13 @@ class Jaccard:
         needed = (np.float32(share * self._sets.lengths[side]) for side in (rows, columns))
         return self._sets.most_shared(rows, columns) >= np.add.outer(*needed)
 
-    @staticmethod
-    def _of_one_pair(a: Sequence[str], b: Sequence[str]) -> float:
-        return len(set(a) & set(b)) / len(set(a) | set(b))
+    def _of_long_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        sets, sizes = self._sets, self._sets.lengths
+        pair, symbols, _ = sets.unfold(a)
+        keys = (sets.first_key(b[pair], each) for each in (symbols, symbols + 1))
+        first, after = map(sets.ordered.searchsorted, keys)
+        shared = np.bincount(pair, after - first)
+        return shared / (sizes[a] + sizes[b] - shared)
 
     def _of_short_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         sizes = self._sets.lengths
@@ -196,6 +201,21 @@ class Jaccard:
         return shared / (sizes[a] + sizes[b] - shared)
 
 
+def _first_free(first: np.ndarray, after: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    """Where each takes the first free item of its range in turn, the item that it is offered.
+
+    Ranges only move on, until one ``is_new``. A turn passes the next free item on through a clamp,
+    and a chain of clamps is again a clamp, so all turns are settled by doubling.
+    """
+    turn = np.arange(len(first))
+    low, high = first - turn, np.where(is_new, first, np.maximum(first, np.roll(after, 1))) - turn
+    step = 1
+    while (low < high).any():
+        chained = [end[:-step].clip(low[step:], high[step:]) for end in (low, high)]
+        (low[step:], high[step:]), step = chained, 2 * step
+    return low + turn
+
+
 def _common_prefix(heads_a: np.ndarray, heads_b: np.ndarray) -> np.ndarray:
     agreeing = ((heads_a == heads_b) & (heads_a > 0)).T
     return sum(accumulate(agreeing, np.logical_and))

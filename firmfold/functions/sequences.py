@@ -1,15 +1,18 @@
 """The texts that one task holds as numpy arrays, and a cheap bound on what any two share."""
 
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-# Texts up to this length are measured many pairs at a time; longer ones pair by pair.
+# The positions of a text up to this length fit one bit mask; longer texts are searched by symbol.
 _SHORT = 64
 
+# Long pairs are measured in groups whose shorter texts have about this many symbols.
+_SYMBOLS_AT_ONCE = 1 << 15
+
 # To bound what two texts share, their symbols are sorted into this many bins, a power of two.
 _BINS = 32
 _MAX_FLAGGED_USES = 4
@@ -25,9 +28,8 @@ class Sequences:
     The symbols of all texts lie in one array, and ``owners`` tells the text of each.
     """
 
-    def __init__(self, texts: Sequence[Sequence[str]], owners: np.ndarray, symbols: np.ndarray):
-        self.texts = texts
-        self.lengths = np.bincount(owners, minlength=len(texts))
+    def __init__(self, count: int, owners: np.ndarray, symbols: np.ndarray):
+        self.lengths = np.bincount(owners, minlength=count)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.owners = owners
         self._symbols = symbols
@@ -36,13 +38,13 @@ class Sequences:
     def of_characters(cls, values: pa.Array) -> "Sequences":
         texts = _as_texts(values)
         code_points = np.frombuffer("".join(texts).encode("utf-32-le"), np.int32)
-        return cls(texts, _owners_of_symbols(texts), code_points)
+        return cls(len(texts), _owners_of_symbols(texts), code_points)
 
     @classmethod
     def of_words(cls, values: pa.Array) -> "Sequences":
         texts, vocabulary = [tuple(text.split()) for text in _as_texts(values)], {}
         numbers = [vocabulary.setdefault(word, len(vocabulary)) for text in texts for word in text]
-        return cls(texts, _owners_of_symbols(texts), np.array(numbers, np.int32))
+        return cls(len(texts), _owners_of_symbols(texts), np.array(numbers, np.int32))
 
     def as_bags(self) -> tuple[np.ndarray, np.ndarray]:
         """Each text's symbols in ascending order, and how often each came before in its text."""
@@ -53,7 +55,7 @@ class Sequences:
     def without_repeats(self) -> "Sequences":
         symbols, repeats = self.as_bags()
         first = np.flatnonzero(repeats == 0)
-        return Sequences(self.texts, self.owners[first], symbols[first])
+        return Sequences(len(self.lengths), self.owners[first], symbols[first])
 
     @cached_property
     def renumbered(self) -> np.ndarray:
@@ -73,7 +75,7 @@ class Sequences:
     @cached_property
     def _bin_uses(self) -> np.ndarray:
         cells = self.owners * _BINS + (self._symbols & (_BINS - 1))
-        uses = np.bincount(cells, minlength=len(self.texts) * _BINS)
+        uses = np.bincount(cells, minlength=len(self.lengths) * _BINS)
         return uses.astype(np.int32).reshape(-1, _BINS)
 
     @cached_property
@@ -98,23 +100,46 @@ class Sequences:
                 matrix[long] = np.minimum(self._bin_uses[own][long], self._bin_uses[others]).sum(1)
         return shared
 
+    @cached_property
+    def ordered(self) -> np.ndarray:
+        """One ascending key for each symbol, by its text, then its number, then its position."""
+        positions = np.arange(len(self.owners)) - self.starts[self.owners]
+        return np.sort(self.first_key(self.owners, self.renumbered) + positions)
+
+    @cached_property
+    def _kinds(self) -> int:
+        return int(self.renumbered.max(initial=0)) + 1
+
+    def first_key(self, texts: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
+        """The key in ``ordered`` that each symbol would have at the start of its text."""
+        return self.starts[texts] * self._kinds + self.lengths[texts] * symbols
+
+    def unfold(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All symbols of the chosen texts, as ordered: place in ``chosen``, number and position."""
+        lengths = self.lengths[chosen]
+        places = np.repeat(np.arange(len(chosen)), lengths)
+        at = np.arange(len(places)) + (self.starts[chosen] - np.cumsum(lengths) + lengths)[places]
+        within = self.ordered[at] - self.first_key(chosen, 0)[places]
+        return places, *np.divmod(within, lengths[places])
+
     def measure(
-        self, left: np.ndarray, right: np.ndarray, of_short_pairs: Callable, of_one_pair: Callable
+        self, left: np.ndarray, right: np.ndarray, of_short_pairs: Callable, of_long_pairs: Callable
     ) -> np.ndarray:
-        """Apply a symmetric measure, which is 0 for an empty text. The shorter text comes first.
+        """Apply a symmetric measure, which is 0 for an empty text.
 
-        of_short_pairs: gets two arrays of positions, for the pairs of two short texts.
-        of_one_pair: gets two texts, once for all the other pairs that have them.
+        Both functions get two arrays of positions, the shorter texts first: one for the pairs of
+        two short texts, the other for the rest.
         """
         swap = self.lengths[left] > self.lengths[right]
         shorter, longer = np.where(swap, right, left), np.where(swap, left, right)
-        fits = self.lengths[longer] <= _SHORT
+        sizes, fits = self.lengths[shorter], self.lengths[longer] <= _SHORT
         result = np.zeros(len(left))
-        if len(pairs := np.flatnonzero(fits & (self.lengths[shorter] > 0))):
+        if len(pairs := np.flatnonzero(fits & (sizes > 0))):
             result[pairs] = of_short_pairs(shorter[pairs], longer[pairs])
-        remembered = cache(of_one_pair)
-        for pair in np.flatnonzero(~fits):
-            result[pair] = remembered(self.texts[shorter[pair]], self.texts[longer[pair]])
+        if len(pairs := np.flatnonzero(~fits & (sizes > 0))):
+            groups = np.cumsum(sizes[pairs]) // _SYMBOLS_AT_ONCE
+            for some in np.split(pairs, np.flatnonzero(np.diff(groups)) + 1):
+                result[some] = of_long_pairs(shorter[some], longer[some])
         return result
 
 

@@ -1,3 +1,4 @@
+import random
 from itertools import product
 
 import numpy as np
@@ -69,6 +70,14 @@ def test_thousands_of_symbols_and_very_long_texts(name):
     assert all_values(measure, len(texts)).tolist() == expected
 
 
+def test_long_texts_of_few_symbols_are_exact_across_several_groups_of_pairs():
+    chance = random.Random(1)
+    texts = ["".join(chance.choices("aab ", k=chance.randint(30, 260))) for _ in range(24)]
+    texts += ["a" * 200, "a" * 90 + "b" * 90, "b" * 150 + "a" * 40, "ab" * 70, "a", ""]
+    expected = [[brute_force.jaro(a, b) for b in texts] for a in texts]
+    assert all_values(Jaro(pa.array(texts)), len(texts)).tolist() == expected
+
+
 def test_screening_rules_out_unrelated_names():
     measure = JaroWinkler(pa.array(["brelvane pumps", "quorstav ltd"]))
     assert measure.may_reach(0.9, EVERYTHING, EVERYTHING).tolist() == [[True, False], [False, True]]
