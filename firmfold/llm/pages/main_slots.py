@@ -5,9 +5,6 @@ from collections.abc import Iterator
 from firmfold.llm.pages.tokens import FURNITURE_MARK
 from firmfold.llm.pages.wrappers import Node
 
-# A text that was the same this often, and never different, belongs to the template.
-_TEMPLATE_SIGHTINGS = 3
-
 # The article is sought inside a container that has this share of its parent's changing prose.
 _DOMINANT_SHARE = 0.6
 
@@ -51,13 +48,9 @@ def _tag(node: Node) -> str:
     return node.label.rstrip(FURNITURE_MARK).partition(".")[0]
 
 
-def _is_template(node: Node) -> bool:
-    return node.slot.constant is not None and node.slot.seen >= _TEMPLATE_SIGHTINGS
-
-
 def _prose(node: Node, template: bool = False) -> int:
     """The characters outside links, by default only those of texts that change."""
-    counted = (each for each in node.walk() if template or not _is_template(each))
+    counted = (each for each in node.walk() if template or not each.slot.is_template)
     return sum(each.slot.chars - each.slot.linked for each in counted)
 
 
@@ -95,7 +88,7 @@ def _dominant_region(node: Node) -> Node:
 
 
 def _kept(node: Node, drop_template: bool) -> Iterator[int]:
-    if not (drop_template and _is_template(node)):
+    if not (drop_template and node.slot.is_template):
         yield from node.held_texts()
     for child in node.children:
         if not _is_link_box(child):

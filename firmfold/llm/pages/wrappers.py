@@ -9,35 +9,45 @@ import json
 import zlib
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import compress, islice
 from typing import NamedTuple
 
-from firmfold.llm.pages.tokens import END_TOKEN, TEXT_TOKEN, Page
+from firmfold.llm.pages.tokens import END_TOKEN, FURNITURE_MARK, TEXT_TOKEN, Page
 
 REPEAT = "+"
 
+# A text that was the same on this many different pages, and never another, belongs to the template.
+_TEMPLATE_PAGES = 3
+
 _LONGEST_REPEAT = 6
 _LOOK_AHEAD = 32
 _BARE_CONTAINERS = ("div", "section", "table", "tr", "td")
 
 
 class Slot(NamedTuple):
-    """What one text position has held. ``constant`` is the text's checksum until two differ."""
+    """What one text position has held. ``constant`` is the text's checksum until two differ.
+
+    Until then, ``pages`` has the few least checksums of the pages that held it. Copies of a page
+    share theirs, so they cannot make its own text pass for the template's.
+    """
 
     seen: int = 0
     chars: int = 0
     linked: int = 0
     constant: int | None = None
+    pages: Sequence[int] = ()
+
+    @property
+    def is_template(self) -> bool:
+        return len(self.pages) == _TEMPLATE_PAGES
 
     def merged(self, other: "Slot") -> "Slot":
         if not (self.seen and other.seen):
             return self if self.seen else other
-        return Slot(
-            self.seen + other.seen,
-            self.chars + other.chars,
-            self.linked + other.linked,
-            self.constant if self.constant == other.constant else None,
-        )
+        sums = self.seen + other.seen, self.chars + other.chars, self.linked + other.linked
+        if self.constant is None or self.constant != other.constant:
+            return Slot(*sums)
+        return Slot(*sums, self.constant, sorted({*self.pages, *other.pages})[:_TEMPLATE_PAGES])
 
 
 class Node(NamedTuple):
@@ -75,13 +85,29 @@ class Node(NamedTuple):
 
 
 def slots_of(page: Page) -> list[Slot]:
-    texts = ("\n".join(lines) for lines in page.texts)
+    """A slot for each text. Pages that differ only in their furniture count as copies."""
+    texts = ["\n".join(lines) for lines in page.texts]
+    own = list(compress(texts, _outside_furniture(page.tokens))) or texts
+    checksum = zlib.crc32("\n".join(own).encode())
     return [
-        Slot(1, len(text), linked, zlib.crc32(text.encode()))
+        Slot(1, len(text), linked, zlib.crc32(text.encode()), (checksum,))
         for text, linked in zip(texts, page.linked)
     ]
 
 
+def _outside_furniture(tokens: Iterable[str]) -> Iterator[bool]:
+    """For each text, whether no furniture encloses it more closely than an article does."""
+    outside = [True]
+    for token in tokens:
+        if token == TEXT_TOKEN:
+            yield outside[-1]
+        elif token == END_TOKEN:
+            outside.pop()
+        else:
+            is_article = token.startswith(("article", "main"))
+            outside.append(is_article or (outside[-1] and not token.endswith(FURNITURE_MARK)))
+
+
 def literal(tokens: Iterable[str], texts: Iterable[Node]) -> Node:
     """The expression of one token stream, with the given node for each of its texts."""
     texts, labels, levels = iter(texts), [], [[]]

@@ -97,6 +97,22 @@ def test_the_pages_of_a_host_reveal_an_article_that_no_single_page_does(spark):
     assert texts["http://plain.test/"] == article != texts["http://other.test/"]
 
 
+def test_copies_of_a_page_do_not_turn_its_own_blocks_into_template_text(spark):
+    def page(number: int, advert: int, quote: str = "") -> tuple[str, str]:
+        blocks = [prose(-number, 4), prose(number, 60), quote]
+        source = (
+            f"<div class=ad>offer {advert}</div><article><h1>{blocks[0]}</h1><p>{blocks[1]}</p>"
+            + f"<blockquote>{quote}</blockquote>" * bool(quote)
+            + "<div class=s>Tell your friends</div></article>"
+        )
+        return source, "\n".join(filter(None, blocks))
+
+    copies = [page(1, advert, "The only quotation") for advert in (0, 0, 0, 1, 2)]
+    sources, articles = zip(*copies, *(page(number, 0) for number in range(2, 6)))
+    pages = pages_of(spark, ((f"http://copied.test/{n}", html) for n, html in enumerate(sources)))
+    assert_rows(extract_main_text(pages).select("text"), zip(articles))
+
+
 def test_furniture_and_markup_go_and_odd_pages_have_defined_results(spark):
     long = [f"line {n}" for n in range(100_000)]
     cases = [
