@@ -15,7 +15,7 @@ from firmfold.functions.arithmetic import total
 from firmfold.joins.skew import join_lookup
 from firmfold.operators.cleaning import normalise
 from firmfold.settings import DEFAULT_SETTINGS, Settings
-from firmfold.sources.csv_lines import BLANK, FIELD, FILE, IS_HEADER, LINE, RECORD, TEXT
+from firmfold.sources.csv_lines import BLANK, FILE, IS_HEADER, LINE, TEXT, raw_fields, unquoted
 from firmfold.storage.scratch import materialize
 
 OWN_ID = "own_id"
@@ -113,20 +113,8 @@ def _columns_to_load(headers: DataFrame, settings: Settings) -> list[str]:
     return [*REQUIRED_COLUMNS, *further]
 
 
-def _raw_fields(text: Column) -> Column:
-    """The fields of a record, still quoted, or null if the record cannot be parsed."""
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    is_plain = ~text.rlike('["\\r\\n]')
-    return F.when(is_plain, F.split(text, ",")).when(text.rlike(RECORD), fields)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def _headers(lines: DataFrame) -> DataFrame:
-    names = F.coalesce(F.transform(_raw_fields(F.col(f"first.{TEXT}")), _unquoted), F.array())
+    names = F.coalesce(F.transform(raw_fields(F.col(f"first.{TEXT}")), unquoted), F.array())
     return materialize(
         lines.groupBy(FILE)
         .agg(F.min(F.struct(LINE, TEXT)).alias("first"))
@@ -147,10 +135,10 @@ def _classified(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     layouts = headers.withColumn("header_width", F.size("header")).drop("header", "missing_columns")
     with_header = join_lookup(lines, layouts, [FILE])
-    return with_header.withColumn("fields", _raw_fields(F.col(TEXT))).withColumn("kind", kind)
+    return with_header.withColumn("fields", raw_fields(F.col(TEXT))).withColumn("kind", kind)
 
 
 def _field(position: Column) -> Column:
     """The field at a position from 1: empty if the record is too short, and null for position 0."""
     field = F.get("fields", (position - 1).cast("int"))
-    return F.when(position > 0, F.coalesce(_unquoted(field), F.lit("")))
+    return F.when(position > 0, F.coalesce(unquoted(field), F.lit("")))

@@ -50,6 +50,18 @@ def read_csv_lines(spark: SparkSession, path: str, header_on_first_line: bool =
     return records.select(FILE, LINE, _without_line_end(F.col(TEXT)).alias(TEXT), IS_HEADER)
 
 
+def raw_fields(text: Column) -> Column:
+    """The fields of a record, still quoted, or null if the record cannot be parsed."""
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    is_plain = ~text.rlike('["\\r\\n]')
+    return F.when(is_plain, F.split(text, ",")).when(text.rlike(RECORD), fields)
+
+
+def unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def _physical_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines in the order of their ``position``, each with its CR and whether an LF follows."""
     value = F.col("value")

@@ -1,10 +1,12 @@
 """Write and read results as standard CSV."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmfold.columns import CLUSTER, COUNTRY, ID, NAME, RESULT_COLUMNS
 from firmfold.operators.representatives import in_result_order
+from firmfold.sources.csv_lines import BLANK, IS_HEADER, TEXT, raw_fields, read_csv_lines, unquoted
+from firmfold.storage.scratch import scratch_scope
 
 # Quotes are escaped by doubling, and white space in a value is part of the value.
 _CSV_OPTIONS = {
@@ -16,6 +18,15 @@ _CSV_OPTIONS = {
 }
 _TEXT_COLUMNS = (NAME, COUNTRY, "representative_name", "representative_country")
 
+# The types that a column may turn out to have, narrowest first, and how their values are written.
+# A whole number too large for a bigint stays text, since a double would round it.
+_SPELLINGS = {
+    "int": "[+-]?[0-9]+",
+    "bigint": "[+-]?[0-9]+",
+    "double": "(?![+-]?[0-9]{16,}$)[-+.0-9eE]+|NaN|-?Infinity",
+    "boolean": "(?i:true|false)",
+}
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of CSV files, each with a header. An existing folder is an error."""
@@ -28,13 +39,43 @@ def write_result_csv(result: DataFrame, folder: str) -> None:
 
 
 def read_result_csv(spark: SparkSession, folder: str, text_ids: bool = False) -> DataFrame:
-    """Read a written result with inferred types.
+    """Read a written result with inferred types. Each file is read once, a large one in parallel.
 
     Names and countries stay text even if they all look like numbers, and with ``text_ids`` so do
-    the ids, which keeps their leading zeros.
+    the ids, which keeps their leading zeros. An empty field is null unless it is quoted. A record
+    that does not fit the header is an error, and so are files whose headers differ.
     """
-    options = {**_CSV_OPTIONS, "multiLine": True}
-    inferred = spark.read.options(**options).csv(folder, inferSchema=True).schema
     as_text = (*_TEXT_COLUMNS, *((ID, CLUSTER) if text_ids else ()))
-    fields = [StructField(f.name, StringType()) if f.name in as_text else f for f in inferred]
-    return spark.read.options(**options).csv(folder, schema=StructType(fields))
+    with scratch_scope(spark) as keep:
+        rows = keep(_text_columns(read_csv_lines(spark, folder)))
+    types = rows.agg(F.array(*map(_inferred_type, rows.columns))).first()[0]
+    return rows.withColumns(
+        {
+            name: F.col(name).cast(kind)
+            for name, kind in zip(rows.columns, types)
+            if name not in as_text
+        }
+    )
+
+
+def _text_columns(records: DataFrame) -> DataFrame:
+    fields = records.where(~F.col(TEXT).rlike(BLANK)).withColumn("fields", raw_fields(F.col(TEXT)))
+    headers = fields.where(IS_HEADER).select(F.transform("fields", unquoted)).distinct().take(2)
+    if len(headers) != 1 or not (names := headers[0][0]):
+        raise ValueError("The files of a result must all begin with the same header")
+    values = F.transform("fields", lambda field: F.when(field != "", unquoted(field)))
+    refusal = F.raise_error(F.concat(F.lit("A record does not fit the header: "), TEXT))
+    checked = F.when(F.size("fields") == len(names), values).otherwise(refusal)
+    columns = (F.col("values")[at].alias(name) for at, name in enumerate(names))
+    return fields.where(~F.col(IS_HEADER)).select(checked.alias("values")).select(*columns)
+
+
+def _inferred_type(column: str) -> Column:
+    """An aggregate: the first type that all values of a text column have, or else string."""
+    value = F.col(column)
+
+    def all_are(kind: str) -> Column:
+        is_spelled = value.rlike(rf"\A(?:{_SPELLINGS[kind]})\z")
+        return F.every(F.when(value.isNotNull(), is_spelled & value.try_cast(kind).isNotNull()))
+
+    return F.coalesce(*(F.when(all_are(kind), kind) for kind in _SPELLINGS), F.lit("string"))

@@ -179,3 +179,27 @@ def test_values_that_look_like_numbers_stay_text(spark, tmp_path):
     write_result_csv(attach_representatives(members), str(tmp_path / "out"))
     read_back = read_result_csv(spark, str(tmp_path / "out"), text_ids=True)
     assert_rows(read_back, [("007", "007", "1e3", "000", "1e3", "000", True)])
+
+
+def test_one_large_result_file_is_read_in_splits_and_typed_by_all_its_values(spark, tmp_path):
+    header = (CLUSTER, ID, NAME, "score", "flag", "serial", "unused")
+    rows = [(n, n, f'a "b",\n{n}\r\n', n, n % 2 == 0, str(n), None) for n in range(400)]
+    rows.append((None, 2**40, "null", 0.5, None, str(2**70), None))
+    with open(tmp_path / "result.csv", "w", newline="") as file:
+        csv.writer(file).writerows([header, *rows])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4_000}):
+        read_back = read_result_csv(spark, str(tmp_path))
+    types = ["int", "bigint", "string", "double", "boolean", "string", "string"]
+    assert read_back.dtypes == list(zip(header, types))
+    assert_rows(read_back, rows)
+
+
+@pytest.mark.parametrize(
+    ("second_file", "complaint"), [("a,c\n1,2\n", "same header"), ("a,b\n1\n", "does not fit")]
+)
+def test_a_damaged_result_is_refused(spark, tmp_path, second_file, complaint):
+    # The damage is made up for the test.
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text(second_file)
+    with pytest.raises(Exception, match=complaint):
+        read_result_csv(spark, str(tmp_path))
