@@ -34,21 +34,28 @@ _STAND_INS = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "1!", "o": "0", "s":
 
 _TO_PLAIN = {ord(fake): plain for plain, fakes in _LOOK_ALIKES.items() for fake in fakes}
 _TO_LETTER = {ord(fake): plain for plain, fakes in _STAND_INS.items() for fake in fakes}
+_ASCII_BREAKS = {code: chr(code) if chr(code).isalnum() else " " for code in range(128)}
 
-_ACCENT_OR_INVISIBLE = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060\ufeff]+")
-_LOOK_ALIKE_RUN = re.compile(f"[{''.join(_LOOK_ALIKES.values())}]+")
-_STAND_IN_RUN = re.compile("[0-9@$!]+")
+
+def _run_of(members: str) -> re.Pattern:
+    """``re`` skips ahead to a leading class of characters, but not to a repeated one."""
+    return re.compile(f"[{members}][{members}]*")
+
+
+_ACCENT_OR_INVISIBLE = _run_of("\u0300-\u036f\u00ad\u200b-\u200f\u2060\ufeff")
+_LOOK_ALIKE_RUN = _run_of("".join(_LOOK_ALIKES.values()))
+_STAND_IN_RUN = _run_of("0-9@$!")
 _WORD = re.compile(r"[^\W_]+")
 
 
 def folded_words(text: str) -> list[str]:
     """The words of a text without case, accents, invisible characters or substitutions."""
-    if text.isascii():
-        text = text.lower()
-    else:
-        text = _ACCENT_OR_INVISIBLE.sub("", unicodedata.normalize("NFKD", text).casefold())
+    text = unicodedata.normalize("NFKD", text).casefold()
+    if not text.isascii():
+        text = _ACCENT_OR_INVISIBLE.sub("", text)
         text = _LOOK_ALIKE_RUN.sub(lambda run: run[0].translate(_TO_PLAIN), text)
-    return _WORD.findall(_STAND_IN_RUN.sub(_as_letters, text))
+    text = _STAND_IN_RUN.sub(_as_letters, text)
+    return text.translate(_ASCII_BREAKS).split() if text.isascii() else _WORD.findall(text)
 
 
 def _as_letters(run: re.Match) -> str:
