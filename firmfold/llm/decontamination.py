@@ -26,6 +26,7 @@ _LEAK = pa.struct([("item_id", pa.int64()), ("edits", pa.int32())])
 _LEAKS = "array<struct<item_id: bigint, edits: int>>"
 _BYTES_PER_ITEM = 32
 _FILTER_BITS = 22
+_HITS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -120,34 +121,49 @@ class PieceIndex:
         self._may_hold[hashes >> (64 - _FILTER_BITS)] = True
 
     def leaks(self, texts: pa.Array) -> list[list[tuple[int | None, int]]]:
-        """For each text, the id and least distance of the items that are within their budget."""
+        """For each text, the id and least distance of the items that are within their budget.
+
+        Each word of an item that a stretch lacks costs an edit, which settles most chance hits.
+        """
         words = Words(texts, AT_PUNCTUATION)
         found: list[dict[int, int]] = [{} for _ in range(len(texts))]
-        for text, item, start, end in self._stretches(words):
-            best = found[text].get(item, self._edits[item] + 1)
-            if best:
-                pattern = self._words[self._starts[item] :][: self._lengths[item]]
-                edits = least_edits(pattern.tolist(), words.hashes[start:end].tolist())
-                if edits < best:
-                    found[text][item] = edits
+        for hits in self._hits(words):
+            for text, item, start, end in self._stretches(words, hits):
+                if best := found[text].get(item, self._edits[item] + 1):
+                    pattern = self._words[self._starts[item] :][: self._lengths[item]].tolist()
+                    stretch = words.hashes[start:end].tolist()
+                    lacking = len(set(pattern).difference(stretch))
+                    if lacking < best and (edits := least_edits(pattern, stretch)) < best:
+                        found[text][item] = edits
         return [[(self._ids[item], edits) for item, edits in each.items()] for each in found]
 
-    def _hits(self, words: Words, width: int) -> np.ndarray:
-        """The text, the item, and where the unedited item would begin, for each piece found."""
+    def _equal_pieces(self, words: Words, width: int) -> np.ndarray:
+        """The text and start of each window that equals pieces, their first and their number."""
         texts, starts = words.windows(width)
         hashes = words.hash_runs(starts, starts + width)
         likely = np.flatnonzero(self._may_hold[hashes >> (64 - _FILTER_BITS)])
         first = np.searchsorted(self._hashes, hashes[likely])
-        hit, piece = spread(first, np.searchsorted(self._hashes, hashes[likely], "right") - first)
-        origins = starts[likely[hit]] - self._offsets[piece]
-        return np.stack([texts[likely[hit]], self._items[piece], origins])
-
-    def _stretches(self, words: Words) -> list[list[int]]:
+        count = np.searchsorted(self._hashes, hashes[likely], "right") - first
+        return np.stack([texts[likely], starts[likely], first, count])[:, count > 0]
+
+    def _hits(self, words: Words) -> Iterator[np.ndarray]:
+        """The text, the item, and where the unedited item would begin, for each piece found.
+
+        One window hits all items that share a prompt, so hits are unfolded a few at a time.
+        """
+        by_width = (self._equal_pieces(words, width) for width in self._widths)
+        windows = np.concatenate([np.empty((4, 0), np.int64), *by_width], axis=1)
+        if not windows.size:
+            return
+        windows = windows[:, np.argsort(windows[1])]
+        cuts = np.flatnonzero(np.diff(np.cumsum(windows[3]) // _HITS_AT_ONCE)) + 1
+        for texts, starts, first, count in np.split(windows, cuts, axis=1):
+            hit, piece = spread(first, count)
+            yield np.stack([texts[hit], self._items[piece], starts[hit] - self._offsets[piece]])
+
+    def _stretches(self, words: Words, hits: np.ndarray) -> list[list[int]]:
         """(text, item, start, end) of the words around the hits, overlapping ones merged."""
-        hits = [self._hits(words, width) for width in self._widths]
-        if not sum(found.size for found in hits):
-            return []
-        text, item, origin = np.unique(np.concatenate(hits, axis=1), axis=1)
+        text, item, origin = hits[:, np.lexsort(hits[::-1])]
         start = np.maximum(origin - self._edits[item], words.starts[text])
         end = np.minimum(origin + self._lengths[item] + self._edits[item], words.ends[text])
         apart = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])

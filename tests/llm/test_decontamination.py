@@ -81,6 +81,15 @@ def test_formatting_does_not_hide_a_leak_and_odd_rows_have_defined_results(spark
     assert find_leaks(docs.limit(0), benchmark).isEmpty()
 
 
+def test_a_prompt_that_all_items_share_neither_hides_a_leak_nor_makes_one(spark):
+    prompt = "answer the following question with one word"
+    items = [f"{prompt} {prose(n, 43)}" for n in range(1_500)]
+    rows = [(n, f"{prose(-n, 9)} {items[n] if n % 10 == 0 else prompt}") for n in range(1, 200)]
+    rows.append((200, f"{prompt} " * 200 + edited(items[200], 1, 4)))
+    found = find_leaks(documents(spark, rows).coalesce(1), benchmark_of(spark, enumerate(items)))
+    assert_rows(leak_rows(found), [*((n, n, 0) for n in range(10, 200, 10)), (200, 200, 4)])
+
+
 def test_a_budget_that_would_match_anything_is_refused():
     with pytest.raises(ValueError, match="at least one word"):
         ErrorBudget(share=1.0)
