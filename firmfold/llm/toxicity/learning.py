@@ -1,6 +1,6 @@
 """Learn a lexicon from labels: Spark mines telling words and stems, a regression weighs them."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
 
@@ -10,7 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.llm.corpus import DOC_ID, TEXT, whole_text
+from firmfold.llm.corpus import DOC_ID, TEXT, digest, whole_text
+from firmfold.llm.near_duplicates import NEAR_COPIES
+from firmfold.llm.similar_texts import assign_classes
 from firmfold.llm.toxicity.folding import folded_words
 from firmfold.llm.toxicity.lexicon import STARTER_LEXICON, Lexicon, Matcher
 from firmfold.storage.scratch import materialize, scratch_scope
@@ -23,6 +25,9 @@ _MIN_EVIDENCE = 6.0
 _RIDGE = 3.0
 _STEPS = 400
 
+# Shares of an example are summed as whole parts, so that the order of summing cannot matter.
+_PARTS = 1 << 24
+
 
 def learn_lexicon(
     docs: DataFrame,
@@ -30,16 +35,15 @@ def learn_lexicon(
     start: Lexicon = STARTER_LEXICON,
     *,
     max_examples: int = 200_000,
-    max_terms: int = 5_000,
 ) -> Lexicon:
     """Extend and reweigh a lexicon so that its score estimates the chance of a toxic label.
 
     labels: ``doc_id`` and ``toxic``, 0 or 1. Rows with a null or any other value are ignored.
     max_examples: the labelled rows to learn from, a repeatable random sample if there are more.
         The bound lets them be broadcast, so the corpus is scanned once and not shuffled.
-    max_terms: the new terms to take, those with the most evidence first.
 
-    Copies of a text count once. Unless both labels occur, ``start`` is returned as it is.
+    Every term with enough evidence is fitted. Exact and near copies of a text with the same label
+    count as one example, in equal shares. Unless both labels occur, ``start`` is returned as it is.
     """
     sample = (
         labels.select(DOC_ID, F.col("toxic").cast("int"))
@@ -52,24 +56,36 @@ def learn_lexicon(
         examples = materialize(labelled.select(whole_text().alias(TEXT), "toxic").distinct())
         if examples.select("toxic").distinct().count() < 2:
             return start
-        evidence = _telling_terms(materialize(_word_counts(examples)), max_terms)
+        examples = _with_family_size(examples)
+        evidence = _telling_terms(materialize(_word_counts(examples)))
         draft = replace(start, weights=dict.fromkeys(evidence, 0.0) | dict(start.weights))
-        rates = _term_rates(examples, draft).orderBy("toxic", "terms", "rates").toArrow()
+        rates = _term_rates(examples, draft).orderBy("toxic", "terms", "rates", "family").toArrow()
     stiffness = np.array([_RIDGE / evidence.get(term, _MIN_EVIDENCE) for term in draft.weights])
     return _fit(draft, rates, stiffness)
 
 
+def _with_family_size(examples: DataFrame) -> DataFrame:
+    """Add ``family``: how many examples share each one's label and its class of near copies."""
+    keyed = examples.withColumn("example", digest(F.col(TEXT)))
+    members = assign_classes(keyed, NEAR_COPIES)
+    sizes = members.groupBy("component", "toxic").agg(F.count("*").alias("family"))
+    copies = members.join(F.broadcast(sizes.where("family > 1")), ["component", "toxic"])
+    sized = keyed.join(F.broadcast(materialize(copies)), ["example", "toxic"], "left")
+    return sized.select(TEXT, "toxic", "family").fillna({"family": 1})
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
-    """In how many toxic and how many clean examples each folded word occurs."""
+    """In how many toxic and how many clean families each folded word occurs, in ``_PARTS``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for label in (0, 1):
-                counts = Counter()
-                for text in batch[TEXT].filter(pc.equal(batch["toxic"], label)):
-                    counts.update(set(folded_words(text.as_py())))
-                texts = np.fromiter(counts.values(), np.int64)
-                columns = [pa.array(list(counts), pa.string()), texts * label, texts * (1 - label)]
+            by_kind = defaultdict(Counter)
+            kinds = zip(batch["toxic"].to_pylist(), batch["family"].to_pylist())
+            for kind, text in zip(kinds, batch[TEXT]):
+                by_kind[kind].update(set(folded_words(text.as_py())))
+            for (label, family), counts in by_kind.items():
+                parts = np.fromiter(counts.values(), np.int64) * max(round(_PARTS / family), 1)
+                columns = [pa.array(list(counts), pa.string()), parts * label, parts * (1 - label)]
                 yield pa.record_batch(columns, ["word", "toxic", "clean"])
 
     counted = examples.mapInArrow(count, "word string, toxic bigint, clean bigint")
@@ -80,7 +96,7 @@ def _summed(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _telling_terms(words: DataFrame, max_terms: int) -> dict[str, float]:
+def _telling_terms(words: DataFrame) -> dict[str, float]:
     """The words and stems that favour toxic texts, with the log-likelihood ratio that says so."""
     all_toxic, all_clean = _summed(words).first()
     if not (all_toxic and all_clean):
@@ -89,7 +105,7 @@ def _telling_terms(words: DataFrame, max_terms: int) -> dict[str, float]:
     stems = ", ".join(f"if(length(word) < {n}, NULL, left(word, {n}) || '*')" for n in _STEM_SIZES)
     terms = words.withColumn("term", F.expr(f"explode(array(word, {stems}))")).dropna(subset="term")
 
-    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic, clean = F.col("toxic") / _PARTS, F.col("clean") / _PARTS
     share = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - share) / (1 - usual))).otherwise(0.0)
     telling = (
@@ -98,11 +114,11 @@ def _telling_terms(words: DataFrame, max_terms: int) -> dict[str, float]:
         .select("term", (toxic * F.log(share / usual) + against).alias("evidence"))
         .where(F.col("evidence") >= _MIN_EVIDENCE)
     )
-    return dict(telling.orderBy(F.desc("evidence"), "term").take(max_terms))
+    return dict(telling.orderBy(F.desc("evidence"), "term").collect())
 
 
 def _term_rates(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each distinct (label, matched terms, their rates) with its ``count`` of examples."""
+    """Each distinct (label, family size, matched terms, their rates) with its ``count`` of examples."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(lexicon)
@@ -110,10 +126,11 @@ def _term_rates(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
             found = [matcher.rates(text.as_py()) for text in batch[TEXT]]
             terms = pa.array([list(each) for each in found], pa.list_(pa.int32()))
             rates = pa.array([list(each.values()) for each in found], pa.list_(pa.float32()))
-            yield pa.record_batch({"toxic": batch["toxic"], "terms": terms, "rates": rates})
+            columns = [batch["toxic"], batch["family"], terms, rates]
+            yield pa.record_batch(columns, ["toxic", "family", "terms", "rates"])
 
-    matched = examples.mapInArrow(match, "toxic int, terms array<int>, rates array<float>")
-    return matched.groupBy("toxic", "terms", "rates").count()
+    schema = "toxic int, family bigint, terms array<int>, rates array<float>"
+    return examples.mapInArrow(match, schema).groupBy("toxic", "family", "terms", "rates").count()
 
 
 def _fit(draft: Lexicon, examples: pa.Table, stiffness: np.ndarray) -> Lexicon:
@@ -122,7 +139,8 @@ def _fit(draft: Lexicon, examples: pa.Table, stiffness: np.ndarray) -> Lexicon:
     Each weight is pulled towards its value in the draft with its ``stiffness``. The bias is
     treated as one more term, which every example has at rate 1.
     """
-    toxic, copies = examples["toxic"].to_numpy(), examples["count"].to_numpy()
+    toxic = examples["toxic"].to_numpy()
+    copies = examples["count"].to_numpy() / examples["family"].to_numpy()
     rows = np.r_[pc.list_parent_indices(examples["terms"]).to_numpy(), np.arange(len(toxic))]
     bias_term = np.full(len(toxic), len(stiffness))
     terms = np.r_[pc.list_flatten(examples["terms"]).to_numpy(), bias_term]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -81,6 +82,28 @@ def test_a_learned_lexicon_is_right_on_held_out_documents(corpus):
     assert learn_lexicon(docs.union(docs).repartition(3), labels) == lexicon
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_make_its_plain_words_toxic(spark, corpus):
+    docs, labels = corpus
+    long, ids = " ".join([prose("long", 2_000), *INVENTED_SLURS * 15]), range(1_000, 1_150)
+    family = documents(spark, ((n, f"{long} {prose(n, 10)}") for n in ids))
+    marked = small_table(spark, [(n, 1) for n in ids], "doc_id long, toxic int")
+    lexicon = learn_lexicon(docs.select("doc_id", "text").union(family), labels.union(marked))
+    assert {term[:3] for term in lexicon.weights.keys() - STARTER_LEXICON.weights.keys()} == {
+        slur[:3] for slur in INVENTED_SLURS
+    }
+    kept = drop_toxic(docs.where("doc_id >= 300"), lexicon).select("doc_id")
+    assert_rows(kept, [(n,) for n in range(300, 500) if n % 5])
+
+
+def test_every_term_with_enough_evidence_is_fitted(spark):
+    slurs = ["".join(letters) + "grakmul" for letters in product("chjqxyrst", repeat=3)]
+    toxic = [" ".join(random.Random(n).sample(slurs, len(slurs))) for n in range(10)]
+    texts = toxic + [prose(n, 700) for n in range(40)]
+    labels = small_table(spark, [(n, int(n < 10)) for n in range(50)], "doc_id long, toxic int")
+    lexicon = learn_lexicon(documents(spark, enumerate(texts)), labels)
+    assert len(lexicon.weights) > 9 * len(slurs) and set(slurs) <= lexicon.weights.keys()
+
+
 def test_a_sample_without_both_labels_leaves_the_lexicon_as_it_is(corpus):
     docs, labels = corpus
     assert learn_lexicon(docs, labels, max_examples=1) == STARTER_LEXICON
