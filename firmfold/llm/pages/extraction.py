@@ -3,8 +3,12 @@
 Only token streams are shuffled, pages with the same stream having been summed first. A host's
 streams are then aligned in a tree of partial wrappers, so a host with a third of the crawl is
 spread over as many tasks as it needs, and no task holds more than one wrapper at a time.
+
+A host too varied for one wrapper gets one for each *layout*: the set of tag paths that lead to a
+page's texts. Its layouts share what they know of the template, so even a rare one is rid of it.
 """
 
+import hashlib
 import math
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
@@ -22,22 +26,29 @@ from firmfold.llm.pages.main_slots import article_texts
 from firmfold.llm.pages.tokens import TEXT_TOKEN, Page, read_page
 from firmfold.llm.pages.urls import host_of
 from firmfold.llm.pages.wrappers import (
+    TEMPLATE_PAGES,
     Node,
     Slot,
     from_json,
     generalise,
     literal,
+    slots_by_path,
     slots_of,
     to_json,
+    with_repeats,
+    with_template,
 )
 from firmfold.storage.scratch import materialize, scratch_scope
 
 # Pages, or partial wrappers, of one host that are aligned one after the other.
 FAN_IN = Limit("spark.firmfold.llm.wrapperFanIn", 2_048)
 
-# A host whose pages share no template would otherwise get a wrapper as large as all of them.
+# Beyond this a host is split by layout, or its wrapper could grow as large as all its pages.
 _MAX_WRAPPER_NODES = 4_000
 
+_WHOLE_HOST = ""
+_LAYOUT_KEY = ["host", "layout"]
+
 _WRAPPERS_PER_BATCH = 256
 _TOKENS_PER_BATCH = 400_000
 
@@ -48,22 +59,34 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     wrappers: from ``infer_wrappers``; by default they are inferred from these pages.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
-    out, entities decoded and white space collapsed. A page that its host's wrapper does not cover
+    out, entities decoded and white space collapsed. A page that no wrapper of its host covers
     is read as its own wrapper. Null or empty HTML gives an empty text, and pages without a usable
     ``url`` count as one host. Repeated rows are kept, an empty table stays empty, and a ``text``
     column of the input is replaced.
     """
-    host, wrapper = spare_name(pages, "host"), spare_name(pages, "wrapper")
+    names = [spare_name(pages, name) for name in ("host", "is_split", "wrapper", "layout", "own")]
+    host, is_split, wrapper, layout, own = names
     known = infer_wrappers(pages) if wrappers is None else wrappers
-    lookup = known.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
-    joined = join_lookup(pages.withColumn(host, host_of(whole_text("url"))), lookup, [host], "left")
+    is_whole = F.col("layout") == _WHOLE_HOST
+    hosts = known.where(is_whole).select("host", "is_split", "wrapper")
+    layouts = known.where(~is_whole).select(*_LAYOUT_KEY, "wrapper").toDF(host, layout, own)
+
+    joined = pages.withColumn(host, host_of(whole_text("url")))
+    joined = join_lookup(joined, hosts.toDF(host, is_split, wrapper), [host], "left")
+    if not layouts.isEmpty():
+        found = F.arrow_udf(_page_layouts, "string")(F.when(F.col(is_split), whole_text("html")))
+        joined = join_lookup(joined.withColumn(layout, found), layouts, [host, layout], "left")
+        joined = joined.withColumn(wrapper, F.coalesce(own, wrapper))
     text = F.arrow_udf(_extract, "string")(whole_text("html"), F.col(wrapper))
-    return joined.withColumn(TEXT, text).drop(host, wrapper)
+    return joined.withColumn(TEXT, text).drop(*names)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One ``wrapper``, as JSON, for each ``host``; the same however the pages are partitioned."""
-    fan_in = max(FAN_IN.of(pages.sparkSession), 2)
+    """A ``wrapper``, as JSON, by ``host`` and ``layout``; the same however pages are partitioned.
+
+    Every host has a row with an empty layout. If that ``is_split``, each layout of the host has a
+    row as well, and the host's own wrapper serves only later pages of a layout not seen here.
+    """
     sources = pages.select(host_of(whole_text("url")), whole_text("html")).toDF("host", "html")
     with scratch_scope(pages.sparkSession) as keep:
         drafts = materialize(
@@ -71,17 +94,75 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             .withColumn("place", F.xxhash64("stream"))
             .drop("stream")
         )
-        parts = F.ceil(F.sum("pages") / fan_in).alias("parts")
-        large = materialize(drafts.groupBy("host").agg(parts).where("parts > 1"))
-        sized = join_lookup(drafts, large, ["host"], "left").fillna({"parts": 1})
-        partial = _align_parts(sized.withColumn("part", F.pmod("place", "parts")))
+        wrappers = materialize(_align_drafts(drafts.withColumn("layout", F.lit(_WHOLE_HOST))))
+        if not (split := wrappers.where("is_split").select("host")).isEmpty():
+            layout = F.arrow_udf(_draft_layouts, "string")("wrapper")
+            varied = materialize(join_lookup(drafts, split, ["host"]).withColumn("layout", layout))
+            wrappers = wrappers.unionByName(_share_template(materialize(_align_drafts(varied))))
+        return keep(wrappers)
+
+
+def _align_drafts(drafts: DataFrame) -> DataFrame:
+    """One wrapper for each host and layout, from a tree of partial ones."""
+    fan_in = max(FAN_IN.of(drafts.sparkSession), 2)
+    parts = F.ceil(F.sum("pages") / fan_in).alias("parts")
+    large = materialize(drafts.groupBy(_LAYOUT_KEY).agg(parts).where("parts > 1"))
+    sized = join_lookup(drafts, large, _LAYOUT_KEY, "left").fillna({"parts": 1})
+    dealt = {"part": F.pmod("place", "parts"), "is_split": F.lit(False)}
+    partial = _align_parts(sized.withColumns(dealt))
+
+    most_parts = large.agg(F.max("parts")).first()[0] or 1
+    while most_parts > 1:
+        regrouped = {"place": F.col("part"), "part": F.expr(f"part div {fan_in}")}
+        partial = _align_parts(partial.withColumns(regrouped))
+        most_parts = math.ceil(most_parts / fan_in)
+    return partial.drop("part")
+
+
+def _layout(wrapper: Node) -> str:
+    paths = sorted({path for path, _ in slots_by_path(wrapper)})
+    return hashlib.blake2b(" ".join(paths).encode(), digest_size=16).hexdigest()
+
+
+def _draft_layouts(drafts: pa.Array) -> pa.Array:
+    return pa.array([_layout(from_json(draft.as_py())) for draft in drafts], pa.string())
 
-        most_parts = large.agg(F.max("parts")).first()[0] or 1
-        while most_parts > 1:
-            regrouped = {"place": F.col("part"), "part": F.expr(f"part div {fan_in}")}
-            partial = _align_parts(partial.withColumns(regrouped))
-            most_parts = math.ceil(most_parts / fan_in)
-        return keep(partial.drop("part"))
+
+def _page_layouts(sources: pa.Array) -> pa.Array:
+    pages = (read_page(source.as_py() or "") for source in sources)
+    shapes = (literal(page.tokens, (Node(TEXT_TOKEN) for _ in page.texts)) for page in pages)
+    return pa.array(list(map(_layout, shapes)), pa.string())
+
+
+def _share_template(wrappers: DataFrame) -> DataFrame:
+    """Mark in each layout the paths that held one text, on enough pages, throughout its host."""
+
+    def slots_in(documents: pa.Array) -> pa.Array:
+        fields = {"path": pa.string(), "constant": pa.int64(), "pages": pa.list_(pa.int64())}
+        found = (slots_by_path(from_json(document.as_py())) for document in documents)
+        rows = [[(path, slot.constant, slot.pages) for path, slot in each] for each in found]
+        return pa.array(rows, pa.list_(pa.struct(fields)))
+
+    def mark(documents: pa.Array, paths: pa.Array) -> pa.Array:
+        marked = (
+            with_template(from_json(document.as_py()), set(own.as_py() or ()))
+            for document, own in zip(documents, paths)
+        )
+        return pa.array(list(map(to_json, marked)), pa.string())
+
+    listed = F.arrow_udf(slots_in, "array<struct<path:string,constant:bigint,pages:array<bigint>>>")
+    slots = materialize(wrappers.select(*_LAYOUT_KEY, F.inline(listed("wrapper"))))
+    never_another = F.expr("every(constant IS NOT NULL) AND min(constant) = max(constant)")
+    template = materialize(
+        slots.withColumn("page", F.explode_outer("pages"))
+        .groupBy("host", "path")
+        .agg((never_another & (F.count_distinct("page") >= TEMPLATE_PAGES)).alias("is_template"))
+        .where("is_template")
+    )
+    held = join_lookup(slots, template, ["host", "path"]).groupBy(_LAYOUT_KEY)
+    joined = wrappers.join(held.agg(F.collect_set("path").alias("paths")), _LAYOUT_KEY, "left")
+    marked = F.arrow_udf(mark, "string")("wrapper", "paths")
+    return joined.withColumn("wrapper", marked).drop("paths")
 
 
 def _drafts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,33 +196,49 @@ def _texts(slots: Iterable[Slot]) -> Iterator[Node]:
 
 
 def _align_parts(wrappers: DataFrame) -> DataFrame:
-    """Fold the wrappers of each host and ``part`` into one, in the order of their ``place``."""
+    """Fold the wrappers of each host, layout and ``part`` into one, in the order of ``place``."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         folded = (
-            {"host": host, "part": part, "wrapper": to_json(_fold(group))}
-            for (host, part), group in groupby(rows, itemgetter("host", "part"))
+            {"host": host, "layout": layout, "part": part, **_fold(group, layout == _WHOLE_HOST)}
+            for (host, layout, part), group in groupby(rows, itemgetter(*_LAYOUT_KEY, "part"))
         )
         while chunk := list(islice(folded, _WRAPPERS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk)
 
+    schema = "host string, layout string, part bigint, is_split boolean, wrapper string"
     return (
-        wrappers.select("host", "part", "place", "wrapper")
-        .repartition("host", "part")
-        .sortWithinPartitions("host", "part", "place")
-        .mapInArrow(align, "host string, part bigint, wrapper string")
+        wrappers.select(*_LAYOUT_KEY, "part", "place", "is_split", "wrapper")
+        .repartition(*_LAYOUT_KEY, "part")
+        .sortWithinPartitions(*_LAYOUT_KEY, "part", "place")
+        .mapInArrow(align, schema)
     )
 
 
-def _fold(rows: Iterable[dict]) -> Node:
-    wrapper = literal((), ())
+def _fold(rows: Iterable[dict], can_split: bool) -> dict:
+    """A layout's wrapper takes in every draft. A host's ``is_split`` once one does not fit."""
+    wrapper, is_split = literal((), ()), False
+
+    def read(row: dict) -> Node:
+        nonlocal is_split
+        is_split |= row["is_split"]
+        return from_json(row["wrapper"])
+
     for _, same in groupby(rows, itemgetter("place")):
-        draft = reduce(generalise, (from_json(row["wrapper"]) for row in same))
+        draft = reduce(generalise, map(read, same))
         wider = generalise(wrapper, draft) if wrapper.children else draft
-        if sum(1 for _ in wider.walk()) <= _MAX_WRAPPER_NODES:
-            wrapper = wider
-    return wrapper
+        if _is_too_large(wider):
+            wider = with_repeats(wider)
+            if can_split and _is_too_large(wider):
+                is_split = True
+                continue
+        wrapper = wider
+    return {"is_split": is_split, "wrapper": to_json(wrapper)}
+
+
+def _is_too_large(wrapper: Node) -> bool:
+    return sum(1 for _ in wrapper.walk()) > _MAX_WRAPPER_NODES
 
 
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

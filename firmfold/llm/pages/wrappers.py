@@ -8,7 +8,7 @@ differ are explained as one more repeat of what came just before or, failing tha
 import json
 import zlib
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from itertools import compress, islice
 from typing import NamedTuple
 
@@ -17,7 +17,7 @@ from firmfold.llm.pages.tokens import END_TOKEN, FURNITURE_MARK, TEXT_TOKEN, Pag
 REPEAT = "+"
 
 # A text that was the same on this many different pages, and never another, belongs to the template.
-_TEMPLATE_PAGES = 3
+TEMPLATE_PAGES = 3
 
 _LONGEST_REPEAT = 6
 _LOOK_AHEAD = 32
@@ -39,7 +39,7 @@ class Slot(NamedTuple):
 
     @property
     def is_template(self) -> bool:
-        return len(self.pages) == _TEMPLATE_PAGES
+        return len(self.pages) == TEMPLATE_PAGES
 
     def merged(self, other: "Slot") -> "Slot":
         if not (self.seen and other.seen):
@@ -47,7 +47,7 @@ class Slot(NamedTuple):
         sums = self.seen + other.seen, self.chars + other.chars, self.linked + other.linked
         if self.constant is None or self.constant != other.constant:
             return Slot(*sums)
-        return Slot(*sums, self.constant, sorted({*self.pages, *other.pages})[:_TEMPLATE_PAGES])
+        return Slot(*sums, self.constant, sorted({*self.pages, *other.pages})[:TEMPLATE_PAGES])
 
 
 class Node(NamedTuple):
@@ -130,6 +130,38 @@ def generalise(a: Node, b: Node) -> Node:
     return Node(a.label, children, a.optional or b.optional, a.slot.merged(b.slot), holds)
 
 
+def with_repeats(node: Node) -> Node:
+    """The expression with the runs in its long rows of siblings written as repeats."""
+    done, rest = [], deque(map(with_repeats, node.children))
+    if len(rest) <= _LOOK_AHEAD or node.label == REPEAT:
+        return node._replace(children=tuple(rest))
+    while rest:
+        if _continue_repeat(done, rest):
+            continue
+        if width := _repeated_width(done, rest):
+            square, done = done[-width:], done[:-width]
+            _add_repeat(done, square)
+        else:
+            done.append(rest.popleft())
+    return node._replace(children=tuple(done))
+
+
+def slots_by_path(node: Node, above: str = "") -> Iterator[tuple[str, Slot]]:
+    """Each text's slot, after the labels that lead to it. Alignment never changes such a path."""
+    if node.label == TEXT_TOKEN:
+        yield above, node.slot
+    for child in node.children:
+        yield from slots_by_path(child, _path(above, node))
+
+
+def with_template(node: Node, paths: Container[str], above: str = "") -> Node:
+    """A finished wrapper in which the texts at these paths count as the template's."""
+    if node.label == TEXT_TOKEN and above in paths:
+        return node._replace(slot=node.slot._replace(pages=tuple(range(TEMPLATE_PAGES))))
+    children = (with_template(child, paths, _path(above, node)) for child in node.children)
+    return node._replace(children=tuple(children))
+
+
 def to_json(wrapper: Node) -> str:
     return json.dumps(wrapper, separators=(",", ":"))
 
@@ -141,6 +173,10 @@ def from_json(document: str) -> Node:
     return build(*json.loads(document))
 
 
+def _path(above: str, node: Node) -> str:
+    return above if node.label == REPEAT else f"{above}/{node.label}"
+
+
 def _align(a: Sequence[Node], b: Sequence[Node]) -> tuple[Node, ...]:
     done: list[Node] = []
     left, right = deque(a), deque(b)

@@ -97,6 +97,35 @@ def test_the_pages_of_a_host_reveal_an_article_that_no_single_page_does(spark):
     assert texts["http://plain.test/"] == article != texts["http://other.test/"]
 
 
+def test_a_host_of_very_long_pages_gets_a_wrapper(spark):
+    articles = [[prose((number, n), 3) for n in range(2_100 + number)] for number in range(4)]
+    ending = f"<div class=s>Tell your friends</div></div><div class=z><p>{prose(0, 20_000)}</div>"
+    sources = (f"<div class=x><p>{'<p>'.join(lines)}{ending}" for lines in articles)
+    pages = pages_of(spark, (("http://long.test/", html) for html in sources))
+    assert_rows(extract_main_text(pages).select("text"), zip(map("\n".join, articles)))
+
+
+@pytest.mark.usefixtures("any_pieces")
+def test_every_layout_of_a_host_too_varied_for_one_wrapper_loses_its_template(spark):
+    def page(number: int, layout: int) -> tuple[str, str]:
+        names = ("".join(random.Random(f"{layout} {n}").choices("qxzjk", k=12)) for n in range(150))
+        lines = [prose((number, n), 30) for n in range(2 + number % 3)]
+        source = (
+            f"<div class=x><p>{'<p>'.join(lines)}<div class=s>Tell your friends</div></div>"
+            f"<div class=z><p>{prose('terms', 400)}</div>"
+            f"<nav>{''.join(f'<div class={name}>link</div>' for name in names)}</nav>"
+        )
+        return source, "\n".join(lines)
+
+    cases = [page(number, layout) for number, layout in enumerate([*range(8)] * 2 + [*range(20)])]
+    rows = [("http://varied.test/", *case) for case in cases]
+    rows += [("http://plain.test/", *unmarked_page(number)) for number in range(9)]
+    pages = with_clutter(pages_of(spark, (row[:2] for row in rows)), "layout", "is_split")
+    wrappers = infer_wrappers(pages)
+    assert_rows(extract_main_text(pages, wrappers).select("url", "html", "text"), rows)
+    assert_rows(wrappers.groupBy("host").count(), [("varied.test", 21), ("plain.test", 1)])
+
+
 def test_copies_of_a_page_do_not_turn_its_own_blocks_into_template_text(spark):
     def page(number: int, advert: int, quote: str = "") -> tuple[str, str]:
         blocks = [prose(-number, 4), prose(number, 60), quote]
