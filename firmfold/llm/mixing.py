@@ -25,7 +25,7 @@ from firmfold.functions.rows import small_table
 from firmfold.limits import Limit
 from firmfold.llm.corpus import DOC_ID, TEXT, spare_name
 from firmfold.llm.hashing.words import spread
-from firmfold.storage.scratch import materialize
+from firmfold.storage.scratch import materialize, scratch_scope
 
 Source = str | None
 
@@ -37,7 +37,6 @@ MAX_SOURCES = 100_000
 
 _RANKS = 1 << 62
 _MAX_BINS = 1_024
-_MAX_TOP_UPS = 16
 _BLOCKS_PER_SHARD = 256
 _MAX_TASKS = 200_000
 
@@ -98,6 +97,7 @@ def plan_mix(
         shared among the others by weight.
 
     Documents are never cut, so a target is met to within half a document, and usually a few words.
+    The gap left by one that does not fit is filled from all the source's remaining documents.
     Rows of one source with the same ``doc_id``, null too, are taken or left together.
     """
     totals = _source_totals(sizes)
@@ -109,8 +109,10 @@ def plan_mix(
         if wanted := round(rest):
             boundaries[source] = _Boundary(0, _RANKS, totals[source][0], wanted)
     ranked = sizes.select("source", "size", _rank(seed).alias("rank"))
-    for source, below_rank, top_ups in _end_passes(ranked, _narrow(ranked, boundaries)):
-        quotas[source] = replace(quotas[source], below_rank=below_rank, top_ups=tuple(top_ups))
+    ends = _end_passes(ranked, _narrow(ranked, boundaries))
+    top_ups = _fill_gaps(ranked, ends)
+    for source, (rank, _) in ends.items():
+        quotas[source] = replace(quotas[source], below_rank=rank, top_ups=top_ups.get(source, ()))
     return MixPlan(quotas, seed)
 
 
@@ -235,39 +237,78 @@ def _narrow(ranked: DataFrame, boundaries: dict[Source, _Boundary]) -> dict[Sour
     return boundaries
 
 
-def _end_passes(ranked: DataFrame, boundaries: Mapping[Source, _Boundary]) -> list[tuple]:
-    """Take documents by rank while they fit, then fill the gap with the largest that still do.
-
-    The range is doubled, so that there are documents to choose from wherever in it the pass ends.
-    """
+def _end_passes(ranked: DataFrame, boundaries: Mapping[Source, _Boundary]) -> dict[Source, tuple]:
+    """For each source, the rank of the document that reaches its target, and the gap before it."""
 
     def end_pass(near: pa.Table) -> pa.Table:
         near = near.sort_by("rank")
         ranks, sizes, wanted = (near[name].to_numpy() for name in ("rank", "size", "wanted"))
         taken = np.searchsorted(np.cumsum(sizes), wanted[0])
-        chosen = taken + _top_ups(sizes[taken:], wanted[0] - sizes[:taken].sum())
-        top_ups = pa.array([ranks[chosen]], pa.list_(pa.int64()))
-        return pa.table({"source": near["source"][:1], "rank": [ranks[taken]], "top_ups": top_ups})
+        gap = wanted[0] - sizes[:taken].sum()
+        return pa.table({"source": near["source"][:1], "rank": [ranks[taken]], "gap": [gap]})
 
-    doubled = {
-        source: each._replace(high=min(2 * each.high - each.low, _RANKS))
-        for source, each in boundaries.items()
-    }
-    near = _within(ranked, doubled).groupBy("source", "wanted", "rank")
+    near = _within(ranked, boundaries).groupBy("source", "wanted", "rank")
     by_source = near.agg(F.sum("size").alias("size")).groupBy("source")
-    ends = by_source.applyInArrow(end_pass, "source string, rank bigint, top_ups array<bigint>")
-    return ends.collect()
+    ends = by_source.applyInArrow(end_pass, "source string, rank bigint, gap bigint")
+    return {source: (rank, gap) for source, rank, gap in ends.collect()}
 
 
-def _top_ups(sizes: np.ndarray, gap: float) -> np.ndarray:
-    """A few documents whose sizes sum to nearly the gap, or the one that comes nearer alone."""
-    chosen, left = [], gap
-    for at in np.argsort(-sizes, kind="stable"):
-        if 0 < sizes[at] <= left and len(chosen) < _MAX_TOP_UPS:
-            chosen.append(at)
-            left -= sizes[at]
+def _fill_gaps(ranked: DataFrame, ends: Mapping[Source, tuple]) -> dict[Source, tuple[int, ...]]:
+    """The ranks that fill each gap, out of all documents that the partial pass has left.
+
+    The choice is made on a histogram of their sizes, so no task holds a source's documents.
+    """
+
+    def choose(histogram: pa.Table) -> pa.Table:
+        histogram = histogram.sort_by([("size", "descending")])
+        sizes, counts, gap = (histogram[name].to_numpy() for name in ("size", "count", "gap"))
+        taken = _top_ups(sizes, counts, gap[0])
+        chosen = histogram.select(["source", "size"]).append_column("taken", pa.array(taken))
+        return chosen.filter(taken > 0)
+
+    with scratch_scope(ranked.sparkSession):
+        unused = materialize(
+            _join_by_source(ranked, ends, "below_rank bigint, gap bigint")
+            .where("rank >= below_rank")
+            .groupBy("source", "gap", "rank")
+            .agg(F.sum("size").alias("size"))
+            .where("size > 0 AND size < 2 * gap")
+        )
+        by_source = unused.groupBy("source", "gap", "size").count().groupBy("source")
+        choices = by_source.applyInArrow(choose, "source string, size bigint, taken bigint")
+        chosen = materialize(choices.toDF("planned", "words", "taken"))
+        # A constant bound lets Spark discard the later ranks of a size before it shuffles them.
+        most = chosen.agg(F.max("taken")).first()[0] or 0
+        by_rank = Window.partitionBy("source", "size").orderBy("rank")
+        top_ups = (
+            unused.join(F.broadcast(chosen), F.expr("source <=> planned AND size = words"))
+            .withColumn("place", F.row_number().over(by_rank))
+            .where(f"place <= {most} AND place <= taken")
+            .groupBy("source")
+            .agg(F.sort_array(F.collect_list("rank")))
+        )
+        return {source: tuple(ranks) for source, ranks in top_ups.collect()}
+
+
+def _top_ups(sizes: np.ndarray, counts: np.ndarray, gap: int) -> np.ndarray:
+    """How many documents of each of the descending sizes to take, to sum to nearly the gap.
+
+    The largest that fit go first, then one more if that comes nearer. A single document is taken
+    in their place if it comes nearer still.
+    """
+    taken, left = np.zeros(len(sizes), np.int64), gap
+    for at, (size, count) in enumerate(zip(sizes, counts)):
+        taken[at] = min(count, left // size)
+        left -= taken[at] * size
+    spare = np.flatnonzero(taken < counts)
+    if len(spare) and sizes[spare[-1]] < 2 * left:
+        taken[spare[-1]] += 1
+        left = sizes[spare[-1]] - left
     nearest = np.argmin(np.abs(sizes - gap))
-    return np.array([nearest] if abs(sizes[nearest] - gap) < left else chosen, np.int64)
+    if abs(sizes[nearest] - gap) < left:
+        taken[:] = 0
+        taken[nearest] = 1
+    return taken
 
 
 def _block_shards(spark: SparkSession, blocks: np.ndarray, shards: int, seed: int) -> DataFrame:

@@ -89,6 +89,18 @@ def test_a_huge_document_is_passed_over_where_it_would_overshoot(spark):
         assert_rows(draw_mix(sizes, plan).groupBy().sum("size"), [(1_500,)])
 
 
+def test_the_gap_before_a_huge_document_is_filled_from_the_whole_source(spark):
+    sources = ["a", "b", "c", "d", None]
+    rows = [
+        (10_000 * at + n, source, 100 if n else 900_000)
+        for at, source in enumerate(sources)
+        for n in range(1_001)
+    ]
+    sizes = small_table(spark, rows, "doc_id bigint, source string, size bigint")
+    plan = plan_mix(sizes, dict.fromkeys(sources, 1), volume=0.09)
+    assert_rows(draw_mix(sizes, plan).groupBy("source").sum("size"), [(s, 90_000) for s in sources])
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, "b", "x\xa0y\x0bz"), (2, "b", None), (3, "É", " "), (None, None, "w")]
     rows += [(4, "B", "w")] * 2
