@@ -35,8 +35,13 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Deeper elements still separate blocks but get no tokens, which bounds all recursion over a page.
+# Deeper elements still separate blocks, but only furniture and landmarks get tokens.
 _MAX_DEPTH = 60
+_LANDMARKS = ("article", "h1", "main")
+
+# Tokens nest no deeper, which bounds all recursion over a page. A further element interrupts its
+# parent and stands beside it, so it keeps its label.
+_MAX_TOKEN_DEPTH = 80
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
@@ -88,6 +93,7 @@ class _Reader:
     def __init__(self):
         self._page, self._pieces, self._linked, self._in_link = Page(), [], 0, False
         self._stack: list[str] = []
+        self._labelled: list[tuple[int, str]] = []
         self._open_tags = Counter()
         self._hidden_from: int | None = None
 
@@ -115,8 +121,9 @@ class _Reader:
             self._hidden_from = len(self._stack)
             self._push(tag)
         elif tag in _BLOCKS:
-            if len(self._stack) < _MAX_DEPTH:
-                self._page.tokens.append(_label(tag, attributes))
+            label = _label(tag, attributes)
+            if len(self._stack) < _MAX_DEPTH or tag in _LANDMARKS or label.endswith(FURNITURE_MARK):
+                self._start_label(label)
             self._push(tag)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -145,12 +152,24 @@ class _Reader:
         self._open_tags[tag] -= 1
         if self._hidden_from is None:
             self._end_block()
-            if len(self._stack) < _MAX_DEPTH:
-                self._page.tokens.append(END_TOKEN)
+            if self._labelled and self._labelled[-1][0] == len(self._stack):
+                self._end_label()
         elif self._hidden_from == len(self._stack):
             self._hidden_from = None
         return tag
 
+    def _start_label(self, label: str) -> None:
+        if len(self._labelled) >= _MAX_TOKEN_DEPTH:
+            self._page.tokens.append(END_TOKEN)
+        self._page.tokens.append(label)
+        self._labelled.append((len(self._stack), label))
+
+    def _end_label(self) -> None:
+        self._labelled.pop()
+        self._page.tokens.append(END_TOKEN)
+        if len(self._labelled) >= _MAX_TOKEN_DEPTH:
+            self._page.tokens.append(self._labelled[-1][1])
+
     def _end_block(self) -> None:
         if not self._pieces:
             return
