@@ -52,7 +52,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", _DIGITS + "abcdefABCDEF", window=24, min_bits=3.1),
     CharacterClass("entropy_upper", _DIGITS + _UPPER, window=20, min_bits=3.5),
-    CharacterClass("entropy_mixed", _DIGITS + _UPPER + _UPPER.lower() + "+/_-", 24, 3.95),
+    CharacterClass("entropy_mixed", _DIGITS + _UPPER + _UPPER.lower() + "+/_-", 20, 3.7),
 )
 
 # Words in camel case, a number, a word in capitals, or anything too short to be random.

@@ -83,6 +83,13 @@ def test_incremental_entropy_equals_a_recount_of_every_window(spark, character_c
     assert dict(tuples(peaks)) == pytest.approx(expected, abs=1e-9)
 
 
+def test_the_shortest_candidates_are_measured_in_mixed_case_too(spark):
+    lengths = range(20, 25)
+    texts = [f"use {RANDOM_TOKEN[:length]}== here" for length in lengths]
+    assert spans_in(spark, texts) == [[("entropy_mixed", 4, 4 + length)] for length in lengths]
+    assert spans_in(spark, [RANDOM_TOKEN[:19], "q8Zr2" * 4]) == [[], []]
+
+
 def test_padding_does_not_hide_a_random_stretch(spark):
     padded = "x" * 200 + RANDOM_TOKEN + "x" * 200
     assert spans_in(spark, [padded]) == [[("entropy_mixed", 0, len(padded))]]
