@@ -69,11 +69,16 @@ ALLOW_LIST = (
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What to look for. The allow-list silences entropy findings only, never a known shape."""
+    """What to look for. The allow-list silences entropy findings only, never a known shape.
+
+    whole_matches: the span of a shape covers all of its match, such as ``token=abcdef``, rather
+        than only the secret value that ends it.
+    """
 
     shapes: tuple[Shape, ...] = SHAPES
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
+    whole_matches: bool = False
 
 
 DEFAULT_RULES = SecretRules()
@@ -110,7 +115,8 @@ def secret_spans(text: Column, rules: SecretRules = DEFAULT_RULES) -> Column:
     kinds = F.lit([rule.kind for rule in (*rules.shapes, *rules.classes)])
 
     def scan(whole: Column) -> Column:
-        found = [_shape_spans(whole, shape, rank) for rank, shape in enumerate(rules.shapes)]
+        ranked = enumerate(rules.shapes)
+        found = [_shape_spans(whole, shape, rank, rules.whole_matches) for rank, shape in ranked]
         if rules.classes:
             found.append(_entropy_spans(whole, rules))
         return F.sort_array(F.concat(*found))
@@ -162,15 +168,20 @@ def _span(length: Column, end: Column, rank: int) -> Column:
     return F.struct((end - length).alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
 
 
-def _shape_spans(text: Column, shape: Shape, rank: int) -> Column:
-    def span(match: Column) -> Column:
+def _shape_spans(text: Column, shape: Shape, rank: int, whole_matches: bool) -> Column:
+    def secret_length(match: Column) -> Column:
         secret = match["value"]
         if shape.group:
             secret = F.regexp_extract(secret, shape.pattern, shape.group)
-        return _span(F.length(secret), match["end"], rank)
+        return F.length(secret)
+
+    def span(match: Column) -> Column:
+        length = F.length(match["value"]) if whole_matches else secret_length(match)
+        return _span(length, match["end"], rank)
 
-    spans = F.transform(located_matches(text, shape.pattern), span)
-    return F.filter(spans, lambda found: found["end"] - found["start"] >= shape.min_length)
+    matches = located_matches(text, shape.pattern)
+    long_enough = F.filter(matches, lambda match: secret_length(match) >= shape.min_length)
+    return F.transform(long_enough, span)
 
 
 def _entropy_spans(text: Column, rules: SecretRules) -> Column:

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from firmfold.llm import queries, queries_sql
+from tests.llm.support import documents
 from tests.llm.test_mixing import reshared
 from tests.llm.test_secret_scan import all_spans, known_shapes
 from tests.support.results import assert_rows, tuples
@@ -37,12 +38,21 @@ def test_secret_findings(spark, sample_tables, texts):
     expected = []
     for doc_id, text in texts.items():
         kinds = Counter(kind for kind, *_ in known_shapes(text))
-        checksum = hashlib.sha256(listed(known_shapes(text)).encode()).hexdigest()
+        checksum = hashlib.sha256(listed(known_shapes(text, group=0)).encode()).hexdigest()
         counts = kinds["assign"], kinds["access"], kinds["hex"]
-        expected.append((doc_id, *counts, checksum, listed(all_spans(text))))
+        expected.append((doc_id, *counts, checksum, listed(all_spans(text, group=0))))
     assert_rows(queries.secret_findings(spark, sample_tables), expected)
 
 
+def test_an_assignment_is_reported_from_its_key_but_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, "😀 Token = 'abcdef'"), (2, "password=abcde"), (3, "secret:" + "a" * 24), (4, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_findings(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+    spans = enumerate(["assign:2:17", "", "assign:0:31,hex:7:31", ""], start=1)
+    assert_rows(found, [(n, text, hashlib.sha256(text.encode()).hexdigest()) for n, text in spans])
+
+
 def test_toxicity_scores_are_right_on_held_out_labels(spark, sample_tables, table, texts):
     labels = dict(table("labels", "doc_id", "toxic"))
     scored = tuples(queries.toxicity_scores(spark, sample_tables))

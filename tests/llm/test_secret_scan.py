@@ -20,9 +20,10 @@ RANDOM_TOKEN = "q8Zr2LkP0vXw7NbT4sYc9HdJ1mFg"
 _ASSIGN = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
 
-def known_shapes(text: str) -> list[tuple]:
+def known_shapes(text: str, group: int = 2) -> list[tuple]:
+    assignments = (match for match in re.finditer(_ASSIGN, text, re.I | re.A) if len(match[2]) >= 6)
     found = [
-        *(("assign", *match.span(2), 6) for match in re.finditer(_ASSIGN, text, re.I | re.A)),
+        *(("assign", *match.span(group), 6) for match in assignments),
         *(("access", *match.span(), 20) for match in re.finditer("AKIA[A-Z0-9]+", text)),
         *(("hex", *match.span(), 24) for match in re.finditer("[0-9a-f]+", text)),
     ]
@@ -35,7 +36,7 @@ def recounted_peak(run: str, window: int) -> float:
     return max(-sum(n / window * math.log2(n / window) for n in counts) for counts in windows)
 
 
-def all_spans(text: str) -> list[tuple]:
+def all_spans(text: str, group: int = 2) -> list[tuple]:
     random_runs = [
         (each.kind, candidate.start() + run.start(), candidate.start() + run.end())
         for each in CHARACTER_CLASSES
@@ -44,7 +45,7 @@ def all_spans(text: str) -> list[tuple]:
         for run in re.finditer(f"[{re.escape(each.alphabet)}]{{{each.window},}}", candidate[0])
         if recounted_peak(run[0], each.window) >= each.min_bits
     ]
-    return sorted(known_shapes(text) + random_runs, key=lambda span: span[1])
+    return sorted(known_shapes(text, group) + random_runs, key=lambda span: span[1])
 
 
 def spans_in(spark, texts: list, *rules: SecretRules) -> list[list[tuple]]:
