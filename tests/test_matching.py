@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +146,25 @@ def test_copies_of_a_name_add_matches_but_no_measured_pairs(spark, monkeypatch,
     assert measured == [3]
 
 
+@pytest.mark.parametrize("crowd", [0, 150])
+def test_no_stored_table_grows_with_the_matches(spark, monkeypatch, crowd):
+    stored = []
+
+    def watched(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("firmfold.operators.scoring.materialize", watched)
+    names = [f"brelvane pumps branch {n % 80}" for n in range(100)]
+    names += ["brelvane pumps branch"] * crowd
+    records = records_of(spark, [(number, name, "US") for number, name in enumerate(names)])
+    with configured(spark, {TILE_ROWS.setting: 100}):
+        pairs = predict(records, HAND_SET_MODEL).select(*PAIR)
+    assert_rows(pairs, combinations(range(len(names)), 2))
+    assert max(stored) <= len(names)
+
+
 @pytest.mark.parametrize("kind", RULES)
 def test_a_rule_pairs_two_tables(odd_records, kind):
     rule, admits = RULES[kind]
