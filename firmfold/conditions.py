@@ -1,9 +1,9 @@
 """Handle the SQL conditions that users write over the two sides of a pair.
 
 Spark parses and runs the conditions. This module only renames their columns and spots the few
-shapes that have a faster route: equalities and overlaps that can be join keys, edit limits and
-cut-offs. Whatever it does not recognise stays a condition and gives the same result more slowly.
-As in Spark, case matters only inside literals.
+shapes that have a faster route: equalities and overlaps that can be join keys, edit limits, cut-offs
+and ``startswith``. Whatever it does not recognise stays a condition and gives the same result more
+slowly. As in Spark, case matters only inside literals.
 """
 
 import re
@@ -30,7 +30,7 @@ def on_side(expression: str, columns: Collection[str], suffix: str) -> str:
 
 def either_way(condition: str) -> str:
     """The condition made symmetric, so that it cannot depend on which record is on the left."""
-    if all(map(shared_key, _terms(condition, "AND"))):
+    if shared_keys(condition):
         return f"coalesce({condition}, false)"
     return f"coalesce(({condition}) OR ({_mirrored(condition)}), false)"
 
@@ -88,6 +88,24 @@ def shared_key(term: str) -> str | None:
     return _same_on_both_sides(_operands(term, _EQUALS))
 
 
+def shared_keys(condition: str) -> list[str]:
+    """The ``shared_key`` of each term that AND joins, if they all have one."""
+    keys = [shared_key(term) for term in _terms(condition, "AND")]
+    return keys if all(keys) else []
+
+
+def continued_key(condition: str) -> str | None:
+    """A key for ``startswith`` between the two sides of a column, with any least ``length``.
+
+    The condition holds either way exactly if one record's key starts with that of the other.
+    """
+    terms = sorted(map(_squeezed, _terms(condition, "AND")), reverse=True)
+    shape = r"startswith\((\w+)_([lr]),(\1_(?!\2)[lr])\)(?: length\(\3\)(>=?\d+))?"
+    if found := re.fullmatch(shape, " ".join(terms)):
+        return f"if(length({found[1]}) {found[4] or '>= 0'}, {found[1]}, NULL)"
+    return None
+
+
 def _rule(conjunction: str) -> BlockingRule:
     keys, rest, max_edits, overlap = [], [], None, None
     for term in _terms(conjunction, "AND"):

@@ -6,6 +6,7 @@ billions of pairs. A measure is built from a column of values and answers two qu
 two ranges that cannot reach a cut-off. It never rules out a pair that does.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cached_property, reduce
 from itertools import accumulate
@@ -55,6 +56,30 @@ class Equality:
         return np.equal.outer(self._as_left[rows], self._as_right[columns])
 
 
+class Continuation:
+    """1 if one text starts with the whole of the other, else 0. Null continues nothing.
+
+    In sorted order, the texts that continue a text are one run that starts at that text.
+    """
+
+    def __init__(self, values: pa.Array):
+        texts = values.cast(pa.large_string()).cast(pa.large_binary()).to_pylist()
+        ordered, runs = sorted(set(texts) - {None}), {None: (-1, -1)}
+        for start, text in enumerate(ordered):
+            end = start + 1
+            if end < len(ordered) and ordered[end].startswith(text):
+                end = bisect_right(ordered, text, end, key=lambda other, n=len(text): other[:n])
+            runs[text] = start, end
+        self._starts, self._ends = np.array([runs[text] for text in texts], np.int32).T.copy()
+
+    def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return (self._starts[left] < self._ends[right]) & (self._starts[right] < self._ends[left])
+
+    def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+        starts_before = np.less.outer(self._starts[rows], self._ends[columns])
+        return starts_before & np.greater.outer(self._ends[rows], self._starts[columns])
+
+
 class Jaro:
     """The share of characters that two texts match near the same place and in the same order."""
 

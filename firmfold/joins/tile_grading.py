@@ -55,16 +55,10 @@ def tile_pairs(
 
 def tile_counts(tiling: Tiling, comparisons: Sequence[Comparison]) -> DataFrame:
     """Partial counts of record pairs by pattern, for tiles of spellings: gammas and ``pairs``."""
-    patterns = set(all_patterns(comparisons))
-    grader = Grader(comparisons, patterns)
+    grader = Grader(comparisons, set(all_patterns(comparisons)))
 
     def count_pairs(pack: Pack) -> Iterator[dict]:
-        copies, counts = pack.rows[RECORDS].to_numpy(), np.zeros(len(patterns), np.int64)
-        for left, right, numbers in grader.graded_pairs(pack):
-            record_pairs = copies[left] * copies[right]
-            own = np.flatnonzero(left == right)
-            record_pairs[own] = (record_pairs[own] - copies[left[own]]) // 2
-            np.add.at(counts, numbers, record_pairs)
+        counts = grader.counts(pack)
         seen = np.flatnonzero(counts)
         yield {_PATTERN: seen.astype(np.int32), "pairs": counts[seen]}
 

@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmfold.conditions import either_way, shared_key
+from firmfold.conditions import continued_key, either_way, shared_keys
 from firmfold.functions.similarity import SIMILARITIES, register_sql_functions
-from firmfold.settings import EXACT, Comparison, Level
+from firmfold.settings import CONTINUES, EXACT, Comparison, Level
 
 
 def grade(
@@ -35,16 +35,21 @@ def keyed_levels(comparisons: Sequence[Comparison]) -> tuple[list[Comparison], d
     """Restate each level ``f(left) = f(right)`` as an exact match on a column that holds ``f``.
 
     Returns the comparisons, and the SQL for those columns, to be computed once for each row rather
-    than twice for each pair. Their JSON form lets keys of any type be compared as text.
+    than twice for each pair. Their JSON form lets keys of any type be compared as text, and
+    several at once. A level ``startswith(left, right)`` likewise gets a measure and a column.
     """
     keys: dict[str, str] = {}
 
     def keyed(level: Level) -> Level:
-        if not (key := shared_key(level.condition or "")):
-            return level
         column = f"_level{len(keys)}"
-        keys[column] = f"nullif(to_json(array({key})), '[null]')"
-        return replace(level, measure=EXACT, condition=None, column=column)
+        if equal := shared_keys(level.condition or ""):
+            texts = (f"nullif(to_json(array({key})), '[null]')" for key in equal)
+            measure, keys[column] = EXACT, f"concat({', '.join(texts)})"
+        elif key := continued_key(level.condition or ""):
+            measure, keys[column] = CONTINUES, f"string({key})"
+        else:
+            return level
+        return replace(level, measure=measure, condition=None, column=column)
 
     return [replace(c, levels=tuple(map(keyed, c.levels))) for c in comparisons], keys
 
@@ -70,6 +75,8 @@ def _gamma(comparison: Comparison) -> Column:
             holds = either_way(level.condition)
         elif level.measure == EXACT:
             holds = f"`{column}_l` = `{column}_r`"
+        elif level.measure == CONTINUES:
+            holds = either_way(f"startswith(`{column}_l`, `{column}_r`)")
         else:
             holds = f"`{level.measure}_{column}` >= {float(level.cutoff)}D"
         branches.append(f"WHEN {holds} THEN {gamma}")

@@ -15,6 +15,9 @@ MEASURES = {
 }
 EXACT = "exact"
 
+# Holds if one value starts with the whole of the other.
+CONTINUES = "continues"
+
 # One level number (gamma) for each comparison, in the order of the comparisons.
 Pattern = tuple[int, ...]
 
@@ -110,7 +113,7 @@ class Level:
     column: str | None = None
 
     def __post_init__(self):
-        if self.measure not in (None, EXACT, *MEASURES):
+        if self.measure not in (None, EXACT, CONTINUES, *MEASURES):
             raise ValueError(f"Level {self.label!r} uses the unknown measure {self.measure!r}")
         if self.measure and self.condition:
             raise ValueError(f"Level {self.label!r} has both a measure and a condition")

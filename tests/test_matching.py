@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmfold.columns import COUNTRY, ID, NAME, PAIR
 from firmfold.conditions import rules_from_sql
+from firmfold.functions.rows import small_table
 from firmfold.limits import TILE_ROWS
 from firmfold.model import HAND_SET_MODEL
 from firmfold.operators.blocking import candidate_pairs, pairs_of_rule
@@ -28,6 +29,7 @@ from firmfold.settings import (
     DEFAULT_COMPARISONS,
     NAME_COMPARISON,
     BlockingRule,
+    Comparison,
     Level,
     Settings,
     all_patterns,
@@ -214,6 +216,36 @@ def test_equalities_are_counted_from_group_sizes_and_null_equals_nothing(odd_rec
     assert "Join" not in plan_of(counted) and "Arrow" not in plan_of(counted)
 
 
+@pytest.mark.parametrize(
+    ("further", "holds", "in_tiles"),
+    [
+        ("", lambda longer, shorter: True, True),
+        (f" AND length({NAME}_r) >= 8", lambda longer, shorter: len(shorter) >= 8, True),
+        (f" AND length({NAME}_l) > 8", lambda longer, shorter: len(longer) > 8, False),
+    ],
+)
+def test_names_that_continue_each_other_are_counted_in_tiles(spark, further, holds, in_tiles):
+    names = ["b", "ox", "ox", "brelvan", "brelvane", "brelvane", "brelvane x", "brelvane y"]
+    levels = (Level("Continued", condition=f"startswith({NAME}_l, {NAME}_r){further}"), Level("No"))
+    records = records_of(spark, [(number, name, "US") for number, name in enumerate(names)])
+    comparisons = [replace(NAME_COMPARISON, levels=levels)]
+    counted = count_patterns(distinct_spellings(records), COUNTRY_RULE, comparisons)
+    expected = Counter(int(b.startswith(a) and holds(b, a)) for a, b in combinations(names, 2))
+    assert_rows(counted, expected.items())
+    assert ("Join" not in plan_of(counted)) == in_tiles
+
+
+def test_a_level_of_several_equalities_needs_no_pairs_and_null_equals_nothing(spark):
+    values = [("1", 11), ("1", 11), ("11", 1), ("1", None), ("1", None), (None, 1), (None, 1)]
+    rows = [(number, 1, *each) for number, each in enumerate(values)]
+    spellings = small_table(spark, rows, f"{ID} long, {RECORDS} long, street string, house int")
+    levels = (Level("Same", condition="street_l = street_r AND house_l = house_r"), Level("No"))
+    address = Comparison("address", "street", levels)
+    counted = count_patterns(spellings.withColumn(COUNTRY, F.lit("US")), COUNTRY_RULE, [address])
+    assert_rows(counted, [(1, 1), (0, 20)])
+    assert "Join" not in plan_of(counted)
+
+
 def test_overlapping_rules_count_each_pair_for_the_first(odd_records, spellings):
     rules = [prefix_rule(1), prefix_rule(3, same_country=False)]
     counts = Counter(
