@@ -15,7 +15,8 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 
-from firmfold.functions.sequences import FLOAT32_SLACK, Sequences
+from firmfold.functions.jaro_grid import JaroGrid
+from firmfold.functions.sequences import FLOAT32_SLACK, SHORT, Sequences
 
 # Winkler's bonus: 0.1 for each of up to four shared leading characters, if Jaro exceeds 0.7.
 PREFIX_SCALE = 0.1
@@ -25,6 +26,12 @@ BONUS_ABOVE = 0.7
 # Symbol numbers are looked up in digits of this base, a power of two.
 _BASE = 64
 
+# A pass over a grid costs as much as measuring this many pairs, plus this share of its own.
+_GRID_COST_IN_PAIRS, _GRID_COST_SHARE = 3_000, 0.05
+
+# A grid is as wide as this share of its texts need. The few longer ones are measured pair by pair.
+_GRID_COVERAGE = 0.97
+
 
 def least_length_ratio(jaro_winkler: float) -> float:
     """How short one text can be against another at this similarity: Jaro <= (2 + ratio) / 3."""
@@ -171,11 +178,39 @@ class JaroWinkler(Jaro):
 
     def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
         """With m shared characters, Jaro is at most (m/|a| + m/|b| + 1) / 3."""
+        shares = self._texts.most_shared(rows, columns)
+        shares *= np.add.outer(self._inverse_lengths[rows], self._inverse_lengths[columns])
+        return self._suffice(shares, cutoff, rows, columns)
+
+    def narrow(self, hopeful: np.ndarray, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+        """Those of the hopeful pairs that may reach the cut-off, by a much tighter bound.
+
+        Shared characters rule out too little at a low cut-off. It is then cheaper to run the
+        matching on all pairs at once than on the hopeful ones alone.
+        """
+        worthwhile = _GRID_COST_IN_PAIRS + _GRID_COST_SHARE * hopeful.size
+        if np.count_nonzero(hopeful) < worthwhile:
+            return hopeful
+        lengths = [self._texts.lengths[side] for side in (rows, columns)]
+        widths = [np.sort(own)[int(_GRID_COVERAGE * len(own))].clip(1, SHORT) for own in lengths]
+        too_long = np.logical_or.outer(*map(np.greater, lengths, widths))
+        grid = JaroGrid(*map(self._texts.leading, (rows, columns), widths))
+        shares = np.add.outer(self._inverse_lengths[rows], self._inverse_lengths[columns])
+        shares *= grid.matches
+        hopeful = hopeful & (too_long | self._suffice(shares, cutoff, rows, columns))
+        if np.count_nonzero(hopeful & ~too_long) < worthwhile:
+            return hopeful
+        divisors = grid.matches + (grid.matches == 0)
+        shares -= np.divide(grid.out_of_order() // 2, divisors, dtype=np.float32)
+        return hopeful & (too_long | self._suffice(shares, cutoff, rows, columns))
+
+    def _suffice(
+        self, shares: np.ndarray, cutoff: float, rows: slice, columns: slice
+    ) -> np.ndarray:
+        """Whether each pair reaches the cut-off if its Jaro similarity is (share + 1) / 3."""
         bonuses = np.arange(MAX_PREFIX + 1) * PREFIX_SCALE
         least_jaro = ((cutoff - bonuses) / (1 - bonuses)).clip(min=min(cutoff, BONUS_ABOVE))
         needed_by_prefix = np.float32(3 * least_jaro - 1 - FLOAT32_SLACK)
-        shares = self._texts.most_shared(rows, columns)
-        shares *= np.add.outer(self._inverse_lengths[rows], self._inverse_lengths[columns])
         hopeful = shares >= needed_by_prefix[0]
 
         # Few pairs both start alike and need a bonus, so only their prefixes are compared.
@@ -202,7 +237,24 @@ class Jaccard:
         return cls(Sequences.of_words(values))
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._sets.measure(left, right, self._of_short_pairs, self._of_long_pairs)
+        """Bit masks settle a pair, unless both texts have symbols that the masks leave out."""
+        (masks, has_rare), sets = self._masks, self._sets
+        shared = np.bitwise_count(masks[left] & masks[right])
+        similarity = shared / np.maximum(sets.lengths[left] + sets.lengths[right] - shared, 1)
+        rest = np.flatnonzero(has_rare[left] & has_rare[right])
+        by_sorting = self._of_short_pairs, self._of_long_pairs
+        similarity[rest] = sets.measure(left[rest], right[rest], *by_sorting)
+        return similarity
+
+    @cached_property
+    def _masks(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the 64 most common symbols each text has, and whether it has any others."""
+        sets, uses = self._sets, np.bincount(self._sets.renumbered)
+        common, bits = np.argsort(-uses)[:64], np.zeros(len(uses), np.uint64)
+        bits[common] = 1 << np.arange(len(common), dtype=np.uint64)
+        masks = np.zeros(len(sets.lengths), np.uint64)
+        np.add.at(masks, sets.owners, bits[sets.renumbered])
+        return masks, np.bitwise_count(masks) < sets.lengths
 
     def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
         """Jaccard reaches t exactly if the intersection has t / (1 + t) of the two sizes."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 # The positions of a text up to this length fit one bit mask; longer texts are searched by symbol.
-_SHORT = 64
+SHORT = 64
 
 # Long pairs are measured in groups whose shorter texts have about this many symbols.
 _SYMBOLS_AT_ONCE = 1 << 15
@@ -70,7 +70,7 @@ class Sequences:
 
     @cached_property
     def _onward(self) -> np.ndarray:
-        return sliding_window_view(np.pad(self.renumbered, (0, _SHORT)), _SHORT)
+        return sliding_window_view(np.pad(self.renumbered, (0, SHORT)), SHORT)
 
     @cached_property
     def _bin_uses(self) -> np.ndarray:
@@ -96,7 +96,7 @@ class Sequences:
 
         # Long texts are costly to measure, so they get the tighter bound of counting bin by bin.
         for matrix, own, others in ((shared, rows, columns), (shared.T, columns, rows)):
-            for long in np.flatnonzero(self.lengths[own] > _SHORT):
+            for long in np.flatnonzero(self.lengths[own] > SHORT):
                 matrix[long] = np.minimum(self._bin_uses[own][long], self._bin_uses[others]).sum(1)
         return shared
 
@@ -132,7 +132,7 @@ class Sequences:
         """
         swap = self.lengths[left] > self.lengths[right]
         shorter, longer = np.where(swap, right, left), np.where(swap, left, right)
-        sizes, fits = self.lengths[shorter], self.lengths[longer] <= _SHORT
+        sizes, fits = self.lengths[shorter], self.lengths[longer] <= SHORT
         result = np.zeros(len(left))
         if len(pairs := np.flatnonzero(fits & (sizes > 0))):
             result[pairs] = of_short_pairs(shorter[pairs], longer[pairs])
