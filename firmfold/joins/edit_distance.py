@@ -1,10 +1,13 @@
 """All pairs of rows whose names are within a few edits; none is missed.
 
-While blocks are modest, screening their tiles by shared characters is by far the cheapest way.
-Beyond that, names meet by signature. A name cut into ``max_edits + 1`` segments keeps at least one
-of them whole under that many edits, at nearly the same place (Li et al., "Pass-Join", 2011). So one
-side, the index, is filed under its segments, the other side probes with the pieces that could be
-such a segment, and only names that meet are compared.
+Tiles are screened by shared characters, and their pairs go straight to the caller. But a tile
+holds a copy of each of its rows, and the larger a block, the more tiles a row is in.
+
+Once that would shuffle more copies than a name has signatures, names meet by signature instead. A
+name cut into ``max_edits + 1`` segments keeps at least one of them whole under that many edits, at
+nearly the same place (Li et al., "Pass-Join", 2011). So one side, the index, is filed under its
+segments, the other side probes with the pieces that could be such a segment, and only names that
+meet are compared. Two names can meet several times, so this route also shuffles their pairs.
 
 A segment such as "ng ltd" is shared by a fixed share of all names, which would still make the work
 quadratic. But what is left of two names without their shared segment is within the same number of
@@ -26,9 +29,6 @@ from firmfold.storage.scratch import materialize
 
 _BLOCK = "_block"
 
-# The signatures of a name cost about as much as screening it against this many tiles' rows.
-_SIGNATURE_COST_IN_TILES = 6
-
 # A block is crowded from this share of a tile's rows. Cutting it pays if that leaves less than this
 # share of its pairs.
 _CROWDED_SHARE = 1 / 4
@@ -46,12 +46,27 @@ def pairs_within_edits(
     """Those of ``all_pairs`` with equal keys whose names are at most ``max_edits`` apart."""
     reach = Reach(*(f"length({NAME}) + {gap}" for gap in (0, -max_edits, max_edits)))
     tiling = Tiling(rows, keys, others, reach)
-    affordable = _SIGNATURE_COST_IN_TILES * TILE_ROWS.of(rows.sparkSession) * tiling.row_count
-    if tiling.pair_count <= affordable:
+    if _tiles_shuffle_less(tiling, max_edits):
         return tile_edit_candidates(tiling, max_edits).where(within_edits(max_edits))
     return pairs_by_signature(rows, keys, max_edits, others)
 
 
+def _tiles_shuffle_less(tiling: Tiling, max_edits: int) -> bool:
+    """Whether the tiles hold fewer copies of the rows than even the first cut into segments."""
+    if tiling.pair_count <= TILE_ROWS.of(tiling.rows.sparkSession) * tiling.row_count:
+        return True
+    segments, one_table = max_edits + 1, tiling.others is None
+    probes = sum((max_edits**2 - gap**2) // 2 + segments for gap in _gaps(max_edits, one_table))
+    probing = tiling.rows.count()
+    indexed = probing if one_table else tiling.others.count()
+    return sum(side.count() for side in tiling.placed()) <= probing * probes + indexed * segments
+
+
+def _gaps(max_edits: int, one_table: bool) -> range:
+    """How much longer than its partner a name that probes can be."""
+    return range(0 if one_table else -max_edits, max_edits + 1)
+
+
 def pairs_by_signature(
     rows: DataFrame, keys: Sequence[str], max_edits: int, others: DataFrame | None = None
 ) -> DataFrame:
@@ -81,8 +96,7 @@ def _near_names(
     names: DataFrame, keys: Sequence[str], max_edits: int, others: DataFrame | None
 ) -> DataFrame:
     """The keys and both names of each pair of different names that are close enough."""
-    gaps = range(0 if others is None else -max_edits, max_edits + 1)
-    probes = _by_length(names, keys, gaps)
+    probes = _by_length(names, keys, _gaps(max_edits, one_table=others is None))
     index = _by_length(names if others is None else others, keys, [0])
     all_probes, all_index = [], []
     while True:

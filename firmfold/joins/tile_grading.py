@@ -126,10 +126,15 @@ def tile_edit_candidates(tiling: Tiling, max_edits: int) -> DataFrame:
         names = Sequences.of_characters(pack.rows[NAME])
         untouched = np.float32(names.lengths - max_edits - FLOAT32_SLACK)
         for slab in pack.slabs():
-            needed = np.maximum.outer(untouched[slab.rows], untouched[slab.columns])
-            hopeful = slab.paired & (names.most_shared(slab.rows, slab.columns) >= needed)
-            if hopeful.any():
-                yield _pair_values(pack, columns, *slab.row_numbers(np.flatnonzero(hopeful)))
+            own, partners = names.lengths[slab.rows], names.lengths[slab.columns]
+            if max(own.min() - partners.max(), partners.min() - own.max()) > max_edits:
+                continue
+            shared = names.most_shared(slab.rows, slab.columns)
+            needed = np.maximum(untouched[slab.columns], untouched[slab.rows].min())
+            cells = np.flatnonzero(slab.paired & (shared >= needed))
+            left, right = slab.row_numbers(cells)
+            if (hopeful := shared.take(cells) >= untouched[left]).any():
+                yield _pair_values(pack, columns, left[hopeful], right[hopeful])
 
     return _by_pack(tiling, list_candidates, _pair_schema(tiling, columns))
 

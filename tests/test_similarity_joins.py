@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from firmfold.columns import COUNTRY, ID, ID_L, ID_R, NAME
 from firmfold.joins.edit_distance import pairs_by_signature, pairs_within_edits
 from firmfold.joins.shared_words import shared_word_pairs
+from firmfold.limits import TILE_ROWS
 from firmfold.operators.similar_names import similar_names
 from tests.support.brute_force import (
     Record,
@@ -18,7 +19,7 @@ from tests.support.brute_force import (
 )
 from tests.support.made_up_tables import misspelled
 from tests.support.results import assert_rows, tuples
-from tests.support.sessions import records_of
+from tests.support.sessions import configured, records_of
 
 
 def families(firms: int, spellings: int, max_edits: int, ending: str, seed: int) -> list[str]:
@@ -75,6 +76,18 @@ def test_an_edit_limit_needs_no_keys(spark, join):
     assert_rows(pairs.select(F.least(ID_L, ID_R), F.greatest(ID_L, ID_R)), expected)
 
 
+def test_a_large_block_takes_the_route_that_shuffles_fewer_copies(spark, monkeypatch):
+    monkeypatch.setattr("firmfold.joins.edit_distance.pairs_by_signature", lambda *_: "signatures")
+    names = numbered(families(130, 3, max_edits=2, ending=" ltd", seed=3))
+    records = records_of(spark, names)
+    with configured(spark, {TILE_ROWS.setting: 1}):
+        assert pairs_within_edits(records, [COUNTRY], 3) == "signatures"
+    with configured(spark, {TILE_ROWS.setting: 12}):
+        pairs = pairs_within_edits(records, [COUNTRY], 3)
+    expected = [(a.id, b.id) for a, b in pairs_where(names, lambda a, b: close(a, b, 3))]
+    assert_rows(pairs.select(F.least(ID_L, ID_R), F.greatest(ID_L, ID_R)), expected)
+
+
 def test_signatures_pair_two_tables(spark):
     left, right = NAMES[::2], NAMES[::3]
     pairs = pairs_by_signature(records_of(spark, left), [COUNTRY], 3, records_of(spark, right))
