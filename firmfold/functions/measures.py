@@ -3,7 +3,7 @@
 Spark has no Jaro similarity, and its higher-order functions are interpreted and far too slow for
 billions of pairs. A measure is built from a column of values and answers two questions about them:
 ``between`` gives the similarity of listed pairs, and ``may_reach`` cheaply rules out the pairs of
-two ranges that cannot reach a cut-off. It never rules out a pair that does.
+two groups that cannot reach a cut-off. It never rules out a pair that does.
 """
 
 from bisect import bisect_right
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from firmfold.functions.jaro_grid import JaroGrid
-from firmfold.functions.sequences import FLOAT32_SLACK, SHORT, Sequences
+from firmfold.functions.sequences import FLOAT32_SLACK, SHORT, Index, Sequences
 
 # Winkler's bonus: 0.1 for each of up to four shared leading characters, if Jaro exceeds 0.7.
 PREFIX_SCALE = 0.1
@@ -43,7 +43,7 @@ class Measure(Protocol):
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The similarity of each pair of positions."""
 
-    def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+    def may_reach(self, cutoff: float, rows: Index, columns: Index) -> np.ndarray:
         """A matrix that is true at least wherever the similarity reaches the cut-off."""
 
 
@@ -59,7 +59,7 @@ class Equality:
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._as_left[left] == self._as_right[right]
 
-    def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+    def may_reach(self, cutoff: float, rows: Index, columns: Index) -> np.ndarray:
         return np.equal.outer(self._as_left[rows], self._as_right[columns])
 
 
@@ -82,7 +82,7 @@ class Continuation:
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (self._starts[left] < self._ends[right]) & (self._starts[right] < self._ends[left])
 
-    def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+    def may_reach(self, cutoff: float, rows: Index, columns: Index) -> np.ndarray:
         starts_before = np.less.outer(self._starts[rows], self._ends[columns])
         return starts_before & np.greater.outer(self._ends[rows], self._starts[columns])
 
@@ -176,13 +176,13 @@ class JaroWinkler(Jaro):
         similarity[close] += prefix * PREFIX_SCALE * (1 - similarity[close])
         return similarity
 
-    def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+    def may_reach(self, cutoff: float, rows: Index, columns: Index) -> np.ndarray:
         """With m shared characters, Jaro is at most (m/|a| + m/|b| + 1) / 3."""
         shares = self._texts.most_shared(rows, columns)
         shares *= np.add.outer(self._inverse_lengths[rows], self._inverse_lengths[columns])
         return self._suffice(shares, cutoff, rows, columns)
 
-    def narrow(self, hopeful: np.ndarray, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+    def narrow(self, hopeful: np.ndarray, cutoff: float, rows: Index, columns: Index) -> np.ndarray:
         """Those of the hopeful pairs that may reach the cut-off, by a much tighter bound.
 
         Shared characters rule out too little at a low cut-off. It is then cheaper to run the
@@ -205,7 +205,7 @@ class JaroWinkler(Jaro):
         return hopeful & (too_long | self._suffice(shares, cutoff, rows, columns))
 
     def _suffice(
-        self, shares: np.ndarray, cutoff: float, rows: slice, columns: slice
+        self, shares: np.ndarray, cutoff: float, rows: Index, columns: Index
     ) -> np.ndarray:
         """Whether each pair reaches the cut-off if its Jaro similarity is (share + 1) / 3."""
         bonuses = np.arange(MAX_PREFIX + 1) * PREFIX_SCALE
@@ -256,7 +256,7 @@ class Jaccard:
         np.add.at(masks, sets.owners, bits[sets.renumbered])
         return masks, np.bitwise_count(masks) < sets.lengths
 
-    def may_reach(self, cutoff: float, rows: slice, columns: slice) -> np.ndarray:
+    def may_reach(self, cutoff: float, rows: Index, columns: Index) -> np.ndarray:
         """Jaccard reaches t exactly if the intersection has t / (1 + t) of the two sizes."""
         share = cutoff / (1 + cutoff) - FLOAT32_SLACK
         needed = (np.float32(share * self._sets.lengths[side]) for side in (rows, columns))

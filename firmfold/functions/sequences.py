@@ -21,6 +21,9 @@ _RARE_FLAG_SHARE = 0.02
 # What comparisons with that bound allow for its single precision.
 FLOAT32_SLACK = 1e-4
 
+# Some of the texts: a range of positions, or a list of them.
+Index = slice | np.ndarray
+
 
 class Sequences:
     """Texts as sequences of numbered symbols, which are either code points or words.
@@ -62,7 +65,7 @@ class Sequences:
         """The symbols, numbered from 1 without gaps."""
         return np.cumsum(np.bincount(self._symbols) > 0, dtype=np.int32).take(self._symbols)
 
-    def leading(self, chosen: np.ndarray | slice, width: int) -> np.ndarray:
+    def leading(self, chosen: Index, width: int) -> np.ndarray:
         """The first ``width`` renumbered symbols of each chosen text, padded with 0."""
         rows = self._onward[self.starts[chosen], :width]
         rows *= np.arange(width) < self.lengths[chosen, None]
@@ -90,7 +93,7 @@ class Sequences:
         unflagged = self.lengths - np.count_nonzero(flags, axis=1)
         return np.hstack([flags, np.sqrt(unflagged)[:, None]], dtype=np.float32).copy("C")
 
-    def most_shared(self, rows: slice, columns: slice) -> np.ndarray:
+    def most_shared(self, rows: Index, columns: Index) -> np.ndarray:
         """An upper bound, to float32 precision, on the symbols that each pair has in common."""
         shared = self._features[rows] @ self._features[columns].T
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from firmfold.columns import ID, NAME, RECORDS
-from firmfold.functions.local_graphs import dense_ranks, unite
+from firmfold.functions.local_graphs import dense_ranks
 from firmfold.functions.sequences import FLOAT32_SLACK, Sequences
 from firmfold.joins.packs import Grader, Pack
 from firmfold.joins.tiles import IS_CUT, TASK, TILE, Tiling
@@ -75,16 +75,9 @@ def tile_links(tiling: Tiling, criteria: Mapping[int, Criterion]) -> DataFrame:
     graders = {number: Grader(*criterion) for number, criterion in criteria.items()}
 
     def link_to_roots(pack: Pack, number: int) -> dict:
-        roots, matched = np.arange(len(pack.rows)), np.zeros(len(pack.rows), bool)
-
-        def could_add_something(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return (roots[left] != roots[right]) | ~matched[left]
-
-        for left, right, _ in graders[number].graded_pairs(pack, could_add_something):
-            matched[left] = matched[right] = True
-            unite(roots, left, right)
-        ids = _pair_values(pack, [ID], roots[matched], np.flatnonzero(matched))
-        return {**ids, "criterion": np.full(matched.sum(), number, np.int32)}
+        roots, matched = graders[number].links(pack)
+        ids = _pair_values(pack, [ID], roots, matched)
+        return {**ids, "criterion": np.full(len(matched), number, np.int32)}
 
     schema = _pair_schema(tiling, [ID]).add("criterion", "integer")
     return _by_pack(tiling, lambda pack: (link_to_roots(pack, n) for n in graders), schema)

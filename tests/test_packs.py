@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from firmfold.columns import COUNTRY, NAME, RECORDS
+from firmfold.functions.local_graphs import unite
 from firmfold.functions.measures import Continuation, Jaccard, JaroWinkler
 from firmfold.joins.packs import Grader, Pack
 from firmfold.joins.tiles import BOTH, LEFT, RIGHT, SIDE, TILE
@@ -122,3 +123,18 @@ def test_training_counts_stay_exact_for_a_billion_copies():
     pack = Pack(pa.RecordBatch.from_pylist(rows), [TILE])
     counts = Grader([comparison], all_patterns([comparison])).counts(pack).tolist()
     assert counts == [2 * copies**2, *[0] * 5, copies**2, 3 * copies * (copies - 1) // 2]
+
+
+@pytest.mark.parametrize(("lowest", "screened_share"), [(1, 0.3), (4, 1.2), (6, 1.2)])
+def test_links_are_exact_although_a_large_cluster_is_not_screened_within(
+    monkeypatch, lowest, screened_share
+):
+    pack = one_tile([*firms(5_000, letters="abcdefghiklmnopr"), "ox", "ox", "가람", "가람솔"])
+    grader = Grader([name_comparison()], [(gamma,) for gamma in range(lowest, 8)])
+    roots, matched = np.arange(len(pack.rows)), np.zeros(len(pack.rows), bool)
+    for left, right, _ in grader.graded_pairs(pack):
+        matched[left] = matched[right] = True
+        unite(roots, left, right)
+    screened = answers_of(monkeypatch, JaroWinkler, "may_reach")
+    assert np.array_equal(grader.links(pack), [roots[matched], np.flatnonzero(matched)])
+    assert sum(screened) < screened_share * len(pack.rows) ** 2 / 2
