@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from firmfold.columns import COUNTRY, ID, NAME, PAIR
+from firmfold.columns import COUNTRY, ID, NAME, PAIR, RECORDS
 from firmfold.conditions import rules_from_sql
 from firmfold.functions.rows import small_table
 from firmfold.limits import TILE_ROWS
