@@ -39,6 +39,19 @@ def least_length_ratio(jaro_winkler: float) -> float:
     return max(3 * (jaro_winkler - bonus) / (1 - bonus) - 2 - FLOAT32_SLACK, 0)
 
 
+def jaro_formula(matches, out_of_order, length_a, length_b):
+    """Jaro similarity from the counts of a matching."""
+    in_order = (matches - out_of_order // 2) / np.maximum(matches, 1)
+    return (matches / length_a + matches / length_b + in_order) / 3
+
+
+def needed_shares(jaro_winkler: float) -> np.ndarray:
+    """By common prefix, just under the least value of 3 * Jaro - 1 that gives this similarity."""
+    bonuses = np.arange(MAX_PREFIX + 1) * PREFIX_SCALE
+    least_jaro = ((jaro_winkler - bonuses) / (1 - bonuses)).clip(min=min(jaro_winkler, BONUS_ABOVE))
+    return np.float32(3 * least_jaro - 1 - FLOAT32_SLACK)
+
+
 class Measure(Protocol):
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The similarity of each pair of positions."""
@@ -91,14 +104,14 @@ class Jaro:
     """The share of characters that two texts match near the same place and in the same order."""
 
     def __init__(self, values: pa.Array):
-        self._texts = Sequences.of_characters(values)
+        self.texts = Sequences.of_characters(values)
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._texts.measure(left, right, self._of_short_pairs, self._of_long_pairs)
+        return self.texts.measure(left, right, self._of_short_pairs, self._of_long_pairs)
 
     def _of_long_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Each character of ``a`` takes the first free equal one within its window of ``b``."""
-        texts, lengths = self._texts, self._texts.lengths
+        texts, lengths = self.texts, self.texts.lengths
         pair, symbols, positions = texts.unfold(a)
         base, length = texts.first_key(b[pair], symbols), lengths[b][pair]
         first = texts.ordered.searchsorted(base + np.maximum(positions - length // 2 + 1, 0))
@@ -109,11 +122,11 @@ class Jaro:
         pair, symbols, taken = pair[hit], symbols[hit], texts.ordered[offered[hit]] - base[hit]
         in_a, in_b = (symbols[np.argsort(pair << 32 | at)] for at in (positions[hit], taken))
         counts = (np.bincount(each, minlength=len(a)) for each in (pair, pair[in_a != in_b]))
-        return _jaro_formula(*counts, lengths[a], lengths[b])
+        return jaro_formula(*counts, lengths[a], lengths[b])
 
     def _of_short_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The same matching, with sets of positions of ``b`` as bit masks."""
-        lengths = self._texts.lengths
+        lengths = self.texts.lengths
         longest_first = np.argsort(-lengths[a].astype(np.int8), kind="stable")
         a, b = a[longest_first], b[longest_first]
         reach = np.maximum(lengths[b] // 2 - 1, 0).astype(np.uint64)
@@ -134,12 +147,12 @@ class Jaro:
             in_order[running] |= next_taken & occurrences
         out_of_order = matches - np.bitwise_count(in_order)
         similarity = np.empty(len(a))
-        similarity[longest_first] = _jaro_formula(matches, out_of_order, lengths[a], lengths[b])
+        similarity[longest_first] = jaro_formula(matches, out_of_order, lengths[a], lengths[b])
         return similarity
 
     def _occurrences(self, a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
         """Position by position, where the symbol of each ``a`` that is so long occurs in ``b``."""
-        lengths, starts, table_rows = self._texts.lengths[a], self._texts.starts[a], b * _BASE
+        lengths, starts, table_rows = self.texts.lengths[a], self.texts.starts[a], b * _BASE
         for position, running in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
             by_digit = (
                 masks.take(table_rows[:running] + digits[position:].take(starts[:running]))
@@ -150,7 +163,7 @@ class Jaro:
     @cached_property
     def _masks_by_digit(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """Where each text has each symbol. Going digit by digit keeps large alphabets small."""
-        texts, remaining, tables = self._texts, self._texts.renumbered, []
+        texts, remaining, tables = self.texts, self.texts.renumbered, []
         bits = 1 << (np.arange(len(remaining)) - texts.starts.repeat(texts.lengths)).view(np.uint64)
         while remaining.any():
             digits, remaining = remaining & (_BASE - 1), remaining // _BASE
@@ -165,20 +178,28 @@ class JaroWinkler(Jaro):
 
     def __init__(self, values: pa.Array):
         super().__init__(values)
-        self._heads = self._texts.leading(slice(None), MAX_PREFIX)
+        self._heads = self.texts.leading(slice(None), MAX_PREFIX)
         self._initials = self._heads[:, 0].astype(np.uint8)
-        self._inverse_lengths = 1 / np.float32(self._texts.lengths.clip(min=1))
+        self._inverse_lengths = 1 / np.float32(self.texts.lengths.clip(min=1))
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        similarity = super().between(left, right)
+        return self.from_jaro(super().between(left, right), left, right)
+
+    def from_jaro(self, similarity: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Add the bonus of each pair to its Jaro similarity, in place."""
         close = np.flatnonzero(similarity > BONUS_ABOVE)
-        prefix = _common_prefix(self._heads[left[close]], self._heads[right[close]])
+        prefix = _common_prefix(self._heads.take(left[close], 0), self._heads.take(right[close], 0))
         similarity[close] += prefix * PREFIX_SCALE * (1 - similarity[close])
         return similarity
 
+    @cached_property
+    def openings(self) -> tuple[np.ndarray, np.ndarray]:
+        """A byte that is equal for texts with the same first symbol, and one for the first two."""
+        return self._initials, self._initials * 37 + self._heads[:, 1].astype(np.uint8)
+
     def may_reach(self, cutoff: float, rows: Index, columns: Index) -> np.ndarray:
         """With m shared characters, Jaro is at most (m/|a| + m/|b| + 1) / 3."""
-        shares = self._texts.most_shared(rows, columns)
+        shares = self.texts.most_shared(rows, columns)
         shares *= np.add.outer(self._inverse_lengths[rows], self._inverse_lengths[columns])
         return self._suffice(shares, cutoff, rows, columns)
 
@@ -191,10 +212,10 @@ class JaroWinkler(Jaro):
         worthwhile = _GRID_COST_IN_PAIRS + _GRID_COST_SHARE * hopeful.size
         if np.count_nonzero(hopeful) < worthwhile:
             return hopeful
-        lengths = [self._texts.lengths[side] for side in (rows, columns)]
+        lengths = [self.texts.lengths[side] for side in (rows, columns)]
         widths = [np.sort(own)[int(_GRID_COVERAGE * len(own))].clip(1, SHORT) for own in lengths]
         too_long = np.logical_or.outer(*map(np.greater, lengths, widths))
-        grid = JaroGrid(*map(self._texts.leading, (rows, columns), widths))
+        grid = JaroGrid(*map(self.texts.leading, (rows, columns), widths))
         shares = np.add.outer(self._inverse_lengths[rows], self._inverse_lengths[columns])
         shares *= grid.matches
         hopeful = hopeful & (too_long | self._suffice(shares, cutoff, rows, columns))
@@ -208,9 +229,7 @@ class JaroWinkler(Jaro):
         self, shares: np.ndarray, cutoff: float, rows: Index, columns: Index
     ) -> np.ndarray:
         """Whether each pair reaches the cut-off if its Jaro similarity is (share + 1) / 3."""
-        bonuses = np.arange(MAX_PREFIX + 1) * PREFIX_SCALE
-        least_jaro = ((cutoff - bonuses) / (1 - bonuses)).clip(min=min(cutoff, BONUS_ABOVE))
-        needed_by_prefix = np.float32(3 * least_jaro - 1 - FLOAT32_SLACK)
+        needed_by_prefix = needed_shares(cutoff)
         hopeful = shares >= needed_by_prefix[0]
 
         # Few pairs both start alike and need a bonus, so only their prefixes are compared.
@@ -226,7 +245,7 @@ class Jaccard:
     """Intersection over union of the sets of symbols of two texts."""
 
     def __init__(self, texts: Sequences):
-        self._sets = texts.without_repeats()
+        self.sets = texts.without_repeats()
 
     @classmethod
     def of_characters(cls, values: pa.Array) -> "Jaccard":
@@ -238,7 +257,7 @@ class Jaccard:
 
     def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Bit masks settle a pair, unless both texts have symbols that the masks leave out."""
-        (masks, has_rare), sets = self._masks, self._sets
+        (masks, has_rare), sets = self._masks, self.sets
         shared = np.bitwise_count(masks[left] & masks[right])
         similarity = shared / np.maximum(sets.lengths[left] + sets.lengths[right] - shared, 1)
         rest = np.flatnonzero(has_rare[left] & has_rare[right])
@@ -249,7 +268,7 @@ class Jaccard:
     @cached_property
     def _masks(self) -> tuple[np.ndarray, np.ndarray]:
         """Which of the 64 most common symbols each text has, and whether it has any others."""
-        sets, uses = self._sets, np.bincount(self._sets.renumbered)
+        sets, uses = self.sets, np.bincount(self.sets.renumbered)
         common, bits = np.argsort(-uses)[:64], np.zeros(len(uses), np.uint64)
         bits[common] = 1 << np.arange(len(common), dtype=np.uint64)
         masks = np.zeros(len(sets.lengths), np.uint64)
@@ -259,11 +278,11 @@ class Jaccard:
     def may_reach(self, cutoff: float, rows: Index, columns: Index) -> np.ndarray:
         """Jaccard reaches t exactly if the intersection has t / (1 + t) of the two sizes."""
         share = cutoff / (1 + cutoff) - FLOAT32_SLACK
-        needed = (np.float32(share * self._sets.lengths[side]) for side in (rows, columns))
-        return self._sets.most_shared(rows, columns) >= np.add.outer(*needed)
+        needed = (np.float32(share * self.sets.lengths[side]) for side in (rows, columns))
+        return self.sets.most_shared(rows, columns) >= np.add.outer(*needed)
 
     def _of_long_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        sets, sizes = self._sets, self._sets.lengths
+        sets, sizes = self.sets, self.sets.lengths
         pair, symbols, _ = sets.unfold(a)
         keys = (sets.first_key(b[pair], each) for each in (symbols, symbols + 1))
         first, after = map(sets.ordered.searchsorted, keys)
@@ -271,8 +290,8 @@ class Jaccard:
         return shared / (sizes[a] + sizes[b] - shared)
 
     def _of_short_pairs(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        sizes = self._sets.lengths
-        merged = np.hstack([self._sets.leading(side, sizes[side].max()) for side in (a, b)])
+        sizes = self.sets.lengths
+        merged = np.hstack([self.sets.leading(side, sizes[side].max()) for side in (a, b)])
         merged.sort()
         shared = np.count_nonzero((merged[:, 1:] == merged[:, :-1]) & (merged[:, 1:] > 0), axis=1)
         return shared / (sizes[a] + sizes[b] - shared)
@@ -298,10 +317,5 @@ def _common_prefix(heads_a: np.ndarray, heads_b: np.ndarray) -> np.ndarray:
     return sum(accumulate(agreeing, np.logical_and))
 
 
-def _jaro_formula(matches, out_of_order, length_a, length_b):
-    in_order = (matches - out_of_order // 2) / np.maximum(matches, 1)
-    return (matches / length_a + matches / length_b + in_order) / 3
-
-
 def _lowest_bit(masks: np.ndarray) -> np.ndarray:
     return masks & -masks

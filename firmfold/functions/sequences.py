@@ -110,12 +110,13 @@ class Sequences:
         return np.sort(self.first_key(self.owners, self.renumbered) + positions)
 
     @cached_property
-    def _kinds(self) -> int:
+    def kinds(self) -> int:
+        """How many numbers ``renumbered`` uses, counting the 0 of padding."""
         return int(self.renumbered.max(initial=0)) + 1
 
     def first_key(self, texts: np.ndarray, symbols: np.ndarray | int) -> np.ndarray:
         """The key in ``ordered`` that each symbol would have at the start of its text."""
-        return self.starts[texts] * self._kinds + self.lengths[texts] * symbols
+        return self.starts[texts] * self.kinds + self.lengths[texts] * symbols
 
     def unfold(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All symbols of the chosen texts, as ordered: place in ``chosen``, number and position."""

@@ -1,6 +1,8 @@
 """What one task does with a pack of tiles: screen their pairs, and grade those that are left."""
 
+import math
 from collections.abc import Callable, Collection, Iterator, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from itertools import chain
@@ -13,6 +15,8 @@ import pyarrow.compute as pc
 from firmfold.columns import NAME, RECORDS
 from firmfold.functions.local_graphs import dense_ranks, unite
 from firmfold.functions.measures import Continuation, Equality, JaroWinkler, Measure
+from firmfold.functions.panels import panel_of
+from firmfold.functions.sequences import SHORT
 from firmfold.functions.similarity import BATCH_MEASURES
 from firmfold.joins.tiles import BOTH, LEFT, RIGHT, SIDE
 from firmfold.settings import CONTINUES, EXACT, Comparison, Pattern, all_patterns
@@ -27,6 +31,14 @@ _FIRST_PART_PAIRS = 4_000
 # further step. After a step, a group of at least this many linked rows skips its own members.
 _FIRST_PARTNERS, _PARTNER_GROWTH, _SMALLEST_GROUP = 128, 4, 32
 
+# Counting by panels pays from this many rows and partners. It keeps one count for each combination
+# of the tests' outcomes, so there must not be too many of those.
+_LEAST_PANEL_ROWS, _LEAST_PANEL_PARTNERS, _MOST_OUTCOMES = 1_024, 256, 1 << 16
+
+# A panel meets this many partners at once, strip by strip; fewer if a table would grow too large.
+_MOST_PANEL_ROWS, _PANEL_COLUMNS, _STRIP_ROWS = 20_000, 1_024, 1_024
+_MOST_TABLE_CELLS = 30_000_000
+
 _MEASURES = {EXACT: Equality, CONTINUES: Continuation, **BATCH_MEASURES}
 
 # Arrays with one entry per pair: the left rows, the right rows, and any flags.
@@ -48,6 +60,24 @@ class Slab(NamedTuple):
         return self.rows[down], self.columns[across]
 
 
+class PanelRows(NamedTuple):
+    """Rows of a pack, each with the first of its partners, and the end of all their partners."""
+
+    rows: np.ndarray
+    firsts: np.ndarray
+    end: int
+
+    def strips(self, columns: np.ndarray) -> Iterator[tuple[slice, Slab]]:
+        """The slabs with some of the partners, each with its place among the rows."""
+        for start in range(0, self.firsts.searchsorted(columns[-1], "right"), _STRIP_ROWS):
+            strip = slice(start, start + _STRIP_ROWS)
+            rows, firsts = self.rows[strip], self.firsts[strip]
+            if firsts[-1] <= columns[0]:
+                yield strip, Slab(rows, columns, np.ones((len(rows), len(columns)), bool))
+            else:
+                yield strip, Slab(rows, columns, np.int32(columns) >= np.int32(firsts)[:, None])
+
+
 class Pack:
     """The rows of some whole tiles, sorted so that each row's partners are one range of rows.
 
@@ -62,6 +92,7 @@ class Pack:
         order = np.lexsort((lengths, side, tile))
         self.rows, tile, side = rows.take(order), tile[order], side[order]
         self._lengths, self._measures = lengths[order], {}
+        self._tile, self._side = tile, side
 
         end = np.searchsorted(tile, tile, side="right")
         right_rows = np.bincount(tile[side == RIGHT], minlength=len(tile))[tile]
@@ -76,11 +107,53 @@ class Pack:
             self._measures[column, name] = _MEASURES[name](self.rows[column])
         return self._measures[column, name]
 
+    def is_on_names(self, measure: Measure) -> bool:
+        """Whether one of its measures is on the column by whose length the rows are sorted."""
+        return any(own is measure and key[0] == NAME for key, own in self._measures.items())
+
     def slabs(self) -> Iterator[Slab]:
         """Slabs that together hold each pair of each tile once."""
         for rows, columns in self._strips():
             yield from self._slabs_of(rows, columns)
 
+    def split_off_panels(self) -> tuple[list[PanelRows], "Pack"]:
+        """Panels with the pairs of short names in large tiles, and a pack with all other pairs.
+
+        Each pair goes to the row with the shorter name, because that one has fewer parts.
+        """
+        side, lengths = self._side, self._lengths.astype(np.int64)
+        own, facing = ((3 * np.int64(self._tile) + 1 + each) << 32 for each in (side, -side))
+        keys = own + lengths
+        no_shorter = keys.searchsorted(facing + lengths + (side == RIGHT))
+        first = np.where(side == BOTH, self._first_partner, no_shorter)
+        end_of_short, end = (keys.searchsorted(facing + limit) for limit in (SHORT + 1, 1 << 32))
+
+        panels, fitting = [], np.flatnonzero((lengths > 0) & (first < end_of_short))
+        _, starts, sizes = np.unique(own[fitting], return_index=True, return_counts=True)
+        for start, size in np.column_stack([starts, sizes])[sizes >= _LEAST_PANEL_ROWS]:
+            for rows in np.array_split(fitting[start : start + size], -(-size // _MOST_PANEL_ROWS)):
+                panel = PanelRows(rows, first[rows], end_of_short[rows[0]])
+                if panel.end - panel.firsts[0] >= _LEAST_PANEL_PARTNERS:
+                    panels.append(panel)
+                    first[rows] = panel.end
+        if not panels:
+            return [], self
+        rest = copy(self)
+        rest._first_partner, rest._end_of_partners = first.astype(np.int32), end.astype(np.int32)
+        return panels, rest
+
+    def partner_lists(self, panel: PanelRows, table_rows: int) -> Iterator[np.ndarray]:
+        """A panel's partners, as many at a time as a table with that many rows can hold.
+
+        Partners that share Jaro's window are cheaper to grade, so many such are kept by themselves.
+        """
+        partners = np.arange(panel.firsts[0], panel.end)
+        sizes = np.unique(self._lengths[partners] // 2, return_counts=True)[1]
+        cuts = np.cumsum(sizes[:-1])[np.maximum(sizes[:-1], sizes[1:]) >= _LEAST_PANEL_PARTNERS]
+        at_once = min(math.ceil(_MOST_TABLE_CELLS / table_rows), _PANEL_COLUMNS)
+        for alike in np.split(partners, cuts):
+            yield from np.array_split(alike, math.ceil(len(alike) / at_once))
+
     def linking_steps(self, groups: np.ndarray) -> Iterator[Iterator[Slab]]:
         """Slabs, step by step, that leave out only pairs within one group of several rows.
 
@@ -129,11 +202,18 @@ class Pack:
 
     def record_pairs_in(self, slab: Slab) -> int:
         """The sum of ``record_pairs`` over one of the ``slabs``, from its ranges of partners."""
-        rows, copies = slab.rows, self._copies[slab.rows]
         first, end = (
-            bound[rows].clip(slab.columns[0], slab.columns[-1] + 1)
+            bound[slab.rows].clip(slab.columns[0], slab.columns[-1] + 1)
             for bound in (self._first_partner, self._end_of_partners)
         )
+        return self._record_pairs_in_ranges(slab.rows, first, end)
+
+    def record_pairs_of(self, panel: PanelRows) -> int:
+        """The sum of ``record_pairs`` over a panel."""
+        return self._record_pairs_in_ranges(*panel)
+
+    def _record_pairs_in_ranges(self, rows: np.ndarray, first: np.ndarray, end: np.ndarray) -> int:
+        copies = self._copies[rows]
         with_itself = copies[(first <= rows) & (rows < end)]
         partners = self._copies_before[end] - self._copies_before[first]
         return copies @ partners - with_itself @ (with_itself + 1) // 2
@@ -168,6 +248,13 @@ class _Test:
     measure: Measure
     levels: list[_TestedLevel] = field(default_factory=list)
 
+    @property
+    def cutoffs(self) -> list[float]:
+        """The values at which its outcome changes, in ascending order."""
+        if isinstance(self.measure, Equality | Continuation):
+            return [1]
+        return sorted({level.cutoff for level in self.levels})
+
     def may_pass(self, slab: Slab) -> np.ndarray:
         lowest = min(level.cutoff for level in self.levels)
         hopeful = self.measure.may_reach(lowest, slab.rows, slab.columns)
@@ -229,10 +316,24 @@ class Grader:
     def counts(self, pack: Pack) -> np.ndarray:
         """How many pairs of records have each wanted pattern, for a pack of spellings."""
         tests, counts = self._tests_on(pack), np.zeros(len(self._is_wanted), np.int64)
+        if _suit_panels(pack, tests):
+            panels, pack = pack.split_off_panels()
+            for panel in panels:
+                np.add.at(counts, self._outcome_patterns(tests), _outcomes(pack, panel, tests))
         for left, right, pairs, *hopefuls in _in_batches(_weighed_pairs(pack, tests)):
             np.add.at(counts, self._patterns(left, right, tests, hopefuls), pairs)
         return counts * self._is_wanted
 
+    def _outcome_patterns(self, tests: Sequence[_Test]) -> np.ndarray:
+        """The pattern of each combination of how many of its cut-offs each test reaches."""
+        values = np.meshgrid(*([0, *test.cutoffs] for test in tests), indexing="ij")
+        gammas = np.zeros((len(self._comparisons), values[0].size), np.int32)
+        for test, similarity in zip(tests, values):
+            for comparison, gamma, cutoff in test.levels:
+                reached = similarity.ravel() >= cutoff
+                gammas[comparison][reached] = gammas[comparison][reached].clip(min=gamma)
+        return np.ravel_multi_index(gammas, [len(each.levels) for each in self._comparisons])
+
     def _tests_on(self, pack: Pack) -> list[_Test]:
         tests: dict[tuple[str, str], _Test] = {}
         for number, comparison in enumerate(self._comparisons):
@@ -281,6 +382,39 @@ class Grader:
         return patterns
 
 
+def _suit_panels(pack: Pack, tests: Sequence[_Test]) -> bool:
+    windowed = (test.measure for test in tests if isinstance(test.measure, JaroWinkler))
+    outcomes = math.prod(len(test.cutoffs) + 1 for test in tests)
+    return outcomes <= _MOST_OUTCOMES and all(map(pack.is_on_names, windowed))
+
+
+def _outcomes(pack: Pack, panel: PanelRows, tests: Sequence[_Test]) -> np.ndarray:
+    """The panel's record pairs for each combination of how many cut-offs each test reaches.
+
+    Most pairs agree only in what the whole block shares. They are counted as the remainder.
+    """
+    sizes, everyone = [len(test.cutoffs) + 1 for test in tests], slice(panel.firsts[0], panel.end)
+    shared = [
+        isinstance(test.measure, Equality)
+        and test.measure.may_reach(1, panel.rows[:1], everyone).all()
+        for test in tests
+    ]
+    usual = int(np.ravel_multi_index(np.int64(shared), sizes))
+    counts = np.zeros(math.prod(sizes), np.int64)
+    prepared = [panel_of(test.measure, test.cutoffs, panel.rows) for test in tests]
+    for columns in pack.partner_lists(panel, max(each.part_count for each in prepared)):
+        graders = [each.against(columns) for each in prepared]
+        for strip, slab in panel.strips(columns):
+            outcomes = np.zeros(slab.paired.shape, np.min_scalar_type(max(len(counts) - 1, *sizes)))
+            for size, grades in zip(sizes, graders):
+                outcomes *= size
+                outcomes += grades(strip, slab.paired)
+            cells = np.flatnonzero((outcomes != usual) & slab.paired)
+            np.add.at(counts, outcomes.take(cells), pack.record_pairs(*slab.row_numbers(cells)))
+    counts[usual] = pack.record_pairs_of(panel) - counts.sum()
+    return counts
+
+
 def _weighed_pairs(pack: Pack, tests: Sequence[_Test]) -> Iterator[_Batch]:
     """Left rows, right rows, the record pairs that they stand for, and which tests they may pass.
 

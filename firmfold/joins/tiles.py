@@ -59,6 +59,7 @@ class Tiling:
 
     keys: SQL expressions over one row. Rows with a null key pair with nothing.
     reach: lets pairs that are beyond it be left out. Some of them remain.
+    scale: chunks start at this multiple of their usual size. The largest size stays the same.
 
     Attributes:
         identity: the columns that together identify a tile.
@@ -72,8 +73,9 @@ class Tiling:
         keys: Sequence[str],
         others: DataFrame | None = None,
         reach: Reach | None = None,
+        scale: int = 1,
     ):
-        self.rows, self.others, self._reach = rows, others, reach
+        self.rows, self.others, self._reach, self._scale = rows, others, reach, scale
         self._keys = {f"_key{number}": key for number, key in enumerate(keys or ["0"])}
         self._chunk_rows = TILE_ROWS.of(rows.sparkSession)
         self.identity = [TILE, *self._keys]
@@ -146,7 +148,7 @@ class Tiling:
     def _chunk_count(self, side: str) -> str:
         usual = f"{side}_rows / {self._chunk_rows}"
         grown = f"{usual} / {_MAX_CHUNK_GROWTH}"
-        chunks = f"greatest(least({usual}, {_CHUNKS_BEFORE_GROWTH}), {grown}, 1)"
+        chunks = f"greatest(least({usual} / {self._scale}, {_CHUNKS_BEFORE_GROWTH}), {grown}, 1)"
         return f"ceil({chunks}) AS _{side}_chunks"
 
     def _place(self, rows: DataFrame, side: int) -> DataFrame:
