@@ -17,7 +17,9 @@ from firmfold.columns import (
     PAIR,
     PROBABILITY,
 )
+from firmfold.limits import TILE_ROWS
 from firmfold.model import Model
+from firmfold.operators import matching
 from firmfold.operators.sampling import exact_sample
 from firmfold.operators.supervised import fit_pair_matcher
 from firmfold.operators.training import (
@@ -30,6 +32,7 @@ from firmfold.operators.training import (
 from firmfold.queries import scores, training
 from firmfold.queries.inputs import cleaned_records, reviewed_pairs
 from firmfold.settings import (
+    COUNTRY_RULE,
     DEFAULT_COMPARISONS,
     DEFAULT_SETTINGS,
     EXACT,
@@ -44,6 +47,8 @@ from firmfold.sources.documents import bundled_settings
 from firmfold.storage.scratch import materialize
 from tests.support.brute_force import as_records, name_level, pairs_where, same_country
 from tests.support.results import assert_rows, tuples
+from tests.support.sessions import configured, records_of
+from tests.test_packs import firms
 
 
 def test_a_sample_has_the_exact_size_whatever_the_order_or_the_rough_count(spark):
@@ -207,3 +212,24 @@ def test_the_matcher_copes_with_one_kind_of_verdict_or_none(spark, odd_tables, k
     labelled = reviewed_pairs(spark, odd_tables)
     scored = fit_pair_matcher(labelled.where(known)).score(labelled)
     assert all(0 <= probability <= 1 for (probability,) in tuples(scored.select(PROBABILITY)))
+
+
+def test_a_large_country_is_counted_exactly_from_few_copies_of_each_name(spark, monkeypatch):
+    # The company names are made up for the test.
+    names = [*firms(2_600), *firms(50), *(f"{name} x" for name in firms(30))]
+    records = records_of(spark, [(number, name, "US") for number, name in enumerate(names)])
+    placed_rows, tile_counts = [], matching.tile_counts
+
+    def watched(tiling, comparisons):
+        placed_rows.append(tiling.placed()[0].count())
+        return tile_counts(tiling, comparisons)
+
+    def counts_with(tile_rows: int) -> dict:
+        with configured(spark, {TILE_ROWS.setting: tile_rows}):
+            return blocked_pair_counts(records, COUNTRY_RULE, [NAME_COMPARISON])
+
+    in_small_tiles = counts_with(100)
+    monkeypatch.setattr(matching, "tile_counts", watched)
+    assert counts_with(450) == in_small_tiles
+    assert sum(in_small_tiles.values()) == math.comb(len(names), 2)
+    assert placed_rows == [2 * len(set(names))]
