@@ -59,7 +59,8 @@ class Tiling:
 
     keys: SQL expressions over one row. Rows with a null key pair with nothing.
     reach: lets pairs that are beyond it be left out. Some of them remain.
-    scale: chunks start at this multiple of their usual size. The largest size stays the same.
+    scale: chunks start at this multiple of their usual size. They also grow later, so that one slow
+        tile does not hold up the others. The largest size stays the same.
 
     Attributes:
         identity: the columns that together identify a tile.
@@ -148,7 +149,8 @@ class Tiling:
     def _chunk_count(self, side: str) -> str:
         usual = f"{side}_rows / {self._chunk_rows}"
         grown = f"{usual} / {_MAX_CHUNK_GROWTH}"
-        chunks = f"greatest(least({usual} / {self._scale}, {_CHUNKS_BEFORE_GROWTH}), {grown}, 1)"
+        before_growth = _CHUNKS_BEFORE_GROWTH * math.isqrt(self._scale)
+        chunks = f"greatest(least({usual} / {self._scale}, {before_growth}), {grown}, 1)"
         return f"ceil({chunks}) AS _{side}_chunks"
 
     def _place(self, rows: DataFrame, side: int) -> DataFrame:
@@ -183,11 +185,16 @@ class Tiling:
         if self._reach is None:
             return F.pmod(draw, F.col(own)), F.expr(f"sequence(0, {facing} - 1)")
 
+        # Sorting a length in among the quantiles is far cheaper than an interpreted ``filter``.
+        def rank(length: str, ascending: bool) -> Column:
+            ordered = F.sort_array(F.concat("_quantiles", F.array(F.expr(length))), ascending)
+            return F.array_position(ordered, F.expr(length)) - 1
+
         def start(length: str) -> Column:
-            return F.expr(f"array_size(filter(_quantiles, _q -> _q < {length}))")
+            return F.coalesce(rank(length, ascending=True), F.lit(0))
 
         def end(length: str) -> Column:
-            return F.expr(f"array_size(filter(_quantiles, _q -> _q <= {length})) + 1")
+            return F.coalesce(_LENGTH_QUANTILES - rank(length, ascending=False), F.lit(1))
 
         length, least, most = self._reach
         low, high = start(length) * F.col(own), end(length) * F.col(own)

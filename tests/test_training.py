@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from firmfold.columns import (
     COUNTRY,
@@ -16,7 +17,9 @@ from firmfold.columns import (
     NAME_R,
     PAIR,
     PROBABILITY,
+    RECORDS,
 )
+from firmfold.joins.tiles import SIDE, TILE
 from firmfold.limits import TILE_ROWS
 from firmfold.model import Model
 from firmfold.operators import matching
@@ -233,3 +236,33 @@ def test_a_large_country_is_counted_exactly_from_few_copies_of_each_name(spark,
     assert counts_with(450) == in_small_tiles
     assert sum(in_small_tiles.values()) == math.comb(len(names), 2)
     assert placed_rows == [2 * len(set(names))]
+
+
+@pytest.mark.parametrize(("tile_rows", "chunk_count"), [(75, 4), (25, 12)])
+def test_a_large_country_is_counted_in_chunks_of_like_name_length(
+    spark, monkeypatch, tile_rows, chunk_count
+):
+    # The company names are made up for the test; they have 12 to 24 characters.
+    names = [*firms(1_200), *firms(30)]
+    records = records_of(spark, [(number, name, "US") for number, name in enumerate(names)])
+    in_one_tile = blocked_pair_counts(records, COUNTRY_RULE, [NAME_COMPARISON])
+    spreads, tile_counts = [], matching.tile_counts
+
+    def watched(tiling, comparisons):
+        chunks = tiling.placed()[0].groupBy(TILE, SIDE)
+        spread = chunks.agg(F.max(F.length(NAME)) - F.min(F.length(NAME)))
+        spreads.extend(row[-1] for row in spread.collect())
+        return tile_counts(tiling, comparisons)
+
+    monkeypatch.setattr(matching, "tile_counts", watched)
+    with configured(spark, {TILE_ROWS.setting: tile_rows}):
+        assert blocked_pair_counts(records, COUNTRY_RULE, [NAME_COMPARISON]) == in_one_tile
+    assert len(spreads) == chunk_count**2
+    assert max(spreads) <= 4
+
+
+def test_a_large_block_without_any_name_keeps_all_its_pairs(spark, tight_limits):
+    records = records_of(spark, [(number, None, "US") for number in range(200)])
+    spellings = records.withColumn(RECORDS, F.lit(1))
+    counts = blocked_pair_counts(spellings, COUNTRY_RULE, [NAME_COMPARISON])
+    assert counts == {(0,): math.comb(200, 2)}
